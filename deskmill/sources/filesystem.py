@@ -1,0 +1,51 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear whole or not at all; an existing file is never overwritten."""
+    system, location = _locate(spark, path)
+    unfinished = location.suffix(f".{uuid4().hex}.unfinished")
+    stream = system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full address, for tools that do not know the cluster's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()

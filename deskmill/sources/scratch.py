@@ -1,0 +1,42 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskmill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/deskmill-{uuid4().hex}"
+
+
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and cut its lineage by writing it to the shared folder.
+
+    Unlike a cache the copy survives lost executors, and as Parquet it gives later plans column
+    pruning and a true size to choose joins by. It is read in the frame's own session unless
+    another is given.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)

@@ -1,0 +1,222 @@
+"""Stored tables that change all or nothing.
+
+Plain Parquet has no transactions, so a load writes into a folder of its own and then publishes
+a short numbered list of the folders that now make up the table::
+
+    <root>/data/load_id=<id>/table_id=<name>/[period=202605/]part-*.parquet
+    <root>/tables/<name>/00000007.json
+
+Readers follow the newest list. A load that stops half way has published nothing, and a reload of
+one month writes only that month. Nothing is ever deleted. Each table takes one writer at a time.
+"""
+
+import json
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from deskmill.errors import SchemaMismatch
+from deskmill.sources import filesystem
+from deskmill.sources.scratch import scratch_folder
+
+Partition = int | date | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Numbered JSON documents in one folder, of which the highest is current."""
+
+    spark: SparkSession
+    folder: str
+
+    def current(self) -> dict[str, Any]:
+        """The newest document, or an empty one."""
+        names = [name for name in filesystem.list_names(self.spark, self.folder) if name.endswith(".json")]
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else {}
+
+    def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> None:
+        """Publish the successor of the document ``after``; fails if another writer already has."""
+        version = after.get("version", 0) + 1
+        text = json.dumps({**document, "version": version}, indent=1)
+        filesystem.create_text(self.spark, f"{self.folder}/{version:08d}.json", text)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Written rows that can be checked before a table shows them."""
+
+    warehouse: "Warehouse"
+    schema: StructType
+    folders: list[str]
+
+    def read(self) -> DataFrame:
+        base = f"{self.warehouse.root}/data"
+        reader = self.warehouse.spark.read.schema(self.schema)
+        if not self.folders:
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in self.folders))
+        return rows.select(*self.schema.names)
+
+    def without(self, *columns: str) -> "Draft":
+        """Hide columns that were written only to be checked or counted."""
+        return replace(self, schema=StructType([field for field in self.schema if field.name not in columns]))
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table, optionally partitioned by one integer or date column."""
+
+    warehouse: "Warehouse"
+    name: str
+    partition_by: str | None = None
+
+    @property
+    def _journal(self) -> Journal:
+        return self.warehouse.journal("tables", self.name)
+
+    def exists(self) -> bool:
+        return bool(self._journal.current())
+
+    def marks(self) -> dict[str, Any]:
+        """Bookmarks that were published together with the rows, such as the last batch applied."""
+        return self._journal.current().get("marks", {})
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, unaffected by later loads. Before the first load: none, shaped ``like``."""
+        version = self._journal.current()
+        if version:
+            return Draft(self.warehouse, StructType.fromJson(version["schema"]), version["folders"]).read()
+        if like is None:
+            raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
+        return like.limit(0)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that rows belong to. An unpartitioned table is the one partition None."""
+        if self.partition_by is None:
+            return {None}
+        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+
+    def in_partitions(self, partitions: Collection[Partition]) -> Column:
+        """A filter that prunes a scan to some partitions."""
+        if self.partition_by is None:
+            return F.lit(None in partitions)
+        column = F.col(self.partition_by)
+        listed = column.isin([value for value in partitions if value is not None])
+        return listed | column.isNull() if None in partitions else listed
+
+    def stage(self, rows: DataFrame) -> Draft:
+        folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer.parquet(f"{self.warehouse.root}/data/{folder}")
+        return self.draft_at(folder, rows.schema)
+
+    def draft_at(self, folder: str, schema: StructType) -> Draft:
+        """The draft made up of what a write left in one folder of the data area."""
+        names = filesystem.list_names(self.warehouse.spark, f"{self.warehouse.root}/data/{folder}")
+        if self.partition_by is None:
+            return Draft(self.warehouse, schema, [folder] if names else [])
+        partitions = [name for name in names if name.startswith(f"{self.partition_by}=")]
+        return Draft(self.warehouse, schema, [f"{folder}/{name}" for name in partitions])
+
+    def publish(
+        self,
+        draft: Draft,
+        replacing: Callable[[Partition], bool] = lambda partition: True,
+        marks: Mapping[str, Any] | None = None,
+    ) -> None:
+        """In one step, retire the stored partitions that ``replacing`` picks (all by default) and add a draft."""
+        version = self._journal.current()
+        kept = [folder for folder in version.get("folders", []) if not replacing(_partition_in(folder))]
+        if kept:
+            stored = (_types(StructType.fromJson(version["schema"])), version["partition_by"])
+            if stored != (_types(draft.schema), self.partition_by):
+                raise SchemaMismatch(f"{draft.schema.simpleString()} does not fit table {self.name!r}: {stored}")
+        document = {
+            "schema": draft.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "folders": kept + draft.folders,
+            "marks": {**version.get("marks", {}), **(marks or {})},
+        }
+        self._journal.add(document, after=version)
+
+    def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Draft:
+        """Refresh the whole table."""
+        draft = self.stage(rows)
+        self.publish(draft, marks=marks)
+        return draft
+
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Draft:
+        draft = self.stage(rows)
+        self.publish(draft, lambda partition: False, marks)
+        return draft
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A folder of stored tables and of published files, such as exports and models."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the cluster's shared folder."""
+        return cls(spark, scratch_folder(spark))
+
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        return Table(self, name, partition_by)
+
+    def journal(self, kind: str, name: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/{kind}/{_checked_name(name)}")
+
+    def route_rows(
+        self, rows: DataFrame, route: Column, names: Iterable[str], partition_by: str | None = None
+    ) -> dict[Table, Draft]:
+        """Stage several tables in one pass; ``route`` gives the name of each row's table."""
+        load = f"load_id={uuid4().hex}"
+        layout = ["table_id", partition_by] if partition_by else ["table_id"]
+        rows.withColumn("table_id", route).write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
+        tables = [self.table(name, partition_by) for name in names]
+        return {table: table.draft_at(f"{load}/table_id={table.name}", rows.schema) for table in tables}
+
+    def publish_files(self, name: str, write: Callable[[str], Any]) -> str:
+        """Let ``write`` fill a new folder, which then takes the place of the previous one of that name."""
+        journal = self.journal("files", name)
+        folder = uuid4().hex
+        write(f"{journal.folder}/{folder}")
+        journal.add({"folder": folder}, after=journal.current())
+        return f"{journal.folder}/{folder}"
+
+    def files(self, name: str) -> str:
+        """The folder last published under a name."""
+        journal = self.journal("files", name)
+        version = journal.current()
+        if not version:
+            raise FileNotFoundError(f"no files named {name!r} have been published in {self.root}")
+        return f"{journal.folder}/{version['folder']}"
+
+
+def _checked_name(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
+    return name
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _partition_in(folder: str) -> Partition:
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    if column == "table_id" or value == _NULL_PARTITION:
+        return None
+    return int(value) if value.lstrip("-").isdigit() else date.fromisoformat(value)
