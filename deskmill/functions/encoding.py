@@ -26,9 +26,14 @@ def fit_code_page(text: ColumnLike) -> Column:
     return F.regexp_replace(text, _OUTSIDE_CODE_PAGE, "?")
 
 
-def decode_windows_1252(raw: ColumnLike) -> Column:
-    """Read bytes as Windows-1252; its undefined bytes become the equal code points."""
-    return F.translate(F.decode(raw, "ISO-8859-1"), WINDOWS_SIGN_BYTES, WINDOWS_SIGNS)
+def latin1_to_windows(text: ColumnLike) -> Column:
+    """Correct a text whose Windows-1252 bytes were read as Latin-1; undefined bytes stay the equal code points."""
+    return F.translate(text, WINDOWS_SIGN_BYTES, WINDOWS_SIGNS)
+
+
+def windows_to_latin1(text: ColumnLike) -> Column:
+    """The text that, written as Latin-1, gives a text's Windows-1252 bytes."""
+    return F.translate(fit_code_page(text), WINDOWS_SIGNS, WINDOWS_SIGN_BYTES)
 
 
 def _decode_pair(piece: Column) -> Column:

@@ -29,12 +29,12 @@ def zero_padded(text: ColumnLike, width: int) -> Column:
 def normalize_phone(phone: ColumnLike) -> Column:
     """Drop the country code or a trunk digit before a mobile number; anything else is kept as it is."""
     prefixed = matches(phone, rf"\+?{COUNTRY_CODE}\d{{9}}|\d9\d{{8}}")
-    return F.when(prefixed, F.right(phone, F.lit(NUMBER_LENGTH))).otherwise(as_column(phone))
+    return F.when(prefixed, F.substring(phone, -NUMBER_LENGTH, NUMBER_LENGTH)).otherwise(as_column(phone))
 
 
 def subscriber_number(phone: ColumnLike) -> Column:
     """The last nine characters if they are digits, whatever prefix comes before; otherwise null."""
-    tail = F.right(phone, F.lit(NUMBER_LENGTH))
+    tail = F.substring(phone, -NUMBER_LENGTH, NUMBER_LENGTH)
     return F.when(matches(tail, rf"\d{{{NUMBER_LENGTH}}}"), tail)
 
 

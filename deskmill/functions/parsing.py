@@ -4,14 +4,14 @@ Spark's casts accept more than the feeds mean (``1e3``, ``2026``, padded text),
 checks the shape first and leaves only the calendar check to the cast.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike, as_column, map_values
 from deskmill.functions.text import matches
-from deskmill.functions.times import DAY, HOUR, MINUTE, plus_seconds
+from deskmill.functions.times import DAY, HOUR, literal, plus_seconds
 
 # Day 0 of spreadsheet serials, which is also what a spreadsheet shows for an empty date cell.
 SERIAL_EPOCH = date(1899, 12, 30)
@@ -113,12 +113,9 @@ def parse_serial_time(text: ColumnLike) -> Column:
 
 
 def parse_utc_instant(text: ColumnLike) -> Column:
-    """An ISO time that ends in Z or an offset, as UTC; digits beyond the microsecond are cut."""
-    value = as_column(text)
-    shape = rf"({_ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]{CLOCK})"
-    sign = F.when(F.substring(value, -6, 1) == "-", 1).otherwise(-1)
-    to_utc = F.when(value.endswith("Z"), 0).otherwise(sign * parse_clock(F.substring(value, -5, 5)) * MINUTE)
-    return plus_seconds(_rewritten(value, shape, "$1").try_cast("timestamp_ntz"), to_utc)
+    """An ISO time that ends in Z or an offset, as the time in UTC; digits beyond the microsecond are cut."""
+    instant = _cast_if(text, rf"{_ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)", "timestamp_ltz")
+    return literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def twelve_hour_time(text: ColumnLike, shape: str) -> Column:

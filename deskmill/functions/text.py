@@ -105,4 +105,6 @@ def fold(text: ColumnLike) -> Column:
         return F.replace(result, character, F.coalesce(parts, character))
 
     special = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^\x00-\x7f]"), 0))
-    return F.lower(F.regexp_replace(F.aggregate(special, as_column(text), expand), r"\p{M}", ""))
+    unaccented = F.regexp_replace(F.aggregate(special, as_column(text), expand), r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.when(is_ascii, as_column(text)).otherwise(unaccented))

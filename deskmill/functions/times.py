@@ -7,6 +7,7 @@ so everything here works on intervals and gives the same answer in any session.
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -129,8 +130,10 @@ def reporting_half_hour(time: ColumnLike) -> Column:
 
 
 def bucket_label(first_minute: Column, minutes: int) -> Column:
-    """A label like ``10:30:00 - 11:00:00`` for a stretch of the day."""
-    return F.concat(clock_label(first_minute), F.lit(":00 - "), clock_label(first_minute + minutes), F.lit(":00"))
+    """A label like ``10:30:00 - 11:00:00`` for one of the equal stretches that make up a day."""
+    clocks = [f"{start // 60 % 24:02d}:{start % 60:02d}:00" for start in range(0, DAY // MINUTE + 1, minutes)]
+    labels = F.split(F.lit(",".join(f"{start} - {end}" for start, end in pairwise(clocks))), ",")
+    return F.get(labels, (first_minute / minutes).cast("int"))
 
 
 def is_weekend(day: ColumnLike) -> Column:

@@ -4,16 +4,16 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, as_column
+from deskmill.functions.columns import ColumnLike, any_of, as_column
 from deskmill.functions.times import following_period
+from deskmill.operators.joins import lookup
 from deskmill.operators.ranking import keep_one
-from deskmill.operators.windows import running_totals
 
-# Percentiles rank values in blocks that each span about one per cent of their magnitude.
-_BLOCKS_PER_LOG_UNIT = 100
+# Percentiles rank values in blocks that each span about three per cent of their magnitude.
+_BLOCKS_PER_LOG_UNIT = 32
 
 
 def tally(df: DataFrame, **conditions: ColumnLike) -> dict[str, int]:
@@ -69,17 +69,29 @@ def carry_forward_period(df: DataFrame, period: str = "period") -> DataFrame:
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Linearly interpolated percentiles of each key's non-null values; decimals stay exact.
 
-    Spark's ``percentile`` gathers all distinct values of a key in one task's memory. Here they are
-    counted, ranked in parallel blocks, and only the two around each wanted rank are kept.
+    Spark's ``percentile`` gathers all distinct values of a key in one task's memory. Here a
+    histogram first tells which narrow blocks of values hold the wanted ranks, and only the values
+    in those blocks are put in order.
     """
-    counts = df.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
-    ranked = running_totals(counts, keys, value, block, {"_rank": "_copies"})
-
-    def percentile(fraction: float) -> Column:
-        wanted = (F.col("_rank_total") - 1) * F.lit(Decimal(str(fraction)))
-        below = F.min(F.when(F.col("_rank") > F.floor(wanted), F.col(value)))
-        above = F.min(F.when(F.col("_rank") > F.ceil(wanted), F.col(value)))
-        return below + (above - below) * F.max(wanted % 1).cast("decimal(6,6)")
-
-    return ranked.groupBy(*keys).agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
+    values = df.dropna(subset=[value]).select(*keys, value, block.alias("_block"))
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    whole_key = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = values.groupBy(*keys, "_block").agg(F.count("*").alias("_size")).withColumns(
+        {"_before": F.sum("_size").over(blocks) - F.col("_size"), "_total": F.sum("_size").over(whole_key)}
+    )
+
+    # Ranks count from 0 and may lie between two values.
+    wanted = {name: (F.col("_total") - 1) * F.lit(Decimal(str(fraction))) for name, fraction in fractions.items()}
+    first, end = F.col("_before"), F.col("_before") + F.col("_size")
+    needed = histogram.where(any_of((rank > first - 1) & (rank < end) for rank in wanted.values()))
+    candidates = lookup(values, needed, [*keys, "_block"], how="inner", null_safe=True)
+    counts = candidates.groupBy(*keys, "_before", "_total", value).count()
+    ranked = counts.withColumn("_upto", first + F.sum("count").over(Window.partitionBy(*keys, first).orderBy(value)))
+
+    def value_at(rank: Column) -> Column:
+        below = F.min(F.when(F.col("_upto") > F.floor(rank), F.col(value)))
+        above = F.min(F.when(F.col("_upto") > F.ceil(rank), F.col(value)))
+        return below + (above - below) * F.max(rank % 1).cast("decimal(6,6)")
+
+    return ranked.groupBy(*keys).agg(*(value_at(rank).alias(name) for name, rank in wanted.items()))

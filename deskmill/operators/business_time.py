@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import ColumnLike, as_column, holds
 from deskmill.functions.times import (
     CLOSING_HOUR,
+    DAY,
     HOUR,
     MINUTE,
     OPENING_HOUR,
@@ -81,13 +82,22 @@ class BusinessTime:
     """
 
     def __init__(self, spark: SparkSession, calendar: WorkingCalendar | None = None):
-        self.calendar = calendar or WorkingCalendar()
-        days = business_calendar(spark, self.calendar)
-        self._by_day = days.select(F.col("day").alias("_key"), F.struct("*").alias("_entry"))
-        self._by_index = days.where("working").select("working_index", "day").toDF("_key", "_entry")
+        self.calendar = hours = calendar or WorkingCalendar()
+        days = business_calendar(spark, hours).select(
+            "day",
+            "working",
+            "working_index",
+            plus_seconds("day", hours.early_start * MINUTE).alias("early_start"),
+            plus_seconds("day", hours.opening * MINUTE).alias("opening"),
+            plus_seconds("day", hours.closing * MINUTE).alias("closing"),
+            plus_seconds("next_working_day", hours.opening * MINUTE).alias("next_opening"),
+            plus_seconds("next_working_day", hours.closing * MINUTE).alias("next_closing"),
+        )
+        self._by_day = days.select("day", F.struct("*"))
+        self._by_index = days.where("working").select("working_index", F.struct("day", "opening"))
 
     def _joined(self, df: DataFrame, entries: DataFrame, key: Column, into: str) -> DataFrame:
-        joined = df.withColumn("_key", key).join(F.broadcast(entries), "_key", "left")
+        joined = df.withColumn("_key", key).join(F.broadcast(entries.toDF("_key", "_entry")), "_key", "left")
         outside = F.isnotnull("_key") & F.isnull("_entry")
         failure = F.raise_error("a time lies outside the working calendar")
         return joined.withColumn(into, F.when(outside, failure).otherwise(F.col("_entry"))).drop("_key", "_entry")
@@ -97,35 +107,24 @@ class BusinessTime:
         return self._joined(df, self._by_day, day, into)
 
     def _with_nth_day(self, df: DataFrame, index: Column, into: str) -> DataFrame:
-        """Add the date of the working day that has an index."""
+        """Add the ``day`` and ``opening`` of the working day that has an index, as a struct."""
         return self._joined(df, self._by_index, index.cast("int"), into)
 
-    def _opening_of(self, day: ColumnLike) -> Column:
-        return plus_seconds(day, self.calendar.opening * MINUTE)
-
-    def _closing_of(self, day: ColumnLike) -> Column:
-        return plus_seconds(day, self.calendar.closing * MINUTE)
-
     def snap_business_start(self, df: DataFrame, time: ColumnLike, into: str) -> DataFrame:
         """Move a time outside working hours forward to the next opening."""
-        day, minute = F.col("_day"), minute_of_day(time)
+        day, moment = F.col("_day"), as_column(time)
         snapped = (
-            F.when(~day["working"] | (minute >= self.calendar.closing), self._opening_of(day["next_working_day"]))
-            .when(minute < self.calendar.early_start, self._opening_of(day["day"]))
-            .otherwise(as_column(time))
+            F.when(~day["working"] | (moment >= day["closing"]), day["next_opening"])
+            .when(moment < day["early_start"], day["opening"])
+            .otherwise(moment)
         )
         return self._with_day(df, date_of(time), "_day").withColumn(into, snapped).drop("_day")
 
     def snap_business_end(self, df: DataFrame, time: ColumnLike, into: str) -> DataFrame:
         """Move a night-time back to the last closing, and then a day off forward to the next day's closing."""
-        day, minute = F.col("_day"), minute_of_day(time)
-        early = minute < self.calendar.early_start
+        day, early = F.col("_day"), minute_of_day(time) < self.calendar.early_start
         days_back = F.when(~early, 0).when(F.weekday(time) == 0, 3).otherwise(1)
-        snapped = (
-            F.when(~day["working"], self._closing_of(day["next_working_day"]))
-            .when(early | (minute >= self.calendar.closing), self._closing_of(day["day"]))
-            .otherwise(as_column(time))
-        )
+        snapped = F.when(day["working"], F.least(time, day["closing"])).otherwise(day["next_closing"])
         return self._with_day(df, date_of(time) - days_back, "_day").withColumn(into, snapped).drop("_day")
 
     def working_due_time(self, df: DataFrame, start: str, hours: Column, into: str) -> DataFrame:
@@ -138,9 +137,8 @@ class BusinessTime:
         minutes, left_today = F.floor(hours * 60).cast("long"), self.calendar.closing - minute_of_day(start)
         spills, remaining = F.col("_spills"), F.col("_remaining")
         whole_days = F.floor(remaining / day_length)
-        keeps_clock = ~spills & (F.datediff("_last_day", "_start.day") == whole_days)
-        same_clock = plus_seconds("_last_day", 0) + clock_time(start)
-        on_last_day = F.when(keeps_clock, same_clock).otherwise(self._opening_of("_last_day"))
+        keeps_clock = ~spills & (F.datediff("_last.day", "_start.day") == whole_days)
+        on_last_day = F.when(keeps_clock, plus_seconds(start, whole_days * DAY)).otherwise(F.col("_last.opening"))
         planned = (
             self._with_day(df, date_of(start), "_start")
             .withColumn("_spills", minutes > left_today)
@@ -148,19 +146,21 @@ class BusinessTime:
         )
         last_index = F.col("_start.working_index") + spills.cast("int") + whole_days
         return (
-            self._with_nth_day(planned, last_index, "_last_day")
+            self._with_nth_day(planned, last_index, "_last")
             .withColumn(into, plus_seconds(on_last_day, remaining % day_length * MINUTE))
-            .drop("_start", "_spills", "_remaining", "_last_day")
+            .drop("_start", "_spills", "_remaining", "_last")
         )
 
     def calendar_due_time(self, df: DataFrame, start: str, hours: Column, into: str) -> DataFrame:
         """The deadline some whole clock hours after a start, moved into working hours."""
-        return self.snap_business_start(df, plus_seconds(start, F.floor(hours).cast("long") * HOUR), into)
+        by_clock = df.withColumn(into, plus_seconds(start, F.floor(hours).cast("long") * HOUR))
+        return self.snap_business_start(by_clock, into, into)
 
     def add_working_days(self, df: DataFrame, day: Column, count: int, into: str) -> DataFrame:
         """The ``count``-th working day after a day."""
         index = F.col("_day.working_index") + count
-        return self._with_nth_day(self._with_day(df, day, "_day"), index, into).drop("_day")
+        both = self._with_nth_day(self._with_day(df, day, "_day"), index, "_later")
+        return both.withColumn(into, F.col("_later.day")).drop("_day", "_later")
 
     def working_days_through(self, df: DataFrame, first: Column, last: Column, into: str) -> DataFrame:
         """The number of working days from one day through another, both included."""

@@ -31,8 +31,11 @@ class Versioning:
     null_safe: bool = False
 
     def differs(self, version: Column, sighting: Column) -> Column:
-        pairs = [(match_key(version[name]), match_key(sighting[name])) for name in self.tracked]
-        return holds(any_of(~old.eqNullSafe(new) if self.null_safe else old != new for old, new in pairs))
+        def changed(old: Column, new: Column) -> Column:
+            same_spelling = old.eqNullSafe(new)
+            return ~same_spelling & F.coalesce(match_key(old) != match_key(new), F.lit(self.null_safe))
+
+        return any_of(changed(version[name], sighting[name]) for name in self.tracked)
 
 
 def snapshot_dates(snapshots: DataFrame, column: str = "snapshot_date") -> list[date]:

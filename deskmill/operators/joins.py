@@ -29,7 +29,7 @@ def _freshly_shuffled(key: ColumnLike) -> Column:
     shuffle. A side that was just grouped by the key would reuse that partitioning, and all rows
     of the hot key would meet in one task.
     """
-    return F.greatest(key, key)
+    return F.greatest(key, F.lit(None))
 
 
 def lookup(

@@ -45,7 +45,7 @@ def stage_range(
     """The first half of ``replace_range``, for callers that check before they publish: a draft and what it replaces."""
     in_range = within(column, since, before)
     cut_months = {period_of_day(bound) for bound in (since, before) if bound is not None and bound.day > 1}
-    spared = table.read(like=rows).where(table.in_partitions(cut_months) & ~in_range)
+    spared = table.read(like=rows, only=cut_months).where(~in_range)
 
     def replaced(period: int) -> bool:
         inside = (since is None or period >= period_of_day(since)) and (before is None or first_day(period) < before)
@@ -81,7 +81,7 @@ def replace_present_periods(
     keys = [table.partition_by, *per]
     delivered = rows if delivered is None else delivered
     periods = table.partitions_of(delivered) if table.exists() else set()
-    others = drop_members(table.read(like=rows).where(table.in_partitions(periods)), delivered, keys)
+    others = drop_members(table.read(like=rows, only=periods), delivered, keys)
 
     def retired(period: Partition) -> bool:
         return period in periods or (retain_from is not None and (period is None or period < retain_from))
@@ -98,9 +98,8 @@ def append_daily_snapshot(table: Table, rows: DataFrame, day: date) -> Draft:
 
 def _partitions_holding(table: Table, rows: DataFrame, keys: Sequence[str]) -> tuple[set[Partition], DataFrame]:
     """The stored partitions that hold any key of the new rows, found from the key columns alone, and their rows."""
-    stored = table.read(like=rows)
-    touched = table.partitions_of(keep_members(stored, rows, keys)) if table.exists() else set()
-    return touched, stored.where(table.in_partitions(touched))
+    touched = table.partitions_of(keep_members(table.read(), rows, keys)) if table.exists() else set()
+    return touched, table.read(like=rows, only=touched)
 
 
 def replace_by_key(table: Table, rows: DataFrame, keys: Sequence[str]) -> Draft:
@@ -149,15 +148,18 @@ def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparab
     """
     sightings = []
     if table.exists():
-        stored = table.read()
-        nearby = stored.where(table.in_partitions(table.partitions_of(rows)))
+        nearby = table.read(only=table.partitions_of(rows))
         sightings.append(nearby.select(*key_columns(key), batch, F.lit(True).alias("_stored")))
-        rows = drop_members(rows, stored, [batch])
+        rows = drop_members(rows, table.read(), [batch])
     sightings.append(rows.select(*key_columns(key), batch, F.lit(False).alias("_stored")))
-    seen = reduce(DataFrame.unionByName, sightings).groupBy(*key)
-    firsts = seen.agg(F.bool_or("_stored").alias("_stored"), F.min(batch).alias("_first_batch"))
-    repeated = comparable & (F.col("_stored") | (F.col("_first_batch") < F.col(batch)))
-    return lookup(rows, firsts, key, null_safe=True).where(~holds(repeated)).select(*rows.columns)
+    new_batch, stored = F.when(~F.col("_stored"), F.col(batch)), F.col("_stored")
+    seen = reduce(DataFrame.unionByName, sightings).groupBy(*key).agg(
+        F.bool_or(stored).alias("_stored"), F.min(new_batch).alias("_first"), F.max(new_batch).alias("_last")
+    )
+    # Most keys come once, so only the few that come again are joined back to the rows.
+    again = seen.where(F.isnotnull("_first") & (stored | (F.col("_first") < F.col("_last"))))
+    repeated = comparable & (stored | (F.col("_first") < F.col(batch)))
+    return lookup(rows, again, key, null_safe=True).where(~holds(repeated)).select(*rows.columns)
 
 
 def insert_new_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparable: Column) -> Draft:

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike
-from deskmill.functions.times import MINUTE, time_slice
-from deskmill.operators.joins import lookup
+from deskmill.functions.times import HOUR, MINUTE, time_slice
 
 
 def neighbour_times(
@@ -36,27 +35,16 @@ def neighbour_times(
     )
 
 
-def running_totals(
-    df: DataFrame, keys: Sequence[str], order: str, block: Column, amounts: Mapping[str, ColumnLike]
-) -> DataFrame:
-    """Add each named amount's sum through the current row of its key, and its whole sum as ``<name>_total``.
+def running_totals(df: DataFrame, time: str, amounts: Mapping[str, ColumnLike], block_seconds: int = HOUR) -> DataFrame:
+    """Add each named amount's sum from the earliest row through the current one; times must be distinct.
 
-    ``block`` must be a coarser version of ``order`` that never decreases with it. Sums run in
-    parallel inside the blocks and are lifted by the blocks before, so only one row per block is
-    ever ordered across a whole key.
+    Sums run in parallel inside blocks of time and are lifted by the blocks before, so only one
+    row per block, a number that the calendar bounds, is ever ordered in a single task.
     """
-    blocked = df.withColumn("_block", block)
-    blocks = Window.partitionBy(*keys).orderBy("_block")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = blocked.groupBy(*keys, "_block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    offsets = sums.select(
-        *keys,
-        "_block",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    blocked = df.withColumn("_block", time_slice(time, block_seconds))
+    sums = blocked.groupBy("_block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier = {f"_before_{name}": F.sum(name).over(Window.orderBy("_block")) - F.col(name) for name in amounts}
+    so_far = Window.partitionBy("_block").orderBy(time)
     totals = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    lifted = lookup(blocked, offsets, [*keys, "_block"], null_safe=True).withColumns(totals)
-    return lifted.drop("_block", *(f"_before_{name}" for name in amounts))
+    offsets = sums.withColumns(earlier).drop(*amounts)
+    return blocked.join(offsets, "_block").withColumns(totals).drop("_block", *earlier)

@@ -90,11 +90,9 @@ def case_owner_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_reporting_view(cases: DataFrame, case_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Each case's ``reporting_unit``, by campaign tags, the queues it has been in and its people's units."""
     queue = F.upper(F.trim("new_value"))
-    visits = (
-        log_feed(case_log, HISTORY)
-        .where(queue.isin(SPECIALIST_QUEUE, RETENTION_QUEUE))
-        .groupBy("case_id")
-        .agg(F.bool_or(queue == SPECIALIST_QUEUE).alias("escalated"), F.bool_or(queue == RETENTION_QUEUE).alias("at_risk"))
+    moves = log_feed(case_log, HISTORY).where(queue.isin(SPECIALIST_QUEUE, RETENTION_QUEUE))
+    visits = moves.groupBy("case_id").agg(
+        F.bool_or(queue == SPECIALIST_QUEUE).alias("escalated"), F.bool_or(queue == RETENTION_QUEUE).alias("at_risk")
     )
     known = join_staff_by_name(cases.join(visits, "case_id", "left"), staff, "owner_name", "unit", "owner_unit")
     known = join_staff_by_name(known, staff, "created_by", "unit", "creator_unit")

@@ -38,21 +38,27 @@ def daily_backlog(cases: DataFrame, first_day: date, last_day: date) -> DataFram
         _change(start + AGED_FROM_DAYS, aged=grows_old),
         _change(end, ended=1, aged=-grows_old, start_days=-F.unix_date(start)),
     )
-    # All earlier changes are booked on the eve of the report, and all later ones on the day after it.
+    # Earlier changes are booked on the eve of the report and later ones on the day after it, so the
+    # report's length bounds a line's list of days.
     eve, morrow = F.lit(first_day - timedelta(days=1)), F.lit(last_day + timedelta(days=1))
     booked = (
         spans.select("business_line", F.inline(changes))
         .groupBy("business_line", F.greatest(F.least("day", morrow), eve).alias("day"))
         .agg(F.struct(*(F.sum(name).alias(name) for name in CHANGES)).alias("sums"))
     )
-    lines = booked.groupBy("business_line").agg(F.map_from_entries(F.collect_list(F.struct("day", "sums"))).alias("days"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "sums")))
+    lines = booked.groupBy("business_line").agg(by_day.alias("days"))
     dense = lines.withColumn("report_date", F.explode(F.sequence(eve, F.lit(last_day))))
     daily = dense.withColumn("sums", F.try_element_at("days", "report_date"))
 
     so_far = Window.partitionBy("business_line").orderBy("report_date")
     backlog = F.sum(F.col("opened") - F.col("ended")).over(so_far)
     days_open = backlog * F.unix_date("report_date") - F.sum("start_days").over(so_far)
-    figures = {"backlog": backlog, "aged": F.sum("aged").over(so_far), "mean_age_days": F.try_divide(days_open, backlog)}
+    figures = {
+        "backlog": backlog,
+        "aged": F.sum("aged").over(so_far),
+        "mean_age_days": F.try_divide(days_open, backlog),
+    }
     report = daily.select("report_date", "business_line", "sums.*").fillna(0).withColumns(figures)
     return report.where(F.col("report_date") > eve).select("report_date", "business_line", "opened", "ended", *figures)
 

@@ -69,7 +69,7 @@ def load_case_columns(landing: Landing, warehouse: Warehouse, *, strict: bool =
     good, bad = warehouse.route_rows(converted, route, [TYPED_TABLE, REJECTS_TABLE]).values()
     warehouse.table(REJECTS_TABLE).publish(bad)
     warehouse.table(TYPED_TABLE).publish(good.without("errors", "raw"))
-    return report("column_contract_load", loaded=good.read().count(), rejected=bad.read().count())
+    return report("column_contract_load", loaded=good.count(), rejected=bad.count())
 
 
 def column_contract_load(spark: SparkSession, data_dir: str) -> DataFrame:

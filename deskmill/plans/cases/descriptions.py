@@ -59,7 +59,7 @@ def extract_causes(cases: DataFrame) -> DataFrame:
 def load_credit_note_folios(landing: Landing, warehouse: Warehouse) -> Report:
     """Replace the table of the credit-note numbers that cases list."""
     written = warehouse.table(FOLIOS_TABLE).replace(extract_folios(latest_cases(landing.read("case_extracts"))))
-    return report("credit_note_folios", folios=written.read().count())
+    return report("credit_note_folios", folios=written.count())
 
 
 def credit_note_folios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def credit_note_folios(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_credit_note_causes(landing: Landing, warehouse: Warehouse) -> Report:
     """Replace the table of why credit notes were issued."""
     written = warehouse.table(CAUSES_TABLE).replace(extract_causes(latest_cases(landing.read("case_extracts"))))
-    return report("credit_note_causes", cases=written.read().count())
+    return report("credit_note_causes", cases=written.count())
 
 
 def credit_note_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def store_tags(case_log: DataFrame, warehouse: Warehouse, since: date | None = N
 
 def load_comment_tags(landing: Landing, warehouse: Warehouse, *, since: date | None = None) -> Report:
     """Recompute and replace the tags of the comments written from a day on, or of all comments."""
-    return report("comment_tags", written=store_tags(landing.read("case_log"), warehouse, since).read().count())
+    return report("comment_tags", written=store_tags(landing.read("case_log"), warehouse, since).count())
 
 
 def comment_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,17 +34,19 @@ def inherit_from_parent(cases: DataFrame) -> DataFrame:
     the parent's behalf, they are ``excluded`` and the parent is ``counted``.
     """
     counts = child_type_pivot(cases)
-    parents = cases.join(counts, "case_id").select("case_id", F.struct("origin", "case_type", "children_type").alias("up"))
+    delegates = F.col("case_type").isin(GROUPING_CASE, MAIL_CASE) & (F.col("children_type") == INTERNAL_CASE)
+    parents = cases.join(counts, "case_id").select(
+        "case_id", F.col("origin").alias("parent_origin"), delegates.alias("parent_delegates")
+    )
     own = cases.join(counts, "case_id", "left").fillna(0, list(CHILD_COUNTS))
     internal = F.col("case_type") == INTERNAL_CASE
-    delegating_parent = F.col("up.case_type").isin(GROUPING_CASE, MAIL_CASE) & (F.col("up.children_type") == INTERNAL_CASE)
-    excluded = holds(internal & delegating_parent)
+    excluded = holds(internal & F.col("parent_delegates"))
     stands_for_children = holds((F.col("children_type") == INTERNAL_CASE) & ~internal)
     return lookup(own, parents, {"case_id": "parent_case_id"}).select(
         "case_id",
         *CHILD_COUNTS,
         "children_type",
-        F.coalesce("up.origin", "origin").alias("origin"),
+        F.coalesce("parent_origin", "origin").alias("origin"),
         excluded.alias("excluded"),
         (~excluded & (F.isnull("has_children") | stands_for_children)).alias("counted"),
     )

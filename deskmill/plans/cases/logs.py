@@ -46,7 +46,8 @@ def _event_key(feed: str) -> tuple[dict, dict]:
 
 def merge_log_feed(case_log: DataFrame, known_cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
     """Add the new events of known cases to a feed's table, and count what became of the delivered rows."""
-    delivered = materialize(flag_membership(_cleaned(log_feed(case_log, feed), feed), known_cases, ["case_id"], "known"))
+    cleaned = _cleaned(log_feed(case_log, feed), feed)
+    delivered = materialize(flag_membership(cleaned, known_cases, ["case_id"], "known"))
     counts = tally(delivered, known="known")
     required, optional = _event_key(feed)
     inserted = insert_new_events(
@@ -55,7 +56,7 @@ def merge_log_feed(case_log: DataFrame, known_cases: DataFrame, warehouse: Wareh
         {**required, **optional},
         "loaded_at",
         comparable=all_of(map(F.isnotnull, required)),
-    ).read().count()
+    ).count()
     unknown = counts["rows"] - counts["known"]
     return {"inserted": inserted, "already_present": counts["known"] - inserted, "unknown_case": unknown}
 
@@ -104,17 +105,16 @@ def purge_reloaded_comments(warehouse: Warehouse, *, dry_run: bool = False) -> R
     """
     table = warehouse.table(TABLES[COMMENTS], "period")
     key, _ = _event_key(COMMENTS)
-    comments = table.read()
-    _, removed = purge_reloaded(comments, key, "loaded_at")
+    _, removed = purge_reloaded(table.read(), key, "loaded_at")
     if dry_run:
         return report("comment_reload_purge", would_remove=removed.count())
 
     backup = warehouse.table(BACKUP_TABLE).append(removed).read()
     months = table.partitions_of(backup)
-    affected = comments.where(table.in_partitions(months))
+    affected = table.read(only=months)
     kept, _ = purge_reloaded(affected, key, "loaded_at")
     draft = table.stage(kept)
-    before, after, backed_up = affected.count(), draft.read().count(), backup.count()
+    before, after, backed_up = affected.count(), draft.count(), backup.count()
     if after + backed_up != before:
         raise QualityError(f"of {before} comments, {after} were kept and {backed_up} backed up")
     table.publish(draft, lambda month: month in months)

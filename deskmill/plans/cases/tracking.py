@@ -16,7 +16,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.attribution import assign_reporting_view, attribute_owner
 from deskmill.plans.cases.events import TAGS_TABLE, latest_comments, latest_transitions, store_tags
 from deskmill.plans.cases.families import inherit_from_parent
-from deskmill.plans.cases.records import effective_close, general_status, latest_cases, recorded_end
+from deskmill.plans.cases.records import effective_close, general_status, has_ended, latest_cases, recorded_end
 from deskmill.plans.cases.watchlists import LIST_FLAGS, read_watchlists
 from deskmill.running import Report, report, run_steps, together
 from deskmill.sources.landing import Landing
@@ -145,3 +145,12 @@ def case_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     build_case_tracking(Landing(spark, data_dir), warehouse, as_of=closing.AS_OF)
     ageing = ["general_status", "effective_close", "days_open", "staff_comment_at", "idle_days", "staff_last"]
     return warehouse.table(TRACKING_TABLE).read().select("case_id", *ageing, "pending_code")
+
+
+def case_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open case with the day on which its next staff comment is due, and by how many days that is missed."""
+    landing = Landing(spark, data_dir)
+    cases = latest_cases(landing.read("case_extracts")).where(~has_ended())
+    comments = latest_comments(landing.read("case_log"), landing.sheet("dotacion"))
+    aged = case_ageing(cases.join(comments, "case_id", "left"), closing.AS_OF)
+    return aged.select("case_id", "status", "staff_comment_at", "staff_comment_by", "follow_up_on", "breach_days")

@@ -70,6 +70,12 @@ def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(CONTACTS_TABLE).read()
 
 
+def phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct fixed and mobile numbers of all loadable authorised contacts."""
+    accepted, _ = split_rejects(convert_columns(Landing(spark, data_dir).sheet("contactos"), CONTACT_COLUMNS))
+    return distinct_phones(accepted)
+
+
 def merge_contact_history(
     landing: Landing, warehouse: Warehouse, *, since_line: int | None = None, before_line: int | None = None
 ) -> Report:
@@ -115,3 +121,6 @@ def group_by_shared_phones(contacts: DataFrame, most_customers: int = MOST_CUSTO
 def customer_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's group of customers linked by shared contact numbers, named after its least id."""
     return group_by_shared_phones(Landing(spark, data_dir).sheet("contactos"))
+
+
+

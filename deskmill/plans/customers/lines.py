@@ -36,7 +36,7 @@ def _newest_deliveries(warehouse: Warehouse) -> DataFrame:
 
 def _publish_current_lines(warehouse: Warehouse) -> None:
     history, newest = warehouse.table(HISTORY_TABLE, "month"), _newest_deliveries(warehouse)
-    months = history.read().where(history.in_partitions(history.partitions_of(newest)))
+    months = history.read(only=history.partitions_of(newest))
     lines = keep_members(months.where(F.col("kind").isin(*CURRENT_TABLES)), newest, ["kind", "loaded_on"])
     drafts = warehouse.route_rows(lines.drop("month"), map_values("kind", CURRENT_TABLES), CURRENT_TABLES.values())
     for table, draft in drafts.items():
@@ -59,7 +59,7 @@ def load_installed_base(landing: Landing, warehouse: Warehouse, *, period: int |
 
     def replace(name: str, selected: Column) -> int:
         table = warehouse.table(name, "month")
-        return replace_present_periods(table, rows.where(selected), ["kind"], deliveries).read().count()
+        return replace_present_periods(table, rows.where(selected), ["kind"], deliveries).count()
 
     written, quarantined = together(
         landing.spark, lambda: replace(HISTORY_TABLE, ~too_long), lambda: replace(QUARANTINE_TABLE, too_long)
@@ -96,3 +96,8 @@ def delivery_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     compare_deliveries(Landing(spark, data_dir), warehouse)
     return warehouse.table(DIFFERENCES_TABLE).read()
+
+
+def delivery_column_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many values only the older or only the newer of the two newest deliveries has."""
+    return column_surplus(compare_last_deliveries(Landing(spark, data_dir).read("installed_base")))

@@ -133,6 +133,14 @@ def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(HISTORY_TABLE).read()
 
 
+def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest snapshot shows each customer as new, returning, changed, unchanged or removed."""
+    portfolio = Landing(spark, data_dir).read("portfolio_snapshots")
+    dates = snapshot_dates(portfolio)
+    history = apply_scd2(None, customers_in(portfolio, "snapshot_date"), dates, VERSIONING)
+    return classify_membership(history, "customer_id", max(dates, default=date.max))
+
+
 def snapshot_table(warehouse: Warehouse, name: str, label: str, rows: DataFrame) -> DataFrame:
     """Keep a labelled copy of a table for later comparison, and return the stored copy."""
     return warehouse.table(f"{name}_snapshot_{label}").replace(rows).read()

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.parsing import parse_period
 from deskmill.operators.contracts import SMALLINT, ColumnSpec
-from deskmill.operators.quality import check_data_freshness, check_feed_freshness, check_values, require_valid, required_time
+from deskmill.operators.quality import (
+    check_data_freshness,
+    check_feed_freshness,
+    check_values,
+    require_valid,
+    required_time,
+)
 from deskmill.operators.sheets import check_headers, file_headers
 from deskmill.plans import closing
 from deskmill.running import Report, report
@@ -35,12 +41,14 @@ TRAFFIC_COLUMNS = (
 
 def source_freshness(landing: Landing, days: Sequence[date]) -> DataFrame:
     """Whether each traffic feed and answer channel reaches far enough to report on each of some days."""
-    traffic = check_data_freshness(landing.read("traffic"), "feed", "start_at", {day: required_time(day) for day in days})
-    # Nobody is asked for their opinion at weekends.
-    on_weekdays = {day: required_time(day, weekdays_only=True) for day in days}
-    answers = check_data_freshness(landing.read("survey_answers"), "channel", "answered_at", on_weekdays)
-    labelled = [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in (("traffic", traffic), ("surveys", answers))]
-    return DataFrame.union(*labelled)
+
+    def checked(dataset: str, feed: str, source: str, event_time: str, weekdays_only: bool) -> DataFrame:
+        required = {day: required_time(day, weekdays_only) for day in days}
+        sources = check_data_freshness(landing.read(feed), source, event_time, required)
+        return sources.select(F.lit(dataset).alias("dataset"), "*")
+
+    traffic = checked("traffic", "traffic", "feed", "start_at", weekdays_only=False)
+    return traffic.union(checked("surveys", "survey_answers", "channel", "answered_at", weekdays_only=True))
 
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.parsing import parse_iso_time, parse_serial_time, parse_utc_instant
 from deskmill.functions.times import HOUR, nearest_second, period_of, plus_seconds
 from deskmill.operators.aggregates import tally
+from deskmill.operators.filters import with_required
 from deskmill.operators.loads import replace_range
 from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
@@ -25,20 +26,23 @@ def mailbox_address(mailbox: str = "mailbox") -> Column:
     return F.lower(F.trim(mailbox))
 
 
+def sent_time() -> Column:
+    return parse_utc_instant("utc_text")
+
+
 def desk_time(utc: str = "sent_utc") -> Column:
     return plus_seconds(utc, LOCAL_OFFSET)
 
 
 def consolidate_files(mail_log: DataFrame) -> DataFrame:
-    """The first-landed row of each message, without the workbooks' empty template rows; ``sent_utc`` may be null."""
-    first = keep_one(mail_log.where(F.isnotnull("mailbox")), ["message_id"], ["line_no"])
-    return first.withColumn("sent_utc", parse_utc_instant("utc_text"))
+    """The first-landed row of each message, without the workbooks' empty template rows."""
+    return keep_one(mail_log.where(F.isnotnull("mailbox")), ["message_id"], ["line_no"])
 
 
 def bronze_messages(mail_log: DataFrame) -> DataFrame:
     """Messages with a readable time, with ``local_at`` as the workbook gives it or else as derived from UTC."""
     local = F.coalesce(parse_serial_time("local_text"), parse_iso_time("local_text"), nearest_second(desk_time()))
-    readable = consolidate_files(mail_log).where(F.isnotnull("sent_utc"))
+    readable = with_required(consolidate_files(mail_log), sent_utc=sent_time())
     return readable.withColumns({"local_at": local, "period": period_of("sent_utc")})
 
 
@@ -49,9 +53,9 @@ def load_mail_bronze(
     mail_log, table = landing.read("mail_log"), warehouse.table(BRONZE_TABLE, "period")
     written, landed, distinct = together(
         landing.spark,
-        lambda: replace_range(table, bronze_messages(mail_log), "sent_utc", since, before).read().count(),
+        lambda: replace_range(table, bronze_messages(mail_log), "sent_utc", since, before).count(),
         lambda: tally(mail_log, template=F.isnull("mailbox")),
-        lambda: tally(consolidate_files(mail_log), unreadable=F.isnull("sent_utc")),
+        lambda: tally(consolidate_files(mail_log), unreadable=sent_time().isNull()),
     )
     return report(
         "mail_bronze_load",

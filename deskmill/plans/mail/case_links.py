@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.parsing import parse_utc_instant
 from deskmill.functions.text import matches
 from deskmill.functions.times import period_of, within
 from deskmill.operators.aggregates import concat_group
@@ -11,6 +10,7 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.loads import refresh_late_attribute
 from deskmill.plans import closing
 from deskmill.plans.cases.records import MAIL_CASE, latest_cases
+from deskmill.plans.mail.bronze import sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.scratch import materialize
@@ -46,7 +46,7 @@ def mail_case_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's case numbers as stored before the closing month, and after refreshing them."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     mails, table = landing.read("mail_log"), warehouse.table("mail_cases", "period")
-    dated = mails.select("line_no", "conversation_id", period_of(parse_utc_instant("utc_text")).alias("period"))
+    dated = mails.select("line_no", "conversation_id", period_of(sent_time()).alias("period"))
     earlier_extracts = landing.read("case_extracts").where(within("extracted_at", before=closing.CLOSING_FROM))
     linked = with_case_numbers(dated, earlier_extracts)
     table.replace(linked.withColumn("previous_numbers", F.col("case_numbers")))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.parsing import parse_utc_instant
 from deskmill.functions.text import is_blank
 from deskmill.operators.dimensions import Dimension, merge_dimension
 from deskmill.operators.ranking import keep_one
-from deskmill.plans.mail.bronze import mailbox_address
+from deskmill.plans.mail.bronze import mailbox_address, sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
@@ -24,7 +23,7 @@ def merge_mailboxes(landing: Landing, warehouse: Warehouse, *, messages_only: bo
         "mailbox",
         F.lit("MESSAGE").alias("source"),
         F.col("agent_name").alias("agent"),
-        parse_utc_instant("utc_text").alias("sent_utc"),
+        sent_time().alias("sent_utc"),
     )
     newest_first = [F.desc("sent_utc"), F.desc("line_no")]
     if not messages_only:

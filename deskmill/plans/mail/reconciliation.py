@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskmill.operators.aggregates import tally
 from deskmill.operators.dimensions import extend_dimension
 from deskmill.operators.quality import require_none
-from deskmill.plans.mail.bronze import BRONZE_TABLE, bronze_messages, consolidate_files
+from deskmill.plans.mail.bronze import BRONZE_TABLE, bronze_messages, consolidate_files, sent_time
 from deskmill.plans.mail.mailboxes import merge_mailboxes
 from deskmill.plans.mail.star import FACT_TABLE, lacks_audit_value, lacks_mandatory_key, mail_dimensions, message_facts
 from deskmill.running import Report, report, together
@@ -27,7 +27,7 @@ def reconcile_layers(mail_log: DataFrame, facts: DataFrame) -> DataFrame:
         F.count("*").alias("raw_rows"), F.count_if(F.isnull("mailbox")).alias("template_rows")
     )
     distinct = consolidate_files(mail_log).groupBy("file_name")
-    kept = distinct.agg(F.count("*").alias("kept_rows"), F.count_if(F.isnull("sent_utc")).alias("unreadable_rows"))
+    kept = distinct.agg(F.count("*").alias("kept_rows"), F.count_if(sent_time().isNull()).alias("unreadable_rows"))
     loaded = facts.groupBy("file_name").agg(
         F.count("*").alias("fact_rows"), F.count_if(lacks_mandatory_key()).alias("unknown_key_rows")
     )

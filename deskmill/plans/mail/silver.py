@@ -41,11 +41,19 @@ def seat_units(seat_days: DataFrame) -> DataFrame:
     """The business ``unit`` of each ``seat_no`` and ``unit_date``; where the sheet disagrees, the majority's."""
     platform = trim_to_null("platform")
     capitalised = F.concat(F.substring(platform, 1, 1), F.lower(F.substr(platform, F.lit(2))))
-    unit = recode([(F.upper(platform).contains("TRIADA"), "Triadas"), (F.upper(platform) == platform, capitalised)], platform)
+    upper = F.upper(platform)
+    unit = recode([(upper.contains("TRIADA"), "Triadas"), (upper == platform, capitalised)], platform)
     seats = seat_days.where(matches(F.trim("seat_id"), r"\d+")).select(
-        F.col("seat_id").try_cast("long").alias("seat_no"), F.col("snapshot_date").alias("unit_date"), unit.alias("unit")
+        F.col("seat_id").try_cast("long").alias("seat_no"),
+        F.col("snapshot_date").alias("unit_date"),
+        unit.alias("unit"),
     )
-    return majority_value(seats, ["seat_no", "unit_date"], "unit")
+    return majority_value(seats.dropna(), ["seat_no", "unit_date"], "unit")
+
+
+def seat_unit_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one business unit of each seat and day, where the seat sheet may list several."""
+    return seat_units(Landing(spark, data_dir).read("seat_days"))
 
 
 def silver_messages(bronze: DataFrame, seat_days: DataFrame, extracts: DataFrame) -> DataFrame:

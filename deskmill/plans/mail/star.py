@@ -71,6 +71,21 @@ def message_facts(
     return build_fact(facts, dimensions).withColumns(dict(zip(AUDIT_COLUMNS, audit, strict=True)))
 
 
+def _reconcile(silver: DataFrame, facts: DataFrame) -> Report:
+    """Counts and a verdict: lost, doubled or unaudited facts fail, while unknown mandatory keys are only noted."""
+    counts = tally(facts, unaudited=lacks_audit_value(), unknown_keys=lacks_mandatory_key())
+    figures = {"silver_rows": silver.count(), "fact_rows": counts.pop("rows"), **counts}
+    if figures["fact_rows"] != figures["silver_rows"] or figures["unaudited"]:
+        return {**figures, "verdict": "FAILED"}
+    return {**figures, "verdict": "UNKNOWN_KEYS" if figures["unknown_keys"] else "OK"}
+
+
+def _log_run(warehouse: Warehouse, figures: Report) -> None:
+    entry = {name: F.lit(value).cast("long" if isinstance(value, int) else "string") for name, value in figures.items()}
+    one_row = warehouse.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("ended_at"))
+    warehouse.table(RUNS_TABLE).append(one_row.withColumns(entry))
+
+
 def load_mail_gold(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
@@ -89,15 +104,9 @@ def load_mail_gold(
     table = warehouse.table(FACT_TABLE, "period")
     facts = message_facts(silver, dimensions, SILVER_TABLE, run_id, "agent_name", "conversation_id", "case_numbers")
     draft, replaced = stage_range(table, facts, "sent_utc", since, before)
-
-    counts = tally(draft.read().where(in_window), unaudited=lacks_audit_value(), unknown_keys=lacks_mandatory_key())
-    silver_rows = silver.count()
-    whole = counts["rows"] == silver_rows and not counts["unaudited"]
-    verdict = "FAILED" if not whole else "UNKNOWN_KEYS" if counts["unknown_keys"] else "OK"
-    figures = {"run_id": run_id, "silver_rows": silver_rows, "fact_rows": counts.pop("rows"), **counts, "verdict": verdict}
-    entry = (F.lit(value).cast("long" if isinstance(value, int) else "string").alias(name) for name, value in figures.items())
-    warehouse.table(RUNS_TABLE).append(landing.spark.range(1, numPartitions=1).select(*entry, F.now().alias("ended_at")))
-    if not whole:
+    figures = {"run_id": run_id, **_reconcile(silver, draft.read().where(in_window))}
+    _log_run(warehouse, figures)
+    if figures["verdict"] == "FAILED":
         raise QualityError(f"the facts do not reconcile with silver: {figures}")
     table.publish(draft, replaced)
     return report("mail_gold_load", **figures)

@@ -39,4 +39,5 @@ def ranking_quality(scored: DataFrame, label: str) -> dict[str, float | int | No
     for _, positive, negative in sorted(bins.agg(F.count_if(label), F.count_if(~F.col(label))).collect()):
         wins += positive * (negatives + negative / 2)
         positives, negatives = positives + positive, negatives + negative
-    return {"labelled": positives + negatives, "auc": wins / (positives * negatives) if positives and negatives else None}
+    pairs = positives * negatives
+    return {"labelled": positives + negatives, "auc": wins / pairs if pairs else None}

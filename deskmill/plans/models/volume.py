@@ -42,7 +42,8 @@ def forecast_contacts(hourly: DataFrame, first_day: date, weeks: int) -> DataFra
     began, total = history.agg(F.min("hour_start"), F.sum("actual")).first()
     history_days = (first_day - began.date()).days if began else 0
 
-    queues = past.groupBy("queue").agg(F.try_divide(F.sum(F.when(recent, F.col("actual"))), F.lit(total)).alias("share"))
+    share = F.try_divide(F.sum(F.when(recent, F.col("actual"))), F.lit(total))
+    queues = past.groupBy("queue").agg(share.alias("share"))
     ahead = queues.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(weeks * WEEK_HOURS - 1))))
     grid = ahead.withColumn("hour_start", plus_seconds(F.lit(first_day), F.col("step") * HOUR)).withColumns(of_week)
     own = history.groupBy("queue", "week_hour").agg(F.sum("actual").alias("own"))

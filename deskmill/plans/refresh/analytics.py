@@ -11,7 +11,15 @@ from deskmill.functions.times import MINUTE, clock_label, minute_of_day, plus_se
 from deskmill.operators.aggregates import exact_percentiles
 from deskmill.plans import closing
 from deskmill.plans.refresh.concurrency import concurrency_by_hour, finished_runs
-from deskmill.plans.refresh.history import COMPLETED, REPORT_ZONE, RUN_KEY, flatten_run_records, has_failed, latest_runs, run_seconds
+from deskmill.plans.refresh.history import (
+    COMPLETED,
+    REPORT_ZONE,
+    RUN_KEY,
+    flatten_run_records,
+    has_failed,
+    latest_runs,
+    run_seconds,
+)
 from deskmill.plans.refresh.schedules import (
     ASSUMED_RUN,
     find_collisions,
@@ -46,7 +54,7 @@ def schedule_statistics(runs: DataFrame, schedules: DataFrame, day: date, zone:
     whole dataset, or else a default; ``basis`` says which.
     """
     scheduled = scheduled_runs(runs).select(*RUN_KEY, "status", "start_utc", "end_utc")
-    matched = match_weekly_schedule(scheduled, schedules)
+    matched = materialize(match_weekly_schedule(scheduled, schedules))
     # A delay is one of 1,200 whole seconds, so its median needs little memory however many runs there are.
     outcomes = matched.groupBy(*SLOT_KEY).agg(
         F.count("*").alias("runs"),
@@ -93,17 +101,22 @@ def build_refresh_reports(
     polls, day = landing.read("refresh_extracts"), as_of.date()
     recent = latest_runs(polls).where(within("start_utc", day - timedelta(days=days)))
     runs, schedules = together(landing.spark, lambda: materialize(recent), lambda: materialize(weekly_schedules(polls)))
-    blocks = occupied_blocks(runs, schedules, day, zone)
+    statistics, blocks, concurrency = together(
+        landing.spark,
+        lambda: schedule_statistics(runs, schedules, day, zone),
+        lambda: materialize(occupied_blocks(runs, schedules, day, zone)),
+        lambda: concurrency_by_hour(finished_runs(runs), zone),
+    )
     reports = {
-        SCHEDULE_TABLE: schedule_statistics(runs, schedules, day, zone),
+        SCHEDULE_TABLE: statistics,
         "refresh_occupancy": occupancy_grid(blocks),
         "refresh_collisions": find_collisions(blocks),
-        "refresh_concurrency": concurrency_by_hour(finished_runs(runs), zone),
+        "refresh_concurrency": concurrency,
         "refresh_failures": failed_runs(runs, zone),
     }
 
     def write(name: str) -> int:
-        return warehouse.table(name).replace(reports[name]).read().count()
+        return warehouse.table(name).replace(reports[name]).count()
 
     counts = together(landing.spark, *(partial(write, name) for name in reports))
     return report("refresh_analytics", **dict(zip(reports, counts, strict=True)))
@@ -114,3 +127,8 @@ def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     build_refresh_reports(Landing(spark, data_dir), warehouse, as_of=closing.AS_OF)
     return warehouse.table(SCHEDULE_TABLE).read().drop("estimated_start", "estimated_end")
+
+
+def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed or cancelled run with its error, newest first."""
+    return failed_runs(latest_runs(Landing(spark, data_dir).read("refresh_extracts")))

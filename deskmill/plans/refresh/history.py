@@ -21,7 +21,7 @@ COMPLETED = "Completed"
 FAILURES = ("Failed", "Cancelled")
 SCHEDULED = "Scheduled"
 
-_ERROR_FIELDS = "errorCode: string, errorDescription: string, message: string"
+_ERRORS = "array<struct<errorCode: string, errorDescription: string, message: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,7 +42,8 @@ def latest_runs(polls: DataFrame) -> DataFrame:
     """Each run as last listed, with the workspace and name that its dataset had in that poll."""
     dataset = ["extract_no", "workspace_id", "dataset_id", "dataset_name"]
     listed = polls.select(*dataset, F.posexplode("runs").alias("position", "run")).select(*dataset, "position", "run.*")
-    return keep_one(listed.dropna(subset="run_id"), RUN_KEY, [F.desc("extract_no"), F.desc("position")]).drop("position")
+    last_first = [F.desc("extract_no"), F.desc("position")]
+    return keep_one(listed.dropna(subset="run_id"), RUN_KEY, last_first).drop("position")
 
 
 def flatten_run_records(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
@@ -51,7 +52,7 @@ def flatten_run_records(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     An error that is no JSON object is kept whole as the text.
     """
     # Parsed as the only element of an array, a text with anything after its object is invalid too.
-    wrapped = F.from_json(F.concat(F.lit("["), "error_json", F.lit("]")), f"array<struct<{_ERROR_FIELDS}>>", _STRICT_JSON)
+    wrapped = F.from_json(F.concat(F.lit("["), "error_json", F.lit("]")), _ERRORS, _STRICT_JSON)
     error = F.when(F.size("errors") == 1, F.get("errors", 0))
     described = F.coalesce(empty_to_null(error["errorDescription"]), error["message"])
     flat = {
@@ -76,7 +77,8 @@ def merge_refresh_history(
     """Merge a range of polls into the run history; a run stays after the service has stopped listing it."""
     polls = landing.read("refresh_extracts").where(within("extract_no", since_extract, before_extract))
     runs = flatten_run_records(latest_runs(polls), zone).withColumn("period", period_of("start_utc"))
-    return report("refresh_history", **upsert(warehouse.table(HISTORY_TABLE, "period"), runs, RUN_KEY, version="extract_no"))
+    counts = upsert(warehouse.table(HISTORY_TABLE, "period"), runs, RUN_KEY, version="extract_no")
+    return report("refresh_history", **counts)
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +114,16 @@ def refresh_dataset_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     urgency = [F.desc(has_failed("last_status")), F.desc_nulls_last("last_start_utc"), "dataset_id"]
     return number_rows(datasets.join(outcomes, "dataset_id", "left"), urgency, "position")
+
+
+def workspace_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workspace: its datasets, those on a schedule, their reports, and their runs and failures, zeros included."""
+    polls = Landing(spark, data_dir).read("refresh_extracts")
+    outcomes = latest_runs(polls).groupBy("dataset_id")
+    counts = outcomes.agg(F.count("*").alias("runs"), F.count_if(has_failed()).alias("failures"))
+    datasets = latest_polls(polls).join(counts, "dataset_id", "left").withColumn("reports", F.array_size("reports"))
+    return datasets.fillna(0).groupBy("workspace_id").agg(
+        F.count("*").alias("datasets"),
+        F.count_if("schedule.enabled").alias("scheduled"),
+        *(F.sum(name).alias(name) for name in ("reports", "runs", "failures")),
+    )

@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import map_values
 from deskmill.functions.parsing import CLOCK, parse_clock
 from deskmill.functions.text import matches
-from deskmill.functions.times import DAY, MINUTE, WEEK, clock_label, localize, plus_seconds, whole_seconds
+from deskmill.functions.times import (
+    DAY,
+    MINUTE,
+    WEEK,
+    clock_label,
+    localize,
+    minute_of_day,
+    plus_seconds,
+    whole_seconds,
+)
 from deskmill.operators.aggregates import concat_group, exact_percentiles
+from deskmill.operators.filters import with_required
 from deskmill.operators.joins import lookup
 from deskmill.plans import closing
 from deskmill.plans.refresh.history import COMPLETED, REPORT_ZONE, SCHEDULED, latest_polls, latest_runs, run_seconds
@@ -60,23 +70,30 @@ def match_weekly_schedule(runs: DataFrame, schedules: DataFrame) -> DataFrame:
     Each run meets its schedule once and picks the nearest slot from the schedule's own lists, so
     runs are never multiplied by slots.
     """
-    started = F.col("_started")
+    started = F.col("started")
 
-    def fit(minute: Column) -> Column:
-        delay = F.pmod(started - minute * MINUTE - EARLIEST_DELAY, F.lit(DAY)) + EARLIEST_DELAY
-        weekday = F.floor((started - delay) % WEEK / DAY)
-        slot = F.struct(F.abs(delay), -delay, delay.alias("delay"), weekday.alias("weekday"), minute.alias("minute"))
-        return F.when((delay <= LATEST_DELAY) & F.array_contains("weekdays", weekday), slot)
+    def delay_after(minute: Column) -> Column:
+        return (started - minute * MINUTE - EARLIEST_DELAY) % DAY + EARLIEST_DELAY
+
+    def slot_weekday(delay: Column) -> Column:
+        return F.floor((started - delay) % WEEK / DAY)
+
+    def fits(delay: Column) -> Column:
+        return (delay <= LATEST_DELAY) & F.array_contains("weekdays", slot_weekday(delay))
+
+    def by_nearness(delay: Column) -> Column:
+        return F.struct(F.abs(delay), delay < 0, delay.alias("delay"))
 
     placed = schedules.dropna(subset="zone").select("dataset_id", "zone", "weekdays", "minutes")
     timed = lookup(runs, placed, ["dataset_id"], how="inner")
-    local = timed.withColumn("_started", whole_seconds(localize("start_utc", F.col("zone"))))
-    nearest = local.select(*runs.columns, F.array_min(F.transform("minutes", fit)).alias("slot"))
-    return nearest.where(F.isnotnull("slot")).select(
+    local = with_required(timed, started=whole_seconds(localize("start_utc", F.col("zone"))))
+    fitting = F.filter(F.transform("minutes", delay_after), fits)
+    matched, delay = with_required(local, delay=F.array_min(F.transform(fitting, by_nearness))["delay"]), F.col("delay")
+    return matched.select(
         *runs.columns,
-        (F.col("slot.weekday") + 1).cast("int").alias("slot_weekday"),
-        clock_label(F.col("slot.minute")).alias("slot_time"),
-        F.col("slot.delay").cast("int").alias("delay_seconds"),
+        (slot_weekday(delay) + 1).cast("int").alias("slot_weekday"),
+        clock_label(F.floor((started - delay) % DAY / MINUTE)).alias("slot_time"),
+        delay.cast("int").alias("delay_seconds"),
     )
 
 
@@ -93,6 +110,25 @@ def slot_in_zone(day: date, weekday: Column, minute: Column, zone: str) -> Colum
     return localize(plus_seconds(monday, weekday * DAY + minute * MINUTE), zone, from_zone=F.col("zone"))
 
 
+def active_slots(schedules: DataFrame) -> DataFrame:
+    """One row per ``weekday`` and ``minute`` of every enabled schedule in a known zone."""
+    active = schedules.where(F.col("enabled") & F.isnotnull("zone"))
+    return active.withColumn("weekday", F.explode("weekdays")).withColumn("minute", F.explode("minutes"))
+
+
+def schedule_local_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active slot as scheduled and as it falls in the report zone, which may be on another weekday."""
+    slots = active_slots(weekly_schedules(Landing(spark, data_dir).read("refresh_extracts")))
+    local = slots.withColumn("local", slot_in_zone(closing.RUN_DAY, F.col("weekday"), F.col("minute"), REPORT_ZONE))
+    return local.select(
+        "dataset_id",
+        (F.col("weekday") + 1).cast("int").alias("slot_weekday"),
+        clock_label(F.col("minute")).alias("slot_time"),
+        (F.weekday("local") + 1).alias("local_weekday"),
+        clock_label(minute_of_day("local")).alias("local_time"),
+    )
+
+
 def occupied_blocks(runs: DataFrame, schedules: DataFrame, day: date, zone: str = REPORT_ZONE) -> DataFrame:
     """One row per dataset and quarter hour of the week (``weekday``, ``block``) in which it is expected to run.
 
@@ -101,8 +137,7 @@ def occupied_blocks(runs: DataFrame, schedules: DataFrame, day: date, zone: str
     completed = scheduled_runs(runs).where(F.col("status") == COMPLETED).withColumn("seconds", run_seconds())
     usual = exact_percentiles(completed, ["dataset_id"], "seconds", {"usual": 0.9})
     length = F.greatest(F.coalesce(F.round("usual").cast("long"), F.lit(ASSUMED_RUN)), F.lit(SHORTEST_RUN))
-    active = schedules.where(F.col("enabled") & F.isnotnull("zone")).join(usual, "dataset_id", "left")
-    slots = active.withColumn("weekday", F.explode("weekdays")).withColumn("minute", F.explode("minutes"))
+    slots = active_slots(schedules.join(usual, "dataset_id", "left"))
     start = whole_seconds(slot_in_zone(day, F.col("weekday"), F.col("minute"), zone))
     spanned = F.sequence(F.floor(start / BLOCK), F.floor((start + F.least(length, F.lit(WEEK)) - 1) / BLOCK))
     blocks = slots.select("workspace_id", "dataset_id", F.explode(spanned).alias("number"))
@@ -129,7 +164,8 @@ def occupancy_grid(blocks: DataFrame) -> DataFrame:
 def find_collisions(blocks: DataFrame) -> DataFrame:
     """Per workspace and quarter hour, each set of two or more datasets that share it, and on which weekdays."""
     sets = blocks.groupBy("workspace_id", "weekday", "block").agg(
-        concat_group("dataset_id", ["dataset_id"], " | ").alias("dataset_ids"), F.count("*").cast("int").alias("datasets")
+        concat_group("dataset_id", ["dataset_id"], " | ").alias("dataset_ids"),
+        F.count("*").cast("int").alias("datasets"),
     )
     shared = sets.where(F.col("datasets") > 1).groupBy("workspace_id", _block_start(), "dataset_ids", "datasets")
     return shared.agg(F.sort_array(F.collect_list("weekday")).alias("weekdays"))

@@ -1,11 +1,12 @@
-"""The installed base summed per month, which cancellation rates are measured against."""
+"""The installed base summed per month, and the lines that it loses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import map_values, recode
 from deskmill.functions.identifiers import customer_id
-from deskmill.functions.parsing import parse_digits
+from deskmill.functions.parsing import parse_digits, parse_period
+from deskmill.functions.times import following_period
 from deskmill.operators.aggregates import carry_forward_period
 from deskmill.operators.joins import keep_latest_batch, lookup
 from deskmill.plans.customers.lines import delivered_period
@@ -26,17 +27,22 @@ def _fixed_product() -> Column:
     return F.when(fibre, "FO").otherwise(map_values("product", FIXED_PRODUCTS))
 
 
+def reported_lines(landing: Landing) -> DataFrame:
+    """The rows of each kind and month's last delivery that belong to that month."""
+    reported = landing.read("installed_base").where(F.col("period") == delivered_period())
+    return keep_latest_batch(reported, ["kind", "period"], "loaded_on").withColumn("period", parse_period("period"))
+
+
 def summarize_installed_base(landing: Landing) -> DataFrame:
     """Lines per month, kind, segment, product and service, from each month's last delivery.
 
     The running month has no delivery yet, so the latest one is carried forward to stand in for it.
     """
-    reported = landing.read("installed_base").where(F.col("period") == delivered_period())
     marks = customers_in(landing.read("portfolio_snapshots")).select("customer_id", "mark")
-    lines = lookup(keep_latest_batch(reported, ["kind", "period"], "loaded_on"), marks, {"customer_id": customer_id()})
+    lines = lookup(reported_lines(landing), marks, {"customer_id": customer_id()})
     fixed = F.col("kind") == "FIJO"
     summary = lines.groupBy(
-        F.col("period").try_cast("int").alias("period"),
+        "period",
         "kind",
         recode((F.col("segment").startswith(start), name) for start, name in SEGMENTS.items()).alias("segment"),
         F.when(fixed, _fixed_product()).otherwise(F.col("product")).alias("product"),
@@ -48,3 +54,29 @@ def summarize_installed_base(landing: Landing) -> DataFrame:
 def installed_base_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed and mobile lines per month, segment, product and service, with the latest month carried forward."""
     return summarize_installed_base(Landing(spark, data_dir))
+
+
+def line_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, kind and product: last month's accounts, those that are gone, and the new ones.
+
+    A month is reported only if its kind was delivered for it and for the month before.
+    """
+    lines = reported_lines(Landing(spark, data_dir)).where(F.isnotnull("account"))
+    # Each line is counted under its own month and, as last month's, under the following one.
+    months = F.posexplode(F.array("period", following_period("period"))).alias("from_last_month", "period")
+    accounts = (
+        lines.select("kind", "product", "account", months)
+        .groupBy("period", "kind", "product", "account")
+        .agg((F.max("from_last_month") == 1).alias("was_there"), (F.min("from_last_month") == 0).alias("is_there"))
+    )
+    was_there, is_there = F.col("was_there"), F.col("is_there")
+    products = accounts.groupBy("period", "kind", "product").agg(
+        F.count_if(was_there).alias("opening"),
+        F.count_if(was_there & ~is_there).alias("cancelled"),
+        F.count_if(~was_there).alias("added"),
+        F.count_if(is_there).alias("closing"),
+    )
+    whole_kind = Window.partitionBy("period", "kind")
+    comparable = (F.sum("opening").over(whole_kind) > 0) & (F.sum("closing").over(whole_kind) > 0)
+    reported = products.withColumn("comparable", comparable).where("comparable").drop("comparable")
+    return reported.withColumn("cancellation_rate", F.try_divide("cancelled", "opening"))

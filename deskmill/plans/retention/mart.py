@@ -33,7 +33,7 @@ def load_retention_mart(
     """Replace the retention tables from a period on: all in order, one by name, or from a failed load onwards."""
 
     def load(name: str) -> int:
-        return replace_from(warehouse.table(name, "period"), LOADS[name](landing), period).read().count()
+        return replace_from(warehouse.table(name, "period"), LOADS[name](landing), period).count()
 
     return report("retention_mart", **run_steps({name: partial(load, name) for name in LOADS}, start_at, only))
 

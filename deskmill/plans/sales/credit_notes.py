@@ -62,7 +62,7 @@ def load_credit_notes(
         return table.replace(notes) if year is None else replace_partitions(table, notes, {year * 100 + month})
 
     written, rejects = together(landing.spark, write_notes, lambda: warehouse.table(REJECTS_TABLE).replace(rejected))
-    return report("credit_notes_load", written=written.read().count(), rejected=rejects.read().count(), footers=footers)
+    return report("credit_notes_load", written=written.count(), rejected=rejects.count(), footers=footers)
 
 
 def credit_notes_load(spark: SparkSession, data_dir: str) -> DataFrame:

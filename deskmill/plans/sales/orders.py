@@ -60,8 +60,8 @@ def load_sales_funnel(landing: Landing, warehouse: Warehouse, *, since: date | N
     funnel = build_funnel(orders, corrections, landing.sheet("dotacion"))
     written, rejects, _ = together(
         landing.spark,
-        lambda: replace_range(warehouse.table(FUNNEL_TABLE, "period"), funnel, "evaluated_on", since).read().count(),
-        lambda: warehouse.table(REJECTS_TABLE).replace(rejected).read().count(),
+        lambda: replace_range(warehouse.table(FUNNEL_TABLE, "period"), funnel, "evaluated_on", since).count(),
+        lambda: warehouse.table(REJECTS_TABLE).replace(rejected).count(),
         lambda: warehouse.table(CORRECTIONS_TABLE).replace(corrections),
     )
     return report("sales_funnel_load", written=written, rejected=rejects)

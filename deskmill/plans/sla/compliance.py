@@ -75,31 +75,31 @@ def compliance_stages(
     warehouse: Warehouse,
     as_of: datetime,
     calendar: WorkingCalendar = CALENDAR,
-) -> Mapping[str, Callable[[], int]]:
-    """The stages rules, quarantine and compliance, each returning the rows that it wrote under its name."""
+) -> Mapping[str, Callable[[], Report]]:
+    """The stages rules, targets and compliance. The second quarantines cases dated outside the calendar."""
 
-    def store_rules() -> int:
-        return warehouse.table(RULES_TABLE).replace(clean_rules(sla_rules)).read().count()
+    def store_rules() -> Report:
+        return {"rules": warehouse.table(RULES_TABLE).replace(clean_rules(sla_rules)).count()}
 
-    def set_aside_uncovered() -> int:
+    def store_targets() -> Report:
         route = F.when(_covered(calendar), CASES_TABLE).otherwise(QUARANTINE_TABLE)
-        drafts = warehouse.route_rows(_measured_cases(extracts, as_of), route, [CASES_TABLE, QUARANTINE_TABLE])
-        for table, draft in drafts.items():
+        cases = with_targets(_measured_cases(extracts, as_of), warehouse.table(RULES_TABLE).read())
+        for table, draft in warehouse.route_rows(cases, route, [CASES_TABLE, QUARANTINE_TABLE]).items():
             table.publish(draft)
-        return warehouse.table(QUARANTINE_TABLE).read().count()
+        return {"outside_calendar": warehouse.table(QUARANTINE_TABLE).read().count()}
 
-    def store_compliance() -> int:
-        cases = with_targets(warehouse.table(CASES_TABLE).read(), warehouse.table(RULES_TABLE).read())
+    def store_compliance() -> Report:
+        cases = warehouse.table(CASES_TABLE).read()
         verdicts = sla_status(with_deadlines(cases, BusinessTime(warehouse.spark, calendar)))
-        return warehouse.table(COMPLIANCE_TABLE).replace(verdicts).read().count()
+        return {"cases": warehouse.table(COMPLIANCE_TABLE).replace(verdicts).count()}
 
-    return {"rules": store_rules, "quarantine": set_aside_uncovered, "compliance": store_compliance}
+    return {"rules": store_rules, "targets": store_targets, "compliance": store_compliance}
 
 
 def build_sla_compliance(
     landing: Landing, warehouse: Warehouse, *, as_of: datetime, validate_only: bool = False, only: str | None = None
 ) -> Report:
-    """Rebuild the compliance table, or run one of the stages rules, quarantine and compliance."""
+    """Rebuild the compliance table, or run one of the stages rules, targets and compliance."""
     landing.check("case_extracts", "sla_rules")
     extracts = landing.read("case_extracts")
     if validate_only:
@@ -115,3 +115,11 @@ def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     deadline = ["case_id", "ended_at", "sla_hours", "sla_mode", "due_at"]
     verdict = ["handling_minutes", "compliance", "due_week", "age_band"]
     return warehouse.table(COMPLIANCE_TABLE).read().select(*deadline, *verdict)
+
+
+def sla_deadline_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's standing against its deadline, with the working time that it took in all and beyond it."""
+    warehouse = Warehouse.scratch(spark)
+    build_sla_compliance(Landing(spark, data_dir), warehouse, as_of=closing.AS_OF)
+    detail = ["deadline_status", "attended", "handling_hours", "overdue_minutes", "overdue_hours"]
+    return warehouse.table(COMPLIANCE_TABLE).read().select("case_id", *detail)

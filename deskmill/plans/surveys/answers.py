@@ -1,7 +1,6 @@
 """What the values in an answer mean, and the scales that turn them into scores."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike, as_column, map_values, recode
 from deskmill.functions.identifiers import repair_numeric_id
@@ -40,7 +39,11 @@ def recommendation_score(answer: ColumnLike = "nps") -> Column:
 
 def score_surveys(answers: DataFrame) -> DataFrame:
     """Add a score of -1, 0 or 1 and its label for each of the three ratings, and whether the matter was ``solved``."""
-    scores = {"global": five_point_score("r_global"), "agent": five_point_score("r_agent"), "nps": recommendation_score()}
+    scores = {
+        "global": five_point_score("r_global"),
+        "agent": five_point_score("r_agent"),
+        "nps": recommendation_score(),
+    }
     return answers.withColumns(
         {
             **{f"{name}_score": score for name, score in scores.items()},

@@ -51,7 +51,7 @@ def exclusion_reason() -> Column:
 
 
 def choose_audience(landing: Landing, since: date, before: date) -> DataFrame:
-    """The cases finished in a window, each with its ``exclusion``; every customer's first eligible one is ``selected``."""
+    """The cases finished in a window with their ``exclusion``; a customer's first eligible one is ``selected``."""
     cases = latest_cases(landing.read("case_extracts"))
     finished = cases.where(F.col("status").isin(*ENDINGS["Finalizado"]) & within(recorded_end(), since, before))
     finished = finished.withColumns({"customer_id": customer_id(), "ended_at": recorded_end(), "phone": best_phone()})
@@ -60,8 +60,8 @@ def choose_audience(landing: Landing, since: date, before: date) -> DataFrame:
 
     known = flag_membership(finished, cases, {"parent_case_id": "case_id"}, "is_parent")
     known = flag_membership(known, asked.withColumn("customer_id", customer_id()), ["customer_id"], "already_asked")
-    known = lookup(known, portfolio, ["customer_id"])
-    judged = materialize(known.select("case_id", "customer_id", "ended_at", "phone", exclusion_reason().alias("exclusion")))
+    known = lookup(known, portfolio, ["customer_id"]).withColumn("exclusion", exclusion_reason())
+    judged = materialize(known.select("case_id", "customer_id", "ended_at", "phone", "exclusion"))
     chosen = keep_one(judged.where(F.isnull("exclusion")), ["customer_id"], ["ended_at", "case_id"])
     marked = judged.join(chosen.select("case_id", F.lit(True).alias("selected")), "case_id", "left")
     return marked.withColumn("selected", holds(F.col("selected")))

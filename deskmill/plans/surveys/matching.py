@@ -9,7 +9,15 @@ from deskmill.functions.parsing import parse_iso_date, parse_month, parse_period
 from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import MINUTE, date_of, period_of, time_slice
 from deskmill.operators.aggregates import last_periods
-from deskmill.operators.joins import join_any_key, join_exact_or_latest, join_latest_between, keep_members, key_columns, lookup
+from deskmill.operators.filters import with_required
+from deskmill.operators.joins import (
+    join_any_key,
+    join_exact_or_latest,
+    join_latest_between,
+    keep_members,
+    key_columns,
+    lookup,
+)
 from deskmill.operators.ranking import keep_one
 from deskmill.plans.surveys.answers import WEB, answered_seat, latest_answers, recommendation_score
 from deskmill.sources.landing import Landing
@@ -20,6 +28,9 @@ TENURE_BANDS = {30: "OJT", 90: "NUEVO", 180: "REGULAR"}
 TRANSFER_BAND = "TRASLADO"
 VETERAN_BAND = "ANTIGUO"
 
+# A web score stays relevant for this many whole months after its own.
+EARLIER_MONTHS = 3
+
 
 def tenure_band(days: Column, changed_unit: Column) -> Column:
     transfer = (days < min(TENURE_BANDS)) & changed_unit
@@ -60,8 +71,9 @@ def survey_previous_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = answers.where(on_web & recommendation_score().isNotNull())
     last_of_day = keep_one(scored, ["customer_id", "day"], [F.desc("answered_at"), F.desc("survey_id")])
     earlier = (F.col(name).alias(f"web_{name}") for name in ("day", "survey_id", "answered_at", "nps"))
-    web_scores, first_day = last_of_day.select("customer_id", *earlier), F.add_months(F.trunc("day", "month"), -3)
-    matched = join_latest_between(answers.where(~on_web), web_scores, ["customer_id"], first_day, F.col("day"), "web_day")
+    web_scores, others = last_of_day.select("customer_id", *earlier), answers.where(~on_web)
+    first_day = F.add_months(F.trunc("day", "month"), -EARLIER_MONTHS)
+    matched = join_latest_between(others, web_scores, ["customer_id"], first_day, F.col("day"), "web_day")
     return matched.select("survey_id", "web_survey_id", "web_answered_at", "web_nps")
 
 
@@ -90,7 +102,7 @@ def survey_contact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["number", "minute"]
     answers = latest.select("survey_id", *key_columns(_number_and_minute("event_at")))
     # Few contacts are answered about, so the rest are dropped before they are grouped.
-    traffic = keep_members(landing.read("traffic").withColumns(_number_and_minute("start_at")), answers, keys)
+    traffic = keep_members(with_required(landing.read("traffic"), **_number_and_minute("start_at")), answers, keys)
     first = F.min(F.struct(F.col("line_no").alias("contact_line_no"), "feed", "media")).alias("first")
     contacts = traffic.groupBy(*keys).agg(F.count("*").alias("matches"), first)
     return lookup(answers, contacts, keys).select("survey_id", "matches", "first.*").fillna(0, ["matches"])

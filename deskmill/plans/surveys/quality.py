@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import map_values, recode
 from deskmill.functions.identifiers import customer_id
-from deskmill.functions.text import blank_to_null, is_blank
+from deskmill.functions.text import is_blank
 from deskmill.functions.times import classify_opening_hours, date_of, period_of, within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import keep_members, key_columns, lookup, lookup_first
@@ -18,7 +18,7 @@ from deskmill.plans import closing
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.surveys.answers import latest_answers, score_surveys
 from deskmill.plans.surveys.matching import with_agent_tenure
-from deskmill.plans.traffic.feeds import is_answered
+from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.scratch import materialize
@@ -32,10 +32,10 @@ PREMIUM_WEIGHTS = {"SI": Decimal("0.6"), "NO": Decimal("0.4")}
 
 def with_interaction(answers: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add the first answered contact with the answer's connection id, and the ``outcome`` that its agent noted."""
-    connection = {"connection": F.upper(blank_to_null("conn_id"))}
-    answered = traffic.where(is_answered()).withColumns({**connection, "contact_line_no": F.col("line_no")})
-    asked_about = keep_members(answered, answers.select(*key_columns(connection)), ["connection"])
-    matched = lookup_first(answers, asked_about, connection, ["line_no"], "contact_line_no", "business_result")
+    key = {"connection": connection()}
+    answered = traffic.where(is_answered()).withColumns({**key, "contact_line_no": F.col("line_no")})
+    asked_about = keep_members(answered, answers.select(*key_columns(key)), ["connection"])
+    matched = lookup_first(answers, asked_about, key, ["line_no"], "contact_line_no", "business_result")
     result = F.col("business_result")
     outcome = recode([(result.isNull(), "No encontrados"), (is_blank(result), "NO TIPIFICADOS")], result)
     return matched.withColumn("outcome", outcome).drop("business_result")
@@ -45,8 +45,8 @@ def with_weighted_score(scored: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Weigh the overall score by the customer's service class in the month of the contact."""
     classes = customers_in(portfolio.withColumn("month", period_of("snapshot_date")), "month")
     on = {"customer_id": customer_id(), "month": period_of("event_at")}
-    weighted = F.col("global_score") * map_values(F.upper("premium"), PREMIUM_WEIGHTS)
-    return lookup(scored, classes.select(*on, "premium"), on).withColumn("weighted_score", weighted.cast("decimal(2,1)"))
+    weighted = (F.col("global_score") * map_values(F.upper("premium"), PREMIUM_WEIGHTS)).cast("decimal(2,1)")
+    return lookup(scored, classes.select(*on, "premium"), on).withColumn("weighted_score", weighted)
 
 
 def _stale_channels(answers: DataFrame, as_of: date) -> list[str]:
@@ -88,3 +88,20 @@ def survey_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_survey_quality(landing, warehouse, as_of=closing.RUN_DAY, since=closing.CLOSING_FROM)
     scores = ["global_score", "agent_score", "nps_score", "solved"]
     return warehouse.table(TABLE).read().select("survey_id", *scores, "contact_line_no", "outcome", "weighted_score")
+
+
+def survey_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net satisfaction, net promoter score and the share solved per month, channel and agent tenure.
+
+    A net score is the share of promoters less that of detractors, from -1 to 1.
+    """
+    landing = Landing(spark, data_dir)
+    answers = with_agent_tenure(latest_answers(landing.read("survey_answers")), landing.sheet("dotacion"))
+    groups = score_surveys(answers).groupBy(period_of("event_at").alias("period"), "channel", "tenure_band")
+    return groups.agg(
+        F.count("*").alias("answers"),
+        F.avg("global_score").alias("net_satisfaction"),
+        F.avg("agent_score").alias("net_agent_satisfaction"),
+        F.avg("nps_score").alias("net_promoter"),
+        F.avg("solved").alias("solved_share"),
+    )

@@ -52,8 +52,8 @@ def stage_survey_answers(
     table = warehouse.table(TABLE, "period")
     written, quarantined, void_batches = together(
         landing.spark,
-        lambda: replace_present_periods(table, latest, ["channel"], typed, retain_from).read().count(),
-        lambda: append_unseen(warehouse.table(QUARANTINE_TABLE), batches.where(~valid), ["line_no"]).read().count(),
+        lambda: replace_present_periods(table, latest, ["channel"], typed, retain_from).count(),
+        lambda: append_unseen(warehouse.table(QUARANTINE_TABLE), batches.where(~valid), ["line_no"]).count(),
         lambda: sorted(f"{batch.channel} {batch.loaded_on}" for batch in void.collect()),
     )
     if void_batches:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import subscriber_number
+from deskmill.functions.text import blank_to_null
 
 ANSWERED = "ATENDIDA"
 ABANDONED = "ABANDONO"
@@ -52,3 +53,8 @@ def service() -> Column:
 def caller_number() -> Column:
     """The nine digits that identify a caller; null for withheld or damaged numbers."""
     return subscriber_number(F.trim("phone"))
+
+
+def connection() -> Column:
+    """The connection id in the spelling that contacts and the answers about them are matched on."""
+    return F.upper(blank_to_null("conn_id"))

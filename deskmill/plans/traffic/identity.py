@@ -7,6 +7,8 @@ from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import keyed_customer_id, normalize_phone
 from deskmill.functions.text import is_blank
 from deskmill.functions.times import date_of
+from deskmill.operators.aggregates import unambiguous_mapping
+from deskmill.operators.filters import with_required
 from deskmill.operators.joins import lookup
 from deskmill.plans.customers.contacts import listed_numbers
 from deskmill.sources.landing import Landing
@@ -76,3 +78,10 @@ def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = landing.read("traffic")
     owners = number_owners(landing.sheet("contactos"), landing.read("installed_base"))
     return resolve_identity(traffic, traffic, owners).select("line_no", "customer_id", "source")
+
+
+def unambiguous_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers from which only one customer has ever identified themselves, and how often."""
+    traffic = Landing(spark, data_dir).read("traffic").where(~is_blank("phone"))
+    identified = with_required(traffic, number=normalize_phone("phone"), customer_id=keyed_customer_id())
+    return unambiguous_mapping(identified, "number", "customer_id")

@@ -94,7 +94,7 @@ def load_contact_traffic(
     quarantine.publish(rejected)
     for table, draft in drafts.items():
         table.publish(draft, periods_from(period))
-    return report("contact_traffic", period=period, quarantined=rejected.read().count())
+    return report("contact_traffic", period=period, quarantined=rejected.count())
 
 
 def stored_traffic(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from deskmill.functions.columns import holds, recode
 from deskmill.functions.identifiers import normalize_phone, seat_of_login
 from deskmill.functions.text import is_blank, match_key
 from deskmill.functions.times import DAY, HALF_HOUR, HOUR, period_of, whole_seconds, within
+from deskmill.operators.filters import with_required
 from deskmill.operators.loads import periods_from
 from deskmill.operators.quality import check_schema, require_none
 from deskmill.operators.windows import neighbour_times
@@ -55,7 +56,7 @@ def flag_contacts(traffic: DataFrame) -> DataFrame:
             (is_inbound_chat() & F.col("service").isin(*CHAT_SERVICES), "WHATSAPP"),
         ]
     )
-    answered = traffic.where(is_answered() & F.isnotnull("agent_start_at")).withColumn("service", service())
+    answered = with_required(traffic.where(is_answered() & F.isnotnull("agent_start_at")), service=service())
     contacts = answered.select(
         "line_no",
         channel.alias("channel"),

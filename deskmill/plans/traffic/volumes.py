@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, period_of, reporting_half_hour
+from deskmill.operators.filters import with_required
 from deskmill.plans.traffic.feeds import caller_number, is_answered, queue
 from deskmill.sources.landing import Landing
 
@@ -38,8 +39,7 @@ def distinct_callers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Contacts are sketched once at the finest level; the wider rows merge those sketches.
     """
     traffic = Landing(spark, data_dir).read("traffic").where(F.isnotnull("start_at"))
-    contacts = traffic.select("feed", period_of("start_at").alias("period"), caller_number().alias("number"))
-    months = contacts.dropna(subset="number").groupBy("feed", "period")
+    months = with_required(traffic, number=caller_number()).groupBy("feed", period_of("start_at").alias("period"))
     sketches = months.agg(F.count("*").alias("contacts"), F.hll_sketch_agg("number", SKETCH_BITS).alias("sketch"))
     return sketches.rollup("feed", "period").agg(
         F.sum("contacts").alias("contacts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("callers")

@@ -92,3 +92,10 @@ def agent_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_agent_attendance(Landing(spark, data_dir), warehouse)
     return warehouse.table(DAILY_TABLE).read()
+
+
+def agent_interval_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged and productive hours of each seat and half hour, with the agent and the opening-hours band."""
+    landing = Landing(spark, data_dir)
+    intervals = interval_hours(landing.read("agent_intervals"), landing.read("seat_days"))
+    return intervals.select("work_date", "slot", "seat_id", "band", "employee_id", "login_hours", "productive_hours")

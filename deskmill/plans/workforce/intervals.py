@@ -9,6 +9,7 @@ from deskmill.functions.parsing import date_from_parts, parse_clock
 from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import date_key, period_of, within
 from deskmill.operators.aggregates import tally
+from deskmill.operators.filters import with_required
 from deskmill.operators.loads import unseen_events
 from deskmill.plans import closing
 from deskmill.plans.workforce.seats import join_seat_snapshot
@@ -27,12 +28,12 @@ def seconds_in(*states: str) -> Column:
 
 def readable_intervals(intervals: DataFrame) -> DataFrame:
     """Add ``work_date``, ``minute`` of the day and ``seat_id``, dropping total lines and impossible times."""
-    keys = {
-        "work_date": date_from_parts("yr", "mon", "dy"),
-        "minute": parse_clock(F.trim("slot")),
-        "seat_id": trim_to_null("login_id"),
-    }
-    return intervals.withColumns(keys).dropna(subset=list(keys))
+    return with_required(
+        intervals,
+        work_date=date_from_parts("yr", "mon", "dy"),
+        minute=parse_clock(F.trim("slot")),
+        seat_id=trim_to_null("login_id"),
+    )
 
 
 def derive_keys(intervals: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def append_agent_intervals(
     recent = F.col("date_key") >= date_key(F.add_months("loaded_on", -1))
     unseen = unseen_events(table, delivered, INTERVAL_KEY, "loaded_on", comparable=recent)
     rows = join_seat_snapshot(unseen, landing.read("seat_days"), F.trim("login_id"), "work_date", "employee_id")
-    return report("agent_intervals_append", appended=table.append(rows).read().count())
+    return report("agent_intervals_append", appended=table.append(rows).count())
 
 
 def agent_intervals_append(spark: SparkSession, data_dir: str) -> DataFrame:

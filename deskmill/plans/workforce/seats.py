@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import ColumnLike
 from deskmill.functions.parsing import parse_digits, parse_iso_date
 from deskmill.functions.text import name_key, trim_to_null
-from deskmill.operators.aggregates import last_periods, tally
+from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import lookup_first
-from deskmill.operators.loads import replace_partitions
+from deskmill.operators.loads import replace_partitions, replace_present_periods
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
@@ -61,14 +61,17 @@ def build_roster(seat_days: DataFrame, staff: DataFrame) -> DataFrame:
 
 def load_seat_roster(landing: Landing, warehouse: Warehouse, *, day: date | None = None) -> Report:
     """Replace one day of the seat history, or every landed day, and publish the newest day as current."""
-    history, seat_days = warehouse.table(HISTORY_TABLE, "snapshot_date"), landing.read("seat_days")
-    days = history.partitions_of(seat_days) if day is None else {day}
-    roster = build_roster(seat_days, landing.sheet("dotacion"))
-    # Without rebalancing, every task would write a small file into every day.
-    written = replace_partitions(history, roster.hint("rebalance", "snapshot_date"), days)
+    history = warehouse.table(HISTORY_TABLE, "snapshot_date")
+    roster = build_roster(landing.read("seat_days"), landing.sheet("dotacion"))
+    if day is None:
+        # Without rebalancing, every task would write a small file into every day.
+        days = roster.hint("rebalance", "snapshot_date")
+        written = replace_present_periods(history, days, delivered=landing.read("seat_days"))
+    else:
+        written = replace_partitions(history, roster, {day})
     counts = tally(written.read(), **{name: F.length(name) > width for name, width in WIDTHS.items()})
-    warehouse.table(CURRENT_TABLE).replace(last_periods(history.read(), "snapshot_date"))
-    return report("seat_roster", days=len(days), rows=counts.pop("rows"), over_width=counts)
+    warehouse.table(CURRENT_TABLE).replace(history.read(only=sorted(history.partitions())[-1:]))
+    return report("seat_roster", rows=counts.pop("rows"), over_width=counts)
 
 
 def seat_roster(spark: SparkSession, data_dir: str) -> DataFrame:

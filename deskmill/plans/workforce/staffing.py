@@ -45,7 +45,7 @@ def append_staffing_forecast(landing: Landing, warehouse: Warehouse) -> Report:
         F.lit(SHRINKAGE).cast("decimal(3,2)").alias("shrinkage"),
     )
     appended = append_unseen(warehouse.table(FORECAST_TABLE), rows, ["line_no"])
-    return report("staffing_forecast_append", appended=appended.read().count())
+    return report("staffing_forecast_append", appended=appended.count())
 
 
 def staffing_forecast_append(spark: SparkSession, data_dir: str) -> DataFrame:

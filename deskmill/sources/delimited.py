@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskmill.functions.encoding import decode_windows_1252
+from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
 from deskmill.functions.text import empty_to_null, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
@@ -24,6 +24,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+UTF_8, WINDOWS_1252, LATIN_1 = "utf-8", "windows-1252", "iso-8859-1"
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A file with line breaks inside quotes cannot be split, so exports are cut into files of this many rows.
@@ -63,47 +64,71 @@ def _empty_files(lines: DataFrame, seen: Sequence[str]) -> dict[str, str]:
     return {path: "empty file" for path in lines.inputFiles() if urlsplit(path).path not in filled}
 
 
-def _read_layout(
-    spark: SparkSession, paths: Sequence[str], separator: str, header: Sequence[str], schema: StructType
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, dtype in rows.dtypes if dtype == "string" and name != "file_path"]
+
+
+def _read_csv(
+    spark: SparkSession, paths: Iterable[str], schema: StructType, encoding: str, **options: str
 ) -> DataFrame:
-    """Read files that share one header. Of a repeated name the first column counts."""
-    fields = [
-        schema[name] if name in schema.names and header.index(name) == at else StructField(f"_{at}", StringType())
-        for at, name in enumerate(header)
-    ]
-    reader = spark.read.schema(StructType(fields)).options(**DIALECT, multiLine=True, mode="FAILFAST")
-    rows = reader.csv([_literal_path(path) for path in paths], sep=separator)
-    return rows.select(*schema.names, "_metadata.file_path")
+    reader = spark.read.schema(schema).options(**DIALECT, **options, multiLine=True, mode="FAILFAST")
+    rows = reader.csv(list(paths), encoding=LATIN_1 if encoding == WINDOWS_1252 else encoding)
+    rows = rows.select("*", "_metadata.file_path")
+    if encoding == WINDOWS_1252:
+        return rows.withColumns({name: latin1_to_windows(name) for name in _text_columns(rows)})
+    return rows
+
+
+class _Layout(NamedTuple):
+    """What files must share to be read in one scan."""
+
+    encoding: str
+    separator: str
+    header: tuple[str, ...]
+
+    @classmethod
+    def of(cls, first_line: bytes, is_utf8: bool, separators: str, wanted: Sequence[str]) -> "_Layout":
+        encoding = UTF_8 if is_utf8 else WINDOWS_1252
+        line = first_line.decode(encoding, "replace")
+        readings = (cls(encoding, sign, tuple(next(csv.reader([line], delimiter=sign)))) for sign in separators)
+        return max(readings, key=lambda layout: len(set(layout.header) & set(wanted)))
+
+    def read(self, spark: SparkSession, uris: Sequence[str], schema: StructType) -> DataFrame:
+        """Of a repeated header name the first column counts."""
+        fields = [StructField(f"_{position}", StringType()) for position in range(len(self.header))]
+        for field in schema:
+            fields[self.header.index(field.name)] = field
+        rows = _read_csv(spark, map(_literal_path, uris), StructType(fields), self.encoding, sep=self.separator)
+        return rows.select(*schema.names, "file_path")
 
 
 def read_delimited(
     spark: SparkSession, folder: str, schema: StructType, separators: str = ";,", keep_empty: bool = False
 ) -> FileScan:
-    """Stack all quoted UTF-8 files below a folder, finding the declared columns by header name.
+    """Stack all quoted files below a folder, finding the declared columns by header name.
 
-    Each file's header decides its separator and column order; a file that lacks a declared column
-    is skipped. Line breaks inside fields become LF. Empty fields are null, or empty text with
-    ``keep_empty``; words like ``NA`` stay text. Only one header per file leaves the executors.
+    Each file's header decides its separator and column order, and its bytes whether it is UTF-8
+    or Windows-1252. A file that lacks a declared column is skipped. Line breaks inside fields
+    become LF. Empty fields are null, or empty text with ``keep_empty``; words like ``NA`` stay
+    text. Only one header per file leaves the executors.
     """
     lines = _lines(spark, folder)
-    headers = lines.groupBy("file_path").agg(F.make_valid_utf8(F.min_by("line", "position"))).collect()
-    skipped = _empty_files(lines, [path for path, _ in headers])
+    first_line, is_utf8 = F.min_by("line", "position").cast("binary"), F.bool_and(F.is_valid_utf8("line"))
+    files = lines.groupBy("file_path").agg(first_line, is_utf8).collect()
+    skipped = _empty_files(lines, [file.file_path for file in files])
     layouts = defaultdict(list)
-    for path, line in headers:
-        readings = {separator: tuple(next(csv.reader([line], delimiter=separator))) for separator in separators}
-        separator = max(separators, key=lambda sign: len(set(readings[sign]) & set(schema.names)))
-        missing = [name for name in schema.names if name not in readings[separator]]
-        if missing:
+    for path, *beginning in files:
+        layout = _Layout.of(*beginning, separators, schema.names)
+        if missing := [name for name in schema.names if name not in layout.header]:
             skipped[path] = f"missing columns: {', '.join(missing)}"
         else:
-            layouts[separator, readings[separator]].append(path)
+            layouts[layout].append(path)
 
-    no_rows = lines.limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema), "file_path")
-    parts = [_read_layout(spark, paths, *layout, schema) for layout, paths in layouts.items()]
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    rows = reduce(DataFrame.unionByName, parts, no_rows)
-    rows = rows.withColumns({name: normalize_line_ends(empty_to_null(name)) for name in texts})
-    return reported_scan(rows.fillna("", texts) if keep_empty else rows, skipped)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    parts = [layout.read(spark, paths, schema) for layout, paths in layouts.items()]
+    rows = reduce(DataFrame.unionByName, parts, lines.limit(0).select(*nulls, "file_path"))
+    rows = rows.withColumns({name: normalize_line_ends(empty_to_null(name)) for name in _text_columns(rows)})
+    return reported_scan(rows.fillna("") if keep_empty else rows, skipped)
 
 
 def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separator: str = ";") -> FileScan:
@@ -137,11 +162,11 @@ def read_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _lines(spark, folder).drop("position")
     verdicts = lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"))
-    is_utf8 = F.col("is_utf8")
+    is_utf8, as_windows = F.col("is_utf8"), latin1_to_windows(F.decode(F.col("line").cast("binary"), LATIN_1))
     return lookup(lines, verdicts, ["file_path"]).select(
         "file_path",
-        F.when(is_utf8, "utf-8").otherwise("windows-1252").alias("encoding"),
-        F.when(is_utf8, F.col("line")).otherwise(decode_windows_1252(F.col("line").cast("binary"))).alias("line"),
+        F.when(is_utf8, UTF_8).otherwise(WINDOWS_1252).alias("encoding"),
+        F.when(is_utf8, F.col("line")).otherwise(as_windows).alias("line"),
     )
 
 
@@ -153,16 +178,17 @@ def read_legacy_csv(spark: SparkSession, folder: str, columns: dict[str, str], s
     return split.select(*fields, "encoding", "file_path")
 
 
-def write_delimited(rows: DataFrame, folder: str, separator: str = ";", encoding: str = "UTF-8") -> None:
+def write_delimited(rows: DataFrame, folder: str, separator: str = ";", encoding: str = UTF_8) -> None:
     """Export rows to a new folder, in column order, with a header in each file and CRLF line ends."""
-    rows.write.options(**DIALECT, timestampNTZFormat=EXPORT_TIME_FORMAT, maxRecordsPerFile=EXPORT_FILE_ROWS).csv(
-        folder, sep=separator, lineSep="\r\n", encoding=encoding, emptyValue=""
-    )
+    if encoding == WINDOWS_1252:
+        rows, encoding = rows.withColumns({name: windows_to_latin1(name) for name in _text_columns(rows)}), LATIN_1
+    writer = rows.write.options(**DIALECT, timestampNTZFormat=EXPORT_TIME_FORMAT, maxRecordsPerFile=EXPORT_FILE_ROWS)
+    writer.csv(folder, sep=separator, lineSep="\r\n", encoding=encoding, emptyValue="")
 
 
 def read_export(
-    spark: SparkSession, folder: str, schema: StructType, separator: str = ";", encoding: str = "UTF-8"
+    spark: SparkSession, folder: str, schema: StructType, separator: str = ";", encoding: str = UTF_8
 ) -> DataFrame:
     """Read back what ``write_delimited`` wrote; only empty text changes, to null."""
-    reader = spark.read.schema(schema).options(**DIALECT, timestampNTZFormat=EXPORT_TIME_FORMAT)
-    return reader.csv(folder, sep=separator, encoding=encoding, multiLine=True, mode="FAILFAST")
+    rows = _read_csv(spark, [folder], schema, encoding, sep=separator, timestampNTZFormat=EXPORT_TIME_FORMAT)
+    return rows.drop("file_path")

@@ -5,8 +5,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,6 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a wildcard pattern."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return 0
+    return len(system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -32,17 +44,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(new_path)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small new file appear whole or not at all; an existing file is never overwritten."""
-    system, location = _locate(spark, path)
-    unfinished = location.suffix(f".{uuid4().hex}.unfinished")
-    stream = system.create(unfinished, False)
+    unfinished = f"{path}.{uuid4().hex}.unfinished"
+    system, location = _locate(spark, unfinished)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(unfinished, location):
-        raise FileExistsError(path)
+    rename(spark, unfinished, path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

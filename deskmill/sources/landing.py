@@ -1,7 +1,5 @@
 """The folder in which raw feeds land."""
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +17,6 @@ def cell(position: int) -> Column:
     return F.get("cells", position - 1)
 
 
-@dataclass(frozen=True)
 class Landing:
     """Reads each feed with its declared schema from the file or folder ``<folder>/<feed>.<format>``.
 
@@ -27,9 +24,11 @@ class Landing:
     semicolons) or ``json`` (one record per line).
     """
 
-    spark: SparkSession
-    folder: str
-    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
+        self._checked: set[str] = set()
 
     def _format(self, feed: str) -> str | None:
         landed = (kind for kind in FORMATS if filesystem.exists(self.spark, f"{self.folder}/{feed}.{kind}"))
@@ -62,7 +61,7 @@ class Landing:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet feed as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(FEEDS[feed])
+        reader = self.spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may name a folder or a single file.
@@ -72,8 +71,9 @@ class Landing:
         """Fail if a Parquet feed lacks a declared column or type. Text feeds are checked as they are read."""
         for feed in feeds:
             declared = self.read(feed).schema
-            if self._format(feed) == "parquet":
+            if feed not in self._checked and self._format(feed) == "parquet":
                 check_schema(self.spark.read.parquet(f"{self.folder}/{feed}.parquet").schema, declared, feed)
+            self._checked.add(feed)
 
     def data_rows(self, *sheets: str) -> DataFrame:
         """The rows below the header in all files of some sheets, their cells still in one array."""

@@ -33,15 +33,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Journal:
-    """Numbered JSON documents in one folder, of which the highest is current."""
+    """JSON documents in one folder, numbered from 1 without gaps, of which the last is current."""
 
     spark: SparkSession
     folder: str
 
     def current(self) -> dict[str, Any]:
         """The newest document, or an empty one."""
-        names = [name for name in filesystem.list_names(self.spark, self.folder) if name.endswith(".json")]
-        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else {}
+        version = filesystem.count_names(self.spark, self.folder, "*.json")
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{version:08d}.json")) if version else {}
 
     def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> None:
         """Publish the successor of the document ``after``; fails if another writer already has."""
@@ -66,6 +66,9 @@ class Draft:
         rows = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in self.folders))
         return rows.select(*self.schema.names)
 
+    def count(self) -> int:
+        return self.read().count() if self.folders else 0
+
     def without(self, *columns: str) -> "Draft":
         """Hide columns that were written only to be checked or counted."""
         return replace(self, schema=StructType([field for field in self.schema if field.name not in columns]))
@@ -90,14 +93,21 @@ class Table:
         """Bookmarks that were published together with the rows, such as the last batch applied."""
         return self._journal.current().get("marks", {})
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later loads. Before the first load: none, shaped ``like``."""
+    def partitions(self) -> set[Partition]:
+        return {_partition_in(folder) for folder in self._journal.current().get("folders", [])}
+
+    def read(self, like: DataFrame | None = None, only: Collection[Partition] | None = None) -> DataFrame:
+        """The rows as of now, or ``only`` those of some partitions; later loads do not affect the frame.
+
+        A table that has never been loaded has no rows if ``like`` gives its columns, and is an error otherwise.
+        """
         version = self._journal.current()
         if version:
-            return Draft(self.warehouse, StructType.fromJson(version["schema"]), version["folders"]).read()
+            folders = [folder for folder in version["folders"] if only is None or _partition_in(folder) in only]
+            return Draft(self.warehouse, StructType.fromJson(version["schema"]), folders).read()
         if like is None:
             raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
-        return like.limit(0)
+        return Draft(self.warehouse, like.schema, []).read()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong to. An unpartitioned table is the one partition None."""
@@ -106,7 +116,7 @@ class Table:
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """A filter that prunes a scan to some partitions."""
+        """Whether a row belongs to one of some partitions."""
         if self.partition_by is None:
             return F.lit(None in partitions)
         column = F.col(self.partition_by)

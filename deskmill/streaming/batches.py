@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from deskmill.functions.times import literal
 from deskmill.periods import period_of_day
 from deskmill.running import Report, report
-from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Table, Warehouse
 
 
@@ -20,12 +19,7 @@ def drain(
 
     A batch that was interrupted comes again under the same number.
     """
-
-    def handle(batch: DataFrame, number: int) -> None:
-        # Read back in the caller's session, where adaptive execution is on even for a stateful stream.
-        merge(materialize(batch, warehouse.spark), number)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(merge).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
     query.awaitTermination()
     return report(name, input_rows=sum(progress.numInputRows for progress in query.recentProgress))

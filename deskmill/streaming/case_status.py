@@ -1,5 +1,7 @@
 """Each case's current status, from changes that arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from deskmill.operators.loads import replace_by_key
 from deskmill.plans.cases.records import HISTORY, STATUS_FIELD, has_ended, log_feed
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
+from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import drain
 
@@ -32,11 +35,16 @@ def current_status(case_log: DataFrame) -> DataFrame:
     return cases.withColumn("reopened", F.isnotnull("first_ended_at") & ~has_ended())
 
 
+def _store_statuses(warehouse: Warehouse, updated: DataFrame, number: int) -> None:
+    # Read back in the caller's session: a stateful stream's own has adaptive execution turned off.
+    statuses = materialize(updated, warehouse.spark).withColumn("period", period_of("status_at"))
+    replace_by_key(warehouse.table(STATUS_TABLE, "period"), statuses, ["case_id"])
+
+
 def stream_case_status(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Update or insert the stored status of every case that the landed changes touch."""
-    table = warehouse.table(STATUS_TABLE, "period")
-    statuses = current_status(landing.stream("case_log", files_per_batch)).withColumn("period", period_of("status_at"))
-    return drain(statuses, warehouse, STATUS_TABLE, lambda batch, _: replace_by_key(table, batch, ["case_id"]), "update")
+    statuses = current_status(landing.stream("case_log", files_per_batch))
+    return drain(statuses, warehouse, STATUS_TABLE, partial(_store_statuses, warehouse), mode="update")
 
 
 def stored_case_status(warehouse: Warehouse) -> DataFrame:

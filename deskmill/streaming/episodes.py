@@ -1,6 +1,5 @@
 """Episodes: chains of one caller's answered contacts that lie at most a day apart."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import holds
 from deskmill.functions.times import DAY, floor_time, period_of, plus_seconds, time_slice
+from deskmill.operators.filters import with_required
 from deskmill.operators.joins import drop_members, keep_members
-from deskmill.operators.loads import periods_from
-from deskmill.periods import period_of_day
 from deskmill.plans.traffic.feeds import caller_number, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
+from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import batch_mark, drain, has_applied
 
@@ -37,7 +36,9 @@ def chain_episodes(pieces: DataFrame) -> DataFrame:
         pieces.withColumn("opens", ~holds(F.col("first_at") <= reach))
         .withColumn("episode", F.count_if("opens").over(in_order))
         .groupBy(*CALLER, "episode")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("contacts").alias("contacts"))
+        .agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("contacts").alias("contacts")
+        )
         .drop("episode")
     )
 
@@ -47,23 +48,21 @@ def _extend_episodes(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
     table = warehouse.table(EPISODES_TABLE, "period")
     if has_applied(table, number):
         return
-    fragments = _fragments(batch).withColumn("period", period_of("last_at"))
-    earliest = batch.agg(F.min("at")).first()[0]
-    if earliest is None:
-        table.append(fragments, batch_mark(number))
-        return
-    first_period = period_of_day(earliest - timedelta(seconds=LONGEST_GAP))
-    reachable = table.read(like=fragments).where(F.col("period") >= first_period)
-    chained = chain_episodes(keep_members(reachable, batch, CALLER).unionByName(fragments))
-    episodes = chained.withColumn("period", period_of("last_at")).unionByName(drop_members(reachable, batch, CALLER))
-    table.publish(table.stage(episodes), periods_from(first_period), batch_mark(number))
+    dated = {"period": period_of("last_at")}
+    fragments = materialize(_fragments(batch), warehouse.spark).withColumns(dated)
+    first_period = fragments.agg(F.min(period_of(plus_seconds("first_at", -LONGEST_GAP)))).first()[0]
+    months = {month for month in table.partitions() if first_period is not None and month >= first_period}
+    reachable = table.read(like=fragments, only=months)
+    chained = chain_episodes(keep_members(reachable, fragments, CALLER).unionByName(fragments))
+    episodes = chained.withColumns(dated).unionByName(drop_members(reachable, fragments, CALLER))
+    table.publish(table.stage(episodes), lambda month: month in months, batch_mark(number))
 
 
 def stream_recontact_episodes(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Bring each caller's episodes up to date; a late contact can join two of them into one."""
-    answered = landing.stream("traffic", files_per_batch).where(is_answered())
-    contacts = answered.select(caller_number().alias("number"), "media", floor_time("agent_start_at").alias("at"))
-    return drain(contacts.dropna(), warehouse, EPISODES_TABLE, partial(_extend_episodes, warehouse))
+    answered = landing.stream("traffic", files_per_batch).where(is_answered() & F.isnotnull("media"))
+    contacts = with_required(answered, number=caller_number(), at=floor_time("agent_start_at"))
+    return drain(contacts.select(*CALLER, "at"), warehouse, EPISODES_TABLE, partial(_extend_episodes, warehouse))
 
 
 def stored_episodes(warehouse: Warehouse) -> DataFrame:

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import HOUR, period_of, seconds_between, time_slice
 from deskmill.plans.surveys.answers import five_point_score
-from deskmill.plans.traffic.feeds import is_answered
+from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
@@ -49,19 +48,21 @@ def pair_answers(answers: DataFrame, contacts: DataFrame) -> DataFrame:
 def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Append each pair in the batch that brings its later half."""
     sides, pairs = warehouse.table(SEEN_TABLE, "period"), warehouse.table(PAIRS_TABLE)
-    # Pairs are published first: as long as they are not, the stored sides cannot hold this batch.
+    if has_applied(sides, number):
+        return
+    draft = sides.stage(batch)
+    # The sides are published last, so the stored ones never hold this batch while it is being paired.
     if not has_applied(pairs, number):
-        earlier = sides.read(like=batch).where(near(batch, "at", timedelta(seconds=LONGEST_DELAY)))
-        is_answer = F.isnotnull("r_global")
-        of_new_answers = pair_answers(batch.where(is_answer), earlier.unionByName(batch).where(~is_answer))
-        of_new_contacts = pair_answers(earlier.where(is_answer), batch.where(~is_answer))
+        new, is_answer = draft.read(), F.isnotnull("r_global")
+        earlier = sides.read(like=new).where(near(new, "at", timedelta(seconds=LONGEST_DELAY)))
+        of_new_answers = pair_answers(new.where(is_answer), earlier.unionByName(new).where(~is_answer))
+        of_new_contacts = pair_answers(earlier.where(is_answer), new.where(~is_answer))
         pairs.append(of_new_answers.unionByName(of_new_contacts), batch_mark(number))
-    if not has_applied(sides, number):
-        sides.append(batch, batch_mark(number))
+    sides.publish(draft, lambda month: False, batch_mark(number))
 
 
 def _side(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-    keyed = rows.select("line_no", F.upper(blank_to_null("conn_id")).alias("connection"), F.col(time).alias("at"), *columns)
+    keyed = rows.select("line_no", connection().alias("connection"), F.col(time).alias("at"), *columns)
     return keyed.dropna(subset=["connection", "at"]).withColumn("period", period_of("at"))
 
 
@@ -69,7 +70,8 @@ def stream_survey_follow_ups(landing: Landing, warehouse: Warehouse, *, files_pe
     """Append every new pair of a poor answer and its answered contact, each exactly once."""
     poor = landing.stream("survey_answers", files_per_batch).where(five_point_score("r_global") < 0)
     answered = landing.stream("traffic", files_per_batch).where(is_answered())
-    answers, contacts = _side(poor, "answered_at", "r_global"), _side(answered, "start_at", "login_id", "business_result")
+    answers = _side(poor, "answered_at", "r_global")
+    contacts = _side(answered, "start_at", "login_id", "business_result")
     both = answers.unionByName(contacts, allowMissingColumns=True)
     return drain(both, warehouse, PAIRS_TABLE, partial(_add_pairs, warehouse))
 

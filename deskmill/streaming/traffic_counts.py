@@ -24,8 +24,8 @@ LONG_WAIT_SECONDS = 60
 def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Count the half hours that a batch touches anew. Repeats change nothing, so neither does a replayed batch."""
     records = warehouse.table(RECORDS_TABLE, "period")
-    records.append(batch)
-    touched = keep_members(records.read().where(near(batch, "window_start")), batch, WINDOW_KEY)
+    added = records.append(batch).read()
+    touched = keep_members(records.read().where(near(added, "window_start")), added, WINDOW_KEY)
     contacts = touched.groupBy(*WINDOW_KEY, "period", "conn_id", "start_at").agg(F.max("t_queue").alias("wait"))
     counts = contacts.groupBy(*WINDOW_KEY, "period").agg(
         F.count("*").alias("contacts"),

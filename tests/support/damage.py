@@ -33,13 +33,15 @@ class Vandal:
         self.rate = rate
 
     def text(self, value: str) -> str:
-        variants = (f" {value}", f"{value} ", f"{value}.0", f"{value}\n", value.upper(), value.lower(), value[:-1], value * 9)
+        extended = (f" {value}", f"{value} ", f"{value}.0", f"{value}\n", value * 9)
+        variants = (*extended, value.upper(), value.lower(), value[:-1])
         return self.dice.choice(self.dice.choice((variants, ODD_TEXTS)))
 
     def time(self, value: datetime) -> datetime:
         hour, minute, second = self.dice.choice(ODD_CLOCKS)
         day = value + timedelta(days=self.dice.choice((0, 0, 0, 1, -1, 40, -40, -2500, 3300)))
-        return day.replace(hour=hour, minute=minute, second=second, microsecond=self.dice.choice((0, 0, 500_000, 999_999)))
+        fraction = self.dice.choice((0, 0, 500_000, 999_999))
+        return day.replace(hour=hour, minute=minute, second=second, microsecond=fraction)
 
     def value(self, value: Any, others: list[Any]) -> Any:
         """The value itself, or else null, a variant, another row's value or the one that makes a hot key."""
