@@ -64,7 +64,7 @@ def business_calendar(spark: SparkSession, calendar: WorkingCalendar) -> DataFra
         return ~is_weekend(day) & ~F.array_contains(closed, day)
 
     day, since_monday = F.col("day"), F.col("id") + first.weekday()
-    weekdays = F.floor(since_monday / 7) * 5 + F.least(since_monday % 7 + 1, F.lit(5))
+    weekdays = F.floor(since_monday / 7) * 5 + F.least(since_monday % 7 + 1, F.lit(5)) - min(first.weekday(), 5)
     upcoming = (F.filter(F.sequence(day + 1, day + reach), works) for reach in (4, longest_closure))
     days = spark.range((last - first).days + 1, numPartitions=1)
     return days.withColumn("day", F.date_add(F.lit(first), F.col("id").cast("int"))).select(

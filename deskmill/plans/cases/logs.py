@@ -103,21 +103,23 @@ def purge_reloaded_comments(warehouse: Warehouse, *, dry_run: bool = False) -> R
 
     Only months that hold such copies are rewritten, and only if no row has gone astray.
     """
-    table = warehouse.table(TABLES[COMMENTS], "period")
+    table, backup = warehouse.table(TABLES[COMMENTS], "period"), warehouse.table(BACKUP_TABLE)
     key, _ = _event_key(COMMENTS)
-    _, removed = purge_reloaded(table.read(), key, "loaded_at")
+    _, reloaded = purge_reloaded(table.read(), key, "loaded_at")
     if dry_run:
-        return report("comment_reload_purge", would_remove=removed.count())
+        return report("comment_reload_purge", would_remove=reloaded.count())
 
-    backup = warehouse.table(BACKUP_TABLE).append(removed).read()
-    months = table.partitions_of(backup)
+    removed, source = backup.stage(reloaded), {"comments_version": table.version()}
+    # A purge that stopped after its backup has already saved these rows.
+    if backup.marks() != source:
+        backup.publish(removed, lambda partition: False, source)
+    months = table.partitions_of(removed.read())
     affected = table.read(only=months)
-    kept, _ = purge_reloaded(affected, key, "loaded_at")
-    draft = table.stage(kept)
-    before, after, backed_up = affected.count(), draft.count(), backup.count()
+    kept = table.stage(purge_reloaded(affected, key, "loaded_at")[0])
+    before, after, backed_up = affected.count(), kept.count(), removed.count()
     if after + backed_up != before:
         raise QualityError(f"of {before} comments, {after} were kept and {backed_up} backed up")
-    table.publish(draft, lambda month: month in months)
+    table.publish(kept, lambda month: month in months)
     return report("comment_reload_purge", removed=backed_up, months=len(months))
 
 

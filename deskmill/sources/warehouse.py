@@ -38,9 +38,12 @@ class Journal:
     spark: SparkSession
     folder: str
 
+    def version(self) -> int:
+        return filesystem.count_names(self.spark, self.folder, "*.json")
+
     def current(self) -> dict[str, Any]:
         """The newest document, or an empty one."""
-        version = filesystem.count_names(self.spark, self.folder, "*.json")
+        version = self.version()
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{version:08d}.json")) if version else {}
 
     def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> None:
@@ -86,8 +89,12 @@ class Table:
     def _journal(self) -> Journal:
         return self.warehouse.journal("tables", self.name)
 
+    def version(self) -> int:
+        """How many times the table has been published."""
+        return self._journal.version()
+
     def exists(self) -> bool:
-        return bool(self._journal.current())
+        return self.version() > 0
 
     def marks(self) -> dict[str, Any]:
         """Bookmarks that were published together with the rows, such as the last batch applied."""

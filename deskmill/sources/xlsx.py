@@ -85,6 +85,8 @@ def _sheet_rows(content: bytes, sheet: str) -> Iterator[dict]:
             for row in _elements(archive, part, "row"):
                 row_no = int(row.get("r", row_no + 1))
                 yield {"row_no": row_no, **_cells(row, shared)}
+            if row_no == 0:
+                yield {"problem": "empty sheet"}
     except (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError) as error:
         yield {"problem": f"corrupt workbook: {error}"}
 

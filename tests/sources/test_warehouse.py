@@ -1,0 +1,66 @@
+"""Stored tables change all or nothing, and working files go to the shared folder."""
+
+from types import SimpleNamespace
+from urllib.parse import urlsplit
+
+import pytest
+from pyspark.sql import functions as F
+
+from deskmill.errors import SchemaMismatch
+from deskmill.sources.scratch import materialize, shared_folder
+from tests.support.frames import column, frame, on, rows
+
+
+def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))))
+    assert column(table.read(), "id") == [0, 1, 2]
+
+
+def test_a_reader_is_not_disturbed_by_a_later_load(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(2))
+    earlier = table.read()
+    table.replace(earlier.select((F.col("id") + 10).alias("id")))
+    assert (column(earlier, "id"), column(table.read(), "id")) == ([0, 1], [10, 11])
+
+
+def test_rows_of_another_shape_cannot_be_mixed_in(warehouse):
+    table = warehouse.table("numbers")
+    table.replace(frame("id int", (1,)))
+    with pytest.raises(SchemaMismatch):
+        table.append(frame("id string", ("1",)))
+
+
+def test_the_slower_of_two_writers_fails(warehouse):
+    journal = warehouse.journal("runs", "job")
+    seen = journal.current()
+    journal.add({"writer": "first"}, after=seen)
+    with pytest.raises(FileExistsError):
+        journal.add({"writer": "second"}, after=seen)
+    assert journal.current()["writer"] == "first"
+
+
+def test_one_pass_fills_several_tables(warehouse):
+    mixed = frame("name string, day date", ("a", on("2026-01-01")), ("a", None), ("b", on("2026-01-02")))
+    for table, draft in warehouse.route_rows(mixed, F.col("name"), "abc", "day").items():
+        table.publish(draft)
+    assert warehouse.table("a").partitions() == {on("2026-01-01"), None}
+    assert [rows(warehouse.table(name).read()) for name in "bc"] == [[("b", on("2026-01-02"))], []]
+
+
+def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
+    with pytest.raises(ValueError, match="plain name"):
+        warehouse.table("../elsewhere").replace(spark.range(1))
+
+
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    assert all(urlsplit(shared_folder(spark)).path in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,13 +1,17 @@
 """Holding a query's result against the same result stated in DuckDB SQL."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from itertools import zip_longest
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from deskmill.sources.schemas import FEEDS
 
@@ -47,3 +51,21 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
         if found is None or wanted is None or not all(map(_equal, found, wanted)):
             return f"{actual.num_rows} rows for {expected.num_rows}; first difference: {found}, expected {wanted}"
     return ""
+
+
+def statements_in(package: ModuleType) -> dict[str, str]:
+    """The SQL files below a package, by the name of the query that each one states."""
+    files = sorted(Path(package.__file__).parent.rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}
+
+
+def start_selected(request: pytest.FixtureRequest, check: Callable[..., Any]) -> Iterator[dict[tuple, Future]]:
+    """Run ``check`` for the parameters of every selected case of the requesting test module, several at a time.
+
+    One small query keeps few cores busy, so this cuts the time of a test over all queries severalfold.
+    """
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    cases = {tuple(value for _, value in sorted(item.callspec.params.items())): item.callspec.params for item in items}
+    pool = ThreadPoolExecutor(6)
+    yield {key: pool.submit(check, **parameters) for key, parameters in cases.items()}
+    pool.shutdown(cancel_futures=True)
