@@ -24,6 +24,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def filled(*columns: ColumnLike) -> Column:
+    """Whether none of some columns is null; unlike ``dropna``, a filter that Spark pushes into a scan."""
+    return all_of(map(F.isnotnull, columns))
+
+
 def holds(condition: Column) -> Column:
     """True or false, never null: an unknown condition does not hold."""
     return F.coalesce(condition, F.lit(False))

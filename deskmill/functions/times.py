@@ -104,11 +104,6 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def clock_time(time: ColumnLike) -> Column:
-    """The interval since midnight."""
-    return as_column(time) - date_of(time).cast("timestamp_ntz")
-
-
 def minute_of_day(time: ColumnLike) -> Column:
     return F.hour(time) * 60 + F.minute(time)
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, any_of, as_column
+from deskmill.functions.columns import ColumnLike, any_of, as_column, filled
 from deskmill.functions.times import following_period
 from deskmill.operators.joins import lookup
 from deskmill.operators.ranking import keep_one
@@ -40,13 +40,13 @@ def latest_where(condition: Column, time: ColumnLike, *values: ColumnLike) -> Co
 
 def majority_value(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each key's most frequent value; ties go to the least."""
-    votes = df.dropna(subset=[column]).groupBy(*keys, column).agg(F.count("*").alias("_votes"))
+    votes = df.where(filled(column)).groupBy(*keys, column).agg(F.count("*").alias("_votes"))
     return keep_one(votes, keys, [F.desc("_votes"), column]).drop("_votes")
 
 
 def unambiguous_mapping(df: DataFrame, key: str, value: str) -> DataFrame:
     """The keys that occur with exactly one distinct value, with that value and its number of ``sightings``."""
-    groups = df.dropna(subset=[key, value]).groupBy(key)
+    groups = df.where(filled(key, value)).groupBy(key)
     summary = groups.agg(F.min(value).alias("_least"), F.max(value).alias(value), F.count("*").alias("sightings"))
     return summary.where(F.col("_least") == F.col(value)).drop("_least")
 
@@ -74,7 +74,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, fractions:
     in those blocks are put in order.
     """
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
-    values = df.dropna(subset=[value]).select(*keys, value, block.alias("_block"))
+    values = df.where(filled(value)).select(*keys, value, block.alias("_block"))
     blocks = Window.partitionBy(*keys).orderBy("_block")
     whole_key = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = values.groupBy(*keys, "_block").agg(F.count("*").alias("_size")).withColumns(

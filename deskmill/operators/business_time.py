@@ -4,13 +4,14 @@ Every day of the calendar carries a running count of working days, so "five work
 and "working days in between" are lookups and subtractions instead of loops over days.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, as_column, holds
+from deskmill.functions.columns import ColumnLike, filled, holds, recode
 from deskmill.functions.times import (
     CLOSING_HOUR,
     DAY,
@@ -18,7 +19,6 @@ from deskmill.functions.times import (
     MINUTE,
     OPENING_HOUR,
     YEARLY_HOLIDAYS,
-    clock_time,
     date_of,
     is_weekend,
     minute_of_day,
@@ -75,9 +75,15 @@ def business_calendar(spark: SparkSession, calendar: WorkingCalendar) -> DataFra
     )
 
 
+def _moment(name: str, time: Column, index: Column, a_day_later: Column) -> dict[str, Column]:
+    return {f"{name}_at": time, f"{name}_index": index + a_day_later.cast("int")}
+
+
 class BusinessTime:
-    """Adds business-time columns to frames. A time outside the calendar is an error, never a silent null.
+    """Adds business moments to frames. A time outside the calendar is an error, never a silent null.
 
+    A moment called ``name`` is two columns: ``<name>_at``, a time on a working day, and
+    ``<name>_index``, that day's running count. Carrying the count saves looking the day up again.
     The calendar has 366 rows a year at most, whatever the data, so it is always broadcast.
     """
 
@@ -86,103 +92,88 @@ class BusinessTime:
         days = business_calendar(spark, hours).select(
             "day",
             "working",
-            "working_index",
+            F.col("working_index").alias("index"),
             plus_seconds("day", hours.early_start * MINUTE).alias("early_start"),
             plus_seconds("day", hours.opening * MINUTE).alias("opening"),
             plus_seconds("day", hours.closing * MINUTE).alias("closing"),
             plus_seconds("next_working_day", hours.opening * MINUTE).alias("next_opening"),
             plus_seconds("next_working_day", hours.closing * MINUTE).alias("next_closing"),
         )
-        self._by_day = days.select("day", F.struct("*"))
-        self._by_index = days.where("working").select("working_index", F.struct("day", "opening"))
-
-    def _joined(self, df: DataFrame, entries: DataFrame, key: Column, into: str) -> DataFrame:
-        joined = df.withColumn("_key", key).join(F.broadcast(entries.toDF("_key", "_entry")), "_key", "left")
-        outside = F.isnotnull("_key") & F.isnull("_entry")
-        failure = F.raise_error("a time lies outside the working calendar")
-        return joined.withColumn(into, F.when(outside, failure).otherwise(F.col("_entry"))).drop("_key", "_entry")
-
-    def _with_day(self, df: DataFrame, day: Column, into: str) -> DataFrame:
-        """Add a day's calendar row as a struct."""
-        return self._joined(df, self._by_day, day, into)
-
-    def _with_nth_day(self, df: DataFrame, index: Column, into: str) -> DataFrame:
-        """Add the ``day`` and ``opening`` of the working day that has an index, as a struct."""
-        return self._joined(df, self._by_index, index.cast("int"), into)
-
-    def snap_business_start(self, df: DataFrame, time: ColumnLike, into: str) -> DataFrame:
-        """Move a time outside working hours forward to the next opening."""
-        day, moment = F.col("_day"), as_column(time)
-        snapped = (
-            F.when(~day["working"] | (moment >= day["closing"]), day["next_opening"])
-            .when(moment < day["early_start"], day["opening"])
-            .otherwise(moment)
-        )
-        return self._with_day(df, date_of(time), "_day").withColumn(into, snapped).drop("_day")
-
-    def snap_business_end(self, df: DataFrame, time: ColumnLike, into: str) -> DataFrame:
-        """Move a night-time back to the last closing, and then a day off forward to the next day's closing."""
+        self._by_day = days.select("day", F.struct("*")).toDF("_key", "_day")
+        self._by_index = days.where("working").select("index", F.struct("day", "opening")).toDF("_key", "_day")
+
+    @staticmethod
+    def _looked_up(df: DataFrame, days: DataFrame, key: Column, columns: Mapping[str, Column]) -> DataFrame:
+        """Add columns that are computed from ``_day``, the calendar row with some key."""
+        joined = df.withColumn("_key", key).join(F.broadcast(days), "_key", "left")
+        outside = F.when(filled("_key") & F.isnull("_day"), F.raise_error("a time lies outside the working calendar"))
+        checked = {name: outside.otherwise(column) for name, column in columns.items()}
+        return joined.withColumns(checked).drop("_key", "_day")
+
+    def with_working_index(self, df: DataFrame, time: ColumnLike, into: str) -> DataFrame:
+        """Add the running count of working days through a time's day."""
+        return self._looked_up(df, self._by_day, date_of(time), {into: F.col("_day.index")})
+
+    def add_working_days(self, df: DataFrame, time: ColumnLike, count: int, into: str) -> DataFrame:
+        """Add the date of the ``count``-th working day after a time's day."""
+        indexed = self.with_working_index(df, time, into)
+        return self._looked_up(indexed, self._by_index, F.col(into) + count, {into: F.col("_day.day")})
+
+    def snap_business_start(self, df: DataFrame, time: str, name: str) -> DataFrame:
+        """Add a moment: a time outside working hours moves forward to the next opening."""
+        day, given = F.col("_day"), F.col(time)
+        waits = ~day["working"] | (given >= day["closing"])
+        snapped = recode([(waits, day["next_opening"]), (given < day["early_start"], day["opening"])], given)
+        return self._looked_up(df, self._by_day, date_of(time), _moment(name, snapped, day["index"], waits))
+
+    def snap_business_end(self, df: DataFrame, time: str, name: str) -> DataFrame:
+        """Add a moment: a night-time moves back to the last closing, and then a day off forward to the next one."""
         day, early = F.col("_day"), minute_of_day(time) < self.calendar.early_start
-        days_back = F.when(~early, 0).when(F.weekday(time) == 0, 3).otherwise(1)
+        counted_on = date_of(time) - F.when(~early, 0).when(F.weekday(time) == 0, 3).otherwise(1)
         snapped = F.when(day["working"], F.least(time, day["closing"])).otherwise(day["next_closing"])
-        return self._with_day(df, date_of(time) - days_back, "_day").withColumn(into, snapped).drop("_day")
+        return self._looked_up(df, self._by_day, counted_on, _moment(name, snapped, day["index"], ~day["working"]))
 
-    def working_due_time(self, df: DataFrame, start: str, hours: Column, into: str) -> DataFrame:
-        """The deadline some working hours after a snapped start.
+    def working_due_time(self, df: DataFrame, start: str, hours: Column, name: str) -> DataFrame:
+        """Add the moment that lies some working hours after a start moment.
 
         What does not fit into the first day is counted from the next opening. Whole working days
         then keep the clock time, unless a day off lies between, and the remainder is added on top.
         """
-        day_length = self.calendar.closing - self.calendar.opening
-        minutes, left_today = F.floor(hours * 60).cast("long"), self.calendar.closing - minute_of_day(start)
-        spills, remaining = F.col("_spills"), F.col("_remaining")
-        whole_days = F.floor(remaining / day_length)
-        keeps_clock = ~spills & (F.datediff("_last.day", "_start.day") == whole_days)
-        on_last_day = F.when(keeps_clock, plus_seconds(start, whole_days * DAY)).otherwise(F.col("_last.opening"))
-        planned = (
-            self._with_day(df, date_of(start), "_start")
-            .withColumn("_spills", minutes > left_today)
-            .withColumn("_remaining", F.when(spills, minutes - left_today).otherwise(minutes))
-        )
-        last_index = F.col("_start.working_index") + spills.cast("int") + whole_days
-        return (
-            self._with_nth_day(planned, last_index, "_last")
-            .withColumn(into, plus_seconds(on_last_day, remaining % day_length * MINUTE))
-            .drop("_start", "_spills", "_remaining", "_last")
-        )
-
-    def calendar_due_time(self, df: DataFrame, start: str, hours: Column, into: str) -> DataFrame:
-        """The deadline some whole clock hours after a start, moved into working hours."""
-        by_clock = df.withColumn(into, plus_seconds(start, F.floor(hours).cast("long") * HOUR))
-        return self.snap_business_start(by_clock, into, into)
-
-    def add_working_days(self, df: DataFrame, day: Column, count: int, into: str) -> DataFrame:
-        """The ``count``-th working day after a day."""
-        index = F.col("_day.working_index") + count
-        both = self._with_nth_day(self._with_day(df, day, "_day"), index, "_later")
-        return both.withColumn(into, F.col("_later.day")).drop("_day", "_later")
-
-    def working_days_through(self, df: DataFrame, first: Column, last: Column, into: str) -> DataFrame:
-        """The number of working days from one day through another, both included."""
-        span = F.col("_last.working_index") - F.col("_first.working_index") + F.col("_first.working").cast("int")
-        both = self._with_day(self._with_day(df, first, "_first"), last, "_last")
-        return both.withColumn(into, F.when(first > last, 0).otherwise(span)).drop("_first", "_last")
+        began, day_length = F.col(f"{start}_at"), self.calendar.closing - self.calendar.opening
+        minutes, left_today = F.floor(hours * 60).cast("int"), self.calendar.closing - minute_of_day(began)
+        carried = F.when(minutes > left_today, minutes - left_today).otherwise(minutes)
+        planned = df.withColumns({"_spills": minutes > left_today, "_minutes": carried})
+
+        spills, whole_days = F.col("_spills"), (F.col("_minutes") / day_length).cast("int")
+        keeps_clock = ~spills & (F.datediff("_day.day", began) == whole_days)
+        on_last_day = F.when(keeps_clock, plus_seconds(began, whole_days * DAY)).otherwise(F.col("_day.opening"))
+        due = plus_seconds(on_last_day, F.col("_minutes") % day_length * MINUTE)
+        moment = _moment(name, due, F.col(f"{start}_index") + whole_days, spills)
+        return self._looked_up(planned, self._by_index, moment[f"{name}_index"], moment).drop("_spills", "_minutes")
+
+    def calendar_due_time(self, df: DataFrame, start: str, hours: Column, name: str) -> DataFrame:
+        """Add the moment that lies some whole clock hours after a start moment, moved into working hours."""
+        by_clock = df.withColumn(f"{name}_at", plus_seconds(f"{start}_at", F.floor(hours).cast("long") * HOUR))
+        return self.snap_business_start(by_clock, f"{name}_at", name)
 
     def business_minutes(self, df: DataFrame, start: str, end: str, into: str) -> DataFrame:
-        """The working minutes from a time on a working day to a snapped end, never below zero.
+        """Add the working minutes between two moments, never below zero.
 
         Elapsed minutes are cut into stretches of 24 hours. Each one that begins on a day off is
         removed whole, each other one loses its night, and the last night is given back unless the
         end's clock time is before the start's.
         """
+        began, ended = f"{start}_at", f"{end}_at"
+        measures = {
+            "_elapsed": time_slice(ended, MINUTE) - time_slice(began, MINUTE),
+            "_days": F.datediff(ended, began),
+        }
+        elapsed, days = map(F.col, measures)
+        stretches = F.floor(elapsed / DAY_MINUTES) + 1
+        # The last stretch begins on the end's day, which is a working day, or on the day before.
+        worked = F.col(f"{end}_index") - F.col(f"{start}_index") + (stretches - days)
         night = DAY_MINUTES - (self.calendar.closing - self.calendar.early_start)
-        elapsed, worked = F.col("_elapsed"), F.col("_worked")
-        stretches = F.when(elapsed < 0, 0).otherwise(F.floor(elapsed / DAY_MINUTES) + 1).cast("int")
-        returned = F.when(clock_time(start) > clock_time(end), 0).otherwise(night)
-        minutes = elapsed - night * worked - DAY_MINUTES * (stretches - worked) + returned
-        measured = df.withColumn("_elapsed", time_slice(end, MINUTE) - time_slice(start, MINUTE))
-        return (
-            self.working_days_through(measured, date_of(start), date_of(start) + (stretches - 1), "_worked")
-            .withColumn(into, F.when(elapsed.isNotNull(), F.greatest(minutes, F.lit(0))))
-            .drop("_elapsed", "_worked")
-        )
+        closed = F.when(elapsed < 0, 0).otherwise(night * worked + DAY_MINUTES * (stretches - worked))
+        returned = F.when(plus_seconds(began, days.cast("long") * DAY) > F.col(ended), 0).otherwise(night)
+        minutes = F.when(elapsed.isNotNull(), F.greatest(elapsed - closed + returned, F.lit(0)))
+        return df.withColumns(measures).withColumn(into, minutes).drop(*measures)

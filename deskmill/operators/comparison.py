@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
+from deskmill.functions.columns import filled, holds
 
 
 def diff_by_key(
@@ -40,7 +40,7 @@ def diff_by_key(
         new.select(*keys, F.struct(*columns).alias("_new")), list(keys), "full"
     )
     differences = F.when(side.isNotNull(), one_sided).otherwise(F.array(*map(cell, columns)))
-    return paired.where(~old_row.eqNullSafe(new_row)).select(*keys, F.inline(differences)).dropna(subset="kind")
+    return paired.where(~old_row.eqNullSafe(new_row)).select(*keys, F.inline(differences)).where(filled("kind"))
 
 
 def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
+
 
 def with_required(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns and keep the rows in which none of them is null.
@@ -11,4 +13,4 @@ def with_required(df: DataFrame, **columns: Column) -> DataFrame:
     It does not push one below a generator, so the columns come out of a one-row array.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row))).dropna(subset=list(columns))
+    return df.select("*", F.inline(F.array(row))).where(filled(*columns))

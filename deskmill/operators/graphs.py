@@ -6,6 +6,7 @@ Each pass is written to the shared folder, which keeps plans short and survives
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import flag_membership, lookup
 from deskmill.sources.scratch import materialize
@@ -48,7 +49,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _pull_towards_minimum(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges from ``high`` to ``low``, marking those that ``moved``."""
     lowered = lookup(edges, _least_neighbours(edges), {"high": "low"}).select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+        "high", F.coalesce("least", "low").alias("low"), filled("least").alias("moved")
     )
     is_least = F.col("low") == F.col("least")
     gathered = lookup(lowered, _least_neighbours(lowered), ["high"]).select(

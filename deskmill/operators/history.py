@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import any_of, holds, map_values, recode
+from deskmill.functions.columns import any_of, filled, holds, map_values, recode
 from deskmill.functions.text import match_key
 
 # Why a version opened: first seen, back after an absence, or changed.
@@ -108,4 +108,4 @@ def classify_membership(history: DataFrame, key: str, day: date) -> DataFrame:
         map_values("opened_as", {NEW: "new", RETURNING: "returning", CHANGED: "changed"}),
         F.when(F.col("present"), "unchanged").when(F.col("previous_to") == day - _ONE_DAY, "removed"),
     )
-    return summary.select(key, movement.alias("movement"), "previous_from", "previous_to").dropna(subset="movement")
+    return summary.select(key, movement.alias("movement"), "previous_from", "previous_to").where(filled("movement"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
+from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import DAY, MINUTE, time_slice
 from deskmill.operators.joins import keep_members, lookup
 from deskmill.operators.windows import running_totals
@@ -63,7 +63,7 @@ def overlapping_labels(
     size of the answer. Intervals without a labelled neighbour give no row. Bins must divide a day.
     """
     binned = _in_bins(df.select(*ids, group, label, start, end), group, start, end, bin_seconds)
-    shapes = binned.dropna(subset=label).groupBy(group, "_bin", label, start, end).count()
+    shapes = binned.where(filled(label)).groupBy(group, "_bin", label, start, end).count()
     in_order = Window.partitionBy(group, "_bin", label).orderBy(start, end)
     continues = holds(F.col(start) < F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     spans = (

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, all_of, as_column, recode
+from deskmill.functions.columns import ColumnLike, all_of, as_column, filled, recode
 from deskmill.operators.ranking import keep_one
+from deskmill.sources.scratch import materialize
 
 # Columns that both sides have, or a map from the looked-up table's columns to expressions over the rows.
 Keys = Sequence[str] | Mapping[str, ColumnLike]
@@ -89,8 +90,11 @@ def update_from(
 
 
 def keep_latest_batch(df: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """All rows of each key's greatest ``batch``, however many; a ranking window would pile them on one task."""
-    latest = df.groupBy(*keys).agg(F.max(batch).alias(batch))
+    """All rows of each key's greatest ``batch``, however many; a ranking window would pile them on one task.
+
+    The batches are worked out first, so that Spark knows their size and shuffles no rows if they are few.
+    """
+    latest = materialize(df.groupBy(*keys).agg(F.max(batch).alias(batch)))
     return lookup(df, latest, [*keys, batch], "left_semi")
 
 
@@ -113,13 +117,13 @@ def join_asof(df: DataFrame, snapshots: DataFrame, on: Keys, day: Column, snapsh
     probe = {**keys, "_day": day}
     asked = df.select(*key_columns(probe)).dropna().distinct()
     values = F.struct(*(name for name in snapshots.columns if name not in keys)).alias("_snapshot")
-    known = snapshots.select(*keys, F.col(snapshot_day).alias("_day"), values).dropna(subset=list(probe))
+    known = snapshots.select(*keys, F.col(snapshot_day).alias("_day"), values).where(filled(*probe))
     timeline = Window.partitionBy(*keys).orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         known.unionByName(asked, allowMissingColumns=True)
         .withColumn("_asked", F.isnull("_snapshot"))
         .withColumn("_snapshot", F.last("_snapshot", ignorenulls=True).over(timeline))
-        .where(F.col("_asked") & F.isnotnull("_snapshot"))
+        .where(F.col("_asked") & filled("_snapshot"))
     )
     return lookup(df, answers.select(*probe, "_snapshot.*"), probe)
 

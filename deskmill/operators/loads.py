@@ -11,11 +11,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
+from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import Keys, drop_members, keep_members, key_columns, lookup
 from deskmill.periods import first_day, period_of_day
+from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Draft, Partition, Table
 
 
@@ -78,15 +79,18 @@ def replace_present_periods(
     ``delivered`` lists those combinations when a delivery may have no rows left and must still
     replace its predecessor. Periods before ``retain_from`` are purged in the same step.
     """
-    keys = [table.partition_by, *per]
-    delivered = rows if delivered is None else delivered
-    periods = table.partitions_of(delivered) if table.exists() else set()
-    others = drop_members(table.read(like=rows, only=periods), delivered, keys)
+    periods = set()
+    if table.exists():
+        keys = [table.partition_by, *per]
+        replaced = materialize((rows if delivered is None else delivered).select(*keys).distinct())
+        periods = table.partitions_of(replaced)
+        if per:
+            rows = rows.unionByName(drop_members(table.read(only=periods), replaced, keys))
 
     def retired(period: Partition) -> bool:
         return period in periods or (retain_from is not None and (period is None or period < retain_from))
 
-    draft = table.stage(rows.unionByName(others) if per else rows)
+    draft = table.stage(rows)
     table.publish(draft, retired)
     return draft
 
@@ -150,14 +154,14 @@ def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparab
     if table.exists():
         nearby = table.read(only=table.partitions_of(rows))
         sightings.append(nearby.select(*key_columns(key), batch, F.lit(True).alias("_stored")))
-        rows = drop_members(rows, table.read(), [batch])
+        rows = drop_members(rows, materialize(table.read().select(batch).distinct()), [batch])
     sightings.append(rows.select(*key_columns(key), batch, F.lit(False).alias("_stored")))
     new_batch, stored = F.when(~F.col("_stored"), F.col(batch)), F.col("_stored")
     seen = reduce(DataFrame.unionByName, sightings).groupBy(*key).agg(
         F.bool_or(stored).alias("_stored"), F.min(new_batch).alias("_first"), F.max(new_batch).alias("_last")
     )
     # Most keys come once, so only the few that come again are joined back to the rows.
-    again = seen.where(F.isnotnull("_first") & (stored | (F.col("_first") < F.col("_last"))))
+    again = seen.where(filled("_first") & (stored | (F.col("_first") < F.col("_last"))))
     repeated = comparable & (stored | (F.col("_first") < F.col(batch)))
     return lookup(rows, again, key, null_safe=True).where(~holds(repeated)).select(*rows.columns)
 

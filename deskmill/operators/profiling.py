@@ -32,11 +32,11 @@ def infer_table_contract(rows: DataFrame, keys: Sequence[str], cells: str = "cel
         F.max(F.length("cell")).alias("max_length"),
         *(F.count(read(F.trim("cell"))).alias(f"_{name}") for name, read in READERS.items()),
     )
-    filled, longest = F.col("filled"), F.col("max_length")
-    fitting = [(F.col(f"_{name}") == filled, name) for name in READERS]
-    inferred = recode([(filled == 0, "text"), *fitting], "text")
+    values_seen, longest = F.col("filled"), F.col("max_length")
+    fitting = [(F.col(f"_{name}") == values_seen, name) for name in READERS]
+    inferred = recode([(values_seen == 0, "text"), *fitting], "text")
     width = recode(
-        [(filled == 0, WIDTH_WITHOUT_VALUES), (longest > LONGEST_BOUNDED_TEXT, UNBOUNDED)], longest + WIDTH_MARGIN
+        [(values_seen == 0, WIDTH_WITHOUT_VALUES), (longest > LONGEST_BOUNDED_TEXT, UNBOUNDED)], longest + WIDTH_MARGIN
     )
     return profile.select(
         *keys,

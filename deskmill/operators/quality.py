@@ -12,6 +12,7 @@ from deskmill.functions.columns import any_of, holds, labels_that_hold, recode
 from deskmill.functions.times import literal, within
 from deskmill.operators.contracts import ColumnSpec, flag_violations
 from deskmill.operators.ranking import keep_first
+from deskmill.running import log
 
 EXAMPLES = 5
 END_OF_REPORTING_DAY = time(17)
@@ -38,6 +39,14 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise QualityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
+def warn_if_any(offenders: DataFrame, problem: str) -> None:
+    """``require_none`` for findings that deserve a look but should not stop a load."""
+    try:
+        require_none(offenders, problem)
+    except QualityError as finding:
+        log.warning("%s", finding)
+
+
 def check_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
     return df.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike
+from deskmill.functions.columns import ColumnLike, filled
 from deskmill.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def keep_one(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLi
 
 def keep_last_landed(df: DataFrame, *keys: str) -> DataFrame:
     """The row that arrived last for each complete key."""
-    return keep_one(df.dropna(subset=keys), keys, [F.desc("line_no")])
+    return keep_one(df.where(filled(*keys)), keys, [F.desc("line_no")])
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], into: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, holds, map_values, recode
+from deskmill.functions.columns import ColumnLike, filled, holds, map_values, recode
 from deskmill.functions.text import matches
 from deskmill.operators.joins import update_from
 from deskmill.operators.ranking import keep_first
@@ -51,7 +51,7 @@ def check_headers(headers: DataFrame, layouts: Mapping[str, Sequence[str]]) -> D
         problem.alias("problem"),
         expected.alias("expected_position"),
         found.alias("found_position"),
-    ).dropna(subset="problem")
+    ).where(filled("problem"))
 
 
 def report_footers(rows: DataFrame, looks_like_footer: Column, max_rows: int = 10) -> DataFrame:
@@ -102,5 +102,5 @@ def apply_corrections(df: DataFrame, column: str, corrections: DataFrame, scope:
     ``scope`` limits the fixes to some rows, such as a range of dates.
     """
     wrong = F.col(column) if scope is None else F.when(scope, F.col(column))
-    fixes = corrections.dropna(subset="right")
+    fixes = corrections.where(filled("right"))
     return update_from(df, fixes, {"wrong": wrong}, [F.desc("line_no")], {column: "right"})

@@ -5,12 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike
-from deskmill.functions.times import HOUR, MINUTE, time_slice
+from deskmill.functions.columns import ColumnLike, filled
+from deskmill.functions.times import DAY, MINUTE, time_slice
+
+
+def _slice_seconds(df: DataFrame) -> int:
+    """A length of time that spreads even one month of a single key over all shuffle partitions."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(30 * DAY // partitions, MINUTE), DAY)
 
 
 def neighbour_times(
-    df: DataFrame, keys: Sequence[str], time: str, tie_break: str, slice_seconds: int = 10 * MINUTE
+    df: DataFrame, keys: Sequence[str], time: str, tie_break: str, slice_seconds: int | None = None
 ) -> DataFrame:
     """Add ``previous_at`` and ``next_at``, the times of each row's neighbours among the rows of its key.
 
@@ -20,9 +26,9 @@ def neighbour_times(
     """
     inside = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
     across = Window.partitionBy(*keys, "_settled_in").orderBy(time, tie_break)
-    settled = F.isnotnull("previous_at") & F.isnotnull("next_at")
+    settled = filled("previous_at", "next_at")
     return (
-        df.withColumn("_slice", time_slice(time, slice_seconds))
+        df.withColumn("_slice", time_slice(time, slice_seconds or _slice_seconds(df)))
         .withColumns({"previous_at": F.lag(time).over(inside), "next_at": F.lead(time).over(inside)})
         .withColumn("_settled_in", F.when(settled, F.col("_slice")))
         .withColumns(
@@ -35,13 +41,13 @@ def neighbour_times(
     )
 
 
-def running_totals(df: DataFrame, time: str, amounts: Mapping[str, ColumnLike], block_seconds: int = HOUR) -> DataFrame:
+def running_totals(df: DataFrame, time: str, amounts: Mapping[str, ColumnLike]) -> DataFrame:
     """Add each named amount's sum from the earliest row through the current one; times must be distinct.
 
     Sums run in parallel inside blocks of time and are lifted by the blocks before, so only one
     row per block, a number that the calendar bounds, is ever ordered in a single task.
     """
-    blocked = df.withColumn("_block", time_slice(time, block_seconds))
+    blocked = df.withColumn("_block", time_slice(time, _slice_seconds(df)))
     sums = blocked.groupBy("_block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     earlier = {f"_before_{name}": F.sum(name).over(Window.orderBy("_block")) - F.col(name) for name in amounts}
     so_far = Window.partitionBy("_block").orderBy(time)

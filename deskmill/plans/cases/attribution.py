@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import recode
+from deskmill.functions.columns import filled, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import contains_any, name_key
 from deskmill.functions.times import period_text
@@ -43,7 +43,7 @@ def _last_signed(tags: DataFrame, staff: DataFrame) -> DataFrame:
 
 def _status_setters(case_log: DataFrame) -> DataFrame:
     """Per case and ending ``status``, the name of whoever last set it."""
-    endings = (F.col("field_name") == STATUS_FIELD) & has_ended("new_value") & F.isnotnull("logged_at")
+    endings = (F.col("field_name") == STATUS_FIELD) & has_ended("new_value") & filled("logged_at")
     last = keep_one(
         log_feed(case_log, HISTORY).where(endings), ["case_id", "new_value"], [F.desc("logged_at"), F.desc("author")]
     )
@@ -59,7 +59,7 @@ def attribute_owner(
     to whoever ended it, and an open one to its owner or, if it came by mail and sits in a queue,
     to the customer's account manager.
     """
-    staff = staff.where(F.isnotnull("employee_id"))
+    staff = staff.where(filled("employee_id"))
     managers = join_staff_by_name(customers_in(portfolio), staff, "owner_name", "employee_id", "manager")
     known = cases.join(_last_signed(tags, staff), "case_id", "left")
     known = known.join(_status_setters(case_log), ["case_id", "status"], "left")
@@ -73,7 +73,7 @@ def attribute_owner(
         "actor": F.when(ended, "TRANSITION").otherwise("OWNER"),
         "manager": F.lit("PORTFOLIO"),
     }
-    rule = recode(((F.isnotnull(candidate), name) for candidate, name in rules.items()), "EXTERNAL")
+    rule = recode(((filled(candidate), name) for candidate, name in rules.items()), "EXTERNAL")
     return known.select("case_id", rule.alias("rule"), F.coalesce(*rules).alias("employee_id"))
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import date_of
 from deskmill.plans import closing
@@ -27,7 +28,7 @@ def daily_backlog(cases: DataFrame, first_day: date, last_day: date) -> DataFram
     from the running sum of the open cases' start days.
     """
     start, end = F.col("start"), F.col("end")
-    spans = cases.where(F.isnotnull("opened_at")).select(
+    spans = cases.where(filled("opened_at")).select(
         F.coalesce(blank_to_null("business_line"), F.lit("-")).alias("business_line"),
         date_of("opened_at").alias("start"),
         F.when(recorded_end().isNotNull(), date_of(F.greatest(recorded_end(), "opened_at"))).alias("end"),

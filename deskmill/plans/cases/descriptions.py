@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.text import NO_BREAK_SPACE, empty_to_null
 from deskmill.plans.cases.records import latest_cases
 from deskmill.running import Report, report
@@ -53,7 +54,7 @@ def extract_causes(cases: DataFrame) -> DataFrame:
         F.get(F.filter("codes", lambda code: code.startswith(AREA_CODES)), 0).alias("area"),
         F.trim(rest_of_line("text", DETAIL_LABEL)).alias("detail"),
     )
-    return causes.where((F.length("root_cause") == ROOT_CAUSE_LENGTH) | F.isnotnull("detail"))
+    return causes.where((F.length("root_cause") == ROOT_CAUSE_LENGTH) | filled("detail"))
 
 
 def load_credit_note_folios(landing: Landing, warehouse: Warehouse) -> Report:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import map_values
+from deskmill.functions.columns import filled, map_values
 from deskmill.functions.text import match_key, name_key
 from deskmill.functions.times import period_of
 from deskmill.operators.aggregates import latest_where
@@ -38,7 +38,7 @@ TERMINAL_STATES = {
 
 def tag_mentions(case_log: DataFrame) -> DataFrame:
     """One row per comment and distinct bracketed ``tag`` in it."""
-    comments = log_feed(case_log, COMMENTS).dropna(subset=["case_id", "logged_at"])
+    comments = log_feed(case_log, COMMENTS).where(filled("case_id", "logged_at"))
     tags = F.array_distinct(F.regexp_extract_all("body", F.lit(TAG), 0))
     return comments.select("case_id", "logged_at", F.explode(tags).alias("tag"), "author", "loaded_at")
 
@@ -69,7 +69,7 @@ def comment_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_comments(case_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Per case: the last comment, the last one by staff, and the reason for waiting that staff last gave."""
-    comments = log_feed(case_log, COMMENTS).dropna(subset=["case_id", "logged_at"])
+    comments = log_feed(case_log, COMMENTS).where(filled("case_id", "logged_at"))
     names = staff.select(name_key("name").alias("name"))
     marked = flag_membership(comments, names, {"name": name_key("author")}, "by_staff")
     coded = marked.withColumn("code", F.array_max(F.regexp_extract_all("body", F.lit(PENDING_TAG), 0)))
@@ -82,7 +82,7 @@ def latest_comments(case_log: DataFrame, staff: DataFrame) -> DataFrame:
         last_by_staff["logged_at"].alias("staff_comment_at"),
         last_by_staff["author"].alias("staff_comment_by"),
         last_by_staff["body"].alias("staff_comment"),
-        latest_where(by_staff & F.isnotnull("code"), "logged_at", "code")["code"].alias("pending_code"),
+        latest_where(by_staff & filled("code"), "logged_at", "code")["code"].alias("pending_code"),
     )
 
 
@@ -94,7 +94,7 @@ def latest_transitions(case_log: DataFrame) -> DataFrame:
     for state in dict.fromkeys(TERMINAL_STATES.values()):
         last = latest_where(F.col("state") == state, "logged_at", "author")
         columns += [last["logged_at"].alias(f"{state}_at"), last["author"].alias(f"{state}_by")]
-    return entered.dropna(subset=["case_id", "logged_at", "state"]).groupBy("case_id").agg(*columns)
+    return entered.where(filled("case_id", "logged_at", "state")).groupBy("case_id").agg(*columns)
 
 
 def case_latest_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.encoding import repair_text_encoding
 from deskmill.functions.identifiers import without_float_marks
 from deskmill.functions.text import empty_to_null, match_key
@@ -86,7 +87,7 @@ def ingest_cases(
 
     cases, staging = warehouse.table(CASES_TABLE, "period"), warehouse.table(STAGING_TABLE)
     current = within("extracted_at", cases.read(like=landed).agg(F.max("extracted_at")).first()[0])
-    valid = F.isnotnull("case_id") & F.isnotnull("opened_at")
+    valid = filled("case_id", "opened_at")
     counts = tally(landed, out_of_date=~current, invalid=current & ~valid)
     if not validate_only:
         portfolio, extracts = landing.read("portfolio_snapshots"), landed.where(current)
@@ -120,7 +121,7 @@ def merge_case_descriptions(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Keep each case's latest description, which is too long for the case table, by update or insert."""
-    extracts = landing.read("case_extracts").where(F.isnotnull("case_id") & within("extracted_at", since, before))
+    extracts = landing.read("case_extracts").where(filled("case_id") & within("extracted_at", since, before))
     latest = extracts.groupBy("case_id").agg(
         F.max_by("description", F.struct("extracted_at", "line_no")).alias("description"),
         F.min("extracted_at").alias("inserted_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.errors import QualityError
-from deskmill.functions.columns import all_of
+from deskmill.functions.columns import filled
 from deskmill.functions.text import match_key, single_line, trim_to_null
 from deskmill.functions.times import period_of, within
 from deskmill.operators.aggregates import tally
@@ -55,7 +55,7 @@ def merge_log_feed(case_log: DataFrame, known_cases: DataFrame, warehouse: Wareh
         delivered.where("known").drop("known"),
         {**required, **optional},
         "loaded_at",
-        comparable=all_of(map(F.isnotnull, required)),
+        comparable=filled(*required),
     ).count()
     unknown = counts["rows"] - counts["known"]
     return {"inserted": inserted, "already_present": counts["known"] - inserted, "unknown_case": unknown}

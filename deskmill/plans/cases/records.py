@@ -1,5 +1,6 @@
 """What the values in the case extracts and their log mean."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -59,9 +60,9 @@ def effective_close(as_of: datetime) -> Column:
 
 
 def inside_calendar(cases: DataFrame, covered: Column, job: str) -> DataFrame:
-    """The cases whose dates the working calendar covers; a warning says how many are left out."""
+    """The cases whose dates the working calendar covers; the log says how many are left out."""
     checked = materialize(cases)
     left_out = checked.where(~covered).count()
-    if left_out:
-        log.warning("%s: %d cases are left out for dates outside the working calendar", job, left_out)
+    level = logging.WARNING if left_out else logging.INFO
+    log.log(level, "%s: %d cases are left out for dates outside the working calendar", job, left_out)
     return checked.where(covered)

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
-from deskmill.functions.times import date_of, literal
+from deskmill.functions.columns import filled, holds
+from deskmill.functions.times import literal
 from deskmill.operators.business_time import BusinessTime
 from deskmill.operators.quality import require_unique
 from deskmill.plans import closing
@@ -17,7 +17,7 @@ from deskmill.plans.cases.attribution import assign_reporting_view, attribute_ow
 from deskmill.plans.cases.events import TAGS_TABLE, latest_comments, latest_transitions, store_tags
 from deskmill.plans.cases.families import inherit_from_parent
 from deskmill.plans.cases.records import effective_close, general_status, has_ended, latest_cases, recorded_end
-from deskmill.plans.cases.watchlists import LIST_FLAGS, read_watchlists
+from deskmill.plans.cases.watchlists import LIST_FLAGS, checked_headers, read_watchlists
 from deskmill.running import Report, report, run_steps, together
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
@@ -56,16 +56,16 @@ def case_ageing(cases: DataFrame, as_of: datetime, follow_up_days: int = FOLLOW_
     negative while there is still time.
     """
     now, commented = literal(as_of), F.col("staff_comment_at")
-    hours = BusinessTime(cases.sparkSession)
-    comment_day = F.when(hours.calendar.covers(commented), date_of(commented))
-    return hours.add_working_days(cases, comment_day, follow_up_days, "follow_up_on").withColumns(
+    clock = BusinessTime(cases.sparkSession)
+    in_calendar = F.when(clock.calendar.covers(commented), commented)
+    return clock.add_working_days(cases, in_calendar, follow_up_days, "follow_up_on").withColumns(
         {
             "general_status": general_status(),
             "effective_close": effective_close(as_of),
             "days_open": F.datediff(F.coalesce(recorded_end(), now), "opened_at"),
             "idle_days": F.datediff(now, commented),
             "breach_days": F.datediff(now, "follow_up_on"),
-            "staff_last": F.when(F.isnotnull("last_comment_at"), holds(commented >= F.col("last_comment_at"))),
+            "staff_last": F.when(filled("last_comment_at"), holds(commented >= F.col("last_comment_at"))),
         }
     )
 
@@ -131,7 +131,7 @@ def build_case_tracking(
     sources = CaseSources(
         extracts=landing.read("case_extracts"),
         case_log=landing.read("case_log"),
-        watchlists=read_watchlists(landing),
+        watchlists=read_watchlists(landing, checked_headers(landing)),
         staff=landing.sheet("dotacion"),
         portfolio=landing.read("portfolio_snapshots"),
     )

@@ -5,12 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.encoding import fit_code_page
 from deskmill.functions.parsing import parse_iso_time, parse_sheet_integer
 from deskmill.functions.times import date_of
+from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import lookup
+from deskmill.operators.quality import warn_if_any
 from deskmill.operators.sheets import file_headers, header_positions, missing_names, value_at
-from deskmill.running import Report, log, report
+from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
 
@@ -21,19 +24,21 @@ LIST_FLAGS = {
     "lista_cierre": "on_closing_list",
     "lista_atencion": "on_care_list",
 }
+FILES_TABLE = "case_list_files"
 HEADER_NAMES = ("Caso", "Fecha", "Causa Raiz")
 CASE_ID_DIGITS = 15
 ROOT_CAUSE_WIDTH = 255
 
 
-def _checked_headers(landing: Landing) -> DataFrame:
+def checked_headers(landing: Landing) -> DataFrame:
+    """Each list file's ``header`` and the columns ``missing`` from it."""
     headers = file_headers(landing.read("sheet_rows").where(F.col("sheet").isin(*LIST_FLAGS)))
     return headers.withColumn("missing", missing_names("header", HEADER_NAMES))
 
 
-def read_watchlists(landing: Landing) -> DataFrame:
+def read_watchlists(landing: Landing, headers: DataFrame) -> DataFrame:
     """The listed cases of all files that have the three columns, in whatever order."""
-    usable = _checked_headers(landing).where(F.size("missing") == 0)
+    usable = headers.where(F.size("missing") == 0)
     layouts = usable.select("sheet", "file_name", header_positions("header", HEADER_NAMES))
     rows = lookup(landing.data_rows(*LIST_FLAGS), layouts, ["sheet", "file_name"], how="inner")
     case, listed, cause = (value_at("cells", index) for index in range(len(HEADER_NAMES)))
@@ -43,19 +48,20 @@ def read_watchlists(landing: Landing) -> DataFrame:
         parse_sheet_integer(case, CASE_ID_DIGITS).alias("case_id"),
         date_of(parse_iso_time(listed)).alias("listed_on"),
         F.substring(fit_code_page(cause), 1, ROOT_CAUSE_WIDTH).alias("root_cause"),
-    ).dropna(subset="case_id")
+    ).where(filled("case_id"))
 
 
 def load_case_watchlists(landing: Landing, warehouse: Warehouse) -> Report:
     """Replace each list's table. A list without any usable file has failed and keeps its old table."""
-    files = _checked_headers(landing).select("sheet", "file_name", "missing").collect()
-    skipped = {file.file_name: file.missing for file in files if file.missing}
-    usable = {file.sheet for file in files if not file.missing}
-    for file_name, missing in skipped.items():
-        log.warning("skipped %s, which lacks the columns %s", file_name, missing)
-    for table, draft in warehouse.route_rows(read_watchlists(landing), F.col("list_name"), usable).items():
+    files = warehouse.table(FILES_TABLE).replace(checked_headers(landing)).read()
+    usable = F.size("missing") == 0
+    warn_if_any(files.where(~usable).select("file_name", "missing"), "case lists lack columns and are skipped")
+    counts = tally(files, skipped=~usable, **{name: usable & (F.col("sheet") == name) for name in LIST_FLAGS})
+    failed = [name for name in LIST_FLAGS if not counts[name]]
+    drafts = warehouse.route_rows(read_watchlists(landing, files), F.col("list_name"), LIST_FLAGS.keys() - failed)
+    for table, draft in drafts.items():
         table.publish(draft)
-    return report("case_watchlists", skipped_files=skipped, failed_lists=sorted(LIST_FLAGS.keys() - usable))
+    return report("case_watchlists", skipped_files=counts["skipped"], failed_lists=failed)
 
 
 def stored_watchlists(warehouse: Warehouse) -> DataFrame:

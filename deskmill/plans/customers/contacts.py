@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.identifiers import NUMBER_LENGTH, keyed_customer_id, repair_numeric_id, without_float_marks
 from deskmill.functions.parsing import parse_day_first_date, parse_flag
 from deskmill.functions.text import is_blank, matches, trim_to_null
@@ -82,7 +83,7 @@ def merge_contact_history(
     """Merge exported contact changes into their table. Ids that differ only in case are different changes."""
     changes = landing.sheet("cambios", "file_name").where(within("line_no", since_line, before_line))
     last = F.max(F.struct("line_no", "contact_id", "field", "old_value", "new_value", "file_name"))
-    by_id = changes.dropna(subset="history_id").groupBy("history_id")
+    by_id = changes.where(filled("history_id")).groupBy("history_id")
     latest = by_id.agg(last.alias("last"), F.min_by("file_name", "line_no").alias("first_file"))
     rows = latest.select("history_id", "last.*", "first_file").withColumnRenamed("file_name", "last_file")
     counts = upsert(warehouse.table(HISTORY_TABLE), rows, ["history_id"], ["first_file"], version="line_no")
@@ -105,7 +106,7 @@ def group_by_shared_phones(contacts: DataFrame, most_customers: int = MOST_CUSTO
     Each customer of a number is linked to the number's least customer only, which connects the
     same customers as linking every pair would.
     """
-    customers = contacts.withColumn("customer_id", keyed_customer_id()).dropna(subset="customer_id")
+    customers = contacts.withColumn("customer_id", keyed_customer_id()).where(filled("customer_id"))
     cells = customers.select("customer_id", F.explode(F.array("phone", "mobile")).alias("cell"))
     numbers = cells.select("customer_id", repair_numeric_id("cell").alias("number"))
     listings = numbers.where(matches("number", rf"\d{{{NUMBER_LENGTH}}}")).distinct()

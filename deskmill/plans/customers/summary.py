@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.identifiers import customer_id
 from deskmill.operators.aggregates import last_periods
 from deskmill.plans.cases.records import latest_cases, recorded_end
@@ -14,7 +15,7 @@ COUNTS = ["lines", "contacts", "abandoned", "cases", "open_cases"]
 
 
 def _per_customer(df: DataFrame, *measures: Column) -> DataFrame:
-    return df.where(F.isnotnull("tax_id")).groupBy(customer_id().alias("customer_id")).agg(*measures)
+    return df.where(filled("tax_id")).groupBy(customer_id().alias("customer_id")).agg(*measures)
 
 
 def customer_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def customer_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     a very busy customer costs no more than any other.
     """
     landing = Landing(spark, data_dir)
-    scored = landing.read("survey_answers").where(F.isnotnull("answered_at") & F.col("nps").between(0, 10))
+    scored = landing.read("survey_answers").where(filled("answered_at") & F.col("nps").between(0, 10))
     sources = [
         _per_customer(
             last_periods(landing.read("installed_base"), "loaded_on"), F.count_distinct("account").alias("lines")

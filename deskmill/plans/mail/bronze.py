@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.parsing import parse_iso_time, parse_serial_time, parse_utc_instant
 from deskmill.functions.times import HOUR, nearest_second, period_of, plus_seconds
 from deskmill.operators.aggregates import tally
@@ -36,7 +37,7 @@ def desk_time(utc: str = "sent_utc") -> Column:
 
 def consolidate_files(mail_log: DataFrame) -> DataFrame:
     """The first-landed row of each message, without the workbooks' empty template rows."""
-    return keep_one(mail_log.where(F.isnotnull("mailbox")), ["message_id"], ["line_no"])
+    return keep_one(mail_log.where(filled("mailbox")), ["message_id"], ["line_no"])
 
 
 def bronze_messages(mail_log: DataFrame) -> DataFrame:

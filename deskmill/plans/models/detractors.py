@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.text import is_blank, normalize_nulls
 from deskmill.functions.times import within
 from deskmill.plans import closing
@@ -24,7 +25,7 @@ RISKS_TABLE = "detractor_risks"
 
 def commented_answers(survey_answers: DataFrame) -> DataFrame:
     """The dated answers with a ``comment``; ``detractor`` is null where the score is missing or off the scale."""
-    answers = latest_answers(survey_answers).where(F.isnotnull("answered_at") & ~is_blank(normalize_nulls("verbatim")))
+    answers = latest_answers(survey_answers).where(filled("answered_at") & ~is_blank(normalize_nulls("verbatim")))
     detractor = (recommendation_score() < 0).alias("detractor")
     return answers.select("survey_id", "answered_at", F.upper("verbatim").alias("comment"), detractor)
 
@@ -39,7 +40,7 @@ def _word_model() -> Pipeline:
 def score_detractors(landing: Landing, warehouse: Warehouse, *, since: date) -> Report:
     """Learn from earlier scored comments, save the model, and replace the risks of the answers from a day on."""
     answers = materialize(commented_answers(landing.read("survey_answers")))
-    history = answers.where(within("answered_at", before=since) & F.isnotnull("detractor"))
+    history = answers.where(within("answered_at", before=since) & filled("detractor"))
     train(warehouse, MODEL, _word_model(), history.select("comment", F.col("detractor").alias("label")))
     scored = score(warehouse, MODEL, answers.where(within("answered_at", since)), "survey_id", "detractor")
     return report(MODEL, **ranking_quality(warehouse.table(RISKS_TABLE).replace(scored).read(), "detractor"))

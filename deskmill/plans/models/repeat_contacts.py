@@ -8,7 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds, recode
+from deskmill.functions.columns import filled, holds, recode
 from deskmill.functions.times import DAY, HOUR, WEEK, seconds_between, within
 from deskmill.operators.filters import with_required
 from deskmill.operators.windows import neighbour_times
@@ -31,7 +31,7 @@ FEATURES = ["outcome", "media", "recency"]
 
 def labelled_contacts(traffic: DataFrame) -> DataFrame:
     """Answered contacts with what is known when they end, and whether they were ``repeated`` within a day."""
-    answered = with_required(traffic.where(is_answered() & F.isnotnull("start_at")), number=caller_number())
+    answered = with_required(traffic.where(is_answered() & filled("start_at")), number=caller_number())
     linked = neighbour_times(answered.where(F.col("number") != SWITCHBOARD), ["number"], "start_at", "line_no")
     since_previous = seconds_between("previous_at", "start_at")
     return linked.select(

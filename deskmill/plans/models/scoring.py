@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.sources.warehouse import Warehouse
 
 # Risks are rounded so that the order in which tasks finish cannot show in them.
@@ -34,7 +35,7 @@ def score(warehouse: Warehouse, name: str, rows: DataFrame, *columns: str) -> Da
 
 def ranking_quality(scored: DataFrame, label: str) -> dict[str, float | int | None]:
     """The labelled rows and the area under their ROC curve, from a histogram of the risks; None for one class."""
-    bins = scored.dropna(subset=label).groupBy(F.floor(F.col("risk") * QUALITY_BINS))
+    bins = scored.where(filled(label)).groupBy(F.floor(F.col("risk") * QUALITY_BINS))
     wins = positives = negatives = 0
     for _, positive, negative in sorted(bins.agg(F.count_if(label), F.count_if(~F.col(label))).collect()):
         wins += positive * (negatives + negative / 2)

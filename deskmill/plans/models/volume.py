@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import HOUR, floor_time, plus_seconds, within
 from deskmill.operators.joins import lookup
 from deskmill.plans import closing
@@ -23,7 +24,7 @@ PRIOR_CONTACTS = 50
 
 
 def hourly_contacts(traffic: DataFrame) -> DataFrame:
-    offered = traffic.where(is_offered()).dropna(subset=["start_at", "pcrc"])
+    offered = traffic.where(is_offered()).where(filled("start_at", "pcrc"))
     hours = offered.groupBy(queue().alias("queue"), floor_time("start_at", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("actual"))
 

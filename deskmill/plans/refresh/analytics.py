@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import recode
+from deskmill.functions.columns import filled, recode
 from deskmill.functions.times import MINUTE, clock_label, minute_of_day, plus_seconds, within
 from deskmill.operators.aggregates import exact_percentiles
 from deskmill.plans import closing
@@ -68,7 +68,7 @@ def schedule_statistics(runs: DataFrame, schedules: DataFrame, day: date, zone:
         .join(outcomes, SLOT_KEY, "left")
         .fillna(0, ["runs", "failures"])
     )
-    basis = recode([(F.isnotnull("of_slot"), "SLOT"), (F.isnotnull("of_dataset"), "DATASET")], "DEFAULT")
+    basis = recode([(filled("of_slot"), "SLOT"), (filled("of_dataset"), "DATASET")], "DEFAULT")
     measured = F.coalesce("of_slot", "of_dataset")
     minutes = {name: F.coalesce(measured[name], F.lit(ASSUMED_RUN / MINUTE)) for name in DURATIONS}
     due = slot_in_zone(day, F.lit(day.weekday()), F.col("minute"), zone)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds, joined_or_null
+from deskmill.functions.columns import filled, holds, joined_or_null
 from deskmill.functions.text import empty_to_null
 from deskmill.functions.times import localize, period_of, seconds_between, within
 from deskmill.operators.aggregates import latest_where
@@ -43,7 +43,7 @@ def latest_runs(polls: DataFrame) -> DataFrame:
     dataset = ["extract_no", "workspace_id", "dataset_id", "dataset_name"]
     listed = polls.select(*dataset, F.posexplode("runs").alias("position", "run")).select(*dataset, "position", "run.*")
     last_first = [F.desc("extract_no"), F.desc("position")]
-    return keep_one(listed.dropna(subset="run_id"), RUN_KEY, last_first).drop("position")
+    return keep_one(listed.where(filled("run_id")), RUN_KEY, last_first).drop("position")
 
 
 def flatten_run_records(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:

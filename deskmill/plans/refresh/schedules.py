@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import map_values
+from deskmill.functions.columns import filled, map_values
 from deskmill.functions.parsing import CLOCK, parse_clock
 from deskmill.functions.text import matches
 from deskmill.functions.times import (
@@ -84,7 +84,7 @@ def match_weekly_schedule(runs: DataFrame, schedules: DataFrame) -> DataFrame:
     def by_nearness(delay: Column) -> Column:
         return F.struct(F.abs(delay), delay < 0, delay.alias("delay"))
 
-    placed = schedules.dropna(subset="zone").select("dataset_id", "zone", "weekdays", "minutes")
+    placed = schedules.where(filled("zone")).select("dataset_id", "zone", "weekdays", "minutes")
     timed = lookup(runs, placed, ["dataset_id"], how="inner")
     local = with_required(timed, started=whole_seconds(localize("start_utc", F.col("zone"))))
     fitting = F.filter(F.transform("minutes", delay_after), fits)
@@ -112,7 +112,7 @@ def slot_in_zone(day: date, weekday: Column, minute: Column, zone: str) -> Colum
 
 def active_slots(schedules: DataFrame) -> DataFrame:
     """One row per ``weekday`` and ``minute`` of every enabled schedule in a known zone."""
-    active = schedules.where(F.col("enabled") & F.isnotnull("zone"))
+    active = schedules.where(F.col("enabled") & filled("zone"))
     return active.withColumn("weekday", F.explode("weekdays")).withColumn("minute", F.explode("minutes"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import map_values, recode
+from deskmill.functions.columns import filled, map_values, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.parsing import parse_digits, parse_period
 from deskmill.functions.times import following_period
@@ -61,7 +61,7 @@ def line_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month is reported only if its kind was delivered for it and for the month before.
     """
-    lines = reported_lines(Landing(spark, data_dir)).where(F.isnotnull("account"))
+    lines = reported_lines(Landing(spark, data_dir)).where(filled("account"))
     # Each line is counted under its own month and, as last month's, under the following one.
     months = F.posexplode(F.array("period", following_period("period"))).alias("from_last_month", "period")
     accounts = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
+from deskmill.functions.columns import filled, holds
 from deskmill.functions.parsing import parse_digits, parse_period, twelve_hour_time
 from deskmill.functions.text import is_blank, match_key, without
 from deskmill.functions.times import date_of, period_of
@@ -67,17 +67,17 @@ def retention_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_days(landing: Landing) -> DataFrame:
     """The working days between the start of each retention case and its closing, against the two targets."""
-    hours = BusinessTime(landing.spark)
+    clock = BusinessTime(landing.spark)
     cases = latest_cases(landing.read("case_extracts")).where(match_key("reason") == RETENTION_REASON)
-    covered = hours.calendar.covers("opened_at") & (F.isnull("closed_at") | hours.calendar.covers("closed_at"))
+    covered = clock.calendar.covers("opened_at") & (F.isnull("closed_at") | clock.calendar.covers("closed_at"))
     dated = inside_calendar(cases.select("case_id", "opened_at", "closed_at"), covered, "retention_handling_days")
-    started = hours.snap_business_start(dated, "opened_at", "start_at").withColumn("start_on", date_of("start_at"))
-    counted = hours.working_days_through(started, F.col("start_on"), date_of("closed_at"), "days_touched")
-    days = F.when(F.col("days_touched") == 0, 0).otherwise(F.col("days_touched") - 1)
+    started = clock.snap_business_start(dated, "opened_at", "start")
+    counted = clock.with_working_index(started, "closed_at", "closed_index")
+    days = F.when(filled("closed_at"), F.greatest(F.col("closed_index") - F.col("start_index"), F.lit(0)))
     return counted.select(
         "case_id",
         period_of("opened_at").alias("period"),
-        "start_on",
+        date_of("start_at").alias("start_on"),
         days.alias("working_days"),
         *(holds(days <= target).alias(f"within_{target}") for target in TARGET_DAYS),
     )

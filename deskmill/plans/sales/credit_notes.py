@@ -8,9 +8,10 @@ from deskmill.functions.parsing import parse_double, parse_iso_date
 from deskmill.functions.times import period_of
 from deskmill.operators.contracts import ColumnSpec, convert_columns, split_rejects
 from deskmill.operators.loads import replace_partitions
+from deskmill.operators.quality import warn_if_any
 from deskmill.operators.sheets import apply_corrections, report_footers
 from deskmill.plans import closing
-from deskmill.running import Report, log, report, together
+from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing, cell
 from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Draft, Warehouse
@@ -18,6 +19,7 @@ from deskmill.sources.warehouse import Draft, Warehouse
 SHEET = "notas_credito"
 TABLE = "credit_notes"
 REJECTS_TABLE = "credit_note_rejects"
+FOOTERS_TABLE = "credit_note_footers"
 
 # How the first cell of a footer row reads.
 TOTAL_LABEL = "Total"
@@ -35,15 +37,20 @@ NOTE_COLUMNS = (
 )
 
 
-def trim_report_footer(landing: Landing) -> tuple[DataFrame, dict[str, int]]:
-    """The reports' rows without their footers, and how many rows each file lost."""
+def trim_report_footer(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The reports' rows without their footers, and the ``footer_rows`` that each file lost."""
     empty = ~holds(F.exists("cells", F.isnotnull))
     looks_like_footer = empty | (cell(1) == TOTAL_LABEL) | cell(1).startswith(FILTER_NOTE_START)
     tails = materialize(report_footers(landing.data_rows(SHEET), looks_like_footer))
-    dropped = dict(tails.groupBy("file_name").agg(F.count_if("is_footer")).collect())
+    dropped = tails.groupBy("file_name").agg(F.count_if("is_footer").alias("footer_rows"))
     return landing.sheet(SHEET).join(tails.where("is_footer"), "line_no", "left_anti"), dropped
 
 
+def _record_footers(warehouse: Warehouse, footers: DataFrame) -> None:
+    stored = warehouse.table(FOOTERS_TABLE).replace(footers).read()
+    warn_if_any(stored.where(F.col("footer_rows") == 0).select("file_name"), "exports lack a footer and may be cut off")
+
+
 def load_credit_notes(
     landing: Landing, warehouse: Warehouse, *, year: int | None = None, month: int | None = None
 ) -> Report:
@@ -51,8 +58,6 @@ def load_credit_notes(
     if (year is None) != (month is None):
         raise ValueError("give both year and month, or neither")
     rows, footers = trim_report_footer(landing)
-    for file_name in sorted(name for name, dropped in footers.items() if not dropped):
-        log.warning("%s has no footer; its export may have been cut off", file_name)
     accepted, rejected = split_rejects(convert_columns(rows, NOTE_COLUMNS))
     corrected = apply_corrections(accepted, "agent", landing.sheet("correcciones"))
     notes = corrected.select("line_no", period_of("issued").alias("period"), *(spec.target for spec in NOTE_COLUMNS))
@@ -61,8 +66,13 @@ def load_credit_notes(
         table = warehouse.table(TABLE, "period")
         return table.replace(notes) if year is None else replace_partitions(table, notes, {year * 100 + month})
 
-    written, rejects = together(landing.spark, write_notes, lambda: warehouse.table(REJECTS_TABLE).replace(rejected))
-    return report("credit_notes_load", written=written.count(), rejected=rejects.count(), footers=footers)
+    written, rejects, _ = together(
+        landing.spark,
+        write_notes,
+        lambda: warehouse.table(REJECTS_TABLE).replace(rejected),
+        lambda: _record_footers(warehouse, footers),
+    )
+    return report("credit_notes_load", written=written.count(), rejected=rejects.count())
 
 
 def credit_notes_load(spark: SparkSession, data_dir: str) -> DataFrame:

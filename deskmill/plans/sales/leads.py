@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.identifiers import customer_number
 from deskmill.functions.parsing import parse_sheet_date
 from deskmill.functions.text import clean_text, empty_to_null
@@ -48,7 +49,7 @@ def load_sales_leads(landing: Landing, warehouse: Warehouse) -> Report:
     route = F.when(F.isnull("rejected_for"), LEADS_TABLE).otherwise(REJECTS_TABLE)
     drafts = warehouse.route_rows(read_leads(landing), route, [LEADS_TABLE, REJECTS_TABLE])
     accepted, rejected = drafts.values()
-    counts = tally(accepted.read().union(rejected.read()), swapped="swapped", rejected=F.isnotnull("rejected_for"))
+    counts = tally(accepted.read().union(rejected.read()), swapped="swapped", rejected=filled("rejected_for"))
     warehouse.table(REJECTS_TABLE).publish(rejected.without("swapped"))
     warehouse.table(LEADS_TABLE).publish(accepted.without("swapped", "rejected_for"))
     return report("sales_leads_load", **counts)

@@ -17,12 +17,13 @@ def sla_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = BusinessTime(spark)
     openings = latest_cases(Landing(spark, data_dir).read("case_extracts")).select("case_id", "opened_at").dropna()
     cases = inside_calendar(openings, clock.calendar.covers("opened_at"), "sla_due_dates")
-    cases = clock.snap_business_start(cases, "opened_at", "start_at")
+    cases = clock.snap_business_start(cases, "opened_at", "start")
     for name, hours in WORKING_TARGETS.items():
-        cases = clock.working_due_time(cases, "start_at", F.lit(hours), name)
+        cases = clock.working_due_time(cases, "start", F.lit(hours), name)
     for name, hours in CALENDAR_TARGETS.items():
-        cases = clock.calendar_due_time(cases, "start_at", F.lit(hours), name)
-    return cases.drop("opened_at")
+        cases = clock.calendar_due_time(cases, "start", F.lit(hours), name)
+    deadlines = (F.col(f"{name}_at").alias(name) for name in WORKING_TARGETS | CALENDAR_TARGETS)
+    return cases.select("case_id", "start_at", *deadlines)
 
 
 def business_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,6 @@ def business_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_cases(Landing(spark, data_dir).read("case_extracts"))
     ended = latest.select("case_id", "opened_at", recorded_end().alias("ended_at")).dropna()
     covered = clock.calendar.covers("opened_at") & clock.calendar.covers("ended_at")
-    cases = clock.snap_business_start(inside_calendar(ended, covered, "business_minutes"), "opened_at", "start_at")
-    cases = clock.snap_business_end(cases, "ended_at", "end_at")
-    return clock.business_minutes(cases, "start_at", "end_at", "minutes").drop("opened_at", "ended_at")
+    cases = clock.snap_business_start(inside_calendar(ended, covered, "business_minutes"), "opened_at", "start")
+    cases = clock.snap_business_end(cases, "ended_at", "end")
+    return clock.business_minutes(cases, "start", "end", "minutes").select("case_id", "start_at", "end_at", "minutes")

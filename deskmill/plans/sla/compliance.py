@@ -18,7 +18,7 @@ from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
 
 RULES_TABLE = "sla_rules"
-CASES_TABLE = "sla_cases"
+DEADLINES_TABLE = "sla_deadlines"
 QUARANTINE_TABLE = "sla_quarantine"
 COMPLIANCE_TABLE = "sla_compliance"
 
@@ -37,16 +37,22 @@ def _covered(calendar: WorkingCalendar) -> Column:
 
 
 def with_deadlines(cases: DataFrame, clock: BusinessTime) -> DataFrame:
-    """Add ``due_at`` to cases with targets, and the working minutes they took in all and beyond it."""
+    """Add the business moments ``start`` and ``due`` to cases with targets; they are null outside the calendar."""
     hours = F.when(F.col("sla_hours").between(0, LONGEST_TARGET_HOURS), F.col("sla_hours"))
-    due_at = F.when(F.col("sla_mode") == WORKING_TIME, F.col("working_due")).otherwise(F.col("calendar_due"))
-    cases = clock.snap_business_start(cases, "opened_at", "start_at")
-    cases = clock.snap_business_end(cases, "ended_at", "end_at")
-    cases = clock.working_due_time(cases, "start_at", hours, "working_due")
-    cases = clock.calendar_due_time(cases, "start_at", hours, "calendar_due")
-    cases = cases.withColumn("due_at", due_at).drop("working_due", "calendar_due")
-    cases = clock.business_minutes(cases, "start_at", "end_at", "handling_minutes")
-    return clock.business_minutes(cases, "due_at", "end_at", "overdue_minutes")
+    cases = cases.withColumn("start_at", F.when(clock.calendar.covers("opened_at"), F.col("opened_at")))
+    cases = clock.snap_business_start(cases, "start_at", "start")
+    cases = clock.working_due_time(cases, "start", F.when(F.col("sla_mode") == WORKING_TIME, hours), "working")
+    cases = clock.calendar_due_time(cases, "start", hours, "due")
+    due = {f"due_{part}": F.coalesce(f"working_{part}", f"due_{part}") for part in ("at", "index")}
+    return cases.withColumns(due).drop("working_at", "working_index")
+
+
+def with_working_minutes(cases: DataFrame, clock: BusinessTime) -> DataFrame:
+    """Add the working minutes that cases with deadlines took in all, and beyond the deadline."""
+    cases = clock.snap_business_end(cases, "ended_at", "end")
+    cases = clock.business_minutes(cases, "start", "end", "handling_minutes")
+    cases = clock.business_minutes(cases, "due", "end", "overdue_minutes")
+    return cases.drop("start_index", "due_index", "end_index")
 
 
 def sla_status(cases: DataFrame) -> DataFrame:
@@ -76,30 +82,31 @@ def compliance_stages(
     as_of: datetime,
     calendar: WorkingCalendar = CALENDAR,
 ) -> Mapping[str, Callable[[], Report]]:
-    """The stages rules, targets and compliance. The second quarantines cases dated outside the calendar."""
+    """The stages rules, deadlines and compliance. The second quarantines cases dated outside the calendar."""
+    clock = BusinessTime(warehouse.spark, calendar)
 
     def store_rules() -> Report:
         return {"rules": warehouse.table(RULES_TABLE).replace(clean_rules(sla_rules)).count()}
 
-    def store_targets() -> Report:
-        route = F.when(_covered(calendar), CASES_TABLE).otherwise(QUARANTINE_TABLE)
-        cases = with_targets(_measured_cases(extracts, as_of), warehouse.table(RULES_TABLE).read())
-        for table, draft in warehouse.route_rows(cases, route, [CASES_TABLE, QUARANTINE_TABLE]).items():
+    def store_deadlines() -> Report:
+        route = F.when(_covered(calendar), DEADLINES_TABLE).otherwise(QUARANTINE_TABLE)
+        targets = with_targets(_measured_cases(extracts, as_of), warehouse.table(RULES_TABLE).read())
+        cases = with_deadlines(targets, clock)
+        for table, draft in warehouse.route_rows(cases, route, [DEADLINES_TABLE, QUARANTINE_TABLE]).items():
             table.publish(draft)
         return {"outside_calendar": warehouse.table(QUARANTINE_TABLE).read().count()}
 
     def store_compliance() -> Report:
-        cases = warehouse.table(CASES_TABLE).read()
-        verdicts = sla_status(with_deadlines(cases, BusinessTime(warehouse.spark, calendar)))
+        verdicts = sla_status(with_working_minutes(warehouse.table(DEADLINES_TABLE).read(), clock))
         return {"cases": warehouse.table(COMPLIANCE_TABLE).replace(verdicts).count()}
 
-    return {"rules": store_rules, "targets": store_targets, "compliance": store_compliance}
+    return {"rules": store_rules, "deadlines": store_deadlines, "compliance": store_compliance}
 
 
 def build_sla_compliance(
     landing: Landing, warehouse: Warehouse, *, as_of: datetime, validate_only: bool = False, only: str | None = None
 ) -> Report:
-    """Rebuild the compliance table, or run one of the stages rules, targets and compliance."""
+    """Rebuild the compliance table, or run one of the stages rules, deadlines and compliance."""
     landing.check("case_extracts", "sla_rules")
     extracts = landing.read("case_extracts")
     if validate_only:

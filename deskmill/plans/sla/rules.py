@@ -1,6 +1,6 @@
 """Finding the service-level target that applies to a case."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import holds, recode
@@ -30,8 +30,9 @@ def clean_rules(sla_rules: DataFrame) -> DataFrame:
     )
 
 
-def _keys(*names: str) -> dict[str, Column]:
-    return {name: match_key(name) for name in names}
+def _keys(*names: str) -> dict[str, str]:
+    """For some rule keys, the columns that hold a case's comparable value."""
+    return {name: f"_{name}" for name in names}
 
 
 def with_targets(cases: DataFrame, rules: DataFrame) -> DataFrame:
@@ -46,7 +47,9 @@ def with_targets(cases: DataFrame, rules: DataFrame) -> DataFrame:
         "_any_line": Level(_keys("reason", "topic", "subtopic"), [any_line]),
         "_by_reason": Level(_keys("reason"), [F.col("topic") == "", F.col("subtopic") == ""]),
     }
-    offered = lookup_hierarchy(cases, rules, levels, [F.desc("is_current"), "line_no"], "line_no", "sla_mode", "hours")
+    comparable = {column: match_key(name) for name, column in _keys(*RULE_KEYS).items()}
+    keyed = cases.withColumns(comparable)
+    offered = lookup_hierarchy(keyed, rules, levels, [F.desc("is_current"), "line_no"], "line_no", "sla_mode", "hours")
     offers = [F.col(name) for name in levels]
     timed = ((offer["sla_mode"].isin(WORKING_TIME, CALENDAR_TIME), offer["hours"]) for offer in offers)
     targets = {
@@ -55,7 +58,7 @@ def with_targets(cases: DataFrame, rules: DataFrame) -> DataFrame:
         "sla_mode": F.coalesce(*(offer["sla_mode"] for offer in offers), F.lit(CALENDAR_TIME)),
         "sla_hours": recode(timed, DEFAULT_HOURS).cast("decimal(10,2)"),
     }
-    return offered.withColumns(targets).drop(*levels)
+    return offered.withColumns(targets).drop(*levels, *comparable)
 
 
 def sla_rule_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import recode
+from deskmill.functions.columns import filled, recode
 from deskmill.functions.identifiers import keyed_customer_id, repair_numeric_id, subscriber_number
 from deskmill.functions.parsing import parse_iso_date, parse_month, parse_period
 from deskmill.functions.text import trim_to_null
@@ -47,7 +47,7 @@ def with_agent_tenure(answers: DataFrame, staff: DataFrame) -> DataFrame:
         parse_period("period").alias("period"),
         parse_iso_date("joined").alias("joined_on"),
         (F.upper("unit") != F.upper("previous_unit")).alias("changed_unit"),
-    ).dropna(subset="period")
+    ).where(filled("period"))
     seat, agent = {"seat_id": answered_seat()}, ("employee_id", "joined_on", "changed_unit")
     matched = join_exact_or_latest(answers, listed, seat, period_of("event_at"), [F.desc("line_no")], *agent)
     days = F.datediff("event_at", "joined_on")
@@ -112,5 +112,5 @@ def survey_low_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who were no promoters in the latest web campaign that the data holds."""
     latest = latest_answers(Landing(spark, data_dir).read("survey_answers")).where(F.col("channel") == WEB)
     web = latest.select(keyed_customer_id().alias("customer_id"), parse_month("period").alias("period"), "nps")
-    low = last_periods(web, "period").where(F.isnotnull("customer_id") & (recommendation_score() < 1))
+    low = last_periods(web, "period").where(filled("customer_id") & (recommendation_score() < 1))
     return low.groupBy("customer_id", "period").agg(F.count("*").alias("low_answers"), F.min("nps").alias("lowest_nps"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import recode
+from deskmill.functions.columns import filled, recode
 from deskmill.functions.identifiers import keyed_customer_id, normalize_phone
 from deskmill.functions.text import is_blank
 from deskmill.functions.times import date_of
@@ -41,7 +41,7 @@ def _best_guesses(callers: DataFrame, owners: DataFrame) -> DataFrame:
     seen = days.withColumns({"greatest": F.max("same_day").over(all_days), "least": F.min("least").over(all_days)})
     offers = {
         "contact": F.col("contact"),
-        "same_day": F.when(F.isnotnull("_day"), F.col("same_day")),
+        "same_day": F.when(filled("_day"), F.col("same_day")),
         "unique": F.when(F.col("least") == F.col("greatest"), F.col("greatest")),
         "any": F.col("greatest"),
         "mobile": F.col("mobile"),
@@ -67,7 +67,7 @@ def resolve_identity(traffic: DataFrame, evidence: DataFrame, owners: DataFrame)
     guesses = _best_guesses(evidence.where(~is_blank("phone")).withColumns(keys), owners)
     contacts = traffic.withColumns(keys)
     guessable = F.isnull("customer_id") & ~is_blank("phone")
-    settled = contacts.where(~guessable).withColumn("source", F.when(F.isnotnull("customer_id"), "own"))
+    settled = contacts.where(~guessable).withColumn("source", F.when(filled("customer_id"), "own"))
     guessed = lookup(contacts.where(guessable).drop("customer_id"), guesses, ["_number", "_day"], null_safe=True)
     return settled.unionByName(guessed).drop("_number", "_day")
 

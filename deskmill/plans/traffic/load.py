@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import map_values, recode
+from deskmill.functions.columns import filled, map_values, recode
 from deskmill.functions.identifiers import NUMBER_LENGTH, normalize_phone, seat_of_login
 from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
@@ -81,7 +81,7 @@ def load_contact_traffic(
     routed = route_traffic(landing.read("traffic"))
     due = F.isnull("problem") & (F.col("period") >= f"{period:06d}")
     if validate_only:
-        return report("contact_traffic", period=period, **tally(routed, due=due, quarantined=F.isnotnull("problem")))
+        return report("contact_traffic", period=period, **tally(routed, due=due, quarantined=filled("problem")))
 
     rows = enrich_traffic(routed.where(due).drop("problem"), landing).withColumn("period", parse_period("period"))
     table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
@@ -89,7 +89,7 @@ def load_contact_traffic(
     drafts, rejected = together(
         landing.spark,
         lambda: warehouse.route_rows(rows, table_name, ALL_TABLES, "period"),
-        lambda: quarantine.stage(routed.where(F.isnotnull("problem"))),
+        lambda: quarantine.stage(routed.where(filled("problem"))),
     )
     quarantine.publish(rejected)
     for table, draft in drafts.items():

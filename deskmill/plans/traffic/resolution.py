@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmill.functions.columns import holds, recode
+from deskmill.functions.columns import filled, holds, recode
 from deskmill.functions.identifiers import normalize_phone, seat_of_login
 from deskmill.functions.text import is_blank, match_key
 from deskmill.functions.times import DAY, HALF_HOUR, HOUR, period_of, whole_seconds, within
@@ -56,7 +56,7 @@ def flag_contacts(traffic: DataFrame) -> DataFrame:
             (is_inbound_chat() & F.col("service").isin(*CHAT_SERVICES), "WHATSAPP"),
         ]
     )
-    answered = with_required(traffic.where(is_answered() & F.isnotnull("agent_start_at")), service=service())
+    answered = with_required(traffic.where(is_answered() & filled("agent_start_at")), service=service())
     contacts = answered.select(
         "line_no",
         channel.alias("channel"),
@@ -64,7 +64,7 @@ def flag_contacts(traffic: DataFrame) -> DataFrame:
         "agent_start_at",
         match_key(normalize_phone("phone")).alias("caller"),
         seat_of_login().alias("seat_id"),
-    ).dropna(subset="channel")
+    ).where(filled("channel"))
     linked = neighbour_times(contacts, ["caller", "channel", "service"], "agent_start_at", "line_no")
     flagged = recontact_flags(linked.drop("previous_at"), "agent_start_at")
     return flagged.withColumn("period", period_of("agent_start_at"))
@@ -99,7 +99,7 @@ def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of contacts resolved at three horizons per month, queue and seat, with subtotals."""
-    traffic = Landing(spark, data_dir).read("traffic").dropna(subset=["agent_start_at", "pcrc", "login_id"])
+    traffic = Landing(spark, data_dir).read("traffic").where(filled("agent_start_at", "pcrc", "login_id"))
     contacts = traffic.where(is_answered() & ~is_blank("phone")).select(
         "line_no",
         "agent_start_at",
@@ -117,4 +117,4 @@ def resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rates = ((F.sum(name) / F.sum("contacts")).alias(name) for name in RATE_HORIZONS)
     totals = seats.rollup("period", "queue", "seat_id").agg(F.sum("contacts").alias("contacts"), *rates)
-    return totals.dropna(subset="period")
+    return totals.where(filled("period"))

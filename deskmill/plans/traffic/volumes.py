@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, period_of, reporting_half_hour
 from deskmill.operators.filters import with_required
 from deskmill.plans.traffic.feeds import caller_number, is_answered, queue
@@ -17,7 +18,7 @@ TALK_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def traffic_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, talk time and mean wait per day, half hour and feed, labelled by opening hours."""
-    traffic = Landing(spark, data_dir).read("traffic").where(F.isnotnull("start_at"))
+    traffic = Landing(spark, data_dir).read("traffic").where(filled("start_at"))
     buckets = traffic.groupBy(
         date_of("start_at").alias("contact_date"), reporting_half_hour("start_at").alias("first_minute"), "feed"
     ).agg(F.count("*").alias("contacts"), F.sum("t_talk").alias("talk_seconds"), F.avg("t_queue").alias("mean_queue"))
@@ -38,7 +39,7 @@ def distinct_callers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Contacts are sketched once at the finest level; the wider rows merge those sketches.
     """
-    traffic = Landing(spark, data_dir).read("traffic").where(F.isnotnull("start_at"))
+    traffic = Landing(spark, data_dir).read("traffic").where(filled("start_at"))
     months = with_required(traffic, number=caller_number()).groupBy("feed", period_of("start_at").alias("period"))
     sketches = months.agg(F.count("*").alias("contacts"), F.hll_sketch_agg("number", SKETCH_BITS).alias("sketch"))
     return sketches.rollup("feed", "period").agg(
@@ -49,7 +50,7 @@ def distinct_callers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def handling_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of talk time per month, queue and medium."""
     traffic = Landing(spark, data_dir).read("traffic")
-    talks = traffic.where(is_answered() & F.isnotnull("start_at") & (F.col("t_talk") >= 0))
+    talks = traffic.where(is_answered() & filled("start_at") & (F.col("t_talk") >= 0))
     keyed = talks.select(period_of("start_at").alias("period"), queue().alias("queue"), "media", "t_talk")
     estimates = F.percentile_approx("t_talk", list(TALK_PERCENTILES.values()), PERCENTILE_ACCURACY)
     percentiles = (estimates[index].alias(name) for index, name in enumerate(TALK_PERCENTILES))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.identifiers import seat_of_login, zero_padded
 from deskmill.functions.text import matches
 from deskmill.functions.times import date_of, period_of
@@ -45,7 +46,7 @@ def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     activity = materialize(_seat_activity(landing.read("traffic"), latest_answers(landing.read("survey_answers"))))
     credited = join_asof(activity, _occupants(landing.read("seat_days")), ["seat_id"], F.col("day"), "snapshot_date")
-    months = credited.dropna(subset="employee_id").groupBy("employee_id", period_of("day").alias("period"))
+    months = credited.where(filled("employee_id")).groupBy("employee_id", period_of("day").alias("period"))
     return months.agg(
         F.sum("contacts").alias("contacts"),
         F.sum("answers").alias("answers"),

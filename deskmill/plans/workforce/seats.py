@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike
+from deskmill.functions.columns import ColumnLike, filled
 from deskmill.functions.parsing import parse_digits, parse_iso_date
 from deskmill.functions.text import name_key, trim_to_null
 from deskmill.operators.aggregates import tally
@@ -44,7 +44,7 @@ def build_roster(seat_days: DataFrame, staff: DataFrame) -> DataFrame:
     left counts as employed through the day of the sheet.
     """
     number = parse_digits(F.trim("employee_id"), LONGEST_EMPLOYEE_ID).alias("employee_no")
-    seats = seat_days.where(F.isnotnull("seat_id")).select(
+    seats = seat_days.where(filled("seat_id")).select(
         "line_no",
         "snapshot_date",
         *(F.trim(name).alias(name) for name in WIDTHS),

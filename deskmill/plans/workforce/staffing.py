@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import HALF_HOUR, floor_time, plus_seconds
 from deskmill.operators.loads import append_unseen
 from deskmill.operators.ranking import keep_one
@@ -58,7 +59,7 @@ def staffing_forecast_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staffed seats and their occupancy beside offered and abandoned contacts, per half hour and queue."""
     landing = Landing(spark, data_dir)
-    intervals = readable_intervals(landing.read("agent_intervals").where(F.isnotnull("pcrc")))
+    intervals = readable_intervals(landing.read("agent_intervals").where(filled("pcrc")))
     slotted = intervals.withColumn("slot_at", plus_seconds("work_date", F.floor(F.col("minute") / 30) * HALF_HOUR))
     occupancy = F.try_divide(F.sum(seconds_in("t_talk", "t_hold", "t_acw")), F.sum(seconds_in("t_login")))
     supply = (
@@ -68,7 +69,7 @@ def interval_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     demand = (
         landing.read("traffic")
-        .where(is_offered() & F.isnotnull("start_at") & F.isnotnull("pcrc"))
+        .where(is_offered() & filled("start_at", "pcrc"))
         .groupBy(floor_time("start_at", HALF_HOUR).alias("slot_at"), queue().alias("queue"))
         .agg(F.count("*").alias("offered"), F.count_if(is_abandoned()).alias("abandoned"))
     )

@@ -15,6 +15,7 @@ from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
 from deskmill.functions.text import empty_to_null, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
+from deskmill.sources.scratch import materialize
 
 # Double quotes, doubled inside a field; spaces and microseconds are data.
 DIALECT = {
@@ -60,8 +61,8 @@ def _literal_path(uri: str) -> str:
 
 
 def _empty_files(lines: DataFrame, seen: Sequence[str]) -> dict[str, str]:
-    filled = {urlsplit(path).path for path in seen}
-    return {path: "empty file" for path in lines.inputFiles() if urlsplit(path).path not in filled}
+    with_lines = {urlsplit(path).path for path in seen}
+    return {path: "empty file" for path in lines.inputFiles() if urlsplit(path).path not in with_lines}
 
 
 def _text_columns(rows: DataFrame) -> list[str]:
@@ -161,7 +162,7 @@ def read_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
     is an aggregate over the file's lines, so large files are still read in splits.
     """
     lines = _lines(spark, folder).drop("position")
-    verdicts = lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"))
+    verdicts = materialize(lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("line")).alias("is_utf8")))
     is_utf8, as_windows = F.col("is_utf8"), latin1_to_windows(F.decode(F.col("line").cast("binary"), LATIN_1))
     return lookup(lines, verdicts, ["file_path"]).select(
         "file_path",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DateType, NumericType, StructField, StructType, TimestampNTZType
 
+from deskmill.functions.columns import filled
 from deskmill.functions.parsing import parse_serial_time
 from deskmill.operators.joins import lookup
 from deskmill.operators.sheets import header_positions, missing_names, value_at
@@ -56,8 +57,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
     )
     missing = missing_names("header", schema.names)
     lacking = F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-    files = files.withColumn("problem", F.coalesce("problem", lacking))
-    skipped = dict(files.where(F.isnotnull("problem")).select("file_path", "problem").collect())
+    files = materialize(files.withColumn("problem", F.coalesce("problem", lacking)))
+    skipped = dict(files.where(filled("problem")).select("file_path", "problem").collect())
 
     usable = files.where(F.isnull("problem"))
     layouts = usable.select("file_path", "header_row", header_positions("header", schema.names))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import period_of
 from deskmill.operators.loads import replace_by_key
@@ -32,7 +33,7 @@ def current_status(case_log: DataFrame) -> DataFrame:
         latest["logged_at"].alias("status_at"),
         F.min(F.when(has_ended(), F.col("logged_at"))).alias("first_ended_at"),
     )
-    return cases.withColumn("reopened", F.isnotnull("first_ended_at") & ~has_ended())
+    return cases.withColumn("reopened", filled("first_ended_at") & ~has_ended())
 
 
 def _store_statuses(warehouse: Warehouse, updated: DataFrame, number: int) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import holds
+from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import DAY, floor_time, period_of, plus_seconds, time_slice
 from deskmill.operators.filters import with_required
 from deskmill.operators.joins import drop_members, keep_members
@@ -60,7 +60,7 @@ def _extend_episodes(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
 
 def stream_recontact_episodes(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Bring each caller's episodes up to date; a late contact can join two of them into one."""
-    answered = landing.stream("traffic", files_per_batch).where(is_answered() & F.isnotnull("media"))
+    answered = landing.stream("traffic", files_per_batch).where(is_answered() & filled("media"))
     contacts = with_required(answered, number=caller_number(), at=floor_time("agent_start_at"))
     return drain(contacts.select(*CALLER, "at"), warehouse, EPISODES_TABLE, partial(_extend_episodes, warehouse))
 

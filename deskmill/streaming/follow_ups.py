@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import HOUR, period_of, seconds_between, time_slice
 from deskmill.plans.surveys.answers import five_point_score
 from deskmill.plans.traffic.feeds import connection, is_answered
@@ -53,7 +54,7 @@ def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     draft = sides.stage(batch)
     # The sides are published last, so the stored ones never hold this batch while it is being paired.
     if not has_applied(pairs, number):
-        new, is_answer = draft.read(), F.isnotnull("r_global")
+        new, is_answer = draft.read(), filled("r_global")
         earlier = sides.read(like=new).where(near(new, "at", timedelta(seconds=LONGEST_DELAY)))
         of_new_answers = pair_answers(new.where(is_answer), earlier.unionByName(new).where(~is_answer))
         of_new_contacts = pair_answers(earlier.where(is_answer), new.where(~is_answer))
@@ -63,7 +64,7 @@ def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 
 def _side(rows: DataFrame, time: str, *columns: str) -> DataFrame:
     keyed = rows.select("line_no", connection().alias("connection"), F.col(time).alias("at"), *columns)
-    return keyed.dropna(subset=["connection", "at"]).withColumn("period", period_of("at"))
+    return keyed.where(filled("connection", "at")).withColumn("period", period_of("at"))
 
 
 def stream_survey_follow_ups(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.text import is_blank
 from deskmill.functions.times import HALF_HOUR, floor_time, period_of
 from deskmill.operators.joins import keep_members
@@ -24,8 +25,8 @@ LONG_WAIT_SECONDS = 60
 def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Count the half hours that a batch touches anew. Repeats change nothing, so neither does a replayed batch."""
     records = warehouse.table(RECORDS_TABLE, "period")
-    added = records.append(batch).read()
-    touched = keep_members(records.read().where(near(added, "window_start")), added, WINDOW_KEY)
+    windows = materialize(records.append(batch).read().select(*WINDOW_KEY).distinct())
+    touched = keep_members(records.read().where(near(windows, "window_start")), windows, WINDOW_KEY)
     contacts = touched.groupBy(*WINDOW_KEY, "period", "conn_id", "start_at").agg(F.max("t_queue").alias("wait"))
     counts = contacts.groupBy(*WINDOW_KEY, "period").agg(
         F.count("*").alias("contacts"),
@@ -37,7 +38,7 @@ def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 
 def stream_traffic_counts(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Bring the contacts, long waits and longest wait per feed and half hour up to date."""
-    traffic = landing.stream("traffic", files_per_batch).where(F.isnotnull("start_at") & ~is_blank("conn_id"))
+    traffic = landing.stream("traffic", files_per_batch).where(filled("start_at") & ~is_blank("conn_id"))
     records = traffic.select(
         "feed",
         "conn_id",

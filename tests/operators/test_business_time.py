@@ -17,7 +17,7 @@ def clock(spark) -> BusinessTime:
 
 def _moved(operation, times) -> dict[str, str]:
     moved = operation(frame("time timestamp_ntz", *((at(time),) for time in times)), "time", "moved")
-    return {f"{time:%F %R}": f"{result:%F %R}" for time, result in moved.collect()}
+    return {f"{time:%F %R}": f"{result:%F %R}" for time, result in rows(moved, "time", "moved_at")}
 
 
 def test_starts_move_forward_into_working_hours(clock):
@@ -50,8 +50,9 @@ def test_working_deadlines(clock):
         (at("2026-01-09 10:00:30"), 0, at("2026-01-09 10:00:30")),
         (at("2026-01-09 11:00"), None, None),
     ]
-    cases = frame("start timestamp_ntz, hours int", *(case[:2] for case in expected))
-    assert rows(clock.working_due_time(cases, "start", F.col("hours"), "due")) == expected
+    cases = frame("opened timestamp_ntz, hours int", *(case[:2] for case in expected))
+    due = clock.working_due_time(clock.snap_business_start(cases, "opened", "start"), "start", F.col("hours"), "due")
+    assert rows(due, "opened", "hours", "due_at") == expected
 
 
 def test_working_minutes(clock):
@@ -63,7 +64,8 @@ def test_working_minutes(clock):
         (at("2026-01-12 10:00"), None, None),
     ]
     spans = frame("began timestamp_ntz, ended timestamp_ntz", *(span[:2] for span in expected))
-    assert rows(clock.business_minutes(spans, "began", "ended", "minutes")) == expected
+    snapped = clock.snap_business_end(clock.snap_business_start(spans, "began", "start"), "ended", "end")
+    assert rows(clock.business_minutes(snapped, "start", "end", "minutes"), "began", "ended", "minutes") == expected
 
 
 def test_a_time_outside_the_calendar_is_an_error(clock):

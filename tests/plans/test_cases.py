@@ -86,7 +86,9 @@ def test_a_list_without_a_usable_file_keeps_its_old_table(land, warehouse):
 
     load_case_watchlists(lists("1.0", ["Caso", "Causa Raiz", "Fecha"]), warehouse)
     outcome = load_case_watchlists(lists("2", ["Caso", "Fecha"]), warehouse)
-    assert outcome["skipped_files"] == {"lista_cierre.xlsx": ["Causa Raiz"]}
+    assert outcome["skipped_files"] == 1 and "lista_cierre" in outcome["failed_lists"]
+    checked = rows(warehouse.table("case_list_files").read(), "file_name", "missing")
+    assert checked == [("lista_cierre.xlsx", ["Causa Raiz"]), ("lista_gerencia.xlsx", [])]
     assert rows(stored_watchlists(warehouse), "list_name", "case_id") == [("lista_cierre", 1), ("lista_gerencia", 2)]
 
 

@@ -1,5 +1,7 @@
 """The sales, credit-note and retention jobs."""
 
+import re
+
 from deskmill.plans.retention.mart import LOADS, audit_retention_mart, load_retention_mart
 from deskmill.plans.sales.credit_notes import load_credit_notes
 from deskmill.plans.sales.leads import load_sales_leads
@@ -34,12 +36,12 @@ def test_credit_notes_reload_one_month_and_warn_of_a_missing_footer(land, wareho
         return [["1", label, "f", "2026-05-31"], ["1", label, "f", "2026-06-01"]]
 
     with_footer = sheet("notas_credito", *notes("old"), ["Total"], None, ["Filtros aplicados: mes"], file="a.xlsx")
-    assert load_credit_notes(land(sheet_rows=with_footer), warehouse)["footers"] == {"a.xlsx": 3}
-    assert warehouse.table("credit_note_rejects").read().isEmpty()
+    assert load_credit_notes(land(sheet_rows=with_footer), warehouse) == {"written": 2, "rejected": 0}
+    assert rows(warehouse.table("credit_note_footers").read()) == [("a.xlsx", 3)]
     cut_off = land(sheet_rows=sheet("notas_credito", *notes("new"), file="b.xlsx"))
     load_credit_notes(cut_off, warehouse, year=2026, month=6)
     assert rows(warehouse.table("credit_notes").read(), "period", "customer") == [(202605, "old"), (202606, "new")]
-    assert "b.xlsx has no footer" in caplog.text
+    assert re.findall(r"lack a footer.*?(\w+\.xlsx)", caplog.text) == ["b.xlsx"]
 
 
 def test_the_retention_mart_restarts_from_the_failed_load(land, warehouse, stop_at):
