@@ -29,7 +29,7 @@ CLOSING_HOUR = 18
 _ORIGIN = datetime(1, 1, 1)
 
 
-def literal(value: datetime | date | int) -> Column:
+def literal(value: datetime | date | int | None) -> Column:
     """A constant; unlike ``lit`` it keeps dates and times clear of any zone."""
     if not isinstance(value, date):
         return F.lit(value)

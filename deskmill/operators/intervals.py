@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import DAY, MINUTE, time_slice
-from deskmill.operators.joins import keep_members, lookup
+from deskmill.operators.joins import lookup
 from deskmill.operators.windows import running_totals
 from deskmill.sources.scratch import materialize
 
@@ -40,17 +40,21 @@ def count_overlaps(df: DataFrame, start: str, end: str, into: str = "overlaps")
 
 
 def _in_bins(df: DataFrame, group: str, start: str, end: str, bin_seconds: int) -> DataFrame:
-    """Repeat each interval for every ``_bin`` that it touches on a day when its group has a start.
+    """Repeat each interval for every ``_bin`` that it touches.
 
-    Two intervals that overlap share the bin of the later start. Keeping to such days first means
-    that an end mistyped by centuries does not become millions of bins.
+    Two intervals that overlap share the bin of the later start, so one that runs for days needs
+    only the days on which its group has a start. An end mistyped by centuries then costs little.
     """
-    per_day = DAY // bin_seconds
-    days = df.withColumn("_day", F.explode(F.sequence(time_slice(start, DAY), time_slice(end, DAY))))
-    busy = keep_members(days, df.select(group, time_slice(start, DAY).alias("_day")), [group, "_day"])
-    first = F.greatest(time_slice(start, bin_seconds), F.col("_day") * per_day)
-    last = F.least(time_slice(end, bin_seconds), (F.col("_day") + 1) * per_day - 1)
-    return busy.withColumn("_bin", F.explode(F.sequence(first, last))).drop("_day")
+    first_day, last_day, per_day = time_slice(start, DAY), time_slice(end, DAY), DAY // bin_seconds
+    spanned = df.withColumns({"_first": time_slice(start, bin_seconds), "_last": time_slice(end, bin_seconds)})
+    runs_for_days, day = last_day - first_day > 1, F.col("_day")
+    start_days = df.select(group, first_day.alias("_day")).distinct()
+    by_day = lookup(spanned.where(runs_for_days), start_days, [group], "inner", where=day.between(first_day, last_day))
+    pieces = by_day.withColumns(
+        {"_first": F.greatest("_first", day * per_day), "_last": F.least("_last", (day + 1) * per_day - 1)}
+    )
+    ranges = spanned.where(~runs_for_days).unionByName(pieces.drop("_day"))
+    return ranges.withColumn("_bin", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
 
 
 def overlapping_labels(

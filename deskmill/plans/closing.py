@@ -7,7 +7,6 @@ LAST_DAY = date(2026, 6, 30)
 FIRST_PERIOD = 202601
 
 # The month being closed, and the one before it, which is reopened for late rows.
-CLOSING_PERIOD = 202606
 CLOSING_FROM = date(2026, 6, 1)
 REOPENED_PERIOD = 202605
 REOPENED_FROM = date(2026, 5, 1)

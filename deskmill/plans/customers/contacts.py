@@ -7,7 +7,7 @@ from deskmill.functions.columns import filled
 from deskmill.functions.identifiers import NUMBER_LENGTH, keyed_customer_id, repair_numeric_id, without_float_marks
 from deskmill.functions.parsing import parse_day_first_date, parse_flag
 from deskmill.functions.text import is_blank, matches, trim_to_null
-from deskmill.functions.times import within
+from deskmill.functions.times import period_of, within
 from deskmill.operators.contracts import ColumnSpec, convert_columns, split_rejects
 from deskmill.operators.graphs import connected_components
 from deskmill.operators.joins import lookup
@@ -81,12 +81,14 @@ def merge_contact_history(
     landing: Landing, warehouse: Warehouse, *, since_line: int | None = None, before_line: int | None = None
 ) -> Report:
     """Merge exported contact changes into their table. Ids that differ only in case are different changes."""
-    changes = landing.sheet("cambios", "file_name").where(within("line_no", since_line, before_line))
+    changes = landing.sheet("cambios", "file_name", "modified_at").where(within("line_no", since_line, before_line))
     last = F.max(F.struct("line_no", "contact_id", "field", "old_value", "new_value", "file_name"))
     by_id = changes.where(filled("history_id")).groupBy("history_id")
-    latest = by_id.agg(last.alias("last"), F.min_by("file_name", "line_no").alias("first_file"))
-    rows = latest.select("history_id", "last.*", "first_file").withColumnRenamed("file_name", "last_file")
-    counts = upsert(warehouse.table(HISTORY_TABLE), rows, ["history_id"], ["first_file"], version="line_no")
+    arrival = {"first_file": F.min_by("file_name", "line_no"), "period": period_of(F.min("modified_at"))}
+    latest = by_id.agg(last.alias("last"), *(value.alias(name) for name, value in arrival.items()))
+    rows = latest.select("history_id", "last.*", *arrival).withColumnRenamed("file_name", "last_file")
+    table = warehouse.table(HISTORY_TABLE, "period")
+    counts = upsert(table, rows, ["history_id"], insert_only=list(arrival), version="line_no")
     return report("contact_history_upsert", **counts)
 
 

@@ -1,4 +1,4 @@
-"""Handing tables to other systems, as delimited files or through a database."""
+"""Exchanging tables with other systems, as delimited files or through a database."""
 
 from functools import partial
 from urllib.parse import urlsplit
@@ -46,6 +46,15 @@ def copy_to_database(landing: Landing, *, url: str, table: str, row_filter: str
     return report("database_table_copy", table=table, rows=copied)
 
 
+def copy_from_database(
+    warehouse: Warehouse, *, url: str, table: str, split_by: str | None = None, row_filter: str | None = None
+) -> Report:
+    """Replace the stored table of the same name with a database table, read in parallel along a numeric column."""
+    rows = read_database(warehouse.spark, Database(url), table, split_by)
+    copied = warehouse.table(table.rpartition(".")[2]).replace(rows.where(row_filter) if row_filter else rows)
+    return report("database_table_import", table=table, rows=copied.count())
+
+
 def embedded_database_url(spark: SparkSession) -> str:
     """A new Derby database inside the JVM of a local session. No other process can reach it."""
     if not is_local(spark):

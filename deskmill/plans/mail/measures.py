@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import holds
 from deskmill.functions.times import period_of
+from deskmill.operators.dimensions import with_members
 from deskmill.plans.mail.bronze import bronze_messages, desk_time, mailbox_address
+from deskmill.plans.mail.star import FACT_TABLE, mail_dimensions
 from deskmill.plans.mail.subjects import BOUNCE, INBOUND, OUTBOUND, with_subject_group
 from deskmill.sources.landing import Landing
+from deskmill.sources.warehouse import Warehouse
 
 
 def message_measures(messages: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -18,7 +21,8 @@ def message_measures(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     Messages are counted per agent first, so the subtotals and their distinct counts work on few rows.
     """
     bounce = holds(F.col("subject_group") == BOUNCE).alias("bounce")
-    kinds = messages.groupBy(*by, "agent_name", "direction", bounce).count()
+    last_load = [F.max("loaded_at").alias("loaded_at")] if "loaded_at" in messages.columns else []
+    kinds = messages.groupBy(*by, "agent_name", "direction", bounce).agg(F.count("*").alias("count"), *last_load)
     inbound = F.col("direction") == INBOUND
     counted = {
         "messages": F.lit(True),
@@ -34,9 +38,15 @@ def message_measures(messages: DataFrame, by: Sequence[str]) -> DataFrame:
         F.try_divide(sums["bounces"], sums["inbound"]).alias("bounce_rate"),
         agents.alias("agents"),
         F.try_divide(sums["messages"], agents).alias("messages_per_agent"),
+        *last_load,
     )
 
 
+def star_measures(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    """The measures and the time of the last load over the stored star, by any columns of its facts or members."""
+    return message_measures(with_members(warehouse.table(FACT_TABLE).read(), mail_dimensions(warehouse)), by)
+
+
 def mail_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail measures per local month and mailbox, per month and in total."""
     messages = with_subject_group(bronze_messages(Landing(spark, data_dir).read("mail_log")))

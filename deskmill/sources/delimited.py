@@ -33,7 +33,7 @@ EXPORT_FILE_ROWS = 1_000_000
 
 
 class FileScan(NamedTuple):
-    """The rows of the usable files, each with its ``file_path``, and the reason for each skipped file."""
+    """The rows of the usable files, and the reason for each skipped file."""
 
     rows: DataFrame
     skipped: dict[str, str]

@@ -8,8 +8,10 @@ from deskmill.operators.quality import check_schema
 from deskmill.sources import filesystem
 from deskmill.sources.delimited import read_delimited, read_flat_file
 from deskmill.sources.schemas import FEEDS, SHEET_LAYOUTS
+from deskmill.sources.workbooks import read_sheet_rows
 
-FORMATS = ("parquet", "csv", "txt", "json")
+TEXT_READERS = {"csv": read_delimited, "txt": read_flat_file}
+FORMATS = ("parquet", *TEXT_READERS, "json", "xlsx")
 
 
 def cell(position: int) -> Column:
@@ -21,7 +23,8 @@ class Landing:
     """Reads each feed with its declared schema from the file or folder ``<folder>/<feed>.<format>``.
 
     The format is ``parquet``, ``csv`` (quoted, with semicolons or commas), ``txt`` (unquoted, with
-    semicolons) or ``json`` (one record per line).
+    semicolons) or ``json`` (one record per line). ``sheet_rows`` can also be ``xlsx``: a folder with
+    one folder of workbooks per sheet.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,10 +53,11 @@ class Landing:
             return self.spark.read.schema(schema).parquet(path)
         if kind == "json":
             return self.spark.read.schema(schema).json(path, mode="FAILFAST")
-        if kind is None:
+        if (feed, kind) == ("sheet_rows", "xlsx"):
+            return read_sheet_rows(self.spark, path).rows
+        if kind not in TEXT_READERS:
             raise FileNotFoundError(f"feed {feed!r} has not landed in {self.folder}")
-        reader = read_delimited if kind == "csv" else read_flat_file
-        return reader(self.spark, path, StructType.fromDDL(schema)).rows.drop("file_path")
+        return TEXT_READERS[kind](self.spark, path, StructType.fromDDL(schema)).rows.drop("file_path")
 
     def no_rows(self, feed: str) -> DataFrame:
         """An empty frame with a feed's columns."""

@@ -1,5 +1,6 @@
 """Many spreadsheet workbooks as one table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -11,30 +12,47 @@ from pyspark.sql.types import DateType, NumericType, StructField, StructType, Ti
 from deskmill.functions.columns import filled
 from deskmill.functions.parsing import parse_serial_time
 from deskmill.operators.joins import lookup
+from deskmill.operators.ranking import number_rows
 from deskmill.operators.sheets import header_positions, missing_names, value_at
 from deskmill.sources import xlsx
 from deskmill.sources.delimited import FileScan, reported_scan
 from deskmill.sources.scratch import materialize
 
+MOST_ROWS_IN_A_SHEET = 1_048_576
+
 # Tasks carry the unpacking code with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
-    """The rows of one sheet in all .xlsx files below a folder, as ``row_no`` and an array of ``cells``.
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+
+
+def _usable_rows(files: DataFrame, sheet: str | None, names: Sequence[str]) -> FileScan:
+    """The rows of every workbook that can be read and has the sheet and, in its first row, all the names.
 
     An archive cannot be split, so the unit of work is a workbook, which the format limits to about
-    a million rows. A workbook that is corrupt or lacks the sheet gives a row with a ``problem``.
+    a million rows. Rows carry their workbook's ``header_row`` and the names' ``positions``.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     unpack = partial(xlsx.unpack_workbooks, sheet=sheet)
-    return files.select("path", "content").mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA))
+    cells = materialize(files.select("path", "content").mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA)))
+    workbooks = cells.groupBy("file_path").agg(
+        F.max("problem").alias("problem"),
+        F.min("row_no").alias("header_row"),
+        F.min_by("cells", "row_no").alias("header"),
+    )
+    missing = missing_names("header", names)
+    lacking = F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
+    checked = materialize(workbooks.withColumn("problem", F.coalesce("problem", lacking)))
+    skipped = dict(checked.where(filled("problem")).select("file_path", "problem").collect())
+    layouts = checked.where(F.isnull("problem")).select("file_path", "header_row", header_positions("header", names))
+    return reported_scan(lookup(cells, layouts, ["file_path"], how="inner"), skipped)
 
 
 def _typed_cell(field: StructField, index: int) -> Column:
     """A cell as its declared type. Numbers and dates must be number cells; text in their place is null."""
     text = value_at("cells", index)
-    number = F.when(value_at("is_number", index), text)
+    number = F.when(value_at("kinds", index) != xlsx.TEXT, text)
     if isinstance(field.dataType, NumericType):
         exact = number.try_cast(field.dataType)
         return F.coalesce(exact, number.try_cast("double").try_cast(field.dataType))
@@ -49,19 +67,32 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
     Of repeated header names the first counts. Rows carry ``file_path`` and ``sheet_row``.
     Workbooks that are corrupt, or lack the sheet or a column, are skipped whole.
     """
-    cells = materialize(read_workbook_cells(spark, folder, sheet))
-    files = cells.groupBy("file_path").agg(
-        F.max("problem").alias("problem"),
-        F.min("row_no").alias("header_row"),
-        F.min_by("cells", "row_no").alias("header"),
-    )
-    missing = missing_names("header", schema.names)
-    lacking = F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-    files = materialize(files.withColumn("problem", F.coalesce("problem", lacking)))
-    skipped = dict(files.where(filled("problem")).select("file_path", "problem").collect())
-
-    usable = files.where(F.isnull("problem"))
-    layouts = usable.select("file_path", "header_row", header_positions("header", schema.names))
-    rows = lookup(cells, layouts, ["file_path"], how="inner").where(F.col("row_no") > F.col("header_row"))
+    rows, skipped = _usable_rows(_workbook_files(spark, folder), sheet, schema.names)
     columns = (_typed_cell(field, index).alias(field.name) for index, field in enumerate(schema))
-    return reported_scan(rows.select(*columns, "file_path", F.col("row_no").alias("sheet_row")), skipped)
+    data = rows.where(F.col("row_no") > F.col("header_row"))
+    return FileScan(data.select(*columns, "file_path", F.col("row_no").alias("sheet_row")), skipped)
+
+
+def read_sheet_rows(spark: SparkSession, folder: str) -> FileScan:
+    """The first sheet of the workbooks ``<folder>/<layout>/*.xlsx`` as the feed ``sheet_rows``.
+
+    Every cell becomes text, a date as ``yyyy-MM-dd HH:mm:ss``. Workbooks count as landed in the
+    order in which they were last modified.
+    """
+
+    def as_text(value: Column, kind: Column) -> Column:
+        return F.coalesce(F.when(kind == xlsx.DATE, parse_serial_time(value).cast("string")), value)
+
+    files = _workbook_files(spark, folder)
+    rows, skipped = _usable_rows(files, None, [])
+    listing = files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"))
+    landed = lookup(rows, number_rows(listing, ["modified_at", "file_path"], "file_no"), ["file_path"])
+    sheet_rows = landed.select(
+        ((F.col("file_no") - 1) * MOST_ROWS_IN_A_SHEET + F.col("row_no")).alias("line_no"),
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        F.element_at(F.split("file_path", "/"), -2).alias("sheet"),
+        "row_no",
+        F.col("modified_at").cast("timestamp_ntz"),
+        F.zip_with("cells", "kinds", as_text).alias("cells"),
+    )
+    return FileScan(sheet_rows, skipped)

@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import batched
@@ -11,13 +12,17 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
+TEXT, NUMBER, DATE = "text", "number", "date"
+# The numbers that the file format reserves for formats with a date.
+BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+
 ROWS_PER_BATCH = 10_000
 ROW_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.string())),
-        ("is_number", pa.list_(pa.bool_())),
+        ("kinds", pa.list_(pa.string())),
         ("problem", pa.string()),
     ]
 )
@@ -44,54 +49,69 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _parts(archive: ZipFile, sheet: str) -> tuple[str | None, str | None]:
-    """Where the archive keeps the named sheet and the shared strings."""
-    paths, strings = {}, None
+def _parts(archive: ZipFile, sheet: str | None) -> dict[str, str]:
+    """Where the archive keeps its ``sharedStrings`` and ``styles``, and the wanted ``sheet`` or else its first."""
+    by_id, parts = {}, {}
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        paths[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-        if link.get("Type", "").endswith("/sharedStrings"):
-            strings = paths[link.get("Id")]
+        path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+        by_id[link.get("Id")] = parts[link.get("Type", "").rpartition("/")[2]] = path
     for entry in _elements(archive, "xl/workbook.xml", "sheet"):
-        if entry.get("name") == sheet:
+        if sheet in (None, entry.get("name")):
             attributes = {name.rpartition("}")[2]: value for name, value in entry.items()}
-            return paths[attributes["id"]], strings
-    return None, strings
+            return {**parts, "sheet": by_id[attributes["id"]]}
+    return parts
+
+
+def _date_styles(archive: ZipFile, part: str) -> set[str]:
+    """The cell styles that show a number as a date, which is all that tells a date from a number."""
+    styles = ElementTree.fromstring(archive.read(part))
+    formats = set(BUILT_IN_DATE_FORMATS)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        without_literals = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", ""))
+        if re.search("[dDyY]", without_literals):
+            formats.add(custom.get("numFmtId"))
+    listed = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(index) for index, style in listed if style.get("numFmtId") in formats}
 
 
-def _cells(row: Element, shared: list[str]) -> dict[str, list]:
-    """A row's values by position. A formula cell gives the value that was last calculated."""
-    cells, is_number = [], []
+def _cells(row: Element, shared: list[str], date_styles: set[str]) -> dict[str, list]:
+    """A row's values by position, and their kinds. A formula cell gives the value that was last calculated."""
+    cells, kinds = [], []
     for cell in row.iterfind("{*}c"):
         skipped = _column_index(cell.get("r")) - len(cells) if cell.get("r") else 0
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-        if kind == "s" and value:
+        stored_as, value, kind = cell.get("t", "n"), cell.findtext("{*}v"), TEXT
+        if stored_as == "n":
+            kind = DATE if cell.get("s") in date_styles else NUMBER
+        elif stored_as == "s" and value:
             value = shared[int(value)]
-        elif kind == "inlineStr":
+        elif stored_as == "inlineStr":
             value = "".join(map(_text, cell.iterfind("{*}is")))
         cells += [None] * skipped + [value or None]
-        is_number += [False] * skipped + [kind == "n"]
-    return {"cells": cells, "is_number": is_number}
+        kinds += [TEXT] * skipped + [kind]
+    return {"cells": cells, "kinds": kinds}
 
 
-def _sheet_rows(content: bytes, sheet: str) -> Iterator[dict]:
+def _sheet_rows(content: bytes, sheet: str | None) -> Iterator[dict]:
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            part, strings = _parts(archive, sheet)
-            if part is None:
+            parts = _parts(archive, sheet)
+            if "sheet" not in parts:
                 yield {"problem": f"no sheet named {sheet}"}
                 return
+            strings, styles = parts.get("sharedStrings"), parts.get("styles")
             shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+            date_styles = _date_styles(archive, styles) if styles else set()
             row_no = 0
-            for row in _elements(archive, part, "row"):
+            for row in _elements(archive, parts["sheet"], "row"):
                 row_no = int(row.get("r", row_no + 1))
-                yield {"row_no": row_no, **_cells(row, shared)}
+                yield {"row_no": row_no, **_cells(row, shared, date_styles)}
             if row_no == 0:
                 yield {"problem": "empty sheet"}
     except (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError) as error:
         yield {"problem": f"corrupt workbook: {error}"}
 
 
-def unpack_workbooks(files: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
+def unpack_workbooks(files: Iterator[pa.RecordBatch], sheet: str | None) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path`` and ``content`` into batches of sheet rows; a failure becomes a problem row."""
     for batch in files:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):

@@ -1,13 +1,11 @@
 """Running a stream into stored tables."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.times import literal
-from deskmill.periods import period_of_day
+from deskmill.functions.times import literal, period_of, plus_seconds
 from deskmill.running import Report, report
 from deskmill.sources.warehouse import Table, Warehouse
 
@@ -34,11 +32,8 @@ def batch_mark(number: int) -> dict[str, int]:
     return {"batch": number}
 
 
-def near(batch: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
+def near(batch: DataFrame, time: str, margin_seconds: int = 0) -> Column:
     """A filter, pruning by ``period`` too, for the stored rows within a margin of the times that a batch spans."""
-    first, last = batch.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return F.lit(False)
-    first, last = first - margin, last + margin
-    in_periods = F.col("period").between(period_of_day(first), period_of_day(last))
-    return in_periods & F.col(time).between(literal(first), literal(last))
+    earliest, latest = batch.agg(F.min(time), F.max(time)).first()
+    first, last = plus_seconds(literal(earliest), -margin_seconds), plus_seconds(literal(latest), margin_seconds)
+    return F.col("period").between(period_of(first), period_of(last)) & F.col(time).between(first, last)

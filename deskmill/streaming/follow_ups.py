@@ -1,6 +1,5 @@
 """Poor satisfaction answers paired with the contact behind them, whichever of the two lands first."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,7 +54,7 @@ def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     # The sides are published last, so the stored ones never hold this batch while it is being paired.
     if not has_applied(pairs, number):
         new, is_answer = draft.read(), filled("r_global")
-        earlier = sides.read(like=new).where(near(new, "at", timedelta(seconds=LONGEST_DELAY)))
+        earlier = sides.read(like=new).where(near(new, "at", LONGEST_DELAY))
         of_new_answers = pair_answers(new.where(is_answer), earlier.unionByName(new).where(~is_answer))
         of_new_contacts = pair_answers(earlier.where(is_answer), new.where(~is_answer))
         pairs.append(of_new_answers.unionByName(of_new_contacts), batch_mark(number))

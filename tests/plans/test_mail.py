@@ -4,6 +4,7 @@ from deskmill import plans
 from deskmill.plans.calendar import extend_date_dimension, read_date_dimension
 from deskmill.plans.mail.bronze import load_mail_bronze
 from deskmill.plans.mail.mailboxes import mailbox_dimension, mailbox_dimension_merge, merge_mailboxes
+from deskmill.plans.mail.measures import star_measures
 from deskmill.plans.mail.reconciliation import audit_mail_layers
 from deskmill.plans.mail.silver import load_mail_silver
 from deskmill.plans.mail.star import load_mail_star, mail_star
@@ -53,6 +54,8 @@ def test_the_star_restarts_from_a_layer_and_logs_each_run(land, warehouse, stop_
     assert list(load_mail_star(landing, warehouse, since=on("2026-06-01"), start_at=stop.value.step)) == ["gold"]
     assert rows(warehouse.table("mail_runs").read(), "fact_rows", "verdict") == [(2, "UNKNOWN_KEYS")] * 2
     assert {rule.label for rule in SUBJECT_RULES} < set(column(warehouse.table("dim_subject").read(), "subject_group"))
+    by_day = star_measures(warehouse, ["date_key"]).where("loaded_at IS NOT NULL")
+    assert rows(by_day, "date_key", "messages", "inbound") == [(20260601, 2, 1), (None, 2, 1)]
     assert [audit_mail_layers(landing, warehouse)["failed"] for _ in range(2)] == [1, 1]
     assert warehouse.table("mail_audit").read().select("run_id").distinct().count() == 2
 

@@ -1,15 +1,25 @@
 """Workbooks, written by hand down to their XML."""
 
+import os
 from pathlib import Path
 from zipfile import ZipFile
 
 from pyspark.sql.types import StructType
 
+from deskmill.operators.quality import check_schema
+from deskmill.plans.sales.orders import load_sales_funnel
+from deskmill.sources.landing import Landing
+from deskmill.sources.schemas import FEEDS
 from deskmill.sources.workbooks import read_workbooks
 from tests.support.frames import on, rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+# Style 1 is a built-in date format and 2 a custom one; 3 only has the letters of one in a label.
+STYLES = f"""<styleSheet {MAIN}>
+    <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts>
+    <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+</styleSheet>"""
 
 
 def write_workbook(path: Path, sheet_data: str, sheet_name: str = "Datos") -> None:
@@ -21,8 +31,10 @@ def write_workbook(path: Path, sheet_data: str, sheet_name: str = "Datos") -> No
         archive.writestr(
             "xl/_rels/workbook.xml.rels",
             f'<Relationships><Relationship Id="x" Type="{OFFICE}/worksheet" Target="/xl/data.xml"/>'
-            f'<Relationship Id="s" Type="{OFFICE}/sharedStrings" Target="texts.xml"/></Relationships>',
+            f'<Relationship Id="s" Type="{OFFICE}/sharedStrings" Target="texts.xml"/>'
+            f'<Relationship Id="f" Type="{OFFICE}/styles" Target="styles.xml"/></Relationships>',
         )
+        archive.writestr("xl/styles.xml", STYLES)
         archive.writestr("xl/texts.xml", f"<sst {MAIN}><si><r><t> ri</t></r><r><t>ch &amp; ñ</t></r></si></sst>")
         archive.writestr("xl/data.xml", f"<worksheet {MAIN}><sheetData>{sheet_data}</sheetData></worksheet>")
 
@@ -55,3 +67,19 @@ def test_cells_of_every_kind_are_read_and_unusable_workbooks_reported(spark, tmp
         "cut_off": "corrupt workbook",
         "no_archive": "corrupt workbook",
     }
+
+
+def test_a_job_runs_straight_from_landed_workbooks(spark, tmp_path, warehouse):
+    folder = tmp_path / "sheet_rows.xlsx" / "ventas"
+    folder.mkdir(parents=True)
+    for name, units, modified in (("a año.xlsx", 5, 2_000), ("b.xlsx", 46100, 1_000)):
+        dates = '<c r="B2" s="1"><v>46100</v></c><c s="2"><v>46101</v></c>'
+        write_workbook(folder / name, texts("order_no") + f'<row>{dates}<c r="F2" s="3"><v>{units}</v></c></row>')
+        os.utime(folder / name, (modified, modified))
+    landing = Landing(spark, str(tmp_path))
+    check_schema(landing.read("sheet_rows").schema, StructType.fromDDL(FEEDS["sheet_rows"]), "sheet_rows", ordered=True)
+    assert [name for _, name in rows(landing.data_rows("ventas"), "line_no", "file_name")] == ["b.xlsx", "a año.xlsx"]
+
+    load_sales_funnel(landing, warehouse)
+    loaded = rows(warehouse.table("sales_funnel").read(), "units", "entered", "enabled")
+    assert loaded == [(units, on("2026-03-19"), on("2026-03-20")) for units in (5, 46100)]
