@@ -128,7 +128,8 @@ class BusinessTime:
 
     def snap_business_end(self, df: DataFrame, time: str, name: str) -> DataFrame:
         """Add a moment: a night-time moves back to the last closing, and then a day off forward to the next one."""
-        day, early = F.col("_day"), minute_of_day(time) < self.calendar.early_start
+        day = F.col("_day")
+        early = minute_of_day(time) < self.calendar.early_start
         counted_on = date_of(time) - F.when(~early, 0).when(F.weekday(time) == 0, 3).otherwise(1)
         snapped = F.when(day["working"], F.least(time, day["closing"])).otherwise(day["next_closing"])
         return self._looked_up(df, self._by_day, counted_on, _moment(name, snapped, day["index"], ~day["working"]))
@@ -139,12 +140,15 @@ class BusinessTime:
         What does not fit into the first day is counted from the next opening. Whole working days
         then keep the clock time, unless a day off lies between, and the remainder is added on top.
         """
-        began, day_length = F.col(f"{start}_at"), self.calendar.closing - self.calendar.opening
-        minutes, left_today = F.floor(hours * 60).cast("int"), self.calendar.closing - minute_of_day(began)
+        began = F.col(f"{start}_at")
+        day_length = self.calendar.closing - self.calendar.opening
+        minutes = F.floor(hours * 60).cast("int")
+        left_today = self.calendar.closing - minute_of_day(began)
         carried = F.when(minutes > left_today, minutes - left_today).otherwise(minutes)
         planned = df.withColumns({"_spills": minutes > left_today, "_minutes": carried})
 
-        spills, whole_days = F.col("_spills"), (F.col("_minutes") / day_length).cast("int")
+        spills = F.col("_spills")
+        whole_days = (F.col("_minutes") / day_length).cast("int")
         keeps_clock = ~spills & (F.datediff("_day.day", began) == whole_days)
         on_last_day = F.when(keeps_clock, plus_seconds(began, whole_days * DAY)).otherwise(F.col("_day.opening"))
         due = plus_seconds(on_last_day, F.col("_minutes") % day_length * MINUTE)

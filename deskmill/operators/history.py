@@ -12,7 +12,9 @@ from deskmill.functions.columns import any_of, filled, holds, map_values, recode
 from deskmill.functions.text import match_key
 
 # Why a version opened: first seen, back after an absence, or changed.
-NEW, RETURNING, CHANGED = "NUEVO", "REINGRESO", "MODIFICADO"
+NEW = "NUEVO"
+RETURNING = "REINGRESO"
+CHANGED = "MODIFICADO"
 
 _ONE_DAY = timedelta(days=1)
 

@@ -45,7 +45,9 @@ def _in_bins(df: DataFrame, group: str, start: str, end: str, bin_seconds: int)
     Two intervals that overlap share the bin of the later start, so one that runs for days needs
     only the days on which its group has a start. An end mistyped by centuries then costs little.
     """
-    first_day, last_day, per_day = time_slice(start, DAY), time_slice(end, DAY), DAY // bin_seconds
+    first_day = time_slice(start, DAY)
+    last_day = time_slice(end, DAY)
+    per_day = DAY // bin_seconds
     spanned = df.withColumns({"_first": time_slice(start, bin_seconds), "_last": time_slice(end, bin_seconds)})
     runs_for_days, day = last_day - first_day > 1, F.col("_day")
     start_days = df.select(group, first_day.alias("_day")).distinct()

@@ -5,7 +5,6 @@ Each rewrites only the partitions it has to, publishes in one step and can be re
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -144,31 +143,22 @@ def upsert(
 
 
 def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparable: Column) -> DataFrame:
-    """The rows of some batches whose key neither the table nor an earlier batch holds.
+    """The rows to append in an insert-only merge: those whose key neither the table nor an earlier batch holds.
 
-    Copies within one batch all pass, and so does every row for which ``comparable`` is not true.
+    Copies within one batch all pass. So does every row for which ``comparable`` is not true, unless
+    the table has its key from that batch or a later one; a restart therefore adds nothing twice.
     Keys compare null-safely and must decide the partition. Any number of batches takes one pass.
-    A batch that the table already has rows of is left out whole, so a restart adds nothing twice.
     """
-    sightings = []
-    if table.exists():
-        nearby = table.read(only=table.partitions_of(rows))
-        sightings.append(nearby.select(*key_columns(key), batch, F.lit(True).alias("_stored")))
-        rows = drop_members(rows, materialize(table.read().select(batch).distinct()), [batch])
-    sightings.append(rows.select(*key_columns(key), batch, F.lit(False).alias("_stored")))
-    new_batch, stored = F.when(~F.col("_stored"), F.col(batch)), F.col("_stored")
-    seen = reduce(DataFrame.unionByName, sightings).groupBy(*key).agg(
-        F.bool_or(stored).alias("_stored"), F.min(new_batch).alias("_first"), F.max(new_batch).alias("_last")
-    )
+    delivered = rows.select(*key_columns(key), F.col(batch).alias("_new"))
+    nearby = table.read(like=rows, only=table.partitions_of(rows) if table.exists() else None)
+    stored = nearby.select(*key_columns(key), F.col(batch).alias("_stored"))
+    sightings = delivered.unionByName(stored, allowMissingColumns=True).groupBy(*key)
+    seen = sightings.agg(F.max("_stored").alias("_stored"), F.min("_new").alias("_first"), F.max("_new").alias("_last"))
     # Most keys come once, so only the few that come again are joined back to the rows.
-    again = seen.where(filled("_first") & (stored | (F.col("_first") < F.col("_last"))))
-    repeated = comparable & (stored | (F.col("_first") < F.col(batch)))
-    return lookup(rows, again, key, null_safe=True).where(~holds(repeated)).select(*rows.columns)
-
-
-def insert_new_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparable: Column) -> Draft:
-    """An insert-only merge: append the ``unseen_events`` and change nothing that is stored."""
-    return table.append(unseen_events(table, rows, key, batch, comparable))
+    again = materialize(seen.where(filled("_first", "_stored") | (F.col("_first") < F.col("_last"))))
+    replayed = F.col(batch) <= F.col("_stored")
+    repeated = comparable & (filled("_stored") | (F.col("_first") < F.col(batch)))
+    return lookup(rows, again, key, null_safe=True).where(~holds(replayed | repeated)).select(*rows.columns)
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> Draft:
@@ -196,5 +186,6 @@ def purge_reloaded(rows: DataFrame, key: Keys, batch: str) -> tuple[DataFrame, D
     first = f"first_{batch}"
     spans = rows.groupBy(*key_columns(key)).agg(F.min(batch).alias(first), F.max(batch).alias("_last"))
     reloaded = spans.where(F.col(first) < F.col("_last")).drop("_last")
-    marked, later = lookup(rows, reloaded, key, null_safe=True), holds(F.col(batch) > F.col(first))
+    marked = lookup(rows, reloaded, key, null_safe=True)
+    later = holds(F.col(batch) > F.col(first))
     return marked.where(~later).drop(first), marked.where(later)

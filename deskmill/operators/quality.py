@@ -100,7 +100,8 @@ def check_feed_freshness(
 
     ``files`` has one row per file, with its feed, ``modified_at`` and number of ``data_rows``.
     """
-    stale, empty = within("modified_at", before=as_of - max_age), F.col("data_rows") == 0
+    stale = within("modified_at", before=as_of - max_age)
+    empty = F.col("data_rows") == 0
     landed = files.withColumn("status", recode([(stale, "STALE"), (empty, "EMPTY")], "OK"))
     wanted = files.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(expected))).alias(feed))
     missing = wanted.join(files.select(feed).distinct(), feed, "left_anti")

@@ -1,7 +1,6 @@
 """Choosing and numbering rows by an order."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +38,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], into: str) -> DataFr
     ordered = materialize(df.orderBy(*order).withColumns(ids))
     stretches = sorted(ordered.groupBy("_stretch").agg(F.min("_local_id"), F.count("*")).collect())
     shifts = [0] * (stretches[-1][0] + 1 if stretches else 1)
-    starts = accumulate((rows for _, _, rows in stretches), initial=1)
-    for (stretch, first_id, _), start in zip(stretches, starts):
-        shifts[stretch] = start - first_id
+    next_number = 1
+    for stretch, first_id, rows in stretches:
+        shifts[stretch] = next_number - first_id
+        next_number += rows
     number = F.col("_local_id") + F.get(F.lit(shifts), F.col("_stretch"))
     return ordered.withColumn(into, number).drop(*ids)

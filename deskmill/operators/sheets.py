@@ -78,7 +78,8 @@ class Grid:
 
 def extract_grid_blocks(rows: DataFrame, grid: Grid) -> DataFrame:
     """Keep the rows inside a grid's blocks, adding their ``block`` and ``slot_no``, both from 1."""
-    offset, stride = F.col("row_no").cast("long") - grid.first_row, grid.block_rows + grid.gap
+    offset = F.col("row_no").cast("long") - grid.first_row
+    stride = grid.block_rows + grid.gap
     inside = offset.between(0, grid.blocks * stride - 1) & (offset % stride < grid.block_rows)
     numbers = {"block": F.floor(offset / stride) + 1, "slot_no": offset % stride + 1}
     return rows.where(inside).withColumns({name: number.cast("int") for name, number in numbers.items()})

@@ -7,11 +7,12 @@ from deskmill.functions.columns import filled, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import contains_any, name_key
 from deskmill.functions.times import period_text
+from deskmill.operators.aggregates import latest_where
 from deskmill.operators.joins import lookup
 from deskmill.operators.quality import require_unique
 from deskmill.operators.ranking import keep_one
 from deskmill.plans.cases.events import tag_mentions
-from deskmill.plans.cases.records import HISTORY, STATUS_FIELD, has_ended, latest_cases, log_feed
+from deskmill.plans.cases.records import ENDED, HISTORY, STATUS_FIELD, has_ended, latest_cases, log_feed
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.workforce.seats import join_staff_by_name
 from deskmill.sources.landing import Landing
@@ -42,12 +43,11 @@ def _last_signed(tags: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def _status_setters(case_log: DataFrame) -> DataFrame:
-    """Per case and ending ``status``, the name of whoever last set it."""
+    """Per case, ``ended_by``: a map from each ending status to the name of whoever last set it."""
     endings = (F.col("field_name") == STATUS_FIELD) & has_ended("new_value") & filled("logged_at")
-    last = keep_one(
-        log_feed(case_log, HISTORY).where(endings), ["case_id", "new_value"], [F.desc("logged_at"), F.desc("author")]
-    )
-    return last.select("case_id", F.col("new_value").alias("status"), F.col("author").alias("ended_by"))
+    setters = (latest_where(F.col("new_value") == status, "logged_at", "author")["author"] for status in ENDED)
+    ended_by = F.map_from_arrays(F.lit(ENDED), F.array(*setters))
+    return log_feed(case_log, HISTORY).where(endings).groupBy("case_id").agg(ended_by.alias("ended_by"))
 
 
 def attribute_owner(
@@ -62,9 +62,9 @@ def attribute_owner(
     staff = staff.where(filled("employee_id"))
     managers = join_staff_by_name(customers_in(portfolio), staff, "owner_name", "employee_id", "manager")
     known = cases.join(_last_signed(tags, staff), "case_id", "left")
-    known = known.join(_status_setters(case_log), ["case_id", "status"], "left")
+    known = known.join(_status_setters(case_log), "case_id", "left")
     ended = has_ended()
-    actor_name = F.when(ended, F.col("ended_by")).otherwise(F.col("owner_name"))
+    actor_name = F.when(ended, F.try_element_at("ended_by", "status")).otherwise(F.col("owner_name"))
     unassigned_mail = F.when(~ended & (F.col("origin") == MAIL_ORIGIN), customer_id())
     known = join_staff_by_name(known, staff, actor_name, "employee_id", "actor")
     known = lookup(known, managers.select("customer_id", "manager"), {"customer_id": unassigned_mail})
@@ -80,8 +80,10 @@ def attribute_owner(
 def case_owner_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee who answers for each case; fails rather than return a case twice."""
     landing = Landing(spark, data_dir)
-    cases, case_log = latest_cases(landing.read("case_extracts")), landing.read("case_log")
-    staff, portfolio = landing.sheet("dotacion"), landing.read("portfolio_snapshots")
+    cases = latest_cases(landing.read("case_extracts"))
+    case_log = landing.read("case_log")
+    staff = landing.sheet("dotacion")
+    portfolio = landing.read("portfolio_snapshots")
     owners = materialize(attribute_owner(cases, case_log, tag_mentions(case_log), staff, portfolio))
     require_unique(owners, ["case_id"], "case_owner_attribution")
     return owners
@@ -96,7 +98,9 @@ def assign_reporting_view(cases: DataFrame, case_log: DataFrame, staff: DataFram
     )
     known = join_staff_by_name(cases.join(visits, "case_id", "left"), staff, "owner_name", "unit", "owner_unit")
     known = join_staff_by_name(known, staff, "created_by", "unit", "creator_unit")
-    subject, owner_unit, creator_unit = F.upper("subject"), F.col("owner_unit"), F.col("creator_unit")
+    subject = F.upper("subject")
+    owner_unit = F.col("owner_unit")
+    creator_unit = F.col("creator_unit")
     follow_up_unit = F.concat(F.lit("Seguimiento de encuestas "), F.coalesce(owner_unit, creator_unit, F.lit("Otros")))
     unit = recode(
         [

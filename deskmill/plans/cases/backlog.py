@@ -41,7 +41,8 @@ def daily_backlog(cases: DataFrame, first_day: date, last_day: date) -> DataFram
     )
     # Earlier changes are booked on the eve of the report and later ones on the day after it, so the
     # report's length bounds a line's list of days.
-    eve, morrow = F.lit(first_day - timedelta(days=1)), F.lit(last_day + timedelta(days=1))
+    eve = F.lit(first_day - timedelta(days=1))
+    morrow = F.lit(last_day + timedelta(days=1))
     booked = (
         spans.select("business_line", F.inline(changes))
         .groupBy("business_line", F.greatest(F.least("day", morrow), eve).alias("day"))

@@ -30,7 +30,8 @@ def _ingest_extracts(landing: Landing, warehouse: Warehouse, since: date | None,
 def _ingest_logs(landing: Landing, warehouse: Warehouse, since: date | None, as_of: datetime) -> Report:
     if not landing.has("case_log"):
         return skipped("case_log", "MISSING")
-    batches, cases = landing.read("case_log").where(within("loaded_at", since)), stored_cases(landing, warehouse)
+    batches = landing.read("case_log").where(within("loaded_at", since))
+    cases = stored_cases(landing, warehouse)
 
     def merge(feed: str) -> Report:
         if reason := reason_to_skip(log_feed(batches, feed), "loaded_at", as_of):
@@ -70,7 +71,8 @@ def run_case_day(landing: Landing, warehouse: Warehouse, *, as_of: datetime, sin
         "tracking": partial(_rebuild_tracking, landing, warehouse, as_of),
         "compliance": partial(_rebuild_compliance, landing, warehouse, as_of),
     }
-    journal, names = warehouse.journal("runs", "case_daily_run"), list(steps)
+    journal = warehouse.journal("runs", "case_daily_run")
+    names = list(steps)
 
     def recorded(name: str, step: Callable[[], Any]) -> Any:
         outcome = step()
@@ -88,6 +90,7 @@ def case_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full tracking table beside each case's SLA verdict, after one whole morning run."""
     warehouse = Warehouse.scratch(spark)
     run_case_day(Landing(spark, data_dir), warehouse, as_of=closing.AS_OF)
-    tracking, compliance = warehouse.table(TRACKING_TABLE).read(), warehouse.table(COMPLIANCE_TABLE).read()
+    tracking = warehouse.table(TRACKING_TABLE).read()
+    compliance = warehouse.table(COMPLIANCE_TABLE).read()
     verdicts = compliance.select("case_id", "sla_hours", "sla_mode", "due_at", "handling_minutes", "compliance")
     return tracking.join(verdicts, "case_id", "left")

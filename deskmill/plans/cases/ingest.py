@@ -85,12 +85,14 @@ def ingest_cases(
     if reason := reason_to_skip(landed, "extracted_at", as_of):
         return skipped("case_ingest", reason)
 
-    cases, staging = warehouse.table(CASES_TABLE, "period"), warehouse.table(STAGING_TABLE)
+    cases = warehouse.table(CASES_TABLE, "period")
+    staging = warehouse.table(STAGING_TABLE)
     current = within("extracted_at", cases.read(like=landed).agg(F.max("extracted_at")).first()[0])
     valid = filled("case_id", "opened_at")
     counts = tally(landed, out_of_date=~current, invalid=current & ~valid)
     if not validate_only:
-        portfolio, extracts = landing.read("portfolio_snapshots"), landed.where(current)
+        portfolio = landing.read("portfolio_snapshots")
+        extracts = landed.where(current)
         steps = {
             "quarantine": lambda: append_unseen(warehouse.table(QUARANTINE_TABLE), extracts.where(~valid), ["line_no"]),
             "stage": lambda: staging.replace(clean_cases(extracts.where(valid), portfolio)),
@@ -127,7 +129,8 @@ def merge_case_descriptions(
         F.min("extracted_at").alias("inserted_at"),
         F.max("extracted_at").alias("updated_at"),
     )
-    rows, table = latest.withColumn("period", period_of("inserted_at")), warehouse.table(DESCRIPTIONS_TABLE, "period")
+    rows = latest.withColumn("period", period_of("inserted_at"))
+    table = warehouse.table(DESCRIPTIONS_TABLE, "period")
     counts = upsert(table, rows, ["case_id"], insert_only=["inserted_at", "period"], version="updated_at")
     return report("case_description_upsert", **counts)
 

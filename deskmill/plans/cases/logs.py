@@ -1,22 +1,21 @@
 """Field changes, comments and mails of cases. Their exports overlap and their rows have no id."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.errors import QualityError
-from deskmill.functions.columns import filled
+from deskmill.functions.columns import ColumnLike, filled
 from deskmill.functions.text import match_key, single_line, trim_to_null
 from deskmill.functions.times import period_of, within
-from deskmill.operators.aggregates import tally
-from deskmill.operators.joins import flag_membership
-from deskmill.operators.loads import insert_new_events, purge_reloaded
+from deskmill.operators.joins import flag_membership, keep_members
+from deskmill.operators.loads import purge_reloaded, unseen_events
 from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, MAILS, log_feed
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Warehouse
 
 TABLES = {HISTORY: "case_history", COMMENTS: "case_comments", MAILS: "case_mails"}
@@ -35,30 +34,33 @@ def _cleaned(rows: DataFrame, feed: str) -> DataFrame:
     return cleaned.select("feed", "case_id", "logged_at", *values, "loaded_at", "period")
 
 
-def _event_key(feed: str) -> tuple[dict, dict]:
+def _event_key(feed: str) -> tuple[dict[str, ColumnLike], dict[str, ColumnLike]]:
     """What identifies a feed's event: parts that equal nothing when null, and parts where null equals null."""
     moment = {"case_id": "case_id", "logged_at": "logged_at"}
     if feed == HISTORY:
         values = {name: F.upper(name) for name in ("old_value", "new_value")}
         return {**moment, "field_name": F.upper("field_name")}, values
-    return ({**moment, "body": match_key("body")} if feed == COMMENTS else moment), {}
+    if feed == COMMENTS:
+        return {**moment, "body": match_key("body")}, {}
+    return moment, {}
 
 
-def merge_log_feed(case_log: DataFrame, known_cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
+def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
     """Add the new events of known cases to a feed's table, and count what became of the delivered rows."""
-    cleaned = _cleaned(log_feed(case_log, feed), feed)
-    delivered = materialize(flag_membership(cleaned, known_cases, ["case_id"], "known"))
-    counts = tally(delivered, known="known")
+    table = warehouse.table(TABLES[feed], "period")
+    delivered = _cleaned(log_feed(case_log, feed), feed)
     required, optional = _event_key(feed)
-    inserted = insert_new_events(
-        warehouse.table(TABLES[feed], "period"),
-        delivered.where("known").drop("known"),
-        {**required, **optional},
-        "loaded_at",
-        comparable=filled(*required),
-    ).count()
-    unknown = counts["rows"] - counts["known"]
-    return {"inserted": inserted, "already_present": counts["known"] - inserted, "unknown_case": unknown}
+
+    def insert() -> int:
+        unseen = unseen_events(table, delivered, required | optional, "loaded_at", comparable=filled(*required))
+        return table.append(keep_members(unseen, cases, ["case_id"])).count()
+
+    def count_by_known() -> Counter:
+        per_case = flag_membership(delivered.groupBy("case_id").count(), cases, ["case_id"], "known")
+        return Counter(dict(per_case.groupBy("known").sum("count").collect()))
+
+    inserted, known = together(warehouse.spark, insert, count_by_known)
+    return {"inserted": inserted, "already_present": known[True] - inserted, "unknown_case": known[False]}
 
 
 def merge_case_history(
@@ -81,7 +83,8 @@ def merge_case_messages(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Insert the new comments and mails, each into their table, from the batches delivered in a range of days."""
-    batches, cases = landing.read("case_log").where(within("loaded_at", since, before)), landing.read("case_extracts")
+    batches = landing.read("case_log").where(within("loaded_at", since, before))
+    cases = landing.read("case_extracts")
     comments, mails = together(
         landing.spark,
         lambda: merge_log_feed(batches, cases, warehouse, COMMENTS),
@@ -103,20 +106,24 @@ def purge_reloaded_comments(warehouse: Warehouse, *, dry_run: bool = False) -> R
 
     Only months that hold such copies are rewritten, and only if no row has gone astray.
     """
-    table, backup = warehouse.table(TABLES[COMMENTS], "period"), warehouse.table(BACKUP_TABLE)
+    table = warehouse.table(TABLES[COMMENTS], "period")
+    backup = warehouse.table(BACKUP_TABLE)
     key, _ = _event_key(COMMENTS)
     _, reloaded = purge_reloaded(table.read(), key, "loaded_at")
     if dry_run:
         return report("comment_reload_purge", would_remove=reloaded.count())
 
-    removed, source = backup.stage(reloaded), {"comments_version": table.version()}
+    removed = backup.stage(reloaded)
+    source = {"comments_version": table.version()}
     # A purge that stopped after its backup has already saved these rows.
     if backup.marks() != source:
         backup.publish(removed, lambda partition: False, source)
     months = table.partitions_of(removed.read())
     affected = table.read(only=months)
     kept = table.stage(purge_reloaded(affected, key, "loaded_at")[0])
-    before, after, backed_up = affected.count(), kept.count(), removed.count()
+    before = affected.count()
+    after = kept.count()
+    backed_up = removed.count()
     if after + backed_up != before:
         raise QualityError(f"of {before} comments, {after} were kept and {backed_up} backed up")
     table.publish(kept, lambda month: month in months)

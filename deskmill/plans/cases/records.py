@@ -13,7 +13,9 @@ from deskmill.running import log
 from deskmill.sources.scratch import materialize
 
 # The three feeds of the case log.
-HISTORY, COMMENTS, MAILS = "historial", "comentario", "correo"
+HISTORY = "historial"
+COMMENTS = "comentario"
+MAILS = "correo"
 STATUS_FIELD = "Estado"
 
 # The general status that each ending status is reported under; every other status is in progress.
@@ -22,6 +24,7 @@ ENDINGS = {
     "Cancelado": ("Cancelado", "Canceled"),
     "Rechazado": ("Rechazado",),
 }
+ENDED = [status for statuses in ENDINGS.values() for status in statuses]
 IN_PROGRESS = "En proceso"
 # With these statuses, a case that has no end time ended when it was last modified.
 ENDED_WHEN_MODIFIED = ("Cancelado", "Cerrado", "Resuelto")
@@ -42,7 +45,7 @@ def log_feed(case_log: DataFrame, feed: str) -> DataFrame:
 
 
 def has_ended(status: ColumnLike = "status") -> Column:
-    return holds(as_column(status).isin([name for names in ENDINGS.values() for name in names]))
+    return holds(as_column(status).isin(ENDED))
 
 
 def general_status() -> Column:

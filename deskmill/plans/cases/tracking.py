@@ -31,8 +31,22 @@ OWNERS_TABLE = "case_owners"
 UNITS_TABLE = "case_units"
 
 CASE_COLUMNS = (
-    "case_id", "parent_case_id", "case_type", "origin", "business_line", "reason", "subject", "status",
-    "opened_at", "resolved_at", "closed_at", "modified_at", "owner_name", "created_by", "tax_id", "customer_name",
+    "case_id",
+    "parent_case_id",
+    "case_type",
+    "origin",
+    "business_line",
+    "reason",
+    "subject",
+    "status",
+    "opened_at",
+    "resolved_at",
+    "closed_at",
+    "modified_at",
+    "owner_name",
+    "created_by",
+    "tax_id",
+    "customer_name",
 )
 # Staff are expected to comment again within this many working days.
 FOLLOW_UP_DAYS = 2
@@ -89,7 +103,8 @@ def _store_inputs(sources: CaseSources, warehouse: Warehouse) -> None:
 
 
 def _store_attribution(sources: CaseSources, warehouse: Warehouse) -> None:
-    cases, tags = warehouse.table(CURRENT_TABLE).read(), warehouse.table(TAGS_TABLE).read()
+    cases = warehouse.table(CURRENT_TABLE).read()
+    tags = warehouse.table(TAGS_TABLE).read()
     attributions = {
         OWNERS_TABLE: attribute_owner(cases, sources.case_log, tags, sources.staff, sources.portfolio),
         UNITS_TABLE: assign_reporting_view(cases, sources.case_log, sources.staff),

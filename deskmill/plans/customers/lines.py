@@ -35,7 +35,8 @@ def _newest_deliveries(warehouse: Warehouse) -> DataFrame:
 
 
 def _publish_current_lines(warehouse: Warehouse) -> None:
-    history, newest = warehouse.table(HISTORY_TABLE, "month"), _newest_deliveries(warehouse)
+    history = warehouse.table(HISTORY_TABLE, "month")
+    newest = _newest_deliveries(warehouse)
     months = history.read(only=history.partitions_of(newest))
     lines = keep_members(months.where(F.col("kind").isin(*CURRENT_TABLES)), newest, ["kind", "loaded_on"])
     drafts = warehouse.route_rows(lines.drop("month"), map_values("kind", CURRENT_TABLES), CURRENT_TABLES.values())

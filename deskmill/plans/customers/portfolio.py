@@ -86,7 +86,8 @@ def check_portfolio(portfolio: DataFrame, seat_days: DataFrame) -> DataFrame:
 def publish_current_portfolio(landing: Landing, warehouse: Warehouse, *, strict: bool = False) -> Report:
     """Replace the current portfolio with its sound rows and quarantine the rest; ``strict`` stops on any problem."""
     checked = check_portfolio(landing.read("portfolio_snapshots"), landing.read("seat_days"))
-    current, quarantine = warehouse.table(CURRENT_TABLE), warehouse.table(QUARANTINE_TABLE)
+    current = warehouse.table(CURRENT_TABLE)
+    quarantine = warehouse.table(QUARANTINE_TABLE)
     route = F.when(F.isnull("problem"), CURRENT_TABLE).otherwise(QUARANTINE_TABLE)
     drafts = warehouse.route_rows(checked, route, [CURRENT_TABLE, QUARANTINE_TABLE])
     problems = drafts[quarantine].read()
@@ -102,7 +103,8 @@ def portfolio_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the newest portfolio with its staff: published, or quarantined with its problem."""
     warehouse = Warehouse.scratch(spark)
     publish_current_portfolio(Landing(spark, data_dir), warehouse)
-    published, quarantined = warehouse.table(CURRENT_TABLE).read(), warehouse.table(QUARANTINE_TABLE).read()
+    published = warehouse.table(CURRENT_TABLE).read()
+    quarantined = warehouse.table(QUARANTINE_TABLE).read()
     rows = published.unionByName(quarantined, allowMissingColumns=True)
     return rows.select("line_no", "customer_id", "sub_segment", *ROLES, "owner_employee_id", "problem")
 
@@ -158,7 +160,8 @@ def compare_portfolio_snapshots(landing: Landing, warehouse: Warehouse) -> Repor
     base, new = together(landing.spark, lambda: store("base", dates[1:]), lambda: store("new", dates[:1]))
     differences = warehouse.table(PARITY_TABLE).replace(diff_by_key(base, new, ["customer_id"], PARITY_TOLERANCES))
     subject = F.when(F.col("kind") == "CHANGED", F.col("column_name")).otherwise(F.col("kind"))
-    counts, base_rows = dict(differences.read().groupBy(subject).count().collect()), base.count()
+    counts = dict(differences.read().groupBy(subject).count().collect())
+    base_rows = base.count()
     return report(
         "snapshot_parity",
         base_rows=base_rows,

@@ -51,7 +51,8 @@ def load_mail_bronze(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Replace the bronze messages sent in a window of UTC days, and account for the landed rows left out."""
-    mail_log, table = landing.read("mail_log"), warehouse.table(BRONZE_TABLE, "period")
+    mail_log = landing.read("mail_log")
+    table = warehouse.table(BRONZE_TABLE, "period")
     written, landed, distinct = together(
         landing.spark,
         lambda: replace_range(table, bronze_messages(mail_log), "sent_utc", since, before).count(),

@@ -45,7 +45,8 @@ def backfill_case_numbers(landing: Landing, warehouse: Warehouse, *, table: str)
 def mail_case_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's case numbers as stored before the closing month, and after refreshing them."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    mails, table = landing.read("mail_log"), warehouse.table("mail_cases", "period")
+    mails = landing.read("mail_log")
+    table = warehouse.table("mail_cases", "period")
     dated = mails.select("line_no", "conversation_id", period_of(sent_time()).alias("period"))
     earlier_extracts = landing.read("case_extracts").where(within("extracted_at", before=closing.CLOSING_FROM))
     linked = with_case_numbers(dated, earlier_extracts)

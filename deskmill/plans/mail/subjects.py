@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmill.operators.classification import TextRule, classify_text
 from deskmill.sources.landing import Landing
 
-INBOUND, OUTBOUND = "Entrada", "Salida"
+INBOUND = "Entrada"
+OUTBOUND = "Salida"
 BOUNCE = "REBOTE"
 
 # What mail servers put in the subject of a bounce.

@@ -88,7 +88,8 @@ def match_weekly_schedule(runs: DataFrame, schedules: DataFrame) -> DataFrame:
     timed = lookup(runs, placed, ["dataset_id"], how="inner")
     local = with_required(timed, started=whole_seconds(localize("start_utc", F.col("zone"))))
     fitting = F.filter(F.transform("minutes", delay_after), fits)
-    matched, delay = with_required(local, delay=F.array_min(F.transform(fitting, by_nearness))["delay"]), F.col("delay")
+    matched = with_required(local, delay=F.array_min(F.transform(fitting, by_nearness))["delay"])
+    delay = F.col("delay")
     return matched.select(
         *runs.columns,
         (slot_weekday(delay) + 1).cast("int").alias("slot_weekday"),

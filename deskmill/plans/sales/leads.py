@@ -59,7 +59,8 @@ def sales_leads_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead as stored: in the leads table, or among the rejects with the column that is too long."""
     warehouse = Warehouse.scratch(spark)
     load_sales_leads(Landing(spark, data_dir), warehouse)
-    accepted, rejected = warehouse.table(LEADS_TABLE).read(), warehouse.table(REJECTS_TABLE).read()
+    accepted = warehouse.table(LEADS_TABLE).read()
+    rejected = warehouse.table(REJECTS_TABLE).read()
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -92,7 +93,8 @@ def credit_orders(leads: DataFrame, orders: DataFrame, credit_days: int) -> Data
 
 def load_lead_conversion(landing: Landing, warehouse: Warehouse, *, credit_days: int = 90) -> Report:
     """Replace the funnel from leads to completed orders, per agent and month of the lead."""
-    leads, (orders, _) = read_leads(landing).where(F.isnull("rejected_for")), read_orders(landing)
+    leads = read_leads(landing).where(F.isnull("rejected_for"))
+    orders, _ = read_orders(landing)
     months = credit_orders(leads, orders, credit_days).groupBy("employee_id", period_of("day").alias("period"))
     converted = F.count_if(F.col("orders") > 0)
     funnel = months.agg(

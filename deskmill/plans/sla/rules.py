@@ -10,7 +10,8 @@ from deskmill.plans.cases.records import latest_cases
 from deskmill.sources.landing import Landing
 
 RULE_KEYS = ("business_line", "reason", "topic", "subtopic")
-WORKING_TIME, CALENDAR_TIME = "Laboral", "Calendario"
+WORKING_TIME = "Laboral"
+CALENDAR_TIME = "Calendario"
 IN_HOURS = "Horas"
 CURRENT_RULE = "Vigente"
 WORKING_DAY_HOURS = 9

@@ -48,7 +48,8 @@ def with_agent_tenure(answers: DataFrame, staff: DataFrame) -> DataFrame:
         parse_iso_date("joined").alias("joined_on"),
         (F.upper("unit") != F.upper("previous_unit")).alias("changed_unit"),
     ).where(filled("period"))
-    seat, agent = {"seat_id": answered_seat()}, ("employee_id", "joined_on", "changed_unit")
+    seat = {"seat_id": answered_seat()}
+    agent = ("employee_id", "joined_on", "changed_unit")
     matched = join_exact_or_latest(answers, listed, seat, period_of("event_at"), [F.desc("line_no")], *agent)
     days = F.datediff("event_at", "joined_on")
     tenure = {"tenure_days": days, "tenure_band": tenure_band(days, F.col("changed_unit"))}
@@ -71,7 +72,8 @@ def survey_previous_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = answers.where(on_web & recommendation_score().isNotNull())
     last_of_day = keep_one(scored, ["customer_id", "day"], [F.desc("answered_at"), F.desc("survey_id")])
     earlier = (F.col(name).alias(f"web_{name}") for name in ("day", "survey_id", "answered_at", "nps"))
-    web_scores, others = last_of_day.select("customer_id", *earlier), answers.where(~on_web)
+    web_scores = last_of_day.select("customer_id", *earlier)
+    others = answers.where(~on_web)
     first_day = F.add_months(F.trunc("day", "month"), -EARLIER_MONTHS)
     matched = join_latest_between(others, web_scores, ["customer_id"], first_day, F.col("day"), "web_day")
     return matched.select("survey_id", "web_survey_id", "web_answered_at", "web_nps")

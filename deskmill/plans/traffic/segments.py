@@ -41,6 +41,7 @@ def with_segments(traffic: DataFrame, tax_id: Column, portfolio: DataFrame, cont
 def traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's portfolio segment on its day, its queue segment and its authorised-caller flag."""
     landing = Landing(spark, data_dir)
-    portfolio, contacts = landing.read("portfolio_snapshots"), landing.sheet("contactos")
+    portfolio = landing.read("portfolio_snapshots")
+    contacts = landing.sheet("contactos")
     labelled = with_segments(landing.read("traffic"), F.col("tax_id"), portfolio, contacts)
     return labelled.select("line_no", "segment", "queue_segment", "authorised")

@@ -18,14 +18,23 @@ DAILY_TABLE = "agent_attendance"
 INTERVAL_TABLE = "agent_interval_hours"
 
 PRODUCTIVE_STATES = (
-    "t_talk", "t_hold", "t_acw", "t_waiting", "t_outbound", "t_consult", "t_training", "t_admin", "t_feedback",
+    "t_talk",
+    "t_hold",
+    "t_acw",
+    "t_waiting",
+    "t_outbound",
+    "t_consult",
+    "t_training",
+    "t_admin",
+    "t_feedback",
 )
 MOST_PRODUCTIVE_HOURS = 8.6
 # From this many planned hours on, one of them is a meal break.
 HOURS_WITH_BREAK = 8
 # The unit whose every hour counts as opening hours.
 ALWAYS_OPEN_UNIT = "USUARIOS"
-IN_HOURS, OUT_OF_HOURS = "DH", "FH"
+IN_HOURS = "DH"
+OUT_OF_HOURS = "FH"
 
 
 def _always_open() -> Column:
@@ -38,7 +47,8 @@ def scheduled_hours() -> Column:
     def planned_between(first: int, last: int) -> Column:
         return clamp(clamp("shift_to", first, last) - clamp("shift_from", first, last), 0, 24)
 
-    whole_day, opening = planned_between(0, 24), planned_between(OPENING_HOUR, CLOSING_HOUR)
+    whole_day = planned_between(0, 24)
+    opening = planned_between(OPENING_HOUR, CLOSING_HOUR)
     hours = F.when(_always_open(), whole_day).when(F.col("band") == IN_HOURS, opening).otherwise(whole_day - opening)
     return hours - (hours >= HOURS_WITH_BREAK).cast("int")
 
@@ -58,7 +68,8 @@ def interval_hours(intervals: DataFrame, seat_days: DataFrame) -> DataFrame:
     seat_columns = ("employee_id", "platform", "shift_from", "shift_to")
     seated = join_seat_snapshot(firsts, seat_days, "seat_id", "work_date", *seat_columns)
     band = F.when(_always_open() | in_opening_hours(F.floor(F.col("minute") / 60)), IN_HOURS).otherwise(OUT_OF_HOURS)
-    login, productive = seconds_in("t_login"), seconds_in(*PRODUCTIVE_STATES)
+    login = seconds_in("t_login")
+    productive = seconds_in(*PRODUCTIVE_STATES)
     return seated.select(
         "work_date",
         clock_label(F.col("minute")).alias("slot"),

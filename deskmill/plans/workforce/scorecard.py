@@ -19,7 +19,8 @@ EMPLOYEE_ID_LENGTH = 8
 
 def _seat_activity(traffic: DataFrame, answers: DataFrame) -> DataFrame:
     """Sums of contacts and of survey answers per seat and day."""
-    talk, score = F.when(F.col("t_talk") >= 0, F.col("t_talk")), five_point_score("r_agent")
+    talk = F.when(F.col("t_talk") >= 0, F.col("t_talk"))
+    score = five_point_score("r_agent")
     contacts = (
         traffic.where(is_answered())
         .groupBy(seat_of_login().alias("seat_id"), date_of("agent_start_at").alias("day"))

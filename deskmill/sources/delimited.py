@@ -7,7 +7,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,7 +25,9 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-UTF_8, WINDOWS_1252, LATIN_1 = "utf-8", "windows-1252", "iso-8859-1"
+UTF_8 = "utf-8"
+WINDOWS_1252 = "windows-1252"
+LATIN_1 = "iso-8859-1"
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A file with line breaks inside quotes cannot be split, so exports are cut into files of this many rows.
@@ -55,6 +57,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _decoded(is_utf8: Column) -> Column:
+    """``line`` as it was read, or else its bytes read as Windows-1252."""
+    return F.when(is_utf8, F.col("line")).otherwise(latin1_to_windows(F.decode(F.col("line").cast("binary"), LATIN_1)))
+
+
 def _literal_path(uri: str) -> str:
     """A file's address as readers take it: not percent-encoded, and with wildcard characters escaped."""
     return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in unquote(uri))
@@ -114,7 +121,8 @@ def read_delimited(
     text. Only one header per file leaves the executors.
     """
     lines = _lines(spark, folder)
-    first_line, is_utf8 = F.min_by("line", "position").cast("binary"), F.bool_and(F.is_valid_utf8("line"))
+    first_line = F.min_by("line", "position").cast("binary")
+    is_utf8 = F.bool_and(F.is_valid_utf8("line"))
     files = lines.groupBy("file_path").agg(first_line, is_utf8).collect()
     skipped = _empty_files(lines, [file.file_path for file in files])
     layouts = defaultdict(list)
@@ -140,7 +148,7 @@ def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separat
     """
     header, width = separator.join(schema.names), len(schema)
     fields = F.split("line", rf"\Q{separator}\E", width)
-    lines = _lines(spark, folder).where(F.col("line") != "")
+    lines = _lines(spark, folder).where(F.col("line") != "").withColumn("line", _decoded(F.is_valid_utf8("line")))
     problem = F.when(F.min_by("line", "position") != header, "wrong header").when(
         F.min(F.size(fields)) < width, "short row"
     )
@@ -163,11 +171,11 @@ def read_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _lines(spark, folder).drop("position")
     verdicts = materialize(lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("line")).alias("is_utf8")))
-    is_utf8, as_windows = F.col("is_utf8"), latin1_to_windows(F.decode(F.col("line").cast("binary"), LATIN_1))
+    is_utf8 = F.col("is_utf8")
     return lookup(lines, verdicts, ["file_path"]).select(
         "file_path",
         F.when(is_utf8, UTF_8).otherwise(WINDOWS_1252).alias("encoding"),
-        F.when(is_utf8, F.col("line")).otherwise(as_windows).alias("line"),
+        _decoded(is_utf8).alias("line"),
     )
 
 

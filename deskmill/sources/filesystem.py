@@ -46,7 +46,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
     if system.exists(new_location) or not system.rename(location, new_location):
         raise FileExistsError(new_path)
 

@@ -62,9 +62,7 @@ FEEDS = {
 
 # The cells of each sheet in order. Positions count, whatever a file's header says.
 SHEET_LAYOUTS = {
-    "ventas": (
-        "order_no", "entered", "enabled", "tax_id", "status", "units", "employee_id", "supervisor", "service",
-    ),
+    "ventas": ("order_no", "entered", "enabled", "tax_id", "status", "units", "employee_id", "supervisor", "service"),
     "senales": ("entered", "employee_id", "tax_id", "customer", "service", "remark"),
     "correcciones": ("wrong", "right"),
     "notas_credito": ("tax_id", "customer", "folio", "issued", "net", "vat", "total", "agent"),

@@ -12,7 +12,9 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-TEXT, NUMBER, DATE = "text", "number", "date"
+TEXT = "text"
+NUMBER = "number"
+DATE = "date"
 # The numbers that the file format reserves for formats with a date.
 BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
 

@@ -20,7 +20,7 @@ def drain(
     writer = stream.writeStream.outputMode(mode).foreachBatch(merge).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
     query.awaitTermination()
-    return report(name, input_rows=sum(progress.numInputRows for progress in query.recentProgress))
+    return report(name, last_batch=query.lastProgress.batchId if query.lastProgress else None)
 
 
 def has_applied(table: Table, number: int) -> bool:
@@ -35,5 +35,6 @@ def batch_mark(number: int) -> dict[str, int]:
 def near(batch: DataFrame, time: str, margin_seconds: int = 0) -> Column:
     """A filter, pruning by ``period`` too, for the stored rows within a margin of the times that a batch spans."""
     earliest, latest = batch.agg(F.min(time), F.max(time)).first()
-    first, last = plus_seconds(literal(earliest), -margin_seconds), plus_seconds(literal(latest), margin_seconds)
+    first = plus_seconds(literal(earliest), -margin_seconds)
+    last = plus_seconds(literal(latest), margin_seconds)
     return F.col("period").between(period_of(first), period_of(last)) & F.col(time).between(first, last)

@@ -47,7 +47,8 @@ def pair_answers(answers: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Append each pair in the batch that brings its later half."""
-    sides, pairs = warehouse.table(SEEN_TABLE, "period"), warehouse.table(PAIRS_TABLE)
+    sides = warehouse.table(SEEN_TABLE, "period")
+    pairs = warehouse.table(PAIRS_TABLE)
     if has_applied(sides, number):
         return
     draft = sides.stage(batch)

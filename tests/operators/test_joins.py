@@ -26,7 +26,8 @@ def test_the_first_of_repeated_keys_wins_and_null_matches_nothing():
 
 
 def test_a_null_among_the_members_hides_no_row():
-    events, members = frame("key int", (1,), (2,), (None,)), frame("key int", (1,), (1,), (None,))
+    events = frame("key int", (1,), (2,), (None,))
+    members = frame("key int", (1,), (1,), (None,))
     assert column(drop_members(events, members, ["key"]), "key") == [2, None]
     assert column(keep_members(events, members, ["key"], null_safe=True), "key") == [1, None]
     assert rows(flag_membership(events, members, ["key"], "member")) == [(1, True), (2, False), (None, False)]
@@ -51,7 +52,8 @@ def test_both_bounds_of_a_version_count():
 
 def test_as_of_join_equals_a_search_through_all_snapshots():
     dice = random.Random(3)
-    keys, days = ["a", "b", "c", None], [None, *(on("2026-01-01") + timedelta(days=n) for n in range(20))]
+    keys = ["a", "b", "c", None]
+    days = [None, *(on("2026-01-01") + timedelta(days=n) for n in range(20))]
     snapshots = {(dice.choice(keys), dice.choice(days)): dice.choice([None, 1, 2]) for _ in range(15)}
     events = [(number, dice.choice(keys), dice.choice(days)) for number in range(200)]
 

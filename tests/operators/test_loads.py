@@ -1,16 +1,16 @@
 """Each way of loading replaces what it should, and leaves the files of everything else alone."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import period_of
 from deskmill.operators.loads import (
-    insert_new_events,
     refresh_late_attribute,
     replace_by_key,
     replace_from,
     replace_present_periods,
     replace_range,
+    unseen_events,
     upsert,
 )
 from deskmill.sources.warehouse import Table
@@ -81,7 +81,7 @@ def test_new_events_keep_copies_within_a_batch_and_load_no_batch_twice(warehouse
     events = warehouse.table("events")
 
     def insert(*batch):
-        insert_new_events(events, frame("key string, batch int", *batch), ["key"], "batch", F.isnotnull("key"))
+        events.append(unseen_events(events, frame("key string, batch int", *batch), ["key"], "batch", filled("key")))
 
     insert(("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 2))
     insert((None, 2), ("a", 3), ("b", 3), (None, 3), ("a", 0))
@@ -89,7 +89,8 @@ def test_new_events_keep_copies_within_a_batch_and_load_no_batch_twice(warehouse
 
 
 def test_a_late_attribute_rewrites_only_the_months_that_differ(table):
-    january, mapping = files_of(table, 202601), frame("id int, value string", (1, "old"), (2, "new"))
+    january = files_of(table, 202601)
+    mapping = frame("id int, value string", (1, "old"), (2, "new"))
     assert [refresh_late_attribute(table, mapping, ["id"], "value") for _ in range(2)] == [2, 0]
     assert rows(table.read(), "id", "value") == [(1, "old"), (2, "new"), (3, None)]
     assert files_of(table, 202601) == january

@@ -50,13 +50,16 @@ def test_cases_are_repaired_quarantined_restarted_and_never_turned_back(land, wa
     assert column(warehouse.table("case_quarantine").read(), "line_no") == [2]
 
 
-def test_history_counts_and_a_repeat_inserts_nothing(land, warehouse):
+def test_a_repeated_merge_inserts_only_the_changes_of_cases_that_have_since_arrived(land, warehouse):
     change = {"feed": "historial", "field_name": "Estado"}
-    undated, unknown = comment(None, **change, logged_at=None), comment(None, **change, case_id=2)
+    undated = comment(None, **change, logged_at=None)
+    unknown = comment(None, **change, case_id=2)
     log = [comment(None, "2026-06-30", **change), comment(None, **change), undated, unknown]
     landing = land(case_log=log, case_extracts=[extract(1)])
     assert merge_case_history(landing, warehouse) == {"inserted": 2, "already_present": 1, "unknown_case": 1}
     assert merge_case_history(landing, warehouse) == {"inserted": 0, "already_present": 3, "unknown_case": 1}
+    case_arrived = land(case_log=log, case_extracts=[extract(1), extract(2)])
+    assert merge_case_history(case_arrived, warehouse) == {"inserted": 1, "already_present": 3, "unknown_case": 0}
 
 
 def test_descriptions_count_their_changes(land, warehouse):
@@ -68,7 +71,8 @@ def test_descriptions_count_their_changes(land, warehouse):
 
 def test_a_purge_backs_up_first_and_once(land, warehouse, stop_at):
     copies = [comment("hola", "2026-06-27"), comment("hola", "2026-06-27"), comment("HOLA ")]
-    comments, backup = warehouse.table("case_comments", "period"), warehouse.table("case_comments_backup")
+    comments = warehouse.table("case_comments", "period")
+    backup = warehouse.table("case_comments_backup")
     comments.replace(land(case_log=copies).read("case_log").withColumn("period", F.lit(202606)))
     assert purge_reloaded_comments(warehouse, dry_run=True) == {"would_remove": 1}
     assert not backup.exists()

@@ -96,5 +96,6 @@ def test_talk_percentiles_are_within_half_a_per_cent_of_their_rank(spark, damage
     for found, (*key, talks) in zip(rows(handling_percentiles_approx(spark, damaged_dir)), exact, strict=True):
         assert found[:4] == (*key, len(talks))
         for fraction, estimate in zip((0.5, 0.9, 0.99), found[4:], strict=True):
-            lowest, highest = math.floor((fraction - 0.005) * len(talks)), math.ceil((fraction + 0.005) * len(talks))
+            lowest = math.floor((fraction - 0.005) * len(talks))
+            highest = math.ceil((fraction + 0.005) * len(talks))
             assert estimate in talks[max(lowest - 1, 0) : highest]

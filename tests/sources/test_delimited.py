@@ -33,12 +33,12 @@ def test_empty_fields_can_stay_empty(spark, tmp_path):
 
 
 def test_an_unquoted_report_is_taken_whole_or_not_at_all(spark, tmp_path):
-    (tmp_path / "good.txt").write_text('id;text\r\n1;a;"b\r\n' + "2;\r\n" * 500)
+    (tmp_path / "good.txt").write_text('id;text\r\n1;ñ;"b\r\n' + "2;\r\n" * 500, encoding="cp1252")
     (tmp_path / "short.txt").write_text("id;text\r\n3;a\r\n4\r\n")
     (tmp_path / "other.txt").write_text("text;id\r\na;5\r\n")
     with settings(spark_sql_files_maxPartitionBytes="256"):
         scan = read_flat_file(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
-        assert rows(scan.rows, "id", "text") == [(1, 'a;"b'), *[(2, None)] * 500]
+        assert rows(scan.rows, "id", "text") == [(1, 'ñ;"b'), *[(2, None)] * 500]
     assert _names(scan.skipped) == {"short.txt": "short row", "other.txt": "wrong header"}
 
 
@@ -54,7 +54,8 @@ def test_one_bad_byte_decides_the_encoding_of_its_whole_file(spark, tmp_path):
 def test_an_export_reads_back_unchanged(spark, tmp_path, encoding):
     texts = ["a\nb", "a\r\nb", "a\rb", "x\r", " ñ€ ", '"', 'a\\";b', "NULL", "#1", None]
     records = [(text, n, at("2026-01-01 10:00:00.000001"), text) for n, text in enumerate(texts)]
-    original, folder = frame("first string, id int, at timestamp_ntz, last string", *records), tmp_path / "export"
+    original = frame("first string, id int, at timestamp_ntz, last string", *records)
+    folder = tmp_path / "export"
     write_delimited(original.coalesce(1), str(folder), encoding=encoding)
     content = next(folder.glob("*.csv")).read_bytes()
     assert content.startswith(b"first;id;at;last\r\n") and "ñ€".encode(encoding) in content

@@ -17,7 +17,8 @@ from tests.support.frames import rows
     [("traffic", "csv"), ("case_extracts", "csv"), ("agent_intervals", "txt"), ("refresh_extracts", "json")],
 )
 def test_a_feed_reads_the_same_from_text_files(spark, sample_dir, tmp_path, feed, kind):
-    original, folder = Landing(spark, sample_dir).read(feed), str(tmp_path / f"{feed}.{kind}")
+    original = Landing(spark, sample_dir).read(feed)
+    folder = str(tmp_path / f"{feed}.{kind}")
     if kind == "json":
         original.write.json(folder)
     else:

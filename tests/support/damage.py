@@ -12,15 +12,68 @@ from deskmill.sources.schemas import FEEDS
 
 # The columns that place a row in its delivery, which the feeds always fill.
 UNTOUCHED = {
-    "line_no", "extract_no", "extracted_at", "loaded_at", "loaded_on", "snapshot_date", "workspace_id", "dataset_id",
-    "feed", "kind", "channel", "file_name", "sheet", "row_no",
+    "line_no",
+    "extract_no",
+    "extracted_at",
+    "loaded_at",
+    "loaded_on",
+    "snapshot_date",
+    "workspace_id",
+    "dataset_id",
+    "feed",
+    "kind",
+    "channel",
+    "file_name",
+    "sheet",
+    "row_no",
 }
 ODD_TEXTS = (
-    "", " ", "  ", ".0", "-", "0", "NULL", "nan", "None", "NA", "K", "true", "-1", "2.5", "-3.5", "32767.5", "1e3",
-    "99999999999999999999", "202613", "31/2/2026", "1/2/2026", "2026-02-30", "2026-02-28 00:00:00", "24:00", "7:05",
-    "46100.999999", "00000", "30-12-1899 8:00", "1-2-2026 12:05 a. m.", "1-2-2026 13:05 pm", "05-mar-26", "05-XYZ-26",
-    "2026-03-31T23:59:59.9999999-03:00", "2026-02-30T10:00:00Z", 'a;b,"c"\\', "one\ntwo", "one\r\ntwo\r", "\ttab",
-    "ñ😀€", "[[7] [P012] [", "{:}", ":{1:", "<><3a><2b>", "FOLIO NC [1][2] a_b,folio_x", "**", "56912345678",
+    "",
+    " ",
+    "  ",
+    ".0",
+    "-",
+    "0",
+    "NULL",
+    "nan",
+    "None",
+    "NA",
+    "K",
+    "true",
+    "-1",
+    "2.5",
+    "-3.5",
+    "32767.5",
+    "1e3",
+    "99999999999999999999",
+    "202613",
+    "31/2/2026",
+    "1/2/2026",
+    "2026-02-30",
+    "2026-02-28 00:00:00",
+    "24:00",
+    "7:05",
+    "46100.999999",
+    "00000",
+    "30-12-1899 8:00",
+    "1-2-2026 12:05 a. m.",
+    "1-2-2026 13:05 pm",
+    "05-mar-26",
+    "05-XYZ-26",
+    "2026-03-31T23:59:59.9999999-03:00",
+    "2026-02-30T10:00:00Z",
+    'a;b,"c"\\',
+    "one\ntwo",
+    "one\r\ntwo\r",
+    "\ttab",
+    "ñ😀€",
+    "[[7] [P012] [",
+    "{:}",
+    ":{1:",
+    "<><3a><2b>",
+    "FOLIO NC [1][2] a_b,folio_x",
+    "**",
+    "56912345678",
 )
 ODD_CLOCKS = ((0, 0, 0), (8, 29, 59), (8, 30, 0), (9, 0, 0), (10, 30, 59), (17, 59, 59), (18, 0, 0), (23, 59, 59))
 
