@@ -5,7 +5,7 @@ would pass them through the session's zone and shift times that fall into a dayl
 so everything here works on intervals and gives the same answer in any session.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -20,8 +20,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# Public holidays that come every year, as (month, day).
-YEARLY_HOLIDAYS = ((1, 1), (5, 1), (5, 21))
 OPENING_HOUR = 9
 CLOSING_HOUR = 18
 
@@ -135,21 +133,15 @@ def is_weekend(day: ColumnLike) -> Column:
     return F.weekday(day) >= 5
 
 
-def is_yearly_holiday(day: ColumnLike, holidays: Iterable[tuple[int, int]] = YEARLY_HOLIDAYS) -> Column:
-    return (F.month(day) * 100 + F.dayofmonth(day)).isin([month * 100 + number for month, number in holidays])
-
-
 def in_opening_hours(hour: Column) -> Column:
     return (hour >= OPENING_HOUR) & (hour < CLOSING_HOUR)
 
 
-def classify_opening_hours(
-    day: ColumnLike, hour: Column, holidays: Iterable[tuple[int, int]] = YEARLY_HOLIDAYS
-) -> Column:
+def classify_opening_hours(day: ColumnLike, hour: Column, is_holiday: Callable[[ColumnLike], Column]) -> Column:
     """Label an hour of a day as in hours, out of hours or weekend; a holiday is out of hours."""
     return recode(
         [
-            (is_yearly_holiday(day, holidays), "Horario Inhábil"),
+            (is_holiday(day), "Horario Inhábil"),
             (is_weekend(day), "Fin de semana"),
             (in_opening_hours(hour), "Horario Hábil"),
             (hour.isNotNull(), "Horario Inhábil"),

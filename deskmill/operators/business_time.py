@@ -18,7 +18,6 @@ from deskmill.functions.times import (
     HOUR,
     MINUTE,
     OPENING_HOUR,
-    YEARLY_HOLIDAYS,
     date_of,
     is_weekend,
     minute_of_day,
@@ -28,6 +27,9 @@ from deskmill.functions.times import (
 
 DAY_MINUTES = 24 * 60
 
+# Public holidays that come every year, as (month, day).
+YEARLY_HOLIDAYS = ((1, 1), (5, 1), (5, 21))
+
 
 @dataclass(frozen=True)
 class WorkingCalendar:
@@ -48,30 +50,40 @@ class WorkingCalendar:
     def covers(self, time: ColumnLike) -> Column:
         return holds(F.year(time).between(self.first_year, self.last_year))
 
+    def is_holiday(self, day: ColumnLike) -> Column:
+        month_and_day = F.month(day) * 100 + F.dayofmonth(day)
+        yearly = month_and_day.isin([month * 100 + number for month, number in self.yearly_holidays])
+        return yearly | date_of(day).isin(list(self.holidays))
+
+    def is_working_day(self, day: Column) -> Column:
+        return ~is_weekend(day) & ~self.is_holiday(day)
+
 
 def business_calendar(spark: SparkSession, calendar: WorkingCalendar) -> DataFrame:
     """Each ``day`` with ``working``, a running ``working_index`` and the ``next_working_day``.
 
-    A year is added at both ends for times that snap or fall due beyond the calendar.
+    A year is added at both ends for times that snap or fall due beyond the calendar. The count is
+    the weekdays so far less the holidays among them, so it needs no window.
     """
     years = range(calendar.first_year - 1, calendar.last_year + 2)
     first, last = date(years[0], 1, 1), date(years[-1], 12, 31)
     holidays = {date(year, *day) for year in years for day in calendar.yearly_holidays} | set(calendar.holidays)
-    closed = F.lit([day.isoformat() for day in sorted(holidays) if day.weekday() < 5]).cast("array<date>")
-    longest_closure = 3 * len(holidays) + 3
-
-    def works(day: Column) -> Column:
-        return ~is_weekend(day) & ~F.array_contains(closed, day)
+    lost_days = F.lit([day.isoformat() for day in sorted(holidays) if day >= first and day.weekday() < 5])
 
     day, since_monday = F.col("day"), F.col("id") + first.weekday()
     weekdays = F.floor(since_monday / 7) * 5 + F.least(since_monday % 7 + 1, F.lit(5)) - min(first.weekday(), 5)
-    upcoming = (F.filter(F.sequence(day + 1, day + reach), works) for reach in (4, longest_closure))
+    lost = F.size(F.filter(lost_days.cast("array<date>"), lambda holiday: holiday <= day))
+
+    def first_working_day(within_days: int) -> Column:
+        return F.get(F.filter(F.sequence(day + 1, day + within_days), calendar.is_working_day), 0)
+
     days = spark.range((last - first).days + 1, numPartitions=1)
     return days.withColumn("day", F.date_add(F.lit(first), F.col("id").cast("int"))).select(
         "day",
-        works(day).alias("working"),
-        (weekdays - F.size(F.filter(closed, lambda holiday: holiday <= day))).cast("int").alias("working_index"),
-        F.coalesce(*(F.get(candidates, 0) for candidates in upcoming)).alias("next_working_day"),
+        calendar.is_working_day(day).alias("working"),
+        (weekdays - lost).cast("int").alias("working_index"),
+        # The long search is made only in a closure of more than a few days.
+        F.coalesce(first_working_day(4), first_working_day(366)).alias("next_working_day"),
     )
 
 

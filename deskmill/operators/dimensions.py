@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.text import is_blank
 from deskmill.operators.joins import drop_members, lookup
 from deskmill.operators.loads import upsert
+from deskmill.sources.constants import one_column, one_row
 from deskmill.sources.scratch import materialize
 from deskmill.sources.warehouse import Table
 
@@ -42,14 +43,14 @@ def _with_unused_keys(dimension: Dimension, members: DataFrame) -> DataFrame:
         return keyed
     values = {dimension.member: "", dimension.key: UNKNOWN_KEY, **dimension.unknown}
     unknown = (F.lit(values.get(column.name)).cast(column.dataType).alias(column.name) for column in keyed.schema)
-    return keyed.unionByName(members.sparkSession.range(1, numPartitions=1).select(*unknown))
+    return keyed.unionByName(one_row(members.sparkSession, *unknown))
 
 
 def extend_dimension(dimension: Dimension, df: DataFrame, seeds: Sequence[str] = ()) -> None:
     """Add the non-blank values that the dimension has not seen, from rows and from a fixed list."""
     values = df.select(dimension.member)
     if seeds:
-        values = values.union(df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(seeds)))))
+        values = values.union(one_column(df.sparkSession, dimension.member, seeds))
     members = values.where(~is_blank(dimension.member)).distinct()
     unseen = drop_members(members, dimension.table.read(like=members), [dimension.member])
     dimension.table.append(_with_unused_keys(dimension, unseen))

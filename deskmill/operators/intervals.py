@@ -13,7 +13,6 @@ from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import DAY, MINUTE, time_slice
 from deskmill.operators.joins import lookup
 from deskmill.operators.windows import running_totals
-from deskmill.sources.scratch import materialize
 
 
 def count_overlaps(df: DataFrame, start: str, end: str, into: str = "overlaps") -> DataFrame:
@@ -29,7 +28,7 @@ def count_overlaps(df: DataFrame, start: str, end: str, into: str = "overlaps")
         F.count_if(F.col("is_end") == 1).alias("ends"),
         F.count_if(F.col("instant") & (F.col("is_end") == 0)).alias("_instants"),
     )
-    totals = materialize(running_totals(moments, "at", {"started": "starts", "_ended": "ends"}))
+    totals = running_totals(moments, "at", {"started": "starts", "_ended": "ends"})
     before_end = totals.select("at", (F.col("started") - F.col("starts")).alias("_started"))
     by_start = totals.select("at", "_ended", "_instants")
     # An interval with length has counted itself. An instant has subtracted its like, which had not started.

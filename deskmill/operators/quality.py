@@ -13,6 +13,7 @@ from deskmill.functions.times import literal, within
 from deskmill.operators.contracts import ColumnSpec, flag_violations
 from deskmill.operators.ranking import keep_first
 from deskmill.running import log
+from deskmill.sources.constants import one_column
 
 EXAMPLES = 5
 END_OF_REPORTING_DAY = time(17)
@@ -103,7 +104,7 @@ def check_feed_freshness(
     stale = within("modified_at", before=as_of - max_age)
     empty = F.col("data_rows") == 0
     landed = files.withColumn("status", recode([(stale, "STALE"), (empty, "EMPTY")], "OK"))
-    wanted = files.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(expected))).alias(feed))
+    wanted = one_column(files.sparkSession, feed, expected)
     missing = wanted.join(files.select(feed).distinct(), feed, "left_anti")
     absent = missing.withColumns({"data_rows": F.lit(0), "status": F.lit("MISSING")})
     return landed.unionByName(absent, allowMissingColumns=True)

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnLike, filled
-from deskmill.functions.times import DAY, MINUTE, time_slice
+from deskmill.functions.columns import filled
+from deskmill.functions.times import DAY, HOUR, MINUTE, time_slice
+from deskmill.sources.scratch import materialize
 
 
 def _slice_seconds(df: DataFrame) -> int:
@@ -41,16 +44,20 @@ def neighbour_times(
     )
 
 
-def running_totals(df: DataFrame, time: str, amounts: Mapping[str, ColumnLike]) -> DataFrame:
-    """Add each named amount's sum from the earliest row through the current one; times must be distinct.
+def running_totals(df: DataFrame, time: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add each named whole amount's sum from the earliest row through the current one; times must be distinct.
 
-    Sums run in parallel inside blocks of time and are lifted by the blocks before, so only one
-    row per block, a number that the calendar bounds, is ever ordered in a single task.
+    Sums run in parallel inside blocks of time and are lifted by the totals of the blocks before.
+    Only those totals are gathered, one per hour of the calendar at most.
     """
-    blocked = df.withColumn("_block", time_slice(time, _slice_seconds(df)))
-    sums = blocked.groupBy("_block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    earlier = {f"_before_{name}": F.sum(name).over(Window.orderBy("_block")) - F.col(name) for name in amounts}
+    blocked = materialize(df.withColumn("_block", time_slice(time, max(_slice_seconds(df), HOUR))))
+    sums = blocked.groupBy("_block").sum(*amounts.values()).toArrow().sort_by("_block")
+    blocks, *block_totals = sums.columns
+    earlier = {
+        f"_before_{name}": pc.subtract(pc.cumulative_sum(totals), totals)
+        for name, totals in zip(amounts, block_totals, strict=True)
+    }
+    offsets = df.sparkSession.createDataFrame(pa.table({"_block": blocks, **earlier}))
     so_far = Window.partitionBy("_block").orderBy(time)
-    totals = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    offsets = sums.withColumns(earlier).drop(*amounts)
-    return blocked.join(offsets, "_block").withColumns(totals).drop("_block", *earlier)
+    running = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return blocked.join(offsets, "_block").withColumns(running).drop("_block", *earlier)

@@ -1,8 +1,11 @@
-"""The calendar dimension that the reporting models share."""
+"""The desk's working calendar, and the date dimension that the reporting models share."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.times import date_key, is_weekend
 from deskmill.operators.business_time import WorkingCalendar, business_calendar
 from deskmill.operators.loads import append_unseen
@@ -11,7 +14,8 @@ from deskmill.sources.warehouse import Warehouse
 
 TABLE = "dim_date"
 # Dates outside these years are typing errors and must not stretch the dimension.
-CALENDAR = WorkingCalendar(first_year=2020, last_year=2035)
+FIRST_YEAR = 2020
+LAST_YEAR = 2035
 
 # The names that the Spanish-language reports show.
 MONTH_NAMES = [
@@ -31,9 +35,18 @@ MONTH_NAMES = [
 DAY_NAMES = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
 
 
-def extend_date_dimension(warehouse: Warehouse, df: DataFrame, time: str, calendar: WorkingCalendar = CALENDAR) -> None:
+def desk_calendar(landing: Landing) -> WorkingCalendar:
+    """The usual calendar, with the days of the ``holidays`` feed as further holidays if it has landed."""
+    if not landing.has("holidays"):
+        return WorkingCalendar()
+    days = landing.read("holidays").where(filled("day")).distinct().collect()
+    return WorkingCalendar(holidays=tuple(sorted(row.day for row in days)))
+
+
+def extend_date_dimension(warehouse: Warehouse, df: DataFrame, time: str, calendar: WorkingCalendar) -> None:
     """Add the missing dates of the whole years that a time column covers, and of any years in between."""
     table = warehouse.table(TABLE)
+    calendar = replace(calendar, first_year=FIRST_YEAR, last_year=LAST_YEAR)
     years = df.where(calendar.covers(time)).select(F.year(time).alias("year"))
     if table.exists():
         years = years.union(table.read().select(F.year("calendar_date")))
@@ -66,6 +79,6 @@ def read_date_dimension(warehouse: Warehouse) -> DataFrame:
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day of the years in which cases were opened, with names, week and working-day index."""
-    warehouse = Warehouse.scratch(spark)
-    extend_date_dimension(warehouse, Landing(spark, data_dir).read("case_extracts"), "opened_at")
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    extend_date_dimension(warehouse, landing.read("case_extracts"), "opened_at", desk_calendar(landing))
     return read_date_dimension(warehouse)

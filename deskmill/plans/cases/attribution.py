@@ -89,6 +89,19 @@ def case_owner_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners
 
 
+def case_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee who created each case, and the one who last changed, commented on or mailed about it."""
+    landing = Landing(spark, data_dir)
+    staff = landing.sheet("dotacion").where(filled("employee_id"))
+    cases = latest_cases(landing.read("case_extracts"))
+    created = join_staff_by_name(cases, staff, "created_by", "employee_id", "creator_id")
+    events = landing.read("case_log").where(filled("case_id", "logged_at"))
+    authors = events.groupBy("case_id", "author").agg(F.max("logged_at").alias("last_action_at"))
+    actors = join_staff_by_name(authors, staff, "author", "employee_id", "last_actor_id").where(filled("last_actor_id"))
+    last = keep_one(actors, ["case_id"], [F.desc("last_action_at"), F.desc("last_actor_id")])
+    return created.join(last, "case_id", "left").select("case_id", "creator_id", "last_actor_id", "last_action_at")
+
+
 def assign_reporting_view(cases: DataFrame, case_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Each case's ``reporting_unit``, by campaign tags, the queues it has been in and its people's units."""
     queue = F.upper(F.trim("new_value"))

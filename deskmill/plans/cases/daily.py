@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.functions.times import within
 from deskmill.plans import closing
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases import logs
 from deskmill.plans.cases.ingest import ingest_cases, merge_case_descriptions, reason_to_skip, skipped, stored_cases
 from deskmill.plans.cases.records import COMMENTS, HISTORY, log_feed
@@ -50,12 +51,13 @@ def _rebuild_tracking(landing: Landing, warehouse: Warehouse, as_of: datetime) -
         watchlists=stored_watchlists(warehouse),
         staff=landing.sheet("dotacion"),
         portfolio=landing.read("portfolio_snapshots"),
+        calendar=desk_calendar(landing),
     )
     return list(run_steps(tracking_stages(sources, warehouse, as_of)))
 
 
 def _rebuild_compliance(landing: Landing, warehouse: Warehouse, as_of: datetime) -> Report:
-    return run_steps(compliance_stages(stored_cases(landing, warehouse), landing.read("sla_rules"), warehouse, as_of))
+    return run_steps(compliance_stages(stored_cases(landing, warehouse), landing, warehouse, as_of))
 
 
 def run_case_day(landing: Landing, warehouse: Warehouse, *, as_of: datetime, since: date | None = None) -> Report:

@@ -31,7 +31,7 @@ def inherit_from_parent(cases: DataFrame) -> DataFrame:
     """Pass a parent's origin down one level, and decide whether parent or children count as the work done.
 
     Children normally count in place of their parent. Where they are all internal requests made on
-    the parent's behalf, they are ``excluded`` and the parent is ``counted``.
+    the parent's behalf, they are ``excluded`` and the parent is ``counted``. ``reported_type`` marks parents.
     """
     counts = child_type_pivot(cases)
     delegates = F.col("case_type").isin(GROUPING_CASE, MAIL_CASE) & (F.col("children_type") == INTERNAL_CASE)
@@ -42,8 +42,10 @@ def inherit_from_parent(cases: DataFrame) -> DataFrame:
     internal = F.col("case_type") == INTERNAL_CASE
     excluded = holds(internal & F.col("parent_delegates"))
     stands_for_children = holds((F.col("children_type") == INTERNAL_CASE) & ~internal)
+    parent_mark = F.when(F.col("has_children"), " padre").otherwise("")
     return lookup(own, parents, {"case_id": "parent_case_id"}).select(
         "case_id",
+        F.coalesce(F.concat("case_type", parent_mark), F.lit("-")).alias("reported_type"),
         *CHILD_COUNTS,
         "children_type",
         F.coalesce("parent_origin", "origin").alias("origin"),
@@ -55,7 +57,8 @@ def inherit_from_parent(cases: DataFrame) -> DataFrame:
 def case_parent_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's children by type, its inherited origin, and whether reports count it."""
     cases = latest_cases(Landing(spark, data_dir).read("case_extracts"))
-    return inherit_from_parent(materialize(cases.select("case_id", "parent_case_id", "case_type", "origin")))
+    links = materialize(cases.select("case_id", "parent_case_id", "case_type", "origin"))
+    return inherit_from_parent(links).drop("reported_type")
 
 
 def case_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import literal
-from deskmill.operators.business_time import BusinessTime
+from deskmill.operators.business_time import BusinessTime, WorkingCalendar
 from deskmill.operators.quality import require_unique
 from deskmill.plans import closing
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases.attribution import assign_reporting_view, attribute_owner
 from deskmill.plans.cases.events import TAGS_TABLE, latest_comments, latest_transitions, store_tags
 from deskmill.plans.cases.families import inherit_from_parent
@@ -61,17 +62,20 @@ class CaseSources:
     watchlists: DataFrame
     staff: DataFrame
     portfolio: DataFrame
+    calendar: WorkingCalendar
 
 
-def case_ageing(cases: DataFrame, as_of: datetime, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
+def case_ageing(
+    cases: DataFrame, as_of: datetime, calendar: WorkingCalendar, follow_up_days: int = FOLLOW_UP_DAYS
+) -> DataFrame:
     """Add status, age and idle time to cases that carry their ``latest_comments``.
 
     ``breach_days`` counts from ``follow_up_on``, the day the next staff comment is due, and is
     negative while there is still time.
     """
     now, commented = literal(as_of), F.col("staff_comment_at")
-    clock = BusinessTime(cases.sparkSession)
-    in_calendar = F.when(clock.calendar.covers(commented), commented)
+    clock = BusinessTime(cases.sparkSession, calendar)
+    in_calendar = F.when(calendar.covers(commented), commented)
     return clock.add_working_days(cases, in_calendar, follow_up_days, "follow_up_on").withColumns(
         {
             "general_status": general_status(),
@@ -84,14 +88,6 @@ def case_ageing(cases: DataFrame, as_of: datetime, follow_up_days: int = FOLLOW_
     )
 
 
-def _publish_per_case(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Replace a table, but only if it has one row per case."""
-    table = warehouse.table(name)
-    draft = table.stage(rows)
-    require_unique(draft.read(), ["case_id"], name)
-    table.publish(draft)
-
-
 def _store_inputs(sources: CaseSources, warehouse: Warehouse) -> None:
     inputs = {
         CURRENT_TABLE: latest_cases(sources.extracts).select(*CASE_COLUMNS),
@@ -127,7 +123,10 @@ def _store_tracking(sources: CaseSources, warehouse: Warehouse, as_of: datetime)
     cases = warehouse.table(CURRENT_TABLE).read()
     for detail in details:
         cases = cases.join(detail, "case_id", "left")
-    _publish_per_case(warehouse, TRACKING_TABLE, case_ageing(cases.fillna(False, list(LIST_FLAGS.values())), as_of))
+    table = warehouse.table(TRACKING_TABLE)
+    draft = table.stage(case_ageing(cases.fillna(False, list(LIST_FLAGS.values())), as_of, sources.calendar))
+    require_unique(draft.read(), ["case_id"], TRACKING_TABLE)
+    table.publish(draft)
 
 
 def tracking_stages(sources: CaseSources, warehouse: Warehouse, as_of: datetime) -> Mapping[str, Callable[[], None]]:
@@ -149,6 +148,7 @@ def build_case_tracking(
         watchlists=read_watchlists(landing, checked_headers(landing)),
         staff=landing.sheet("dotacion"),
         portfolio=landing.read("portfolio_snapshots"),
+        calendar=desk_calendar(landing),
     )
     stages = run_steps(tracking_stages(sources, warehouse, as_of), start_at)
     return report("case_tracking", stages=list(stages), cases=warehouse.table(TRACKING_TABLE).read().count())
@@ -167,5 +167,5 @@ def case_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     cases = latest_cases(landing.read("case_extracts")).where(~has_ended())
     comments = latest_comments(landing.read("case_log"), landing.sheet("dotacion"))
-    aged = case_ageing(cases.join(comments, "case_id", "left"), closing.AS_OF)
+    aged = case_ageing(cases.join(comments, "case_id", "left"), closing.AS_OF, desk_calendar(landing))
     return aged.select("case_id", "status", "staff_comment_at", "staff_comment_by", "follow_up_on", "breach_days")

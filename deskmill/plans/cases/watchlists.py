@@ -14,6 +14,7 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.quality import warn_if_any
 from deskmill.operators.sheets import file_headers, header_positions, missing_names, value_at
 from deskmill.running import Report, report
+from deskmill.sources.constants import no_rows
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
 
@@ -24,6 +25,7 @@ LIST_FLAGS = {
     "lista_cierre": "on_closing_list",
     "lista_atencion": "on_care_list",
 }
+LIST_SCHEMA = "line_no bigint, list_name string, case_id bigint, listed_on date, root_cause string"
 FILES_TABLE = "case_list_files"
 HEADER_NAMES = ("Caso", "Fecha", "Causa Raiz")
 CASE_ID_DIGITS = 15
@@ -66,10 +68,8 @@ def load_case_watchlists(landing: Landing, warehouse: Warehouse) -> Report:
 
 def stored_watchlists(warehouse: Warehouse) -> DataFrame:
     """The stored lists stacked; a list that has never loaded adds nothing."""
-    no_rows = warehouse.spark.read.schema(
-        "line_no bigint, list_name string, case_id bigint, listed_on date, root_cause string"
-    ).parquet()
-    return reduce(DataFrame.unionByName, (warehouse.table(name).read(like=no_rows) for name in LIST_FLAGS))
+    empty = no_rows(warehouse.spark, LIST_SCHEMA)
+    return reduce(DataFrame.unionByName, (warehouse.table(name).read(like=empty) for name in LIST_FLAGS))
 
 
 def case_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from deskmill.operators.dimensions import UNKNOWN_KEY, Dimension, build_fact, ex
 from deskmill.operators.loads import stage_range
 from deskmill.periods import first_day, open_period
 from deskmill.plans import closing
-from deskmill.plans.calendar import extend_date_dimension
+from deskmill.plans.calendar import desk_calendar, extend_date_dimension
 from deskmill.plans.mail.bronze import load_mail_bronze, mailbox_address
 from deskmill.plans.mail.mailboxes import mailbox_dimension, merge_mailboxes
 from deskmill.plans.mail.silver import SILVER_TABLE, load_mail_silver
 from deskmill.plans.mail.subjects import SUBJECT_RULES
 from deskmill.running import Report, report, run_steps, together
+from deskmill.sources.constants import one_row
 from deskmill.sources.landing import Landing
 from deskmill.sources.warehouse import Warehouse
 
@@ -82,8 +83,8 @@ def _reconcile(silver: DataFrame, facts: DataFrame) -> Report:
 
 def _log_run(warehouse: Warehouse, figures: Report) -> None:
     entry = {name: F.lit(value).cast("long" if isinstance(value, int) else "string") for name, value in figures.items()}
-    one_row = warehouse.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("ended_at"))
-    warehouse.table(RUNS_TABLE).append(one_row.withColumns(entry))
+    stamp = one_row(warehouse.spark, F.current_timestamp().alias("ended_at"))
+    warehouse.table(RUNS_TABLE).append(stamp.withColumns(entry))
 
 
 def load_mail_gold(
@@ -96,7 +97,7 @@ def load_mail_gold(
     together(
         landing.spark,
         lambda: merge_mailboxes(landing, warehouse),
-        lambda: extend_date_dimension(warehouse, silver, "local_at"),
+        lambda: extend_date_dimension(warehouse, silver, "local_at", desk_calendar(landing)),
         lambda: extend_dimension(direction, silver),
         lambda: extend_dimension(subject, silver, seeds=[rule.label for rule in SUBJECT_RULES]),
         lambda: extend_dimension(unit, silver),

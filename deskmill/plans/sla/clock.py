@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.operators.business_time import BusinessTime
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases.records import inside_calendar, latest_cases, recorded_end
 from deskmill.sources.landing import Landing
 
@@ -14,8 +15,9 @@ CALENDAR_TARGETS = {"calendar_48": 48}
 
 def sla_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's opening moved into business hours, and when each of the usual targets would fall due."""
-    clock = BusinessTime(spark)
-    openings = latest_cases(Landing(spark, data_dir).read("case_extracts")).select("case_id", "opened_at").dropna()
+    landing = Landing(spark, data_dir)
+    clock = BusinessTime(spark, desk_calendar(landing))
+    openings = latest_cases(landing.read("case_extracts")).select("case_id", "opened_at").dropna()
     cases = inside_calendar(openings, clock.calendar.covers("opened_at"), "sla_due_dates")
     cases = clock.snap_business_start(cases, "opened_at", "start")
     for name, hours in WORKING_TARGETS.items():
@@ -28,8 +30,9 @@ def sla_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working minutes between each ended case's opening and its end."""
-    clock = BusinessTime(spark)
-    latest = latest_cases(Landing(spark, data_dir).read("case_extracts"))
+    landing = Landing(spark, data_dir)
+    clock = BusinessTime(spark, desk_calendar(landing))
+    latest = latest_cases(landing.read("case_extracts"))
     ended = latest.select("case_id", "opened_at", recorded_end().alias("ended_at")).dropna()
     covered = clock.calendar.covers("opened_at") & clock.calendar.covers("ended_at")
     cases = clock.snap_business_start(inside_calendar(ended, covered, "business_minutes"), "opened_at", "start")

@@ -11,6 +11,7 @@ from deskmill.functions.times import date_of
 from deskmill.operators.aggregates import tally
 from deskmill.operators.business_time import BusinessTime, WorkingCalendar
 from deskmill.plans import closing
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases.records import effective_close, has_ended, latest_cases
 from deskmill.plans.sla.rules import RULE_KEYS, WORKING_TIME, clean_rules, with_targets
 from deskmill.running import Report, report, run_steps
@@ -22,7 +23,6 @@ DEADLINES_TABLE = "sla_deadlines"
 QUARANTINE_TABLE = "sla_quarantine"
 COMPLIANCE_TABLE = "sla_compliance"
 
-CALENDAR = WorkingCalendar()
 # A longer target is a typing error and gives no deadline.
 LONGEST_TARGET_HOURS = 2000
 
@@ -76,20 +76,16 @@ def sla_status(cases: DataFrame) -> DataFrame:
 
 
 def compliance_stages(
-    extracts: DataFrame,
-    sla_rules: DataFrame,
-    warehouse: Warehouse,
-    as_of: datetime,
-    calendar: WorkingCalendar = CALENDAR,
+    extracts: DataFrame, landing: Landing, warehouse: Warehouse, as_of: datetime
 ) -> Mapping[str, Callable[[], Report]]:
     """The stages rules, deadlines and compliance. The second quarantines cases dated outside the calendar."""
-    clock = BusinessTime(warehouse.spark, calendar)
+    clock = BusinessTime(landing.spark, desk_calendar(landing))
 
     def store_rules() -> Report:
-        return {"rules": warehouse.table(RULES_TABLE).replace(clean_rules(sla_rules)).count()}
+        return {"rules": warehouse.table(RULES_TABLE).replace(clean_rules(landing.read("sla_rules"))).count()}
 
     def store_deadlines() -> Report:
-        route = F.when(_covered(calendar), DEADLINES_TABLE).otherwise(QUARANTINE_TABLE)
+        route = F.when(_covered(clock.calendar), DEADLINES_TABLE).otherwise(QUARANTINE_TABLE)
         targets = with_targets(_measured_cases(extracts, as_of), warehouse.table(RULES_TABLE).read())
         cases = with_deadlines(targets, clock)
         for table, draft in warehouse.route_rows(cases, route, [DEADLINES_TABLE, QUARANTINE_TABLE]).items():
@@ -110,8 +106,9 @@ def build_sla_compliance(
     landing.check("case_extracts", "sla_rules")
     extracts = landing.read("case_extracts")
     if validate_only:
-        return report("sla_compliance", **tally(_measured_cases(extracts, as_of), outside_calendar=~_covered(CALENDAR)))
-    stages = compliance_stages(extracts, landing.read("sla_rules"), warehouse, as_of)
+        outside = ~_covered(desk_calendar(landing))
+        return report("sla_compliance", **tally(_measured_cases(extracts, as_of), outside_calendar=outside))
+    stages = compliance_stages(extracts, landing, warehouse, as_of)
     return report("sla_compliance", **run_steps(stages, only=only))
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import map_values, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import is_blank
-from deskmill.functions.times import classify_opening_hours, date_of, period_of, within
+from deskmill.functions.times import classify_opening_hours, period_of, within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import keep_members, key_columns, lookup, lookup_first
 from deskmill.operators.loads import upsert
 from deskmill.operators.quality import check_data_freshness, required_time
 from deskmill.plans import closing
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.surveys.answers import latest_answers, score_surveys
 from deskmill.plans.surveys.matching import with_agent_tenure
@@ -74,9 +75,9 @@ def merge_survey_quality(
     if validate_only:
         return report("survey_quality", stale=stale, **tally(answers, unmatched=F.isnull("contact_line_no")))
     answers = with_weighted_score(answers, landing.read("portfolio_snapshots"))
-    answers = with_agent_tenure(answers, landing.sheet("dotacion")).withColumns(
-        {"hours_band": classify_opening_hours(date_of("event_at"), F.hour("event_at")), "month": period_of("event_at")}
-    )
+    answers = with_agent_tenure(answers, landing.sheet("dotacion"))
+    hours_band = classify_opening_hours("event_at", F.hour("event_at"), desk_calendar(landing).is_holiday)
+    answers = answers.withColumns({"hours_band": hours_band, "month": period_of("event_at")})
     counts = upsert(warehouse.table(TABLE, "month"), materialize(answers), ["survey_id"], version="line_no")
     return report("survey_quality", stale=stale, **counts)
 

@@ -15,6 +15,7 @@ from deskmill.operators.aggregates import tally
 from deskmill.operators.loads import periods_from
 from deskmill.periods import ALL_PERIODS, open_period
 from deskmill.plans import closing
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, is_answered, is_inbound_call, is_inbound_chat, service
 from deskmill.plans.traffic.identity import number_owners, resolve_identity
 from deskmill.plans.traffic.segments import with_segments
@@ -62,7 +63,7 @@ def enrich_traffic(contacts: DataFrame, landing: Landing) -> DataFrame:
             "contact_date": date_of("contact_at"),
             "hour_bucket": bucket_label(F.hour("contact_at") * 60, 60),
             "half_hour_bucket": bucket_label(reporting_half_hour("contact_at"), 30),
-            "hours_band": classify_opening_hours(date_of("contact_at"), F.hour("contact_at")),
+            "hours_band": classify_opening_hours("contact_at", F.hour("contact_at"), desk_calendar(landing).is_holiday),
         }
     )
     return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import filled
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, period_of, reporting_half_hour
 from deskmill.operators.filters import with_required
+from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.traffic.feeds import caller_number, is_answered, queue
 from deskmill.sources.landing import Landing
 
@@ -18,16 +19,18 @@ TALK_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def traffic_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, talk time and mean wait per day, half hour and feed, labelled by opening hours."""
-    traffic = Landing(spark, data_dir).read("traffic").where(filled("start_at"))
+    landing = Landing(spark, data_dir)
+    traffic = landing.read("traffic").where(filled("start_at"))
     buckets = traffic.groupBy(
         date_of("start_at").alias("contact_date"), reporting_half_hour("start_at").alias("first_minute"), "feed"
     ).agg(F.count("*").alias("contacts"), F.sum("t_talk").alias("talk_seconds"), F.avg("t_queue").alias("mean_queue"))
     first_minute = F.col("first_minute")
+    band = classify_opening_hours("contact_date", F.floor(first_minute / 60), desk_calendar(landing).is_holiday)
     return buckets.select(
         "contact_date",
         bucket_label(first_minute, 30).alias("half_hour"),
         "feed",
-        classify_opening_hours("contact_date", F.floor(first_minute / 60)).alias("band"),
+        band.alias("band"),
         "contacts",
         "talk_seconds",
         "mean_queue",

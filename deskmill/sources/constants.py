@@ -1,0 +1,21 @@
+"""Frames of constants, built in the JVM. ``createDataFrame`` would start Python workers and hide their size."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def one_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """One row per value, in a column of the given name."""
+    return one_row(spark, F.explode(F.lit(list(values))).alias(name))

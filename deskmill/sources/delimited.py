@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from deskmill.functions.columns import recode
 from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
 from deskmill.functions.text import empty_to_null, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
+from deskmill.sources.constants import no_rows
 from deskmill.sources.scratch import materialize
 
 # Double quotes, doubled inside a field; spaces and microseconds are data.
@@ -121,21 +123,21 @@ def read_delimited(
     text. Only one header per file leaves the executors.
     """
     lines = _lines(spark, folder)
-    first_line = F.min_by("line", "position").cast("binary")
-    is_utf8 = F.bool_and(F.is_valid_utf8("line"))
+    first_line = F.min_by("line", "position").cast("binary").alias("first_line")
+    is_utf8 = F.bool_and(F.is_valid_utf8("line")).alias("is_utf8")
     files = lines.groupBy("file_path").agg(first_line, is_utf8).collect()
     skipped = _empty_files(lines, [file.file_path for file in files])
     layouts = defaultdict(list)
-    for path, *beginning in files:
-        layout = _Layout.of(*beginning, separators, schema.names)
+    for file in files:
+        layout = _Layout.of(file.first_line, file.is_utf8, separators, schema.names)
         if missing := [name for name in schema.names if name not in layout.header]:
-            skipped[path] = f"missing columns: {', '.join(missing)}"
+            skipped[file.file_path] = f"missing columns: {', '.join(missing)}"
         else:
-            layouts[layout].append(path)
+            layouts[layout].append(file.file_path)
 
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    empty = no_rows(spark, StructType([*schema, StructField("file_path", StringType())]))
     parts = [layout.read(spark, paths, schema) for layout, paths in layouts.items()]
-    rows = reduce(DataFrame.unionByName, parts, lines.limit(0).select(*nulls, "file_path"))
+    rows = reduce(DataFrame.unionByName, parts, empty)
     rows = rows.withColumns({name: normalize_line_ends(empty_to_null(name)) for name in _text_columns(rows)})
     return reported_scan(rows.fillna("") if keep_empty else rows, skipped)
 
@@ -149,9 +151,8 @@ def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separat
     header, width = separator.join(schema.names), len(schema)
     fields = F.split("line", rf"\Q{separator}\E", width)
     lines = _lines(spark, folder).where(F.col("line") != "").withColumn("line", _decoded(F.is_valid_utf8("line")))
-    problem = F.when(F.min_by("line", "position") != header, "wrong header").when(
-        F.min(F.size(fields)) < width, "short row"
-    )
+    wrong_header = F.min_by("line", "position") != header
+    problem = recode([(wrong_header, "wrong header"), (F.min(F.size(fields)) < width, "short row")])
     verdicts = dict(lines.groupBy("file_path").agg(problem).collect())
     broken = {path: reason for path, reason in verdicts.items() if reason}
     records = lines.where((F.col("line") != header) & ~F.col("file_path").isin(list(broken)))
@@ -190,7 +191,8 @@ def read_legacy_csv(spark: SparkSession, folder: str, columns: dict[str, str], s
 def write_delimited(rows: DataFrame, folder: str, separator: str = ";", encoding: str = UTF_8) -> None:
     """Export rows to a new folder, in column order, with a header in each file and CRLF line ends."""
     if encoding == WINDOWS_1252:
-        rows, encoding = rows.withColumns({name: windows_to_latin1(name) for name in _text_columns(rows)}), LATIN_1
+        rows = rows.withColumns({name: windows_to_latin1(name) for name in _text_columns(rows)})
+        encoding = LATIN_1
     writer = rows.write.options(**DIALECT, timestampNTZFormat=EXPORT_TIME_FORMAT, maxRecordsPerFile=EXPORT_FILE_ROWS)
     writer.csv(folder, sep=separator, lineSep="\r\n", encoding=encoding, emptyValue="")
 

@@ -68,3 +68,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     """A path as a full address, for tools that do not know the cluster's default file system."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toString()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder inside another. It, and only it, is removed when the application ends."""
+    folder = f"{parent}/deskmill-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from deskmill.operators.quality import check_schema
 from deskmill.sources import filesystem
+from deskmill.sources.constants import no_rows
 from deskmill.sources.delimited import read_delimited, read_flat_file
-from deskmill.sources.schemas import FEEDS, SHEET_LAYOUTS
+from deskmill.sources.schemas import FEEDS, OPTIONAL_FEEDS, SHEET_LAYOUTS
 from deskmill.sources.workbooks import read_sheet_rows
 
 TEXT_READERS = {"csv": read_delimited, "txt": read_flat_file}
@@ -48,7 +49,8 @@ class Landing:
 
     def _open(self, feed: str) -> DataFrame:
         kind = self._format(feed)
-        path, schema = f"{self.folder}/{feed}.{kind}", FEEDS[feed]
+        path = f"{self.folder}/{feed}.{kind}"
+        schema = (FEEDS | OPTIONAL_FEEDS)[feed]
         if kind == "parquet":
             return self.spark.read.schema(schema).parquet(path)
         if kind == "json":
@@ -61,7 +63,7 @@ class Landing:
 
     def no_rows(self, feed: str) -> DataFrame:
         """An empty frame with a feed's columns."""
-        return self.spark.read.schema(FEEDS[feed]).parquet().limit(0)
+        return no_rows(self.spark, FEEDS[feed])
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet feed as a stream of the files that land in it."""

@@ -60,6 +60,9 @@ FEEDS = {
         sla decimal(6,2), sla_unit string, sla_mode string, rule_state string""",
 }
 
+# Feeds that a desk may land but need not.
+OPTIONAL_FEEDS = {"holidays": "day date"}
+
 # The cells of each sheet in order. Positions count, whatever a file's header says.
 SHEET_LAYOUTS = {
     "ventas": ("order_no", "entered", "enabled", "tax_id", "status", "units", "employee_id", "supervisor", "service"),

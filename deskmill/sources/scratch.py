@@ -1,10 +1,11 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmill.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/deskmill-{uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the application."""
+    return f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/work"
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from deskmill.errors import SchemaMismatch
 from deskmill.sources import filesystem
+from deskmill.sources.constants import no_rows
 from deskmill.sources.scratch import scratch_folder
 
 Partition = int | date | None
@@ -62,12 +63,11 @@ class Draft:
     folders: list[str]
 
     def read(self) -> DataFrame:
-        base = f"{self.warehouse.root}/data"
-        reader = self.warehouse.spark.read.schema(self.schema)
         if not self.folders:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in self.folders))
-        return rows.select(*self.schema.names)
+            return no_rows(self.warehouse.spark, self.schema)
+        base = f"{self.warehouse.root}/data"
+        reader = self.warehouse.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in self.folders)).select(*self.schema.names)
 
     def count(self) -> int:
         return self.read().count() if self.folders else 0

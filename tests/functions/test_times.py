@@ -6,11 +6,11 @@ from deskmill.functions.times import (
     HALF_HOUR,
     bucket_label,
     classify_opening_hours,
-    date_of,
     floor_time,
     following_period,
     reporting_half_hour,
 )
+from deskmill.operators.business_time import WorkingCalendar
 from deskmill.periods import open_period
 from tests.support.frames import applied, at, on, settings
 
@@ -31,7 +31,8 @@ def test_a_holiday_is_out_of_hours_even_at_the_weekend():
         "2026-01-05 17:59:00": "Horario Hábil",
         "2026-01-05 18:00:00": "Horario Inhábil",
     }
-    assert _applied_to_times(lambda time: classify_opening_hours(date_of(time), F.hour(time)), expected) == expected
+    is_holiday = WorkingCalendar().is_holiday
+    assert _applied_to_times(lambda time: classify_opening_hours(time, F.hour(time), is_holiday), expected) == expected
 
 
 def test_a_time_in_the_session_zones_daylight_saving_gap_does_not_shift():

@@ -13,6 +13,7 @@ from deskmill.plans.cases.ingest import ingest_cases, merge_case_descriptions
 from deskmill.plans.cases.logs import merge_case_history, purge_reloaded_comments
 from deskmill.plans.cases.tracking import build_case_tracking
 from deskmill.plans.cases.watchlists import load_case_watchlists, stored_watchlists
+from deskmill.plans.sla.clock import sla_due_dates
 from deskmill.plans.sla.compliance import build_sla_compliance
 from deskmill.sources.landing import Landing
 from tests.support.comparison import run_sql, statements_in
@@ -122,10 +123,20 @@ def test_cases_outside_the_calendar_are_quarantined(land, warehouse):
     assert rows(warehouse.table("sla_compliance").read(), "case_id", "due_at") == [(1, at("2026-06-02 10:00"))]
 
 
+def test_a_landed_holiday_moves_deadlines(spark, land):
+    landing = land(case_extracts=[extract(1)])
+    Path(landing.folder, "holidays.csv").write_text("name;day\nfiesta;2026-06-01\nold;1999-01-04\nundated;\n")
+    due = rows(sla_due_dates(spark, landing.folder), "start_at", "working_2")
+    assert due == [(at("2026-06-02 09:00"), at("2026-06-02 11:00"))]
+
+
 def test_the_morning_run_skips_a_stale_feed_and_resumes_after_a_stop(land, warehouse, stop_at):
     staff = sheet("dotacion", ["202606", "7", "1", "Ana Paz", "Usuarios"])
     landing = land(
-        case_extracts=[extract(1, status="Nuevo", owner_name="ana paz", parent_case_id=2), extract(2, origin="Chat")],
+        case_extracts=[
+            extract(1, status="Nuevo", owner_name="ana paz", parent_case_id=2),
+            extract(2, origin="Chat", case_type="Caso Agrupador"),
+        ],
         case_log=[comment("[7] [P012]", author="Ana Paz"), comment("old", "2026-06-20", feed="correo")],
         sheet_rows=staff + sheet("lista_cierre", ["1"], header=["Caso", "Fecha", "Causa Raiz"]),
     )
@@ -137,6 +148,7 @@ def test_the_morning_run_skips_a_stale_feed_and_resumes_after_a_stop(land, wareh
     tracked = warehouse.table("case_tracking").read().where("case_id = 1").first()
     assert (tracked.responsible_id, tracked.reporting_unit, tracked.inherited_origin) == ("7", "Usuarios", "Chat")
     assert (tracked.pending_code, tracked.follow_up_on, tracked.breach_days) == ("[P012]", on("2026-06-30"), 1)
+    assert column(warehouse.table("case_tracking").read(), "reported_type") == ["-", "Caso Agrupador padre"]
     assert (tracked.on_closing_list, tracked.on_care_list) == (True, False)
     assert column(warehouse.table("sla_compliance").read(), "compliance") == ["NO CUMPLE", "NO CUMPLE"]
 

@@ -1,6 +1,7 @@
 """The mail layers. The messages are made up for the tests."""
 
 from deskmill import plans
+from deskmill.operators.business_time import WorkingCalendar
 from deskmill.plans.calendar import extend_date_dimension, read_date_dimension
 from deskmill.plans.mail.bronze import load_mail_bronze
 from deskmill.plans.mail.mailboxes import mailbox_dimension, mailbox_dimension_merge, merge_mailboxes
@@ -93,7 +94,7 @@ def test_every_mailbox_of_either_source_gets_its_own_key(spark, damaged_dir):
 
 def test_the_date_dimension_grows_backwards_without_gaps(warehouse):
     for time in ("2026-06-01", "2026-01-01", "2024-03-01", "1900-01-01"):
-        extend_date_dimension(warehouse, frame("time timestamp_ntz", (at(time),)), "time")
+        extend_date_dimension(warehouse, frame("time timestamp_ntz", (at(time),)), "time", WorkingCalendar())
     days = rows(read_date_dimension(warehouse), "calendar_date", "working_index")
     assert len(days) == 366 + 365 + 365
     assert days[:2] == [(on("2024-01-01"), 0), (on("2024-01-02"), 1)]

@@ -52,6 +52,6 @@ def test_a_stored_table_prunes_by_its_partition_column(warehouse):
 @pytest.mark.parametrize(
     "name", ["caller_identity", "case_backlog_daily", "mail_subject_groups", "run_overlaps", "survey_portfolio_match"]
 )
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, name):
+def test_no_query_pairs_or_gathers_all_rows_or_leaves_the_jvm(spark, sample_dir, name):
     plan = final_plan(catalog.queries()[name](spark, sample_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
