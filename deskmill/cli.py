@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from deskmill import catalog
 from deskmill.session import build_session
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 _OPENERS = {"landing": Landing, "warehouse": Warehouse}
@@ -44,6 +44,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job and per query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="deskmill", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     kinds = parser.add_subparsers(dest="kind", required=True)
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print a job's report as JSON, or write or show a query's rows."""
     if arguments.kind == "job":
         values = {name: getattr(arguments, name) for name in inspect.signature(arguments.function).parameters}
         opened = {name: _OPENERS[name](spark, values[name]) for name in catalog.inputs_of(arguments.function)}

@@ -17,10 +17,12 @@ def as_column(column: ColumnLike) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 

@@ -56,6 +56,7 @@ def parse_decimal(text: ColumnLike) -> Column:
 
 
 def parse_double(text: ColumnLike) -> Column:
+    """A plain number: no exponent, plus sign or padding."""
     return _cast_if(text, PLAIN_NUMBER, "double")
 
 
@@ -81,6 +82,7 @@ def parse_clock(text: ColumnLike) -> Column:
 
 
 def date_from_parts(year: ColumnLike, month: ColumnLike, day: ColumnLike) -> Column:
+    """The date that three numbers name, if it is a real one."""
     zero = F.lit(0)
     midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
     return F.when(as_column(year).between(1, 9999), midnight.cast("date"))

@@ -44,6 +44,7 @@ def empty_to_null(text: ColumnLike) -> Column:
 
 
 def trim_to_null(text: ColumnLike) -> Column:
+    """A text without its outer spaces; null if nothing is left."""
     return empty_to_null(F.trim(text))
 
 
@@ -64,6 +65,7 @@ def single_line(text: ColumnLike) -> Column:
 
 
 def normalize_line_ends(text: ColumnLike) -> Column:
+    """Turn CRLF and CR into LF."""
     return F.regexp_replace(text, r"\r\n?", "\n")
 
 

@@ -59,6 +59,7 @@ def period_text(time: ColumnLike) -> Column:
 
 
 def following_period(period: ColumnLike) -> Column:
+    """The month after a yyyyMM number."""
     value = as_column(period)
     return F.when(value % 100 == 12, value - 11 + 100).otherwise(value + 1)
 
@@ -94,6 +95,7 @@ def floor_time(time: ColumnLike, seconds: int = 1) -> Column:
 
 
 def nearest_second(time: ColumnLike) -> Column:
+    """A time without its fraction; half a second and more counts as the next second."""
     return floor_time(as_column(time) + F.expr("INTERVAL 0.5 SECOND"))
 
 
@@ -103,6 +105,7 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def minute_of_day(time: ColumnLike) -> Column:
+    """Whole minutes since midnight."""
     return F.hour(time) * 60 + F.minute(time)
 
 

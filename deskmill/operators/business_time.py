@@ -48,6 +48,7 @@ class WorkingCalendar:
     closing: int = CLOSING_HOUR * 60
 
     def covers(self, time: ColumnLike) -> Column:
+        """Whether a time lies in the calendar's years; null does not."""
         return holds(F.year(time).between(self.first_year, self.last_year))
 
     def is_holiday(self, day: ColumnLike) -> Column:

@@ -27,6 +27,7 @@ class TextRule:
     where: Mapping[str, str] = field(default_factory=dict)
 
     def condition(self, folded: Column) -> Column:
+        """Whether the rule holds for a row, given its column's folded text."""
         choices = "|".join(map(re.escape, self.phrases))
         if self.match == "word":
             found = folded.rlike(rf"(?:\A|[^\p{{L}}\p{{N}}_])(?:{choices})(?![\p{{L}}\p{{N}}_])")

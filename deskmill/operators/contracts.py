@@ -48,6 +48,7 @@ class ColumnSpec:
     on_overflow: Literal["reject", "cut", "null"] = "reject"
 
     def errors(self, text: Column, value: Column) -> dict[str, Column]:
+        """Each rule of the column by name, as a condition that is true where it is broken."""
         rules = {}
         if self.required:
             rules["null"] = text.isNull()
@@ -64,6 +65,7 @@ class ColumnSpec:
         return {f"{self.source or self.target}:{rule}": broken for rule, broken in rules.items()}
 
     def fitted(self, value: Column) -> Column:
+        """A parsed value after the repairs that the column allows."""
         if self.code_page == "replace":
             value = fit_code_page(value)
         if self.width and self.on_overflow == "cut":

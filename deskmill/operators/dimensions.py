@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.text import is_blank
 from deskmill.operators.joins import drop_members, lookup
 from deskmill.operators.loads import upsert
-from deskmill.sources.constants import one_column, one_row
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Table
+from deskmill.tables.constants import one_column, one_row
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Table
 
 UNKNOWN_KEY = 0
 

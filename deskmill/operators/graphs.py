@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import filled
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import flag_membership, lookup
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:

@@ -33,6 +33,8 @@ class Versioning:
     null_safe: bool = False
 
     def differs(self, version: Column, sighting: Column) -> Column:
+        """Whether a snapshot's row is a change against the open version."""
+
         def changed(old: Column, new: Column) -> Column:
             same_spelling = old.eqNullSafe(new)
             return ~same_spelling & F.coalesce(match_key(old) != match_key(new), F.lit(self.null_safe))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike, all_of, as_column, filled, recode
 from deskmill.operators.ranking import keep_one
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 # Columns that both sides have, or a map from the looked-up table's columns to expressions over the rows.
 Keys = Sequence[str] | Mapping[str, ColumnLike]

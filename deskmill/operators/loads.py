@@ -15,8 +15,8 @@ from deskmill.functions.times import within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import Keys, drop_members, keep_members, key_columns, lookup
 from deskmill.periods import first_day, period_of_day
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Draft, Partition, Table
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Draft, Partition, Table
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> Draft:

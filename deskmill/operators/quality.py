@@ -13,7 +13,7 @@ from deskmill.functions.times import literal, within
 from deskmill.operators.contracts import ColumnSpec, flag_violations
 from deskmill.operators.ranking import keep_first
 from deskmill.running import log
-from deskmill.sources.constants import one_column
+from deskmill.tables.constants import one_column
 
 EXAMPLES = 5
 END_OF_REPORTING_DAY = time(17)
@@ -54,6 +54,7 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_unique(df: DataFrame, keys: Sequence[str], name: str) -> None:
+    """Fail if a key occurs more than once."""
     require_none(check_keys(df, keys), f"{name} repeats a key")
 
 
@@ -70,6 +71,7 @@ def check_values(df: DataFrame, contract: Sequence[ColumnSpec], row_id: str = "l
 
 
 def require_valid(df: DataFrame, contract: Sequence[ColumnSpec], name: str, row_id: str = "line_no") -> None:
+    """Fail if any row breaks a rule of a contract."""
     require_none(check_values(df, contract, row_id).where(F.col("violations") > 0), f"{name} breaks its rules")
 
 

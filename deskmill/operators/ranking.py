@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike, filled
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 
 def keep_first(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], count: int) -> DataFrame:
@@ -20,6 +20,7 @@ def keep_first(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Column
 
 
 def keep_one(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike]) -> DataFrame:
+    """The first row per key."""
     return keep_first(df, keys, order, 1)
 
 

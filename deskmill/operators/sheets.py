@@ -19,6 +19,7 @@ def file_headers(rows: DataFrame) -> DataFrame:
 
 
 def missing_names(header: ColumnLike, names: Sequence[str]) -> Column:
+    """Those of some names that a header lacks, in their order."""
     return F.array_except(F.lit(list(names)), header)
 
 

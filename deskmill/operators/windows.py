@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
 from deskmill.functions.times import DAY, HOUR, MINUTE, time_slice
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 
 def _slice_seconds(df: DataFrame) -> int:

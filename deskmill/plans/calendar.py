@@ -10,7 +10,7 @@ from deskmill.functions.times import date_key, is_weekend
 from deskmill.operators.business_time import WorkingCalendar, business_calendar
 from deskmill.operators.loads import append_unseen
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TABLE = "dim_date"
 # Dates outside these years are typing errors and must not stretch the dimension.

@@ -16,7 +16,7 @@ from deskmill.plans.cases.records import ENDED, HISTORY, STATUS_FIELD, has_ended
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.workforce.seats import join_staff_by_name
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 MAIL_ORIGIN = "Correo"
 

@@ -9,8 +9,10 @@ WITH latest AS (
 )
 SELECT case_id,
     max(logged_at) FILTER (state = 'RESUELTO') AS resolved_at, max(author) FILTER (state = 'RESUELTO') AS resolved_by,
-    max(logged_at) FILTER (state = 'FINALIZADO') AS finished_at, max(author) FILTER (state = 'FINALIZADO') AS finished_by,
+    max(logged_at) FILTER (state = 'FINALIZADO') AS finished_at,
+    max(author) FILTER (state = 'FINALIZADO') AS finished_by,
     max(logged_at) FILTER (state = 'CERRADO') AS closed_at, max(author) FILTER (state = 'CERRADO') AS closed_by,
-    max(logged_at) FILTER (state = 'CANCELADO') AS cancelled_at, max(author) FILTER (state = 'CANCELADO') AS cancelled_by,
+    max(logged_at) FILTER (state = 'CANCELADO') AS cancelled_at,
+    max(author) FILTER (state = 'CANCELADO') AS cancelled_by,
     max(logged_at) FILTER (state = 'RECHAZADO') AS rejected_at, max(author) FILTER (state = 'RECHAZADO') AS rejected_by
 FROM latest GROUP BY case_id

@@ -19,7 +19,8 @@ WITH cases AS (
     FROM portfolio_snapshots GROUP BY 1
 ), candidates AS (
     SELECT c.case_id, signers.id AS by_comment,
-        coalesce(c.status IN ('Cerrado', 'Resuelto', 'Finalizado', 'Cancelado', 'Canceled', 'Rechazado'), false) AS ended,
+        coalesce(c.status IN ('Cerrado', 'Resuelto', 'Finalizado', 'Cancelado', 'Canceled', 'Rechazado'), false)
+            AS ended,
         if(ended, t.id, NULL) AS by_transition, if(ended, NULL, o.id) AS by_owner,
         if(NOT ended AND origin = 'Correo', m.id, NULL) AS by_portfolio
     FROM cases c
@@ -32,6 +33,7 @@ WITH cases AS (
 )
 SELECT case_id,
     CASE WHEN by_comment IS NOT NULL THEN 'COMMENT' WHEN by_transition IS NOT NULL THEN 'TRANSITION'
-        WHEN by_owner IS NOT NULL THEN 'OWNER' WHEN by_portfolio IS NOT NULL THEN 'PORTFOLIO' ELSE 'EXTERNAL' END AS rule,
+        WHEN by_owner IS NOT NULL THEN 'OWNER' WHEN by_portfolio IS NOT NULL THEN 'PORTFOLIO'
+            ELSE 'EXTERNAL' END AS rule,
     coalesce(by_comment, by_transition, by_owner, by_portfolio) AS employee_id
 FROM candidates

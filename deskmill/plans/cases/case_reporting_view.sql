@@ -6,7 +6,8 @@ WITH cases AS (
     SELECT upper(trim(replace(cells[4], chr(160), ' '), ' ')) AS name, arg_max_null(cells[5], line_no) AS unit
     FROM sheet_rows WHERE sheet = 'dotacion' AND row_no > 1 GROUP BY 1
 ), visits AS (
-    SELECT case_id, list(DISTINCT upper(trim(new_value, ' '))) AS queues FROM case_log WHERE feed = 'historial' GROUP BY 1
+    SELECT case_id, list(DISTINCT upper(trim(new_value, ' '))) AS queues FROM case_log WHERE feed = 'historial'
+    GROUP BY 1
 )
 SELECT case_id,
     CASE WHEN contains(upper(subject), '[TERM') THEN 'Seguimiento termómetro'

@@ -5,7 +5,8 @@ WITH cases AS (
 ), comments AS (
     SELECT case_id, logged_at, list_max(regexp_extract_all(body, '\[P\d{3}\]')) AS code,
         upper(trim(replace(author, chr(160), ' '), ' ')) IN (
-            SELECT upper(trim(replace(cells[4], chr(160), ' '), ' ')) FROM sheet_rows WHERE sheet = 'dotacion' AND row_no > 1
+            SELECT upper(trim(replace(cells[4], chr(160), ' '), ' ')) FROM sheet_rows WHERE sheet = 'dotacion'
+                AND row_no > 1
         ) AS by_staff
     FROM case_log WHERE feed = 'comentario' AND logged_at IS NOT NULL
 ), latest AS (

@@ -12,7 +12,7 @@ from deskmill.operators.contracts import SMALLINT, ColumnSpec, convert_columns,
 from deskmill.operators.quality import require_none
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TYPED_TABLE = "case_columns"
 REJECTS_TABLE = "case_column_rejects"

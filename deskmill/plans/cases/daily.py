@@ -18,7 +18,7 @@ from deskmill.plans.cases.watchlists import load_case_watchlists, stored_watchli
 from deskmill.plans.sla.compliance import COMPLIANCE_TABLE, compliance_stages
 from deskmill.running import Report, report, run_steps, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 
 def _ingest_extracts(landing: Landing, warehouse: Warehouse, since: date | None, as_of: datetime) -> Report:

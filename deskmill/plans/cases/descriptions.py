@@ -8,7 +8,7 @@ from deskmill.functions.text import NO_BREAK_SPACE, empty_to_null
 from deskmill.plans.cases.records import latest_cases
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 FOLIOS_TABLE = "credit_note_folios"
 CAUSES_TABLE = "credit_note_causes"

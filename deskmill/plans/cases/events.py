@@ -16,7 +16,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, STATUS_FIELD, log_feed
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Draft, Warehouse
+from deskmill.tables.warehouse import Draft, Warehouse
 
 TAGS_TABLE = "comment_tags"
 # Comments can arrive this long after they were written.
@@ -50,6 +50,7 @@ def extract_tags(case_log: DataFrame) -> DataFrame:
 
 
 def store_tags(case_log: DataFrame, warehouse: Warehouse, since: date | None = None) -> Draft:
+    """Replace the stored tags logged from a day on, or all of them."""
     tags = extract_tags(case_log).withColumn("period", period_of("logged_at"))
     return replace_range(warehouse.table(TAGS_TABLE, "period"), tags, "logged_at", since)
 

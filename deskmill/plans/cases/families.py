@@ -8,7 +8,7 @@ from deskmill.operators.graphs import find_roots
 from deskmill.operators.joins import lookup
 from deskmill.plans.cases.records import COMMERCIAL_CASE, GROUPING_CASE, INTERNAL_CASE, MAIL_CASE, latest_cases
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 CHILD_COUNTS = {
     "grouping_children": GROUPING_CASE,

@@ -17,7 +17,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.cleaning import with_promised_time
 from deskmill.running import Report, log, report, run_steps
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 CASES_TABLE = "cases"
 STAGING_TABLE = "case_staging"
@@ -42,6 +42,7 @@ def reason_to_skip(rows: DataFrame | None, delivered_at: str, as_of: datetime |
 
 
 def skipped(job: str, reason: str) -> Report:
+    """Warn that a load is left out, and give the report that says why."""
     log.warning("%s is skipped because its feed is %s", job, reason)
     return {"skipped": reason}
 

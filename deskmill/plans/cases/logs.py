@@ -16,7 +16,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, MAILS, log_feed
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TABLES = {HISTORY: "case_history", COMMENTS: "case_comments", MAILS: "case_mails"}
 BACKUP_TABLE = "case_comments_backup"

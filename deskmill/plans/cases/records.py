@@ -10,7 +10,7 @@ from deskmill.functions.columns import ColumnLike, as_column, holds, recode
 from deskmill.functions.times import literal
 from deskmill.operators.ranking import keep_last_landed
 from deskmill.running import log
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 # The three feeds of the case log.
 HISTORY = "historial"
@@ -41,18 +41,22 @@ def latest_cases(extracts: DataFrame) -> DataFrame:
 
 
 def log_feed(case_log: DataFrame, feed: str) -> DataFrame:
+    """The rows of one of the log's three feeds."""
     return case_log.where(F.col("feed") == feed)
 
 
 def has_ended(status: ColumnLike = "status") -> Column:
+    """Whether a status ends a case; a missing or unknown one does not."""
     return holds(as_column(status).isin(ENDED))
 
 
 def general_status() -> Column:
+    """The one of four statuses that a case is reported under."""
     return recode(((F.col("status").isin(*names), general) for general, names in ENDINGS.items()), IN_PROGRESS)
 
 
 def recorded_end() -> Column:
+    """When a case was resolved or, failing that, closed."""
     return F.coalesce("resolved_at", "closed_at")
 
 

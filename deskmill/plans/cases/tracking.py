@@ -21,7 +21,7 @@ from deskmill.plans.cases.records import effective_close, general_status, has_en
 from deskmill.plans.cases.watchlists import LIST_FLAGS, checked_headers, read_watchlists
 from deskmill.running import Report, report, run_steps, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TRACKING_TABLE = "case_tracking"
 CURRENT_TABLE = "case_current"

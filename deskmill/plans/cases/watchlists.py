@@ -14,9 +14,9 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.quality import warn_if_any
 from deskmill.operators.sheets import file_headers, header_positions, missing_names, value_at
 from deskmill.running import Report, report
-from deskmill.sources.constants import no_rows
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.constants import no_rows
+from deskmill.tables.warehouse import Warehouse
 
 # Each list's sheet, which also names its table, and the flag that it becomes in case tracking.
 LIST_FLAGS = {

@@ -14,7 +14,7 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.loads import upsert
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 CONTACTS_TABLE = "contacts"
 REJECTS_TABLE = "contact_rejects"

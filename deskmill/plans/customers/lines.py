@@ -11,8 +11,8 @@ from deskmill.operators.joins import flag_membership, keep_members
 from deskmill.operators.loads import replace_present_periods, upsert
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 HISTORY_TABLE = "installed_base_history"
 DELIVERIES_TABLE = "installed_base_deliveries"

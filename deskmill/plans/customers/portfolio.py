@@ -17,7 +17,7 @@ from deskmill.operators.quality import check_keys, require_none
 from deskmill.operators.ranking import keep_last_landed
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 CURRENT_TABLE = "portfolio_current"
 QUARANTINE_TABLE = "portfolio_quarantine"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskmill.operators.profiling import as_inferred, infer_table_contract
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing, cell
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 PROFILE_TABLE = "sheet_profiles"
 

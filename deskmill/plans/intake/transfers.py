@@ -12,8 +12,8 @@ from deskmill.running import Report, report
 from deskmill.sources.database import Database, copy_table, read_database
 from deskmill.sources.delimited import read_export, write_delimited
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import is_local, scratch_folder
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import is_local, scratch_folder
+from deskmill.tables.warehouse import Warehouse
 
 # The session setting that names the database which ``database_table_copy`` goes through.
 DATABASE_SETTING = "spark.deskmill.database.url"

@@ -15,7 +15,7 @@ from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 BRONZE_TABLE = "mail_bronze"
 
@@ -24,14 +24,17 @@ LOCAL_OFFSET = -5 * HOUR
 
 
 def mailbox_address(mailbox: str = "mailbox") -> Column:
+    """The one spelling of a mailbox that the dimension uses."""
     return F.lower(F.trim(mailbox))
 
 
 def sent_time() -> Column:
+    """When a row of the workbooks was sent, in UTC; null if that cannot be read."""
     return parse_utc_instant("utc_text")
 
 
 def desk_time(utc: str = "sent_utc") -> Column:
+    """A UTC time on the desk's clocks."""
     return plus_seconds(utc, LOCAL_OFFSET)
 
 

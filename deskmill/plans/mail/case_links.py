@@ -13,8 +13,8 @@ from deskmill.plans.cases.records import MAIL_CASE, latest_cases
 from deskmill.plans.mail.bronze import sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 CONVERSATION_ID = "[0-9A-Fa-f]{32}"
 
@@ -31,6 +31,7 @@ def conversation_cases(extracts: DataFrame) -> DataFrame:
 
 
 def with_case_numbers(mails: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Add the ``case_numbers`` of each mail's conversation, or null."""
     return lookup(mails, conversation_cases(extracts), {"conversation": _conversation("conversation_id")})
 
 

@@ -1,7 +1,8 @@
 -- Each message once, with its UTC and local time.
 WITH timed AS (
     SELECT *,
-        if(regexp_full_match(utc_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
+        if(regexp_full_match(utc_text,
+            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
             timezone('UTC', try_cast(utc_text AS TIMESTAMPTZ)), NULL) AS sent_utc
     FROM mail_log
 ), messages AS (

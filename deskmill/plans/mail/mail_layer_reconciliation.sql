@@ -1,7 +1,8 @@
 -- What became of each file's raw rows.
 WITH timed AS (
     SELECT *,
-        if(regexp_full_match(utc_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
+        if(regexp_full_match(utc_text,
+            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
             timezone('UTC', try_cast(utc_text AS TIMESTAMPTZ)), NULL) AS sent_utc
     FROM mail_log
 ), classed AS (
@@ -13,6 +14,7 @@ WITH timed AS (
 )
 SELECT file_name, count(*) AS raw_rows, count(*) FILTER (fate = 'template') AS template_rows,
     count(*) FILTER (fate = 'repeated') AS repeated_rows, count(*) FILTER (fate = 'unreadable') AS unreadable_rows,
-    count(*) FILTER (fate = 'fact') AS fact_rows, count(*) FILTER (fate = 'fact' AND unknown_member) AS unknown_key_rows,
+    count(*) FILTER (fate = 'fact') AS fact_rows,
+    count(*) FILTER (fate = 'fact' AND unknown_member) AS unknown_key_rows,
     if(unknown_key_rows = 0, 'OK', 'FAILED') AS verdict
 FROM classed GROUP BY file_name

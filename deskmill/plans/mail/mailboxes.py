@@ -9,10 +9,11 @@ from deskmill.operators.ranking import keep_one
 from deskmill.plans.mail.bronze import mailbox_address, sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 
 def mailbox_dimension(warehouse: Warehouse) -> Dimension:
+    """The stored dimension; ``source`` says where each mailbox's ``agent`` was found."""
     return Dimension(warehouse.table("dim_mailbox"), "mailbox", "mailbox_key", unknown={"source": "UNKNOWN"})
 
 

@@ -12,7 +12,7 @@ from deskmill.plans.mail.bronze import bronze_messages, desk_time, mailbox_addre
 from deskmill.plans.mail.star import FACT_TABLE, mail_dimensions
 from deskmill.plans.mail.subjects import BOUNCE, INBOUND, OUTBOUND, with_subject_group
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 
 def message_measures(messages: DataFrame, by: Sequence[str]) -> DataFrame:

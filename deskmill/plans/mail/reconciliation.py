@@ -13,7 +13,7 @@ from deskmill.plans.mail.mailboxes import merge_mailboxes
 from deskmill.plans.mail.star import FACT_TABLE, lacks_audit_value, lacks_mandatory_key, mail_dimensions, message_facts
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 AUDIT_TABLE = "mail_audit"
 

@@ -17,7 +17,7 @@ from deskmill.plans.mail.case_links import with_case_numbers
 from deskmill.plans.mail.subjects import with_subject_group
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 SILVER_TABLE = "mail_silver"
 
@@ -28,11 +28,13 @@ WORKBOOK_PREFIX = "Registro_"
 
 
 def seat_of_mailbox() -> Column:
+    """The seat number behind a personal mailbox; null for a shared one."""
     pattern = rf"(?i)\ASM(\d{{1,9}})@{re.escape(DESK_DOMAIN)}\z"
     return F.regexp_extract(F.trim("mailbox"), pattern, 1).try_cast("long") + FIRST_SEAT
 
 
 def coordinator_of_file() -> Column:
+    """The coordinator whom a workbook is named after."""
     name = F.regexp_replace("file_name", rf"(?i)\A{WORKBOOK_PREFIX}|\.[^.]*\z", "")
     return trim_to_null(F.replace(name, F.lit("_"), F.lit(" ")))
 

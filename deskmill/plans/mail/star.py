@@ -21,9 +21,9 @@ from deskmill.plans.mail.mailboxes import mailbox_dimension, merge_mailboxes
 from deskmill.plans.mail.silver import SILVER_TABLE, load_mail_silver
 from deskmill.plans.mail.subjects import SUBJECT_RULES
 from deskmill.running import Report, report, run_steps, together
-from deskmill.sources.constants import one_row
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.constants import one_row
+from deskmill.tables.warehouse import Warehouse
 
 FACT_TABLE = "fact_message"
 RUNS_TABLE = "mail_runs"
@@ -44,6 +44,7 @@ def mail_dimensions(warehouse: Warehouse) -> list[Dimension]:
 
 
 def lacks_audit_value() -> Column:
+    """Whether a fact cannot be traced to the run that loaded it."""
     return any_of(map(F.isnull, AUDIT_COLUMNS))
 
 

@@ -30,6 +30,7 @@ SUBJECT_RULES = (
 
 
 def with_subject_group(mails: DataFrame) -> DataFrame:
+    """Add the ``subject_group`` of the first rule that holds, or null."""
     return classify_text(mails, SUBJECT_RULES, "subject_group")
 
 

@@ -16,8 +16,8 @@ from deskmill.plans.models.scoring import ranking_quality, score, train
 from deskmill.plans.surveys.answers import latest_answers, recommendation_score
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 MODEL = "detractor_text_model"
 RISKS_TABLE = "detractor_risks"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 # Risks are rounded so that the order in which tasks finish cannot show in them.
 RISK_DECIMALS = 6

@@ -12,8 +12,8 @@ from deskmill.plans import closing
 from deskmill.plans.traffic.feeds import is_offered, queue
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 FORECAST_TABLE = "contact_forecast"
 
@@ -24,7 +24,8 @@ PRIOR_CONTACTS = 50
 
 
 def hourly_contacts(traffic: DataFrame) -> DataFrame:
-    offered = traffic.where(is_offered()).where(filled("start_at", "pcrc"))
+    """The ``actual`` offered contacts of each queue and hour that had any."""
+    offered = traffic.where(is_offered() & filled("start_at", "pcrc"))
     hours = offered.groupBy(queue().alias("queue"), floor_time("start_at", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("actual"))
 

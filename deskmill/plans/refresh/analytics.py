@@ -32,8 +32,8 @@ from deskmill.plans.refresh.schedules import (
 )
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 SCHEDULE_TABLE = "refresh_schedule"
 SLOT_KEY = ["dataset_id", "slot_time"]

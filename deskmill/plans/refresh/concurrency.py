@@ -8,7 +8,7 @@ from deskmill.operators.aggregates import exact_percentiles
 from deskmill.operators.intervals import count_overlaps, overlapping_labels
 from deskmill.plans.refresh.history import REPORT_ZONE, RUN_KEY, has_failed, latest_runs, run_seconds
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 
 def finished_runs(runs: DataFrame) -> DataFrame:

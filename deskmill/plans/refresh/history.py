@@ -11,7 +11,7 @@ from deskmill.operators.loads import upsert
 from deskmill.operators.ranking import keep_one, number_rows
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 HISTORY_TABLE = "refresh_history"
 RUN_KEY = ["dataset_id", "run_id"]
@@ -26,10 +26,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def has_failed(status: str = "status") -> Column:
+    """Whether a run failed or was cancelled; either way its reports are out of date."""
     return holds(F.col(status).isin(*FAILURES))
 
 
 def run_seconds() -> Column:
+    """A run's exact duration; null while it is running."""
     return seconds_between("start_utc", "end_utc")
 
 

@@ -18,6 +18,7 @@ SELECT dataset_id, dataset_name, coalesce(len(reports), 0)::INT AS report_count,
         AS report_names,
     last_status, last_start_utc, last_ok_utc,
     row_number() OVER (
-        ORDER BY coalesce(last_status IN ('Failed', 'Cancelled'), false) DESC, last_start_utc DESC NULLS LAST, dataset_id
+        ORDER BY coalesce(last_status IN ('Failed', 'Cancelled'), false) DESC, last_start_utc DESC NULLS LAST,
+            dataset_id
     ) AS position
 FROM datasets LEFT JOIN outcomes USING (dataset_id)

@@ -26,9 +26,11 @@ WITH runs AS (
 ), blocks AS (
     SELECT DISTINCT workspace_id, dataset_id, isodow(moment)::INT AS weekday, strftime(moment, '%H:%M') AS block_start
     FROM placed, unnest(range(
-        time_bucket(INTERVAL 15 MINUTE, due), due + to_seconds(least(seconds, 604800)), INTERVAL 15 MINUTE)) AS t(moment)
+        time_bucket(INTERVAL 15 MINUTE, due), due + to_seconds(least(seconds, 604800)), INTERVAL 15 MINUTE))
+            AS t(moment)
 ), shared AS (
-    SELECT workspace_id, block_start, weekday, string_agg(dataset_id::VARCHAR, ' | ' ORDER BY dataset_id) AS dataset_ids,
+    SELECT workspace_id, block_start, weekday,
+        string_agg(dataset_id::VARCHAR, ' | ' ORDER BY dataset_id) AS dataset_ids,
         count(*)::INT AS members
     FROM blocks GROUP BY ALL HAVING members > 1
 )

@@ -61,6 +61,7 @@ def weekly_schedules(polls: DataFrame, zones: Mapping[str, str] = WINDOWS_ZONES)
 
 
 def scheduled_runs(runs: DataFrame) -> DataFrame:
+    """The runs that a schedule started, as opposed to those that someone asked for."""
     return runs.where(F.col("refresh_type") == SCHEDULED)
 
 

@@ -8,7 +8,8 @@ WITH runs AS (
     SELECT * EXCLUDE (runs) FROM refresh_extracts
     QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY extract_no DESC) = 1
 ), outcomes AS (
-    SELECT dataset_id, count(*) AS total, count(*) FILTER (status IN ('Failed', 'Cancelled')) AS failed FROM runs GROUP BY 1
+    SELECT dataset_id, count(*) AS total, count(*) FILTER (status IN ('Failed', 'Cancelled')) AS failed FROM runs
+    GROUP BY 1
 )
 SELECT workspace_id, count(*) AS datasets, count(*) FILTER (schedule.enabled) AS scheduled,
     coalesce(sum(len(reports)), 0)::BIGINT AS reports, coalesce(sum(total), 0)::BIGINT AS runs,

@@ -12,7 +12,7 @@ from deskmill.operators.joins import keep_latest_batch, lookup
 from deskmill.plans.customers.lines import delivered_period
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 # Segment names arrive with damaged accents, so only their beginning counts.
 SEGMENTS = {"Micro": "MICRO", "Mediana": "MEDIANA", "Peque": "PEQUEÑA"}

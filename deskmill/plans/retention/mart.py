@@ -12,7 +12,7 @@ from deskmill.plans.retention.base import summarize_installed_base
 from deskmill.plans.retention.cases import clean_retention_feed, explode_notes, resolution_days
 from deskmill.running import Report, report, run_steps
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 LOADS = {
     "installed_base_summary": summarize_installed_base,

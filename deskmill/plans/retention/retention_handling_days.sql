@@ -14,7 +14,8 @@ WITH cases AS (
 ), counted AS (
     SELECT case_id, strftime(opened_at, '%Y%m')::INT AS period, start_on,
         if(closed_on IS NULL, NULL,
-            greatest((SELECT count(*) FROM workdays WHERE d BETWEEN start_on AND closed_on) - 1, 0))::INT AS working_days
+            greatest((SELECT count(*) FROM workdays WHERE d BETWEEN start_on AND closed_on) - 1, 0))::INT
+                AS working_days
     FROM started
 )
 SELECT *, coalesce(working_days <= 2, false) AS within_2, coalesce(working_days <= 15, false) AS within_15 FROM counted

@@ -13,8 +13,8 @@ from deskmill.operators.sheets import apply_corrections, report_footers
 from deskmill.plans import closing
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing, cell
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Draft, Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Draft, Warehouse
 
 SHEET = "notas_credito"
 TABLE = "credit_notes"

@@ -8,9 +8,11 @@ WITH fixes AS (
     FROM sheet_rows WHERE sheet = 'notas_credito' AND row_no > 1
     WINDOW from_end AS (PARTITION BY file_name ORDER BY row_no DESC, line_no DESC)
     QUALIFY row_number() OVER from_end > 10 OR NOT bool_and(coalesce(
-        coalesce(list_count(cells), 0) = 0 OR cells[1] = 'Total' OR cells[1] LIKE 'Filtros aplicad%', false)) OVER from_end
+        coalesce(list_count(cells), 0) = 0 OR cells[1] = 'Total' OR cells[1] LIKE 'Filtros aplicad%', false))
+            OVER from_end
 )
-SELECT line_no, strftime(issued, '%Y%m')::INT AS period, cells[1] AS tax_id, cells[2] AS customer, cells[3] AS folio, issued,
+SELECT line_no, strftime(issued, '%Y%m')::INT AS period, cells[1] AS tax_id, cells[2] AS customer, cells[3] AS folio,
+    issued,
     cells[5]::DOUBLE AS net, cells[6]::DOUBLE AS vat, cells[7]::DOUBLE AS total, coalesce(fixed, cells[8]) AS agent
 FROM body LEFT JOIN fixes ON wrong = cells[8]
 WHERE cells[1] IS NOT NULL AND issued IS NOT NULL

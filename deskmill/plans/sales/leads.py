@@ -17,8 +17,8 @@ from deskmill.plans.sales.orders import COMPLETED, read_orders
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.schemas import SHEET_LAYOUTS
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 LEADS_TABLE = "sales_leads"
 REJECTS_TABLE = "sales_lead_rejects"

@@ -16,7 +16,7 @@ from deskmill.operators.sheets import apply_corrections
 from deskmill.plans import closing
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 FUNNEL_TABLE = "sales_funnel"
 REJECTS_TABLE = "sales_rejects"

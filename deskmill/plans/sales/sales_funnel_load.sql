@@ -4,7 +4,8 @@ WITH fixes AS (
     FROM sheet_rows WHERE sheet = 'correcciones' AND row_no > 1 AND cells[2] IS NOT NULL GROUP BY ALL
 ), orders_sold AS (
     SELECT line_no, cells,
-        list_transform(cells[2:3], lambda c: CASE WHEN regexp_full_match(c, '\d{4}-\d\d-\d\d 00:00:00|\d\d?/\d\d?/\d{4}')
+        list_transform(cells[2:3],
+            lambda c: CASE WHEN regexp_full_match(c, '\d{4}-\d\d-\d\d 00:00:00|\d\d?/\d\d?/\d{4}')
             THEN try_strptime(c, ['%Y-%m-%d 00:00:00', '%d/%m/%Y'])::DATE END) AS dates,
         upper(trim(cells[5], ' ')) AS status, try_cast(cells[6] AS INT) AS units,
         left(translate(cells[4], '.- ', ''), -1) AS customer_no

@@ -16,7 +16,7 @@ from deskmill.plans.cases.records import effective_close, has_ended, latest_case
 from deskmill.plans.sla.rules import RULE_KEYS, WORKING_TIME, clean_rules, with_targets
 from deskmill.running import Report, report, run_steps
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 RULES_TABLE = "sla_rules"
 DEADLINES_TABLE = "sla_deadlines"

@@ -28,9 +28,11 @@ WITH cases AS (
             AS sla_hours
     FROM cases LEFT JOIN offers o USING (case_id) GROUP BY case_id
 ), measured AS (
-    SELECT case_id, opened_at, coalesce(status IN ('Cerrado', 'Resuelto', 'Finalizado', 'Cancelado', 'Canceled', 'Rechazado'), false) AS ended,
+    SELECT case_id, opened_at,
+        coalesce(status IN ('Cerrado', 'Resuelto', 'Finalizado', 'Cancelado', 'Canceled', 'Rechazado'), false) AS ended,
         coalesce(resolved_at, closed_at,
-            if(status IN ('Cancelado', 'Cerrado', 'Resuelto'), modified_at, TIMESTAMP '2026-07-01 12:00:00')) AS ended_at
+            if(status IN ('Cancelado', 'Cerrado', 'Resuelto'), modified_at, TIMESTAMP '2026-07-01 12:00:00'))
+                AS ended_at
     FROM cases WHERE year(opened_at) BETWEEN 2021 AND 2033 AND year(ended_at) BETWEEN 2021 AND 2033
 ), started AS (
     SELECT c.*, if(d = opened_at::DATE AND opened_at::TIME >= '08:30', opened_at, d + TIME '09:00') AS start_at,
@@ -74,6 +76,7 @@ SELECT case_id, ended_at, sla_hours, sla_mode, if(sla_mode = 'Laboral', working_
     minutes AS handling_minutes,
     CASE WHEN ended_at > due_at THEN 'NO CUMPLE' WHEN due_at IS NULL OR ended THEN 'CUMPLE' ELSE 'DENTRO DE PLAZO' END
         AS compliance,
-    CASE WHEN day(due_at) <= 7 THEN 1 WHEN day(due_at) <= 14 THEN 2 WHEN day(due_at) <= 21 THEN 3 ELSE 4 END AS due_week,
+    CASE WHEN day(due_at) <= 7 THEN 1 WHEN day(due_at) <= 14 THEN 2 WHEN day(due_at) <= 21 THEN 3
+        ELSE 4 END AS due_week,
     least(greatest(1 + (ended_at::DATE - opened_at::DATE), 1), 9)::INT AS age_band
 FROM deadlines

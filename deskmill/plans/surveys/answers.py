@@ -30,10 +30,12 @@ def _on_scale(answer: ColumnLike, scale: dict[int, tuple[int, int]]) -> Column:
 
 
 def five_point_score(answer: ColumnLike) -> Column:
+    """-1, 0 or 1 for an answer from 1 to 5."""
     return _on_scale(answer, FIVE_POINT_SCALE)
 
 
 def recommendation_score(answer: ColumnLike = "nps") -> Column:
+    """-1 for a detractor, 0 for a passive and 1 for a promoter, from an answer of 0 to 10."""
     return _on_scale(answer, RECOMMENDATION_SCALE)
 
 

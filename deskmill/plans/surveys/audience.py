@@ -21,8 +21,8 @@ from deskmill.plans.mail.silver import DESK_DOMAIN
 from deskmill.running import Report, report, together
 from deskmill.sources.delimited import write_delimited
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 HISTORY_TABLE = "survey_audience"
 EXPORT = "survey_call_list"

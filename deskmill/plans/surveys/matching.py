@@ -21,7 +21,7 @@ from deskmill.operators.joins import (
 from deskmill.operators.ranking import keep_one
 from deskmill.plans.surveys.answers import WEB, answered_seat, latest_answers, recommendation_score
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 # The band for fewer days of tenure than each limit. A newcomer from another unit is a transfer instead.
 TENURE_BANDS = {30: "OJT", 90: "NUEVO", 180: "REGULAR"}
@@ -33,6 +33,7 @@ EARLIER_MONTHS = 3
 
 
 def tenure_band(days: Column, changed_unit: Column) -> Column:
+    """The band for an agent's days of tenure; null if these are unknown."""
     transfer = (days < min(TENURE_BANDS)) & changed_unit
     bands = [(days < limit, band) for limit, band in TENURE_BANDS.items()]
     return recode([(transfer, TRANSFER_BAND), *bands, (days.isNotNull(), VETERAN_BAND)])

@@ -22,8 +22,8 @@ from deskmill.plans.surveys.matching import with_agent_tenure
 from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 TABLE = "survey_quality"
 

@@ -15,7 +15,7 @@ from deskmill.operators.quality import require_none
 from deskmill.plans import closing
 from deskmill.running import Report, log, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TABLE = "survey_staging"
 QUARANTINE_TABLE = "survey_quarantine"

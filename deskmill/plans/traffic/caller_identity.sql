@@ -2,7 +2,8 @@
 WITH calls AS (
     SELECT line_no, start_at::DATE AS day,
         if(regexp_matches(tax_id, '[0-9]'), upper(translate(tax_id, '.- ', '')), NULL) AS id,
-        if(trim(phone, ' ') = '', NULL, if(regexp_full_match(phone, '\+?56\d{9}|\d9\d{8}'), right(phone, 9), phone)) AS number
+        if(trim(phone, ' ') = '', NULL, if(regexp_full_match(phone, '\+?56\d{9}|\d9\d{8}'), right(phone, 9), phone))
+            AS number
     FROM traffic
 ), contacts AS (
     SELECT replace(trim(cell, ' '), '.0', '') AS number, max(upper(translate(cells[2], '.- ', ''))) AS id

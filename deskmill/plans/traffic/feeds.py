@@ -31,6 +31,7 @@ def is_abandoned() -> Column:
 
 
 def is_offered() -> Column:
+    """Whether a contact reached a queue, be it answered or abandoned there."""
     return F.col("feed").isin(ANSWERED, ABANDONED)
 
 
@@ -43,10 +44,12 @@ def is_inbound_chat() -> Column:
 
 
 def queue() -> Column:
+    """The service queue's name in the one spelling that reports use."""
     return F.upper("pcrc")
 
 
 def service() -> Column:
+    """The service that a queue belongs to; null for queues that none of them owns."""
     return recode((queue().startswith(prefix), name) for prefix, name in SERVICES.items())
 
 

@@ -22,7 +22,7 @@ from deskmill.plans.traffic.segments import with_segments
 from deskmill.plans.workforce.seats import join_seat_snapshot
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TARGETS = ("INBOUND", "CHAT", "ABANDONO", "TRANSFER", "OUTBOUND", "CLEARED", "CALLBACK", "CROSS_INBOUND")
 TABLES = {target: f"traffic_{target.lower()}" for target in TARGETS}

@@ -20,7 +20,7 @@ from deskmill.plans import closing
 from deskmill.plans.traffic.feeds import CLOSE_DAY, is_answered, is_inbound_call, is_inbound_chat, queue, service
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 HORIZONS = (HALF_HOUR, *(hours * HOUR for hours in (1, 2, 3, 4, 6, 8, 10, 12, 24, 48, 72)), 7 * DAY, 15 * DAY)
 RATE_HORIZONS = {"rate_30m": HALF_HOUR, "rate_24h": DAY, "rate_7d": 7 * DAY}

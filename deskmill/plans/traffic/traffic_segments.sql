@@ -17,5 +17,6 @@ SELECT line_no, coalesce(listed_segment, '') AS segment,
         WHEN contains(upper(virtual_queue), 'TRIADAS_MICRO') THEN 'MICRO' ELSE 'REVISAR' END AS queue_segment,
     coalesce(trim(number, ' ') <> '', false) AS authorised
 FROM dated d
-LEFT JOIN customers c ON c.snapshot_date = d.snapshot_date AND id = replace(upper(translate(tax_id, '.- ', '')), 'K', '1')
+LEFT JOIN customers c ON c.snapshot_date = d.snapshot_date
+    AND id = replace(upper(translate(tax_id, '.- ', '')), 'K', '1')
 LEFT JOIN numbers ON number = ani

@@ -12,7 +12,7 @@ from deskmill.plans.workforce.intervals import readable_intervals, seconds_in
 from deskmill.plans.workforce.seats import join_seat_snapshot
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 DAILY_TABLE = "agent_attendance"
 INTERVAL_TABLE = "agent_interval_hours"

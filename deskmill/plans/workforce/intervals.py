@@ -15,7 +15,7 @@ from deskmill.plans import closing
 from deskmill.plans.workforce.seats import join_seat_snapshot
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 TABLE = "agent_intervals"
 INTERVAL_KEY = ("date_key", "slot", "login_id")

@@ -12,7 +12,7 @@ from deskmill.operators.ranking import keep_last_landed
 from deskmill.plans.surveys.answers import answered_seat, five_point_score, latest_answers
 from deskmill.plans.traffic.feeds import is_answered
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 EMPLOYEE_ID_LENGTH = 8
 

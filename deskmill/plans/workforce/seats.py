@@ -13,7 +13,7 @@ from deskmill.operators.joins import lookup_first
 from deskmill.operators.loads import replace_partitions, replace_present_periods
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 HISTORY_TABLE = "seat_history"
 CURRENT_TABLE = "seats_current"

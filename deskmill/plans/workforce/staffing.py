@@ -14,7 +14,7 @@ from deskmill.plans.traffic.feeds import is_abandoned, is_offered, queue
 from deskmill.plans.workforce.intervals import readable_intervals, seconds_in
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing, cell
-from deskmill.sources.warehouse import Warehouse
+from deskmill.tables.warehouse import Warehouse
 
 FORECAST_TABLE = "staffing_forecast"
 

@@ -1 +1 @@
-"""Where rows come from and go to: landed feeds, files in several formats, databases and stored tables."""
+"""Where rows come from and are handed to: landed feeds, delimited files, workbooks and databases."""

@@ -16,8 +16,8 @@ from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
 from deskmill.functions.text import empty_to_null, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
-from deskmill.sources.constants import no_rows
-from deskmill.sources.scratch import materialize
+from deskmill.tables.constants import no_rows
+from deskmill.tables.scratch import materialize
 
 # Double quotes, doubled inside a field; spaces and microseconds are data.
 DIALECT = {
@@ -44,6 +44,7 @@ class FileScan(NamedTuple):
 
 
 def reported_scan(rows: DataFrame, skipped: dict[str, str]) -> FileScan:
+    """Log each skipped file as a warning, so that callers who take only the rows hide nothing."""
     for path, reason in skipped.items():
         log.warning("skipped %s: %s", path, reason)
     return FileScan(rows, skipped)
@@ -98,6 +99,7 @@ class _Layout(NamedTuple):
 
     @classmethod
     def of(cls, first_line: bytes, is_utf8: bool, separators: str, wanted: Sequence[str]) -> "_Layout":
+        """Read a file's header with whichever separator finds most of the wanted columns."""
         encoding = UTF_8 if is_utf8 else WINDOWS_1252
         line = first_line.decode(encoding, "replace")
         readings = (cls(encoding, sign, tuple(next(csv.reader([line], delimiter=sign)))) for sign in separators)

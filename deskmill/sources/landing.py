@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmill.operators.quality import check_schema
-from deskmill.sources import filesystem
-from deskmill.sources.constants import no_rows
 from deskmill.sources.delimited import read_delimited, read_flat_file
 from deskmill.sources.schemas import FEEDS, OPTIONAL_FEEDS, SHEET_LAYOUTS
 from deskmill.sources.workbooks import read_sheet_rows
+from deskmill.tables import filesystem
+from deskmill.tables.constants import no_rows
 
 TEXT_READERS = {"csv": read_delimited, "txt": read_flat_file}
 FORMATS = ("parquet", *TEXT_READERS, "json", "xlsx")
@@ -39,6 +39,7 @@ class Landing:
         return next(landed, None)
 
     def has(self, feed: str) -> bool:
+        """Whether a feed has landed, in any format."""
         return self._format(feed) is not None
 
     def read(self, feed: str) -> DataFrame:

@@ -16,7 +16,7 @@ from deskmill.operators.ranking import number_rows
 from deskmill.operators.sheets import header_positions, missing_names, value_at
 from deskmill.sources import xlsx
 from deskmill.sources.delimited import FileScan, reported_scan
-from deskmill.sources.scratch import materialize
+from deskmill.tables.scratch import materialize
 
 MOST_ROWS_IN_A_SHEET = 1_048_576
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.times import literal, period_of, plus_seconds
 from deskmill.running import Report, report
-from deskmill.sources.warehouse import Table, Warehouse
+from deskmill.tables.warehouse import Table, Warehouse
 
 
 def drain(
@@ -29,6 +29,7 @@ def has_applied(table: Table, number: int) -> bool:
 
 
 def batch_mark(number: int) -> dict[str, int]:
+    """The bookmark to publish together with the rows of a micro-batch."""
     return {"batch": number}
 
 

@@ -12,9 +12,9 @@ from deskmill.operators.loads import replace_by_key
 from deskmill.plans.cases.records import HISTORY, STATUS_FIELD, has_ended, log_feed
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import drain
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 STATUS_TABLE = "case_status"
 
@@ -49,4 +49,5 @@ def stream_case_status(landing: Landing, warehouse: Warehouse, *, files_per_batc
 
 
 def stored_case_status(warehouse: Warehouse) -> DataFrame:
+    """The statuses as of the last micro-batch, one row per case."""
     return warehouse.table(STATUS_TABLE).read().drop("period")

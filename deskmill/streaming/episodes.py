@@ -12,9 +12,9 @@ from deskmill.operators.joins import drop_members, keep_members
 from deskmill.plans.traffic.feeds import caller_number, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import batch_mark, drain, has_applied
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 EPISODES_TABLE = "recontact_episodes"
 CALLER = ["number", "media"]
@@ -66,4 +66,5 @@ def stream_recontact_episodes(landing: Landing, warehouse: Warehouse, *, files_p
 
 
 def stored_episodes(warehouse: Warehouse) -> DataFrame:
+    """One row per episode, open ones included, with its first and last time and its contacts."""
     return warehouse.table(EPISODES_TABLE).read().drop("period")

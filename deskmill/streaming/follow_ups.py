@@ -11,8 +11,8 @@ from deskmill.plans.surveys.answers import five_point_score
 from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import batch_mark, drain, has_applied, near
+from deskmill.tables.warehouse import Warehouse
 
 SEEN_TABLE = "stream_follow_up_sides"
 PAIRS_TABLE = "survey_follow_ups"
@@ -78,4 +78,5 @@ def stream_survey_follow_ups(landing: Landing, warehouse: Warehouse, *, files_pe
 
 
 def stored_follow_ups(warehouse: Warehouse) -> DataFrame:
+    """Every pair found so far, with the seconds from the contact to the answer."""
     return warehouse.table(PAIRS_TABLE).read()

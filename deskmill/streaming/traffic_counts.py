@@ -12,9 +12,9 @@ from deskmill.operators.joins import keep_members
 from deskmill.operators.loads import replace_by_key
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.sources.scratch import materialize
-from deskmill.sources.warehouse import Warehouse
 from deskmill.streaming.batches import drain, near
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Warehouse
 
 RECORDS_TABLE = "stream_contact_records"
 COUNTS_TABLE = "traffic_counts"
@@ -51,4 +51,5 @@ def stream_traffic_counts(landing: Landing, warehouse: Warehouse, *, files_per_b
 
 
 def stored_traffic_counts(warehouse: Warehouse) -> DataFrame:
+    """The counts as of the last micro-batch, one row per feed and half hour."""
     return warehouse.table(COUNTS_TABLE).read().drop("period")

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmill.sources import filesystem
+from deskmill.tables import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmill.errors import SchemaMismatch
-from deskmill.sources import filesystem
-from deskmill.sources.constants import no_rows
-from deskmill.sources.scratch import scratch_folder
+from deskmill.tables import filesystem
+from deskmill.tables.constants import no_rows
+from deskmill.tables.scratch import scratch_folder
 
 Partition = int | date | None
 
@@ -101,6 +101,7 @@ class Table:
         return self._journal.current().get("marks", {})
 
     def partitions(self) -> set[Partition]:
+        """The partitions that hold rows, known without reading any."""
         return {_partition_in(folder) for folder in self._journal.current().get("folders", [])}
 
     def read(self, like: DataFrame | None = None, only: Collection[Partition] | None = None) -> DataFrame:
@@ -131,6 +132,7 @@ class Table:
         return listed | column.isNull() if None in partitions else listed
 
     def stage(self, rows: DataFrame) -> Draft:
+        """Write rows into a new folder without publishing them."""
         folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         writer.parquet(f"{self.warehouse.root}/data/{folder}")
@@ -172,6 +174,7 @@ class Table:
         return draft
 
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Draft:
+        """Add rows, leaving the stored ones as they are."""
         draft = self.stage(rows)
         self.publish(draft, lambda partition: False, marks)
         return draft
@@ -190,6 +193,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
+        """A handle on a table, loaded or not. Only writers need to name its partition column."""
         return Table(self, name, partition_by)
 
     def journal(self, kind: str, name: str) -> Journal:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from deskmill.session import build_session
 from deskmill.sources.landing import Landing
 from deskmill.sources.schemas import FEEDS
-from deskmill.sources.warehouse import Table, Warehouse
+from deskmill.tables.warehouse import Table, Warehouse
 from tests.support.damage import write_damaged_copy
 from tests.support.feeds import deliver
 

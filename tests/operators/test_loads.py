@@ -13,7 +13,7 @@ from deskmill.operators.loads import (
     unseen_events,
     upsert,
 )
-from deskmill.sources.warehouse import Table
+from deskmill.tables.warehouse import Table
 from tests.support.frames import column, frame, on, rows
 
 SCHEMA = "id int, value string, period int"

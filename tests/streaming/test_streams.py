@@ -2,11 +2,11 @@
 
 import pytest
 
-from deskmill.sources.warehouse import Table
 from deskmill.streaming.case_status import stored_case_status, stream_case_status
 from deskmill.streaming.episodes import stored_episodes, stream_recontact_episodes
 from deskmill.streaming.follow_ups import stored_follow_ups, stream_survey_follow_ups
 from deskmill.streaming.traffic_counts import stored_traffic_counts, stream_traffic_counts
+from deskmill.tables.warehouse import Table
 from tests.support.feeds import deliver
 from tests.support.frames import at, rows
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmill.errors import SchemaMismatch
-from deskmill.sources.scratch import materialize, shared_folder
+from deskmill.tables.scratch import materialize, shared_folder
 from tests.support.frames import column, frame, on, rows
 
 
