@@ -9,6 +9,13 @@ def period_of_day(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def checked_period(period: int) -> int:
+    """A period given by a person. A slip such as 2026 would sort before every month and reload them all."""
+    if period != ALL_PERIODS and not (1000 <= period // 100 <= 9999 and 1 <= period % 100 <= 12):
+        raise ValueError(f"{period} is not a month written yyyyMM; {ALL_PERIODS} stands for all months")
+    return period
+
+
 def first_day(period: int) -> date | None:
     """The day on which a period begins; ``ALL_PERIODS`` has no beginning."""
     return None if period == ALL_PERIODS else date(period // 100, period % 100, 1)
@@ -19,3 +26,8 @@ def open_period(today: date, close_day: int) -> int:
     if today.day <= close_day:
         return period_of_day(today.replace(day=1) - timedelta(days=1))
     return period_of_day(today)
+
+
+def period_to_reload(period: int | None, close_day: int) -> int:
+    """The period that a reload starts at: the one asked for, or else today's ``open_period``."""
+    return open_period(date.today(), close_day) if period is None else checked_period(period)

@@ -9,6 +9,7 @@ from deskmill.operators.aggregates import latest_values
 from deskmill.operators.comparison import column_surplus, diff_rows
 from deskmill.operators.joins import flag_membership, keep_members
 from deskmill.operators.loads import replace_present_periods, upsert
+from deskmill.periods import ALL_PERIODS, checked_period
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
 from deskmill.tables.scratch import materialize
@@ -44,7 +45,7 @@ def _publish_current_lines(warehouse: Warehouse) -> None:
         table.publish(draft)
 
 
-def load_installed_base(landing: Landing, warehouse: Warehouse, *, period: int | None = None) -> Report:
+def load_installed_base(landing: Landing, warehouse: Warehouse, *, period: int = ALL_PERIODS) -> Report:
     """Load the last delivery of each kind for one month, or for all months, and refresh the current lines.
 
     Rows that claim another month are dropped and over-long rows are quarantined. A delivery
@@ -52,7 +53,7 @@ def load_installed_base(landing: Landing, warehouse: Warehouse, *, period: int |
     """
     landing.check("installed_base")
     landed = landing.read("installed_base").withColumn("month", delivered_period().cast("int"))
-    if period is not None:
+    if checked_period(period) != ALL_PERIODS:
         landed = landed.where(F.col("month") == period)
     deliveries = materialize(landed.groupBy("kind", "month").agg(F.max("loaded_on").alias("loaded_on")))
     rows = keep_members(landed.where(F.col("period") == delivered_period()), deliveries, ["kind", "loaded_on"])

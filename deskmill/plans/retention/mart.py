@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.operators.loads import replace_from
-from deskmill.periods import ALL_PERIODS
+from deskmill.periods import ALL_PERIODS, checked_period
 from deskmill.plans import closing
 from deskmill.plans.retention.base import summarize_installed_base
 from deskmill.plans.retention.cases import clean_retention_feed, explode_notes, resolution_days
@@ -31,6 +31,7 @@ def load_retention_mart(
     start_at: str | None = None,
 ) -> Report:
     """Replace the retention tables from a period on: all in order, one by name, or from a failed load onwards."""
+    period = checked_period(period)
 
     def load(name: str) -> int:
         return replace_from(warehouse.table(name, "period"), LOADS[name](landing), period).count()

@@ -1,6 +1,5 @@
 """The daily traffic load: seven raw call and chat feeds become eight enriched reporting tables."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour
 from deskmill.operators.aggregates import tally
 from deskmill.operators.loads import periods_from
-from deskmill.periods import ALL_PERIODS, open_period
+from deskmill.periods import ALL_PERIODS, period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, is_answered, is_inbound_call, is_inbound_chat, service
@@ -76,8 +75,7 @@ def load_contact_traffic(
 
     The feeds are enriched and written in one pass. Rows with a bad period or no route go to a quarantine.
     """
-    if period is None:
-        period = open_period(date.today(), CLOSE_DAY)
+    period = period_to_reload(period, CLOSE_DAY)
     landing.check("traffic", "seat_days", "portfolio_snapshots", "sheet_rows", "installed_base")
     routed = route_traffic(landing.read("traffic"))
     due = F.isnull("problem") & (F.col("period") >= f"{period:06d}")

@@ -1,7 +1,6 @@
 """First-contact resolution: a contact is resolved at a horizon if its caller does not come back within it."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from deskmill.operators.filters import with_required
 from deskmill.operators.loads import periods_from
 from deskmill.operators.quality import check_schema, require_none
 from deskmill.operators.windows import neighbour_times
-from deskmill.periods import ALL_PERIODS, first_day, open_period
+from deskmill.periods import ALL_PERIODS, first_day, period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.traffic.feeds import CLOSE_DAY, is_answered, is_inbound_call, is_inbound_chat, queue, service
 from deskmill.running import Report, report
@@ -74,8 +73,7 @@ def load_first_contact_resolution(
     landing: Landing, warehouse: Warehouse, *, period: int | None = None, validate_only: bool = False
 ) -> Report:
     """Replace the resolution flags from a month on; by default this month, and last month through day 4."""
-    if period is None:
-        period = open_period(date.today(), CLOSE_DAY)
+    period = period_to_reload(period, CLOSE_DAY)
     landing.check("traffic")
     table = warehouse.table(TABLE, "period")
     flagged = flag_contacts(landing.read("traffic").where(within("agent_start_at", first_day(period))))

@@ -1,5 +1,6 @@
 """Wall-clock arithmetic, labels and reporting periods."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import (
@@ -11,7 +12,7 @@ from deskmill.functions.times import (
     reporting_half_hour,
 )
 from deskmill.operators.business_time import WorkingCalendar
-from deskmill.periods import open_period
+from deskmill.periods import open_period, period_to_reload
 from tests.support.frames import applied, at, on, settings
 
 
@@ -47,3 +48,9 @@ def test_the_period_after_december_is_january():
 
 def test_last_month_stays_open_through_the_close_day():
     assert [open_period(on(day), close_day=4) for day in ("2026-01-04", "2026-01-05")] == [202512, 202601]
+
+
+@pytest.mark.parametrize("period", [2026, 202613, 20260501])
+def test_a_mistyped_period_is_refused(period):
+    with pytest.raises(ValueError, match="yyyyMM"):
+        period_to_reload(period, close_day=4)
