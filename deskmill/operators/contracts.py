@@ -6,10 +6,21 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+    VarcharType,
+)
 
 from deskmill.functions.columns import labels_that_hold
 from deskmill.functions.encoding import fit_code_page, outside_code_page
-from deskmill.functions.parsing import parse_decimal
+from deskmill.functions.identifiers import repair_numeric_id
+from deskmill.functions.parsing import parse_decimal, standardize_timestamp
+from deskmill.functions.text import normalize_nulls
 
 Conversion = Callable[[Column], Column]
 
@@ -75,6 +86,28 @@ class ColumnSpec:
         return value
 
 
+def declared_column(field: StructField, name: str) -> ColumnSpec:
+    """The contract that a SQL column declaration such as ``varchar(8) NOT NULL`` stands for.
+
+    Cells are trimmed and null markers removed. Dates and times may have any of the usual forms, and
+    whole numbers the ``.0`` that spreadsheets add.
+    """
+    dtype = field.dataType
+
+    def parse(text: Column) -> Column:
+        if isinstance(dtype, DateType | TimestampNTZType | TimestampType):
+            return standardize_timestamp(text).cast(dtype)
+        return (repair_numeric_id(text) if isinstance(dtype, IntegralType) else text).try_cast(dtype)
+
+    return ColumnSpec(
+        name,
+        clean=lambda cell: normalize_nulls(F.trim(cell)),
+        parse=unchanged if isinstance(dtype, StringType | VarcharType) else parse,
+        required=not field.nullable,
+        width=dtype.length if isinstance(dtype, VarcharType) else None,
+    )
+
+
 def _conversions(df: DataFrame, contract: Sequence[ColumnSpec]) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with each column's cleaned text and parsed value, and every rule as a condition over them."""
     texts = {f"_text_{spec.target}": spec.clean(F.col(spec.source or spec.target)) for spec in contract}

@@ -11,37 +11,46 @@ from deskmill.functions.columns import filled
 from deskmill.functions.times import DAY, HOUR, MINUTE, time_slice
 from deskmill.tables.scratch import materialize
 
+# With no more partitions than this, one oversized task costs less than a further shuffle of all rows.
+_FEW_PARTITIONS = 16
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def _slice_seconds(df: DataFrame) -> int:
     """A length of time that spreads even one month of a single key over all shuffle partitions."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(30 * DAY // partitions, MINUTE), DAY)
+    return min(max(30 * DAY // _shuffle_partitions(df), MINUTE), DAY)
 
 
 def neighbour_times(
-    df: DataFrame, keys: Sequence[str], time: str, tie_break: str, slice_seconds: int | None = None
+    df: DataFrame, keys: Sequence[str], time: str, row_number: str, block_rows: int = 100_000
 ) -> DataFrame:
     """Add ``previous_at`` and ``next_at``, the times of each row's neighbours among the rows of its key.
 
     A switchboard number can hold a large share of all contacts, so a key is never sorted whole.
-    Rows first find their neighbours within a short slice of time. Only the first and last row of
-    each slice then meet across slices, which bounds that window by the calendar.
+    Rows first find their neighbours within a slice of time. Only the first and last row of each
+    slice then meet across slices, which bounds that window by the calendar. Rows that even share
+    their time are cut into blocks of ``row_number``, which also orders them, in the same way.
     """
-    inside = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
-    across = Window.partitionBy(*keys, "_settled_in").orderBy(time, tie_break)
-    settled = filled("previous_at", "next_at")
-    return (
-        df.withColumn("_slice", time_slice(time, slice_seconds or _slice_seconds(df)))
-        .withColumns({"previous_at": F.lag(time).over(inside), "next_at": F.lead(time).over(inside)})
-        .withColumn("_settled_in", F.when(settled, F.col("_slice")))
-        .withColumns(
+    block = F.floor(F.col(row_number) / block_rows)
+    stretches = [[time_slice(time, _slice_seconds(df))], []]
+    if _shuffle_partitions(df) > _FEW_PARTITIONS:
+        stretches.insert(0, [F.col(time), block])
+
+    linked = df.withColumns(dict.fromkeys(["previous_at", "next_at"], F.lit(None)))
+    for stretch in stretches:
+        # Rows that already have both neighbours wait in small groups of their own.
+        waiting_in = F.when(filled("previous_at", "next_at"), block)
+        window = Window.partitionBy(*keys, *stretch, waiting_in).orderBy(time, row_number)
+        linked = linked.withColumns(
             {
-                "previous_at": F.coalesce("previous_at", F.lag(time).over(across)),
-                "next_at": F.coalesce("next_at", F.lead(time).over(across)),
+                "previous_at": F.coalesce("previous_at", F.lag(time).over(window)),
+                "next_at": F.coalesce("next_at", F.lead(time).over(window)),
             }
         )
-        .drop("_slice", "_settled_in")
-    )
+    return linked
 
 
 def running_totals(df: DataFrame, time: str, amounts: Mapping[str, str]) -> DataFrame:

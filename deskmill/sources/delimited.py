@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
@@ -75,8 +75,14 @@ def _empty_files(lines: DataFrame, seen: Sequence[str]) -> dict[str, str]:
     return {path: "empty file" for path in lines.inputFiles() if urlsplit(path).path not in with_lines}
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, dtype in rows.dtypes if dtype == "string" and name != "file_path"]
+def _named(header: str) -> Column:
+    """The column with exactly this name, which may hold dots."""
+    return F.col(f"`{header.replace('`', '``')}`")
+
+
+def _change_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = (name for name, dtype in rows.dtypes if dtype == "string" and name != "file_path")
+    return rows.withColumns({name: change(_named(name)) for name in texts})
 
 
 def _read_csv(
@@ -85,9 +91,7 @@ def _read_csv(
     reader = spark.read.schema(schema).options(**DIALECT, **options, multiLine=True, mode="FAILFAST")
     rows = reader.csv(list(paths), encoding=LATIN_1 if encoding == WINDOWS_1252 else encoding)
     rows = rows.select("*", "_metadata.file_path")
-    if encoding == WINDOWS_1252:
-        return rows.withColumns({name: latin1_to_windows(name) for name in _text_columns(rows)})
-    return rows
+    return _change_texts(rows, latin1_to_windows) if encoding == WINDOWS_1252 else rows
 
 
 class _Layout(NamedTuple):
@@ -111,7 +115,7 @@ class _Layout(NamedTuple):
         for field in schema:
             fields[self.header.index(field.name)] = field
         rows = _read_csv(spark, map(_literal_path, uris), StructType(fields), self.encoding, sep=self.separator)
-        return rows.select(*schema.names, "file_path")
+        return rows.select(*map(_named, schema.names), "file_path")
 
 
 def read_delimited(
@@ -140,8 +144,9 @@ def read_delimited(
     empty = no_rows(spark, StructType([*schema, StructField("file_path", StringType())]))
     parts = [layout.read(spark, paths, schema) for layout, paths in layouts.items()]
     rows = reduce(DataFrame.unionByName, parts, empty)
-    rows = rows.withColumns({name: normalize_line_ends(empty_to_null(name)) for name in _text_columns(rows)})
-    return reported_scan(rows.fillna("") if keep_empty else rows, skipped)
+    if_empty = F.lit("" if keep_empty else None)
+    rows = _change_texts(rows, lambda text: F.coalesce(normalize_line_ends(empty_to_null(text)), if_empty))
+    return reported_scan(rows, skipped)
 
 
 def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separator: str = ";") -> FileScan:
@@ -193,7 +198,7 @@ def read_legacy_csv(spark: SparkSession, folder: str, columns: dict[str, str], s
 def write_delimited(rows: DataFrame, folder: str, separator: str = ";", encoding: str = UTF_8) -> None:
     """Export rows to a new folder, in column order, with a header in each file and CRLF line ends."""
     if encoding == WINDOWS_1252:
-        rows = rows.withColumns({name: windows_to_latin1(name) for name in _text_columns(rows)})
+        rows = _change_texts(rows, windows_to_latin1)
         encoding = LATIN_1
     writer = rows.write.options(**DIALECT, timestampNTZFormat=EXPORT_TIME_FORMAT, maxRecordsPerFile=EXPORT_FILE_ROWS)
     writer.csv(folder, sep=separator, lineSep="\r\n", encoding=encoding, emptyValue="")

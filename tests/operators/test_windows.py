@@ -14,17 +14,18 @@ from tests.support.frames import at, frame, in_order, rows, settings
 START = at("2026-01-01")
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 60, 100_000])
-def test_neighbours_do_not_depend_on_the_slices(slice_seconds):
-    dice = random.Random(slice_seconds)
+@pytest.mark.parametrize(("partitions", "seconds"), [(8, 900), (8, 900_000), (400, 3), (400, 90_000)])
+def test_neighbours_do_not_depend_on_slices_and_blocks(partitions, seconds):
+    dice = random.Random(seconds)
     keys = ["a", "a", "a", "b", None]
-    events = [(n, dice.choice(keys), START + timedelta(seconds=dice.randrange(900))) for n in range(300)]
+    events = [(n, dice.choice(keys), START + timedelta(seconds=dice.randrange(seconds))) for n in range(300)]
     expected = []
     for key in ("a", "b", None):
         ordered = sorted((event for event in events if event[1] == key), key=lambda event: (event[2], event[0]))
         times = [None, *(time for _, _, time in ordered), None]
         expected += [(*event, times[place], times[place + 2]) for place, event in enumerate(ordered)]
-    linked = neighbour_times(frame("id int, key string, at timestamp_ntz", *events), ["key"], "at", "id", slice_seconds)
+    with settings(spark_sql_shuffle_partitions=str(partitions)):
+        linked = neighbour_times(frame("id int, key string, at timestamp_ntz", *events), ["key"], "at", "id", 40)
     assert rows(linked) == in_order(expected)
 
 

@@ -1,5 +1,6 @@
 """Checks on landed feeds, profiling and exports."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from deskmill.errors import QualityError
 from deskmill.plans.cases.ingest import ingest_cases
 from deskmill.plans.intake.checks import gate_traffic
+from deskmill.plans.intake.declared import load_declared_files, staff_list_load
 from deskmill.plans.intake.profiling import inferred_table_name, load_inferred_tables
 from deskmill.plans.intake.transfers import export_latest_periods
 from deskmill.plans.sla.compliance import build_sla_compliance
@@ -17,7 +19,7 @@ from deskmill.plans.workforce.intervals import append_agent_intervals
 from deskmill.sources.delimited import read_export
 from deskmill.sources.landing import Landing
 from tests.support.feeds import sheet
-from tests.support.frames import at, on
+from tests.support.frames import at, column, on, rows
 
 
 @pytest.mark.parametrize(
@@ -64,3 +66,42 @@ def test_a_rerun_replaces_the_export(spark, land, warehouse):
     assert (latest["periods"], latest["rows"]) == (["202604", "202603"], 3)
     export_latest_periods(landing, warehouse, table="traffic")
     assert read_export(spark, warehouse.files("traffic_export"), landing.read("traffic").schema).count() == 6
+
+
+def test_declared_files_are_typed_checked_and_reloaded_from_a_period(warehouse, tmp_path_factory):
+    def load(*lines: str, **options) -> dict:
+        folder = tmp_path_factory.mktemp("targets")
+        (folder / "targets.csv").write_text("\n".join(lines), encoding="cp1252")
+        columns = "Periodo int NOT NULL, `Cód. asesor` varchar(3), Meta decimal(5,1), Desde date"
+        return load_declared_files(
+            warehouse, folder=str(folder), table="targets", columns=columns, period_column="Periodo", **options
+        )
+
+    header = "Cód. asesor;Periodo;Meta;Desde"
+    load(header, " a ;202605.0;1.5;2/5/2026", "b;202606;NULL;46100")
+    outcome = load(header, "c;202606;;", "long;202606;x;", "d;;;", period=202606)
+    assert outcome == {"written": 1, "rejected": 2, "skipped_files": 0}
+    errors = column(warehouse.table("targets_rejects").read(), "errors")
+    assert errors == [["cod_asesor:width", "meta:type"], ["periodo:null"]]
+    for lines, options in (([header, "e;junio;;"], {"strict": True}), (["Otra cosa", "1"], {})):
+        with pytest.raises(QualityError):
+            load(*lines, **options)
+    stored = rows(warehouse.table("targets").read().drop("file_path"))
+    assert stored == [(202605, "a", Decimal("1.5"), on("2026-05-02")), (202606, "c", None, None)]
+
+
+def test_the_staff_list_keeps_only_rows_that_fit(spark, land):
+    cells = [
+        ["202606", " 07 ", "51030001", "Ana", "Triadas", "NULL", "2025-11-16", "3/6/2026 18:00"],
+        ["202606", "8"],
+        ["202606", "8"],
+        ["202606", ""],
+        ["junio", "9"],
+        ["202606", "9", None, None, None, None, "2025-02-30"],
+        None,
+    ]
+    assert rows(staff_list_load(spark, land(sheet_rows=sheet("dotacion", *cells)).folder)) == [
+        (2, 202606, "07", "51030001", "Ana", "Triadas", None, on("2025-11-16"), on("2026-06-03")),
+        (3, 202606, "8", *[None] * 6),
+        (4, 202606, "8", *[None] * 6),
+    ]

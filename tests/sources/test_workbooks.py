@@ -7,6 +7,7 @@ from zipfile import ZipFile
 from pyspark.sql.types import StructType
 
 from deskmill.operators.quality import check_schema
+from deskmill.plans.intake.declared import load_declared_files
 from deskmill.plans.sales.orders import load_sales_funnel
 from deskmill.sources.landing import Landing
 from deskmill.sources.schemas import FEEDS
@@ -83,3 +84,13 @@ def test_a_job_runs_straight_from_landed_workbooks(spark, tmp_path, warehouse):
     load_sales_funnel(landing, warehouse)
     loaded = rows(warehouse.table("sales_funnel").read(), "units", "entered", "enabled")
     assert loaded == [(units, on("2026-03-19"), on("2026-03-20")) for units in (5, 46100)]
+
+
+def test_a_declared_sheet_replaces_its_whole_table(tmp_path, warehouse):
+    band = "<row><c><v>46100</v></c><c><v>7</v></c></row>"
+    write_workbook(tmp_path / "bands.xlsx", texts("Desde", "Comisión") + band)
+    for _ in range(2):
+        load_declared_files(
+            warehouse, folder=str(tmp_path), table="bands", columns="`Comisión` int, Desde date", sheet="Datos"
+        )
+    assert rows(warehouse.table("bands").read(), "sheet_row", "comision", "desde") == [(2, 7, on("2026-03-19"))]

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill import catalog
-from deskmill.functions.times import within
+from deskmill.functions.times import literal, within
 from deskmill.operators.joins import lookup
+from deskmill.operators.windows import neighbour_times
 from deskmill.plans.cases.records import latest_cases
 from deskmill.sources.landing import Landing
-from tests.support.frames import frame, on, settings
+from tests.support.frames import at, column, frame, on, settings
 
 
 def final_plan(df: DataFrame) -> str:
@@ -32,6 +33,15 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, ho
         assert "skew=true" in final_plan(lookup(events, events.groupBy("key").count(), ["key"]))
 
 
+def test_copies_of_one_contact_do_not_end_up_in_one_task(spark):
+    copies = spark.range(40_000).withColumns({"caller": F.hash("id") % 1, "at": literal(at("2026-06-01 10:00"))})
+    with settings(spark_sql_shuffle_partitions="32", spark_sql_adaptive_coalescePartitions_enabled="false"):
+        linked = neighbour_times(copies, ["caller"], "at", "id", block_rows=500)
+        per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("next_at").alias("rows"))
+        sizes = column(per_task, "rows")
+    assert sum(sizes) == 39_999 and max(sizes) < 5_000
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark, sample_dir):
     plan = final_plan(latest_cases(Landing(spark, sample_dir).read("case_extracts")).select("case_id", "status"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
