@@ -47,7 +47,9 @@ def stage_range(
     cut_months = {period_of_day(bound) for bound in (since, before) if bound is not None and bound.day > 1}
     spared = table.read(like=rows, only=cut_months).where(~in_range)
 
-    def replaced(period: int) -> bool:
+    def replaced(period: int | None) -> bool:
+        if period is None:
+            return since is None and before is None
         inside = (since is None or period >= period_of_day(since)) and (before is None or first_day(period) < before)
         return inside or period in cut_months
 
@@ -59,7 +61,8 @@ def replace_range(
 ) -> Draft:
     """Replace the rows whose ``column`` lies in a half-open range of days, in a table partitioned by its month.
 
-    Stored rows are read only for a month that a bound cuts through.
+    Stored rows are read only for a month that a bound cuts through. Undated rows lie in no range
+    but the one without bounds.
     """
     draft, replaced = stage_range(table, rows, column, since, before)
     table.publish(draft, replaced)

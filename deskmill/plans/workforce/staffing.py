@@ -45,7 +45,8 @@ def append_staffing_forecast(landing: Landing, warehouse: Warehouse) -> Report:
         *(cell(position).alias(name) for name, position in FORECAST_CELLS.items()),
         F.lit(SHRINKAGE).cast("decimal(3,2)").alias("shrinkage"),
     )
-    appended = append_unseen(warehouse.table(FORECAST_TABLE), rows, ["line_no"])
+    # Planners reuse a file for the next week, so a row is known by its content rather than its place.
+    appended = append_unseen(warehouse.table(FORECAST_TABLE), rows, rows.drop("line_no").columns)
     return report("staffing_forecast_append", appended=appended.count())
 
 

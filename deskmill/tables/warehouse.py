@@ -207,6 +207,10 @@ class Warehouse:
         layout = ["table_id", partition_by] if partition_by else ["table_id"]
         rows.withColumn("table_id", route).write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
         tables = [self.table(name, partition_by) for name in names]
+        written = filesystem.list_names(self.spark, f"{self.root}/data/{load}")
+        routes = {name.partition("=")[2] for name in written if name.startswith("table_id=")}
+        if astray := routes - {table.name for table in tables}:
+            raise ValueError(f"rows were routed to tables that were not named: {sorted(astray)}")
         return {table: table.draft_at(f"{load}/table_id={table.name}", rows.schema) for table in tables}
 
     def publish_files(self, name: str, write: Callable[[str], Any]) -> str:

@@ -58,6 +58,15 @@ def test_a_range_spares_the_rest_of_the_months_that_it_cuts(warehouse):
     ]
 
 
+def test_undated_rows_are_replaced_only_by_a_full_load(warehouse):
+    stored, schema = warehouse.table("daily", "period"), "label string, day date, period int"
+    replace_range(stored, frame(schema, ("old", None, None)), "day")
+    replace_range(stored, frame(schema, ("partial", None, None)), "day", since=on("2026-01-01"))
+    assert column(stored.read(), "label") == ["old"]
+    replace_range(stored, frame(schema, ("full", None, None)), "day")
+    assert column(stored.read(), "label") == ["full"]
+
+
 def test_replacing_by_key_keeps_repeats_and_moves_rows_between_partitions(table):
     february = files_of(table, 202602)
     replace_by_key(table, frame(SCHEMA, (1, "new", 202603), (1, "new", 202603)), ["id"])

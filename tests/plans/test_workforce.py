@@ -45,7 +45,7 @@ def test_attendance_takes_the_break_off_a_long_shift(land, warehouse):
     assert days == [("DH", 0.25, 7), ("FH", 0, 2)]
 
 
-def test_forecast_rows_that_are_stored_stay_as_they_are(land, warehouse):
-    append_staffing_forecast(land(sheet_rows=sheet("curva", [], [None, "first"])), warehouse)
-    append_staffing_forecast(land(sheet_rows=sheet("curva", [], [None, "again"], [None, "more"])), warehouse)
-    assert rows(warehouse.table("staffing_forecast").read(), "slot_no", "day_text") == [(1, "first"), (2, "more")]
+def test_a_reused_forecast_file_adds_its_new_rows_once_and_leaves_the_old(land, warehouse):
+    for week in ("first", "second", "second"):
+        append_staffing_forecast(land(sheet_rows=sheet("curva", [], [None, week])), warehouse)
+    assert rows(warehouse.table("staffing_forecast").read(), "slot_no", "day_text") == [(1, "first"), (1, "second")]

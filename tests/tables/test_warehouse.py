@@ -51,6 +51,12 @@ def test_one_pass_fills_several_tables(warehouse):
     assert [rows(warehouse.table(name).read()) for name in "bc"] == [[("b", on("2026-01-02"))], []]
 
 
+@pytest.mark.parametrize("route", ["elsewhere", None])
+def test_a_row_without_a_named_table_is_an_error_rather_than_lost(warehouse, route):
+    with pytest.raises(ValueError, match="not named"):
+        warehouse.route_rows(frame("name string", ("a",), (route,)), F.col("name"), ["a"])
+
+
 def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="plain name"):
         warehouse.table("../elsewhere").replace(spark.range(1))
