@@ -13,6 +13,7 @@ from deskmill.tables.scratch import materialize
 
 # With no more partitions than this, one oversized task costs less than a further shuffle of all rows.
 _FEW_PARTITIONS = 16
+_SALTS_PER_PARTITION = 8
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -34,15 +35,15 @@ def neighbour_times(
     slice then meet across slices, which bounds that window by the calendar. Rows that even share
     their time are cut into blocks of ``row_number``, which also orders them, in the same way.
     """
-    block = F.floor(F.col(row_number) / block_rows)
     stretches = [[time_slice(time, _slice_seconds(df))], []]
     if _shuffle_partitions(df) > _FEW_PARTITIONS:
-        stretches.insert(0, [F.col(time), block])
+        stretches.insert(0, [F.col(time), F.floor(F.col(row_number) / block_rows)])
 
+    # Rows that already have both neighbours are spread evenly, out of the others' way.
+    salt = F.pmod(F.xxhash64(row_number), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(df)))
+    waiting_in = F.when(filled("previous_at", "next_at"), salt)
     linked = df.withColumns(dict.fromkeys(["previous_at", "next_at"], F.lit(None)))
     for stretch in stretches:
-        # Rows that already have both neighbours wait in small groups of their own.
-        waiting_in = F.when(filled("previous_at", "next_at"), block)
         window = Window.partitionBy(*keys, *stretch, waiting_in).orderBy(time, row_number)
         linked = linked.withColumns(
             {
