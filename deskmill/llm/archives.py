@@ -95,3 +95,5 @@ def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     limit_batches(spark)
     spark.dataSource.register(WarcSource)
+    # Spark looks for Python sources in the calling thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
