@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, the label that it earns, and the share of its words that must be found in order."""
+    """A wording, the label that it earns, and how much of it a span must match; 1 means word for word."""
 
     label: str
     text: str

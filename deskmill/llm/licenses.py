@@ -25,10 +25,12 @@ def scan_licenses(
     """Add ``n_words`` and ``licenses``, the verified spans in the order of the text.
 
     A span has ``start`` and ``stop`` (words from 0, the latter excluded), ``label``, ``template`` (its index) and
-    ``coverage`` (the share of the template's words found in order). Words are alphanumeric runs, with A-Z
-    lower-cased. Every verbatim occurrence is a span of its own; partial matches whose diagonals lie within
-    ``max_drift`` words of each other are judged together. A null or empty text has no words and no spans. Rows with a
-    null or repeated ``doc_id`` are each judged by their own text.
+    ``coverage``: the words that span and template share in order, as a part of the longer of the two. Words are
+    alphanumeric runs, with A-Z lower-cased. Every verbatim occurrence is a span of its own, and only those reach 1.
+    Partial matches whose diagonals lie within ``max_drift`` words of each other are judged together.
+
+    A null or empty text has no words and no spans. Rows with a null or repeated ``doc_id`` are each judged by their
+    own text.
     """
     lengths = Words([template.text.encode() for template in templates], ALPHANUMERIC, lower=True).counts
     if not templates or lengths.min() < gram_words:
@@ -123,6 +125,6 @@ def _verify(bands: DataFrame, gram_words: int) -> DataFrame:
         {
             "start": F.col("start").cast("long"),
             "stop": (F.col("last") + gram_words).cast("long"),
-            "coverage": F.col("covered") / F.col("length"),
+            "coverage": F.col("covered") / F.greatest("length", F.col("last") + gram_words - F.col("start")),
         }
     ).where(F.col("coverage") >= F.col("min_coverage"))

@@ -162,8 +162,8 @@ def _loners(contents: DataFrame, scheme: MinHash) -> DataFrame:
         for batch in batches:
             sets = list(scheme.shingle_sets(texts_of(batch)))
             sizes = np.array([len(shingles) for shingles in sets])
-            ids = batch["set_id"].to_numpy().repeat(sizes)
-            yield pa.record_batch({"set_id": ids, "size": sizes.repeat(sizes), "shingle": np.concatenate(sets)})
+            ids, shingles = batch["set_id"].to_numpy().repeat(sizes), np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"set_id": ids, "size": sizes.repeat(sizes), "shingle": shingles})
 
     shingles = map_batches(contents.select("set_id", "text"), list_shingles, "set_id long, size long, shingle long")
     holders = shingles.groupBy("shingle").agg(F.count("*"), F.min("set_id"), F.min("size"))
