@@ -9,6 +9,10 @@ class QualityError(ValueError):
     """Rows break a rule that a load insists on."""
 
 
+class UnreadableDelivery(QualityError):
+    """A landed file, or a value in it, cannot be read, and going on without it would lose data."""
+
+
 class StepFailed(RuntimeError):
     """A named step of a job failed; the job can be started again from ``step``."""
 

@@ -108,10 +108,16 @@ def parse_sheet_date(text: ColumnLike) -> Column:
     return F.coalesce(_cast_if(text, rf"{_ISO_DATE} 00:00:00", "date"), parse_day_first_date(text))
 
 
+def date_cell_time(serial: ColumnLike) -> Column:
+    """The number in a spreadsheet's date cell, to the nearest second; a time without a date falls on day 0."""
+    days = as_column(serial).try_cast("decimal(27,20)")
+    in_calendar = (days >= (date.min - SERIAL_EPOCH).days) & (days < (date.max - SERIAL_EPOCH).days + 1)
+    return plus_seconds(F.lit(SERIAL_EPOCH), F.when(in_calendar, F.round(days * DAY).cast("long")))
+
+
 def parse_serial_time(text: ColumnLike) -> Column:
-    """A five-digit spreadsheet serial, to the nearest second."""
-    seconds = F.round(_cast_if(text, r"\d{5}(\.\d+)?", "decimal(26,20)") * DAY).cast("long")
-    return plus_seconds(F.lit(SERIAL_EPOCH), seconds)
+    """A spreadsheet serial among other text, where only five digits tell it from any other number."""
+    return F.when(matches(text, r"\d{5}(\.\d+)?"), date_cell_time(text))
 
 
 def parse_utc_instant(text: ColumnLike) -> Column:

@@ -34,7 +34,7 @@ ROOT_CAUSE_WIDTH = 255
 
 def checked_headers(landing: Landing) -> DataFrame:
     """Each list file's ``header`` and the columns ``missing`` from it."""
-    headers = file_headers(landing.read("sheet_rows").where(F.col("sheet").isin(*LIST_FLAGS)))
+    headers = file_headers(landing.sheet_rows(*LIST_FLAGS))
     return headers.withColumn("missing", missing_names("header", HEADER_NAMES))
 
 

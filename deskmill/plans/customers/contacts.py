@@ -82,13 +82,14 @@ def merge_contact_history(
 ) -> Report:
     """Merge exported contact changes into their table. Ids that differ only in case are different changes."""
     changes = landing.sheet("cambios", "file_name", "modified_at").where(within("line_no", since_line, before_line))
-    last = F.max(F.struct("line_no", "contact_id", "field", "old_value", "new_value", "file_name"))
+    version = landing.sheet_arrival().alias("version")
+    last = F.max(F.struct(version, "contact_id", "field", "old_value", "new_value", "file_name"))
     by_id = changes.where(filled("history_id")).groupBy("history_id")
     arrival = {"first_file": F.min_by("file_name", "line_no"), "period": period_of(F.min("modified_at"))}
     latest = by_id.agg(last.alias("last"), *(value.alias(name) for name, value in arrival.items()))
     rows = latest.select("history_id", "last.*", *arrival).withColumnRenamed("file_name", "last_file")
     table = warehouse.table(HISTORY_TABLE, "period")
-    counts = upsert(table, rows, ["history_id"], insert_only=list(arrival), version="line_no")
+    counts = upsert(table, rows, ["history_id"], insert_only=list(arrival), version="version")
     return report("contact_history_upsert", **counts)
 
 
@@ -124,6 +125,3 @@ def group_by_shared_phones(contacts: DataFrame, most_customers: int = MOST_CUSTO
 def customer_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's group of customers linked by shared contact numbers, named after its least id."""
     return group_by_shared_phones(Landing(spark, data_dir).sheet("contactos"))
-
-
-

@@ -57,8 +57,8 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_file_status(landing: Landing, as_of: datetime, max_age: timedelta = MAX_FILE_AGE) -> DataFrame:
-    """Every landed sheet file as OK, STALE or EMPTY, and every expected sheet without a file as MISSING."""
-    files = landing.read("sheet_rows").groupBy("sheet", "file_name")
+    """Every landed sheet file as OK, STALE or EMPTY, and every expected sheet without a readable one as MISSING."""
+    files = landing.salvage("sheet_rows").rows.groupBy("sheet", "file_name")
     summary = files.agg(F.max("modified_at").alias("modified_at"), F.count_if(F.col("row_no") > 1).alias("data_rows"))
     return check_feed_freshness(summary, "sheet", EXPECTED_SHEETS, as_of, max_age).fillna("", ["file_name"])
 
@@ -70,7 +70,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, extra and moved columns of every file whose sheet is read by position."""
-    rows = Landing(spark, data_dir).read("sheet_rows").where(F.col("sheet").isin(*HEADER_CHECKED_SHEETS))
+    rows = Landing(spark, data_dir).sheet_rows(*HEADER_CHECKED_SHEETS)
     return check_headers(file_headers(rows), {sheet: SHEET_LAYOUTS[sheet] for sheet in HEADER_CHECKED_SHEETS})
 
 

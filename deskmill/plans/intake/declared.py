@@ -6,7 +6,7 @@ import unicodedata
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskmill.errors import QualityError
+from deskmill.errors import UnreadableDelivery
 from deskmill.operators.contracts import convert_columns, declared_column, split_rejects
 from deskmill.operators.loads import replace_from
 from deskmill.operators.quality import require_none
@@ -53,21 +53,21 @@ def load_declared_files(
 
     ``columns`` names the headers to take, as in ``Periodo int NOT NULL, Asesor varchar(100)``. The
     table is replaced whole or, given an integer ``period_column``, from ``period`` on. Unfit rows
-    go to ``<table>_rejects``; ``strict`` fails on them, and on skipped files, before any write.
+    go to ``<table>_rejects``, or fail the load if ``strict``. A file that cannot be read always fails it.
     """
     period = checked_period(period)
     declared = StructType.fromDDL(columns)
     texts = StructType([StructField(name, StringType()) for name in declared.names])
     spark = warehouse.spark
     scan = read_workbooks(spark, folder, sheet, texts) if sheet else read_delimited(spark, folder, texts)
-    if scan.skipped and (strict or scan.rows.isEmpty()):
-        raise QualityError(f"files for {table} cannot be read: {scan.skipped}")
+    if scan.skipped:
+        raise UnreadableDelivery(f"files for {table} cannot be read: {scan.skipped}")
 
-    rows = scan.rows.toDF(*map(plain_name, scan.rows.columns))
+    rows = scan.rows.toDF(*map(plain_name, scan.rows.columns)).drop("unreadable")
     contract = [declared_column(field, plain_name(field.name)) for field in declared]
     converted = convert_columns(rows, contract, keep=rows.columns[len(contract) :])
     target = warehouse.table(table, plain_name(period_column) if period_column else None)
-    return report(table, **_store(converted, target, period, strict), skipped_files=len(scan.skipped))
+    return report(table, **_store(converted, target, period, strict))
 
 
 def load_staff_list(landing: Landing, warehouse: Warehouse, *, period: int = ALL_PERIODS) -> Report:

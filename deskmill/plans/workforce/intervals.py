@@ -5,19 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import filled
 from deskmill.functions.parsing import date_from_parts, parse_clock
 from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import date_key, period_of, within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.filters import with_required
-from deskmill.operators.loads import unseen_events
+from deskmill.operators.loads import append_unseen, unseen_events
 from deskmill.plans import closing
 from deskmill.plans.workforce.seats import join_seat_snapshot
-from deskmill.running import Report, report
+from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
 TABLE = "agent_intervals"
+FAULTS_TABLE = "agent_interval_faults"
 INTERVAL_KEY = ("date_key", "slot", "login_id")
 
 
@@ -62,16 +64,27 @@ def append_agent_intervals(
 
     Reports overlap by up to a month, so only intervals from the month before their delivery are
     checked against earlier ones. Older and undated intervals are corrections and load again.
+    A report that is cut off is skipped. A mistyped value loads as null, and its text is kept in a table of faults.
     """
-    landing.check("agent_intervals", "seat_days")
-    delivered = derive_keys(landing.read("agent_intervals").where(within("loaded_on", since, before)))
+    landing.check("seat_days")
+    landed, skipped = landing.salvage("agent_intervals")
+    undatable = F.isnull("loaded_on") & filled("unreadable")
+    delivered = derive_keys(landed.where(within("loaded_on", since, before) | undatable))
+    counts = tally(delivered, undated=F.isnull("work_date"), unreadable=filled("unreadable"))
+    if counts["unreadable"]:
+        log.warning("%d agent intervals hold values of the wrong type", counts["unreadable"])
     if validate_only:
-        return report("agent_intervals_append", **tally(delivered, undated=F.isnull("work_date")))
+        return report("agent_intervals_append", **counts, skipped_files=skipped)
+    if counts["unreadable"]:
+        faults = delivered.where(filled("unreadable")).select("line_no", "loaded_on", "unreadable")
+        append_unseen(warehouse.table(FAULTS_TABLE), faults, faults.columns)
     table = warehouse.table(TABLE, "period")
     recent = F.col("date_key") >= date_key(F.add_months("loaded_on", -1))
-    unseen = unseen_events(table, delivered, INTERVAL_KEY, "loaded_on", comparable=recent)
+    dated = delivered.where(~undatable).drop("unreadable")
+    unseen = unseen_events(table, dated, INTERVAL_KEY, "loaded_on", comparable=recent)
     rows = join_seat_snapshot(unseen, landing.read("seat_days"), F.trim("login_id"), "work_date", "employee_id")
-    return report("agent_intervals_append", appended=table.append(rows).count())
+    appended = table.append(rows).count()
+    return report("agent_intervals_append", appended=appended, unreadable=counts["unreadable"], skipped_files=skipped)
 
 
 def agent_intervals_append(spark: SparkSession, data_dir: str) -> DataFrame:

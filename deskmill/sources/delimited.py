@@ -7,13 +7,13 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskmill.functions.columns import recode
+from deskmill.functions.columns import any_of, recode
 from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
-from deskmill.functions.text import empty_to_null, normalize_line_ends
+from deskmill.functions.text import empty_to_null, is_blank, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
 from deskmill.tables.constants import no_rows
@@ -85,36 +85,49 @@ def _change_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFr
     return rows.withColumns({name: change(_named(name)) for name in texts})
 
 
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert text columns to their types. What does not convert is null, and kept as JSON in ``unreadable``."""
+    values = {field.name: _named(field.name).try_cast(field.dataType) for field in schema}
+    converted = (field.name for field in schema if field.dataType != StringType())
+    failed = {name: ~is_blank(_named(name)) & values[name].isNull() for name in converted}
+    raw = F.struct(*(F.when(has_failed, _named(name)).alias(name) for name, has_failed in failed.items()))
+    unreadable = F.when(any_of(failed.values()), F.to_json(raw)).alias("unreadable")
+    return texts.select(*(value.alias(name) for name, value in values.items()), "file_path", unreadable)
+
+
 def _read_csv(
-    spark: SparkSession, paths: Iterable[str], schema: StructType, encoding: str, **options: str
+    spark: SparkSession, paths: Iterable[str], schema: StructType, encoding: str, **options: str | bool
 ) -> DataFrame:
-    reader = spark.read.schema(schema).options(**DIALECT, **options, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**DIALECT, **{"multiLine": True, **options}, mode="FAILFAST")
     rows = reader.csv(list(paths), encoding=LATIN_1 if encoding == WINDOWS_1252 else encoding)
     rows = rows.select("*", "_metadata.file_path")
     return _change_texts(rows, latin1_to_windows) if encoding == WINDOWS_1252 else rows
 
 
 class _Layout(NamedTuple):
-    """What files must share to be read in one scan."""
+    """What files must share to be read in one scan. Only those with line breaks inside fields cannot be split."""
 
     encoding: str
     separator: str
     header: tuple[str, ...]
+    multi_line: bool
 
     @classmethod
-    def of(cls, first_line: bytes, is_utf8: bool, separators: str, wanted: Sequence[str]) -> "_Layout":
+    def of(cls, file: Row, separators: str, wanted: Sequence[str]) -> "_Layout":
         """Read a file's header with whichever separator finds most of the wanted columns."""
-        encoding = UTF_8 if is_utf8 else WINDOWS_1252
-        line = first_line.decode(encoding, "replace")
-        readings = (cls(encoding, sign, tuple(next(csv.reader([line], delimiter=sign)))) for sign in separators)
+        encoding = UTF_8 if file.is_utf8 else WINDOWS_1252
+        line = file.first_line.decode(encoding, "replace")
+        headers = {sign: tuple(next(csv.reader([line], delimiter=sign))) for sign in separators}
+        readings = (cls(encoding, sign, header, file.multi_line) for sign, header in headers.items())
         return max(readings, key=lambda layout: len(set(layout.header) & set(wanted)))
 
     def read(self, spark: SparkSession, uris: Sequence[str], schema: StructType) -> DataFrame:
-        """Of a repeated header name the first column counts."""
+        """The declared columns as text. Of a repeated header name the first column counts."""
         fields = [StructField(f"_{position}", StringType()) for position in range(len(self.header))]
-        for field in schema:
-            fields[self.header.index(field.name)] = field
-        rows = _read_csv(spark, map(_literal_path, uris), StructType(fields), self.encoding, sep=self.separator)
+        for name in schema.names:
+            fields[self.header.index(name)] = StructField(name, StringType())
+        options = {"sep": self.separator, "multiLine": self.multi_line}
+        rows = _read_csv(spark, map(_literal_path, uris), StructType(fields), self.encoding, **options)
         return rows.select(*map(_named, schema.names), "file_path")
 
 
@@ -126,34 +139,37 @@ def read_delimited(
     Each file's header decides its separator and column order, and its bytes whether it is UTF-8
     or Windows-1252. A file that lacks a declared column is skipped. Line breaks inside fields
     become LF. Empty fields are null, or empty text with ``keep_empty``; words like ``NA`` stay
-    text. Only one header per file leaves the executors.
+    text. A value that is not of its type is null and noted in ``unreadable``. Only one header per
+    file leaves the executors.
     """
     lines = _lines(spark, folder)
     first_line = F.min_by("line", "position").cast("binary").alias("first_line")
     is_utf8 = F.bool_and(F.is_valid_utf8("line")).alias("is_utf8")
-    files = lines.groupBy("file_path").agg(first_line, is_utf8).collect()
+    multi_line = F.bool_or(F.regexp_count("line", F.lit('"')) % 2 == 1).alias("multi_line")
+    files = lines.groupBy("file_path").agg(first_line, is_utf8, multi_line).collect()
     skipped = _empty_files(lines, [file.file_path for file in files])
     layouts = defaultdict(list)
     for file in files:
-        layout = _Layout.of(file.first_line, file.is_utf8, separators, schema.names)
+        layout = _Layout.of(file, separators, schema.names)
         if missing := [name for name in schema.names if name not in layout.header]:
             skipped[file.file_path] = f"missing columns: {', '.join(missing)}"
         else:
             layouts[layout].append(file.file_path)
 
-    empty = no_rows(spark, StructType([*schema, StructField("file_path", StringType())]))
+    empty = no_rows(spark, StructType([StructField(name, StringType()) for name in (*schema.names, "file_path")]))
     parts = [layout.read(spark, paths, schema) for layout, paths in layouts.items()]
     rows = reduce(DataFrame.unionByName, parts, empty)
     if_empty = F.lit("" if keep_empty else None)
     rows = _change_texts(rows, lambda text: F.coalesce(normalize_line_ends(empty_to_null(text)), if_empty))
-    return reported_scan(rows, skipped)
+    return reported_scan(_typed(rows, schema), skipped)
 
 
 def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separator: str = ";") -> FileScan:
     """Stack unquoted files whose header is exactly the declared columns.
 
-    Surplus separators stay in the last column, and empty or unreadable fields are null. A wrong
-    header or a short row rules out its whole file, because such a report was cut off or changed.
+    Surplus separators stay in the last column, and empty fields are null. So is a value that is not
+    of its type, whose text is kept in ``unreadable``. A wrong header or a short row rules out its
+    whole file, because such a report was cut off or changed.
     """
     header, width = separator.join(schema.names), len(schema)
     fields = F.split("line", rf"\Q{separator}\E", width)
@@ -163,11 +179,8 @@ def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separat
     verdicts = dict(lines.groupBy("file_path").agg(problem).collect())
     broken = {path: reason for path, reason in verdicts.items() if reason}
     records = lines.where((F.col("line") != header) & ~F.col("file_path").isin(list(broken)))
-    columns = (
-        empty_to_null(F.get("fields", at)).try_cast(field.dataType).alias(field.name)
-        for at, field in enumerate(schema)
-    )
-    rows = records.withColumn("fields", fields).select(*columns, "file_path")
+    columns = (empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names))
+    rows = _typed(records.withColumn("fields", fields).select(*columns, "file_path"), schema)
     return reported_scan(rows, {**_empty_files(lines, list(verdicts)), **broken})
 
 

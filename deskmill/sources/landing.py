@@ -1,11 +1,16 @@
 """The folder in which raw feeds land."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmill.operators.quality import check_schema
-from deskmill.sources.delimited import read_delimited, read_flat_file
+from deskmill.errors import UnreadableDelivery
+from deskmill.functions.columns import filled
+from deskmill.operators.quality import EXAMPLES, check_schema
+from deskmill.sources.delimited import FileScan, read_delimited, read_flat_file, reported_scan
 from deskmill.sources.schemas import FEEDS, OPTIONAL_FEEDS, SHEET_LAYOUTS
 from deskmill.sources.workbooks import read_sheet_rows
 from deskmill.tables import filesystem
@@ -26,12 +31,17 @@ class Landing:
     The format is ``parquet``, ``csv`` (quoted, with semicolons or commas), ``txt`` (unquoted, with
     semicolons) or ``json`` (one record per line). ``sheet_rows`` can also be ``xlsx``: a folder with
     one folder of workbooks per sheet.
+
+    A job that replaced stored rows with part of a delivery would lose the rest, so reading fails if any file or
+    value is unreadable. Jobs that only add rows can ``salvage`` a feed instead, and report what they left out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._opened: dict[str, DataFrame] = {}
+        self._scans: dict[str, FileScan] = {}
+        self._parquet_examples: dict[str, list[str]] = {}
+        self._readable: set[str] = set()
         self._checked: set[str] = set()
 
     def _format(self, feed: str) -> str | None:
@@ -43,24 +53,51 @@ class Landing:
         return self._format(feed) is not None
 
     def read(self, feed: str) -> DataFrame:
-        """A feed's rows. Its files are listed once, so all steps of a job see the same delivery."""
-        if feed not in self._opened:
-            self._opened[feed] = self._open(feed)
-        return self._opened[feed]
-
-    def _open(self, feed: str) -> DataFrame:
+        """All of a feed's rows, or an error. Its files are listed once, so all steps of a job see the same delivery."""
+        rows, skipped = self.salvage(feed)
+        _require_all_files(feed, skipped)
+        if feed not in self._readable and self._format(feed) in TEXT_READERS:
+            if examples := rows.where(filled("unreadable")).select("unreadable").take(EXAMPLES):
+                raise UnreadableDelivery(f"{feed} has values of the wrong type: {[text for (text,) in examples]}")
+        self._readable.add(feed)
+        return rows.drop("unreadable")
+
+    def salvage(self, feed: str) -> FileScan:
+        """The rows of a feed's usable files, with the text of any mistyped values in ``unreadable``, and the others."""
+        if feed not in self._scans:
+            rows, skipped = self._open(feed)
+            if "unreadable" not in rows.columns:
+                rows = rows.withColumn("unreadable", F.lit(None).cast("string"))
+            self._scans[feed] = FileScan(rows.drop("file_path"), skipped)
+        return self._scans[feed]
+
+    def _open(self, feed: str) -> FileScan:
         kind = self._format(feed)
         path = f"{self.folder}/{feed}.{kind}"
-        schema = (FEEDS | OPTIONAL_FEEDS)[feed]
+        schema = StructType.fromDDL((FEEDS | OPTIONAL_FEEDS)[feed])
         if kind == "parquet":
-            return self.spark.read.schema(schema).parquet(path)
+            return self._open_parquet(feed, path, schema)
         if kind == "json":
-            return self.spark.read.schema(schema).json(path, mode="FAILFAST")
+            return FileScan(self.spark.read.schema(schema).json(path, mode="FAILFAST"), {})
         if (feed, kind) == ("sheet_rows", "xlsx"):
-            return read_sheet_rows(self.spark, path).rows
+            return read_sheet_rows(self.spark, path)
         if kind not in TEXT_READERS:
             raise FileNotFoundError(f"feed {feed!r} has not landed in {self.folder}")
-        return TEXT_READERS[kind](self.spark, path, StructType.fromDDL(schema)).rows.drop("file_path")
+        return TEXT_READERS[kind](self.spark, path, schema)
+
+    def _open_parquet(self, feed: str, path: str, schema: StructType) -> FileScan:
+        """Skip the files that lack a column, which Spark would read as nulls. A folder's name may supply one."""
+        rows = self.spark.read.schema(schema).parquet(path)
+        skipped, self._parquet_examples[feed] = {}, []
+        for columns, files in filesystem.parquet_layouts(self.spark, rows.inputFiles()):
+            if missing := [name for name in schema.names if name not in columns and f"/{name}=" not in files[0]]:
+                skipped |= dict.fromkeys(files, f"missing columns: {', '.join(missing)}")
+            else:
+                self._parquet_examples[feed].append(unquote(files[0]))
+        if skipped:
+            usable = (unquote(file) for file in rows.inputFiles() if file not in skipped)
+            rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*usable).select(schema.names)
+        return reported_scan(rows, skipped)
 
     def no_rows(self, feed: str) -> DataFrame:
         """An empty frame with a feed's columns."""
@@ -74,19 +111,51 @@ class Landing:
         # As a pattern the path may name a folder or a single file.
         return reader.parquet(f"{self.folder}/{{{feed}.parquet}}")
 
-    def check(self, *feeds: str) -> None:
-        """Fail if a Parquet feed lacks a declared column or type. Text feeds are checked as they are read."""
-        for feed in feeds:
-            declared = self.read(feed).schema
-            if feed not in self._checked and self._format(feed) == "parquet":
-                check_schema(self.spark.read.parquet(f"{self.folder}/{feed}.parquet").schema, declared, feed)
+    def check(self, *feeds: str, sheets: Sequence[str] = ()) -> None:
+        """Fail now, rather than in the middle of a job, unless every file has all declared columns in their types."""
+        opened = {feed: self.read(feed) for feed in feeds}
+        if sheets:
+            opened["sheet_rows"] = self.sheet_rows(*sheets)
+        for feed in opened.keys() - self._checked:
+            rows = opened[feed]
+            for file in self._parquet_examples.get(feed, []):
+                found = self.spark.read.parquet(file).schema
+                check_schema(found, StructType([field for field in rows.schema if field.name in found.names]), feed)
+            if self._format(feed) == "json":
+                rows.write.format("noop").mode("append").save()
             self._checked.add(feed)
 
+    def sheet_rows(self, *sheets: str) -> DataFrame:
+        """All rows in all files of some sheets. An unreadable workbook of another sheet does not matter."""
+        rows, skipped = self.salvage("sheet_rows")
+        if skipped and self._format("sheet_rows") == "xlsx":
+            own = {path: reason for path, reason in skipped.items() if path.split("/")[-2] in sheets}
+            _require_all_files("sheet_rows", own)
+        else:
+            rows = self.read("sheet_rows")
+        return rows.drop("unreadable").where(F.col("sheet").isin(*sheets))
+
+    def sheet_arrival(self) -> Column:
+        """A sheet row's place in the order of arrival, which stays the same as other files come and go.
+
+        Workbooks are numbered afresh from those that are present, so their ``line_no`` does not.
+        """
+        if self._format("sheet_rows") == "xlsx":
+            parts = F.col("modified_at"), F.col("file_name"), F.col("row_no").cast("long")
+        else:
+            parts = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("string"), F.col("line_no")
+        return F.struct(*(part.alias(name) for part, name in zip(parts, ("modified_at", "file_name", "line"))))
+
     def data_rows(self, *sheets: str) -> DataFrame:
         """The rows below the header in all files of some sheets, their cells still in one array."""
-        return self.read("sheet_rows").where(F.col("sheet").isin(*sheets) & (F.col("row_no") > 1))
+        return self.sheet_rows(*sheets).where(F.col("row_no") > 1)
 
     def sheet(self, name: str, *lineage: str) -> DataFrame:
         """A sheet's data rows with ``line_no``, any other ``lineage`` columns and one text column per cell."""
         cells = (cell(position).alias(column) for position, column in enumerate(SHEET_LAYOUTS[name], 1))
         return self.data_rows(name).select("line_no", *lineage, *cells)
+
+
+def _require_all_files(feed: str, skipped: dict[str, str]) -> None:
+    if skipped:
+        raise UnreadableDelivery(f"{len(skipped)} files of {feed} cannot be read: {sorted(skipped.items())[:EXAMPLES]}")

@@ -61,7 +61,11 @@ FEEDS = {
 }
 
 # Feeds that a desk may land but need not.
-OPTIONAL_FEEDS = {"holidays": "day date"}
+OPTIONAL_FEEDS = {
+    "holidays": "day date",
+    "zones": "name string, zone_id string",
+    "case_groups": "attribute string, value string, label string",
+}
 
 # The cells of each sheet in order. Positions count, whatever a file's header says.
 SHEET_LAYOUTS = {

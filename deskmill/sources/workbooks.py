@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DateType, NumericType, StructField, StructType, TimestampNTZType
 
 from deskmill.functions.columns import filled
-from deskmill.functions.parsing import parse_serial_time
+from deskmill.functions.parsing import date_cell_time
 from deskmill.operators.joins import lookup
 from deskmill.operators.ranking import number_rows
 from deskmill.operators.sheets import header_positions, missing_names, value_at
@@ -57,7 +57,7 @@ def _typed_cell(field: StructField, index: int) -> Column:
         exact = number.try_cast(field.dataType)
         return F.coalesce(exact, number.try_cast("double").try_cast(field.dataType))
     if isinstance(field.dataType, DateType | TimestampNTZType):
-        return parse_serial_time(number).cast(field.dataType)
+        return date_cell_time(number).cast(field.dataType)
     return text.try_cast(field.dataType)
 
 
@@ -81,7 +81,7 @@ def read_sheet_rows(spark: SparkSession, folder: str) -> FileScan:
     """
 
     def as_text(value: Column, kind: Column) -> Column:
-        return F.coalesce(F.when(kind == xlsx.DATE, parse_serial_time(value).cast("string")), value)
+        return F.coalesce(F.when(kind == xlsx.DATE, date_cell_time(value).cast("string")), value)
 
     files = _workbook_files(spark, folder)
     rows, skipped = _usable_rows(files, None, [])

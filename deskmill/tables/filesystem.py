@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +47,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_layouts(spark: SparkSession, files: Iterable[str]) -> list[tuple[set[str], list[str]]]:
+    """Group the addresses of Parquet files by the schema in their footers: its column names, and its files."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    settings, path_of, layouts = spark._jsc.hadoopConfiguration(), _hadoop(spark, "Path"), {}
+    for file in files:
+        schema = reader.readFooter(settings, path_of(unquote(file)), schema_only).getFileMetaData().getSchema()
+        if (text := schema.toString()) not in layouts:
+            layouts[text] = {schema.getFieldName(at) for at in range(schema.getFieldCount())}, []
+        layouts[text][1].append(file)
+    return list(layouts.values())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, location = _locate(spark, path)
@@ -77,3 +93,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """``make_temporary_folder`` for a folder that is removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

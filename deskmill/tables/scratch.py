@@ -1,6 +1,10 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,8 @@ from deskmill.tables import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
@@ -27,10 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, which lasts as long as the application."""
+    """An unused path in the shared folder, which lasts as long as the application or ``short_lived_scratch``."""
+    if parent := _short_lived_folder.get():
+        return f"{parent}/{uuid4().hex}"
     return f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/work"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the working copies that this thread makes inside the block when it ends, as a long-running loop must."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
+
+
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it to the shared folder.
 

@@ -80,7 +80,7 @@ def test_declared_files_are_typed_checked_and_reloaded_from_a_period(warehouse,
     header = "Cód. asesor;Periodo;Meta;Desde"
     load(header, " a ;202605.0;1.5;2/5/2026", "b;202606;NULL;46100")
     outcome = load(header, "c;202606;;", "long;202606;x;", "d;;;", period=202606)
-    assert outcome == {"written": 1, "rejected": 2, "skipped_files": 0}
+    assert outcome == {"written": 1, "rejected": 2}
     errors = column(warehouse.table("targets_rejects").read(), "errors")
     assert errors == [["cod_asesor:width", "meta:type"], ["periodo:null"]]
     for lines, options in (([header, "e;junio;;"], {"strict": True}), (["Otra cosa", "1"], {})):

@@ -26,6 +26,14 @@ def test_files_of_different_layouts_and_encodings_stack(spark, tmp_path):
     assert _names(scan.skipped) == {"lacking.csv": "missing columns: text", "empty.csv": "empty file"}
 
 
+def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id;text\r\n" + '1;"ñ;""b"""\r\n' * 500, encoding="cp1252")
+    with settings(spark_sql_files_maxPartitionBytes="1024"):
+        found = read_delimited(spark, str(tmp_path), StructType.fromDDL(COLUMNS)).rows
+        assert rows(found, "id", "text") == [(1, 'ñ;"b"')] * 500
+        assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_empty_fields_can_stay_empty(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;text\n;\n")
     scan = read_delimited(spark, str(tmp_path), StructType.fromDDL(COLUMNS), keep_empty=True)

@@ -7,12 +7,13 @@ from zipfile import ZipFile
 from pyspark.sql.types import StructType
 
 from deskmill.operators.quality import check_schema
+from deskmill.plans.customers.contacts import merge_contact_history
 from deskmill.plans.intake.declared import load_declared_files
 from deskmill.plans.sales.orders import load_sales_funnel
 from deskmill.sources.landing import Landing
 from deskmill.sources.schemas import FEEDS
 from deskmill.sources.workbooks import read_workbooks
-from tests.support.frames import on, rows
+from tests.support.frames import at, column, on, rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -94,3 +95,25 @@ def test_a_declared_sheet_replaces_its_whole_table(tmp_path, warehouse):
             warehouse, folder=str(tmp_path), table="bands", columns="`Comisión` int, Desde date", sheet="Datos"
         )
     assert rows(warehouse.table("bands").read(), "sheet_row", "comision", "desde") == [(2, 7, on("2026-03-19"))]
+
+
+def test_a_date_cell_may_hold_any_serial(spark, tmp_path):
+    serials = ("4.1666666666666664E-2", "366", "100000.5", "1E+30")
+    cells = "".join(f'<row><c s="1"><v>{serial}</v></c></row>' for serial in serials)
+    write_workbook(tmp_path / "times.xlsx", texts("at") + cells)
+    scan = read_workbooks(spark, str(tmp_path), "Datos", StructType.fromDDL("at timestamp_ntz"))
+    assert column(scan.rows, "at") == [at("1899-12-30 01:00"), at("1900-12-31"), at("2173-10-14 12:00"), None]
+
+
+def test_a_later_workbook_updates_an_id_that_it_has_on_an_earlier_row(spark, tmp_path, warehouse):
+    def merge(name: str, modified: int, *changes: str) -> int:
+        path = tmp_path / name / "sheet_rows.xlsx" / "cambios" / f"{name}.xlsx"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        write_workbook(path, texts("history_id") + "".join(changes))
+        os.utime(path, (modified, modified))
+        return merge_contact_history(Landing(spark, str(tmp_path / name)), warehouse)["updated"]
+
+    older = "older", 1_000, texts("h0", "c0"), texts("h1", "old")
+    assert [merge(*older), merge("newer", 2_000, texts("h1", "new")), merge(*older)] == [0, 1, 0]
+    stored = rows(warehouse.table("contact_history").read(), "contact_id", "first_file", "last_file")
+    assert stored == [("c0", "older.xlsx", "older.xlsx"), ("new", "older.xlsx", "newer.xlsx")]
