@@ -11,7 +11,6 @@ from deskmill.functions.text import is_blank
 from deskmill.operators.joins import drop_members, lookup
 from deskmill.operators.loads import upsert
 from deskmill.tables.constants import one_column, one_row
-from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Table
 
 UNKNOWN_KEY = 0
@@ -58,7 +57,7 @@ def extend_dimension(dimension: Dimension, df: DataFrame, seeds: Sequence[str] =
 
 def merge_dimension(dimension: Dimension, members: DataFrame) -> dict[str, int]:
     """Overwrite the attributes of known members and add the others; ``members`` has one row for each."""
-    offered = materialize(_with_unused_keys(dimension, members))
+    offered = _with_unused_keys(dimension, members)
     return upsert(dimension.table, offered, [dimension.member], insert_only=[dimension.key])
 
 

@@ -1,15 +1,19 @@
 """Validity histories (slowly changing dimensions of type 2) kept from full snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import any_of, filled, holds, map_values, recode
 from deskmill.functions.text import match_key
+from deskmill.functions.times import period_of
+from deskmill.operators.joins import flag_membership
+from deskmill.tables.warehouse import Table
 
 # Why a version opened: first seen, back after an absence, or changed.
 NEW = "NUEVO"
@@ -47,6 +51,11 @@ def snapshot_dates(snapshots: DataFrame, column: str = "snapshot_date") -> list[
     return sorted(row[0] for row in snapshots.select(column).distinct().collect())
 
 
+def snapshot_in_force(day: Column, dates: Sequence[date]) -> Column:
+    """The latest of some ordered snapshot dates that is not after a day, so that a row joins only that snapshot."""
+    return recode([(day >= taken, taken) for taken in reversed(dates)]) if dates else F.lit(None).cast("date")
+
+
 def with_validity(snapshots: DataFrame, dates: Sequence[date], column: str = "snapshot_date") -> DataFrame:
     """Add ``valid_from`` and ``valid_to``: a snapshot holds until the day before the next; the last stays open."""
     ends = {day: following - _ONE_DAY for day, following in pairwise(dates)}
@@ -91,6 +100,23 @@ def apply_scd2(history: DataFrame | None, snapshots: DataFrame, dates: Sequence[
     return timelines.select(rules.key, F.inline(F.aggregate("timeline", no_versions, absorb)))
 
 
+def merge_scd2(
+    table: Table, snapshots: DataFrame, dates: Sequence[date], rules: Versioning, marks: Mapping[str, Any] | None = None
+) -> None:
+    """Apply snapshots to a stored history that is partitioned by the month in which a version closed.
+
+    Only the open versions are folded and rewritten. Of the closed ones just the keys are read, to tell who returns.
+    """
+    open_versions = table.read(only={None}).drop(table.partition_by) if table.exists() else None
+    versions = apply_scd2(open_versions, snapshots, dates, rules)
+    if closed := table.partitions() - {None}:
+        marked = flag_membership(versions, table.read(only=closed), [rules.key], "_was_here")
+        returns = F.col("_was_here") & (F.col("opened_as") == NEW)
+        versions = marked.withColumn("opened_as", F.when(returns, RETURNING).otherwise(F.col("opened_as")))
+    draft = table.stage(versions.drop("_was_here").withColumn(table.partition_by, period_of("valid_to")))
+    table.publish(draft, lambda month: month is None, marks)
+
+
 def classify_membership(history: DataFrame, key: str, day: date) -> DataFrame:
     """What the snapshot of ``day`` meant for each key: new, returning, changed, unchanged or removed.
 

@@ -1,6 +1,6 @@
 """Ways to bring new rows into a stored table.
 
-Each rewrites only the partitions it has to, publishes in one step and can be repeated safely.
+Each rewrites only the partitions or files it has to, publishes in one step and can be repeated safely.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -18,6 +18,9 @@ from deskmill.periods import first_day, period_of_day
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Draft, Partition, Table
 
+# Up to this many keys are handed to the scan of a stored table, which then skips the files that cannot hold them.
+PUSHED_KEYS = 500
+
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> Draft:
     """Replace exactly the named months or days, also those for which there are no new rows."""
@@ -39,6 +42,18 @@ def replace_from(table: Table, rows: DataFrame, period: int) -> Draft:
     return draft
 
 
+def read_range(table: Table, column: str, since: date | None, before: date | None) -> DataFrame:
+    """The stored rows whose ``column`` lies in a half-open range of days, from only the months that it touches."""
+    months = [period for period in table.partitions() if _overlaps(period, since, before)]
+    return table.read(only=months).where(within(column, since, before))
+
+
+def _overlaps(period: int | None, since: date | None, before: date | None) -> bool:
+    if period is None:
+        return since is None and before is None
+    return (since is None or period >= period_of_day(since)) and (before is None or first_day(period) < before)
+
+
 def stage_range(
     table: Table, rows: DataFrame, column: str, since: date | None, before: date | None
 ) -> tuple[Draft, Callable[[Partition], bool]]:
@@ -48,10 +63,7 @@ def stage_range(
     spared = table.read(like=rows, only=cut_months).where(~in_range)
 
     def replaced(period: int | None) -> bool:
-        if period is None:
-            return since is None and before is None
-        inside = (since is None or period >= period_of_day(since)) and (before is None or first_day(period) < before)
-        return inside or period in cut_months
+        return _overlaps(period, since, before) or period in cut_months
 
     return table.stage(rows.where(in_range).unionByName(spared)), replaced
 
@@ -79,13 +91,16 @@ def replace_present_periods(
     """Replace only the periods that a delivery holds, separately for each value of the ``per`` columns.
 
     ``delivered`` lists those combinations when a delivery may have no rows left and must still
-    replace its predecessor. Periods before ``retain_from`` are purged in the same step.
+    replace its predecessor. Periods before ``retain_from`` are purged in the same step, unless
+    nothing was delivered.
     """
     periods = set()
     if table.exists():
         keys = [table.partition_by, *per]
         replaced = materialize((rows if delivered is None else delivered).select(*keys).distinct())
         periods = table.partitions_of(replaced)
+        if not periods:
+            return Draft(table.warehouse, rows.schema, [])
         if per:
             rows = rows.unionByName(drop_members(table.read(only=periods), replaced, keys))
 
@@ -102,18 +117,41 @@ def append_daily_snapshot(table: Table, rows: DataFrame, day: date) -> Draft:
     return replace_partitions(table, rows.withColumn(table.partition_by, F.lit(day)), {day})
 
 
-def _partitions_holding(table: Table, rows: DataFrame, keys: Sequence[str]) -> tuple[set[Partition], DataFrame]:
-    """The stored partitions that hold any key of the new rows, found from the key columns alone, and their rows."""
-    touched = table.partitions_of(keep_members(table.read(), rows, keys)) if table.exists() else set()
-    return touched, table.read(like=rows, only=touched)
+def merge_by_key(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    only: Collection[Partition] | None = None,
+    marks: Mapping[str, Any] | None = None,
+) -> Draft:
+    """Replace the stored rows that share a key with ``rows`` by what ``combine`` makes of them and the new rows.
+
+    The key columns alone, of ``only`` some partitions if given, tell which files hold such rows, and just those files
+    are rewritten. ``rows`` is read several times, so it should be stored. Columns that ``combine`` adds are in the
+    returned draft but not in the table.
+    """
+    files = _files_holding(table.read(only=only), rows, keys) if table.exists() else []
+    stored = table.read_files(files, like=rows)
+    merged = combine(keep_members(stored, rows, keys))
+    draft = table.stage(merged.unionByName(drop_members(stored, rows, keys), allowMissingColumns=True), keys)
+    table.publish(draft.without(*set(merged.columns) - set(rows.columns)), lambda partition: False, marks, files)
+    return draft
+
 
+def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    located = stored.select(*keys, "_metadata.file_path")
+    if dict(rows.dtypes)[keys[0]] in ("bigint", "int", "string"):
+        values = [value for (value,) in rows.select(keys[0]).take(PUSHED_KEYS + 1)]
+        if len(values) <= PUSHED_KEYS:
+            located = located.where(F.col(keys[0]).isin(set(values)))
+    return [path for (path,) in keep_members(located, rows, keys).select("file_path").distinct().collect()]
 
-def replace_by_key(table: Table, rows: DataFrame, keys: Sequence[str]) -> Draft:
+
+def replace_by_key(table: Table, rows: DataFrame, keys: Sequence[str], marks: Mapping[str, Any] | None = None) -> Draft:
     """Remove the stored rows of every incoming key and add all new rows, repeats included."""
-    touched, stored = _partitions_holding(table, rows, keys)
-    draft = table.stage(rows.unionByName(drop_members(stored, rows, keys)))
-    table.publish(draft, lambda partition: partition in touched)
-    return draft
+    only = table.partitions_of(rows) if table.partition_by in keys else None
+    return merge_by_key(table, rows, keys, lambda stored: rows, only, marks)
 
 
 def upsert(
@@ -129,19 +167,21 @@ def upsert(
     ``rows`` has one row per key and no null key. ``insert_only`` columns keep their stored value.
     A row whose ``version`` is lower than the stored one is ignored, so replaying old input is harmless.
     """
-    touched, stored = _partitions_holding(table, rows, keys)
+    rows = materialize(rows)
     values = [name for name in rows.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
-    paired = stored.select(*keys, F.struct(*values).alias("_old")).join(
-        rows.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
-    )
-    outdated = new.isNull() | (new[version] < old[version]) if version else new.isNull()
+    outdated = new[version] < old[version] if version else F.lit(False)
     overwritten = F.struct(*((old if name in insert_only else new)[name].alias(name) for name in values))
-    merged = paired.withColumn("_merged", F.when(old.isNull(), new).when(outdated, old).otherwise(overwritten))
     change = F.when(old.isNull(), "inserted").when(F.col("_merged") != old, "updated")
-    draft = table.stage(merged.select(*keys, "_merged.*", change.alias("_change")).select(*rows.columns, "_change"))
-    counts = tally(draft.read(), inserted=F.col("_change") == "inserted", updated=F.col("_change") == "updated")
-    table.publish(draft.without("_change"), lambda partition: partition in touched, marks)
+
+    def combine(stored: DataFrame) -> DataFrame:
+        olds = stored.select(*keys, F.struct(*values).alias("_old"))
+        paired = rows.select(*keys, F.struct(*values).alias("_new")).join(olds, list(keys), "left")
+        merged = paired.withColumn("_merged", F.when(old.isNull(), new).when(outdated, old).otherwise(overwritten))
+        return merged.select(*keys, "_merged.*", change.alias("_change")).select(*rows.columns, "_change")
+
+    written = merge_by_key(table, rows, keys, combine, marks=marks).read()
+    counts = tally(written, inserted=F.col("_change") == "inserted", updated=F.col("_change") == "updated")
     return {"inserted": counts["inserted"], "updated": counts["updated"]}
 
 

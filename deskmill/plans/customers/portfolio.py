@@ -11,7 +11,7 @@ from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import within
 from deskmill.operators.aggregates import last_periods, latest_values
 from deskmill.operators.comparison import diff_by_key
-from deskmill.operators.history import Versioning, apply_scd2, classify_membership, snapshot_dates
+from deskmill.operators.history import Versioning, apply_scd2, classify_membership, merge_scd2, snapshot_dates
 from deskmill.operators.joins import flag_membership, lookup_first, update_from
 from deskmill.operators.quality import check_keys, require_none
 from deskmill.operators.ranking import keep_last_landed
@@ -111,14 +111,13 @@ def portfolio_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_portfolio_history(landing: Landing, warehouse: Warehouse, *, before: date | None = None) -> Report:
     """Apply the snapshots that the history has not seen yet, and count the movements of the last of them."""
-    table = warehouse.table(HISTORY_TABLE)
+    table = warehouse.table(HISTORY_TABLE, "closed_in")
     portfolio = landing.read("portfolio_snapshots").where(within("snapshot_date", before=before))
     applied_through = table.marks().get("applied_through", "")
     dates = [day for day in snapshot_dates(portfolio) if day.isoformat() > applied_through]
     if dates or not table.exists():
         snapshots = customers_in(portfolio.where(F.col("snapshot_date").isin(dates)), "snapshot_date")
-        history = apply_scd2(table.read() if table.exists() else None, snapshots, dates, VERSIONING)
-        table.replace(history, {"applied_through": dates[-1].isoformat()} if dates else None)
+        merge_scd2(table, snapshots, dates, VERSIONING, {"applied_through": dates[-1].isoformat()} if dates else None)
     if not dates:
         return report("portfolio_history", snapshots=0)
     movements = classify_membership(table.read(), "customer_id", dates[-1]).groupBy("movement").count()
@@ -132,7 +131,7 @@ def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for last_snapshot in latest_values(landing.read("portfolio_snapshots"), "snapshot_date", 1):
         merge_portfolio_history(landing, warehouse, before=last_snapshot)
     merge_portfolio_history(landing, warehouse)
-    return warehouse.table(HISTORY_TABLE).read()
+    return warehouse.table(HISTORY_TABLE).read().drop("closed_in")
 
 
 def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:

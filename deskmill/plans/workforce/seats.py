@@ -64,9 +64,7 @@ def load_seat_roster(landing: Landing, warehouse: Warehouse, *, day: date | None
     history = warehouse.table(HISTORY_TABLE, "snapshot_date")
     roster = build_roster(landing.read("seat_days"), landing.sheet("dotacion"))
     if day is None:
-        # Without rebalancing, every task would write a small file into every day.
-        days = roster.hint("rebalance", "snapshot_date")
-        written = replace_present_periods(history, days, delivered=landing.read("seat_days"))
+        written = replace_present_periods(history, roster, delivered=landing.read("seat_days"))
     else:
         written = replace_partitions(history, roster, {day})
     counts = tally(written.read(), **{name: F.length(name) > width for name, width in WIDTHS.items()})

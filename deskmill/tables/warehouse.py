@@ -7,12 +7,13 @@ a short numbered list of the folders that now make up the table::
     <root>/tables/<name>/00000007.json
 
 Readers follow the newest list. A load that stops half way has published nothing, and a reload of
-one month writes only that month. Nothing is ever deleted. Each table takes one writer at a time.
+one month writes only that month. Once a merge has rewritten some of a folder's files, the list names
+the others one by one. Nothing is ever deleted. Each table takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
@@ -28,6 +29,10 @@ from deskmill.tables.constants import no_rows
 from deskmill.tables.scratch import scratch_folder
 
 Partition = int | date | None
+Replacing = Callable[[Partition], bool]
+
+# A merge rewrites whole files, so those of tables that are merged into are kept to this many rows.
+CLUSTERED_FILE_ROWS = 100_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,7 +49,9 @@ class Journal:
 
     def current(self) -> dict[str, Any]:
         """The newest document, or an empty one."""
-        version = self.version()
+        return self.at(self.version())
+
+    def at(self, version: int) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{version:08d}.json")) if version else {}
 
     def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> None:
@@ -79,37 +86,46 @@ class Draft:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by one integer or date column."""
+    """A stored table, optionally partitioned by one integer or date column, and seen as of a ``pinned`` version."""
 
     warehouse: "Warehouse"
     name: str
     partition_by: str | None = None
+    pinned: int | None = None
 
     @property
     def _journal(self) -> Journal:
         return self.warehouse.journal("tables", self.name)
 
+    def _state(self) -> dict[str, Any]:
+        return self._journal.at(self.version())
+
     def version(self) -> int:
-        """How many times the table has been published."""
-        return self._journal.version()
+        """How many times the table has been published, unless it is pinned."""
+        return self._journal.version() if self.pinned is None else self.pinned
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def marks(self) -> dict[str, Any]:
         """Bookmarks that were published together with the rows, such as the last batch applied."""
-        return self._journal.current().get("marks", {})
+        return self._state().get("marks", {})
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows, known without reading any."""
-        return {_partition_in(folder) for folder in self._journal.current().get("folders", [])}
+        return {_partition_in(folder) for folder in self._state().get("folders", [])}
+
+    def partitions_changed_since(self, version: int) -> set[Partition]:
+        """The partitions to which rows were added, or from which some were taken, after an earlier version."""
+        then, now = (set(state.get("folders", [])) for state in (self._journal.at(version), self._state()))
+        return set(map(_partition_in, then ^ now))
 
     def read(self, like: DataFrame | None = None, only: Collection[Partition] | None = None) -> DataFrame:
         """The rows as of now, or ``only`` those of some partitions; later loads do not affect the frame.
 
         A table that has never been loaded has no rows if ``like`` gives its columns, and is an error otherwise.
         """
-        version = self._journal.current()
+        version = self._state()
         if version:
             folders = [folder for folder in version["folders"] if only is None or _partition_in(folder) in only]
             return Draft(self.warehouse, StructType.fromJson(version["schema"]), folders).read()
@@ -117,6 +133,11 @@ class Table:
             raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
         return Draft(self.warehouse, like.schema, []).read()
 
+    def read_files(self, addresses: Collection[str], like: DataFrame) -> DataFrame:
+        """The rows of some of the table's files. Without any, ``like`` gives the columns."""
+        schema = StructType.fromJson(self._state()["schema"]) if addresses else like.schema
+        return Draft(self.warehouse, schema, list(map(_entry_of, addresses))).read()
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong to. An unpartitioned table is the one partition None."""
         if self.partition_by is None:
@@ -131,11 +152,20 @@ class Table:
         listed = column.isin([value for value in partitions if value is not None])
         return listed | column.isNull() if None in partitions else listed
 
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write rows into a new folder without publishing them."""
+    def stage(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Draft:
+        """Write rows into a new folder without publishing them, in as many files as their size calls for.
+
+        With ``cluster_by`` each file holds one range of those keys, so that a merge finds its keys in few files.
+        """
         folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        writer.parquet(f"{self.warehouse.root}/data/{folder}")
+        layout = [self.partition_by] if self.partition_by else []
+        if cluster_by:
+            order = list(dict.fromkeys([*layout, *cluster_by]))
+            clustered = rows.repartitionByRange(*order).sortWithinPartitions(order)
+            writer = clustered.write.option("maxRecordsPerFile", CLUSTERED_FILE_ROWS)
+        else:
+            writer = (rows.hint("rebalance", *layout) if layout else rows).write
+        writer.partitionBy(layout).parquet(f"{self.warehouse.root}/data/{folder}")
         return self.draft_at(folder, rows.schema)
 
     def draft_at(self, folder: str, schema: StructType) -> Draft:
@@ -149,12 +179,14 @@ class Table:
     def publish(
         self,
         draft: Draft,
-        replacing: Callable[[Partition], bool] = lambda partition: True,
+        replacing: Replacing = lambda partition: True,
         marks: Mapping[str, Any] | None = None,
+        rewritten: Collection[str] = (),
     ) -> None:
-        """In one step, retire the stored partitions that ``replacing`` picks (all by default) and add a draft."""
-        version = self._journal.current()
+        """In one step, add a draft and retire some files and the partitions that ``replacing`` picks (or all)."""
+        version = self._state()
         kept = [folder for folder in version.get("folders", []) if not replacing(_partition_in(folder))]
+        kept = self._without_files(kept, rewritten)
         if kept:
             stored = (_types(StructType.fromJson(version["schema"])), version["partition_by"])
             if stored != (_types(draft.schema), self.partition_by):
@@ -165,7 +197,15 @@ class Table:
             "folders": kept + draft.folders,
             "marks": {**version.get("marks", {}), **(marks or {})},
         }
-        self._journal.add(document, after=version)
+        self._journal.add(document, after=version if self.pinned is None else self._journal.current())
+
+    def _without_files(self, entries: list[str], addresses: Collection[str]) -> list[str]:
+        files = set(map(_entry_of, addresses))
+        broken_up = {file.rpartition("/")[0] for file in files} & set(entries)
+        for folder in sorted(broken_up):
+            names = filesystem.list_names(self.warehouse.spark, f"{self.warehouse.root}/data/{folder}")
+            entries = entries + [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+        return [entry for entry in entries if entry not in files and entry not in broken_up]
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Draft:
         """Refresh the whole table."""
@@ -205,7 +245,9 @@ class Warehouse:
         """Stage several tables in one pass; ``route`` gives the name of each row's table."""
         load = f"load_id={uuid4().hex}"
         layout = ["table_id", partition_by] if partition_by else ["table_id"]
-        rows.withColumn("table_id", route).write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
+        routed = rows.withColumn("table_id", route)
+        balanced = routed.hint("rebalance", *layout) if partition_by else routed
+        balanced.write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
         tables = [self.table(name, partition_by) for name in names]
         written = filesystem.list_names(self.spark, f"{self.root}/data/{load}")
         routes = {name.partition("=")[2] for name in written if name.startswith("table_id=")}
@@ -213,6 +255,28 @@ class Warehouse:
             raise ValueError(f"rows were routed to tables that were not named: {sorted(astray)}")
         return {table: table.draft_at(f"{load}/table_id={table.name}", rows.schema) for table in tables}
 
+    def released(self, release: str, names: Iterable[str]) -> dict[str, Table]:
+        """Tables that change together, as of the last time that ``publish_together`` got through all of them."""
+        versions = self.journal("releases", release).current().get("tables", {})
+        return {name: Table(self, name, pinned=versions.get(name)) for name in names}
+
+    def publish_together(self, release: str, changes: Mapping[Table, tuple[Draft, Replacing]]) -> None:
+        """Publish a draft, and what it replaces, for each table, and then name all the new versions in one document.
+
+        Each change builds on the released version, so whatever a stopped attempt published is left behind.
+        """
+        journal = self.journal("releases", release)
+
+        def name_versions() -> None:
+            journal.add({"tables": {table.name: table.version() for table in changes}}, after=journal.current())
+
+        if not journal.version():
+            name_versions()
+        versions = journal.current()["tables"]
+        for table, (draft, replacing) in changes.items():
+            replace(table, pinned=versions.get(table.name)).publish(draft, replacing)
+        name_versions()
+
     def publish_files(self, name: str, write: Callable[[str], Any]) -> str:
         """Let ``write`` fill a new folder, which then takes the place of the previous one of that name."""
         journal = self.journal("files", name)
@@ -240,8 +304,12 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _partition_in(folder: str) -> Partition:
-    column, _, value = folder.rpartition("/")[2].partition("=")
+def _entry_of(address: str) -> str:
+    return address[address.rindex("load_id=") :]
+
+
+def _partition_in(entry: str) -> Partition:
+    column, value = re.findall(r"(\w+)=([^/]*)", entry)[-1]
     if column == "table_id" or value == _NULL_PARTITION:
         return None
     return int(value) if value.lstrip("-").isdigit() else date.fromisoformat(value)

@@ -81,6 +81,23 @@ def test_an_upsert_overwrites_with_null_and_a_repeat_changes_nothing(table):
     assert rows(table.read()) == [(1, None, 202601), (2, "old", 202602), (3, "old", 202603), (4, "new", None)]
 
 
+@pytest.mark.parametrize("merge", [replace_by_key, upsert])
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(warehouse, monkeypatch, merge):
+    monkeypatch.setattr("deskmill.tables.warehouse.CLUSTERED_FILE_ROWS", 10)
+    stored = warehouse.table("facts", "period")
+    merge(stored, frame(SCHEMA, *((key * 7 % 50, "old", 202601) for key in range(50))), ["id"])
+    for keys in ([11, 19], [45], [12]):
+        before = set(files_of(stored, 202601))
+        merge(stored, frame(SCHEMA, *((key, "new", 202601) for key in keys)), ["id"])
+        assert (len(before), len(before & set(files_of(stored, 202601)))) == (5, 4)
+    assert rows(stored.read()) == [(key, "new" if key in (11, 12, 19, 45) else "old", 202601) for key in range(50)]
+
+
+def test_a_delivery_without_rows_purges_nothing(table):
+    replace_present_periods(table, frame(SCHEMA), retain_from=202609)
+    assert (table.version(), table.read().count()) == (1, 3)
+
+
 def test_an_older_version_does_not_overwrite(table):
     upsert(table, frame(SCHEMA, (2, "older", 202601), (3, "newer", 202604)), ["id"], version="period")
     assert column(table.read(), "value") == ["newer", "old", "old"]

@@ -1,5 +1,7 @@
 """Writing a few rows as a landed feed. All people, customers and numbers in the tests are made up."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,3 +42,18 @@ def sheet(name: str, *data: list | None, file: str | None = None, header: list |
     listed = [header or list(SHEET_LAYOUTS.get(name, ())), *data]
     origin = {"sheet": name, "file_name": file or f"{name}.xlsx"}
     return [{**origin, "row_no": row_no, "cells": cells} for row_no, cells in enumerate(listed, 1)]
+
+
+@contextmanager
+def rows_wiped(files: Iterable[Path]) -> Iterator[None]:
+    """For a while, deliberately destroy all of some Parquet files but their footers, so that reading a row fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        # The file system's own checksum would otherwise refuse the footer as well.
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
