@@ -1,18 +1,16 @@
 """Ordered calculations over keys that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.functions.times import DAY, HOUR, MINUTE, time_slice
+from deskmill.functions.times import DAY, MINUTE, time_slice
+from deskmill.operators.joins import lookup
 from deskmill.tables.scratch import materialize
 
-# With no more partitions than this, one oversized task costs less than a further shuffle of all rows.
-_FEW_PARTITIONS = 16
 _SALTS_PER_PARTITION = 8
 
 
@@ -35,9 +33,7 @@ def neighbour_times(
     slice then meet across slices, which bounds that window by the calendar. Rows that even share
     their time are cut into blocks of ``row_number``, which also orders them, in the same way.
     """
-    stretches = [[time_slice(time, _slice_seconds(df))], []]
-    if _shuffle_partitions(df) > _FEW_PARTITIONS:
-        stretches.insert(0, [F.col(time), F.floor(F.col(row_number) / block_rows)])
+    stretches = [[F.col(time), F.floor(F.col(row_number) / block_rows)], [time_slice(time, _slice_seconds(df))], []]
 
     # Rows that already have both neighbours are spread evenly, out of the others' way.
     salt = F.pmod(F.xxhash64(row_number), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(df)))
@@ -57,17 +53,61 @@ def neighbour_times(
 def running_totals(df: DataFrame, time: str, amounts: Mapping[str, str]) -> DataFrame:
     """Add each named whole amount's sum from the earliest row through the current one; times must be distinct.
 
-    Sums run in parallel inside blocks of time and are lifted by the totals of the blocks before.
-    Only those totals are gathered, one per hour of the calendar at most.
+    A range sort cuts the rows into blocks of about equal size, however their times are spread. Sums run in parallel
+    inside the blocks and are lifted by the totals of the blocks before. Only those totals are gathered, one per task.
     """
-    blocked = materialize(df.withColumn("_block", time_slice(time, max(_slice_seconds(df), HOUR))))
-    sums = blocked.groupBy("_block").sum(*amounts.values()).toArrow().sort_by("_block")
-    blocks, *block_totals = sums.columns
-    earlier = {
-        f"_before_{name}": pc.subtract(pc.cumulative_sum(totals), totals)
-        for name, totals in zip(amounts, block_totals, strict=True)
-    }
-    offsets = df.sparkSession.createDataFrame(pa.table({"_block": blocks, **earlier}))
+    blocked = materialize(df.repartitionByRange(time).withColumn("_block", F.spark_partition_id()))
+    totals = {block: sums for block, *sums in blocked.groupBy("_block").sum(*amounts.values()).collect()}
     so_far = Window.partitionBy("_block").orderBy(time)
-    running = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return blocked.join(offsets, "_block").withColumns(running).drop("_block", *earlier)
+    running = {}
+    for at, (name, amount) in enumerate(amounts.items()):
+        own = (totals[block][at] or 0 if block in totals else 0 for block in range(max(totals, default=0)))
+        running[name] = F.get(F.lit(list(accumulate(own, initial=0))), "_block") + F.sum(amount).over(so_far)
+    return blocked.withColumns(running).drop("_block")
+
+
+def next_event_time(df: DataFrame, keys: Sequence[str], time: str, is_event: Column, into: str) -> DataFrame:
+    """Add the time of the key's first event strictly after each row; a row with a null key or time has none.
+
+    Only distinct times are put in order, within slices of time. The slices of a key then meet with one row each.
+    """
+    event_time = F.min(F.when(is_event, F.col(time))).alias("_event")
+    moments = df.where(filled(*keys, time)).groupBy(*keys, time).agg(event_time)
+    sliced = materialize(moments.withColumn("_slice", time_slice(time, _slice_seconds(df))))
+    slices = sliced.groupBy(*keys, "_slice").agg(F.min("_event").alias("_event"))
+    later_slices = slices.select(*keys, "_slice", _least_after("_event", keys, "_slice").alias("_later"))
+    in_slice = sliced.withColumn("_soon", _least_after("_event", [*keys, "_slice"], time))
+    answers = in_slice.join(later_slices, [*keys, "_slice"])
+    return lookup(df, answers.select(*keys, time, F.coalesce("_soon", "_later").alias(into)), [*keys, time])
+
+
+def value_runs(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Each key's runs of one value: ``run_no`` from 1, the value, its first time and ``next_at``, that of the next run.
+
+    Nothing may be null, and a key's times must be distinct. Runs are found within slices of time. The slices of a key
+    then meet with one row each, to tell which runs carry on and how many came before.
+    """
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    sliced = df.select(*keys, time, value, time_slice(time, _slice_seconds(df)).alias("_slice"))
+    opening = sliced.withColumn("_same", F.lag(value).over(in_slice).eqNullSafe(F.col(value))).where(~F.col("_same"))
+    turns = {"_turn": F.row_number().over(in_slice), "_next": F.lead(time).over(in_slice)}
+    runs = materialize(opening.withColumns(turns))
+
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = F.lag(F.max_by(value, time)).over(across).eqNullSafe(F.min_by(value, time))
+    slices = runs.groupBy(*keys, "_slice").agg(
+        carried.cast("int").alias("_carried"),
+        (F.count("*") - carried.cast("int")).alias("_opened"),
+        F.when(carried, F.min("_next")).otherwise(F.min(time)).alias("_first"),
+    )
+    before = (F.sum("_opened").over(across) - F.col("_opened")).alias("_before")
+    context = slices.select(*keys, "_slice", "_carried", before, _least_after("_first", keys, "_slice").alias("_later"))
+    own = runs.join(context, [*keys, "_slice"]).where(F.col("_turn") > F.col("_carried"))
+    run_no = (F.col("_before") + F.col("_turn") - F.col("_carried")).alias("run_no")
+    return own.select(*keys, run_no, value, time, F.coalesce("_next", "_later").alias("next_at"))
+
+
+def _least_after(column: str, keys: Sequence[str], order: str) -> Column:
+    """The minimum over the later rows of a key. Taken backwards it is a running minimum, which needs one pass."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.min(column).over(backwards)

@@ -2,13 +2,13 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmill.operators.ranking import number_rows
-from deskmill.operators.windows import neighbour_times, running_totals
+from deskmill.operators.windows import neighbour_times, next_event_time, running_totals, value_runs
 from tests.support.frames import at, frame, in_order, rows, settings
 
 START = at("2026-01-01")
@@ -31,10 +31,38 @@ def test_neighbours_do_not_depend_on_slices_and_blocks(partitions, seconds):
 
 def test_running_totals_carry_over_blocks():
     points = [(START + timedelta(minutes=n * n), n % 5 - 2) for n in range(60)]
-    totals = running_totals(frame("at timestamp_ntz, amount int", *points), "at", {"total": "amount"})
+    with settings(spark_sql_adaptive_coalescePartitions_enabled="false"):
+        totals = running_totals(frame("at timestamp_ntz, amount int", *points), "at", {"total": "amount"})
     assert [total for _, _, total in rows(totals)] == list(accumulate(amount for _, amount in points))
 
 
+def test_the_next_event_is_found_in_any_later_slice():
+    dice = random.Random(1)
+    times = [START + timedelta(hours=5 * dice.randrange(200)) for _ in range(400)]
+    events = [(dice.choice(["a", "b", None]), time, dice.random() < 0.1) for time in times]
+
+    def following(key, time):
+        later = (other for own, other, marked in events if marked and key and own == key and other > time)
+        return min(later, default=None)
+
+    listed = frame("key string, at timestamp_ntz, marked boolean", *events)
+    found = next_event_time(listed, ["key"], "at", F.col("marked"), "next")
+    assert rows(found) == in_order((*event, following(*event[:2])) for event in events)
+
+
+def test_runs_of_a_value_carry_on_across_slices():
+    dice, events, expected = random.Random(2), [], []
+    for key in (1, 2):
+        times = [START + timedelta(hours=hours) for hours in sorted(dice.sample(range(1500), 200))]
+        own = [(key, dice.choice("aaaab"), time) for time in times]
+        firsts = [next(run) for _, run in groupby(own, lambda event: event[1])]
+        ends = [time for _, _, time in firsts[1:]] + [None]
+        events += own
+        expected += [(key, number, *first[1:], end) for number, (first, end) in enumerate(zip(firsts, ends), 1)]
+    listed = frame("key int, value string, at timestamp_ntz", *events)
+    assert rows(value_runs(listed, ["key"], "at", "value")) == expected
+
+
 def test_rows_are_numbered_across_partitions(spark):
     with settings(spark_sql_adaptive_coalescePartitions_enabled="false"):
         numbered = number_rows(spark.range(500), [F.desc("id")], "position")
