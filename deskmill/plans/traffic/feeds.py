@@ -1,14 +1,16 @@
 """What the values in the telephony feeds mean."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import subscriber_number
+from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
 
 ANSWERED = "ATENDIDA"
 ABANDONED = "ABANDONO"
+EXPECTED_FEEDS = (ANSWERED, ABANDONED, "TRANSFER", "OUTBOUND", "CLEARED", "CALLBACK", "CROSS_INBOUND")
 
 # Records of a month keep arriving through this day of the next one.
 CLOSE_DAY = 4
@@ -43,6 +45,14 @@ def is_inbound_chat() -> Column:
     return (F.col("media") == "CHAT") & (F.col("interaction_type") == "INBOUND_WSP")
 
 
+def route_traffic(traffic: DataFrame) -> DataFrame:
+    """Add each row's ``target`` table, or the ``problem`` that keeps it out of all of them."""
+    answered = F.when(is_inbound_call(), "INBOUND").when(is_inbound_chat(), "CHAT")
+    problem = recode([(parse_period("period").isNull(), "BAD_PERIOD"), (F.isnull("target"), "NO_ROUTE")])
+    routed = traffic.withColumn("target", F.when(is_answered(), answered).otherwise(F.col("feed")))
+    return routed.withColumn("problem", problem)
+
+
 def queue() -> Column:
     """The service queue's name in the one spelling that reports use."""
     return F.upper("pcrc")

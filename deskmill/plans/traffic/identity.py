@@ -1,10 +1,11 @@
 """Which customer is behind a contact, when the caller did not key in a tax id."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, recode
 from deskmill.functions.identifiers import keyed_customer_id, normalize_phone
+from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import is_blank
 from deskmill.functions.times import date_of
 from deskmill.operators.aggregates import unambiguous_mapping
@@ -26,17 +27,30 @@ def number_owners(contacts: DataFrame, installed_base: DataFrame) -> DataFrame:
     return entries.groupBy("number").agg(*greatest)
 
 
-def _best_guesses(callers: DataFrame, owners: DataFrame) -> DataFrame:
-    """One ``customer_id`` and ``source`` per number and day on which some contact lacks an id.
+def _caller_keys() -> dict[str, Column]:
+    return {"customer_id": keyed_customer_id(), "_number": normalize_phone("phone"), "_day": date_of("start_at")}
 
-    Contacts are reduced to one row per number and day first, so the window over a number is
-    bounded by the calendar even for a switchboard.
-    """
-    days = callers.groupBy("_number", "_day").agg(
-        F.max("customer_id").alias("same_day"),
+
+def caller_evidence(traffic: DataFrame) -> DataFrame:
+    """Per ``period``, ``number`` and ``day``: the greatest and least id keyed in, and whether any caller gave none."""
+    callers = traffic.where(~is_blank("phone")).withColumns(_caller_keys())
+    keys = parse_period("period").alias("period"), F.col("_number").alias("number"), F.col("_day").alias("day")
+    return callers.groupBy(*keys).agg(
+        F.max("customer_id").alias("greatest"),
         F.min("customer_id").alias("least"),
         F.bool_or(F.isnull("customer_id")).alias("has_gap"),
     )
+
+
+def _best_guesses(evidence: DataFrame, owners: DataFrame) -> DataFrame:
+    """One ``customer_id`` and ``source`` per number and day on which some contact lacks an id.
+
+    There is one row per number and day, so the window over a number is bounded by the calendar
+    even for a switchboard.
+    """
+    days = evidence.groupBy(F.col("number").alias("_number"), F.col("day").alias("_day")).agg(
+        F.max("greatest").alias("same_day"), F.min("least").alias("least"), F.bool_or("has_gap").alias("has_gap")
+    )
     all_days = Window.partitionBy("_number")
     seen = days.withColumns({"greatest": F.max("same_day").over(all_days), "least": F.min("least").over(all_days)})
     offers = {
@@ -60,12 +74,11 @@ def resolve_identity(traffic: DataFrame, evidence: DataFrame, owners: DataFrame)
     """Add ``customer_id`` and the ``source`` it came from to contacts.
 
     In order of trust: the id keyed in; an authorised contact with that number; the ids keyed in
-    from the number in ``evidence``, on the same day or else on any day; the owner of that mobile
-    or fixed line. Only contacts that lack an id and show a number are shuffled.
+    from the number, by ``caller_evidence``, on the same day or else on any day; the owner of that
+    mobile or fixed line. Only contacts that lack an id and show a number are shuffled.
     """
-    keys = {"customer_id": keyed_customer_id(), "_number": normalize_phone("phone"), "_day": date_of("start_at")}
-    guesses = _best_guesses(evidence.where(~is_blank("phone")).withColumns(keys), owners)
-    contacts = traffic.withColumns(keys)
+    guesses = _best_guesses(evidence, owners)
+    contacts = traffic.withColumns(_caller_keys())
     guessable = F.isnull("customer_id") & ~is_blank("phone")
     settled = contacts.where(~guessable).withColumn("source", F.when(filled("customer_id"), "own"))
     guessed = lookup(contacts.where(guessable).drop("customer_id"), guesses, ["_number", "_day"], null_safe=True)
@@ -77,7 +90,7 @@ def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     traffic = landing.read("traffic")
     owners = number_owners(landing.sheet("contactos"), landing.read("installed_base"))
-    return resolve_identity(traffic, traffic, owners).select("line_no", "customer_id", "source")
+    return resolve_identity(traffic, caller_evidence(traffic), owners).select("line_no", "customer_id", "source")
 
 
 def unambiguous_callers(spark: SparkSession, data_dir: str) -> DataFrame:

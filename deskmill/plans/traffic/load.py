@@ -1,22 +1,25 @@
 """The daily traffic load: seven raw call and chat feeds become eight enriched reporting tables."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import filled, map_values, recode
+from deskmill.functions.columns import filled, map_values
 from deskmill.functions.identifiers import NUMBER_LENGTH, normalize_phone, seat_of_login
 from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour
 from deskmill.operators.aggregates import tally
+from deskmill.operators.joins import keep_members
 from deskmill.operators.loads import periods_from
 from deskmill.periods import ALL_PERIODS, period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
-from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, is_answered, is_inbound_call, is_inbound_chat, service
-from deskmill.plans.traffic.identity import number_owners, resolve_identity
+from deskmill.plans.traffic.arrivals import check_traffic_arrivals
+from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, route_traffic, service
+from deskmill.plans.traffic.identity import caller_evidence, number_owners, resolve_identity
 from deskmill.plans.traffic.segments import with_segments
 from deskmill.plans.workforce.seats import join_seat_snapshot
 from deskmill.running import Report, report, together
@@ -29,6 +32,8 @@ TABLES = {target: f"traffic_{target.lower()}" for target in TARGETS}
 OTHER_FEEDS_TABLE = "traffic_other"
 ALL_TABLES = (*TABLES.values(), OTHER_FEEDS_TABLE)
 QUARANTINE_TABLE = "traffic_quarantine"
+EVIDENCE_TABLE = "traffic_caller_evidence"
+RELEASE = "traffic"
 
 
 def _number() -> Column:
@@ -38,20 +43,18 @@ def _number() -> Column:
     return F.when(outbound, F.substring(dialled, 1, NUMBER_LENGTH)).otherwise(normalize_phone("phone"))
 
 
-def route_traffic(traffic: DataFrame) -> DataFrame:
-    """Add each row's ``target`` table, or the ``problem`` that keeps it out of all of them."""
-    answered = F.when(is_inbound_call(), "INBOUND").when(is_inbound_chat(), "CHAT")
-    problem = recode([(parse_period("period").isNull(), "BAD_PERIOD"), (F.isnull("target"), "NO_ROUTE")])
-    routed = traffic.withColumn("target", F.when(is_answered(), answered).otherwise(F.col("feed")))
-    return routed.withColumn("problem", problem)
+def identify_callers(contacts: DataFrame, evidence: DataFrame, earlier: DataFrame, landing: Landing) -> DataFrame:
+    """Add ``customer_id`` and ``id_source``. All history counts, but only numbers that need it are looked up."""
+    asking = evidence.where("has_gap")
+    remembered = keep_members(earlier.where(filled("greatest")), asking, ["number"]).withColumn("has_gap", F.lit(False))
+    lines = keep_members(landing.read("installed_base"), asking, {"number": "phone"})
+    owners = number_owners(landing.sheet("contactos"), lines)
+    return resolve_identity(contacts, evidence.unionByName(remembered), owners).withColumnRenamed("source", "id_source")
 
 
-def enrich_traffic(contacts: DataFrame, landing: Landing) -> DataFrame:
-    """Add the customer, segments, number, service, time buckets and the employee on the seat that day."""
+def enrich_traffic(identified: DataFrame, landing: Landing) -> DataFrame:
+    """Add the segments, number, service, time buckets and the employee on the seat that day."""
     authorised = landing.sheet("contactos")
-    owners = number_owners(authorised, landing.read("installed_base"))
-    # All landed traffic is evidence, so that reloading a period identifies the same customers.
-    identified = resolve_identity(contacts, landing.read("traffic"), owners).withColumnRenamed("source", "id_source")
     segmented = with_segments(identified, F.col("customer_id"), landing.read("portfolio_snapshots"), authorised)
     taken_by_agent = F.col("feed").isin(ANSWERED, "CROSS_INBOUND")
     moment = F.when(taken_by_agent, F.col("agent_start_at")).otherwise(F.col("start_at"))
@@ -68,37 +71,60 @@ def enrich_traffic(contacts: DataFrame, landing: Landing) -> DataFrame:
     return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")
 
 
+def outside_periods(traffic: DataFrame, periods: Collection[int]) -> DataFrame:
+    """The rows of all other periods, malformed ones too, by a filter with which the scan skips the given ones."""
+    return traffic.where(F.isnull("period") | ~F.col("period").isin([f"{period:06d}" for period in periods]))
+
+
 def load_contact_traffic(
-    landing: Landing, warehouse: Warehouse, *, period: int | None = None, validate_only: bool = False
+    landing: Landing,
+    warehouse: Warehouse,
+    *,
+    period: int | None = None,
+    validate_only: bool = False,
+    strict: bool = False,
 ) -> Report:
-    """Replace all traffic tables from a period on; by default this month, and last month through day 4.
+    """Replace all traffic tables together from a period on; by default this month, and last month through day 4.
 
-    The feeds are enriched and written in one pass. Rows with a bad period or no route go to a quarantine.
+    Rows with a bad period or no route go to a quarantine. A feed that is missing from the reloaded months is warned
+    of, or stops the load if ``strict``. Earlier months are read only once, for what they tell about callers.
     """
     period = period_to_reload(period, CLOSE_DAY)
-    landing.check("traffic", "seat_days", "portfolio_snapshots", "sheet_rows", "installed_base")
-    routed = route_traffic(landing.read("traffic"))
+    arrivals, _ = together(
+        landing.spark,
+        lambda: check_traffic_arrivals(landing, period=period, strict=strict),
+        lambda: landing.check("seat_days", "portfolio_snapshots", "installed_base", sheets=["contactos"]),
+    )
+    evidence_table, quarantine = warehouse.table(EVIDENCE_TABLE, "period"), warehouse.table(QUARANTINE_TABLE, "month")
+    remembered = warehouse.released(RELEASE, [EVIDENCE_TABLE])[EVIDENCE_TABLE]
+    settled = {month for month in remembered.partitions() if not periods_from(period)(month)}
+    routed = route_traffic(outside_periods(landing.read("traffic"), settled))
     due = F.isnull("problem") & (F.col("period") >= f"{period:06d}")
     if validate_only:
-        return report("contact_traffic", period=period, **tally(routed, due=due, quarantined=filled("problem")))
+        counts = tally(routed, due=due, quarantined=filled("problem"))
+        return report("contact_traffic", period=period, **counts, **arrivals)
 
-    rows = enrich_traffic(routed.where(due).drop("problem"), landing).withColumn("period", parse_period("period"))
-    table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
-    quarantine = warehouse.table(QUARANTINE_TABLE)
-    drafts, rejected = together(
+    evidence, rejected = together(
         landing.spark,
-        lambda: warehouse.route_rows(rows, table_name, ALL_TABLES, "period"),
-        lambda: quarantine.stage(routed.where(filled("problem"))),
+        lambda: evidence_table.stage(caller_evidence(routed)),
+        lambda: quarantine.stage(routed.where(filled("problem")).withColumn("month", parse_period("period"))),
     )
-    quarantine.publish(rejected)
-    for table, draft in drafts.items():
-        table.publish(draft, periods_from(period))
-    return report("contact_traffic", period=period, quarantined=rejected.count())
+    fresh = evidence.read()
+    contacts = identify_callers(routed.where(due).drop("problem"), fresh, remembered.read(fresh, settled), landing)
+    rows = enrich_traffic(contacts, landing).withColumn("period", parse_period("period"))
+    table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
+    drafts = warehouse.route_rows(rows, table_name, ALL_TABLES, "period")
+
+    changes = {table: (draft, periods_from(period)) for table, draft in drafts.items()}
+    for table, draft in ((evidence_table, evidence), (quarantine, rejected)):
+        changes[table] = draft, lambda month: month not in settled
+    warehouse.publish_together(RELEASE, changes)
+    return report("contact_traffic", period=period, quarantined=rejected.count(), **arrivals)
 
 
 def stored_traffic(warehouse: Warehouse) -> DataFrame:
-    """All traffic tables stacked; ``target`` tells them apart."""
-    return reduce(DataFrame.unionByName, (warehouse.table(name).read() for name in ALL_TABLES))
+    """All traffic tables as of the last load that finished, stacked; ``target`` tells them apart."""
+    return reduce(DataFrame.unionByName, (table.read() for table in warehouse.released(RELEASE, ALL_TABLES).values()))
 
 
 def contact_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

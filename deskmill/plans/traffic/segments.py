@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import keypad_customer_id
 from deskmill.functions.times import date_of
-from deskmill.operators.history import snapshot_dates, with_validity
-from deskmill.operators.joins import flag_membership, join_valid_at
+from deskmill.operators.history import snapshot_dates, snapshot_in_force
+from deskmill.operators.joins import flag_membership, lookup
 from deskmill.operators.ranking import keep_last_landed
 from deskmill.plans.customers.contacts import listed_numbers
 from deskmill.plans.traffic.feeds import service
@@ -22,13 +22,11 @@ UNKNOWN_POOLED_QUEUE = "REVISAR"
 def with_segments(traffic: DataFrame, tax_id: Column, portfolio: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add the portfolio ``segment`` valid on the contact's day, ``queue_segment`` and ``authorised``."""
     customers = keep_last_landed(portfolio.withColumn("customer", keypad_customer_id()), "customer", "snapshot_date")
-    versions = with_validity(customers, snapshot_dates(portfolio))
-    segmented = join_valid_at(
-        traffic,
-        versions.select("customer", "valid_from", "valid_to", "segment"),
-        {"customer": keypad_customer_id(tax_id)},
-        date_of("start_at"),
-    ).fillna("", ["segment"])
+    in_force = {
+        "customer": keypad_customer_id(tax_id),
+        "snapshot_date": snapshot_in_force(date_of("start_at"), snapshot_dates(portfolio)),
+    }
+    segmented = lookup(traffic, customers.select(*in_force, "segment"), in_force).fillna("", ["segment"])
     pooled = recode(
         ((F.upper("virtual_queue").contains(name), segment) for name, segment in POOLED_QUEUES.items()),
         UNKNOWN_POOLED_QUEUE,

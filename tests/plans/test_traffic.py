@@ -1,16 +1,20 @@
 """The traffic and resolution jobs."""
 
 import math
+from pathlib import Path
 
 import pytest
 
-from deskmill.errors import SchemaMismatch
+from deskmill.errors import QualityError, SchemaMismatch
 from deskmill.periods import ALL_PERIODS
-from deskmill.plans.traffic.load import load_contact_traffic, stored_traffic
+from deskmill.plans.traffic.arrivals import traffic_feed_arrivals
+from deskmill.plans.traffic.load import ALL_TABLES, load_contact_traffic, stored_traffic
 from deskmill.plans.traffic.resolution import flag_contacts, load_first_contact_resolution
 from deskmill.plans.traffic.volumes import distinct_callers_approx, handling_percentiles_approx
+from deskmill.sources.landing import Landing
+from deskmill.tables.warehouse import Warehouse
 from tests.support.comparison import run_sql
-from tests.support.feeds import sheet
+from tests.support.feeds import deliver, rows_wiped, sheet
 from tests.support.frames import at, column, frame, in_order, on, rows
 
 
@@ -45,6 +49,54 @@ def test_traffic_is_routed_enriched_and_reloaded(land, warehouse, stop_at):
     assert rows(stored_traffic(warehouse), "period", "target") == [(202604, "INBOUND"), (202606, "TRANSFER")]
 
 
+def test_wherever_a_load_stops_all_tables_show_the_old_state(land, warehouse, stop_at, monkeypatch):
+    load_contact_traffic(land(traffic=[call("2026-05-04 10:00", feed="ABANDONO")]), warehouse, period=ALL_PERIODS)
+    publish_together = Warehouse.publish_together
+
+    def stop_before_each_table(self, release, changes):
+        assert {table.name for table in changes} > set(ALL_TABLES)
+        for table in changes:
+            with stop_at(table.name):
+                publish_together(self, release, changes)
+            assert column(stored_traffic(warehouse), "target") == ["ABANDONO"]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "publish_together", stop_before_each_table)
+        load_contact_traffic(land(traffic=[call("2026-05-04 10:00")]), warehouse, period=202605)
+    load_contact_traffic(land(traffic=[call("2026-06-04 10:00", feed="CLEARED")]), warehouse, period=202606)
+    assert rows(stored_traffic(warehouse), "period", "target") == [(202605, "ABANDONO"), (202606, "CLEARED")]
+
+
+def test_a_reload_knows_earlier_callers_without_reading_their_raw_rows(land, warehouse):
+    landing = land(traffic=[call("2026-04-06 10:00", tax_id="7-1")])
+    load_contact_traffic(landing, warehouse, period=ALL_PERIODS)
+    deliver(landing.folder, "traffic", [call("2026-06-01 10:00")])
+    with rows_wiped([Path(landing.folder, "traffic.parquet", "part-0.parquet")]):
+        load_contact_traffic(Landing(landing.spark, landing.folder), warehouse, period=202606)
+    identified = rows(stored_traffic(warehouse), "period", "customer_id", "id_source")
+    assert identified == [(202604, "71", "own"), (202606, "71", "unique")]
+
+
+def test_a_feed_that_did_not_arrive_is_reported_or_stops_a_strict_load(spark, land, warehouse, caplog):
+    june = [call("2026-06-01 10:00"), call("2026-06-02 10:00", media="FAX"), call("2026-06-02 10:00", feed="ABANDONO")]
+    landing = land(traffic=[call("2026-05-04 10:00"), *june, call("2026-06-01 10:00", feed="X", period="6")])
+    outcome = load_contact_traffic(landing, warehouse, period=202605, validate_only=True)
+    assert [outcome["rows_per_feed"][feed] for feed in ("ATENDIDA", "ABANDONO", "TRANSFER")] == [2, 1, 0]
+    assert {"TRANSFER", "ABANDONO 202605"} < set(outcome["missing"]) and "ABANDONO 202605" in caplog.text
+    with pytest.raises(QualityError, match="missing"):
+        load_contact_traffic(landing, warehouse, period=202605, strict=True)
+    assert not Path(warehouse.root).exists()
+    assert rows(traffic_feed_arrivals(spark, landing.folder).where("feed IN ('ATENDIDA', 'ABANDONO', 'X')")) == [
+        ("ABANDONO", 202605, 0, 0, 0, 1, "MISSING"),
+        ("ABANDONO", 202606, 1, 1, 0, 1, "GAPS"),
+        ("ATENDIDA", 202605, 1, 1, 0, 0, "OK"),
+        ("ATENDIDA", 202606, 2, 1, 1, 0, "OK"),
+        ("X", 202605, 0, 0, 0, 1, "UNEXPECTED"),
+        ("X", 202606, 0, 0, 0, 2, "UNEXPECTED"),
+        ("X", None, 1, 0, 1, None, "BAD PERIOD"),
+    ]
+
+
 def test_a_gap_equal_to_a_horizon_breaks_it(land):
     times = ["2026-06-01 10:00:00.9", "2026-06-01 10:30:00.1", "2026-06-01 11:00:01"]
     flagged = flag_contacts(land(traffic=[call(time) for time in times]).read("traffic"))
