@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.functions.times import date_key, is_weekend
+from deskmill.functions.times import date_key, date_of, is_weekend
 from deskmill.operators.business_time import WorkingCalendar, business_calendar
 from deskmill.operators.loads import append_unseen
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
 TABLE = "dim_date"
-# Dates outside these years are typing errors and must not stretch the dimension.
+# Dates outside these years are likely typing errors, and must not fill the dimension with the centuries between.
 FIRST_YEAR = 2020
 LAST_YEAR = 2035
 
@@ -43,15 +43,25 @@ def desk_calendar(landing: Landing) -> WorkingCalendar:
     return WorkingCalendar(holidays=tuple(sorted(row.day for row in days)))
 
 
-def extend_date_dimension(warehouse: Warehouse, df: DataFrame, time: str, calendar: WorkingCalendar) -> None:
-    """Add the missing dates of the whole years that a time column covers, and of any years in between."""
+def extend_date_dimension(
+    warehouse: Warehouse, df: DataFrame, time: str, calendar: WorkingCalendar, strays: bool = True
+) -> None:
+    """Add the missing dates of the whole years that a time column covers, and of any years in between.
+
+    With ``strays``, a date outside the usual years gets a row of its own, without a working-day index, so that every
+    fact finds its date.
+    """
     table = warehouse.table(TABLE)
     calendar = replace(calendar, first_year=FIRST_YEAR, last_year=LAST_YEAR)
     years = df.where(calendar.covers(time)).select(F.year(time).alias("year"))
     if table.exists():
-        years = years.union(table.read().select(F.year("calendar_date")))
+        years = years.union(table.read().where(calendar.covers("calendar_date")).select(F.year("calendar_date")))
     first, last = years.agg(F.min("year"), F.max("year")).first()
     days = business_calendar(warehouse.spark, calendar).where(F.year("day").between(F.lit(first), F.lit(last)))
+    if strays:
+        outside = df.where(filled(time) & ~calendar.covers(time)).select(date_of(time).alias("day")).distinct()
+        outside = outside.withColumn("working", calendar.is_working_day(F.col("day")))
+        days = days.unionByName(outside, allowMissingColumns=True)
     rows = days.select(
         F.col("day").alias("calendar_date"),
         date_key("day").alias("date_key"),
@@ -80,5 +90,5 @@ def read_date_dimension(warehouse: Warehouse) -> DataFrame:
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day of the years in which cases were opened, with names, week and working-day index."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    extend_date_dimension(warehouse, landing.read("case_extracts"), "opened_at", desk_calendar(landing))
+    extend_date_dimension(warehouse, landing.read("case_extracts"), "opened_at", desk_calendar(landing), strays=False)
     return read_date_dimension(warehouse)

@@ -1,6 +1,6 @@
 """Hourly contacts per queue for the coming weeks, which the staffing curve is drawn from."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from deskmill.tables.warehouse import Warehouse
 
 FORECAST_TABLE = "contact_forecast"
 
-HISTORY = timedelta(weeks=26)
 WEEK_HOURS = 7 * 24
 # The desk-wide pattern counts as much as this many of a queue's own contacts in an hour of the week.
 PRIOR_CONTACTS = 50
@@ -35,17 +34,16 @@ def forecast_contacts(hourly: DataFrame, first_day: date, weeks: int) -> DataFra
 
     The forecast for an hour of the week is the queue's mean for it, pulled towards the queue's
     share of the whole desk's mean (a gamma prior on a Poisson rate). Busy queues thus keep their
-    own pattern, while quiet ones are not led by chance.
+    own pattern, while quiet ones are not led by chance. All earlier contacts count. A week in which
+    the whole desk had none is a gap in the records, and does not lower the means.
     """
     of_week = {"week_hour": F.weekday("hour_start") * 24 + F.hour("hour_start")}
-    past = hourly.where(within("hour_start", before=first_day))
-    recent = within("hour_start", first_day - HISTORY)
-    history = past.where(recent).withColumns(of_week)
-    began, total = history.agg(F.min("hour_start"), F.sum("actual")).first()
-    history_days = (first_day - began.date()).days if began else 0
-
-    share = F.try_divide(F.sum(F.when(recent, F.col("actual"))), F.lit(total))
-    queues = past.groupBy("queue").agg(share.alias("share"))
+    history = hourly.where(within("hour_start", before=first_day)).withColumns(of_week)
+    days_back = F.datediff(F.lit(first_day), "hour_start") - 1
+    recorded_days = (F.count_distinct(F.floor(days_back / 7)) - 1) * 7 + F.max(days_back) % 7 + 1
+    history_days, total = history.agg(F.zeroifnull(recorded_days), F.sum("actual")).first()
+
+    queues = history.groupBy("queue").agg(F.try_divide(F.sum("actual"), F.lit(total)).alias("share"))
     ahead = queues.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(weeks * WEEK_HOURS - 1))))
     grid = ahead.withColumn("hour_start", plus_seconds(F.lit(first_day), F.col("step") * HOUR)).withColumns(of_week)
     own = history.groupBy("queue", "week_hour").agg(F.sum("actual").alias("own"))

@@ -98,3 +98,12 @@ def test_the_date_dimension_grows_backwards_without_gaps(warehouse):
     days = rows(read_date_dimension(warehouse), "calendar_date", "working_index")
     assert len(days) == 366 + 365 + 365
     assert days[:2] == [(on("2024-01-01"), 0), (on("2024-01-02"), 1)]
+
+
+def test_a_date_far_from_all_others_has_its_row_in_the_dimension(warehouse):
+    times = frame("at timestamp_ntz", (at("2026-06-01"),), (at("1999-12-31 23:00"),))
+    for _ in range(2):
+        extend_date_dimension(warehouse, times, "at", WorkingCalendar())
+    days = read_date_dimension(warehouse)
+    assert days.count() == 366
+    assert rows(days.where("date_key < 20260102"), "date_key", "working_index") == [(19991231, None), (20260101, 0)]

@@ -70,6 +70,12 @@ def test_a_contact_gets_a_risk_without_any_history(spark, land):
     assert rows(repeat_contact_model(spark, landing.folder)) == [(1, False, 0.5)]
 
 
+def test_the_forecast_learns_from_contacts_of_any_age(spark, land):
+    landing = land(traffic=[{"start_at": at("2025-06-02 10:15")}] * 50)
+    busy = contact_volume_forecast(spark, landing.folder).where("forecast > 0")
+    assert rows(busy, "hour_start", "forecast") == [(at(f"2026-06-{day:02d} 10:00"), 50.0) for day in (1, 8, 15, 22)]
+
+
 def test_the_forecast_is_no_worse_than_each_hours_mean(spark, sample_dir):
     history = run_sql(
         """SELECT upper(pcrc) AS queue, start_at FROM traffic
