@@ -1,6 +1,6 @@
 """Which employee answers for a case, and under which unit it is reported."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, recode
@@ -34,6 +34,11 @@ SPECIALIST_QUEUE = "COLA ESPECIALISTA"
 RETENTION_QUEUE = "COLA RETENCIÓN"
 
 
+def is_queue_visit() -> Column:
+    """Whether a field change puts a case into one of the queues that decide its reporting unit."""
+    return F.upper(F.trim("new_value")).isin(SPECIALIST_QUEUE, RETENTION_QUEUE)
+
+
 def _last_signed(tags: DataFrame, staff: DataFrame) -> DataFrame:
     """Per case, the ``signer``: the employee whose id tags the latest comment of a month they were on the staff."""
     tag = F.concat(F.lit("["), "employee_id", F.lit("]")).alias("tag")
@@ -105,7 +110,7 @@ def case_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_reporting_view(cases: DataFrame, case_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Each case's ``reporting_unit``, by campaign tags, the queues it has been in and its people's units."""
     queue = F.upper(F.trim("new_value"))
-    moves = log_feed(case_log, HISTORY).where(queue.isin(SPECIALIST_QUEUE, RETENTION_QUEUE))
+    moves = log_feed(case_log, HISTORY).where(is_queue_visit())
     visits = moves.groupBy("case_id").agg(
         F.bool_or(queue == SPECIALIST_QUEUE).alias("escalated"), F.bool_or(queue == RETENTION_QUEUE).alias("at_risk")
     )

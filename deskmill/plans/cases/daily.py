@@ -1,4 +1,4 @@
-"""The morning run: ingest the case feeds, then rebuild tracking and SLA compliance from the stored tables."""
+"""The morning run: ingest the case feeds, then mine credit notes and rebuild tracking and SLA compliance."""
 
 from collections.abc import Callable
 from datetime import date, datetime
@@ -6,11 +6,14 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmill.functions.times import within
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases import logs
+from deskmill.plans.cases.classification import case_groups
+from deskmill.plans.cases.descriptions import mine_stored_descriptions
 from deskmill.plans.cases.ingest import ingest_cases, merge_case_descriptions, reason_to_skip, skipped, stored_cases
 from deskmill.plans.cases.records import COMMENTS, HISTORY, log_feed
 from deskmill.plans.cases.tracking import TRACKING_TABLE, CaseSources, tracking_stages
@@ -35,7 +38,7 @@ def _ingest_logs(landing: Landing, warehouse: Warehouse, since: date | None, as_
     cases = stored_cases(landing, warehouse)
 
     def merge(feed: str) -> Report:
-        if reason := reason_to_skip(log_feed(batches, feed), "loaded_at", as_of):
+        if reason := reason_to_skip(log_feed(batches, feed).agg(F.max("loaded_at")).first()[0], as_of):
             return skipped(logs.TABLES[feed], reason)
         return logs.merge_log_feed(batches, cases, warehouse, feed)
 
@@ -52,6 +55,8 @@ def _rebuild_tracking(landing: Landing, warehouse: Warehouse, as_of: datetime) -
         staff=landing.sheet("dotacion"),
         portfolio=landing.read("portfolio_snapshots"),
         calendar=desk_calendar(landing),
+        groups=case_groups(landing),
+        stored_comments=warehouse.table(logs.TABLES[COMMENTS]),
     )
     return list(run_steps(tracking_stages(sources, warehouse, as_of)))
 
@@ -69,6 +74,7 @@ def run_case_day(landing: Landing, warehouse: Warehouse, *, as_of: datetime, sin
     steps = {
         "extracts": partial(_ingest_extracts, landing, warehouse, since, as_of),
         "logs": partial(_ingest_logs, landing, warehouse, since, as_of),
+        "credit_notes": partial(mine_stored_descriptions, warehouse),
         "watchlists": partial(load_case_watchlists, landing, warehouse),
         "tracking": partial(_rebuild_tracking, landing, warehouse, as_of),
         "compliance": partial(_rebuild_compliance, landing, warehouse, as_of),

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
 from deskmill.functions.text import NO_BREAK_SPACE, empty_to_null
+from deskmill.plans.cases.ingest import DESCRIPTIONS_TABLE
 from deskmill.plans.cases.records import latest_cases
-from deskmill.running import Report, report
+from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
+from deskmill.tables.constants import no_rows
 from deskmill.tables.warehouse import Warehouse
 
 FOLIOS_TABLE = "credit_note_folios"
@@ -57,6 +59,17 @@ def extract_causes(cases: DataFrame) -> DataFrame:
     return causes.where((F.length("root_cause") == ROOT_CAUSE_LENGTH) | filled("detail"))
 
 
+def mine_stored_descriptions(warehouse: Warehouse) -> Report:
+    """Replace the folio and cause tables from the stored descriptions, which outlast the landed extracts."""
+    cases = warehouse.table(DESCRIPTIONS_TABLE).read(like=no_rows(warehouse.spark, "case_id long, description string"))
+    folios, causes = together(
+        warehouse.spark,
+        lambda: warehouse.table(FOLIOS_TABLE).replace(extract_folios(cases)).count(),
+        lambda: warehouse.table(CAUSES_TABLE).replace(extract_causes(cases)).count(),
+    )
+    return report("credit_notes", folios=folios, causes=causes)
+
+
 def load_credit_note_folios(landing: Landing, warehouse: Warehouse) -> Report:
     """Replace the table of the credit-note numbers that cases list."""
     written = warehouse.table(FOLIOS_TABLE).replace(extract_folios(latest_cases(landing.read("case_extracts"))))

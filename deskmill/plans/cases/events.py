@@ -16,7 +16,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, STATUS_FIELD, log_feed
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.tables.warehouse import Draft, Warehouse
+from deskmill.tables.warehouse import Draft, Table, Warehouse
 
 TAGS_TABLE = "comment_tags"
 # Comments can arrive this long after they were written.
@@ -55,6 +55,15 @@ def store_tags(case_log: DataFrame, warehouse: Warehouse, since: date | None = N
     return replace_range(warehouse.table(TAGS_TABLE, "period"), tags, "logged_at", since)
 
 
+def refresh_tags(comments: Table, warehouse: Warehouse) -> None:
+    """Recompute the tags of those months of a stored comment table that have changed since the last refresh."""
+    table, version = warehouse.table(TAGS_TABLE, "period"), comments.version()
+    seen = table.marks().get(comments.name, 0)
+    months = comments.partitions_changed_since(seen)
+    tags = extract_tags(comments.read(only=months)).withColumn("period", period_of("logged_at"))
+    table.publish(table.stage(tags), lambda month: month in months or not seen, {comments.name: version})
+
+
 def load_comment_tags(landing: Landing, warehouse: Warehouse, *, since: date | None = None) -> Report:
     """Recompute and replace the tags of the comments written from a day on, or of all comments."""
     return report("comment_tags", written=store_tags(landing.read("case_log"), warehouse, since).count())

@@ -17,7 +17,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.cleaning import with_promised_time
 from deskmill.running import Report, log, report, run_steps
 from deskmill.sources.landing import Landing
-from deskmill.tables.warehouse import Warehouse
+from deskmill.tables.warehouse import Table, Warehouse
 
 CASES_TABLE = "cases"
 STAGING_TABLE = "case_staging"
@@ -31,11 +31,8 @@ TEXT_COLUMNS = ("status", "origin", "subject")
 NUMBER_COLUMNS = ("quantity", "contact_phone", "contact_mobile")
 
 
-def reason_to_skip(rows: DataFrame | None, delivered_at: str, as_of: datetime | None) -> str | None:
-    """MISSING, EMPTY or, given an as-of time, STALE if a feed should not be loaded; otherwise None."""
-    if rows is None:
-        return "MISSING"
-    newest = rows.agg(F.max(delivered_at)).first()[0]
+def reason_to_skip(newest: datetime | None, as_of: datetime | None) -> str | None:
+    """By the time of a feed's newest delivery: EMPTY or, given an as-of time, STALE if it should not be loaded."""
     if newest is None:
         return "EMPTY"
     return "STALE" if as_of is not None and newest < as_of - MAX_DELIVERY_AGE else None
@@ -77,30 +74,39 @@ def ingest_cases(
     """Merge the extracts of a range of days into the case table, in the steps quarantine, stage and merge.
 
     A feed that is missing, empty or stale at ``as_of`` is skipped. So is every extract older than
-    the newest one loaded, because it would turn cases back.
+    the newest one loaded, because it would turn cases back, and every file that lacks a column.
+    A row without an id or opening time, or with a value of the wrong type, is quarantined.
     """
-    landed = None
-    if landing.has("case_extracts"):
-        landing.check("case_extracts")
-        landed = landing.read("case_extracts").where(within("extracted_at", since, before))
-    if reason := reason_to_skip(landed, "extracted_at", as_of):
-        return skipped("case_ingest", reason)
+    if not landing.has("case_extracts"):
+        return skipped("case_ingest", "MISSING")
+    salvaged, skipped_files = landing.salvage("case_extracts")
+    undatable = F.isnull("extracted_at")
+    landed = salvaged.where(within("extracted_at", since, before) | undatable)
+    newest = landed.agg(F.max("extracted_at")).first()[0]
+    if reason := reason_to_skip(newest, as_of):
+        return skipped("case_ingest", reason) | {"skipped_files": skipped_files}
 
     cases = warehouse.table(CASES_TABLE, "period")
-    staging = warehouse.table(STAGING_TABLE)
-    current = within("extracted_at", cases.read(like=landed).agg(F.max("extracted_at")).first()[0])
-    valid = filled("case_id", "opened_at")
+    staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(QUARANTINE_TABLE)
+    loaded_through = cases.marks().get("extracted_at")
+    current = within("extracted_at", loaded_through and datetime.fromisoformat(loaded_through)) | undatable
+    valid = filled("case_id", "opened_at", "extracted_at") & F.isnull("unreadable")
     counts = tally(landed, out_of_date=~current, invalid=current & ~valid)
     if not validate_only:
         portfolio = landing.read("portfolio_snapshots")
         extracts = landed.where(current)
         steps = {
-            "quarantine": lambda: append_unseen(warehouse.table(QUARANTINE_TABLE), extracts.where(~valid), ["line_no"]),
-            "stage": lambda: staging.replace(clean_cases(extracts.where(valid), portfolio)),
-            "merge": lambda: replace_by_key(cases, staging.read(), ["case_id"]),
+            "quarantine": lambda: append_unseen(quarantine, extracts.where(~valid), ["line_no", "unreadable"]),
+            "stage": lambda: staging.replace(clean_cases(extracts.where(valid).drop("unreadable"), portfolio)),
+            "merge": lambda: _merge_staged(cases, staging.read()),
         }
         run_steps(steps, start_at)
-    return report("case_ingest", **counts)
+    return report("case_ingest", **counts, skipped_files=skipped_files)
+
+
+def _merge_staged(cases: Table, staged: DataFrame) -> None:
+    newest = staged.agg(F.max("extracted_at")).first()[0]
+    replace_by_key(cases, staged, ["case_id"], newest and {"extracted_at": newest.isoformat()})
 
 
 def stored_cases(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -124,7 +130,8 @@ def merge_case_descriptions(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Keep each case's latest description, which is too long for the case table, by update or insert."""
-    extracts = landing.read("case_extracts").where(filled("case_id") & within("extracted_at", since, before))
+    salvaged, skipped_files = landing.salvage("case_extracts")
+    extracts = salvaged.where(filled("case_id", "extracted_at") & within("extracted_at", since, before))
     latest = extracts.groupBy("case_id").agg(
         F.max_by("description", F.struct("extracted_at", "line_no")).alias("description"),
         F.min("extracted_at").alias("inserted_at"),
@@ -133,7 +140,7 @@ def merge_case_descriptions(
     rows = latest.withColumn("period", period_of("inserted_at"))
     table = warehouse.table(DESCRIPTIONS_TABLE, "period")
     counts = upsert(table, rows, ["case_id"], insert_only=["inserted_at", "period"], version="updated_at")
-    return report("case_description_upsert", **counts)
+    return report("case_description_upsert", **counts, skipped_files=skipped_files)
 
 
 def case_description_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

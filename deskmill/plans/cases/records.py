@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnLike, as_column, holds, recode
+from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import literal
 from deskmill.operators.ranking import keep_last_landed
 from deskmill.running import log
@@ -45,6 +46,12 @@ def log_feed(case_log: DataFrame, feed: str) -> DataFrame:
     return case_log.where(F.col("feed") == feed)
 
 
+def status_changes(case_log: DataFrame) -> DataFrame:
+    """``case_id``, ``logged_at`` and the new ``status`` of every change of status that has all three."""
+    changes = log_feed(case_log, HISTORY).where(F.trim("field_name") == STATUS_FIELD)
+    return changes.select("case_id", "logged_at", trim_to_null("new_value").alias("status")).dropna()
+
+
 def has_ended(status: ColumnLike = "status") -> Column:
     """Whether a status ends a case; a missing or unknown one does not."""
     return holds(as_column(status).isin(ENDED))

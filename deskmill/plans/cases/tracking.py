@@ -9,24 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, holds
+from deskmill.functions.text import match_key
 from deskmill.functions.times import literal
+from deskmill.operators.aggregates import tally
 from deskmill.operators.business_time import BusinessTime, WorkingCalendar
 from deskmill.operators.quality import require_unique
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
-from deskmill.plans.cases.attribution import assign_reporting_view, attribute_owner
-from deskmill.plans.cases.events import TAGS_TABLE, latest_comments, latest_transitions, store_tags
+from deskmill.plans.cases.attribution import assign_reporting_view, attribute_owner, is_queue_visit
+from deskmill.plans.cases.classification import CaseGroups, case_groups, classify_cases
+from deskmill.plans.cases.events import (
+    TAGS_TABLE,
+    TERMINAL_STATES,
+    latest_comments,
+    latest_transitions,
+    refresh_tags,
+    store_tags,
+)
 from deskmill.plans.cases.families import inherit_from_parent
-from deskmill.plans.cases.records import effective_close, general_status, has_ended, latest_cases, recorded_end
+from deskmill.plans.cases.records import (
+    HISTORY,
+    effective_close,
+    general_status,
+    has_ended,
+    latest_cases,
+    log_feed,
+    recorded_end,
+)
 from deskmill.plans.cases.watchlists import LIST_FLAGS, checked_headers, read_watchlists
-from deskmill.running import Report, report, run_steps, together
+from deskmill.running import Report, log, report, run_steps, together
 from deskmill.sources.landing import Landing
-from deskmill.tables.warehouse import Warehouse
+from deskmill.tables.scratch import materialize
+from deskmill.tables.warehouse import Table, Warehouse
 
 TRACKING_TABLE = "case_tracking"
 CURRENT_TABLE = "case_current"
 COMMENTS_TABLE = "case_latest_comments"
 TRANSITIONS_TABLE = "case_latest_transitions"
+MILESTONES_TABLE = "case_milestones"
 PARENTS_TABLE = "case_parents"
 OWNERS_TABLE = "case_owners"
 UNITS_TABLE = "case_units"
@@ -49,6 +69,7 @@ CASE_COLUMNS = (
     "tax_id",
     "customer_name",
 )
+MILESTONE_COLUMNS = ("feed", "case_id", "logged_at", "author", "field_name", "new_value")
 # Staff are expected to comment again within this many working days.
 FOLLOW_UP_DAYS = 2
 
@@ -63,6 +84,8 @@ class CaseSources:
     staff: DataFrame
     portfolio: DataFrame
     calendar: WorkingCalendar
+    groups: CaseGroups
+    stored_comments: Table | None = None
 
 
 def case_ageing(
@@ -89,27 +112,42 @@ def case_ageing(
 
 
 def _store_inputs(sources: CaseSources, warehouse: Warehouse) -> None:
+    """The field changes are read once, for the few that end a case or move it to a queue of note."""
+    is_milestone = match_key("new_value").isin(*TERMINAL_STATES) | is_queue_visit()
     inputs = {
         CURRENT_TABLE: latest_cases(sources.extracts).select(*CASE_COLUMNS),
         COMMENTS_TABLE: latest_comments(sources.case_log, sources.staff),
-        TRANSITIONS_TABLE: latest_transitions(sources.case_log),
+        MILESTONES_TABLE: log_feed(sources.case_log, HISTORY).where(is_milestone).select(*MILESTONE_COLUMNS),
     }
-    writes = (partial(warehouse.table(name).replace, rows) for name, rows in inputs.items())
-    together(warehouse.spark, *writes, partial(store_tags, sources.case_log, warehouse))
+    if sources.stored_comments and sources.stored_comments.exists():
+        tag = partial(refresh_tags, sources.stored_comments, warehouse)
+    else:
+        tag = partial(store_tags, sources.case_log, warehouse)
+    together(warehouse.spark, tag, *(partial(warehouse.table(name).replace, rows) for name, rows in inputs.items()))
 
 
 def _store_attribution(sources: CaseSources, warehouse: Warehouse) -> None:
     cases = warehouse.table(CURRENT_TABLE).read()
     tags = warehouse.table(TAGS_TABLE).read()
+    milestones = warehouse.table(MILESTONES_TABLE).read()
     attributions = {
-        OWNERS_TABLE: attribute_owner(cases, sources.case_log, tags, sources.staff, sources.portfolio),
-        UNITS_TABLE: assign_reporting_view(cases, sources.case_log, sources.staff),
+        TRANSITIONS_TABLE: latest_transitions(milestones),
+        OWNERS_TABLE: attribute_owner(cases, milestones, tags, sources.staff, sources.portfolio),
+        UNITS_TABLE: assign_reporting_view(cases, milestones, sources.staff),
         PARENTS_TABLE: inherit_from_parent(cases),
     }
     together(warehouse.spark, *(partial(warehouse.table(name).replace, rows) for name, rows in attributions.items()))
 
 
-def _store_tracking(sources: CaseSources, warehouse: Warehouse, as_of: datetime) -> None:
+def _count_cases(aged: DataFrame) -> Report:
+    """Count aged cases, and warn of those whose staff comment is dated where the calendar gives no deadline."""
+    counts = tally(aged, outside_calendar=filled("staff_comment_at") & F.isnull("follow_up_on"))
+    if counts["outside_calendar"]:
+        log.warning("%d cases have no follow-up day: their comment is outside the calendar", counts["outside_calendar"])
+    return {"cases": counts.pop("rows"), **counts}
+
+
+def _store_tracking(sources: CaseSources, warehouse: Warehouse, as_of: datetime) -> Report:
     flags = (F.bool_or(F.col("list_name") == name).alias(flag) for name, flag in LIST_FLAGS.items())
     transitions = warehouse.table(TRANSITIONS_TABLE).read()
     details = [
@@ -123,13 +161,15 @@ def _store_tracking(sources: CaseSources, warehouse: Warehouse, as_of: datetime)
     cases = warehouse.table(CURRENT_TABLE).read()
     for detail in details:
         cases = cases.join(detail, "case_id", "left")
+    cases = classify_cases(cases, "inherited_origin", sources.portfolio, sources.groups)
     table = warehouse.table(TRACKING_TABLE)
     draft = table.stage(case_ageing(cases.fillna(False, list(LIST_FLAGS.values())), as_of, sources.calendar))
     require_unique(draft.read(), ["case_id"], TRACKING_TABLE)
     table.publish(draft)
+    return _count_cases(draft.read())
 
 
-def tracking_stages(sources: CaseSources, warehouse: Warehouse, as_of: datetime) -> Mapping[str, Callable[[], None]]:
+def tracking_stages(sources: CaseSources, warehouse: Warehouse, as_of: datetime) -> Mapping[str, Callable]:
     """The three stages. Each log is reduced to one row per case once, so the last stage has no hot key."""
     return {
         "inputs": partial(_store_inputs, sources, warehouse),
@@ -149,9 +189,10 @@ def build_case_tracking(
         staff=landing.sheet("dotacion"),
         portfolio=landing.read("portfolio_snapshots"),
         calendar=desk_calendar(landing),
+        groups=case_groups(landing),
     )
     stages = run_steps(tracking_stages(sources, warehouse, as_of), start_at)
-    return report("case_tracking", stages=list(stages), cases=warehouse.table(TRACKING_TABLE).read().count())
+    return report("case_tracking", stages=list(stages), **stages["tracking"])
 
 
 def case_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,4 +209,7 @@ def case_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = latest_cases(landing.read("case_extracts")).where(~has_ended())
     comments = latest_comments(landing.read("case_log"), landing.sheet("dotacion"))
     aged = case_ageing(cases.join(comments, "case_id", "left"), closing.AS_OF, desk_calendar(landing))
-    return aged.select("case_id", "status", "staff_comment_at", "staff_comment_by", "follow_up_on", "breach_days")
+    columns = ["case_id", "status", "staff_comment_at", "staff_comment_by", "follow_up_on", "breach_days"]
+    follow_ups = materialize(aged.select(columns))
+    report("case_follow_up", **_count_cases(follow_ups))
+    return follow_ups

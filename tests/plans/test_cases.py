@@ -67,7 +67,7 @@ def test_descriptions_count_their_changes(land, warehouse):
     landing = land(case_extracts=[extract(1, "2026-05-01", description="a"), extract(1), extract(2)])
     merge_case_descriptions(landing, warehouse, before=on("2026-06-01"))
     reports = [merge_case_descriptions(landing, warehouse, since=on("2026-06-01")) for _ in range(2)]
-    assert reports == [{"inserted": 1, "updated": 1}, {"inserted": 0, "updated": 0}]
+    assert reports == [{"inserted": count, "updated": count, "skipped_files": {}} for count in (1, 0)]
 
 
 def test_a_purge_backs_up_first_and_once(land, warehouse, stop_at):
@@ -166,3 +166,21 @@ def test_the_morning_run_agrees_with_the_reports_built_straight_from_the_feeds(s
     for row in (row for row in daily if row["case_id"] in compliance):
         direct = tracking[row["case_id"]] | compliance[row["case_id"]]
         assert {name: direct[name] for name in direct.keys() & row.keys()}.items() <= row.items()
+
+
+def test_the_morning_run_mines_stored_descriptions_and_retags_only_the_months_that_changed(land, warehouse):
+    may = comment("[a]", "2026-06-30", logged_at=at("2026-05-04"))
+    described = extract(1, "2026-06-30", description="<1001> FOLIO NC [7]")
+    run_case_day(land(case_extracts=[described], case_log=[may]), warehouse, as_of=at("2026-06-30 12:00"))
+    tags = warehouse.table("comment_tags")
+    of_may = tags.read().inputFiles()
+    outcome = run_case_day(land(case_extracts=[extract(2)], case_log=[comment("[b]")]), warehouse, as_of=NOON)
+    assert outcome["credit_notes"] == {"folios": 1, "causes": 1}
+    assert rows(warehouse.table("credit_note_folios").read()) == [(1, 1, "7")]
+    assert column(tags.read(), "tag") == ["[a]", "[b]"] and set(of_may) < set(tags.read().inputFiles())
+
+
+def test_a_staff_comment_outside_the_calendar_is_counted(land, warehouse):
+    ancient = comment("hola", author="Ana", logged_at=at("1999-01-04"))
+    landing = land(case_extracts=[extract(1)], case_log=[ancient], sheet_rows=sheet("dotacion", ["1", "7", "1", "Ana"]))
+    assert build_case_tracking(landing, warehouse, as_of=NOON)["outside_calendar"] == 1
