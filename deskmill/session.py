@@ -10,10 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The status stream keeps one row per case, which should not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A job has more stages than the default cache of generated code holds, and a reload repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so such a stage runs faster split up.

@@ -1,23 +1,31 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.times import literal, period_of, plus_seconds
+from deskmill.functions.columns import any_of
+from deskmill.functions.times import date_of, literal
+from deskmill.periods import period_of_day
 from deskmill.running import Report, report
+from deskmill.tables.scratch import short_lived_scratch
 from deskmill.tables.warehouse import Table, Warehouse
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame, int], None], mode: str = "append"
-) -> Report:
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame, int], None]) -> Report:
     """Hand each micro-batch of the files landed so far to ``merge``, with its number, and then stop.
 
-    A batch that was interrupted comes again under the same number.
+    A batch that was interrupted comes again under the same number. Its working copies are freed when it is done.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(merge).trigger(availableNow=True)
+
+    def merge_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            merge(batch, number)
+
+    writer = stream.writeStream.foreachBatch(merge_and_tidy).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
     query.awaitTermination()
     return report(name, last_batch=query.lastProgress.batchId if query.lastProgress else None)
@@ -33,9 +41,16 @@ def batch_mark(number: int) -> dict[str, int]:
     return {"batch": number}
 
 
-def near(batch: DataFrame, time: str, margin_seconds: int = 0) -> Column:
-    """A filter, pruning by ``period`` too, for the stored rows within a margin of the times that a batch spans."""
-    earliest, latest = batch.agg(F.min(time), F.max(time)).first()
-    first = plus_seconds(literal(earliest), -margin_seconds)
-    last = plus_seconds(literal(latest), margin_seconds)
-    return F.col("period").between(period_of(first), period_of(last)) & F.col(time).between(first, last)
+def touched_days(batch: DataFrame, time: str, margin_days: int = 0) -> list[date]:
+    """The days on which a batch has rows, and those within a margin of them, in order."""
+    days = batch.select(date_of(time).alias("day")).distinct()
+    around = days.select(F.explode(F.sequence(F.col("day") - margin_days, F.col("day") + margin_days)).alias("day"))
+    return sorted({day for (day,) in around.where(F.year("day").between(date.min.year, date.max.year)).collect()})
+
+
+def read_days(table: Table, time: str, days: Sequence[date], like: DataFrame | None = None) -> DataFrame:
+    """The stored rows of some ordered days. Other months are not opened, and a range per month reaches the scan."""
+    months = {period: list(own) for period, own in groupby(days, period_of_day)}
+    day = date_of(time)
+    in_ranges = any_of(day.between(literal(own[0]), literal(own[-1])) for own in months.values())
+    return table.read(like, only=months).where(in_ranges & day.isin(list(map(literal, days))))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.functions.text import trim_to_null
 from deskmill.functions.times import period_of
-from deskmill.operators.loads import replace_by_key
-from deskmill.plans.cases.records import HISTORY, STATUS_FIELD, has_ended, log_feed
+from deskmill.operators.loads import merge_by_key
+from deskmill.plans.cases.records import has_ended, status_changes
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
 from deskmill.streaming.batches import drain
@@ -19,33 +18,32 @@ from deskmill.tables.warehouse import Warehouse
 STATUS_TABLE = "case_status"
 
 
-def current_status(case_log: DataFrame) -> DataFrame:
+def current_status(sightings: DataFrame) -> DataFrame:
     """Per case its latest status, when it first ended, and whether it has been reopened since.
 
-    Only a maximum and a minimum are taken, so on a stream the state is one small row per case and
-    neither order nor repeats matter.
+    Only a maximum and a minimum are taken, so a stored result can be folded in like any other
+    sighting, and neither order nor repeats matter.
     """
-    changes = log_feed(case_log, HISTORY).where(F.trim("field_name") == STATUS_FIELD)
-    statuses = changes.select("case_id", "logged_at", trim_to_null("new_value").alias("status")).dropna()
-    latest = F.max(F.struct("logged_at", "status"))
-    cases = statuses.groupBy("case_id").agg(
+    latest = F.max(F.struct("status_at", "status"))
+    cases = sightings.groupBy("case_id").agg(
         latest["status"].alias("status"),
-        latest["logged_at"].alias("status_at"),
-        F.min(F.when(has_ended(), F.col("logged_at"))).alias("first_ended_at"),
+        latest["status_at"].alias("status_at"),
+        F.min("first_ended_at").alias("first_ended_at"),
     )
-    return cases.withColumn("reopened", filled("first_ended_at") & ~has_ended())
+    return cases.withColumns({"reopened": filled("first_ended_at") & ~has_ended(), "period": period_of("status_at")})
 
 
-def _store_statuses(warehouse: Warehouse, updated: DataFrame, number: int) -> None:
-    # Read back in the caller's session: a stateful stream's own has adaptive execution turned off.
-    statuses = materialize(updated, warehouse.spark).withColumn("period", period_of("status_at"))
-    replace_by_key(warehouse.table(STATUS_TABLE, "period"), statuses, ["case_id"])
+def _store_statuses(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    statuses = materialize(current_status(batch), warehouse.spark)
+    table = warehouse.table(STATUS_TABLE, "period")
+    merge_by_key(table, statuses, ["case_id"], lambda stored: current_status(stored.unionByName(statuses)))
 
 
 def stream_case_status(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
-    """Update or insert the stored status of every case that the landed changes touch."""
-    statuses = current_status(landing.stream("case_log", files_per_batch))
-    return drain(statuses, warehouse, STATUS_TABLE, partial(_store_statuses, warehouse), mode="update")
+    """Update or insert the stored status of every case that the landed changes touch; the table is the only state."""
+    changes = status_changes(landing.stream("case_log", files_per_batch)).withColumnRenamed("logged_at", "status_at")
+    sightings = changes.withColumn("first_ended_at", F.when(has_ended(), F.col("status_at")))
+    return drain(sightings, warehouse, STATUS_TABLE, partial(_store_statuses, warehouse))
 
 
 def stored_case_status(warehouse: Warehouse) -> DataFrame:

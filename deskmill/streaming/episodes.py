@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import DAY, floor_time, period_of, plus_seconds, time_slice
 from deskmill.operators.filters import with_required
-from deskmill.operators.joins import drop_members, keep_members
+from deskmill.operators.loads import merge_by_key
+from deskmill.periods import period_of_day
 from deskmill.plans.traffic.feeds import caller_number, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.streaming.batches import batch_mark, drain, has_applied
+from deskmill.streaming.batches import batch_mark, drain, has_applied, touched_days
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Warehouse
 
@@ -44,18 +45,21 @@ def chain_episodes(pieces: DataFrame) -> DataFrame:
 
 
 def _extend_episodes(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Merge a batch into the episodes that ended late enough to be reached by it; older months are left alone."""
+    """Merge a batch into its callers' episodes of the months that it can reach; other months are left alone.
+
+    An episode that runs from one month into another has no period, and so is within every batch's reach.
+    """
     table = warehouse.table(EPISODES_TABLE, "period")
     if has_applied(table, number):
         return
-    dated = {"period": period_of("last_at")}
+    dated = {"period": F.when(period_of("first_at") == period_of("last_at"), period_of("last_at"))}
     fragments = materialize(_fragments(batch), warehouse.spark).withColumns(dated)
-    first_period = fragments.agg(F.min(period_of(plus_seconds("first_at", -LONGEST_GAP)))).first()[0]
-    months = {month for month in table.partitions() if first_period is not None and month >= first_period}
-    reachable = table.read(like=fragments, only=months)
-    chained = chain_episodes(keep_members(reachable, fragments, CALLER).unionByName(fragments))
-    episodes = chained.withColumns(dated).unionByName(drop_members(reachable, fragments, CALLER))
-    table.publish(table.stage(episodes), lambda month: month in months, batch_mark(number))
+    months = {None, *map(period_of_day, touched_days(fragments, "first_at", LONGEST_GAP // DAY))}
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return chain_episodes(stored.unionByName(fragments)).withColumns(dated)
+
+    merge_by_key(table, fragments, CALLER, combine, months, batch_mark(number))
 
 
 def stream_recontact_episodes(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:

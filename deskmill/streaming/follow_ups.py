@@ -1,17 +1,18 @@
 """Poor satisfaction answers paired with the contact behind them, whichever of the two lands first."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.functions.times import HOUR, period_of, seconds_between, time_slice
+from deskmill.functions.times import DAY, HOUR, period_of, seconds_between, time_slice
 from deskmill.plans.surveys.answers import five_point_score
 from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.streaming.batches import batch_mark, drain, has_applied, near
+from deskmill.streaming.batches import batch_mark, drain, has_applied, read_days, touched_days
 from deskmill.tables.warehouse import Warehouse
 
 SEEN_TABLE = "stream_follow_up_sides"
@@ -55,7 +56,7 @@ def _add_pairs(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     # The sides are published last, so the stored ones never hold this batch while it is being paired.
     if not has_applied(pairs, number):
         new, is_answer = draft.read(), filled("r_global")
-        earlier = sides.read(like=new).where(near(new, "at", LONGEST_DELAY))
+        earlier = read_days(sides, "at", touched_days(new, "at", math.ceil(LONGEST_DELAY / DAY)), like=new)
         of_new_answers = pair_answers(new.where(is_answer), earlier.unionByName(new).where(~is_answer))
         of_new_contacts = pair_answers(earlier.where(is_answer), new.where(~is_answer))
         pairs.append(of_new_answers.unionByName(of_new_contacts), batch_mark(number))

@@ -12,7 +12,7 @@ from deskmill.operators.joins import keep_members
 from deskmill.operators.loads import replace_by_key
 from deskmill.running import Report
 from deskmill.sources.landing import Landing
-from deskmill.streaming.batches import drain, near
+from deskmill.streaming.batches import drain, read_days, touched_days
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Warehouse
 
@@ -26,14 +26,15 @@ def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Count the half hours that a batch touches anew. Repeats change nothing, so neither does a replayed batch."""
     records = warehouse.table(RECORDS_TABLE, "period")
     windows = materialize(records.append(batch).read().select(*WINDOW_KEY).distinct())
-    touched = keep_members(records.read().where(near(windows, "window_start")), windows, WINDOW_KEY)
+    days = touched_days(windows, "window_start")
+    touched = keep_members(read_days(records, "window_start", days), windows, WINDOW_KEY)
     contacts = touched.groupBy(*WINDOW_KEY, "period", "conn_id", "start_at").agg(F.max("t_queue").alias("wait"))
     counts = contacts.groupBy(*WINDOW_KEY, "period").agg(
         F.count("*").alias("contacts"),
         F.count_if(F.col("wait") > LONG_WAIT_SECONDS).alias("long_waits"),
         F.max("wait").alias("max_wait"),
     )
-    replace_by_key(warehouse.table(COUNTS_TABLE, "period"), materialize(counts), WINDOW_KEY)
+    replace_by_key(warehouse.table(COUNTS_TABLE, "period"), materialize(counts), [*WINDOW_KEY, "period"])
 
 
 def stream_traffic_counts(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:

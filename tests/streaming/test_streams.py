@@ -1,5 +1,7 @@
 """Streams that are stopped, at times in the middle of a batch, and fed late and repeated rows."""
 
+from pathlib import Path
+
 import pytest
 
 from deskmill.streaming.case_status import stored_case_status, stream_case_status
@@ -7,7 +9,7 @@ from deskmill.streaming.episodes import stored_episodes, stream_recontact_episod
 from deskmill.streaming.follow_ups import stored_follow_ups, stream_survey_follow_ups
 from deskmill.streaming.traffic_counts import stored_traffic_counts, stream_traffic_counts
 from deskmill.tables.warehouse import Table
-from tests.support.feeds import deliver
+from tests.support.feeds import deliver, rows_wiped
 from tests.support.frames import at, rows
 
 
@@ -80,3 +82,30 @@ def test_each_pair_is_written_once_whichever_side_comes_first(land, warehouse, s
     stream_survey_follow_ups(landing, warehouse)
     pairs = rows(stored_follow_ups(warehouse), "survey_line_no", "contact_line_no", "delay_seconds")
     assert pairs == [(1, 2, 72 * 3600), (2, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "stored"),
+    [
+        (stream_traffic_counts, stored_traffic_counts),
+        (stream_recontact_episodes, stored_episodes),
+        (stream_survey_follow_ups, stored_follow_ups),
+        (stream_case_status, stored_case_status),
+    ],
+)
+def test_a_batch_of_january_and_june_neither_reads_nor_rewrites_the_months_between(land, warehouse, stream, stored):
+    def deliver_days(*days: str) -> None:
+        for time in (at(f"2026-{day} 10:00") for day in days):
+            contact = {"conn_id": "a", "phone": "912345678", "start_at": time, "agent_start_at": time}
+            change = {"feed": "historial", "field_name": "Estado", "new_value": "Nuevo", "logged_at": time}
+            deliver(landing.folder, "traffic", [contact])
+            deliver(landing.folder, "survey_answers", [{"conn_id": "a", "r_global": 1, "answered_at": time}])
+            deliver(landing.folder, "case_log", [{"case_id": time.toordinal(), **change}])
+
+    landing = land()
+    deliver_days("01-10", "03-10", "04-10", "06-10")
+    stream(landing, warehouse)
+    deliver_days("01-20", "06-20")
+    with rows_wiped(Path(warehouse.root).glob("data/*/*/period=20260[34]/*.parquet")):
+        stream(landing, warehouse)
+    assert stored(warehouse).count() == 6
