@@ -7,22 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, recode
-from deskmill.functions.times import MINUTE, clock_label, minute_of_day, plus_seconds, within
+from deskmill.functions.times import MINUTE, clock_label, localize, minute_of_day, plus_seconds, within
 from deskmill.operators.aggregates import exact_percentiles
+from deskmill.operators.joins import lookup
+from deskmill.operators.loads import read_range
 from deskmill.plans import closing
 from deskmill.plans.refresh.concurrency import concurrency_by_hour, finished_runs
 from deskmill.plans.refresh.history import (
     COMPLETED,
+    DATASETS_TABLE,
+    HISTORY_TABLE,
     REPORT_ZONE,
     RUN_KEY,
+    SCHEDULED,
     flatten_run_records,
     has_failed,
     latest_runs,
+    merge_datasets,
+    merge_runs,
     run_seconds,
 )
 from deskmill.plans.refresh.schedules import (
     ASSUMED_RUN,
+    UNKNOWN_ZONE,
     find_collisions,
+    known_zones,
     match_weekly_schedule,
     occupancy_grid,
     occupied_blocks,
@@ -30,12 +39,14 @@ from deskmill.plans.refresh.schedules import (
     slot_in_zone,
     weekly_schedules,
 )
-from deskmill.running import Report, report, together
+from deskmill.running import Report, log, report, together
 from deskmill.sources.landing import Landing
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Warehouse
 
 SCHEDULE_TABLE = "refresh_schedule"
+OVERVIEW_TABLE = "refresh_overview"
+DESK_ZONES = "Zona Local=America/Lima"
 SLOT_KEY = ["dataset_id", "slot_time"]
 DURATIONS = {"median_min": 0.5, "p90_min": 0.9, "max_min": 1.0}
 
@@ -87,20 +98,63 @@ def schedule_statistics(runs: DataFrame, schedules: DataFrame, day: date, zone:
     )
 
 
-def failed_runs(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """The failed and cancelled runs with their errors, newest first."""
-    failures = flatten_run_records(runs.where(has_failed()), zone)
+def failed_runs(runs: DataFrame) -> DataFrame:
+    """Of flattened runs, the failed and cancelled ones with their errors, newest first."""
     details = ["dataset_name", "refresh_type", "status", "start_local", "duration_min", "error_code", "error_text"]
-    return failures.select(*RUN_KEY, *details).orderBy(F.desc_nulls_last("start_local"), *RUN_KEY)
+    return runs.where(has_failed()).select(*RUN_KEY, *details).orderBy(F.desc_nulls_last("start_local"), *RUN_KEY)
+
+
+def dataset_overview(history: DataFrame, recent: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Per dataset: its stored and recent runs, those that its last poll no longer lists, and those a slot explains."""
+    polled = lookup(recent, schedules.select("dataset_id", F.col("extract_no").alias("last_poll")), ["dataset_id"])
+    matched = match_weekly_schedule(scheduled_runs(recent), schedules)
+    counts = [
+        history.groupBy("dataset_id").agg(F.count("*").alias("stored_runs")),
+        polled.groupBy("dataset_id").agg(
+            F.count("*").alias("recent_runs"),
+            F.count_if(F.col("extract_no") < F.col("last_poll")).alias("archived_runs"),
+            F.count_if(has_failed()).alias("failures"),
+            F.count_if(F.col("refresh_type") == SCHEDULED).alias("scheduled_runs"),
+        ),
+        matched.groupBy("dataset_id").agg(F.count("*").alias("matched")),
+    ]
+    for counted in counts:
+        schedules = schedules.join(counted, "dataset_id", "left")
+    return schedules.fillna(0).select(
+        "dataset_id",
+        "stored_runs",
+        "recent_runs",
+        "archived_runs",
+        "failures",
+        F.col("zone").alias("zone_id"),
+        F.col("state").alias("schedule_state"),
+        F.col("matched").alias("matched_runs"),
+        (F.col("scheduled_runs") - F.col("matched")).alias("unmatched_runs"),
+    )
 
 
 def build_refresh_reports(
-    landing: Landing, warehouse: Warehouse, *, as_of: datetime, days: int = 60, zone: str = REPORT_ZONE
+    landing: Landing,
+    warehouse: Warehouse,
+    *,
+    as_of: datetime,
+    days: int = 60,
+    zone: str = REPORT_ZONE,
+    zones: str | None = None,
+    since: date | None = None,
+    before: date | None = None,
 ) -> Report:
-    """Replace the schedule, occupancy, collision, concurrency and failure reports from the last days' runs."""
-    polls, day = landing.read("refresh_extracts"), as_of.date()
-    recent = latest_runs(polls).where(within("start_utc", day - timedelta(days=days)))
-    runs, schedules = together(landing.spark, lambda: materialize(recent), lambda: materialize(weekly_schedules(polls)))
+    """Merge the polls of a range of days into the history, and replace all reports from the stored tables alone.
+
+    Polls can therefore be archived once they are merged. ``zones`` adds schedule zones as ``name=Area/City;...``, and
+    the datasets whose zone is still unknown are counted.
+    """
+    polls, day = landing.read("refresh_extracts").where(within("extracted_at", since, before)), as_of.date()
+    known = known_zones(landing, zones)
+    together(landing.spark, lambda: merge_runs(polls, warehouse, zone), lambda: merge_datasets(polls, warehouse))
+    history = warehouse.table(HISTORY_TABLE)
+    runs = read_range(history, "start_utc", day - timedelta(days=days), None)
+    schedules = materialize(weekly_schedules(warehouse.table(DATASETS_TABLE).read(), known))
     statistics, blocks, concurrency = together(
         landing.spark,
         lambda: schedule_statistics(runs, schedules, day, zone),
@@ -112,14 +166,18 @@ def build_refresh_reports(
         "refresh_occupancy": occupancy_grid(blocks),
         "refresh_collisions": find_collisions(blocks),
         "refresh_concurrency": concurrency,
-        "refresh_failures": failed_runs(runs, zone),
+        "refresh_failures": failed_runs(runs.withColumn("start_local", localize("start_utc", zone))),
+        OVERVIEW_TABLE: dataset_overview(history.read(), runs, schedules),
     }
 
     def write(name: str) -> int:
         return warehouse.table(name).replace(reports[name]).count()
 
     counts = together(landing.spark, *(partial(write, name) for name in reports))
-    return report("refresh_analytics", **dict(zip(reports, counts, strict=True)))
+    unplaced = schedules.where(F.col("state") == UNKNOWN_ZONE).count()
+    if unplaced:
+        log.warning("%d datasets are left out of the slot reports because their zone is unknown", unplaced)
+    return report("refresh_analytics", **dict(zip(reports, counts, strict=True)), unknown_zone=unplaced)
 
 
 def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +189,13 @@ def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed or cancelled run with its error, newest first."""
-    return failed_runs(latest_runs(Landing(spark, data_dir).read("refresh_extracts")))
+    return failed_runs(flatten_run_records(latest_runs(Landing(spark, data_dir).read("refresh_extracts"))))
+
+
+def refresh_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's runs and schedule state, after a run on the earlier polls and one on the later polls alone."""
+    warehouse = Warehouse.scratch(spark)
+    run = partial(build_refresh_reports, Landing(spark, data_dir), warehouse, as_of=closing.AS_OF, zones=DESK_ZONES)
+    run(before=closing.CLOSING_FROM)
+    run(since=closing.CLOSING_FROM)
+    return warehouse.table(OVERVIEW_TABLE).read()

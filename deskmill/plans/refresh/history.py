@@ -9,11 +9,12 @@ from deskmill.functions.times import localize, period_of, seconds_between, withi
 from deskmill.operators.aggregates import latest_where
 from deskmill.operators.loads import upsert
 from deskmill.operators.ranking import keep_one, number_rows
-from deskmill.running import Report, report
+from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
 HISTORY_TABLE = "refresh_history"
+DATASETS_TABLE = "refresh_datasets"
 RUN_KEY = ["dataset_id", "run_id"]
 
 REPORT_ZONE = "America/Lima"
@@ -68,6 +69,17 @@ def flatten_run_records(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     return runs.withColumn("errors", F.when(looks_like_object, wrapped)).withColumns(flat).drop("errors", "error_json")
 
 
+def merge_runs(polls: DataFrame, warehouse: Warehouse, zone: str) -> dict[str, int]:
+    """Insert or update the stored runs that some polls list."""
+    runs = flatten_run_records(latest_runs(polls), zone).withColumn("period", period_of("start_utc"))
+    return upsert(warehouse.table(HISTORY_TABLE, "period"), runs, RUN_KEY, version="extract_no")
+
+
+def merge_datasets(polls: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Keep each dataset's name, reports and schedule as last polled."""
+    return upsert(warehouse.table(DATASETS_TABLE), latest_polls(polls), ["dataset_id"], version="extract_no")
+
+
 def merge_refresh_history(
     landing: Landing,
     warehouse: Warehouse,
@@ -78,8 +90,9 @@ def merge_refresh_history(
 ) -> Report:
     """Merge a range of polls into the run history; a run stays after the service has stopped listing it."""
     polls = landing.read("refresh_extracts").where(within("extract_no", since_extract, before_extract))
-    runs = flatten_run_records(latest_runs(polls), zone).withColumn("period", period_of("start_utc"))
-    counts = upsert(warehouse.table(HISTORY_TABLE, "period"), runs, RUN_KEY, version="extract_no")
+    counts, _ = together(
+        landing.spark, lambda: merge_runs(polls, warehouse, zone), lambda: merge_datasets(polls, warehouse)
+    )
     return report("refresh_history", **counts)
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import filled, map_values
+from deskmill.functions.columns import filled, holds, map_values, recode
 from deskmill.functions.parsing import CLOCK, parse_clock
 from deskmill.functions.text import matches
 from deskmill.functions.times import (
@@ -35,6 +36,7 @@ WINDOWS_ZONES = {
     "Pacific SA Standard Time": "America/Santiago",
     "Romance Standard Time": "Europe/Madrid",
 }
+UNKNOWN_ZONE = "UNKNOWN ZONE"
 
 # A scheduled run starts less than five minutes before its slot and at most fifteen after it.
 EARLIEST_DELAY = -5 * MINUTE + 1
@@ -46,18 +48,44 @@ SHORTEST_RUN = MINUTE
 ASSUMED_RUN = 5 * MINUTE
 
 
+def known_zones(landing: Landing, further: str | None = None) -> dict[str, str]:
+    """The usual zones, those of the ``zones`` feed if it has landed, and ``further`` ones as ``name=Area/City;...``."""
+    zones = dict(WINDOWS_ZONES)
+    if landing.has("zones"):
+        zones.update(sorted(landing.read("zones").dropna().distinct().collect()))
+    for entry in filter(str.strip, (further or "").split(";")):
+        name, _, zone = entry.partition("=")
+        zones[name.strip()] = zone.strip()
+    if unknown := set(zones.values()) - set(WINDOWS_ZONES.values()) - available_timezones():
+        raise ValueError(f"no such time zones: {sorted(unknown)}")
+    return zones
+
+
+def landed_schedules(landing: Landing) -> DataFrame:
+    return weekly_schedules(landing.read("refresh_extracts"), known_zones(landing))
+
+
 def weekly_schedules(polls: DataFrame, zones: Mapping[str, str] = WINDOWS_ZONES) -> DataFrame:
-    """Each dataset's current schedule: IANA ``zone``, ``weekdays`` from 0 and slot ``minutes``, all distinct."""
+    """Each dataset's current schedule: IANA ``zone``, distinct ``weekdays`` from 0 and ``minutes``, and a ``state``."""
     weekdays = F.transform("schedule.days", lambda name: F.array_position(F.lit(WEEKDAYS), name) - 1)
     valid_times = F.filter("schedule.times", lambda time: matches(time, CLOCK))
-    return latest_polls(polls).select(
+    schedules = latest_polls(polls).select(
         "workspace_id",
         "dataset_id",
+        "extract_no",
+        "schedule",
         "schedule.enabled",
         map_values("schedule.zone", zones).alias("zone"),
         F.array_distinct(F.filter(weekdays, lambda weekday: weekday >= 0)).alias("weekdays"),
         F.array_distinct(F.transform(valid_times, parse_clock)).alias("minutes"),
     )
+    states = [
+        (F.isnull("schedule"), "NO SCHEDULE"),
+        (F.isnull("zone"), UNKNOWN_ZONE),
+        (~holds((F.array_size("weekdays") > 0) & (F.array_size("minutes") > 0)), "NO SLOTS"),
+        (F.col("enabled"), "ACTIVE"),
+    ]
+    return schedules.withColumn("state", recode(states, "DISABLED")).drop("schedule")
 
 
 def scheduled_runs(runs: DataFrame) -> DataFrame:
@@ -101,8 +129,9 @@ def match_weekly_schedule(runs: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def schedule_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot of its weekly schedule that started each scheduled run, and how late the run began."""
-    polls = Landing(spark, data_dir).read("refresh_extracts")
-    matched = match_weekly_schedule(scheduled_runs(latest_runs(polls)), weekly_schedules(polls))
+    landing = Landing(spark, data_dir)
+    runs = scheduled_runs(latest_runs(landing.read("refresh_extracts")))
+    matched = match_weekly_schedule(runs, landed_schedules(landing))
     return matched.select("dataset_id", "run_id", "slot_weekday", "slot_time", "delay_seconds")
 
 
@@ -120,7 +149,7 @@ def active_slots(schedules: DataFrame) -> DataFrame:
 
 def schedule_local_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active slot as scheduled and as it falls in the report zone, which may be on another weekday."""
-    slots = active_slots(weekly_schedules(Landing(spark, data_dir).read("refresh_extracts")))
+    slots = active_slots(landed_schedules(Landing(spark, data_dir)))
     local = slots.withColumn("local", slot_in_zone(closing.RUN_DAY, F.col("weekday"), F.col("minute"), REPORT_ZONE))
     return local.select(
         "dataset_id",
@@ -174,8 +203,8 @@ def find_collisions(blocks: DataFrame) -> DataFrame:
 
 
 def _blocks_of_closing_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = Landing(spark, data_dir).read("refresh_extracts")
-    return occupied_blocks(latest_runs(polls), weekly_schedules(polls), closing.RUN_DAY)
+    landing = Landing(spark, data_dir)
+    return occupied_blocks(latest_runs(landing.read("refresh_extracts")), landed_schedules(landing), closing.RUN_DAY)
 
 
 def schedule_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Refresh runs and schedules. 28 June 2026 is a Sunday."""
 
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 from deskmill.plans.refresh.analytics import build_refresh_reports
 from deskmill.plans.refresh.history import flatten_run_records, merge_refresh_history
@@ -38,6 +40,8 @@ def test_a_moved_slot_borrows_its_datasets_durations(land, warehouse):
         "refresh_collisions": 0,
         "refresh_concurrency": 1,
         "refresh_failures": 0,
+        "refresh_overview": 1,
+        "unknown_zone": 0,
     }
     schedule = rows(warehouse.table("refresh_schedule").read(), "runs", "basis", "estimated_start", "estimated_end")
     assert schedule == [(0, "DATASET", "23:30", "23:50")]
@@ -63,3 +67,16 @@ def test_only_a_whole_json_object_is_taken_apart():
     schema = "sent string, error_json string, start_utc timestamp_ntz, end_utc timestamp_ntz, attempts array<int>"
     flat = flatten_run_records(frame(schema, *((text, text, None, None, None) for text in expected)))
     assert {sent: (code, text) for sent, code, text in rows(flat, "sent", "error_code", "error_text")} == expected
+
+
+def test_reports_outlast_the_polls_and_unknown_zones_are_counted_until_they_are_added(land, warehouse):
+    old = poll(["Monday"], ["05:00"], "2026-05-04 10:00", status="Failed")
+    old["schedule"]["zone"] = "Zona Local"
+    build = partial(build_refresh_reports, warehouse=warehouse, as_of=at("2026-07-01 12:00"))
+    first = build(land(refresh_extracts=[old]))
+    assert (first["refresh_failures"], first["unknown_zone"]) == (1, 1)
+
+    later = land(refresh_extracts=[{**old, "extract_no": 2, "runs": []}])
+    Path(later.folder, "zones.csv").write_text("name;zone_id\nZona Local;America/Lima\n")
+    assert build(later) == first | {"unknown_zone": 0}
+    assert rows(warehouse.table("refresh_overview").read()) == [(1, 1, 1, 1, 1, "America/Lima", "ACTIVE", 1, 0)]
