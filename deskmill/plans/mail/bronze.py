@@ -15,6 +15,7 @@ from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
+from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Warehouse
 
 BRONZE_TABLE = "mail_bronze"
@@ -45,8 +46,12 @@ def consolidate_files(mail_log: DataFrame) -> DataFrame:
 
 def bronze_messages(mail_log: DataFrame) -> DataFrame:
     """Messages with a readable time, with ``local_at`` as the workbook gives it or else as derived from UTC."""
+    return _timed(consolidate_files(mail_log))
+
+
+def _timed(messages: DataFrame) -> DataFrame:
     local = F.coalesce(parse_serial_time("local_text"), parse_iso_time("local_text"), nearest_second(desk_time()))
-    readable = with_required(consolidate_files(mail_log), sent_utc=sent_time())
+    readable = with_required(messages, sent_utc=sent_time())
     return readable.withColumns({"local_at": local, "period": period_of("sent_utc")})
 
 
@@ -56,11 +61,12 @@ def load_mail_bronze(
     """Replace the bronze messages sent in a window of UTC days, and account for the landed rows left out."""
     mail_log = landing.read("mail_log")
     table = warehouse.table(BRONZE_TABLE, "period")
+    messages = materialize(consolidate_files(mail_log))
     written, landed, distinct = together(
         landing.spark,
-        lambda: replace_range(table, bronze_messages(mail_log), "sent_utc", since, before).count(),
+        lambda: replace_range(table, _timed(messages), "sent_utc", since, before).count(),
         lambda: tally(mail_log, template=F.isnull("mailbox")),
-        lambda: tally(consolidate_files(mail_log), unreadable=sent_time().isNull()),
+        lambda: tally(messages, unreadable=sent_time().isNull()),
     )
     return report(
         "mail_bronze_load",

@@ -1,17 +1,17 @@
 """Accounting for every raw mail row, so that a coordinator can be told what became of their workbook."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.operators.aggregates import tally
-from deskmill.operators.dimensions import extend_dimension
-from deskmill.operators.quality import require_none
-from deskmill.plans.mail.bronze import BRONZE_TABLE, bronze_messages, consolidate_files, sent_time
-from deskmill.plans.mail.mailboxes import merge_mailboxes
-from deskmill.plans.mail.star import FACT_TABLE, lacks_audit_value, lacks_mandatory_key, mail_dimensions, message_facts
-from deskmill.running import Report, report, together
+from deskmill.operators.dimensions import UNKNOWN_KEY
+from deskmill.operators.quality import require_none, warn_if_any
+from deskmill.plans.mail.bronze import consolidate_files, sent_time
+from deskmill.plans.mail.star import FACT_TABLE, lacks_audit_value, lacks_mandatory_key, load_mail_star
+from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
@@ -29,7 +29,9 @@ def reconcile_layers(mail_log: DataFrame, facts: DataFrame) -> DataFrame:
     distinct = consolidate_files(mail_log).groupBy("file_name")
     kept = distinct.agg(F.count("*").alias("kept_rows"), F.count_if(sent_time().isNull()).alias("unreadable_rows"))
     loaded = facts.groupBy("file_name").agg(
-        F.count("*").alias("fact_rows"), F.count_if(lacks_mandatory_key()).alias("unknown_key_rows")
+        F.count("*").alias("fact_rows"),
+        F.count_if(lacks_mandatory_key()).alias("unknown_key_rows"),
+        F.count_if(F.col("unit_key") == UNKNOWN_KEY).alias("unknown_unit_rows"),
     )
     adds_up = F.col("fact_rows") + F.col("unreadable_rows") == F.col("kept_rows")
     files = raw.join(kept, "file_name", "left").join(loaded, "file_name", "left").fillna(0)
@@ -41,6 +43,7 @@ def reconcile_layers(mail_log: DataFrame, facts: DataFrame) -> DataFrame:
         "unreadable_rows",
         "fact_rows",
         "unknown_key_rows",
+        "unknown_unit_rows",
         F.when(adds_up & (F.col("unknown_key_rows") == 0), "OK").otherwise("FAILED").alias("verdict"),
     )
 
@@ -50,21 +53,16 @@ def audit_mail_layers(landing: Landing, warehouse: Warehouse) -> Report:
     facts, run_id = warehouse.table(FACT_TABLE).read(), uuid4().hex
     require_none(facts.where(lacks_audit_value()).select("line_no"), "facts lack their audit values")
     outcome = reconcile_layers(landing.read("mail_log"), facts).withColumn("run_id", F.lit(run_id))
-    counts = tally(warehouse.table(AUDIT_TABLE).append(outcome).read(), failed=F.col("verdict") != "OK")
+    audited = warehouse.table(AUDIT_TABLE).append(outcome).read()
+    unplaced = audited.select("file_name", "unknown_unit_rows").where(F.col("unknown_unit_rows") > 0)
+    warn_if_any(unplaced, "facts have no business unit")
+    counts = tally(audited, failed=F.col("verdict") != "OK")
     return report("mail_layer_reconciliation", run_id=run_id, files=counts["rows"], failed=counts["failed"])
 
 
 def mail_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of each mail workbook against a fact table loaded with its two mandatory dimensions."""
+    """The audit of each mail workbook against the fact table of the whole mail star."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    mail_log = landing.read("mail_log")
-    mailbox, direction, *_ = mail_dimensions(warehouse)
-    together(
-        spark,
-        lambda: merge_mailboxes(landing, warehouse, messages_only=True),
-        lambda: extend_dimension(direction, mail_log),
-    )
-    facts = message_facts(bronze_messages(mail_log), [mailbox, direction], BRONZE_TABLE, uuid4().hex)
-    warehouse.table(FACT_TABLE, "period").replace(facts)
+    load_mail_star(landing, warehouse, since=date.min)
     audit_mail_layers(landing, warehouse)
     return warehouse.table(AUDIT_TABLE).read().drop("run_id")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import recode
 from deskmill.functions.text import matches, trim_to_null
-from deskmill.functions.times import date_of, within
+from deskmill.functions.times import date_of
 from deskmill.operators.aggregates import majority_value, tally
 from deskmill.operators.joins import join_asof
-from deskmill.operators.loads import replace_range
+from deskmill.operators.loads import read_range, replace_range
+from deskmill.plans import closing
 from deskmill.plans.mail.bronze import BRONZE_TABLE, load_mail_bronze
 from deskmill.plans.mail.case_links import with_case_numbers
 from deskmill.plans.mail.subjects import with_subject_group
@@ -69,7 +70,7 @@ def load_mail_silver(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Replace the silver messages of a window of UTC days from the stored bronze table."""
-    bronze = warehouse.table(BRONZE_TABLE).read().where(within("sent_utc", since, before))
+    bronze = read_range(warehouse.table(BRONZE_TABLE), "sent_utc", since, before)
     silver = silver_messages(bronze, landing.read("seat_days"), landing.read("case_extracts"))
     written = replace_range(warehouse.table(SILVER_TABLE, "period"), silver, "sent_utc", since, before)
     counts = tally(written.read(), without_seat=F.isnull("seat_no"), without_unit=F.isnull("unit"))
@@ -77,8 +78,9 @@ def load_mail_silver(
 
 
 def mail_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored message's seat, coordinator and business unit as of its day."""
+    """Each stored message's seat, coordinator and business unit as of its day, after a load and a reload."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     load_mail_bronze(landing, warehouse)
     load_mail_silver(landing, warehouse)
+    load_mail_silver(landing, warehouse, since=closing.REOPENED_FROM, before=closing.CLOSING_FROM)
     return warehouse.table(SILVER_TABLE).read().select("line_no", "seat_no", "coordinator", "unit", "unit_date")

@@ -12,7 +12,7 @@ from deskmill.functions.columns import any_of
 from deskmill.functions.times import date_key, within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.dimensions import UNKNOWN_KEY, Dimension, build_fact, extend_dimension, with_members
-from deskmill.operators.loads import stage_range
+from deskmill.operators.loads import read_range, stage_range
 from deskmill.periods import first_day, open_period
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar, extend_date_dimension
@@ -93,7 +93,7 @@ def load_mail_gold(
 ) -> Report:
     """Extend the dimensions, then replace a window of facts if they reconcile with silver; the run is logged."""
     in_window, run_id = within("sent_utc", since, before), uuid4().hex
-    silver = warehouse.table(SILVER_TABLE).read().where(in_window)
+    silver = read_range(warehouse.table(SILVER_TABLE), "sent_utc", since, before)
     _, direction, subject, unit = dimensions = mail_dimensions(warehouse)
     together(
         landing.spark,
