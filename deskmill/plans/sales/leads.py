@@ -14,7 +14,7 @@ from deskmill.operators.joins import join_latest_between
 from deskmill.operators.ranking import keep_one
 from deskmill.operators.sheets import apply_corrections, fix_swapped_columns
 from deskmill.plans.sales.orders import COMPLETED, read_orders
-from deskmill.running import Report, report
+from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
 from deskmill.sources.schemas import SHEET_LAYOUTS
 from deskmill.tables.scratch import materialize
@@ -64,22 +64,29 @@ def sales_leads_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def credit_orders(leads: DataFrame, orders: DataFrame, credit_days: int) -> DataFrame:
-    """One row per lead with the orders credited to it.
-
-    A customer flagged several times in a day is one lead, that of the first agent. An order that
-    the workbook repeats counts once, and goes to its customer's latest lead of the ``credit_days``
-    up to its entry, so no order is credited twice.
-    """
+def distinct_leads(leads: DataFrame) -> DataFrame:
+    """A customer flagged several times in a day is one lead, the first agent's. An incomplete lead stands alone."""
     dated = leads.select(
         "line_no", "employee_id", empty_to_null(customer_number()).alias("customer_no"), F.col("entered").alias("day")
     )
-    distinct_leads = materialize(keep_one(dated.dropna(), ["customer_no", "day"], ["line_no"]))
+    incomplete = F.when(~filled("customer_no", "day"), F.col("line_no"))
+    return keep_one(dated, ["customer_no", "day", incomplete], [F.isnull("employee_id"), "line_no"])
+
+
+def distinct_orders(orders: DataFrame) -> DataFrame:
+    """An order that the workbook repeats counts once, as last written."""
     unnumbered = F.when(F.isnull("order_no"), F.col("line_no"))
-    distinct_orders = keep_one(orders, ["order_no", unnumbered], [F.desc("line_no")])
-    sales = materialize(distinct_orders.select("customer_no", "entered", "status", "units"))
+    latest = keep_one(orders, ["order_no", unnumbered], [F.desc("line_no")])
+    return latest.select("customer_no", "entered", "status", "units")
+
+
+def credit_orders(leads: DataFrame, sales: DataFrame, credit_days: int) -> DataFrame:
+    """Every distinct lead with the orders credited to it.
+
+    An order goes to its customer's latest lead of the ``credit_days`` up to its entry, so none is credited twice.
+    """
     entered, completed = F.col("entered"), F.col("status") == COMPLETED
-    lead_days = distinct_leads.select("customer_no", "day")
+    lead_days = leads.select("customer_no", "day")
     credited = join_latest_between(sales, lead_days, ["customer_no"], entered - credit_days, entered, "day")
     outcomes = credited.groupBy("customer_no", "day").agg(
         F.count("*").alias("orders"),
@@ -87,15 +94,21 @@ def credit_orders(leads: DataFrame, orders: DataFrame, credit_days: int) -> Data
         F.sum(F.when(completed, F.col("units"))).alias("units_sold"),
         F.min(F.datediff(entered, "day")).alias("days_to_order"),
     )
-    joined = distinct_leads.join(outcomes, ["customer_no", "day"], "left")
+    joined = leads.join(outcomes, ["customer_no", "day"], "left")
     return joined.fillna(0, ["orders", "completed_orders", "units_sold"])
 
 
 def load_lead_conversion(landing: Landing, warehouse: Warehouse, *, credit_days: int = 90) -> Report:
-    """Replace the funnel from leads to completed orders, per agent and month of the lead."""
-    leads = read_leads(landing).where(F.isnull("rejected_for"))
-    orders, _ = read_orders(landing)
-    months = credit_orders(leads, orders, credit_days).groupBy("employee_id", period_of("day").alias("period"))
+    """Replace the funnel from leads to completed orders, per agent and month of the lead.
+
+    Leads without an agent or a date are in rows with a null there. The report accounts for every landed row: a lead is
+    rejected, repeated or counted, and an order rejected, repeated, credited or without a lead.
+    """
+    form = materialize(read_leads(landing))
+    orders, rejected_orders = read_orders(landing)
+    leads = materialize(distinct_leads(form.where(F.isnull("rejected_for"))))
+    sales = materialize(distinct_orders(orders))
+    months = credit_orders(leads, sales, credit_days).groupBy("employee_id", period_of("day").alias("period"))
     converted = F.count_if(F.col("orders") > 0)
     funnel = months.agg(
         F.count("*").alias("leads"),
@@ -106,8 +119,33 @@ def load_lead_conversion(landing: Landing, warehouse: Warehouse, *, credit_days:
         F.avg("days_to_order").alias("mean_days_to_order"),
     )
     stored = warehouse.table(CONVERSION_TABLE).replace(funnel).read()
-    totals = stored.agg(*(F.sum(name).alias(name) for name in ("leads", "converted_leads", "won_leads")))
-    return report("sales_lead_conversion", **totals.first().asDict())
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("leads", "converted_leads", "won_leads", "orders"))
+    lacking = {"without_agent": "employee_id", "without_date": "day", "without_customer": "customer_no"}
+    totals, landed, gaps, accepted, rejected, distinct = together(
+        landing.spark,
+        stored.agg(*sums).first,
+        lambda: tally(form, rejected=filled("rejected_for")),
+        lambda: tally(leads, **{name: F.isnull(column) for name, column in lacking.items()}),
+        orders.count,
+        rejected_orders.count,
+        sales.count,
+    )
+    lead_figures = {
+        "landed": landed["rows"],
+        "rejected": landed["rejected"],
+        "repeated": landed["rows"] - landed["rejected"] - gaps.pop("rows"),
+        "counted": totals.leads,
+        "converted": totals.converted_leads,
+        "won": totals.won_leads,
+    }
+    order_figures = {
+        "landed": accepted + rejected,
+        "rejected": rejected,
+        "repeated": accepted - distinct,
+        "credited": totals.orders,
+        "without_lead": distinct - totals.orders,
+    }
+    return report("sales_lead_conversion", leads=lead_figures | gaps, orders=order_figures)
 
 
 def sales_lead_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

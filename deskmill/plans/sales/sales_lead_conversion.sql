@@ -30,9 +30,10 @@ WITH fixes AS (
     WHERE sheet = 'ventas' AND row_no > 1 AND dates[1] IS NOT NULL
         AND (cells[6] IS NULL OR regexp_full_match(cells[6], '\d{1,9}(\.0)?'))
 ), chances AS (
-    SELECT line_no AS lead_no, employee_id, entered, left(translate(tax_id, '.- ', ''), -1) AS customer_no
-    FROM leads WHERE rejected_for IS NULL AND employee_id IS NOT NULL AND entered IS NOT NULL AND customer_no <> ''
-    QUALIFY row_number() OVER (PARTITION BY customer_no, entered ORDER BY line_no) = 1
+    SELECT line_no AS lead_no, employee_id, entered, nullif(left(translate(tax_id, '.- ', ''), -1), '') AS customer_no
+    FROM leads WHERE rejected_for IS NULL
+    QUALIFY customer_no IS NULL OR entered IS NULL
+        OR row_number() OVER (PARTITION BY customer_no, entered ORDER BY employee_id IS NULL, line_no) = 1
 ), sales AS (
     SELECT * FROM orders_sold
     QUALIFY cells[1] IS NULL OR row_number() OVER (PARTITION BY cells[1] ORDER BY line_no DESC) = 1

@@ -48,11 +48,15 @@ def with_deadlines(cases: DataFrame, clock: BusinessTime) -> DataFrame:
 
 
 def with_working_minutes(cases: DataFrame, clock: BusinessTime) -> DataFrame:
-    """Add the working minutes that cases with deadlines took in all, and beyond the deadline."""
+    """Add the working minutes that cases with deadlines took in all, and beyond the deadline.
+
+    An end on a day off counts from the next working day, but that makes no case overdue that really ended in time.
+    """
     cases = clock.snap_business_end(cases, "ended_at", "end")
     cases = clock.business_minutes(cases, "start", "end", "handling_minutes")
     cases = clock.business_minutes(cases, "due", "end", "overdue_minutes")
-    return cases.drop("start_index", "due_index", "end_index")
+    overdue = F.when(F.col("ended_at") <= F.col("due_at"), 0).otherwise(F.col("overdue_minutes"))
+    return cases.withColumn("overdue_minutes", overdue).drop("start_index", "due_index", "end_index")
 
 
 def sla_status(cases: DataFrame) -> DataFrame:
