@@ -1,23 +1,50 @@
 """The plans that the library counts on for large and skewed tables."""
 
 import re
+from functools import partial
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from deskmill import catalog
-from deskmill.functions.times import literal, within
+from deskmill.functions.times import literal, time_at, within
 from deskmill.operators.joins import lookup
 from deskmill.operators.windows import neighbour_times
 from deskmill.plans.cases.records import latest_cases
+from deskmill.plans.customers.portfolio import merge_portfolio_history
+from deskmill.plans.surveys.quality import merge_survey_quality
+from deskmill.running import together
 from deskmill.sources.landing import Landing
+from tests.support.feeds import deliver, rows_wiped
 from tests.support.frames import at, column, frame, on, settings
 
+WATCHED_QUERIES = (
+    "caller_identity",
+    "case_backlog_daily",
+    "case_ingest",
+    "case_status_durations",
+    "case_tracking",
+    "contact_traffic",
+    "first_contact_resolution",
+    "mail_response_times",
+    "mail_subject_groups",
+    "portfolio_history",
+    "run_overlaps",
+    "sla_compliance",
+    "survey_portfolio_match",
+    "survey_quality",
+)
+
+
+def planned(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
 
 def final_plan(df: DataFrame) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return planned(df).partition("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -59,9 +86,52 @@ def test_a_stored_table_prunes_by_its_partition_column(warehouse):
     assert re.search(r"PartitionFilters: \[.*period#\d+ = 202602", final_plan(table.read().where("period = 202602")))
 
 
-@pytest.mark.parametrize(
-    "name", ["caller_identity", "case_backlog_daily", "mail_subject_groups", "run_overlaps", "survey_portfolio_match"]
-)
-def test_no_query_pairs_or_gathers_all_rows_or_leaves_the_jvm(spark, sample_dir, name):
-    plan = final_plan(catalog.queries()[name](spark, sample_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
+def test_neighbours_take_the_same_stages_in_a_small_and_a_large_session(spark):
+    def shuffles(partitions: int) -> int:
+        events = spark.range(10).withColumns({"caller": F.hash("id"), "at": time_at(F.col("id"))})
+        with settings(spark_sql_shuffle_partitions=str(partitions)):
+            return planned(neighbour_times(events, ["caller"], "at", "id")).count("Exchange")
+
+    assert shuffles(8) == shuffles(200)
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, warehouse):
+    facts = spark.range(0, 640, 1, 32).withColumn("period", (202601 + F.col("id") % 2).cast("int"))
+    staged = warehouse.table("facts", "period").stage(facts)
+    (routed,) = warehouse.route_rows(facts, F.lit("facts"), ["facts"], "period").values()
+    assert [len(draft.read().inputFiles()) for draft in (staged, routed)] == [2, 2]
+
+
+def test_closed_portfolio_versions_are_never_rewritten(land, warehouse):
+    months = {1: "Micro", 2: "Pyme", 3: "Mayor"}
+    snapshots = [{"snapshot_date": on(f"2026-0{n}-01"), "tax_id": "1", "segment": name} for n, name in months.items()]
+    landing, history = land(portfolio_snapshots=snapshots), warehouse.table("portfolio_history")
+    merge_portfolio_history(landing, warehouse, before=on("2026-03-01"))
+    closed = history.read(only={202601}).inputFiles()
+    merge_portfolio_history(landing, warehouse)
+    assert closed and set(closed) < set(history.read().inputFiles()) and history.read().count() == 3
+
+
+def test_a_survey_merge_reads_no_traffic_that_an_earlier_one_has_seen(land, warehouse):
+    answer = {"survey_id": 1, "conn_id": "A"}
+    landing = land(traffic=[{"conn_id": "a", "business_result": "first"}], survey_answers=[answer])
+    merge_survey_quality(landing, warehouse, as_of=on("2026-06-30"), before=on("2026-07-01"))
+    deliver(landing.folder, "traffic", [{"conn_id": "a", "business_result": "second"}])
+    with rows_wiped([Path(landing.folder, "traffic.parquet", "part-0.parquet")]):
+        merge_survey_quality(Landing(landing.spark, landing.folder), warehouse, as_of=on("2026-07-01"))
+    assert column(warehouse.table("survey_quality").read(), "outcome") == ["first"]
+
+
+def test_no_frame_that_a_job_writes_or_returns_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(planned(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    runs = (partial(catalog.queries()[name], spark, sample_dir) for name in WATCHED_QUERIES)
+    returned = [final_plan(result) for result in together(spark, *runs)]
+    assert len(plans) > len(WATCHED_QUERIES)
+    for plan in plans + returned:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
