@@ -131,7 +131,8 @@ def merge_by_key(
     are rewritten. ``rows`` is read several times, so it should be stored. Columns that ``combine`` adds are in the
     returned draft but not in the table.
     """
-    files = _files_holding(table.read(only=only), rows, keys) if table.exists() else []
+    searched = table.partitions() if only is None else table.partitions() & set(only)
+    files = _files_holding(table.read(only=searched), rows, keys) if searched else []
     stored = table.read_files(files, like=rows)
     merged = combine(keep_members(stored, rows, keys))
     draft = table.stage(merged.unionByName(drop_members(stored, rows, keys), allowMissingColumns=True), keys)

@@ -81,7 +81,8 @@ def merge_contact_history(
     landing: Landing, warehouse: Warehouse, *, since_line: int | None = None, before_line: int | None = None
 ) -> Report:
     """Merge exported contact changes into their table. Ids that differ only in case are different changes."""
-    changes = landing.sheet("cambios", "file_name", "modified_at").where(within("line_no", since_line, before_line))
+    landed = landing.sheet("cambios", "file_name", "modified_at", "row_no")
+    changes = landed.where(within("line_no", since_line, before_line))
     version = landing.sheet_arrival().alias("version")
     last = F.max(F.struct(version, "contact_id", "field", "old_value", "new_value", "file_name"))
     by_id = changes.where(filled("history_id")).groupBy("history_id")

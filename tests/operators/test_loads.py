@@ -93,6 +93,13 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(warehouse, monkeypat
     assert rows(stored.read()) == [(key, "new" if key in (11, 12, 19, 45) else "old", 202601) for key in range(50)]
 
 
+def test_a_table_without_rows_can_be_merged_into(warehouse):
+    stored = warehouse.table("facts", "period")
+    for batch in ([], [], [(1, "new", 202601)], []):
+        assert upsert(stored, frame(SCHEMA, *batch), ["id"]) == {"inserted": len(batch), "updated": 0}
+    assert rows(stored.read()) == [(1, "new", 202601)]
+
+
 def test_a_delivery_without_rows_purges_nothing(table):
     replace_present_periods(table, frame(SCHEMA), retain_from=202609)
     assert (table.version(), table.read().count()) == (1, 3)
