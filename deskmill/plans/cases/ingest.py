@@ -79,6 +79,7 @@ def ingest_cases(
     """
     if not landing.has("case_extracts"):
         return skipped("case_ingest", "MISSING")
+    landing.check_types("case_extracts")
     salvaged, skipped_files = landing.salvage("case_extracts")
     undatable = F.isnull("extracted_at")
     landed = salvaged.where(within("extracted_at", since, before) | undatable)

@@ -67,6 +67,7 @@ def append_agent_intervals(
     A report that is cut off is skipped. A mistyped value loads as null, and its text is kept in a table of faults.
     """
     landing.check("seat_days")
+    landing.check_types("agent_intervals")
     landed, skipped = landing.salvage("agent_intervals")
     undatable = F.isnull("loaded_on") & filled("unreadable")
     delivered = derive_keys(landed.where(within("loaded_on", since, before) | undatable))

@@ -113,17 +113,24 @@ class Landing:
 
     def check(self, *feeds: str, sheets: Sequence[str] = ()) -> None:
         """Fail now, rather than in the middle of a job, unless every file has all declared columns in their types."""
-        opened = {feed: self.read(feed) for feed in feeds}
+        for feed in feeds:
+            self.read(feed)
+            self.check_types(feed)
         if sheets:
-            opened["sheet_rows"] = self.sheet_rows(*sheets)
-        for feed in opened.keys() - self._checked:
-            rows = opened[feed]
-            for file in self._parquet_examples.get(feed, []):
-                found = self.spark.read.parquet(file).schema
-                check_schema(found, StructType([field for field in rows.schema if field.name in found.names]), feed)
-            if self._format(feed) == "json":
-                rows.write.format("noop").mode("append").save()
-            self._checked.add(feed)
+            self.sheet_rows(*sheets)
+            self.check_types("sheet_rows")
+
+    def check_types(self, feed: str) -> None:
+        """Fail if a usable Parquet or JSON file holds another type than declared; nothing of those can be salvaged."""
+        if feed in self._checked:
+            return
+        rows = self.salvage(feed).rows
+        for file in self._parquet_examples.get(feed, []):
+            found = self.spark.read.parquet(file).schema
+            check_schema(found, StructType([field for field in rows.schema if field.name in found.names]), feed)
+        if self._format(feed) == "json":
+            rows.write.format("noop").mode("append").save()
+        self._checked.add(feed)
 
     def sheet_rows(self, *sheets: str) -> DataFrame:
         """All rows in all files of some sheets. An unreadable workbook of another sheet does not matter."""
