@@ -15,6 +15,7 @@ from deskmill.functions.times import within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.joins import Keys, drop_members, keep_members, key_columns, lookup
 from deskmill.periods import first_day, period_of_day
+from deskmill.running import together
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Draft, Partition, Table
 
@@ -128,16 +129,21 @@ def merge_by_key(
     """Replace the stored rows that share a key with ``rows`` by what ``combine`` makes of them and the new rows.
 
     The key columns alone, of ``only`` some partitions if given, tell which files hold such rows, and just those files
-    are rewritten. ``rows`` is read several times, so it should be stored. Columns that ``combine`` adds are in the
-    returned draft but not in the table.
+    are copied without them, unshuffled. The merged rows get files of their own, so rows that change often gather in
+    small ones. ``rows`` is read several times, so it should be stored. Returns the merged rows, with any columns that
+    ``combine`` added, which the table does not get.
     """
     searched = table.partitions() if only is None else table.partitions() & set(only)
     files = _files_holding(table.read(only=searched), rows, keys) if searched else []
     stored = table.read_files(files, like=rows)
-    merged = combine(keep_members(stored, rows, keys))
-    draft = table.stage(merged.unionByName(drop_members(stored, rows, keys), allowMissingColumns=True), keys)
-    table.publish(draft.without(*set(merged.columns) - set(rows.columns)), lambda partition: False, marks, files)
-    return draft
+    merged, carried = together(
+        table.warehouse.spark,
+        lambda: table.stage(combine(keep_members(stored, rows, keys)), cluster_by=keys),
+        lambda: table.stage_in_place(drop_members(stored, rows, keys)).folders if files else [],
+    )
+    schema = merged.without(*set(merged.schema.names) - set(rows.columns)).schema
+    table.publish(Draft(table.warehouse, schema, merged.folders + carried), lambda partition: False, marks, files)
+    return merged
 
 
 def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:

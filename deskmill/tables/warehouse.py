@@ -157,15 +157,19 @@ class Table:
 
         With ``cluster_by`` each file holds one range of those keys, so that a merge finds its keys in few files.
         """
-        folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
-        layout = [self.partition_by] if self.partition_by else []
+        layout = list(dict.fromkeys(filter(None, [self.partition_by, *cluster_by])))
         if cluster_by:
-            order = list(dict.fromkeys([*layout, *cluster_by]))
-            clustered = rows.repartitionByRange(*order).sortWithinPartitions(order)
-            writer = clustered.write.option("maxRecordsPerFile", CLUSTERED_FILE_ROWS)
-        else:
-            writer = (rows.hint("rebalance", *layout) if layout else rows).write
-        writer.partitionBy(layout).parquet(f"{self.warehouse.root}/data/{folder}")
+            return self._write(rows.repartitionByRange(*layout).sortWithinPartitions(layout), CLUSTERED_FILE_ROWS)
+        return self._write(rows.hint("rebalance", *layout) if layout else rows)
+
+    def stage_in_place(self, rows: DataFrame) -> Draft:
+        """``stage`` for rows that come straight from the table's own files, and so are arranged already."""
+        return self._write(rows, CLUSTERED_FILE_ROWS)
+
+    def _write(self, rows: DataFrame, file_rows: int = 0) -> Draft:
+        folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.warehouse.root}/data/{folder}")
         return self.draft_at(folder, rows.schema)
 
     def draft_at(self, folder: str, schema: StructType) -> Draft:
@@ -186,7 +190,6 @@ class Table:
         """In one step, add a draft and retire some files and the partitions that ``replacing`` picks (or all)."""
         version = self._state()
         kept = [folder for folder in version.get("folders", []) if not replacing(_partition_in(folder))]
-        kept = self._without_files(kept, rewritten)
         if kept:
             stored = (_types(StructType.fromJson(version["schema"])), version["partition_by"])
             if stored != (_types(draft.schema), self.partition_by):
@@ -194,7 +197,7 @@ class Table:
         document = {
             "schema": draft.schema.jsonValue(),
             "partition_by": self.partition_by,
-            "folders": kept + draft.folders,
+            "folders": self._without_files(kept, rewritten) + draft.folders,
             "marks": {**version.get("marks", {}), **(marks or {})},
         }
         self._journal.add(document, after=version if self.pinned is None else self._journal.current())

@@ -89,7 +89,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(warehouse, monkeypat
     for keys in ([11, 19], [45], [12]):
         before = set(files_of(stored, 202601))
         merge(stored, frame(SCHEMA, *((key, "new", 202601) for key in keys)), ["id"])
-        assert (len(before), len(before & set(files_of(stored, 202601)))) == (5, 4)
+        assert len(before) >= 5 and len(before - set(files_of(stored, 202601))) == 1
     assert rows(stored.read()) == [(key, "new" if key in (11, 12, 19, 45) else "old", 202601) for key in range(50)]
 
 

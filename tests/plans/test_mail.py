@@ -94,7 +94,8 @@ def test_every_mailbox_of_either_source_gets_its_own_key(spark, damaged_dir):
 
 def test_the_date_dimension_grows_backwards_without_gaps(warehouse):
     for time in ("2026-06-01", "2026-01-01", "2024-03-01", "1900-01-01"):
-        extend_date_dimension(warehouse, frame("time timestamp_ntz", (at(time),)), "time", WorkingCalendar())
+        times = frame("time timestamp_ntz", (at(time),))
+        extend_date_dimension(warehouse, times, "time", WorkingCalendar(), strays=False)
     days = rows(read_date_dimension(warehouse), "calendar_date", "working_index")
     assert len(days) == 366 + 365 + 365
     assert days[:2] == [(on("2024-01-01"), 0), (on("2024-01-02"), 1)]

@@ -13,16 +13,12 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from deskmill.sources.schemas import FEEDS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run SQL with every feed in a folder as a view of its name."""
+    """Run SQL with every table in a folder as a view of its name."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            path = Path(data_dir) / f"{feed}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
