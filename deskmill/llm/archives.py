@@ -16,13 +16,14 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 def read_warc(spark: SparkSession, path: str, where: Column | None = None, payloads: bool = True) -> DataFrame:
     """The records of an archive or a folder of archives. A damaged file stops the read with its name.
 
-    Predicates on header columns, given here or added later, keep other records' payloads from being read. Call this
-    anew for each set of predicates: Spark 4.1 keeps those last pushed into a Python source with the loaded frame.
+    The predicates on header columns in ``where`` are pushed down, and keep other records' payloads from being read.
     """
     _register(spark)
     reader = spark.read.format("warc").options(payloads=payloads, min_partitions=spark.sparkContext.defaultParallelism)
     records = reader.load(filesystem.qualified(spark, path))
-    return records if where is None else records.where(where)
+    # Spark 4.1 applies the predicates last pushed into a Python source to every use of the frame, which loses rows.
+    # Nothing is pushed past a non-deterministic filter, so later predicates stay with their own query.
+    return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: int) -> None:

@@ -58,7 +58,8 @@ class WarcSource(ds.DataSource):
     """A ``.warc`` or ``.warc.gz`` file, or a folder of them, on any file system that PyArrow reaches.
 
     Reading takes the options ``payloads`` (false reads headers only), ``partition_bytes`` and ``min_partitions``.
-    Writing takes ``file_bytes`` and ``level`` (of gzip; 0 writes plain files).
+    Writing takes ``file_bytes`` and ``level`` (of gzip; 0 writes plain files). Load it anew for each set of
+    predicates, or through ``archives.read_warc``, whose frames are safe to reuse.
     """
 
     @classmethod

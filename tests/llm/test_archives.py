@@ -73,7 +73,8 @@ def test_pushed_predicates_keep_unwanted_payloads_from_being_decoded(spark, tmp_
 
     # The second record's checksum is deliberately wrong, so that decoding its payload fails.
     damaged = member("request", "ftp://b", bytes(9000))[:-8] + bytes(8)
-    (tmp_path / "a.warc.gz").write_bytes(member("resource", "http://a", b"one") + damaged + member("resource", "h", b"two"))
+    members = member("resource", "http://a", b"one"), damaged, member("resource", "h", b"two")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
     kind, uri = F.col("record_type"), F.col("target_uri")
     predicates = kind == "resource", kind != "request", kind.isin("resource", "x"), uri.startswith("h")
     for predicate in (*predicates, F.col("content_length") < 10):
@@ -83,6 +84,13 @@ def test_pushed_predicates_keep_unwanted_payloads_from_being_decoded(spark, tmp_
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_filter_on_one_use_of_a_frame_does_not_reach_its_other_uses(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
+    records = read_warc(spark, str(tmp_path))
+    one, other = (records.where(F.col("record_type") == kind) for kind in ("warcinfo", "response"))
+    assert (one.count(), records.count(), one.union(other).count()) == (1, 2, 2)
+
+
 @pytest.mark.parametrize("name", ["cut.warc", "cut.warc.gz"])
 def test_an_archive_that_is_cut_off_stops_the_read(spark, tmp_path, name):
     (tmp_path / name).write_bytes((gzip_member(FOREIGN[1], 1) if name.endswith("gz") else FOREIGN[1])[:-7])
@@ -91,7 +99,8 @@ def test_an_archive_that_is_cut_off_stops_the_read(spark, tmp_path, name):
 
 
 def test_appends_roll_over_into_new_files(spark, tmp_path):
-    records = spark.range(0, 6, 1, 1).selectExpr("'resource' AS record_type", "string(id) AS record_id", "'2026' AS date")
+    header = "'resource' AS record_type", "string(id) AS record_id", "'2026' AS date"
+    records = spark.range(6, numPartitions=1).selectExpr(*header)
     write_warc(records, str(tmp_path), file_bytes=150, level=0)
     write_warc(records, str(tmp_path))
     assert sorted(file.suffix for file in tmp_path.iterdir()) == [".gz", ".warc", ".warc", ".warc"]
