@@ -3,6 +3,9 @@
 Operators on documents take a frame with ``text`` and, where documents are compared, an integer ``doc_id``. Unless
 one says otherwise, it returns every input row once, with all its columns and the operator's own. An input column
 that has the name of a result column is replaced, and an empty frame gives an empty frame.
+
+Operators that compare documents read their input several times, and a retried task must see the same batches. Give
+them a stored table rather than the result of a shuffle.
 """
 
 import sys

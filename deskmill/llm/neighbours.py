@@ -76,7 +76,8 @@ def search(
     reached = _recall_by_probes(index, trials, k)
     probes = int(np.searchsorted(reached, min(recall, 1.0))) + 1
     found = _best(_rerank(index, queries, probes, k, block_rows), k)
-    return found.select("query_id", "rank", "vec_id", "score", F.lit(float(reached[probes - 1])).alias("measured_recall"))
+    measured = F.lit(float(reached[probes - 1])).alias("measured_recall")
+    return found.select("query_id", "rank", "vec_id", "score", measured)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, and its tokens when the scored vocabulary is read as a unigram model."""
     counted = count_tokens(_texts(spark, data_dir), vocabulary_path(SCORED_PIECES))
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens")
+    return counted.select("doc_id", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"), "n_tokens")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ class MinHash:
         return (minima >> 32).astype("<u4").tobytes()
 
     def spanning_links(self, members: Sequence[Member]) -> Iterator[tuple[Member, Member]]:
-        """Enough links (member, probe) to connect all that link to a probe: verified by signature, then on full sets."""
+        """Enough links (member, probe) to connect all that link to a probe: verified by signature, then in full."""
         signatures = np.frombuffer(b"".join(member.signature for member in members), "<u4").reshape(-1, self.size)
         labels = np.array([member.label for member in members])
         for at, probe in enumerate(members):

@@ -16,7 +16,7 @@ def benchmark(items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 9), st.integers(1, 4), st.sampled_from([3, 300, 70_000]))
+@given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 9), st.integers(1, 4), st.integers(3, 70_000))
 def test_the_index_locates_every_occurrence_in_repetitive_sequences(unit, times, length, largest):
     symbols = unit * times
     closed = [*symbols, 0]
@@ -24,7 +24,8 @@ def test_the_index_locates_every_occurrence_in_repetitive_sequences(unit, times,
     phrases = np.indices([3] * length).reshape(length, -1).T + 1
     found = sorted(zip(*FMIndex(np.array(symbols, int), largest).find(phrases), strict=True))
     listed = enumerate(phrases.tolist())
-    assert found == [(row, at) for row, phrase in listed for at in range(len(symbols)) if closed[at:][:length] == phrase]
+    runs = [symbols[at : at + length] for at in range(len(symbols))]
+    assert found == [(row, at) for row, phrase in listed for at, run in enumerate(runs) if run == phrase]
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 600])
@@ -56,7 +57,8 @@ def test_hits_equal_brute_force_in_one_pass_or_several(bytes_per_pass):
 
 def test_spans_are_cut_out_and_none_runs_from_one_document_into_the_next():
     rows = [(1, "Keep: Two, plus TWO!\nAnd this. Two"), (2, "plus two"), (3, None)]
-    found = find_contamination(documents(rows).coalesce(1).sortWithinPartitions("doc_id"), benchmark([(1, "two plus two")]))
+    shard = documents(rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = find_contamination(shard, benchmark([(1, "two plus two")]))
     assert in_order(found.select("doc_id", "clean_text")) == [(1, "Keep: And this. Two"), (2, "plus two"), (3, None)]
 
 

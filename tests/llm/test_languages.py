@@ -12,8 +12,9 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order
 
 def labelled(spark, alphabets, per_language=20):
     rng = random.Random(6)
-    texts = [("".join(rng.choices(letters + " ", k=200)), letters) for letters in alphabets for _ in range(per_language)]
-    rows = [(number, *row) for number, row in enumerate(texts)] + [(None, None, "none"), (1, "12", "none"), (2, "a", None)]
+    texts = [("".join(rng.choices(letters + " ", k=200)), letters) for letters in alphabets * per_language]
+    rows = [(number, *row) for number, row in enumerate(texts)]
+    rows += [(None, None, "none"), (1, "12", "none"), (2, "a", None)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 
@@ -29,7 +30,8 @@ def test_codewords_are_far_apart_and_wrong_bits_are_corrected(languages):
 
 def test_held_out_documents_are_identified_and_their_labels_never_read(spark, sample_dir, tmp_path):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    docs.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    masked = docs.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))
+    masked.write.parquet(f"{tmp_path}/documents.parquet")
     rows = language_id(spark, str(tmp_path)).join(docs, "doc_id").where("held_out").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97
     assert np.mean([row.ambiguous for row in rows]) <= 0.01

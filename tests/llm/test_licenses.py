@@ -16,14 +16,15 @@ def found_in(texts, *arguments):
 
 def test_the_report_counts_every_place_of_a_base_phrase_without_python(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["cc by", "CC-BY-NC", "nc", "under the", "MIT", "mit license,", "Apache", "license_version", "2", "2é", "\n"]
-    rows = numbered(rng, [" ".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(60)] + ["cc by nc " * 20000])
+    pieces = "cc by|CC-BY-NC|nc|under the|MIT|mit license,|Apache|license_version|2|2é|\n".split("|")
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(60)]
+    rows = numbered(rng, [*texts, "cc by nc " * 20_000])
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     def expected(doc_id, text):
         own = words(text, ALPHANUMERIC)
         phrases = [(phrase.label, words(phrase.text, ALPHANUMERIC)) for phrase in BASE_PHRASES]
-        hits = {at: label for label, phrase in phrases for at in range(len(own)) if own[at : at + len(phrase)] == phrase}
+        hits = {at: label for label, run in phrases for at in range(len(own)) if own[at : at + len(run)] == run}
         labels = ",".join(sorted(set(hits.values())))
         return doc_id, len(own), len(hits), min(hits, default=None), max(hits, default=None), labels
 

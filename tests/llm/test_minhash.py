@@ -37,7 +37,8 @@ def test_groups_equal_brute_force_whatever_the_size_of_a_tile(tile_sets):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
     least = smallest_reachable([(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= 75 * len(x | y)])
-    expected = [(doc_id, len(own), least.get(doc_id, doc_id), least.get(doc_id, doc_id) == doc_id) for doc_id, own in sets]
+    least = {doc_id: least.get(doc_id, doc_id) for doc_id, _ in rows}
+    expected = [(doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets]
     assert in_order(near_duplicate_groups(documents(rows), tile_sets=tile_sets).drop("text_hash")) == in_order(expected)
 
 

@@ -46,7 +46,8 @@ def test_recall_against_brute_force_with_exact_scores(spark, shape):
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
-    stored = vectors(spark, usable + list(enumerate(odd, 10))).selectExpr("*", "1 AS score", "2 AS partition", "3 AS rank")
+    stored = vectors(spark, usable + list(enumerate(odd, 10)))
+    stored = stored.selectExpr("*", "1 AS score", "2 AS partition", "3 AS rank")
     found = search(build_index(stored), stored.where("vec_id = 0 OR vec_id >= 10")).drop("measured_recall")
     assert in_order(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 

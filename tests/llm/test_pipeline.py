@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_keeps_all_columns(spark
         assert docs.drop("token_ids", "n_tokens", "round_trip").dtypes == types
     for row in docs.collect():
         assert row.text == texts[row.doc_id].partition("\n")[0]
-        assert (row.n_chars, row.n_tokens, row.round_trip, row.score) == (len(row.text), len(row.token_ids), True, "score")
+        assert (row.n_chars, row.n_tokens, row.round_trip) == (len(row.text), len(row.token_ids), True)
+        assert (row.score, row.others) == ("score", "others")
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

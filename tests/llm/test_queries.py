@@ -2,9 +2,7 @@
 
 import hashlib
 import struct
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from deskmill.llm.token_counts import count_tokens
 from deskmill.llm.vocabularies import BYTE_RANKS, SCORED_PIECES, vocabulary_path
 from deskmill.running import together
 from tests.llm.corpora import documents, in_order
-from tests.support.comparison import differences, statements_in
+from tests.support.comparison import differences, run_sql, statements_in
 
 STATEMENTS = statements_in(llm)
 OPERATORS = {
@@ -33,16 +31,13 @@ OPERATORS = {
     "lines": remove_similar_lines,
     "bpe": lambda docs: bpe.decode(bpe.encode(docs, vocabulary_path(BYTE_RANKS)), vocabulary_path(BYTE_RANKS)),
 }
-CLASHING = """text_hash row rows findings document words n_words licenses removed_spans n_removed kept_text n_tokens kept
-    score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket""".split()
+CLASHING = """text_hash row rows findings document words n_words licenses removed_spans n_removed kept_text n_tokens
+    kept score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket""".split()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_gives_the_rows_of_its_sql(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.read_parquet(str(Path(sample_dir, f"{table}.parquet"))).create_view(table)
-        expected = connection.sql(STATEMENTS[name]).to_arrow_table()
+    expected = run_sql(STATEMENTS[name], sample_dir)
     assert differences(getattr(queries, name)(spark, sample_dir).toArrow(), expected) == ""
 
 
@@ -56,7 +51,8 @@ def test_the_round_trip_report_digests_ids_as_little_endian_words(spark, tmp_pat
 def test_other_columns_change_nothing_and_no_rows_give_no_rows(spark, name):
     docs = documents([(1, "Under the MIT License, 1999"), (2, "Under the MIT License, 1999"), (3, None)])
     inputs = docs, docs.withColumns({column: F.lit(column) for column in CLASHING}), documents([]), documents([(1, "")])
-    plain, crowded, empty, blank = together(spark, *(lambda rows=rows: OPERATORS[name](rows).toArrow() for rows in inputs))
+    runs = (lambda rows=rows: OPERATORS[name](rows).toArrow() for rows in inputs)
+    plain, crowded, empty, blank = together(spark, *runs)
     assert crowded.select(plain.column_names).sort_by("doc_id").to_pylist() == plain.sort_by("doc_id").to_pylist()
     assert all(set(crowded[column].to_pylist()) == {column} for column in CLASHING if column not in plain.column_names)
     assert (len(empty), empty.column_names, len(blank)) == (0, plain.column_names, 1)
