@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from deskmill.llm import bpe
 from deskmill.llm.contamination import find_contamination
-from deskmill.llm.frames import store
 from deskmill.llm.languages import fit_language_model, held_out, identify_languages
 from deskmill.llm.lines import remove_similar_lines
 from deskmill.llm.minhash import drop_near_duplicates
 from deskmill.llm.queries import read_table
 from deskmill.llm.vocabularies import BYTE_RANKS, vocabulary_path
 from deskmill.llm.words import SPACED
+from deskmill.tables.scratch import scratch_folder, short_lived_scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +68,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` through all stages, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
