@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.frames import store
+from deskmill.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``left_id`` and ``right_id``: each ``node`` but the smallest of its ``component``, and that one.
+    """Each ``node`` that is linked to a smaller one, with the smallest that it can reach as its ``component``.
 
-    Links to oneself or to null count for nothing, and neither do repeats and direction.
+    ``links`` has ``left_id`` and ``right_id``. Links to oneself or to null, repeats and direction count for nothing.
     """
     ends = F.greatest("left_id", "right_id").alias("high"), F.least("left_id", "right_id").alias("low")
     edges = store(links.where(F.col("left_id") != F.col("right_id")).select(*ends).distinct())
@@ -22,21 +23,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    return lookup(edges, edges.groupBy("high").agg(F.min("low")).toDF(end, "least"), [end])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node around it."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"))
+    return _with_least_neighbour(edges, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its other smaller neighbours to the smallest of them."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(high.alias("high"), F.col("least").alias("low"))
+    return _with_least_neighbour(edges, "high").select(high.alias("high"), F.col("least").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

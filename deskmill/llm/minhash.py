@@ -16,7 +16,7 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.llm.components import connected_components
@@ -31,6 +31,7 @@ from deskmill.llm.frames import (
     with_batch_columns,
 )
 from deskmill.llm.signatures import Member, MinHash
+from deskmill.operators.joins import lookup
 
 _LINKS_PER_BATCH = 10_000
 
@@ -81,7 +82,7 @@ def _sign(docs: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _near_links(docs: DataFrame, sets: DataFrame, scheme: MinHash, tile_sets: int) -> DataFrame:
     members = store(_with_pivots(store(_shared_buckets(sets, scheme))))
-    bucketed = sets.join(members.select("set_id").distinct(), "set_id").select("doc_id", "text_hash", "set_id", "signature")
+    bucketed = sets.join(members, "set_id", "semi").select("doc_id", "text_hash", "set_id", "signature")
     fetched = identified_texts(docs).join(bucketed.hint("shuffle_hash"), ["doc_id", "text_hash"])
     contents = store(fetched.drop("text_hash").distinct())
 
@@ -101,14 +102,15 @@ def _shared_buckets(sets: DataFrame, scheme: MinHash) -> DataFrame:
     width = 4 * scheme.band_minima
     bands = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(scheme.bands))
     banded = sets.select("set_id", F.explode(F.array(*bands)).alias("bucket"))
-    return banded.join(banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1), "bucket")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
+    return lookup(banded, sizes.where(F.col("size") > 1), ["bucket"], "inner")
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Add each bucket's ``pivot`` and its ``reach``, the summed size of all the pivot's buckets."""
-    reaching = members.join(members.groupBy("set_id").agg(F.sum("size").alias("reach")), "set_id")
+    reaching = members.withColumn("reach", F.sum("size").over(Window.partitionBy("set_id")))
     pivots = reaching.groupBy("bucket").agg(F.max(F.struct("reach", F.col("set_id").alias("pivot"))).alias("best"))
-    return members.drop("size").join(pivots.select("bucket", "best.*"), "bucket")
+    return lookup(members.drop("size"), pivots.select("bucket", "best.*"), ["bucket"], "inner")
 
 
 def _parts(count: str, tile_sets: int) -> Column:
@@ -124,19 +126,20 @@ def _pivot_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     tile = F.xxhash64("pivot", _own_part("reach", tile_sets)).alias("tile")
     partners = members.where(F.col("set_id") != F.col("pivot"))
     seats = partners.select(tile, "pivot", F.explode(F.array("set_id", "pivot")).alias("set_id"))
-    return seats.select("tile", "set_id", F.col("set_id").alias("label"), (F.col("set_id") == F.col("pivot")).alias("probe"))
+    return seats.withColumns({"label": F.col("set_id"), "probe": F.col("set_id") == F.col("pivot")})
 
 
 def _labelled(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
-    """The members other than pivots, each labelled by the best-linked pivot that it is linked to, or else by itself."""
-    followed = to_pivots.join(to_pivots.groupBy("probe_set").count(), "probe_set")
+    """The members other than pivots, each labelled by the best-linked pivot that it links to, or else by itself."""
+    followed = lookup(to_pivots, to_pivots.groupBy("probe_set").count(), ["probe_set"], "inner")
     labels = store(followed.groupBy("set_id").agg(F.max(F.struct("count", "probe_set"))["probe_set"].alias("label")))
     label = F.coalesce("label", "set_id")
+    outsider = label != F.coalesce("pivot_label", "pivot")
     return (
         members.where(F.col("set_id") != F.col("pivot"))
         .join(labels.toDF("pivot", "pivot_label"), "pivot", "left")
         .join(labels, "set_id", "left")
-        .select("bucket", "set_id", label.alias("label"), (label != F.coalesce("pivot_label", "pivot")).alias("outsider"))
+        .select("bucket", "set_id", label.alias("label"), outsider.alias("outsider"))
     )
 
 
@@ -177,7 +180,7 @@ def _outsider_tiles(unsettled: DataFrame, tile_sets: int) -> DataFrame:
 
     def seats(members: DataFrame, row: Column, column: Column, probe: bool) -> DataFrame:
         placed = members.select("bucket", "set_id", "label", row.alias("row"), column.alias("column"))
-        return placed.select(F.xxhash64("bucket", "row", "column").alias("tile"), "set_id", "label", F.lit(probe).alias("probe"))
+        return placed.withColumns({"tile": F.xxhash64("bucket", "row", "column"), "probe": F.lit(probe)})
 
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), _parts(count, tile_sets) - 1))
