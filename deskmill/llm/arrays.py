@@ -26,8 +26,14 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pieces, np.arange(len(pieces)) - offsets_of(lengths)[pieces]
 
 
+def raw_pieces(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive pieces of an array."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values)])
+
+
 def packed_schema(layout: Mapping[str, type]) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in layout)])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
 
 
 def pack(buckets: np.ndarray, layout: Mapping[str, type], **columns: np.ndarray) -> pa.RecordBatch:
@@ -37,11 +43,9 @@ def pack(buckets: np.ndarray, layout: Mapping[str, type], **columns: np.ndarray)
     """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(buckets[order]))
-    packed = {"bucket": pa.array(buckets[order[firsts]].astype(np.int64))}
+    packed = {"bucket": pa.array(buckets[order[firsts]].astype(np.int32))}
     for name, kind in layout.items():
-        values = columns[name].astype(kind, copy=False)[order]
-        offsets = pa.array(np.append(firsts, len(order)) * values.itemsize, pa.int32()).buffers()[1]
-        packed[name] = pa.Array.from_buffers(pa.binary(), len(firsts), [None, offsets, pa.py_buffer(values)])
+        packed[name] = raw_pieces(columns[name].astype(kind, copy=False)[order], np.append(firsts, len(order)))
     return pa.record_batch(packed)
 
 

@@ -56,6 +56,11 @@ def with_batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequen
     return map_batches(df, extend, StructType(kept.fields + added.fields))
 
 
+def map_buckets(packed: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Give each numbered bucket a task of its own, whose size therefore does not depend on the session's settings."""
+    return packed.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(function, schema)
+
+
 def texts_of(batch: pa.RecordBatch) -> list[bytes]:
     """The UTF-8 bytes of a batch's ``text`` column; null is empty."""
     return batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from deskmill.llm.arrays import offsets_of, run_starts, spread
+from deskmill.llm.arrays import offsets_of, raw_pieces, run_starts, spread
 from deskmill.llm.frames import texts_of
 from deskmill.llm.words import SPACED, Words, mix
 
@@ -76,7 +76,6 @@ def describe_lines(batch: pa.RecordBatch, rarity: np.ndarray, min_percent: int)
     keys = tokens.astype(np.uint32)
     lengths = np.minimum(sizes * (100 - min_percent) // 100 + 1 + sizes // TOKENS_PER_EXTRA_MEETING, sizes) * is_first
     holders, positions = spread(lengths)
-    buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype("i4")), pa.py_buffer(keys[firsts[holders] + positions])]
     columns = {
         "doc_id": ids,
         "text_hash": hashes,
@@ -87,7 +86,7 @@ def describe_lines(batch: pa.RecordBatch, rarity: np.ndarray, min_percent: int)
         "match_line_no": pa.array(numbers[earliest], mask=is_first),
         "size": sizes.astype(np.int32),
         **{name: np.bitwise_xor.reduceat(bits, firsts) for name, bits in _bits(keys).items()},
-        "prefix": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+        "prefix": raw_pieces(keys[firsts[holders] + positions], offsets_of(lengths)),
     }
     return pa.record_batch(columns).take(np.sort(order[opens | run_starts(ids[order], numbers[order], hashes[order])]))
 
@@ -104,49 +103,87 @@ def postings_of(lines: pa.RecordBatch) -> Postings:
     return postings | {"token": keys.view(np.int32), "position": positions}
 
 
-def search_lists(postings: Postings, is_split: np.ndarray, min_percent: int, enough: int) -> pa.Table:
-    """The meetings within some posting lists that pass all bounds, and the postings whose search is unfinished.
-
-    Lists are sorted by size, and each posting early enough to belong to the smaller line of a pair walks over the sizes
-    that its own allows. It stops after ``enough`` meetings, since a group of near copies would otherwise give all its
-    pairs. That leaves it and the rest of its range unfinished, as is every posting of a list that is split.
-    """
-    sizes = postings["size"].astype(np.int64)
-    keys = postings["token"].astype(np.int64) << 32 | sizes
-    order = np.argsort(postings["doc_id"], kind="stable")
-    order = order[np.argsort(keys[order], kind="stable")]
-    postings = {name: values[order] for name, values in postings.items()}
-    keys, sizes, positions = keys[order], sizes[order], postings["position"].astype(np.int64)
-    extra = sizes // TOKENS_PER_EXTRA_MEETING
-    low, high = (postings[name].view(np.uint64) for name in BITMAPS)
-    spare, whole = 100 - min_percent, 100 + min_percent
-    # Each line's part of the differences allowed after the token; a pair's two parts add up to no less than its limit.
-    leeway = (-(-sizes * spare // whole) - positions + np.minimum(extra, positions)).astype(np.int32)
-
-    left = np.flatnonzero((positions - extra) * whole <= sizes * spare)
-    stops = np.searchsorted(keys, keys[left] + sizes[left] * spare // min_percent, side="right")
-    right, met = left + 1, np.zeros(len(keys), np.int32)
-    lefts, rights, unfinished = [left[:0]], [left[:0]], np.zeros(len(keys) + 1, np.int64)
-    while (walking := np.flatnonzero(right < stops)).size:
-        left, right, stops = left[walking], right[walking], stops[walking]
-        near = np.flatnonzero(np.bitwise_count(low[left] ^ low[right]) <= leeway[left] + leeway[right])
-        a, b = left[near], right[near]
-        before = positions[a] + positions[b] - 2 * np.minimum(extra[a], np.minimum(positions[a], positions[b]))
-        flipped = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+class PostingLists:
+    """The lists of one bucket's tokens, each sorted by the size of the line and then by document."""
+
+    def __init__(self, postings: Postings, min_percent: int):
+        keys = postings["token"].astype(np.int64) << 32 | postings["size"]
+        order = np.lexsort((postings["doc_id"], keys))
+        self.postings = {name: values[order] for name, values in postings.items()}
+        self._keys = keys[order]
+        self._sizes, self._positions = (self.postings[name].astype(np.int64) for name in ("size", "position"))
+        self._low, self._high = (self.postings[name].view(np.uint64) for name in BITMAPS)
+        self._extra = self._sizes // TOKENS_PER_EXTRA_MEETING
+        # Two lines may differ in spare / whole of their summed sizes.
+        self._min_percent, self._spare, self._whole = min_percent, 100 - min_percent, 100 + min_percent
+
+    def search(self, is_split: np.ndarray, enough: int) -> pa.Table:
+        """The meetings that pass all bounds, and the postings left unfinished, as are all of a split list."""
+        lefts, rights, sated, skipped = self._walk(enough)
+        leaders, followers = self._meet_leaders(sated, np.flatnonzero(skipped))
+        meetings = self._meetings(np.concatenate([lefts, leaders]), np.concatenate([rights, followers]))
+        unfinished = pa.table(self.postings).filter(is_split | skipped)
+        return pa.concat_tables([meetings, unfinished], promote_options="default")
+
+    def _walk(self, enough: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Let each posting that stands early enough for the smaller line of a pair walk over the sizes that it allows.
+
+        It stops after ``enough`` meetings, since a group of near copies would otherwise give all its pairs. Returns
+        both ends of the meetings, the postings that stopped, and a mask of those and of the ones that they skipped.
+        """
+        keys, sizes, positions, low = self._keys, self._sizes, self._positions, self._low
+        # Each line's part of the differences allowed after the token, rounded up: a quick test before the full one.
+        leeway = -(-sizes * self._spare // self._whole) - positions + np.minimum(self._extra, positions)
+        left = np.flatnonzero((positions - self._extra) * self._whole <= sizes * self._spare)
+        stops = np.searchsorted(keys, keys[left] + sizes[left] * self._spare // self._min_percent, side="right")
+        right, met = left + 1, np.zeros(len(keys), np.int32)
+        pairs, stopped = [np.zeros((2, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+        while (walking := np.flatnonzero(right < stops)).size:
+            left, right, stops = left[walking], right[walking], stops[walking]
+            near = np.flatnonzero(np.bitwise_count(low[left] ^ low[right]) <= leeway[left] + leeway[right])
+            near = near[self._within_bounds(left[near], right[near])]
+            pairs.append([left[near], right[near]])
+            met[left[near]] += 1
+            right += 1
+            sated = near[(met[left[near]] >= enough) & (right[near] < stops[near])]
+            stopped.append([left[sated], right[sated], stops[sated]])
+            stops[sated] = 0
+        sated, resume, stops = np.concatenate(stopped, axis=1)
+        opened, closed = (np.bincount(ends, minlength=len(keys) + 1) for ends in (resume, stops))
+        skipped = np.cumsum(opened - closed)[:-1] > 0
+        skipped[sated] = True
+        return *np.concatenate(pairs, axis=1), sated, skipped
+
+    def _meet_leaders(self, sated: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair skipped postings with the earliest one that stopped in their list, which is likely their original."""
+        tokens = self.postings["token"]
+        by_age = sated[np.lexsort((self.postings["doc_id"][sated], tokens[sated]))]
+        leaders = by_age[np.searchsorted(tokens[by_age], tokens[skipped])]
+        close = self._within_bounds(leaders, skipped)
+        return leaders[close], skipped[close]
+
+    def _within_bounds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether two lines can be similar if this token is among the first that they share."""
+        sizes, positions = self._sizes, self._positions
+        shared_before = np.minimum.reduce([self._extra[a], self._extra[b], positions[a], positions[b]])
+        flipped = np.bitwise_count(self._low[a] ^ self._low[b]) + np.bitwise_count(self._high[a] ^ self._high[b])
         after = np.maximum(flipped, np.abs(sizes[a] - positions[a] - sizes[b] + positions[b]))
-        near = near[(before + after) * whole <= (sizes[a] + sizes[b]) * spare]
-        lefts.append(left[near])
-        rights.append(right[near])
-        met[left[near]] += 1
-        right += 1
-        sated = near[(met[left[near]] >= enough) & (right[near] < stops[near])]
-        np.add.at(unfinished, np.concatenate([left[sated], right[sated]]), 1)
-        np.add.at(unfinished, np.concatenate([left[sated] + 1, stops[sated]]), -1)
-        stops[sated] = 0
-
-    left_over = pa.table(postings).filter(is_split[order] | (np.cumsum(unfinished[:-1]) > 0))
-    meetings = _meetings(postings, np.concatenate(lefts), np.concatenate(rights), extra)
-    return pa.concat_tables([meetings, left_over], promote_options="default")
+        differences = positions[a] + positions[b] - 2 * shared_before + after
+        return differences * self._whole <= (sizes[a] + sizes[b]) * self._spare
+
+    def _meetings(self, a: np.ndarray, b: np.ndarray) -> pa.Table:
+        ids, numbers = self.postings["doc_id"], self.postings["line_no"]
+        same_id = ids[a] == ids[b]
+        in_order = np.where(same_id, numbers[a] < numbers[b], ids[a] < ids[b])
+        earlier, later = np.where(in_order, a, b), np.where(in_order, b, a)
+        columns = {
+            "doc_id": ids[later],
+            "line_no": numbers[later],
+            "match_doc_id": ids[earlier],
+            "match_line_no": numbers[earlier],
+            "needed": (np.minimum(self._extra[a], self._extra[b]) + 1).astype(np.int32),
+        }
+        return pa.table(columns).filter(~same_id | (numbers[a] != numbers[b]))
 
 
 def are_similar(line: bytes, other: bytes, min_percent: int) -> bool:
@@ -173,18 +210,3 @@ def _bits(keys: np.ndarray) -> dict[str, np.ndarray]:
     bit = np.int64(1) << (keys >> 25 & 63)
     high = bit * (keys >> 31)
     return dict(zip(BITMAPS, (bit ^ high, high), strict=True))
-
-
-def _meetings(postings: Postings, smaller: np.ndarray, larger: np.ndarray, extra: np.ndarray) -> pa.Table:
-    ids, numbers = postings["doc_id"], postings["line_no"]
-    same_id = ids[smaller] == ids[larger]
-    in_order = np.where(same_id, numbers[smaller] < numbers[larger], ids[smaller] < ids[larger])
-    earlier, later = np.where(in_order, smaller, larger), np.where(in_order, larger, smaller)
-    columns = {
-        "doc_id": ids[later],
-        "line_no": numbers[later],
-        "match_doc_id": ids[earlier],
-        "match_line_no": numbers[earlier],
-        "needed": (extra[smaller] + 1).astype(np.int32),
-    }
-    return pa.table(columns).filter(~same_id | (numbers[smaller] != numbers[larger]))

@@ -1,6 +1,6 @@
 """Removing lines that resemble an earlier line, by an exact set-similarity join.
 
-A line needs only one earlier match to go. So its likeliest candidate is verified first, and only the lines that this
+A line needs only one earlier match to go. So its likeliest candidates are verified first, and only the lines that this
 leaves standing are held against all their other candidates. No match is lost, and groups of near copies, whose pairs
 are quadratic in number, cost linear work.
 """
@@ -20,6 +20,7 @@ from deskmill.llm.frames import (
     attach,
     identified_texts,
     map_batches,
+    map_buckets,
     store,
     texts_of,
     with_batch_columns,
@@ -27,10 +28,9 @@ from deskmill.llm.frames import (
 from deskmill.llm.words import SPACED, Words, mix
 
 WORDS_PER_BUCKET = 2 << 20
-LEAST_BUCKETS = 64
 
 _COUNT = {"cell": np.int32, "count": np.int64}
-_COUNT_BUCKETS = 64
+_CELLS_PER_RANGE = 1 << 16
 _LINE = ["doc_id", "line_no"]
 _MATCH = ["match_doc_id", "match_line_no"]
 _REMOVAL = ["doc_id", "text_hash", "line_no", *_MATCH]
@@ -49,17 +49,17 @@ def remove_similar_lines(
     a byte each. No task gets more than about ``list_limit`` postings of one token, and the first search leaves a
     posting after ``enough`` candidates.
 
-    Blank lines stay. A null text has no lines and stays null. A row without an id has no place in the order, so it stays
-    whole and matches nothing. Equal rows are equally early, and get the same result.
+    Blank lines stay. A null text has no lines and stays null. A row without an id has no place in the order, so it
+    stays whole and matches nothing. Equal rows are equally early, and get the same result.
     """
     if not 50 <= min_percent <= 100:
         raise ValueError("min_percent must be from 50 to 100")
     texts = identified_texts(docs)
-    counts = _count_tokens(texts, 1 << rarity_bits)
-    rarity = Shared(docs.sparkSession, line_sets.rarity_classes(counts))
+    classes, words = _rank_tokens(texts, 1 << rarity_bits)
+    rarity = Shared(docs.sparkSession, classes)
     lines = store(_match_equal_sets(texts, rarity, min_percent))
 
-    buckets = max(LEAST_BUCKETS, math.ceil(counts.sum() / WORDS_PER_BUCKET))
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(words / WORDS_PER_BUCKET))
     findings = store(_search(lines.dropna(subset="prefix"), rarity, buckets, min_percent, list_limit, enough))
     meetings = findings.dropna(subset="needed").select(*_LINE, *_MATCH, "needed")
     unfinished = findings.dropna(subset="token").select(*line_sets.POSTING)
@@ -67,10 +67,8 @@ def remove_similar_lines(
     involved = candidates.select(_LINE).union(candidates.select(_MATCH)).union(unfinished.select(_LINE))
     contents = store(_fetch_lines(texts, involved))
 
-    guess = F.min(F.struct(-F.col("meetings"), *_MATCH)).alias("guess")
-    likeliest = candidates.groupBy(_LINE).agg(guess).select(*_LINE, *(f"guess.{name}" for name in _MATCH))
-    verdicts = store(_verify(likeliest, contents, min_percent))
-    settled = verdicts.groupBy(_LINE).agg(F.bool_and("similar").alias("settled")).where("settled")
+    verdicts = store(_verify(_likeliest(candidates), contents, min_percent))
+    settled = store(_settled(verdicts))
     further = _finish_search(unfinished.join(settled, _LINE, "anti"), unfinished, min_percent)
     others = store(_candidates(meetings.join(settled, _LINE, "anti").unionByName(further)))
     similar = verdicts.unionByName(_verify(others, contents, min_percent)).where("similar")
@@ -79,28 +77,34 @@ def remove_similar_lines(
     return _remove(docs, removals)
 
 
-def _count_tokens(texts: DataFrame, cells: int) -> np.ndarray:
-    """How often the corpus has the tokens that hash to each cell. Any one order of tokens keeps the join exact."""
+def _rank_tokens(texts: DataFrame, cells: int) -> tuple[np.ndarray, int]:
+    """The rarity class of the tokens that hash to each cell, and the corpus's number of words.
 
-    def packed(counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts)
-        return pack(used * _COUNT_BUCKETS // cells, _COUNT, cell=used, count=counts[used])
+    Any one order of tokens keeps the join exact, so tokens that share a cell only make it slower.
+    """
+    ranges = math.ceil(cells / _CELLS_PER_RANGE)
+    width = cells // ranges
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(cells, np.int64)
         for batch in batches:
             np.add.at(counts, line_sets.cells_of(Words(texts_of(batch), SPACED, lower=True).hashes() >> 8, cells), 1)
-        yield packed(counts)
+        used = np.flatnonzero(counts)
+        yield pack(used // width, _COUNT, cell=used % width, count=counts[used])
 
-    def total(batches: Batches) -> np.ndarray:
-        counts = np.zeros(cells, np.int64)
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        counts = np.zeros(width, np.int64)
         for records in (unpack(batch, _COUNT) for batch in batches):
             np.add.at(counts, records["cell"], records["count"])
-        return counts
+        classes = line_sets.rarity_classes(counts).tobytes()
+        yield pa.record_batch({"number": [key[0].as_py()], "words": [counts.sum()], "classes": [classes]})
 
-    partial = map_batches(texts.select("text"), count, packed_schema(_COUNT)).repartition("bucket")
-    summed = map_batches(partial, lambda batches: iter([packed(total(batches))]), packed_schema(_COUNT))
-    return total(summed.toArrow().to_batches())
+    counted = map_batches(texts.select("text"), count, packed_schema(_COUNT))
+    totals = counted.groupBy("bucket").applyInArrow(add_up, "number long, words long, classes binary").collect()
+    rarity = np.zeros((ranges, width), np.uint8)
+    for total in totals:
+        rarity[total.number] = np.frombuffer(total.classes, np.uint8)
+    return rarity.ravel(), sum(total.words for total in totals)
 
 
 def _match_equal_sets(texts: DataFrame, rarity: Shared, min_percent: int) -> DataFrame:
@@ -125,7 +129,9 @@ def _match_equal_sets(texts: DataFrame, rarity: Shared, min_percent: int) -> Dat
     return ranked.withColumns(matches).select(*_REMOVAL, *description)
 
 
-def _search(lines: DataFrame, rarity: Shared, buckets: int, min_percent: int, list_limit: int, enough: int) -> DataFrame:
+def _search(
+    lines: DataFrame, rarity: Shared, buckets: int, min_percent: int, list_limit: int, enough: int
+) -> DataFrame:
     def post(batches: Batches) -> Batches:
         for batch in batches:
             postings = line_sets.postings_of(batch)
@@ -134,13 +140,12 @@ def _search(lines: DataFrame, rarity: Shared, buckets: int, min_percent: int, li
             yield pack((postings["token"].view(np.uint32) + part) % buckets, line_sets.POSTING, **postings)
 
     def search(bucket: pa.Table) -> pa.Table:
-        postings = unpack(bucket, line_sets.POSTING)
-        is_split = line_sets.list_parts(postings["token"], rarity.value, list_limit) > 1
-        return line_sets.search_lists(postings, is_split, min_percent, enough)
+        lists = line_sets.PostingLists(unpack(bucket, line_sets.POSTING), min_percent)
+        return lists.search(line_sets.list_parts(lists.postings["token"], rarity.value, list_limit) > 1, enough)
 
     described = lines.select(*_LINE, "size", *line_sets.BITMAPS, "prefix")
     packed = map_batches(described, post, packed_schema(line_sets.POSTING))
-    return packed.groupBy("bucket").applyInArrow(search, line_sets.FINDING_SCHEMA)
+    return map_buckets(packed, buckets, search, line_sets.FINDING_SCHEMA)
 
 
 def _finish_search(probes: DataFrame, unfinished: DataFrame, min_percent: int) -> DataFrame:
@@ -165,6 +170,19 @@ def _candidates(meetings: DataFrame) -> DataFrame:
     return counted.where(F.col("meetings") >= F.col("needed")).drop("needed")
 
 
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """Each line's earliest candidate, and the one that it met most often."""
+    match = F.struct(*_MATCH)
+    both = F.array_distinct(F.array(F.min(match), F.min_by(match, F.struct(-F.col("meetings"), match))))
+    return candidates.groupBy(_LINE).agg(both.alias("matches")).select(*_LINE, F.inline("matches"))
+
+
+def _settled(verdicts: DataFrame) -> DataFrame:
+    """The places at which a match is confirmed, for every text if rows share the id."""
+    unmatched = F.array_except(F.collect_set("text_hash"), F.collect_set(F.when(F.col("similar"), F.col("text_hash"))))
+    return verdicts.groupBy(_LINE).agg(F.size(unmatched).alias("unmatched")).where(F.col("unmatched") == 0)
+
+
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     split = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
@@ -183,7 +201,8 @@ def _verify(pairs: DataFrame, contents: DataFrame, min_percent: int) -> DataFram
 
     matches = contents.select(*_LINE, "line").toDF(*_MATCH, "match")
     filled = pairs.join(matches, _MATCH).join(contents, _LINE)
-    return filled.select(*_REMOVAL, similar(F.col("line").cast("binary"), F.col("match").cast("binary")).alias("similar"))
+    verdict = similar(F.col("line").cast("binary"), F.col("match").cast("binary"))
+    return filled.select(*_REMOVAL, verdict.alias("similar"))
 
 
 def _remove(docs: DataFrame, removals: DataFrame) -> DataFrame:
