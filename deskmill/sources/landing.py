@@ -15,6 +15,7 @@ from deskmill.sources.schemas import FEEDS, OPTIONAL_FEEDS, SHEET_LAYOUTS
 from deskmill.sources.workbooks import read_sheet_rows
 from deskmill.tables import filesystem
 from deskmill.tables.constants import no_rows
+from deskmill.tables.scratch import materialize
 
 TEXT_READERS = {"csv": read_delimited, "txt": read_flat_file}
 FORMATS = ("parquet", *TEXT_READERS, "json", "xlsx")
@@ -68,7 +69,7 @@ class Landing:
             rows, skipped = self._open(feed)
             if "unreadable" not in rows.columns:
                 rows = rows.withColumn("unreadable", F.lit(None).cast("string"))
-            self._scans[feed] = FileScan(rows.drop("file_path"), skipped)
+            self._scans[feed] = FileScan(rows, skipped)
         return self._scans[feed]
 
     def _open(self, feed: str) -> FileScan:
@@ -83,7 +84,9 @@ class Landing:
             return read_sheet_rows(self.spark, path)
         if kind not in TEXT_READERS:
             raise FileNotFoundError(f"feed {feed!r} has not landed in {self.folder}")
-        return TEXT_READERS[kind](self.spark, path, schema)
+        # Parsed once, the text need not be split again by every step, nor its conversions copied into every filter.
+        rows, skipped = TEXT_READERS[kind](self.spark, path, schema)
+        return FileScan(materialize(rows.drop("file_path")), skipped)
 
     def _open_parquet(self, feed: str, path: str, schema: StructType) -> FileScan:
         """Skip the files that lack a column, which Spark would read as nulls. A folder's name may supply one."""

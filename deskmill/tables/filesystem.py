@@ -1,12 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_FOOTERS = 32
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -47,16 +50,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def parquet_layouts(spark: SparkSession, files: Iterable[str]) -> list[tuple[set[str], list[str]]]:
+def parquet_layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple[set[str], list[str]]]:
     """Group the addresses of Parquet files by the schema in their footers: its column names, and its files."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
-    settings, path_of, layouts = spark._jsc.hadoopConfiguration(), _hadoop(spark, "Path"), {}
-    for file in files:
-        schema = reader.readFooter(settings, path_of(unquote(file)), schema_only).getFileMetaData().getSchema()
-        if (text := schema.toString()) not in layouts:
-            layouts[text] = {schema.getFieldName(at) for at in range(schema.getFieldCount())}, []
-        layouts[text][1].append(file)
+    settings, path_of = spark._jsc.hadoopConfiguration(), _hadoop(spark, "Path")
+
+    def schema_of(file: str):
+        return reader.readFooter(settings, path_of(unquote(file)), schema_only).getFileMetaData().getSchema()
+
+    layouts = {}
+    with ThreadPoolExecutor(CONCURRENT_FOOTERS) as pool:
+        for file, schema in zip(files, pool.map(schema_of, files), strict=True):
+            if (text := schema.toString()) not in layouts:
+                layouts[text] = {schema.getFieldName(at) for at in range(schema.getFieldCount())}, []
+            layouts[text][1].append(file)
     return list(layouts.values())
 
 
