@@ -20,6 +20,7 @@ from deskmill.llm.frames import (
     attach,
     identified_texts,
     map_batches,
+    map_buckets,
     store,
     text_bytes,
     texts_of,
@@ -34,6 +35,7 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 LEAST_BUCKETS = 128
 
 _FINGERPRINT = {"fingerprint": np.uint64, "doc_id": np.int64, "start": np.int32}
+_TRACED = "doc_id long, source_id long, block int, start_min int, start_max int"
 _PASSAGE = ["source_id", "block"]
 
 
@@ -55,12 +57,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20, broadcast_passag
     needs = store(_needed_passages(texts, min_words))
     passages = store(_cut_passages(texts, needs, min_words))
 
-    popular = passages.orderBy(F.desc("readers")).limit(broadcast_passages + 1).collect()
-    cutoff = popular[-1].readers if len(popular) > broadcast_passages else 0
-    automaton = _automaton({(row.source_id, row.start, row.words) for row in popular if row.readers > cutoff})
-    shared = Shared(docs.sparkSession, automaton)
+    is_shared = F.col("readers") > _readers_beyond(passages, broadcast_passages)
+    popular = passages.where(is_shared).select("source_id", "start", "words").collect()
+    shared = Shared(docs.sparkSession, _automaton(set(popular)))
 
-    is_shared = F.col("readers") > cutoff
     reading = F.struct(
         F.bool_or(is_shared).alias("shared"),
         F.collect_list(F.when(~is_shared, F.struct("source_id", "start", "words"))).alias("own"),
@@ -70,6 +70,15 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20, broadcast_passag
     return _stream(attach(docs, readers.agg(reading.alias("removed_spans"))), shared, min_words)
 
 
+def _readers_beyond(passages: DataFrame, count: int) -> int:
+    """The least number of readers that no more than ``count`` passages exceed."""
+    for readers, tied in passages.groupBy("readers").count().orderBy(F.desc("readers")).take(count + 1):
+        count -= tied
+        if count < 0:
+            return readers
+    return 0
+
+
 def _automaton(passages: set[tuple[int, int, str]]) -> SuffixAutomaton:
     return SuffixAutomaton((place(source, start), words.encode().split()) for source, start, words in passages)
 
@@ -83,13 +92,9 @@ def _needed_passages(texts: DataFrame, min_words: int) -> DataFrame:
             records = _spread_hot(_fingerprints(batch, min_words))
             yield pack(records["fingerprint"] % buckets, _FINGERPRINT, **records)
 
-    return (
-        map_batches(texts, fingerprint, packed_schema(_FINGERPRINT))
-        .groupBy("bucket")
-        .applyInArrow(_trace_to_first, "doc_id long, source_id long, block int, start_min int, start_max int")
-        .groupBy("doc_id", *_PASSAGE)
-        .agg(F.min("start_min").alias("start"), F.max("start_max").alias("last"))
-    )
+    packed = map_batches(texts, fingerprint, packed_schema(_FINGERPRINT))
+    traced = map_buckets(packed, buckets, _trace_to_first, _TRACED)
+    return traced.groupBy("doc_id", *_PASSAGE).agg(F.min("start_min").alias("start"), F.max("start_max").alias("last"))
 
 
 def _fingerprints(batch: pa.RecordBatch, min_words: int) -> dict[str, np.ndarray]:
