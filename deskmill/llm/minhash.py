@@ -7,7 +7,8 @@ bucket, and any two sets of a bucket must end up connected or compared. That tak
    a group of near copies in linear time, however large it is.
 2. In a bucket that is not settled, the sets outside the pivot's group meet all the others.
 
-Either way sets meet in *tiles* of bounded size, which report only links that join what was apart.
+Either way sets meet in *tiles* of bounded size, which report only links that join what was apart. Sizes are summed
+*weights*, and a long document weighs as much as the short ones that would fill its memory.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from deskmill.llm.frames import (
 from deskmill.llm.signatures import Member, MinHash
 from deskmill.operators.joins import lookup
 
+SHINGLES_PER_WEIGHT = 2048
+
 _LINKS_PER_BATCH = 10_000
 
 
@@ -41,14 +44,16 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), tile_set
 
     Words lie between ASCII white space, with A-Z lower-cased. Two documents are linked if the Jaccard similarity of
     their shingle sets reaches the scheme's threshold, and every link is confirmed on the full sets. A tile holds about
-    twice ``tile_sets`` sets at most; the result does not depend on that number.
+    twice ``tile_sets`` sets at most, and fewer in proportion if they have over ``SHINGLES_PER_WEIGHT`` shingles; the
+    result depends on neither number.
 
     A text without words has an empty set and is linked with nothing. A row without an id is linked with nothing either,
     has no component and is kept. Rows that share an id are one node with the links of all their texts.
     """
     signed = store(_sign(docs, scheme))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    first = F.min(F.struct("doc_id", "text_hash", "signature")).alias("first")
+    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT).alias("weight")
+    first = F.min(F.struct("doc_id", "text_hash", "signature", weight)).alias("first")
     grouped = linkable.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
     sets = store(grouped.withColumn("set_id", F.xxhash64("digest")))
     copied = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("right_id"))
@@ -98,12 +103,12 @@ def _near_links(docs: DataFrame, sets: DataFrame, scheme: MinHash, tile_sets: in
 
 
 def _shared_buckets(sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """``bucket``, ``set_id`` and the bucket's ``size``, for buckets of two sets or more."""
+    """``bucket``, ``set_id``, the set's ``weight`` and the bucket's ``size``, for buckets of two sets or more."""
     width = 4 * scheme.band_minima
     bands = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(scheme.bands))
-    banded = sets.select("set_id", F.explode(F.array(*bands)).alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
-    return lookup(banded, sizes.where(F.col("size") > 1), ["bucket"], "inner")
+    banded = sets.select("set_id", "weight", F.explode(F.array(*bands)).alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("sets"), F.sum("weight").alias("size"))
+    return lookup(banded, sizes.where(F.col("sets") > 1).drop("sets"), ["bucket"], "inner")
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -139,20 +144,21 @@ def _labelled(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
         members.where(F.col("set_id") != F.col("pivot"))
         .join(labels.toDF("pivot", "pivot_label"), "pivot", "left")
         .join(labels, "set_id", "left")
-        .select("bucket", "set_id", label.alias("label"), outsider.alias("outsider"))
+        .select("bucket", "set_id", "weight", label.alias("label"), outsider.alias("outsider"))
     )
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
     """The members of buckets that hold several labels. Of buckets with the same members only one is kept."""
     buckets = labelled.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.count_if("outsider").alias("outsiders"),
+        F.sum("weight").alias("size"),
+        F.sum(F.when(F.col("outsider"), F.col("weight")).otherwise(0)).alias("outsiders"),
         F.bit_xor("set_id").alias("membership"),
         (F.min("label") != F.max("label")).alias("mixed"),
     )
     distinct = buckets.where("mixed").groupBy("membership", "size", "outsiders").agg(F.min("bucket").alias("bucket"))
-    return labelled.select("bucket", "set_id", "label", "outsider").join(distinct.drop("membership"), "bucket")
+    members = labelled.select("bucket", "set_id", "weight", "label", "outsider")
+    return members.join(distinct.drop("membership"), "bucket")
 
 
 def _loners(contents: DataFrame, scheme: MinHash) -> DataFrame:

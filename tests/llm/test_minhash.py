@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from deskmill.llm import minhash
 from deskmill.llm.components import connected_components
 from deskmill.llm.minhash import near_duplicate_groups
 from deskmill.llm.signatures import MinHash
@@ -42,6 +43,22 @@ def test_groups_equal_brute_force_whatever_the_size_of_a_tile(tile_sets):
     assert in_order(near_duplicate_groups(documents(rows), tile_sets=tile_sets).drop("text_hash")) == in_order(expected)
 
 
+def test_a_tile_holds_fewer_sets_the_longer_they_are(monkeypatch):
+    compare, seated = minhash._compare, []
+
+    def count_and_compare(seats, *arguments):
+        tiles = seats.select("tile", "set_id").distinct().groupBy("tile").count()
+        seated.extend(count for _, count in tiles.collect())
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(minhash, "_compare", count_and_compare)
+    long = " ".join(prose(random.Random(14), 10 * minhash.SHINGLES_PER_WEIGHT))
+    docs = documents((number, f"{long} {number}") for number in range(60))
+    groups = near_duplicate_groups(docs, MinHash(bands=1, band_minima=1), tile_sets=100)
+    assert in_order(groups.select("component_id")) == [(0,)] * 60
+    assert max(seated) <= 25
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     rng, scheme = np.random.default_rng(8), MinHash()
     unions = rng.integers(0, 2**64, (300, 400), np.uint64)
