@@ -3,10 +3,11 @@
 The corpus is its own reference, and streaming every document past every shard of it would take quadratic time. So
 fingerprints first work out which *reference passages* each document needs to meet. The most widely needed passages
 form a shard of bounded size, whose automaton is broadcast. The others grow with the corpus, so they travel with the
-documents that need them, and each batch builds the automaton of its own shard. Only the automata decide what goes.
+documents that need them, where they form further shards of bounded size. Only the automata decide what goes.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,20 @@ _FINGERPRINT = {"fingerprint": np.uint64, "doc_id": np.int64, "start": np.int32}
 _TRACED = "doc_id long, source_id long, block int, start_min int, start_max int"
 _PASSAGE = ["source_id", "block"]
 
+# A reference passage: the id of its source, its start there, and its words.
+Passage = tuple[int, int, str]
 
-def remove_repeated_spans(docs: DataFrame, min_words: int = 20, broadcast_passages: int = 256) -> DataFrame:
+
+def remove_repeated_spans(
+    docs: DataFrame, min_words: int = 20, broadcast_passages: int = 256, shard_chars: int = 1 << 20
+) -> DataFrame:
     """Add ``n_words``, ``removed_spans`` (words from 0, stop excluded), ``n_removed`` and ``kept_text``.
 
     Words lie between ASCII white space and compare exactly. A word goes if it is inside ``min_words`` consecutive
     words that also start earlier in the input: at a smaller ``doc_id``, or the same id and a smaller position. What
     is kept keeps its spacing. At most ``broadcast_passages`` passages, each shorter than ``BLOCK_WORDS + min_words``,
-    are collected and broadcast; the result does not depend on that number. A collision of 64-bit fingerprints could
+    are collected and broadcast. A task holds the automaton of about ``shard_chars`` characters of the others at a time,
+    however long a repeated document is. The result depends on neither number. A collision of 64-bit fingerprints could
     hide a repeat, but never remove a word wrongly.
 
     A null text has no words and stays null. A row without an id has no place in the order, so it stays whole and is
@@ -67,7 +74,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20, broadcast_passag
     )
     readers = needs.select("doc_id", *_PASSAGE).join(passages, _PASSAGE).groupBy("doc_id")
     # The passages ride in a column that the result replaces, so they cannot displace one of the caller's.
-    return _stream(attach(docs, readers.agg(reading.alias("removed_spans"))), shared, min_words)
+    return _stream(attach(docs, readers.agg(reading.alias("removed_spans"))), shared, min_words, shard_chars)
 
 
 def _readers_beyond(passages: DataFrame, count: int) -> int:
@@ -79,7 +86,7 @@ def _readers_beyond(passages: DataFrame, count: int) -> int:
     return 0
 
 
-def _automaton(passages: set[tuple[int, int, str]]) -> SuffixAutomaton:
+def _automaton(passages: set[Passage]) -> SuffixAutomaton:
     return SuffixAutomaton((place(source, start), words.encode().split()) for source, start, words in passages)
 
 
@@ -157,18 +164,36 @@ def _cut_passages(texts: DataFrame, needs: DataFrame, min_words: int) -> DataFra
     return split.select("source_id", F.inline(F.transform("ranges", cut)))
 
 
-def _stream(docs: DataFrame, shared: Shared, min_words: int) -> DataFrame:
+def reference_shards(needs: Iterable[tuple[int, Passage]], shard_chars: int) -> Iterator[tuple[set[Passage], set[int]]]:
+    """Cut the passages that rows need into shards, each with its rows. A shard closes once it has ``shard_chars``."""
+    passages, rows, chars = set(), set(), 0
+    for row, passage in needs:
+        rows.add(row)
+        if passage not in passages:
+            passages.add(passage)
+            chars += len(passage[-1])
+        if chars >= shard_chars:
+            yield passages, rows
+            passages, rows, chars = set(), set(), 0
+    if passages:
+        yield passages, rows
+
+
+def _stream(docs: DataFrame, shared: Shared, min_words: int, shard_chars: int) -> DataFrame:
     def remove(batch: pa.RecordBatch) -> list:
-        texts, readings = texts_of(batch), batch["removed_spans"].to_pylist()
-        automata = {
-            "shared": shared.value,
-            "own": _automaton({tuple(passage.values()) for each in readings if each for passage in each["own"]}),
-        }
-        spans = []
-        for doc_id, text, reading in zip(batch["doc_id"].to_pylist(), texts, readings, strict=True):
-            needed = [automaton for name, automaton in automata.items() if reading and reading[name]]
-            found = (automaton.repeated_spans(place(doc_id, 0), text.split(), min_words) for automaton in needed)
-            spans.append(merge_spans(span for each in found for span in each))
+        ids, texts = batch["doc_id"].to_pylist(), texts_of(batch)
+        readings = {row: reading for row, reading in enumerate(batch["removed_spans"].to_pylist()) if reading}
+        spans = [[] for _ in texts]
+
+        def stream_through(automaton: SuffixAutomaton, rows: Iterable[int]) -> None:
+            for row in rows:
+                repeated = automaton.repeated_spans(place(ids[row], 0), texts[row].split(), min_words)
+                spans[row] = merge_spans([*spans[row], *repeated])
+
+        stream_through(shared.value, (row for row, reading in readings.items() if reading["shared"]))
+        needs = ((row, tuple(passage.values())) for row, reading in readings.items() for passage in reading["own"])
+        for passages, rows in reference_shards(needs, shard_chars):
+            stream_through(_automaton(passages), rows)
         words, present = Words(texts, SPACED, lower=False), batch["text"].is_valid().to_pylist()
         return [
             words.counts,

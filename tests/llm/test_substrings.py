@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deskmill.llm.substrings import remove_repeated_spans
+from deskmill.llm.substrings import reference_shards, remove_repeated_spans
 from deskmill.llm.suffix_automaton import SuffixAutomaton, place
 from tests.llm.corpora import documents, edited, in_order, numbered, prose, spans_of, words
 
@@ -33,8 +33,16 @@ def test_the_automaton_finds_what_brute_force_finds(texts, width):
     assert found == list(map(spans_of, repeated_by_brute_force(texts, width)))
 
 
-@pytest.mark.parametrize(("width", "broadcast_passages"), [(20, 0), (20, 5), (4, 10_000)])
-def test_the_same_words_go_however_many_passages_are_broadcast(width, broadcast_passages):
+def test_the_passages_of_a_long_document_are_cut_into_several_shards():
+    one, two, three = ((1, start, "x" * 10) for start in range(3))
+    needs = [(0, one), (1, one), (1, two), (1, three)]
+    assert list(reference_shards(needs, 20)) == [({one, two}, {0, 1}), ({three}, {1})]
+
+
+@pytest.mark.parametrize(
+    ("width", "broadcast_passages", "shard_chars"), [(20, 0, 10**6), (20, 5, 10**6), (4, 10_000, 10**6), (20, 0, 3000)]
+)
+def test_the_same_words_go_however_the_passages_are_sharded(width, broadcast_passages, shard_chars):
     rng = random.Random(2)
     originals = [prose(rng, rng.randrange(1, 900)) for _ in range(25)] + [prose(rng, 30_000), ["la"] * 500]
     boilerplate = prose(rng, 21)
@@ -46,7 +54,7 @@ def test_the_same_words_go_however_many_passages_are_broadcast(width, broadcast_
         (doc_id, len(own), spans_of(gone), len(gone), [word for at, word in enumerate(own) if at not in gone])
         for (doc_id, own), gone in zip(texts, repeated_by_brute_force(texts, width), strict=True)
     ]
-    result = remove_repeated_spans(documents(rows), width, broadcast_passages).drop("text").collect()
+    result = remove_repeated_spans(documents(rows), width, broadcast_passages, shard_chars).drop("text").collect()
     assert in_order((*row[:-1], words(row.kept_text, lower=False)) for row in result) == in_order(expected)
 
 
