@@ -37,19 +37,21 @@ class VectorIndex:
     sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, partitions: int = 64, sample_size: int = 8192) -> VectorIndex:
-    """Index all vectors, learning up to ``partitions`` partitions from at most ``sample_size`` of them."""
+def build_index(vectors: DataFrame, partitions: int | None = None, sample_size: int = 8192) -> VectorIndex:
+    """Index all vectors, learning up to ``partitions`` partitions from at most ``sample_size`` of them.
+
+    By default their number is the square root of the number of vectors. Each needs 32 vectors of the sample.
+    """
     usable = store(_usable(vectors))
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
+    dimensions, count = usable.agg(F.mode(F.size("embedding"), deterministic=True), F.count("*")).first()
     if dimensions is None:
         return VectorIndex(usable, None, np.zeros(0, np.int64))
     usable = usable.where(F.size("embedding") == dimensions)
     sample = _matrix(_sample(usable, sample_size))
-    partitions = min(partitions, math.ceil(len(sample) / _SAMPLES_PER_PARTITION))
+    partitions = min(partitions or math.isqrt(count), math.ceil(len(sample) / _SAMPLES_PER_PARTITION))
     router = fit_router(sample, partitions)
     rows = store(with_batch_columns(usable, lambda batch: [router.likeliest(_matrix(batch))], "partition long"))
-    sizes = dict(rows.groupBy("partition").count().collect())
-    return VectorIndex(rows, router, np.array([sizes.get(partition, 0) for partition in range(partitions)]))
+    return VectorIndex(rows, router, _rows_per_partition(rows, partitions))
 
 
 def search(
@@ -92,6 +94,11 @@ def _sample(vectors: DataFrame, size: int) -> pa.Table:
     return vectors.where(share).orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
 
 
+def _rows_per_partition(rows: DataFrame, partitions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("partition").count().collect())
+    return np.array([counts.get(partition, 0) for partition in range(partitions)])
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     lists = pa.table(rows)["embedding"].combine_chunks()
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
@@ -111,7 +118,10 @@ def _recall_by_probes(index: VectorIndex, trials: pa.Table, k: int) -> np.ndarra
 
 
 def _rerank(index: VectorIndex, queries: DataFrame, probes: int, k: int, block_rows: int) -> DataFrame:
-    """Every query's nearest in each block of each partition that it visits."""
+    """Every query's nearest in each block of each partition that it visits.
+
+    A partition is shuffled once for each block of its own visitors, and not at all if it has none.
+    """
     router, sizes = index.router, index.sizes
 
     def route(batch: pa.RecordBatch) -> list[list[np.ndarray]]:
@@ -128,15 +138,30 @@ def _rerank(index: VectorIndex, queries: DataFrame, probes: int, k: int, block_r
     def every(blocks: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), blocks - 1))
 
-    stored_blocks = F.lit([max(1, math.ceil(size / block_rows)) for size in sizes])[F.col("partition")]
-    asking_blocks = F.lit(math.ceil(queries.count() / block_rows))
-    routed = with_batch_columns(queries, route, "partition array<long>").withColumn("partition", F.explode("partition"))
+    def blocks_for(counts: np.ndarray) -> Column:
+        return F.lit([max(1, math.ceil(count / block_rows)) for count in counts])[F.col("partition")]
+
+    routes = store(with_batch_columns(queries, route, "partition array<long>"))
+    routed = routes.withColumn("partition", F.explode("partition"))
+    visitors = _rows_per_partition(routed, len(sizes))
+    visited = store(_contenders(index.rows.where(F.col("partition").isin(np.flatnonzero(visitors).tolist())), k))
+    asking_blocks, stored_blocks = blocks_for(visitors), blocks_for(_rows_per_partition(visited, len(sizes)))
     asking = routed.withColumn("asking_block", own(asking_blocks)).withColumn("stored_block", every(stored_blocks))
-    stored = index.rows.withColumn("stored_block", own(stored_blocks)).withColumn("asking_block", every(asking_blocks))
+    stored = visited.withColumn("stored_block", own(stored_blocks)).withColumn("asking_block", every(asking_blocks))
     block = ["partition", "asking_block", "stored_block"]
     return asking.groupBy(block).cogroup(stored.groupBy(block)).applyInArrow(compare, _FOUND)
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among some query's ``k`` nearest.
+
+    Equal vectors always tie, so only their ``k + 1`` smallest ids can, of which one may be the query's own. Spark
+    applies the limit before it shuffles, so a large group of copies never meets in one task.
+    """
+    copy = F.row_number().over(Window.partitionBy("partition", "embedding").orderBy("vec_id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _found(*columns) -> pa.RecordBatch:
     types = {"query_id": pa.int64(), "vec_id": pa.int64(), "partition": pa.int64(), "score": pa.float64()}
     return pa.record_batch(list(columns), schema=pa.schema(types))

@@ -43,6 +43,13 @@ def test_recall_against_brute_force_with_exact_scores(spark, shape):
     assert rows == rows.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
 
 
+def test_every_one_of_many_copies_finds_the_smallest_other_ids(spark):
+    stored = vectors(spark, [(number, [1.0, 2.0]) for number in range(200)] + [(200, [-1.0, 0.0])])
+    found = search(build_index(stored), stored, k=3, block_rows=16).select("query_id", "rank", "vec_id")
+    others = {query: [other for other in range(4) if other != query][:3] for query in range(201)}
+    assert in_order(found) == in_order((query, *ranked) for query in others for ranked in enumerate(others[query], 1))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
