@@ -13,14 +13,17 @@ PAGE_ID_FIELD = "Page-ID"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def read_warc(spark: SparkSession, path: str, where: Column | None = None, payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | None = None, payloads: bool = True, **options: int
+) -> DataFrame:
     """The records of an archive or a folder of archives. A damaged file stops the read with its name.
 
     The predicates on header columns in ``where`` are pushed down, and keep other records' payloads from being read.
+    ``options`` are those of ``WarcSource`` that say how files are shared among tasks.
     """
     _register(spark)
     reader = spark.read.format("warc").options(payloads=payloads, min_partitions=spark.sparkContext.defaultParallelism)
-    records = reader.load(filesystem.qualified(spark, path))
+    records = reader.options(**options).load(filesystem.qualified(spark, path))
     # Spark 4.1 applies the predicates last pushed into a Python source to every use of the frame, which loses rows.
     # Nothing is pushed past a non-deterministic filter, so later predicates stay with their own query.
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)

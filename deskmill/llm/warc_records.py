@@ -6,6 +6,7 @@ inflate just the header and seek past the rest.
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -21,6 +22,7 @@ _MEMBER_START = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff" + b"\x0c\x00sl
 _MEMBER_HEAD_BYTES = len(_MEMBER_START) + 8
 _HEADER_CHUNK_BYTES = 512
 _LONGEST_LINE = 1 << 20
+_BUFFER_BYTES = 1 << 16
 
 
 class WarcError(ValueError):
@@ -59,6 +61,19 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         yield _member_record(file, head, offset)
 
 
+def records_between(file: BinaryIO, start: int, stop: int) -> BinaryIO:
+    """The records that begin in a range of a file's bytes, as a file of their own.
+
+    Neighbouring ranges look for the record after their cut in the same way, so every byte belongs to exactly one. If
+    what they find lies in an archive inside a payload, the earlier range ends with a cut-off record and cannot be read.
+    A file that is one gzip member falls to its first range.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _next_record(file, start, stop) if start else 0
+    end = _next_record(file, stop, size) if first < stop else first
+    return io.BufferedReader(_Section(file, first, end), _BUFFER_BYTES)
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """An HTTP message's status line and headers, and its body as it was sent."""
     stream = io.BytesIO(block)
@@ -67,6 +82,65 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[: stream.tell()].rstrip(b"\r\n"), block[stream.tell() :]
 
 
+class _Section(io.RawIOBase):
+    """A range of a file's bytes, with positions counted from its start."""
+
+    def __init__(self, file: BinaryIO, start: int, stop: int):
+        self._file, self._start, self._size, self._position = file, start, stop - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        self._file.seek(self._start + self._position)
+        data = self._file.read(min(len(buffer), self._size - self._position))
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _next_record(file: BinaryIO, start: int, limit: int) -> int:
+    """The first offset from ``start`` on at which a record seems to begin, or else ``limit``."""
+    file.seek(0)
+    compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    mark, opens_record = (_GZIP_MAGIC, _opens_member) if compressed else (b"WARC/", _opens_plain_record)
+    for offset in range(start, limit, _BUFFER_BYTES):
+        file.seek(offset)
+        for match in re.finditer(mark, file.read(min(_BUFFER_BYTES, limit - offset) + len(mark) - 1)):
+            if opens_record(file, offset + match.start()):
+                return offset + match.start()
+    return limit
+
+
+def _opens_member(file: BinaryIO, offset: int) -> bool:
+    file.seek(offset)
+    try:
+        return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(file.read(_BUFFER_BYTES), 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _opens_plain_record(file: BinaryIO, offset: int) -> bool:
+    stream = io.BufferedReader(_Section(file, max(offset - len(_END), 0), file.seek(0, io.SEEK_END)))
+    if stream.read(len(_END)) != _END:
+        return False
+    try:
+        header = _read_header(stream, stream.readline(_LONGEST_LINE))
+    except WarcError:
+        return False
+    stream.seek(int(header["content-length"]), io.SEEK_CUR)
+    return stream.read(len(_END)) == _END
+
+
 def _member_record(file: BinaryIO, head: bytes, end: int) -> Record:
     inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
     start = inflater.decompress(head)

@@ -1,12 +1,12 @@
 """The ``warc`` data source: web archives as a table, to read with pushed-down header predicates and to append to."""
 
-import io
 import math
 import operator
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,7 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskmill.llm.frames import BATCH_BYTES, Batches
-from deskmill.llm.warc_records import Header, WarcError, gzip_member, read_records, record_bytes, split_http
+from deskmill.llm.warc_records import (
+    Header,
+    WarcError,
+    gzip_member,
+    read_records,
+    record_bytes,
+    records_between,
+    split_http,
+)
 
 # The header fields that are columns of their own; all others are in ``headers``, by lower-case name.
 FIELDS = {
@@ -57,7 +65,10 @@ _NULL_TESTS = (ds.IsNull, ds.IsNotNull, ds.EqualNullSafe)
 class WarcSource(ds.DataSource):
     """A ``.warc`` or ``.warc.gz`` file, or a folder of them, on any file system that PyArrow reaches.
 
-    Reading takes the options ``payloads`` (false reads headers only), ``partition_bytes`` and ``min_partitions``.
+    Reading takes the options ``payloads`` (false reads headers only), ``partition_bytes``, ``min_partitions`` and
+    ``split_bytes``. A file larger than that, by default 2 GiB, is shared among tasks. Should a cut fall into a payload
+    that is an archive itself, the read fails rather than invent records; raise ``split_bytes`` for such a file.
+
     Writing takes ``file_bytes`` and ``level`` (of gzip; 0 writes plain files). Load it anew for each set of
     predicates, or through ``archives.read_warc``, whose frames are safe to reuse.
     """
@@ -78,6 +89,19 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+class FileRange(NamedTuple):
+    """The records that begin from ``start`` up to ``stop`` in a file of ``size`` bytes."""
+
+    path: str
+    start: int
+    stop: int
+    size: int
+
+    def __str__(self) -> str:
+        whole = self.stop - self.start == self.size
+        return self.path if whole else f"{self.path}, cut at {self.start} and {self.stop} as it exceeds split_bytes"
+
+
 class WarcReader(ds.DataSourceReader):
     """Parses each record's header, and reads its block only if the pushed predicates hold."""
 
@@ -86,6 +110,7 @@ class WarcReader(ds.DataSourceReader):
         self._schema = pa.schema(SCHEMA.field(name) for name in columns)
         self._payloads = options.get("payloads", "true").lower() == "true" and {"payload", "http_headers"} & {*columns}
         self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
+        self._split_bytes = int(options.get("split_bytes", 2 << 30))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._predicates: list[ds.Filter] = []
 
@@ -95,16 +120,16 @@ class WarcReader(ds.DataSourceReader):
         return filters
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, dealt out largest first so that partitions are of about equal size."""
+        """Files, or ranges of very large ones, dealt out largest first so that partitions are of about equal size."""
         system, path = fs.FileSystem.from_uri(self._path)
         files = [system.get_file_info(path)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(path, recursive=True))
             files = [file for file in listed if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
-        paths = [file.path for file in sorted(files, key=lambda file: (-file.size, file.path))]
+        ranges = sorted(chain.from_iterable(map(self._ranges, files)), key=lambda part: (part.start - part.stop, part))
         wanted = max(self._min_partitions, math.ceil(sum(file.size for file in files) / self._partition_bytes))
-        count = max(1, min(wanted, len(paths)))
-        return [ds.InputPartition(paths[first::count]) for first in range(count)]
+        count = max(1, min(wanted, len(ranges)))
+        return [ds.InputPartition(ranges[first::count]) for first in range(count)]
 
     def read(self, partition: ds.InputPartition) -> Batches:
         rows, size = [], 0
@@ -117,16 +142,21 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _ranges(self, file: fs.FileInfo) -> Iterator[FileRange]:
+        step = self._partition_bytes if file.size > self._split_bytes else max(file.size, 1)
+        for start in range(0, file.size, step):
+            yield FileRange(file.path, start, min(start + step, file.size), file.size)
+
+    def _rows(self, part: FileRange) -> Iterator[dict]:
         system, _ = fs.FileSystem.from_uri(self._path)
         try:
-            with io.BufferedReader(system.open_input_file(path), 1 << 16) as file:
-                for header, read_block in read_records(file):
-                    row = _header_columns(header) | {"file": path}
+            with system.open_input_file(part.path) as file:
+                for header, read_block in read_records(records_between(file, part.start, part.stop)):
+                    row = _header_columns(header) | {"file": part.path}
                     if all(_holds(predicate, row) for predicate in self._predicates):
                         yield row | _block_columns(row["content_type"], read_block()) if self._payloads else row
         except (WarcError, EOFError, zlib.error) as error:
-            raise WarcError(f"{path}: {error}") from error
+            raise WarcError(f"{part}: {error}") from error
 
 
 @dataclass

@@ -1,13 +1,16 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmill.llm.archives import archive_pages, base32_sha1, read_warc, restore_pages, write_warc
-from deskmill.llm.warc_records import gzip_member, record_bytes
+from deskmill.llm.warc_records import WarcError, gzip_member, read_records, record_bytes, records_between
 from tests.llm.corpora import in_order
 
 CAPTURED = datetime(2026, 1, 2, 3, 4, 5)
@@ -20,6 +23,22 @@ FOREIGN = (
     b"Content-Type: application/http;msgtype=response\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n",
 )
 
+PACKINGS = {
+    "plain": b"".join,
+    "sized members": lambda records: b"".join(gzip_member(record, 1) for record in records),
+    "members": lambda records: b"".join(map(gzip.compress, records)),
+    "one member": lambda records: gzip.compress(b"".join(records)),
+}
+
+
+def resources(blocks):
+    return [record_bytes({"WARC-Type": "resource"}, block) for block in blocks]
+
+
+def read_in_ranges(data, step):
+    ranges = (records_between(io.BytesIO(data), at, min(at + step, len(data))) for at in range(0, len(data), step))
+    return [read_block() for records in ranges for _, read_block in read_records(records)]
+
 
 def test_pages_come_back_whole_with_each_payload_stored_once(spark, tmp_path):
     nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00é😀"
@@ -98,6 +117,39 @@ def test_an_archive_that_is_cut_off_stops_the_read(spark, tmp_path, name):
         read_warc(spark, str(tmp_path / name), payloads=False).collect()
 
 
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_every_record_is_read_once_wherever_a_file_is_cut(packing):
+    rng = random.Random(8)
+    # Made up for the test: payloads that look like the start of a record or of a gzip member.
+    decoys = [b"\r\n\r\nWARC/1.1\r\nContent-Length: 2\r\n\r\nnot so", b"\x1f\x8b\x08" + rng.randbytes(300), b"WARC/"]
+    blocks = [b"", *decoys, *(rng.randbytes(rng.randrange(200)) for _ in range(10))]
+    data = PACKINGS[packing](resources(blocks))
+    for step in (1, 2, 7, 64, 333, len(data)):
+        assert read_in_ranges(data, step) == blocks
+
+
+@pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, compresslevel=0), partial(gzip_member, level=0)])
+def test_a_cut_inside_an_archived_archive_fails_rather_than_invent_records(pack):
+    blocks = [b"before", b"".join(map(pack, resources([b"inner", b"records"]))), b"after"]
+    data, failures = b"".join(map(pack, resources(blocks))), 0
+    for step in range(20, len(data)):
+        try:
+            assert read_in_ranges(data, step) == blocks
+        except (WarcError, EOFError):
+            failures += 1
+    assert failures and read_in_ranges(data, len(data)) == blocks
+
+
+def test_a_very_large_file_is_shared_among_tasks(spark, tmp_path):
+    blocks = [b"block %d" % number for number in range(50)]
+    (tmp_path / "large.warc.gz").write_bytes(PACKINGS["members"](resources(blocks)))
+    (tmp_path / "empty.warc").touch()
+    records = read_warc(spark, str(tmp_path), split_bytes=2000, partition_bytes=1000)
+    rows = records.select("payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.payload for row in rows) == sorted(blocks)
+    assert len({row.task for row in rows}) >= 4
+
+
 def test_appends_roll_over_into_new_files(spark, tmp_path):
     header = "'resource' AS record_type", "string(id) AS record_id", "'2026' AS date"
     records = spark.range(6, numPartitions=1).selectExpr(*header)
