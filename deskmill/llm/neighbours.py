@@ -37,18 +37,19 @@ class VectorIndex:
     sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, partitions: int | None = None, sample_size: int = 8192) -> VectorIndex:
+def build_index(vectors: DataFrame, partitions: int = 64, sample_size: int = 8192) -> VectorIndex:
     """Index all vectors, learning up to ``partitions`` partitions from at most ``sample_size`` of them.
 
-    By default their number is the square root of the number of vectors. Each needs 32 vectors of the sample.
+    Each partition needs 32 vectors of the sample. More partitions mean fewer comparisons, but a query is shuffled once
+    for each that it visits.
     """
     usable = store(_usable(vectors))
-    dimensions, count = usable.agg(F.mode(F.size("embedding"), deterministic=True), F.count("*")).first()
+    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
     if dimensions is None:
         return VectorIndex(usable, None, np.zeros(0, np.int64))
     usable = usable.where(F.size("embedding") == dimensions)
     sample = _matrix(_sample(usable, sample_size))
-    partitions = min(partitions or math.isqrt(count), math.ceil(len(sample) / _SAMPLES_PER_PARTITION))
+    partitions = min(partitions, math.ceil(len(sample) / _SAMPLES_PER_PARTITION))
     router = fit_router(sample, partitions)
     rows = store(with_batch_columns(usable, lambda batch: [router.likeliest(_matrix(batch))], "partition long"))
     return VectorIndex(rows, router, _rows_per_partition(rows, partitions))
