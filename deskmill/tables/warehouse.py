@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmill.errors import SchemaMismatch
+from deskmill.running import together
 from deskmill.tables import filesystem
 from deskmill.tables.constants import no_rows
 from deskmill.tables.scratch import scratch_folder
@@ -54,11 +56,12 @@ class Journal:
     def at(self, version: int) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{version:08d}.json")) if version else {}
 
-    def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> None:
-        """Publish the successor of the document ``after``; fails if another writer already has."""
+    def add(self, document: Mapping[str, Any], after: Mapping[str, Any]) -> int:
+        """Publish the successor of the document ``after`` and give its number; fails if another writer already has."""
         version = after.get("version", 0) + 1
         text = json.dumps({**document, "version": version}, indent=1)
         filesystem.create_text(self.spark, f"{self.folder}/{version:08d}.json", text)
+        return version
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,8 @@ class Draft:
             return no_rows(self.warehouse.spark, self.schema)
         base = f"{self.warehouse.root}/data"
         reader = self.warehouse.spark.read.schema(self.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in self.folders)).select(*self.schema.names)
+        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in self.folders)).selectExpr(*quoted)
 
     def count(self) -> int:
         return self.read().count() if self.folders else 0
@@ -186,8 +190,11 @@ class Table:
         replacing: Replacing = lambda partition: True,
         marks: Mapping[str, Any] | None = None,
         rewritten: Collection[str] = (),
-    ) -> None:
-        """In one step, add a draft and retire some files and the partitions that ``replacing`` picks (or all)."""
+    ) -> int:
+        """In one step, add a draft and retire some files and the partitions that ``replacing`` picks (or all).
+
+        Returns the version that this made.
+        """
         version = self._state()
         kept = [folder for folder in version.get("folders", []) if not replacing(_partition_in(folder))]
         if kept:
@@ -200,7 +207,7 @@ class Table:
             "folders": self._without_files(kept, rewritten) + draft.folders,
             "marks": {**version.get("marks", {}), **(marks or {})},
         }
-        self._journal.add(document, after=version if self.pinned is None else self._journal.current())
+        return self._journal.add(document, after=version if self.pinned is None else self._journal.current())
 
     def _without_files(self, entries: list[str], addresses: Collection[str]) -> list[str]:
         files = set(map(_entry_of, addresses))
@@ -266,19 +273,20 @@ class Warehouse:
     def publish_together(self, release: str, changes: Mapping[Table, tuple[Draft, Replacing]]) -> None:
         """Publish a draft, and what it replaces, for each table, and then name all the new versions in one document.
 
-        Each change builds on the released version, so whatever a stopped attempt published is left behind.
+        Each change builds on the released version, so whatever a stopped attempt published is left behind. Tables
+        without a change keep their released version. Of two attempts that overlap, the later to finish fails.
         """
         journal = self.journal("releases", release)
-
-        def name_versions() -> None:
-            journal.add({"tables": {table.name: table.version() for table in changes}}, after=journal.current())
-
-        if not journal.version():
-            name_versions()
-        versions = journal.current()["tables"]
-        for table, (draft, replacing) in changes.items():
-            replace(table, pinned=versions.get(table.name)).publish(draft, replacing)
-        name_versions()
+        released = journal.current()
+        known = released.get("tables", {})
+        if joining := {table.name: table.version() for table in changes if table.name not in known}:
+            released = journal.at(journal.add({"tables": known | joining}, after=released))
+        publishes = {
+            table.name: partial(replace(table, pinned=released["tables"].get(table.name)).publish, *change)
+            for table, change in changes.items()
+        }
+        versions = together(self.spark, *publishes.values())
+        journal.add({"tables": released["tables"] | dict(zip(publishes, versions, strict=True))}, after=released)
 
     def publish_files(self, name: str, write: Callable[[str], Any]) -> str:
         """Let ``write`` fill a new folder, which then takes the place of the previous one of that name."""

@@ -67,10 +67,10 @@ def stop_at(monkeypatch) -> Callable:
     def stopping(name: str) -> Iterator[pytest.ExceptionInfo]:
         publish = Table.publish
 
-        def publish_unless_stopped(table: Table, *arguments, **options) -> None:
+        def publish_unless_stopped(table: Table, *arguments, **options) -> int:
             if table.name == name:
                 raise InterruptedError(f"stopped before publishing {name}")
-            publish(table, *arguments, **options)
+            return publish(table, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before|step .* failed") as stop:
             patch.setattr(Table, "publish", publish_unless_stopped)

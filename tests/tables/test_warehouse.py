@@ -43,6 +43,49 @@ def test_the_slower_of_two_writers_fails(warehouse):
     assert journal.current()["writer"] == "first"
 
 
+def _release(warehouse, replacing=lambda partition: True, **values):
+    tables = {warehouse.table(name): frame("id int", (value,)) for name, value in values.items()}
+    warehouse.publish_together("daily", {table: (table.stage(new), replacing) for table, new in tables.items()})
+
+
+def _released(warehouse):
+    tables = warehouse.released("daily", "ab")
+    return {name: column(table.read(), "id") for name, table in tables.items() if table.exists()}
+
+
+def test_a_table_left_out_of_a_release_does_not_show_a_stopped_attempt(warehouse, stop_at):
+    _release(warehouse, a=1, b=1)
+    with stop_at("b"):
+        _release(warehouse, a=2, b=2)
+    _release(warehouse, b=3)
+    assert _released(warehouse) == {"a": [1], "b": [3]}
+
+
+def test_a_table_new_to_a_release_does_not_show_a_stopped_attempt(warehouse, stop_at):
+    _release(warehouse, a=1)
+    with stop_at("a"):
+        _release(warehouse, b=2, a=2)
+    assert _released(warehouse) == {"a": [1]}
+
+
+def test_a_release_that_was_overtaken_fails(warehouse):
+    def overtake(partition) -> bool:
+        _release(warehouse, a=3, b=3)
+        return True
+
+    _release(warehouse, a=1, b=1)
+    with pytest.raises(FileExistsError):
+        _release(warehouse, overtake, a=2)
+    assert _released(warehouse) == {"a": [3], "b": [3]}
+
+
+def test_column_names_are_read_back_literally(spark, warehouse):
+    names = ["no. of calls", "a`b", "select"]
+    table = warehouse.table("sheet")
+    table.replace(spark.range(1).select(*(F.col("id").alias(name) for name in names)))
+    assert (table.read().columns, rows(table.read())) == (names, [(0, 0, 0)])
+
+
 def test_one_pass_fills_several_tables(warehouse):
     mixed = frame("name string, day date", ("a", on("2026-01-01")), ("a", None), ("b", on("2026-01-02")))
     for table, draft in warehouse.route_rows(mixed, F.col("name"), "abc", "day").items():
