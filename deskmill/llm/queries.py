@@ -7,9 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.columns import map_values
 from deskmill.llm import bpe
 from deskmill.llm.archives import archive_pages, base32_sha1, restore_pages
+from deskmill.llm.clustering import assign_clusters, fit_centroids
 from deskmill.llm.contamination import find_contamination
+from deskmill.llm.frames import store
+from deskmill.llm.jaccard import jaccard_join
 from deskmill.llm.languages import fit_language_model, held_out, identify_languages
 from deskmill.llm.license_templates import BASE_PHRASES
 from deskmill.llm.licenses import scan_licenses
@@ -18,7 +22,10 @@ from deskmill.llm.minhash import near_duplicate_groups
 from deskmill.llm.neighbours import build_index, search
 from deskmill.llm.substrings import remove_repeated_spans
 from deskmill.llm.token_counts import count_tokens
+from deskmill.llm.va_file import build_va_file
+from deskmill.llm.vectors import fixed_point, is_finite_vector
 from deskmill.llm.vocabularies import BYTE_RANKS, SCORED_PIECES, vocabulary_path
+from deskmill.llm.whitening import fit_whitening, identity_error, whiten
 from deskmill.llm.words import SPACED, words_in
 from deskmill.tables.scratch import scratch_folder
 
@@ -120,5 +127,60 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector of 64 dimensions: its cluster of eight after ten rounds, its distance, and the summed distances."""
+    file = build_va_file(read_table(spark, data_dir, "embeddings"), dimensions=64)
+    centroids = fit_centroids(file, clusters=8, rounds=10, seed=3)
+    assigned = store(assign_clusters(file, centroids))
+    inertias = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assigned.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        _by_key("cluster", inertias, "long").alias("cluster_inertia"),
+        F.lit(sum(inertias.values())).cast("long").alias("inertia"),
+        _by_key("cluster", dict(enumerate(digests)), "string").alias("centroid_sha256"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per finite vector, taken as integers far from the origin, and each of eight components: its whitened value.
+
+    ``deviation`` is the vector's squared distance from the mean times n squared, or null if that does not fit a long.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    points = store(finite.select("vec_id", fixed_point("embedding", 1024, 100_000).alias("embedding")))
+    fitted = fit_whitening(points, components=8)
+    whitened, length = whiten(points, fitted), F.size("embedding")
+
+    entries = points.select(length.alias("length"), F.posexplode("embedding").alias("dimension", "entry"))
+    totals = sorted(entries.groupBy("length", "dimension").agg(F.count("*"), F.sum("entry")).collect())
+    count = _by_key(length, {own: count for own, _, count, _ in totals}, "long")
+    sums = _by_key(length, {own: [row[-1] for row in totals if row.length == own] for own in fitted}, "array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    shares = _by_key(length, {own: fit.explained.tolist() for own, fit in fitted.items()}, "array<double>")
+    described = whitened.withColumns({"n": count, "deviation": deviation, "shares": shares})
+    return described.select("vec_id", "n", "deviation", "shares", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("shares", "at").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of four-word shingles, and its group under links of similarity 0.85 or more."""
+    return jaccard_join(_texts(spark, data_dir), shingle_words=4, min_percent=85).groups
+
+
+def _by_key(key: Column | str, values: dict, kind: str) -> Column:
+    return (map_values(key, values) if values else F.lit(None)).cast(kind)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from deskmill.llm.arrays import offsets_of, run_starts
-from deskmill.llm.words import SPACED, Words, hash_windows, mix
+from deskmill.llm.arrays import offsets_of
+from deskmill.llm.words import mix, shingle_sets
 
 _SHINGLES_AT_ONCE = 256
 _DEVIATIONS = 5
@@ -54,16 +54,7 @@ class MinHash:
         return mix(np.arange(1, 2 * self.size + 1, dtype=np.uint64)).reshape(2, self.size, 1)
 
     def shingle_sets(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """Each text's distinct shingles as sorted 64-bit hashes. A text too short for one is a shingle as a whole."""
-        words = Words(texts, SPACED, lower=True)
-        hashes = words.hashes()
-        windows = hash_windows(hashes, self.shingle_words)
-        for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
-            if count < self.shingle_words:
-                yield hash_windows(hashes[first : first + count], max(count, 1))
-            else:
-                shingles = np.sort(windows[first : first + count - self.shingle_words + 1])
-                yield shingles[run_starts(shingles)]
+        return shingle_sets(texts, self.shingle_words)
 
     def signature(self, shingles: np.ndarray) -> bytes:
         """The set's minimum under each of ``size`` multiply-add-shift functions, a strongly universal family."""

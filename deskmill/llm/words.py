@@ -1,7 +1,7 @@
 """What counts as a word, as Spark expressions and for whole batches of texts inside a task."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskmill.llm.arrays import offsets_of
+from deskmill.llm.arrays import offsets_of, run_starts
 
 # Runs of anything but ASCII white space.
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -113,3 +113,16 @@ class Words:
         places = np.append(self._starts[self.bounds[row] : self.bounds[row + 1]] - self._origins[row], len(text))
         pieces = list(pairwise([0, *places[np.ravel(spans)], len(text)]))
         return b"".join(text[start:stop] for start, stop in pieces[::2])
+
+
+def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes. A text too short for one is a shingle as a whole."""
+    words = Words(texts, SPACED, lower=True)
+    hashes = words.hashes()
+    windows = hash_windows(hashes, shingle_words)
+    for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
+        if count < shingle_words:
+            yield hash_windows(hashes[first : first + count], max(count, 1))
+        else:
+            shingles = np.sort(windows[first : first + count - shingle_words + 1])
+            yield shingles[run_starts(shingles)]

@@ -74,3 +74,14 @@ def in_order(rows: Iterable) -> list[tuple]:
 def spans_of(positions: set[int]) -> list[tuple[int, int]]:
     starts = sorted(at for at in positions if at - 1 not in positions)
     return list(zip(starts, sorted(at + 1 for at in positions if at + 1 not in positions), strict=True))
+
+
+def embeddings(rows: Iterable[tuple[int | None, list | None]]) -> DataFrame:
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return SparkSession.active().createDataFrame(table).repartition(3)
+
+
+def unusable_vectors(length: int) -> list[tuple[int, list | None]]:
+    flawed = ([*[0.5] * (length - 1), flaw] for flaw in (None, float("nan"), float("inf"), float("-inf")))
+    return list(enumerate([None, [], *flawed], 9001))
