@@ -16,10 +16,19 @@ from deskmill.operators.ranking import keep_one
 _BLOCKS_PER_LOG_UNIT = 32
 
 
+def counting(**conditions: ColumnLike) -> dict[str, Column]:
+    """Aggregates that count ``rows``, and the rows that meet each named condition; a write can observe them."""
+    return {"rows": F.count("*"), **{name: F.count_if(condition) for name, condition in conditions.items()}}
+
+
+def measure(df: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Named aggregates over all rows, in one pass."""
+    return df.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()
+
+
 def tally(df: DataFrame, **conditions: ColumnLike) -> dict[str, int]:
     """Count ``rows``, and the rows that meet each named condition, in one pass."""
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return df.agg(F.count("*").alias("rows"), *counts).first().asDict()
+    return measure(df, **counting(**conditions))
 
 
 def latest_values(df: DataFrame, column: ColumnLike, count: int) -> list[Any]:

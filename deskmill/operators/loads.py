@@ -1,26 +1,29 @@
 """Ways to bring new rows into a stored table.
 
-Each rewrites only the partitions or files it has to, publishes in one step and can be repeated safely.
+A reload rewrites only the partitions that it has to. A merge by key rewrites nothing: it appends its rows, readers take
+the newest of each key, and ``compact`` folds them in later. Each publishes in one step and can be repeated safely.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import within
-from deskmill.operators.aggregates import tally
+from deskmill.operators.bloom import fingerprint, keep_possible_members
 from deskmill.operators.joins import Keys, drop_members, keep_members, key_columns, lookup
 from deskmill.periods import first_day, period_of_day
-from deskmill.running import together
+from deskmill.tables.changes import LOAD, REMOVED
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Draft, Partition, Table
 
-# Up to this many keys are handed to the scan of a stored table, which then skips the files that cannot hold them.
-PUSHED_KEYS = 500
+# The hidden column that stands for an event's key, or for the values of a row that may be updated.
+FINGERPRINT = "_fingerprint"
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> Draft:
@@ -56,7 +59,7 @@ def _overlaps(period: int | None, since: date | None, before: date | None) -> bo
 
 
 def stage_range(
-    table: Table, rows: DataFrame, column: str, since: date | None, before: date | None
+    table: Table, rows: DataFrame, column: str, since: date | None, before: date | None, /, **measures: Column
 ) -> tuple[Draft, Callable[[Partition], bool]]:
     """The first half of ``replace_range``, for callers that check before they publish: a draft and what it replaces."""
     in_range = within(column, since, before)
@@ -66,18 +69,24 @@ def stage_range(
     def replaced(period: int | None) -> bool:
         return _overlaps(period, since, before) or period in cut_months
 
-    return table.stage(rows.where(in_range).unionByName(spared)), replaced
+    return table.stage(rows.where(in_range).unionByName(spared), **measures), replaced
 
 
 def replace_range(
-    table: Table, rows: DataFrame, column: str, since: date | None = None, before: date | None = None
+    table: Table,
+    rows: DataFrame,
+    /,
+    column: str,
+    since: date | None = None,
+    before: date | None = None,
+    **measures: Column,
 ) -> Draft:
     """Replace the rows whose ``column`` lies in a half-open range of days, in a table partitioned by its month.
 
     Stored rows are read only for a month that a bound cuts through. Undated rows lie in no range
     but the one without bounds.
     """
-    draft, replaced = stage_range(table, rows, column, since, before)
+    draft, replaced = stage_range(table, rows, column, since, before, **measures)
     table.publish(draft, replaced)
     return draft
 
@@ -118,47 +127,42 @@ def append_daily_snapshot(table: Table, rows: DataFrame, day: date) -> Draft:
     return replace_partitions(table, rows.withColumn(table.partition_by, F.lit(day)), {day})
 
 
+def publish_changes(table: Table, draft: Draft, keys: Sequence[str], marks: Mapping[str, Any] | None = None) -> None:
+    """Let the rows of a draft take the place of the stored rows of their keys, without reading or writing any."""
+    pending = table.pending_changes()
+    if pending and table.marks()["key"] != list(keys):
+        raise ValueError(f"table {table.name!r} must be compacted before it is merged into by another key")
+    if table.partitions():
+        pending += draft.loads() - set(pending)
+    table.publish(draft, lambda partition: False, {**(marks or {}), "key": list(keys), "changes": pending})
+
+
+def replace_by_key(table: Table, rows: DataFrame, keys: Sequence[str], marks: Mapping[str, Any] | None = None) -> Draft:
+    """Replace the stored rows of every incoming key by all its new rows, repeats included; null equals null."""
+    draft = table.stage(rows)
+    publish_changes(table, draft, keys, marks)
+    return draft
+
+
 def merge_by_key(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    only: Collection[Partition] | None = None,
+    only: Collection[Partition],
     marks: Mapping[str, Any] | None = None,
 ) -> Draft:
-    """Replace the stored rows that share a key with ``rows`` by what ``combine`` makes of them and the new rows.
+    """In ``only`` some partitions, replace the stored rows that share a key with ``rows`` by what ``combine`` gives.
 
-    The key columns alone, of ``only`` some partitions if given, tell which files hold such rows, and just those files
-    are copied without them, unshuffled. The merged rows get files of their own, so rows that change often gather in
-    small ones. ``rows`` is read several times, so it should be stored. Returns the merged rows, with any columns that
-    ``combine`` added, which the table does not get.
+    That may move a key's rows between those partitions or leave it none; its rows elsewhere stay. ``rows`` is read
+    several times, so it should be stored.
     """
-    searched = table.partitions() if only is None else table.partitions() & set(only)
-    files = _files_holding(table.read(only=searched), rows, keys) if searched else []
-    stored = table.read_files(files, like=rows)
-    merged, carried = together(
-        table.warehouse.spark,
-        lambda: table.stage(combine(keep_members(stored, rows, keys)), cluster_by=keys),
-        lambda: table.stage_in_place(drop_members(stored, rows, keys)).folders if files else [],
-    )
-    schema = merged.without(*set(merged.schema.names) - set(rows.columns)).schema
-    table.publish(Draft(table.warehouse, schema, merged.folders + carried), lambda partition: False, marks, files)
-    return merged
-
-
-def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    located = stored.select(*keys, "_metadata.file_path")
-    if dict(rows.dtypes)[keys[0]] in ("bigint", "int", "string"):
-        values = [value for (value,) in rows.select(keys[0]).take(PUSHED_KEYS + 1)]
-        if len(values) <= PUSHED_KEYS:
-            located = located.where(F.col(keys[0]).isin(set(values)))
-    return [path for (path,) in keep_members(located, rows, keys).select("file_path").distinct().collect()]
-
-
-def replace_by_key(table: Table, rows: DataFrame, keys: Sequence[str], marks: Mapping[str, Any] | None = None) -> Draft:
-    """Remove the stored rows of every incoming key and add all new rows, repeats included."""
-    only = table.partitions_of(rows) if table.partition_by in keys else None
-    return merge_by_key(table, rows, keys, lambda stored: rows, only, marks)
+    nearby, placed = table.read(like=rows, only=only), [*keys, table.partition_by]
+    if not table.partitions() & set(only):
+        return replace_by_key(table, combine(nearby), placed, marks)
+    stored = materialize(keep_members(keep_possible_members(nearby, rows, keys), rows, keys, null_safe=True))
+    emptied = stored.select(*placed, F.lit(True).alias(REMOVED)).distinct()
+    return replace_by_key(table, combine(stored).unionByName(emptied, allowMissingColumns=True), placed, marks)
 
 
 def upsert(
@@ -173,23 +177,43 @@ def upsert(
 
     ``rows`` has one row per key and no null key. ``insert_only`` columns keep their stored value.
     A row whose ``version`` is lower than the stored one is ignored, so replaying old input is harmless.
+    The other stored values are not read: a fingerprint tells whether they differ, and only rows that do are written.
+    A row that no upsert stored has none, and so counts as different.
     """
-    rows = materialize(rows)
-    values = [name for name in rows.columns if name not in keys]
-    old, new = F.col("_old"), F.col("_new")
-    outdated = new[version] < old[version] if version else F.lit(False)
-    overwritten = F.struct(*((old if name in insert_only else new)[name].alias(name) for name in values))
-    change = F.when(old.isNull(), "inserted").when(F.col("_merged") != old, "updated")
-
-    def combine(stored: DataFrame) -> DataFrame:
-        olds = stored.select(*keys, F.struct(*values).alias("_old"))
-        paired = rows.select(*keys, F.struct(*values).alias("_new")).join(olds, list(keys), "left")
-        merged = paired.withColumn("_merged", F.when(old.isNull(), new).when(outdated, old).otherwise(overwritten))
-        return merged.select(*keys, "_merged.*", change.alias("_change")).select(*rows.columns, "_change")
-
-    written = merge_by_key(table, rows, keys, combine, marks=marks).read()
-    counts = tally(written, inserted=F.col("_change") == "inserted", updated=F.col("_change") == "updated")
-    return {"inserted": counts["inserted"], "updated": counts["updated"]}
+    offered = rows.withColumn(FINGERPRINT, fingerprint(*sorted(set(rows.columns) - set(insert_only))))
+    if not table.partitions():
+        changes = offered.withColumn("_updated", F.lit(False))
+    else:
+        offered, old = materialize(offered), F.col("_old")
+        compared = F.struct(*dict.fromkeys(filter(None, [FINGERPRINT, version, *insert_only]))).alias("_old")
+        stored = keep_possible_members(_with_fingerprints(table).select(*keys, compared), offered, keys)
+        outdated = holds(F.col(version) < old[version]) if version else F.lit(False)
+        paired = offered.join(stored, list(keys), "left")
+        kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in insert_only}
+        different = paired.where(~outdated & ~old[FINGERPRINT].eqNullSafe(F.col(FINGERPRINT))).withColumns(kept)
+        changes = different.select(*offered.columns, old.isNotNull().alias("_updated"))
+    draft = table.stage(changes, inserted=F.count_if(~F.col("_updated")), updated=F.count_if("_updated"))
+    publish_changes(table, draft.without("_updated"), keys, marks)
+    return dict(draft.figures)
+
+
+def _with_fingerprints(table: Table, only: Collection[Partition] | None = None) -> DataFrame:
+    stored = table.read(only=only, hidden=True)
+    return stored if FINGERPRINT in stored.columns else stored.withColumn(FINGERPRINT, F.lit(None).cast("binary"))
+
+
+def compact(table: Table) -> set[Partition]:
+    """Rewrite, and return, the partitions that hold pending changes or the rows which those hide."""
+    if not (pending := table.pending_changes()):
+        return set()
+    written, keys = table.published(), table.marks()["key"]
+    traced = replace(written, schema=StructType(list(written.schema)).add(LOAD, "string")).read()
+    changes = traced.where(F.col(LOAD).isin(pending))
+    concerned = keep_members(keep_possible_members(traced, changes, keys), changes, keys, null_safe=True)
+    partitions = table.partitions_of(concerned)
+    draft = table.stage(table.read(only=partitions, hidden=True))
+    table.publish(draft, lambda partition: partition in partitions, {"changes": []})
+    return partitions
 
 
 def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparable: Column) -> DataFrame:
@@ -198,17 +222,30 @@ def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparab
     Copies within one batch all pass. So does every row for which ``comparable`` is not true, unless
     the table has its key from that batch or a later one; a restart therefore adds nothing twice.
     Keys compare null-safely and must decide the partition. Any number of batches takes one pass.
+
+    The rows gain a hidden fingerprint of their key. Later merges read that instead of the key, which may be a long
+    text, and shuffle only the stored fingerprints that get through a Bloom filter of the delivered ones.
     """
-    delivered = rows.select(*key_columns(key), F.col(batch).alias("_new"))
-    nearby = table.read(like=rows, only=table.partitions_of(rows) if table.exists() else None)
-    stored = nearby.select(*key_columns(key), F.col(batch).alias("_stored"))
-    sightings = delivered.unionByName(stored, allowMissingColumns=True).groupBy(*key)
-    seen = sightings.agg(F.max("_stored").alias("_stored"), F.min("_new").alias("_first"), F.max("_new").alias("_last"))
+    of_key = fingerprint(*key_columns(key))
+    events = rows.withColumn(FINGERPRINT, of_key)
+    delivered = events.groupBy(FINGERPRINT, *filter(None, [table.partition_by]))
+    sightings = delivered.agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
+    if table.partitions():
+        sightings = materialize(sightings)
+        nearby = _with_fingerprints(table, table.partitions_of(sightings))
+        # Files in which every row has its fingerprint are skipped by the second scan.
+        unmarked = nearby.where(F.isnull(FINGERPRINT)).withColumn(FINGERPRINT, of_key)
+        stored = nearby.where(filled(FINGERPRINT)).union(unmarked).select(FINGERPRINT, batch)
+        matches = keep_possible_members(stored, sightings, [FINGERPRINT]).groupBy(FINGERPRINT)
+        seen = sightings.join(matches.agg(F.max(batch).alias("_stored")), FINGERPRINT, "left")
+    else:
+        seen = sightings.withColumn("_stored", F.lit(None).cast(rows.schema[batch].dataType))
     # Most keys come once, so only the few that come again are joined back to the rows.
-    again = materialize(seen.where(filled("_first", "_stored") | (F.col("_first") < F.col("_last"))))
+    repeats = seen.where(filled("_stored") | (F.col("_first") < F.col("_last")))
+    again = materialize(repeats.select(FINGERPRINT, "_first", "_stored"))
     replayed = F.col(batch) <= F.col("_stored")
     repeated = comparable & (filled("_stored") | (F.col("_first") < F.col(batch)))
-    return lookup(rows, again, key, null_safe=True).where(~holds(replayed | repeated)).select(*rows.columns)
+    return lookup(events, again, [FINGERPRINT]).where(~holds(replayed | repeated)).select(*events.columns)
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> Draft:

@@ -10,12 +10,12 @@ from deskmill.functions.encoding import repair_text_encoding
 from deskmill.functions.identifiers import without_float_marks
 from deskmill.functions.text import empty_to_null, match_key
 from deskmill.functions.times import period_of, within
-from deskmill.operators.aggregates import tally
+from deskmill.operators.aggregates import counting, measure, tally
 from deskmill.operators.joins import keep_latest_batch, lookup_first
-from deskmill.operators.loads import append_unseen, replace_by_key, upsert
+from deskmill.operators.loads import append_unseen, publish_changes, upsert
 from deskmill.plans import closing
 from deskmill.plans.cases.cleaning import with_promised_time
-from deskmill.running import Report, log, report, run_steps
+from deskmill.running import Report, log, report, run_steps, together
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Table, Warehouse
 
@@ -76,6 +76,7 @@ def ingest_cases(
     A feed that is missing, empty or stale at ``as_of`` is skipped. So is every extract older than
     the newest one loaded, because it would turn cases back, and every file that lacks a column.
     A row without an id or opening time, or with a value of the wrong type, is quarantined.
+    No stored case is read or rewritten: the staged files themselves become the table's newest changes.
     """
     if not landing.has("case_extracts"):
         return skipped("case_ingest", "MISSING")
@@ -83,31 +84,34 @@ def ingest_cases(
     salvaged, skipped_files = landing.salvage("case_extracts")
     undatable = F.isnull("extracted_at")
     landed = salvaged.where(within("extracted_at", since, before) | undatable)
-    newest = landed.agg(F.max("extracted_at")).first()[0]
-    if reason := reason_to_skip(newest, as_of):
-        return skipped("case_ingest", reason) | {"skipped_files": skipped_files}
-
-    cases = warehouse.table(CASES_TABLE, "period")
-    staging, quarantine = warehouse.table(STAGING_TABLE), warehouse.table(QUARANTINE_TABLE)
+    cases, staging = warehouse.table(CASES_TABLE, "period"), warehouse.table(STAGING_TABLE, "period")
     loaded_through = cases.marks().get("extracted_at")
     current = within("extracted_at", loaded_through and datetime.fromisoformat(loaded_through)) | undatable
     valid = filled("case_id", "opened_at", "extracted_at") & F.isnull("unreadable")
-    counts = tally(landed, out_of_date=~current, invalid=current & ~valid)
+    counts = measure(landed, newest=F.max("extracted_at"), **counting(out_of_date=~current, invalid=current & ~valid))
+    if reason := reason_to_skip(counts.pop("newest"), as_of):
+        return skipped("case_ingest", reason) | {"skipped_files": skipped_files}
+
     if not validate_only:
-        portfolio = landing.read("portfolio_snapshots")
+        portfolio, quarantine = landing.read("portfolio_snapshots"), warehouse.table(QUARANTINE_TABLE)
         extracts = landed.where(current)
         steps = {
             "quarantine": lambda: append_unseen(quarantine, extracts.where(~valid), ["line_no", "unreadable"]),
-            "stage": lambda: staging.replace(clean_cases(extracts.where(valid).drop("unreadable"), portfolio)),
-            "merge": lambda: _merge_staged(cases, staging.read()),
+            "stage": lambda: _stage(staging, clean_cases(extracts.where(valid).drop("unreadable"), portfolio)),
+            "merge": lambda: _merge_staged(cases, staging),
         }
         run_steps(steps, start_at)
     return report("case_ingest", **counts, skipped_files=skipped_files)
 
 
-def _merge_staged(cases: Table, staged: DataFrame) -> None:
-    newest = staged.agg(F.max("extracted_at")).first()[0]
-    replace_by_key(cases, staged, ["case_id"], newest and {"extracted_at": newest.isoformat()})
+def _stage(staging: Table, cleaned: DataFrame) -> None:
+    draft = staging.stage(cleaned, newest=F.max("extracted_at").cast("string"))
+    staging.publish(draft, marks=draft.figures)
+
+
+def _merge_staged(cases: Table, staging: Table) -> None:
+    newest = staging.marks()["newest"]
+    publish_changes(cases, staging.published(), ["case_id"], newest and {"extracted_at": newest})
 
 
 def stored_cases(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -130,17 +134,28 @@ def case_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_case_descriptions(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
-    """Keep each case's latest description, which is too long for the case table, by update or insert."""
+    """Keep each case's latest description, which is too long for the case table, by update or insert.
+
+    Rows without a readable id or extraction time belong to no case, and are counted in a warning.
+    """
+    landing.check_types("case_extracts")
     salvaged, skipped_files = landing.salvage("case_extracts")
-    extracts = salvaged.where(filled("case_id", "extracted_at") & within("extracted_at", since, before))
-    latest = extracts.groupBy("case_id").agg(
+    landed = salvaged.where(within("extracted_at", since, before) | F.isnull("extracted_at"))
+    usable = filled("case_id", "extracted_at")
+    latest = landed.where(usable).groupBy("case_id").agg(
         F.max_by("description", F.struct("extracted_at", "line_no")).alias("description"),
         F.min("extracted_at").alias("inserted_at"),
         F.max("extracted_at").alias("updated_at"),
     )
     rows = latest.withColumn("period", period_of("inserted_at"))
     table = warehouse.table(DESCRIPTIONS_TABLE, "period")
-    counts = upsert(table, rows, ["case_id"], insert_only=["inserted_at", "period"], version="updated_at")
+    counts, left_out = together(
+        landing.spark,
+        lambda: upsert(table, rows, ["case_id"], insert_only=["inserted_at", "period"], version="updated_at"),
+        lambda: tally(landed, unusable=~usable)["unusable"],
+    )
+    if left_out:
+        log.warning("%d descriptions are left out for lack of a readable id or extraction time", left_out)
     return report("case_description_upsert", **counts, skipped_files=skipped_files)
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_FOOTERS = 32
 
@@ -41,6 +41,16 @@ def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
 
 
+def count_input_files(df: DataFrame) -> int:
+    """How many files a frame reads, those of no bytes included, without fetching their names."""
+    return len(df._jdf.inputFiles())
+
+
+def literal_path(address: str) -> str:
+    """A file's address as readers take it: not percent-encoded, and with wildcard characters escaped."""
+    return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in unquote(address))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -94,6 +104,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, for the catalog, which has a working folder of its own."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside another. It, and only it, is removed when the application ends."""
     folder = f"{parent}/deskmill-{uuid4().hex}"

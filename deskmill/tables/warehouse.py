@@ -7,34 +7,33 @@ a short numbered list of the folders that now make up the table::
     <root>/tables/<name>/00000007.json
 
 Readers follow the newest list. A load that stops half way has published nothing, and a reload of
-one month writes only that month. Once a merge has rewritten some of a folder's files, the list names
-the others one by one. Nothing is ever deleted. Each table takes one writer at a time.
+one month writes only that month. A merge by key only adds a folder, whose rows hide the earlier ones
+of their keys. Nothing is ever deleted. Each table takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmill.errors import SchemaMismatch
 from deskmill.running import together
 from deskmill.tables import filesystem
+from deskmill.tables.changes import LOAD, REMOVED, newest_rows
 from deskmill.tables.constants import no_rows
 from deskmill.tables.scratch import scratch_folder
 
 Partition = int | date | None
 Replacing = Callable[[Partition], bool]
-
-# A merge rewrites whole files, so those of tables that are merged into are kept to this many rows.
-CLUSTERED_FILE_ROWS = 100_000
+Changes = dict["Table", tuple["Draft", Replacing] | tuple["Draft", Replacing, Mapping[str, Any]]]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -66,11 +65,12 @@ class Journal:
 
 @dataclass(frozen=True)
 class Draft:
-    """Written rows that can be checked before a table shows them."""
+    """Written rows that can be checked before a table shows them, and the ``figures`` observed while writing."""
 
     warehouse: "Warehouse"
     schema: StructType
     folders: list[str]
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         if not self.folders:
@@ -85,7 +85,10 @@ class Draft:
 
     def without(self, *columns: str) -> "Draft":
         """Hide columns that were written only to be checked or counted."""
-        return replace(self, schema=StructType([field for field in self.schema if field.name not in columns]))
+        return replace(self, schema=StructType([column for column in self.schema if column.name not in columns]))
+
+    def loads(self) -> set[str]:
+        return set(map(_load_in, self.folders))
 
 
 @dataclass(frozen=True)
@@ -124,23 +127,36 @@ class Table:
         then, now = (set(state.get("folders", [])) for state in (self._journal.at(version), self._state()))
         return set(map(_partition_in, then ^ now))
 
-    def read(self, like: DataFrame | None = None, only: Collection[Partition] | None = None) -> DataFrame:
+    def pending_changes(self) -> list[str]:
+        """The loads that were merged in by key since the last compaction, oldest first."""
+        return self.marks().get("changes", [])
+
+    def published(self) -> Draft:
+        """All written rows, also those that later changes hide."""
+        state = self._state()
+        return Draft(self.warehouse, StructType.fromJson(state["schema"]), state["folders"])
+
+    def read(
+        self, like: DataFrame | None = None, only: Collection[Partition] | None = None, hidden: bool = False
+    ) -> DataFrame:
         """The rows as of now, or ``only`` those of some partitions; later loads do not affect the frame.
 
         A table that has never been loaded has no rows if ``like`` gives its columns, and is an error otherwise.
+        Columns whose names begin with an underscore serve later merges, and are left out unless ``hidden`` is set.
         """
-        version = self._state()
-        if version:
-            folders = [folder for folder in version["folders"] if only is None or _partition_in(folder) in only]
-            return Draft(self.warehouse, StructType.fromJson(version["schema"]), folders).read()
-        if like is None:
-            raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
-        return Draft(self.warehouse, like.schema, []).read()
-
-    def read_files(self, addresses: Collection[str], like: DataFrame) -> DataFrame:
-        """The rows of some of the table's files. Without any, ``like`` gives the columns."""
-        schema = StructType.fromJson(self._state()["schema"]) if addresses else like.schema
-        return Draft(self.warehouse, schema, list(map(_entry_of, addresses))).read()
+        state = self._state()
+        if not state:
+            if like is None:
+                raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
+            return no_rows(self.warehouse.spark, like.schema)
+        folders = [folder for folder in state["folders"] if only is None or _partition_in(folder) in only]
+        stored = Draft(self.warehouse, StructType.fromJson(state["schema"]), folders).without(REMOVED)
+        shown = stored if hidden else stored.without(*stored.schema.names - _types(stored.schema).keys())
+        if not (loads := state["marks"].get("changes")):
+            return shown.read()
+        traced = replace(shown, schema=StructType(list(shown.schema)).add(REMOVED, "boolean").add(LOAD, "string"))
+        changes = replace(traced, folders=[folder for folder in state["folders"] if _load_in(folder) in loads])
+        return newest_rows(traced.read(), changes.read(), state["marks"]["key"], loads)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong to. An unpartitioned table is the one partition None."""
@@ -156,25 +172,21 @@ class Table:
         listed = column.isin([value for value in partitions if value is not None])
         return listed | column.isNull() if None in partitions else listed
 
-    def stage(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Draft:
+    def new_folder(self) -> str:
+        return f"{LOAD}={uuid4().hex}/table_id={_checked_name(self.name)}"
+
+    def stage(self, rows: DataFrame, /, **measures: Column) -> Draft:
         """Write rows into a new folder without publishing them, in as many files as their size calls for.
 
-        With ``cluster_by`` each file holds one range of those keys, so that a merge finds its keys in few files.
+        ``measures`` are aggregates that become the draft's figures. The writing tasks observe them, each counting once.
         """
-        layout = list(dict.fromkeys(filter(None, [self.partition_by, *cluster_by])))
-        if cluster_by:
-            return self._write(rows.repartitionByRange(*layout).sortWithinPartitions(layout), CLUSTERED_FILE_ROWS)
-        return self._write(rows.hint("rebalance", *layout) if layout else rows)
-
-    def stage_in_place(self, rows: DataFrame) -> Draft:
-        """``stage`` for rows that come straight from the table's own files, and so are arranged already."""
-        return self._write(rows, CLUSTERED_FILE_ROWS)
-
-    def _write(self, rows: DataFrame, file_rows: int = 0) -> Draft:
-        folder = f"load_id={uuid4().hex}/table_id={_checked_name(self.name)}"
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.warehouse.root}/data/{folder}")
-        return self.draft_at(folder, rows.schema)
+        folder, observation = self.new_folder(), Observation()
+        laid_out = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if measures:
+            laid_out = laid_out.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        writer = laid_out.write.partitionBy(self.partition_by) if self.partition_by else laid_out.write
+        writer.parquet(f"{self.warehouse.root}/data/{folder}")
+        return replace(self.draft_at(folder, rows.schema), figures=observation.get if measures else {})
 
     def draft_at(self, folder: str, schema: StructType) -> Draft:
         """The draft made up of what a write left in one folder of the data area."""
@@ -185,18 +197,14 @@ class Table:
         return Draft(self.warehouse, schema, [f"{folder}/{name}" for name in partitions])
 
     def publish(
-        self,
-        draft: Draft,
-        replacing: Replacing = lambda partition: True,
-        marks: Mapping[str, Any] | None = None,
-        rewritten: Collection[str] = (),
+        self, draft: Draft, replacing: Replacing = lambda partition: True, marks: Mapping[str, Any] | None = None
     ) -> int:
-        """In one step, add a draft and retire some files and the partitions that ``replacing`` picks (or all).
-
-        Returns the version that this made.
-        """
+        """In one step, add a draft and retire the partitions that ``replacing`` picks (or all); gives the version."""
         version = self._state()
         kept = [folder for folder in version.get("folders", []) if not replacing(_partition_in(folder))]
+        earlier = dict(version.get("marks", {}))
+        if earlier.pop("changes", None) and kept and "changes" not in (marks or {}):
+            raise ValueError(f"table {self.name!r} must be compacted before it takes a load that is not by key")
         if kept:
             stored = (_types(StructType.fromJson(version["schema"])), version["partition_by"])
             if stored != (_types(draft.schema), self.partition_by):
@@ -204,19 +212,11 @@ class Table:
         document = {
             "schema": draft.schema.jsonValue(),
             "partition_by": self.partition_by,
-            "folders": self._without_files(kept, rewritten) + draft.folders,
-            "marks": {**version.get("marks", {}), **(marks or {})},
+            "folders": list(dict.fromkeys(kept + draft.folders)),
+            "marks": {**earlier, **(marks or {})},
         }
         return self._journal.add(document, after=version if self.pinned is None else self._journal.current())
 
-    def _without_files(self, entries: list[str], addresses: Collection[str]) -> list[str]:
-        files = set(map(_entry_of, addresses))
-        broken_up = {file.rpartition("/")[0] for file in files} & set(entries)
-        for folder in sorted(broken_up):
-            names = filesystem.list_names(self.warehouse.spark, f"{self.warehouse.root}/data/{folder}")
-            entries = entries + [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
-        return [entry for entry in entries if entry not in files and entry not in broken_up]
-
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Draft:
         """Refresh the whole table."""
         draft = self.stage(rows)
@@ -270,8 +270,8 @@ class Warehouse:
         versions = self.journal("releases", release).current().get("tables", {})
         return {name: Table(self, name, pinned=versions.get(name)) for name in names}
 
-    def publish_together(self, release: str, changes: Mapping[Table, tuple[Draft, Replacing]]) -> None:
-        """Publish a draft, and what it replaces, for each table, and then name all the new versions in one document.
+    def publish_together(self, release: str, changes: Changes) -> None:
+        """Publish a draft, what it replaces and any marks for each table, then name all new versions in one document.
 
         Each change builds on the released version, so whatever a stopped attempt published is left behind. Tables
         without a change keep their released version. Of two attempts that overlap, the later to finish fails.
@@ -312,11 +312,11 @@ def _checked_name(name: str) -> str:
 
 
 def _types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+    return {column.name: column.dataType.simpleString() for column in schema if not column.name.startswith("_")}
 
 
-def _entry_of(address: str) -> str:
-    return address[address.rindex("load_id=") :]
+def _load_in(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix(f"{LOAD}=")
 
 
 def _partition_in(entry: str) -> Partition:

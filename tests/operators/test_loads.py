@@ -1,10 +1,15 @@
 """Each way of loading replaces what it should, and leaves the files of everything else alone."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
 from deskmill.functions.times import period_of
 from deskmill.operators.loads import (
+    compact,
+    merge_by_key,
     refresh_late_attribute,
     replace_by_key,
     replace_from,
@@ -13,8 +18,11 @@ from deskmill.operators.loads import (
     unseen_events,
     upsert,
 )
+from deskmill.plans.intake.upkeep import compact_tables
 from deskmill.tables.warehouse import Table
+from tests.support.feeds import rows_wiped
 from tests.support.frames import column, frame, on, rows
+from tests.support.plans import largest_shuffle, planned, written_frames
 
 SCHEMA = "id int, value string, period int"
 
@@ -27,7 +35,7 @@ def table(warehouse) -> Table:
 
 
 def files_of(table: Table, period: int) -> list[str]:
-    return sorted(table.read(only={period}).inputFiles())
+    return sorted(file for file in table.read().inputFiles() if f"/period={period}/" in file)
 
 
 def test_a_reload_also_empties_periods_that_the_batch_lacks(table):
@@ -82,15 +90,74 @@ def test_an_upsert_overwrites_with_null_and_a_repeat_changes_nothing(table):
 
 
 @pytest.mark.parametrize("merge", [replace_by_key, upsert])
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(warehouse, monkeypatch, merge):
-    monkeypatch.setattr("deskmill.tables.warehouse.CLUSTERED_FILE_ROWS", 10)
+def test_a_merge_writes_only_its_own_rows_and_compaction_changes_no_result(warehouse, merge):
     stored = warehouse.table("facts", "period")
-    merge(stored, frame(SCHEMA, *((key * 7 % 50, "old", 202601) for key in range(50))), ["id"])
-    for keys in ([11, 19], [45], [12]):
+    merge(stored, frame(SCHEMA, *((key, "old", 202601 + key // 48) for key in range(50))), ["id"])
+    for keys, value in (([11, 19], "new"), ([12, 45], "between"), ([45, 12], "new")):
         before = set(files_of(stored, 202601))
-        merge(stored, frame(SCHEMA, *((key, "new", 202601) for key in keys)), ["id"])
-        assert len(before) >= 5 and len(before - set(files_of(stored, 202601))) == 1
-    assert rows(stored.read()) == [(key, "new" if key in (11, 12, 19, 45) else "old", 202601) for key in range(50)]
+        merge(stored, frame(SCHEMA, *((key, value, 202601) for key in keys)), ["id"])
+        assert before < set(files_of(stored, 202601))
+    expected = [(key, "new" if key in (11, 12, 19, 45) else "old", 202601 + key // 48) for key in range(50)]
+    assert (rows(stored.read()), stored.published().count()) == (expected, 56)
+
+    february = files_of(stored, 202602)
+    assert [compact_tables(warehouse, after_merges=count)["rewritten"] for count in (4, 3, 1)] == [{}, {"facts": 1}, {}]
+    assert (rows(stored.read()), stored.published().count(), files_of(stored, 202602)) == (expected, 50, february)
+
+
+def test_replacing_by_key_reads_no_stored_row(table):
+    with rows_wiped(Path(table.warehouse.root).rglob("*.parquet")):
+        for value in ("first", "second"):
+            replace_by_key(table, frame(SCHEMA, (1, value, 202603), (None, value, None)), ["id"])
+    assert rows(table.read(only={202601, None})) == [(None, "second", None)]
+    assert compact(table) == {202601, 202603, None} and table.partitions() == {202602, 202603, None}
+
+
+def test_pending_changes_bar_a_reload_that_could_bring_old_rows_back(table):
+    replace_by_key(table, frame(SCHEMA, (1, "moved", 202603)), ["id"])
+    with pytest.raises(ValueError, match="must be compacted"):
+        replace_from(table, frame(SCHEMA), 202603)
+    with pytest.raises(ValueError, match="another key"):
+        replace_by_key(table, frame(SCHEMA), ["value"])
+    table.replace(frame(SCHEMA, (1, "anew", 202601)))
+    assert (rows(table.read()), table.pending_changes()) == ([(1, "anew", 202601)], [])
+
+
+def test_a_key_can_lose_its_rows_in_some_partitions_and_keep_the_others(warehouse):
+    stored = warehouse.table("facts", "period")
+    stored.replace(frame(SCHEMA, *((key, "old", month) for key in (1, 2) for month in (202601, 202602, 202603))))
+    batch = frame(SCHEMA, (1, "new", 202602))
+    merge_by_key(stored, batch, ["id"], lambda found: batch, {202602, 202603})
+    for _ in range(2):
+        assert rows(stored.read().where("id = 1")) == [(1, "new", 202602), (1, "old", 202601)]
+        assert stored.read().count() == 5
+        compact(stored)
+
+
+def test_an_upsert_neither_reads_stored_values_nor_shuffles_other_keys(spark, warehouse):
+    stored = warehouse.table("notes")
+    upsert(stored, spark.range(5000).withColumn("body", F.hex("id")), ["id"])
+    batch = frame("id long, body string", (1, "1"), (2, "changed"), (-1, "new"))
+    with written_frames() as frames:
+        assert upsert(stored, batch, ["id"]) == {"inserted": 1, "updated": 1}
+    assert largest_shuffle(frames) <= 3 and stored.published().count() == 5002
+    assert "ReadSchema: struct<id:bigint,_fingerprint:binary>" in planned(frames[-1])
+    compact(stored)
+    assert upsert(stored, batch, ["id"]) == {"inserted": 0, "updated": 0}
+
+
+def test_new_events_meet_only_the_stored_fingerprints_that_may_match(spark, warehouse):
+    events = warehouse.table("events")
+
+    def insert(batch) -> int:
+        return events.append(unseen_events(events, batch, {"key": F.upper("body")}, "batch", F.lit(True))).count()
+
+    events.replace(frame("body string, batch int", ("stored without a fingerprint", 1)))
+    insert(spark.range(5000).select(F.concat(F.lit("comment "), "id").alias("body"), F.lit(1).alias("batch")))
+    texts = "COMMENT 7", "Stored without a fingerprint", "unseen"
+    with written_frames() as frames:
+        assert insert(frame("body string, batch int", *((text, 2) for text in texts))) == 1
+    assert largest_shuffle(frames) <= 3 and events.read().columns == ["body", "batch"]
 
 
 def test_a_table_without_rows_can_be_merged_into(warehouse):

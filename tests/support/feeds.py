@@ -1,7 +1,8 @@
 """Writing a few rows as a landed feed. All people, customers and numbers in the tests are made up."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import os
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -44,16 +45,36 @@ def sheet(name: str, *data: list | None, file: str | None = None, header: list |
     return [{**origin, "row_no": row_no, "cells": cells} for row_no, cells in enumerate(listed, 1)]
 
 
-@contextmanager
-def rows_wiped(files: Iterable[Path]) -> Iterator[None]:
+def rows_wiped(files: Iterable[Path]) -> AbstractContextManager:
     """For a while, deliberately destroy all of some Parquet files but their footers, so that reading a row fails."""
+
+    def wipe(content: bytes) -> bytes:
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        return content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:]
+
+    return _damaged(files, wipe)
+
+
+def unopenable(files: Iterable[Path]) -> AbstractContextManager:
+    """For a while, deliberately destroy some files whole, so that even reading a header or footer fails."""
+    return _damaged(files, lambda content: b"\xff" * len(content))
+
+
+@contextmanager
+def _damaged(files: Iterable[Path], damage: Callable[[bytes], bytes]) -> Iterator[None]:
+    """The files keep their size and time, so that they do not pass for new deliveries."""
+
+    def overwrite(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     contents = {file: file.read_bytes() for file in files}
     assert contents
     for file, content in contents.items():
-        footer = int.from_bytes(content[-8:-4], "little") + 8
-        file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        overwrite(file, damage(content))
         # The file system's own checksum would otherwise refuse the footer as well.
         file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
     yield
     for file, content in contents.items():
-        file.write_bytes(content)
+        overwrite(file, content)
