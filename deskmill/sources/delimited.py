@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from deskmill.functions.encoding import latin1_to_windows, windows_to_latin1
 from deskmill.functions.text import empty_to_null, is_blank, normalize_line_ends
 from deskmill.operators.joins import lookup
 from deskmill.running import log
+from deskmill.sources.records import join_quoted_lines
 from deskmill.tables.constants import no_rows
+from deskmill.tables.filesystem import literal_path
 from deskmill.tables.scratch import materialize
 
 # Double quotes, doubled inside a field; spaces and microseconds are data.
@@ -32,7 +34,7 @@ WINDOWS_1252 = "windows-1252"
 LATIN_1 = "iso-8859-1"
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file with line breaks inside quotes cannot be split, so exports are cut into files of this many rows.
+# Most readers cannot split a file with line breaks inside quotes, so exports are cut into files of this many rows.
 EXPORT_FILE_ROWS = 1_000_000
 
 
@@ -50,7 +52,7 @@ def reported_scan(rows: DataFrame, skipped: dict[str, str]) -> FileScan:
     return FileScan(rows, skipped)
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def _lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Every line below a folder. ``position`` orders the lines of a file's first split and is null elsewhere."""
     in_first_split = F.col("_metadata.file_block_start") == 0
     return spark.read.text(folder, recursiveFileLookup=True).select(
@@ -65,12 +67,8 @@ def _decoded(is_utf8: Column) -> Column:
     return F.when(is_utf8, F.col("line")).otherwise(latin1_to_windows(F.decode(F.col("line").cast("binary"), LATIN_1)))
 
 
-def _literal_path(uri: str) -> str:
-    """A file's address as readers take it: not percent-encoded, and with wildcard characters escaped."""
-    return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in unquote(uri))
-
-
-def _empty_files(lines: DataFrame, seen: Sequence[str]) -> dict[str, str]:
+def empty_files(lines: DataFrame, seen: Sequence[str]) -> dict[str, str]:
+    """The files behind a frame other than those ``seen`` to have content, with the reason to skip them."""
     with_lines = {urlsplit(path).path for path in seen}
     return {path: "empty file" for path in lines.inputFiles() if urlsplit(path).path not in with_lines}
 
@@ -105,7 +103,7 @@ def _read_csv(
 
 
 class _Layout(NamedTuple):
-    """What files must share to be read in one scan. Only those with line breaks inside fields cannot be split."""
+    """What files must share to be read in one scan. ``multi_line`` ones may have line breaks inside fields."""
 
     encoding: str
     separator: str
@@ -126,13 +124,27 @@ class _Layout(NamedTuple):
         fields = [StructField(f"_{position}", StringType()) for position in range(len(self.header))]
         for name in schema.names:
             fields[self.header.index(name)] = StructField(name, StringType())
-        options = {"sep": self.separator, "multiLine": self.multi_line}
-        rows = _read_csv(spark, map(_literal_path, uris), StructType(fields), self.encoding, **options)
+        paths = list(map(literal_path, uris))
+        if self.multi_line:
+            rows = self._read_joined_lines(spark, paths, StructType(fields))
+        else:
+            rows = _read_csv(spark, paths, StructType(fields), self.encoding, sep=self.separator, multiLine=False)
         return rows.select(*map(_named, schema.names), "file_path")
 
+    def _read_joined_lines(self, spark: SparkSession, paths: list[str], fields: StructType) -> DataFrame:
+        lines = spark.read.text(paths).select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+        records = join_quoted_lines(lines.withColumn("line", _decoded(F.lit(self.encoding == UTF_8))), self.separator)
+        options = {**DIALECT, "header": False, "sep": self.separator, "mode": "FAILFAST"}
+        return records.select(F.inline(F.array(F.from_csv("record", fields.toDDL(), options))), "file_path")
+
 
 def read_delimited(
-    spark: SparkSession, folder: str, schema: StructType, separators: str = ";,", keep_empty: bool = False
+    spark: SparkSession, folder: str | list[str], schema: StructType, separators: str = ";,", keep_empty: bool = False
 ) -> FileScan:
     """Stack all quoted files below a folder, finding the declared columns by header name.
 
@@ -140,14 +152,14 @@ def read_delimited(
     or Windows-1252. A file that lacks a declared column is skipped. Line breaks inside fields
     become LF. Empty fields are null, or empty text with ``keep_empty``; words like ``NA`` stay
     text. A value that is not of its type is null and noted in ``unreadable``. Only one header per
-    file leaves the executors.
+    file leaves the executors, and a large file is read by many tasks even if its fields hold line breaks.
     """
     lines = _lines(spark, folder)
     first_line = F.min_by("line", "position").cast("binary").alias("first_line")
     is_utf8 = F.bool_and(F.is_valid_utf8("line")).alias("is_utf8")
     multi_line = F.bool_or(F.regexp_count("line", F.lit('"')) % 2 == 1).alias("multi_line")
     files = lines.groupBy("file_path").agg(first_line, is_utf8, multi_line).collect()
-    skipped = _empty_files(lines, [file.file_path for file in files])
+    skipped = empty_files(lines, [file.file_path for file in files])
     layouts = defaultdict(list)
     for file in files:
         layout = _Layout.of(file, separators, schema.names)
@@ -164,7 +176,7 @@ def read_delimited(
     return reported_scan(_typed(rows, schema), skipped)
 
 
-def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separator: str = ";") -> FileScan:
+def read_flat_file(spark: SparkSession, folder: str | list[str], schema: StructType, separator: str = ";") -> FileScan:
     """Stack unquoted files whose header is exactly the declared columns.
 
     Surplus separators stay in the last column, and empty fields are null. So is a value that is not
@@ -181,7 +193,7 @@ def read_flat_file(spark: SparkSession, folder: str, schema: StructType, separat
     records = lines.where((F.col("line") != header) & ~F.col("file_path").isin(list(broken)))
     columns = (empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names))
     rows = _typed(records.withColumn("fields", fields).select(*columns, "file_path"), schema)
-    return reported_scan(rows, {**_empty_files(lines, list(verdicts)), **broken})
+    return reported_scan(rows, {**empty_files(lines, list(verdicts)), **broken})
 
 
 def read_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Delimited files in, and out again."""
 
+import csv
+import io
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -34,6 +38,26 @@ def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_p
         assert found.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+@pytest.mark.parametrize(("encoding", "separator", "split_bytes"), [("utf-8", ";", 97), ("cp1252", ",", 1024)])
+def test_a_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, encoding, separator, split_bytes):
+    rng = random.Random(split_bytes)
+    # Made up for the test: fields full of quotes, separators and line ends, and unquoted ones with stray quotes.
+    pieces = ["ñ", " ", '""', '""""', separator, "\n", "\r\n", "\n\n", "\r", f"\n9{separator}x"]
+    quoted = [f'"{"".join(rng.choices(pieces, k=rng.randrange(9)))}"' for _ in range(400)]
+    fields = [*quoted, *['5" disk', 'disk 5"', "plain", ""] * 30, '"' + "a long letter\n" * 200 + '"']
+    rng.shuffle(fields)
+    records = (separator.join([fields[at - 200], str(at), fields[at]]) for at in range(200, len(fields)))
+    text = f"text{separator}id{separator}more\r\n" + "".join(own + rng.choice(["\n", "\r\n\r\n"]) for own in records)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes(text.rstrip().encode(encoding))
+    parsed = csv.DictReader(io.StringIO(re.sub("\r\n?", "\n", text)), delimiter=separator)
+    expected = [(int(row["id"]), row["text"] or None, row["more"] or None) for row in parsed]
+    with settings(spark_sql_files_maxPartitionBytes=str(split_bytes), spark_sql_adaptive_enabled="false"):
+        found = read_delimited(spark, str(tmp_path), StructType.fromDDL(f"{COLUMNS}, more string")).rows
+        placed = rows(found.selectExpr("id", "text", "more", "spark_partition_id()"))
+    assert [row[:3] for row in placed] == in_order(expected * 2) and len({row[3] for row in placed}) >= 8
+
+
 def test_empty_fields_can_stay_empty(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;text\n;\n")
     scan = read_delimited(spark, str(tmp_path), StructType.fromDDL(COLUMNS), keep_empty=True)
