@@ -1,7 +1,7 @@
 """The folder in which raw feeds land."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from deskmill.errors import UnreadableDelivery
 from deskmill.functions.columns import filled
 from deskmill.operators.quality import EXAMPLES, check_schema
-from deskmill.sources.delimited import FileScan, read_delimited, read_flat_file, reported_scan
+from deskmill.sources.delimited import FileScan, empty_files, read_delimited, read_flat_file, reported_scan
+from deskmill.sources.footers import layouts_of, parquet_layouts, unusable_files
 from deskmill.sources.schemas import FEEDS, OPTIONAL_FEEDS, SHEET_LAYOUTS
 from deskmill.sources.workbooks import read_sheet_rows
 from deskmill.tables import filesystem
@@ -35,11 +36,13 @@ class Landing:
 
     A job that replaced stored rows with part of a delivery would lose the rest, so reading fails if any file or
     value is unreadable. Jobs that only add rows can ``salvage`` a feed instead, and report what they left out.
+    ``only`` narrows some feeds to the files with the given addresses.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, only: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
         self.folder = folder
+        self._only = only or {}
         self._scans: dict[str, FileScan] = {}
         self._parquet_examples: dict[str, list[str]] = {}
         self._readable: set[str] = set()
@@ -53,53 +56,74 @@ class Landing:
         """Whether a feed has landed, in any format."""
         return self._format(feed) is not None
 
-    def read(self, feed: str) -> DataFrame:
+    def _path(self, feed: str) -> str:
+        if not (kind := self._format(feed)) or (kind == "xlsx" and feed != "sheet_rows"):
+            raise FileNotFoundError(f"feed {feed!r} has not landed in {self.folder}")
+        return f"{self.folder}/{feed}.{kind}"
+
+    def files(self, feed: str) -> DataFrame:
+        """The address, size and time of change of every file that a feed has now, none of which is opened."""
+        nested = self._format(feed) not in ("parquet", "json")
+        listed = self.spark.read.load(self._path(feed), "binaryFile", recursiveFileLookup=nested)
+        return listed.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+    def read(self, feed: str, with_files: bool = False) -> DataFrame:
         """All of a feed's rows, or an error. Its files are listed once, so all steps of a job see the same delivery."""
-        rows, skipped = self.salvage(feed)
+        rows, skipped = self._scan(feed)
         _require_all_files(feed, skipped)
         if feed not in self._readable and self._format(feed) in TEXT_READERS:
             if examples := rows.where(filled("unreadable")).select("unreadable").take(EXAMPLES):
                 raise UnreadableDelivery(f"{feed} has values of the wrong type: {[text for (text,) in examples]}")
         self._readable.add(feed)
-        return rows.drop("unreadable")
+        return rows.drop("unreadable") if with_files else rows.drop("unreadable", "file_path")
 
     def salvage(self, feed: str) -> FileScan:
         """The rows of a feed's usable files, with the text of any mistyped values in ``unreadable``, and the others."""
+        rows, skipped = self._scan(feed)
+        return FileScan(rows.drop("file_path"), skipped)
+
+    def _scan(self, feed: str) -> FileScan:
         if feed not in self._scans:
             rows, skipped = self._open(feed)
-            if "unreadable" not in rows.columns:
-                rows = rows.withColumn("unreadable", F.lit(None).cast("string"))
-            self._scans[feed] = FileScan(rows, skipped)
+            lacking = (name for name in ("unreadable", "file_path") if name not in rows.columns)
+            self._scans[feed] = FileScan(rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))), skipped)
         return self._scans[feed]
 
     def _open(self, feed: str) -> FileScan:
-        kind = self._format(feed)
-        path = f"{self.folder}/{feed}.{kind}"
-        schema = StructType.fromDDL((FEEDS | OPTIONAL_FEEDS)[feed])
+        kind, schema, paths = self._format(feed), _declared(feed), [self._path(feed)]
+        if feed in self._only:
+            paths = list(map(filesystem.literal_path, self._only[feed]))
+        if not paths:
+            return FileScan(no_rows(self.spark, schema), {})
         if kind == "parquet":
-            return self._open_parquet(feed, path, schema)
+            return self._open_parquet(feed, paths, schema)
         if kind == "json":
-            return FileScan(self.spark.read.schema(schema).json(path, mode="FAILFAST"), {})
-        if (feed, kind) == ("sheet_rows", "xlsx"):
-            return read_sheet_rows(self.spark, path)
-        if kind not in TEXT_READERS:
-            raise FileNotFoundError(f"feed {feed!r} has not landed in {self.folder}")
+            return FileScan(self._load(paths, "json", schema), {})
+        if kind == "xlsx":
+            return read_sheet_rows(self.spark, self._path(feed))
         # Parsed once, the text need not be split again by every step, nor its conversions copied into every filter.
-        rows, skipped = TEXT_READERS[kind](self.spark, path, schema)
-        return FileScan(materialize(rows.drop("file_path")), skipped)
-
-    def _open_parquet(self, feed: str, path: str, schema: StructType) -> FileScan:
-        """Skip the files that lack a column, which Spark would read as nulls. A folder's name may supply one."""
-        rows = self.spark.read.schema(schema).parquet(path)
-        skipped, self._parquet_examples[feed] = {}, []
-        for columns, files in filesystem.parquet_layouts(self.spark, rows.inputFiles()):
-            if missing := [name for name in schema.names if name not in columns and f"/{name}=" not in files[0]]:
-                skipped |= dict.fromkeys(files, f"missing columns: {', '.join(missing)}")
-            else:
-                self._parquet_examples[feed].append(unquote(files[0]))
-        if skipped:
-            usable = (unquote(file) for file in rows.inputFiles() if file not in skipped)
-            rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*usable).select(schema.names)
+        rows, skipped = TEXT_READERS[kind](self.spark, paths, schema)
+        return FileScan(materialize(rows), skipped)
+
+    def _load(self, paths: list[str], kind: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.load(paths, kind, schema, basePath=self.folder, mode="FAILFAST")
+        return rows.selectExpr(*schema.names, "_metadata.file_path")
+
+    def _open_parquet(self, feed: str, paths: list[str], schema: StructType) -> FileScan:
+        """Skip the files that lack a column or are empty. A lone file is its layout's example, and needs no task."""
+        rows = self._load(paths, "parquet", schema)
+        if (count := filesystem.count_input_files(rows)) <= 1:
+            layouts, empty = layouts_of(self.spark, rows.inputFiles(), schema.names), {}
+        else:
+            files = self.spark.read.load(paths, "binaryFile", basePath=self.folder).select("_metadata.file_path")
+            layouts = parquet_layouts(files, schema.names)
+            all_seen = sum(layout.files for layout in layouts) >= count
+            empty = {} if all_seen else empty_files(rows, [address for (address,) in files.collect()])
+        self._parquet_examples[feed] = [filesystem.literal_path(own.example) for own in layouts if not own.missing]
+        if skipped := unusable_files(layouts) | empty:
+            unusable = {urlsplit(file).path for file in skipped}
+            usable = [filesystem.literal_path(own) for own in rows.inputFiles() if urlsplit(own).path not in unusable]
+            rows = self._load(usable, "parquet", schema) if usable else no_rows(self.spark, schema)
         return reported_scan(rows, skipped)
 
     def no_rows(self, feed: str) -> DataFrame:
@@ -107,13 +131,17 @@ class Landing:
         return no_rows(self.spark, FEEDS[feed])
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet feed as a stream of the files that land in it."""
+        """A Parquet feed as a stream of the files that land in it. Each batch is to pass ``check_files``."""
         reader = self.spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may name a folder or a single file.
         return reader.parquet(f"{self.folder}/{{{feed}.parquet}}")
 
+    def check_files(self, feed: str, files: DataFrame) -> None:
+        """Fail unless each Parquet file in ``file_path`` has all the columns of a feed."""
+        _require_all_files(feed, unusable_files(parquet_layouts(files, _declared(feed).names)))
+
     def check(self, *feeds: str, sheets: Sequence[str] = ()) -> None:
         """Fail now, rather than in the middle of a job, unless every file has all declared columns in their types."""
         for feed in feeds:
@@ -166,6 +194,10 @@ class Landing:
         return self.data_rows(name).select("line_no", *lineage, *cells)
 
 
+def _declared(feed: str) -> StructType:
+    return StructType.fromDDL((FEEDS | OPTIONAL_FEEDS)[feed])
+
+
 def _require_all_files(feed: str, skipped: dict[str, str]) -> None:
     if skipped:
         raise UnreadableDelivery(f"{len(skipped)} files of {feed} cannot be read: {sorted(skipped.items())[:EXAMPLES]}")

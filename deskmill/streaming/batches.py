@@ -1,7 +1,8 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -10,22 +11,39 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import any_of
 from deskmill.functions.times import date_of, literal
 from deskmill.periods import period_of_day
-from deskmill.running import Report, report
+from deskmill.running import Report, report, together
+from deskmill.sources.landing import Landing
 from deskmill.tables.scratch import short_lived_scratch
 from deskmill.tables.warehouse import Table, Warehouse
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame, int], None]) -> Report:
+def drain(
+    landing: Landing,
+    feeds: Mapping[str, Callable[[DataFrame], DataFrame]],
+    warehouse: Warehouse,
+    name: str,
+    merge: Callable[[Warehouse, DataFrame, int], None],
+    files_per_batch: int | None = None,
+) -> Report:
     """Hand each micro-batch of the files landed so far to ``merge``, with its number, and then stop.
 
-    A batch that was interrupted comes again under the same number. Its working copies are freed when it is done.
+    ``feeds`` says how the rows of each feed are prepared; those of several are stacked. A file that lacks a column
+    stops the stream before anything of its batch is merged. A batch that was stopped or interrupted comes again under
+    the same number, so a repaired file is counted. Its working copies are freed when it is done.
     """
-
-    def merge_and_tidy(batch: DataFrame, number: int) -> None:
+    raw = {feed: landing.stream(feed, files_per_batch) for feed in feeds}
+    # Preparing may drop every row of a faulty file, so the names of the files travel in rows of their own.
+    origins = (rows.select(F.lit(feed).alias("_feed"), "_metadata.file_path") for feed, rows in raw.items())
+    stacked = [*(prepare(raw[feed]) for feed, prepare in feeds.items()), *origins]
+
+    def check_and_merge(batch: DataFrame, number: int) -> None:
+        files = {feed: batch.where(F.col("_feed") == feed).select("file_path").distinct() for feed in feeds}
+        together(warehouse.spark, *(partial(landing.check_files, feed, own) for feed, own in files.items()))
         with short_lived_scratch(warehouse.spark):
-            merge(batch, number)
+            merge(warehouse, batch.where(F.isnull("_feed")).drop("_feed", "file_path"), number)
 
-    writer = stream.writeStream.foreachBatch(merge_and_tidy).trigger(availableNow=True)
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stacked)
+    writer = stream.writeStream.foreachBatch(check_and_merge).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
     query.awaitTermination()
     return report(name, last_batch=query.lastProgress.batchId if query.lastProgress else None)

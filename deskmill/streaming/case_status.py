@@ -1,18 +1,14 @@
 """Each case's current status, from changes that arrive in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
 from deskmill.functions.times import period_of
-from deskmill.operators.loads import merge_by_key
 from deskmill.plans.cases.records import has_ended, status_changes
-from deskmill.running import Report
+from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
-from deskmill.streaming.batches import drain
-from deskmill.tables.scratch import materialize
+from deskmill.streaming.batches import batch_mark, drain, has_applied
 from deskmill.tables.warehouse import Warehouse
 
 STATUS_TABLE = "case_status"
@@ -33,19 +29,33 @@ def current_status(sightings: DataFrame) -> DataFrame:
     return cases.withColumns({"reopened": filled("first_ended_at") & ~has_ended(), "period": period_of("status_at")})
 
 
+def _sightings(case_log: DataFrame) -> DataFrame:
+    changes = status_changes(case_log).withColumnRenamed("logged_at", "status_at")
+    return changes.withColumn("first_ended_at", F.when(has_ended(), F.col("status_at")))
+
+
 def _store_statuses(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    statuses = materialize(current_status(batch), warehouse.spark)
     table = warehouse.table(STATUS_TABLE, "period")
-    merge_by_key(table, statuses, ["case_id"], lambda stored: current_status(stored.unionByName(statuses)))
+    if not has_applied(table, number):
+        table.append(current_status(batch), batch_mark(number))
 
 
 def stream_case_status(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
-    """Update or insert the stored status of every case that the landed changes touch; the table is the only state."""
-    changes = status_changes(landing.stream("case_log", files_per_batch)).withColumnRenamed("logged_at", "status_at")
-    sightings = changes.withColumn("first_ended_at", F.when(has_ended(), F.col("status_at")))
-    return drain(sightings, warehouse, STATUS_TABLE, partial(_store_statuses, warehouse))
+    """Update or insert the stored status of every case that the landed changes touch; the table is the only state.
+
+    A batch adds one row per case and reads none. ``stored_case_status`` folds the rows of a case into one.
+    """
+    return drain(landing, {"case_log": _sightings}, warehouse, STATUS_TABLE, _store_statuses, files_per_batch)
+
+
+def compact_case_status(warehouse: Warehouse) -> Report:
+    """Fold the rows that the batches have added into one per case, while the stream is stopped."""
+    table = warehouse.table(STATUS_TABLE, "period")
+    draft = table.stage(current_status(table.read()), cases=F.count("*"))
+    table.publish(draft)
+    return report("case_status_compaction", **draft.figures)
 
 
 def stored_case_status(warehouse: Warehouse) -> DataFrame:
     """The statuses as of the last micro-batch, one row per case."""
-    return warehouse.table(STATUS_TABLE).read().drop("period")
+    return current_status(warehouse.table(STATUS_TABLE).read()).drop("period")

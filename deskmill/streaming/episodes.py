@@ -1,7 +1,5 @@
 """Episodes: chains of one caller's answered contacts that lie at most a day apart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +20,11 @@ CALLER = ["number", "media"]
 LONGEST_GAP = DAY
 
 
+def _contacts(traffic: DataFrame) -> DataFrame:
+    answered = traffic.where(is_answered() & filled("media"))
+    return with_required(answered, number=caller_number(), at=floor_time("agent_start_at")).select(*CALLER, "at")
+
+
 def _fragments(contacts: DataFrame) -> DataFrame:
     """Contacts within one gap-long slice of time always belong together, so a caller gives one row per slice."""
     slices = contacts.groupBy(*CALLER, time_slice("at", LONGEST_GAP).alias("slice"))
@@ -64,9 +67,7 @@ def _extend_episodes(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
 
 def stream_recontact_episodes(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Bring each caller's episodes up to date; a late contact can join two of them into one."""
-    answered = landing.stream("traffic", files_per_batch).where(is_answered() & filled("media"))
-    contacts = with_required(answered, number=caller_number(), at=floor_time("agent_start_at"))
-    return drain(contacts.select(*CALLER, "at"), warehouse, EPISODES_TABLE, partial(_extend_episodes, warehouse))
+    return drain(landing, {"traffic": _contacts}, warehouse, EPISODES_TABLE, _extend_episodes, files_per_batch)
 
 
 def stored_episodes(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,6 @@
 """Poor satisfaction answers paired with the contact behind them, whichever of the two lands first."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,14 +67,18 @@ def _side(rows: DataFrame, time: str, *columns: str) -> DataFrame:
     return keyed.where(filled("connection", "at")).withColumn("period", period_of("at"))
 
 
+def _poor_answers(answers: DataFrame) -> DataFrame:
+    return _side(answers.where(five_point_score("r_global") < 0), "answered_at", "r_global")
+
+
+def _answered_contacts(traffic: DataFrame) -> DataFrame:
+    return _side(traffic.where(is_answered()), "start_at", "login_id", "business_result")
+
+
 def stream_survey_follow_ups(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Append every new pair of a poor answer and its answered contact, each exactly once."""
-    poor = landing.stream("survey_answers", files_per_batch).where(five_point_score("r_global") < 0)
-    answered = landing.stream("traffic", files_per_batch).where(is_answered())
-    answers = _side(poor, "answered_at", "r_global")
-    contacts = _side(answered, "start_at", "login_id", "business_result")
-    both = answers.unionByName(contacts, allowMissingColumns=True)
-    return drain(both, warehouse, PAIRS_TABLE, partial(_add_pairs, warehouse))
+    feeds = {"survey_answers": _poor_answers, "traffic": _answered_contacts}
+    return drain(landing, feeds, warehouse, PAIRS_TABLE, _add_pairs, files_per_batch)
 
 
 def stored_follow_ups(warehouse: Warehouse) -> DataFrame:

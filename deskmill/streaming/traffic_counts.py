@@ -1,7 +1,5 @@
 """Half-hourly contact counts that late and redelivered records keep correcting."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,17 @@ WINDOW_KEY = ["feed", "window_start"]
 LONG_WAIT_SECONDS = 60
 
 
+def _records(traffic: DataFrame) -> DataFrame:
+    return traffic.where(filled("start_at") & ~is_blank("conn_id")).select(
+        "feed",
+        "conn_id",
+        "start_at",
+        "t_queue",
+        floor_time("start_at", HALF_HOUR).alias("window_start"),
+        period_of("start_at").alias("period"),
+    )
+
+
 def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Count the half hours that a batch touches anew. Repeats change nothing, so neither does a replayed batch."""
     records = warehouse.table(RECORDS_TABLE, "period")
@@ -34,21 +43,12 @@ def _recount(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         F.count_if(F.col("wait") > LONG_WAIT_SECONDS).alias("long_waits"),
         F.max("wait").alias("max_wait"),
     )
-    replace_by_key(warehouse.table(COUNTS_TABLE, "period"), materialize(counts), [*WINDOW_KEY, "period"])
+    replace_by_key(warehouse.table(COUNTS_TABLE, "period"), counts, [*WINDOW_KEY, "period"])
 
 
 def stream_traffic_counts(landing: Landing, warehouse: Warehouse, *, files_per_batch: int | None = None) -> Report:
     """Bring the contacts, long waits and longest wait per feed and half hour up to date."""
-    traffic = landing.stream("traffic", files_per_batch).where(filled("start_at") & ~is_blank("conn_id"))
-    records = traffic.select(
-        "feed",
-        "conn_id",
-        "start_at",
-        "t_queue",
-        floor_time("start_at", HALF_HOUR).alias("window_start"),
-        period_of("start_at").alias("period"),
-    )
-    return drain(records, warehouse, COUNTS_TABLE, partial(_recount, warehouse))
+    return drain(landing, {"traffic": _records}, warehouse, COUNTS_TABLE, _recount, files_per_batch)
 
 
 def stored_traffic_counts(warehouse: Warehouse) -> DataFrame:

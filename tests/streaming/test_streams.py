@@ -2,9 +2,10 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from deskmill.streaming.case_status import stored_case_status, stream_case_status
+from deskmill.streaming.case_status import compact_case_status, stored_case_status, stream_case_status
 from deskmill.streaming.episodes import stored_episodes, stream_recontact_episodes
 from deskmill.streaming.follow_ups import stored_follow_ups, stream_survey_follow_ups
 from deskmill.streaming.traffic_counts import stored_traffic_counts, stream_traffic_counts
@@ -64,6 +65,8 @@ def test_a_late_old_change_never_overwrites_a_newer_status(land, warehouse):
     deliver(landing.folder, "case_log", [change("Cerrado", "2026-05-01")])
     stream_case_status(landing, warehouse)
     assert rows(stored_case_status(warehouse)) == [(1, "En curso", at("2026-06-01"), at("2026-05-01"), True)]
+    assert compact_case_status(warehouse) == {"cases": 1}
+    assert rows(warehouse.table("case_status").read().drop("period")) == rows(stored_case_status(warehouse))
 
 
 def test_each_pair_is_written_once_whichever_side_comes_first(land, warehouse, stop_at):
@@ -84,7 +87,7 @@ def test_each_pair_is_written_once_whichever_side_comes_first(land, warehouse, s
     assert pairs == [(1, 2, 72 * 3600), (2, 1, 0)]
 
 
-@pytest.mark.parametrize(
+every_stream = pytest.mark.parametrize(
     ("stream", "stored"),
     [
         (stream_traffic_counts, stored_traffic_counts),
@@ -93,19 +96,40 @@ def test_each_pair_is_written_once_whichever_side_comes_first(land, warehouse, s
         (stream_case_status, stored_case_status),
     ],
 )
-def test_a_batch_of_january_and_june_neither_reads_nor_rewrites_the_months_between(land, warehouse, stream, stored):
-    def deliver_days(*days: str) -> None:
-        for time in (at(f"2026-{day} 10:00") for day in days):
-            contact = {"conn_id": "a", "phone": "912345678", "start_at": time, "agent_start_at": time}
-            change = {"feed": "historial", "field_name": "Estado", "new_value": "Nuevo", "logged_at": time}
-            deliver(landing.folder, "traffic", [contact])
-            deliver(landing.folder, "survey_answers", [{"conn_id": "a", "r_global": 1, "answered_at": time}])
-            deliver(landing.folder, "case_log", [{"case_id": time.toordinal(), **change}])
 
+
+def deliver_days(folder: str, *days: str) -> None:
+    for time in (at(f"2026-{day} 10:00") for day in days):
+        contact = {"conn_id": "a", "phone": "912345678", "start_at": time, "agent_start_at": time}
+        change = {"feed": "historial", "field_name": "Estado", "new_value": "Nuevo", "logged_at": time}
+        deliver(folder, "traffic", [contact])
+        deliver(folder, "survey_answers", [{"conn_id": "a", "r_global": 1, "answered_at": time}])
+        deliver(folder, "case_log", [{"case_id": time.toordinal(), **change}])
+
+
+@every_stream
+def test_a_batch_of_january_and_june_neither_reads_nor_rewrites_the_months_between(land, warehouse, stream, stored):
     landing = land()
-    deliver_days("01-10", "03-10", "04-10", "06-10")
+    deliver_days(landing.folder, "01-10", "03-10", "04-10", "06-10")
     stream(landing, warehouse)
-    deliver_days("01-20", "06-20")
+    deliver_days(landing.folder, "01-20", "06-20")
     with rows_wiped(Path(warehouse.root).glob("data/*/*/period=20260[34]/*.parquet")):
         stream(landing, warehouse)
     assert stored(warehouse).count() == 6
+
+
+@every_stream
+def test_a_file_without_a_column_stops_the_stream_and_counts_once_it_is_repaired(land, warehouse, stream, stored):
+    landing = land()
+    deliver_days(landing.folder, "01-10", "03-10")
+    files = [Path(landing.folder, f"{feed}.parquet", "part-2.parquet") for feed in ("traffic", "case_log")]
+    sound = {file: pq.read_table(file) for file in files}
+    for file, content in sound.items():
+        pq.write_table(content.select(["feed"]), file)
+    with pytest.raises(Exception, match="part-2.parquet.*missing columns"):
+        stream(landing, warehouse)
+    assert not Path(warehouse.root, "tables").exists()
+    for file, content in sound.items():
+        pq.write_table(content, file)
+    stream(landing, warehouse)
+    assert stored(warehouse).count() == 2
