@@ -28,6 +28,6 @@ def open_period(today: date, close_day: int) -> int:
     return period_of_day(today)
 
 
-def period_to_reload(period: int | None, close_day: int) -> int:
+def period_to_reload(period: int | None, close_day: int, today: date | None = None) -> int:
     """The period that a reload starts at: the one asked for, or else today's ``open_period``."""
-    return open_period(date.today(), close_day) if period is None else checked_period(period)
+    return open_period(today or date.today(), close_day) if period is None else checked_period(period)

@@ -1,12 +1,16 @@
 """Whether every telephony feed arrived for every month, which a reload must know before it replaces them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.errors import QualityError
 from deskmill.functions.columns import filled, holds, recode
 from deskmill.functions.parsing import parse_period
-from deskmill.functions.times import date_of
+from deskmill.functions.times import date_of, within
+from deskmill.operators.quality import required_time
 from deskmill.periods import period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.traffic.feeds import CLOSE_DAY, EXPECTED_FEEDS, route_traffic
@@ -53,22 +57,48 @@ def judge_arrivals(deliveries: DataFrame, feeds: Column) -> DataFrame:
     )
 
 
+def take_census(routed: DataFrame, **measures: Column) -> list[Row]:
+    """Per ``period`` and expected ``feed``, the others together as null: the ``loadable`` rows and further measures."""
+    feed = F.when(F.col("feed").isin(*EXPECTED_FEEDS), F.col("feed"))
+    groups = routed.groupBy(feed.alias("feed"), parse_period("period").alias("period"))
+    more = (measure.alias(name) for name, measure in measures.items())
+    return groups.agg(F.count_if(F.isnull("problem")).alias("loadable"), *more).collect()
+
+
+def require_feeds(census: Sequence[Row], period: int, strict: bool) -> dict:
+    """The loadable ``rows_per_feed`` from a period on, and the feeds ``missing`` from all or some of those months."""
+    due = {(row.feed, row.period): row.loadable for row in census if row.period is not None and row.period >= period}
+    months = {month for _, month in due}
+    rows = {feed: sum(due.get((feed, month), 0) for month in months) for feed in EXPECTED_FEEDS}
+    gaps = (f"{feed} {month}" for feed in rows for month in months if rows[feed] and not due.get((feed, month)))
+    if missing := [feed for feed in rows if not rows[feed]] + sorted(gaps):
+        if strict:
+            raise QualityError(f"traffic feeds are missing: {missing}")
+        log.warning("traffic feeds are missing, and a reload empties their months: %s", missing)
+    return {"rows_per_feed": rows, "missing": missing}
+
+
+def is_recent(as_of: date) -> Column:
+    """Whether a record shows that its feed was still running at the end of the day before."""
+    return within("start_at", required_time(as_of), as_of)
+
+
+def report_stale_feeds(fresh: Mapping[str, bool], as_of: date) -> list[str]:
+    """Warn of, and give, the feeds that are not fresh, and the expected ones without a verdict."""
+    if stale := [feed for feed in dict.fromkeys([*EXPECTED_FEEDS, *fresh]) if not fresh.get(feed)]:
+        log.warning("the newest records of these traffic feeds are from before %s: %s", required_time(as_of), stale)
+    return stale
+
+
 def check_traffic_arrivals(landing: Landing, *, period: int | None = None, strict: bool = False) -> Report:
     """Count each expected feed's loadable rows from a period on, and warn of those missing; ``strict`` fails on them.
 
     A file that is unreadable or lacks a column always fails.
     """
+    period = period_to_reload(period, CLOSE_DAY)
     landing.check("traffic")
-    due = landing.read("traffic").where(F.col("period") >= f"{period_to_reload(period, CLOSE_DAY):06d}")
-    arrivals = judge_arrivals(count_deliveries(due).where(filled("period")), F.lit(list(EXPECTED_FEEDS))).collect()
-    rows = {feed: sum(row.loadable_rows for row in arrivals if row.feed == feed) for feed in EXPECTED_FEEDS}
-    missing = [feed for feed in EXPECTED_FEEDS if not rows[feed]]
-    missing += sorted(f"{row.feed} {row.period}" for row in arrivals if row.status == MISSING and rows[row.feed])
-    if missing:
-        if strict:
-            raise QualityError(f"traffic feeds are missing: {missing}")
-        log.warning("traffic feeds are missing, and a reload empties their months: %s", missing)
-    return report("traffic_feed_arrivals", rows_per_feed=rows, missing=missing)
+    due = landing.read("traffic").where(F.col("period") >= f"{period:06d}")
+    return report("traffic_feed_arrivals", **require_feeds(take_census(route_traffic(due)), period, strict))
 
 
 def traffic_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,20 @@ from deskmill.plans.customers.contacts import listed_numbers
 from deskmill.sources.landing import Landing
 
 REGISTERS = ("contact", "mobile", "fixed")
+LINE_REGISTERS = {"MOVIL": "mobile", "FIJO": "fixed"}
 
 
-def number_owners(contacts: DataFrame, installed_base: DataFrame) -> DataFrame:
-    """Per ``number``, the greatest id among authorised contacts and among mobile and fixed lines."""
-    listed = listed_numbers(contacts).select("number", "tax_id", F.lit("contact").alias("register"))
-    register = F.when(F.col("kind") == "MOVIL", "mobile").when(F.col("kind") == "FIJO", "fixed")
-    lines = installed_base.select(F.col("phone").alias("number"), "tax_id", register.alias("register"))
-    entries = listed.unionByName(lines).withColumn("id", keyed_customer_id())
-    greatest = (F.max(F.when(F.col("register") == name, F.col("id"))).alias(name) for name in REGISTERS)
-    return entries.groupBy("number").agg(*greatest)
+def line_owners(installed_base: DataFrame) -> DataFrame:
+    """Each delivered line's ``number``, with its customer's id under ``mobile`` or ``fixed``."""
+    owners = (F.when(F.col("kind") == kind, F.col("id")).alias(name) for kind, name in LINE_REGISTERS.items())
+    return installed_base.withColumn("id", keyed_customer_id()).select(F.col("phone").alias("number"), *owners)
+
+
+def number_owners(contacts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per ``number``, the greatest id among authorised contacts and among the mobile and fixed ``line_owners``."""
+    listed = listed_numbers(contacts).select("number", keyed_customer_id().alias("contact"))
+    entries = listed.unionByName(lines, allowMissingColumns=True)
+    return entries.groupBy("number").agg(*(F.max(name).alias(name) for name in REGISTERS))
 
 
 def _caller_keys() -> dict[str, Column]:
@@ -89,7 +93,7 @@ def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer id of every contact, filled in from six sources where the caller gave none."""
     landing = Landing(spark, data_dir)
     traffic = landing.read("traffic")
-    owners = number_owners(landing.sheet("contactos"), landing.read("installed_base"))
+    owners = number_owners(landing.sheet("contactos"), line_owners(landing.read("installed_base")))
     return resolve_identity(traffic, caller_evidence(traffic), owners).select("line_no", "customer_id", "source")
 
 

@@ -1,30 +1,32 @@
 """The daily traffic load: seven raw call and chat feeds become eight enriched reporting tables."""
 
-from collections.abc import Collection
-from functools import reduce
+from collections import Counter
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled, map_values
 from deskmill.functions.identifiers import NUMBER_LENGTH, normalize_phone, seat_of_login
 from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
-from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour
-from deskmill.operators.aggregates import tally
+from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour, within
 from deskmill.operators.joins import keep_members
 from deskmill.operators.loads import periods_from
 from deskmill.periods import ALL_PERIODS, period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
-from deskmill.plans.traffic.arrivals import check_traffic_arrivals
+from deskmill.plans.traffic.arrivals import is_recent, report_stale_feeds, require_feeds, take_census
 from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, route_traffic, service
-from deskmill.plans.traffic.identity import caller_evidence, number_owners, resolve_identity
+from deskmill.plans.traffic.identity import number_owners, resolve_identity
+from deskmill.plans.traffic.memory import RELEASE, CallerMemory
 from deskmill.plans.traffic.segments import with_segments
 from deskmill.plans.workforce.seats import join_seat_snapshot
-from deskmill.running import Report, report, together
+from deskmill.running import Report, log, report, together
 from deskmill.sources.landing import Landing
-from deskmill.tables.warehouse import Warehouse
+from deskmill.sources.ledger import Arrivals
+from deskmill.tables.warehouse import Changes, Draft, Table, Warehouse
 
 TARGETS = ("INBOUND", "CHAT", "ABANDONO", "TRANSFER", "OUTBOUND", "CLEARED", "CALLBACK", "CROSS_INBOUND")
 TABLES = {target: f"traffic_{target.lower()}" for target in TARGETS}
@@ -32,8 +34,8 @@ TABLES = {target: f"traffic_{target.lower()}" for target in TARGETS}
 OTHER_FEEDS_TABLE = "traffic_other"
 ALL_TABLES = (*TABLES.values(), OTHER_FEEDS_TABLE)
 QUARANTINE_TABLE = "traffic_quarantine"
-EVIDENCE_TABLE = "traffic_caller_evidence"
-RELEASE = "traffic"
+# The tables of the contacts that an agent answered.
+ANSWERED_TABLES = (TABLES["INBOUND"], TABLES["CHAT"])
 
 
 def _number() -> Column:
@@ -43,12 +45,13 @@ def _number() -> Column:
     return F.when(outbound, F.substring(dialled, 1, NUMBER_LENGTH)).otherwise(normalize_phone("phone"))
 
 
-def identify_callers(contacts: DataFrame, evidence: DataFrame, earlier: DataFrame, landing: Landing) -> DataFrame:
+def identify_callers(
+    contacts: DataFrame, evidence: DataFrame, earlier: DataFrame, authorised: DataFrame, lines: DataFrame
+) -> DataFrame:
     """Add ``customer_id`` and ``id_source``. All history counts, but only numbers that need it are looked up."""
     asking = evidence.where("has_gap")
     remembered = keep_members(earlier.where(filled("greatest")), asking, ["number"]).withColumn("has_gap", F.lit(False))
-    lines = keep_members(landing.read("installed_base"), asking, {"number": "phone"})
-    owners = number_owners(landing.sheet("contactos"), lines)
+    owners = number_owners(authorised, keep_members(lines, asking, ["number"]))
     return resolve_identity(contacts, evidence.unionByName(remembered), owners).withColumnRenamed("source", "id_source")
 
 
@@ -71,9 +74,31 @@ def enrich_traffic(identified: DataFrame, landing: Landing) -> DataFrame:
     return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")
 
 
-def outside_periods(traffic: DataFrame, periods: Collection[int]) -> DataFrame:
-    """The rows of all other periods, malformed ones too, by a filter with which the scan skips the given ones."""
-    return traffic.where(F.isnull("period") | ~F.col("period").isin([f"{period:06d}" for period in periods]))
+def _survey(memory: CallerMemory, landing: Landing, as_of: date) -> tuple[Arrivals, DataFrame, list[Row]]:
+    """The traffic files to read, their routed rows, and from one scan all that the load checks and reports."""
+    arrivals = memory.arrivals(landing, "traffic")
+    routed = route_traffic(arrivals.landing.read("traffic"))
+    census = take_census(
+        routed,
+        new=F.count_if(within("line_no", memory.next_line) & F.isnull("problem")),
+        rejected=F.count_if(filled("problem") & memory.is_news()),
+        recent=F.count_if(is_recent(as_of)),
+        last_line=F.max("line_no"),
+    )
+    return arrivals, routed, census
+
+
+def _late_rows(memory: CallerMemory, census: list[Row]) -> dict[int, int]:
+    new_rows = sum((Counter({row.period: row.new}) for row in census), Counter())
+    if late := memory.late_rows(new_rows):
+        log.warning("closed months have late traffic rows, which are not stored until they are reloaded: %s", late)
+    return late
+
+
+def _quarantine(memory: CallerMemory, news: DataFrame, expected: int) -> Changes:
+    table = memory.warehouse.table(QUARANTINE_TABLE, "month")
+    rejected = news.where(filled("problem")).withColumn("month", parse_period("period"))
+    return {table: (table.stage(rejected) if expected else Draft(table.warehouse, rejected.schema, []), memory.renews)}
 
 
 def load_contact_traffic(
@@ -81,50 +106,73 @@ def load_contact_traffic(
     warehouse: Warehouse,
     *,
     period: int | None = None,
+    as_of: date | None = None,
     validate_only: bool = False,
     strict: bool = False,
 ) -> Report:
     """Replace all traffic tables together from a period on; by default this month, and last month through day 4.
 
     Rows with a bad period or no route go to a quarantine. A feed that is missing from the reloaded months is warned
-    of, or stops the load if ``strict``. Earlier months are read only once, for what they tell about callers.
+    of, or stops the load if ``strict``; one that stopped before the end of yesterday is only warned of.
+
+    Only new files, and those that hold a reloaded month, are opened. Late rows of an earlier month help to identify
+    callers at once, and are reported until that month is reloaded. A load of all periods reads everything anew.
     """
-    period = period_to_reload(period, CLOSE_DAY)
-    arrivals, _ = together(
+    as_of = as_of or date.today()
+    period = period_to_reload(period, CLOSE_DAY, as_of)
+    memory = CallerMemory(warehouse, period)
+    (arrivals, routed, census), deliveries, _ = together(
         landing.spark,
-        lambda: check_traffic_arrivals(landing, period=period, strict=strict),
-        lambda: landing.check("seat_days", "portfolio_snapshots", "installed_base", sheets=["contactos"]),
+        lambda: _survey(memory, landing, as_of),
+        lambda: memory.arrivals(landing, "installed_base"),
+        lambda: landing.check("seat_days", "portfolio_snapshots", sheets=["contactos"]),
     )
-    evidence_table, quarantine = warehouse.table(EVIDENCE_TABLE, "period"), warehouse.table(QUARANTINE_TABLE, "month")
-    remembered = warehouse.released(RELEASE, [EVIDENCE_TABLE])[EVIDENCE_TABLE]
-    settled = {month for month in remembered.partitions() if not periods_from(period)(month)}
-    routed = route_traffic(outside_periods(landing.read("traffic"), settled))
-    due = F.isnull("problem") & (F.col("period") >= f"{period:06d}")
+    figures = {
+        "period": period,
+        "due": sum(row.loadable for row in census if row.loadable and row.period >= period),
+        "quarantined": sum(row.rejected for row in census),
+        "stale": report_stale_feeds({row.feed: True for row in census if row.recent}, as_of),
+        "late_rows": _late_rows(memory, census),
+        **require_feeds(census, period, strict),
+    }
     if validate_only:
-        counts = tally(routed, due=due, quarantined=filled("problem"))
-        return report("contact_traffic", period=period, **counts, **arrivals)
-
-    evidence, rejected = together(
+        return report("contact_traffic", **figures)
+
+    news = routed.where(memory.is_news())
+    last_line = max((row.last_line for row in census if row.last_line is not None), default=None)
+
+    def stage_tables() -> Changes:
+        (evidence, folded_traffic), (lines, folded_lines) = together(
+            landing.spark,
+            lambda: memory.fold_traffic(news, last_line, figures["late_rows"]),
+            lambda: memory.fold_lines(deliveries),
+        )
+        due = routed.where(F.isnull("problem") & (F.col("period") >= f"{period:06d}")).drop("problem")
+        contacts = identify_callers(due, evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines)
+        rows = enrich_traffic(contacts, landing).withColumn("period", parse_period("period"))
+        table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
+        drafts = warehouse.route_rows(rows, table_name, ALL_TABLES, "period")
+        return {table: (draft, periods_from(period)) for table, draft in drafts.items()} | folded_traffic | folded_lines
+
+    staged = together(
         landing.spark,
-        lambda: evidence_table.stage(caller_evidence(routed)),
-        lambda: quarantine.stage(routed.where(filled("problem")).withColumn("month", parse_period("period"))),
+        stage_tables,
+        partial(_quarantine, memory, news, figures["quarantined"]),
+        partial(memory.note_files, "traffic", arrivals),
+        partial(memory.note_files, "installed_base", deliveries),
     )
-    fresh = evidence.read()
-    contacts = identify_callers(routed.where(due).drop("problem"), fresh, remembered.read(fresh, settled), landing)
-    rows = enrich_traffic(contacts, landing).withColumn("period", parse_period("period"))
-    table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
-    drafts = warehouse.route_rows(rows, table_name, ALL_TABLES, "period")
-
-    changes = {table: (draft, periods_from(period)) for table, draft in drafts.items()}
-    for table, draft in ((evidence_table, evidence), (quarantine, rejected)):
-        changes[table] = draft, lambda month: month not in settled
-    warehouse.publish_together(RELEASE, changes)
-    return report("contact_traffic", period=period, quarantined=rejected.count(), **arrivals)
-
-
-def stored_traffic(warehouse: Warehouse) -> DataFrame:
-    """All traffic tables as of the last load that finished, stacked; ``target`` tells them apart."""
-    return reduce(DataFrame.unionByName, (table.read() for table in warehouse.released(RELEASE, ALL_TABLES).values()))
+    warehouse.publish_together(RELEASE, {table: change for changes in staged for table, change in changes.items()})
+    return report("contact_traffic", **figures)
+
+
+def traffic_tables(warehouse: Warehouse, names: tuple[str, ...] = ALL_TABLES) -> list[Table]:
+    """All or some traffic tables as of the last load that finished."""
+    return list(warehouse.released(RELEASE, names).values())
+
+
+def stored_traffic(warehouse: Warehouse, names: tuple[str, ...] = ALL_TABLES) -> DataFrame:
+    """The rows of ``traffic_tables``, stacked; ``target`` tells them apart."""
+    return reduce(DataFrame.unionByName, (table.read() for table in traffic_tables(warehouse, names)))
 
 
 def contact_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

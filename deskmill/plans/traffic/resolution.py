@@ -55,8 +55,8 @@ def flag_contacts(traffic: DataFrame) -> DataFrame:
             (is_inbound_chat() & F.col("service").isin(*CHAT_SERVICES), "WHATSAPP"),
         ]
     )
-    answered = with_required(traffic.where(is_answered() & filled("agent_start_at")), service=service())
-    contacts = answered.select(
+    answered = traffic.where(is_answered() & filled("agent_start_at")).drop("service")
+    contacts = with_required(answered, service=service()).select(
         "line_no",
         channel.alias("channel"),
         "service",
@@ -75,8 +75,13 @@ def load_first_contact_resolution(
     """Replace the resolution flags from a month on; by default this month, and last month through day 4."""
     period = period_to_reload(period, CLOSE_DAY)
     landing.check("traffic")
+    return store_resolution(landing.read("traffic"), warehouse, period, validate_only)
+
+
+def store_resolution(traffic: DataFrame, warehouse: Warehouse, period: int, validate_only: bool = False) -> Report:
+    """Replace the resolution flags from a month on with those of some raw or stored traffic."""
     table = warehouse.table(TABLE, "period")
-    flagged = flag_contacts(landing.read("traffic").where(within("agent_start_at", first_day(period))))
+    flagged = flag_contacts(traffic.where(within("agent_start_at", first_day(period))))
     check_schema(table.read(like=flagged).schema, StructType.fromDDL(TABLE_SCHEMA), TABLE)
     draft = None if validate_only else table.stage(flagged)
     result = draft.read() if draft else flagged

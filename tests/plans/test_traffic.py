@@ -1,6 +1,7 @@
 """The traffic and resolution jobs."""
 
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,9 @@ from deskmill.plans.traffic.resolution import flag_contacts, load_first_contact_
 from deskmill.plans.traffic.volumes import distinct_callers_approx, handling_percentiles_approx
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
+from tests.plans.test_bad_deliveries import text_of
 from tests.support.comparison import run_sql
-from tests.support.feeds import deliver, rows_wiped, sheet
+from tests.support.feeds import deliver, rows_wiped, sheet, unopenable
 from tests.support.frames import at, column, frame, in_order, on, rows
 
 
@@ -77,6 +79,53 @@ def test_a_reload_knows_earlier_callers_without_reading_their_raw_rows(land, war
     assert identified == [(202604, "71", "own"), (202606, "71", "unique")]
 
 
+def test_late_rows_of_a_closed_month_identify_callers_and_are_reported_until_it_is_reloaded(land, warehouse, stop_at):
+    landing = land(traffic=[call("2026-04-01 10:00", phone="1"), call("2026-04-01 10:00", period="NULL")])
+
+    def load(period: int) -> dict:
+        return load_contact_traffic(Landing(landing.spark, landing.folder), warehouse, period=period)
+
+    load(ALL_PERIODS)
+    late = [call("2026-04-06 10:00", tax_id="7-1"), call("2026-04-07 10:00", media="FAX")]
+    deliver(landing.folder, "traffic", [*late, call("2026-06-01 10:00")])
+    with stop_at("traffic_files"):
+        load(202606)
+    assert [(done["late_rows"], done["quarantined"]) for done in (load(202606), load(202606))] == [
+        ({202604: 1}, 1),
+        ({202604: 1}, 0),
+    ]
+    identified = rows(stored_traffic(warehouse), "line_no", "customer_id", "id_source")
+    assert identified == [(1, None, None), (5, "71", "unique")]
+    assert load(202604)["late_rows"] == {} and column(stored_traffic(warehouse), "line_no") == [1, 3, 5]
+    assert column(warehouse.table("traffic_quarantine").read(), "problem") == ["BAD_PERIOD", "NO_ROUTE"]
+
+
+def test_a_reload_opens_no_old_text_file_and_no_old_delivery_of_lines(land, warehouse):
+    def line(phone: str, tax_id: str, day: str) -> dict:
+        return {"kind": "MOVIL", "phone": phone, "tax_id": tax_id, "loaded_on": on(day)}
+
+    def contact(line_no: int, period: str, phone: str) -> dict:
+        return {"line_no": line_no, "feed": "ABANDONO", "period": period, "phone": phone}
+
+    landing = land(installed_base=[line("1", "11", "2026-05-01")])
+    shutil.rmtree(Path(landing.folder, "traffic.parquet"))
+    (folder := Path(landing.folder, "traffic.csv")).mkdir()
+    (folder / "april.csv").write_text(text_of("traffic", contact(1, "202604", "1"), contact(2, "NULL", "1")))
+    load_contact_traffic(landing, warehouse, period=ALL_PERIODS)
+    (folder / "june.csv").write_text(text_of("traffic", contact(3, "202606", "1"), contact(4, "202606", "2")))
+    deliver(landing.folder, "installed_base", [line("2", "22", "2026-02-01")])
+    with unopenable([folder / "april.csv", Path(landing.folder, "installed_base.parquet", "part-0.parquet")]):
+        load_contact_traffic(Landing(landing.spark, landing.folder), warehouse, period=202606)
+    assert rows(stored_traffic(warehouse), "line_no", "customer_id") == [(1, "11"), (3, "11"), (4, "22")]
+
+
+def test_a_feed_that_stopped_yesterday_afternoon_is_reported(land, warehouse, caplog):
+    landing = land(traffic=[call("2026-06-30 17:00"), call("2026-06-30 16:59:59", feed="ABANDONO")])
+    outcome = load_contact_traffic(landing, warehouse, as_of=on("2026-07-01"), validate_only=True)
+    assert (outcome["period"], outcome["due"], outcome["stale"][:2]) == (202606, 2, ["ABANDONO", "TRANSFER"])
+    assert "from before 2026-06-30 17:00:00" in caplog.text
+
+
 def test_a_feed_that_did_not_arrive_is_reported_or_stops_a_strict_load(spark, land, warehouse, caplog):
     june = [call("2026-06-01 10:00"), call("2026-06-02 10:00", media="FAX"), call("2026-06-02 10:00", feed="ABANDONO")]
     landing = land(traffic=[call("2026-05-04 10:00"), *june, call("2026-06-01 10:00", feed="X", period="6")])
