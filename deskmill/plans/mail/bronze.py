@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
-from deskmill.functions.parsing import parse_iso_time, parse_serial_time, parse_utc_instant
-from deskmill.functions.times import HOUR, nearest_second, period_of, plus_seconds
-from deskmill.operators.aggregates import tally
+from deskmill.functions.parsing import parse_iso_time, parse_serial_time
+from deskmill.functions.times import HOUR, nearest_second, period_of, plus_seconds, within
+from deskmill.operators.aggregates import measure
 from deskmill.operators.filters import with_required
-from deskmill.operators.loads import replace_range
+from deskmill.operators.joins import keep_members
+from deskmill.operators.loads import read_range, stage_range
 from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
-from deskmill.running import Report, report, together
+from deskmill.plans.mail.index import MESSAGE, extend_index, message_index, sent_time
+from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
-from deskmill.tables.scratch import materialize
-from deskmill.tables.warehouse import Warehouse
+from deskmill.tables.warehouse import Draft, Replacing, Warehouse
 
 BRONZE_TABLE = "mail_bronze"
 
@@ -29,11 +30,6 @@ def mailbox_address(mailbox: str = "mailbox") -> Column:
     return F.lower(F.trim(mailbox))
 
 
-def sent_time() -> Column:
-    """When a row of the workbooks was sent, in UTC; null if that cannot be read."""
-    return parse_utc_instant("utc_text")
-
-
 def desk_time(utc: str = "sent_utc") -> Column:
     """A UTC time on the desk's clocks."""
     return plus_seconds(utc, LOCAL_OFFSET)
@@ -55,26 +51,46 @@ def _timed(messages: DataFrame) -> DataFrame:
     return readable.withColumns({"local_at": local, "period": period_of("sent_utc")})
 
 
+def _stage_window(
+    mail_log: DataFrame, warehouse: Warehouse, since: date | None, before: date | None
+) -> tuple[Draft, Replacing, bool]:
+    """Stage the messages that the index has in a window, and say whether all were found as it describes them.
+
+    Only the stretch of lines in which they landed is scanned, and only rows sent in the window leave the scan.
+    """
+    indexed = read_range(message_index(warehouse), "sent_utc", since, before).where(F.col("fate") == MESSAGE)
+    lines = measure(indexed, first=F.min("line_no"), last=F.max("line_no"), count=F.count("*"))
+    in_window = within("sent_utc", since, before)
+    stretch = _timed(mail_log.where(F.col("line_no").between(lines["first"], lines["last"]) & filled("mailbox")))
+    messages = keep_members(stretch.where(in_window), indexed, ["line_no", "message_id", "sent_utc"], null_safe=True)
+    table = warehouse.table(BRONZE_TABLE, "period")
+    draft, replaced = stage_range(table, messages, "sent_utc", since, before, written=F.count_if(in_window))
+    return draft, replaced, draft.figures["written"] == lines["count"]
+
+
 def load_mail_bronze(
-    landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
+    landing: Landing,
+    warehouse: Warehouse,
+    *,
+    since: date | None = None,
+    before: date | None = None,
+    reindex: bool = False,
 ) -> Report:
-    """Replace the bronze messages sent in a window of UTC days, and account for the landed rows left out."""
+    """Replace the bronze messages sent in a window of UTC days, and account for the landed rows left out.
+
+    The index of first-landed messages gains the new lines. It is built anew for a load without a window, if the lines
+    of the window have changed since they were indexed, and with ``reindex``, as after mending older lines in place.
+    """
     mail_log = landing.read("mail_log")
-    table = warehouse.table(BRONZE_TABLE, "period")
-    messages = materialize(consolidate_files(mail_log))
-    written, landed, distinct = together(
-        landing.spark,
-        lambda: replace_range(table, _timed(messages), "sent_utc", since, before).count(),
-        lambda: tally(mail_log, template=F.isnull("mailbox")),
-        lambda: tally(messages, unreadable=sent_time().isNull()),
-    )
-    return report(
-        "mail_bronze_load",
-        written=written,
-        template=landed["template"],
-        repeated=landed["rows"] - landed["template"] - distinct["rows"],
-        unreadable=distinct["unreadable"],
-    )
+    totals = extend_index(mail_log, warehouse, afresh=reindex or (since is None and before is None))
+    draft, replaced, as_indexed = _stage_window(mail_log, warehouse, since, before)
+    if not as_indexed:
+        log.warning("landed mail has changed since it was indexed, so all of it is indexed anew")
+        totals = extend_index(mail_log, warehouse, afresh=True)
+        draft, replaced, _ = _stage_window(mail_log, warehouse, since, before)
+    warehouse.table(BRONZE_TABLE, "period").publish(draft, replaced)
+    left_out = {name: totals[name] for name in ("template", "repeated", "unreadable")}
+    return report("mail_bronze_load", **draft.figures, **left_out)
 
 
 def mail_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:

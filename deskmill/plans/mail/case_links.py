@@ -10,7 +10,7 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.loads import refresh_late_attribute
 from deskmill.plans import closing
 from deskmill.plans.cases.records import MAIL_CASE, latest_cases
-from deskmill.plans.mail.bronze import sent_time
+from deskmill.plans.mail.index import sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.scratch import materialize

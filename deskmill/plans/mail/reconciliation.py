@@ -6,58 +6,55 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.operators.aggregates import tally
 from deskmill.operators.dimensions import UNKNOWN_KEY
-from deskmill.operators.quality import require_none, warn_if_any
-from deskmill.plans.mail.bronze import consolidate_files, sent_time
+from deskmill.operators.quality import require_none
+from deskmill.plans.mail.index import line_counts, message_index
 from deskmill.plans.mail.star import FACT_TABLE, lacks_audit_value, lacks_mandatory_key, load_mail_star
-from deskmill.running import Report, report
+from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
 AUDIT_TABLE = "mail_audit"
 
 
-def reconcile_layers(mail_log: DataFrame, facts: DataFrame) -> DataFrame:
+def reconcile_layers(mail_log: DataFrame, index: DataFrame, facts: DataFrame) -> DataFrame:
     """Per file, its raw rows split into template, repeated, unreadable and fact rows.
 
-    The verdict is OK if those add up and no fact points to an unknown mailbox or direction.
+    The raw rows are only counted; what became of them was settled when they were indexed. The verdict is OK if the four
+    add up, as they do not while mail waits to be loaded, and no fact points to an unknown mailbox or direction.
     """
-    raw = mail_log.groupBy("file_name").agg(
-        F.count("*").alias("raw_rows"), F.count_if(F.isnull("mailbox")).alias("template_rows")
-    )
-    distinct = consolidate_files(mail_log).groupBy("file_name")
-    kept = distinct.agg(F.count("*").alias("kept_rows"), F.count_if(sent_time().isNull()).alias("unreadable_rows"))
+    raw = mail_log.groupBy("file_name").agg(F.count("*").alias("raw_rows"))
+    judged = index.groupBy("file_name").agg(*(count.alias(f"{name}_rows") for name, count in line_counts().items()))
     loaded = facts.groupBy("file_name").agg(
         F.count("*").alias("fact_rows"),
         F.count_if(lacks_mandatory_key()).alias("unknown_key_rows"),
         F.count_if(F.col("unit_key") == UNKNOWN_KEY).alias("unknown_unit_rows"),
+        F.count_if(lacks_audit_value()).alias("unaudited_rows"),
     )
-    adds_up = F.col("fact_rows") + F.col("unreadable_rows") == F.col("kept_rows")
-    files = raw.join(kept, "file_name", "left").join(loaded, "file_name", "left").fillna(0)
-    return files.select(
-        "file_name",
-        "raw_rows",
-        "template_rows",
-        (F.col("raw_rows") - F.col("template_rows") - F.col("kept_rows")).alias("repeated_rows"),
-        "unreadable_rows",
-        "fact_rows",
-        "unknown_key_rows",
-        "unknown_unit_rows",
-        F.when(adds_up & (F.col("unknown_key_rows") == 0), "OK").otherwise("FAILED").alias("verdict"),
-    )
+    accounted = F.col("template_rows") + F.col("repeated_rows") + F.col("unreadable_rows") + F.col("fact_rows")
+    sound = (accounted == F.col("raw_rows")) & (F.col("unknown_key_rows") == 0)
+    files = raw.join(judged.drop("messages_rows"), "file_name", "left").join(loaded, "file_name", "left").fillna(0)
+    return files.withColumn("verdict", F.when(sound, "OK").otherwise("FAILED"))
 
 
 def audit_mail_layers(landing: Landing, warehouse: Warehouse) -> Report:
     """Reconcile the landed mail with the stored facts and append the outcome to the audit table."""
-    facts, run_id = warehouse.table(FACT_TABLE).read(), uuid4().hex
-    require_none(facts.where(lacks_audit_value()).select("line_no"), "facts lack their audit values")
-    outcome = reconcile_layers(landing.read("mail_log"), facts).withColumn("run_id", F.lit(run_id))
-    audited = warehouse.table(AUDIT_TABLE).append(outcome).read()
-    unplaced = audited.select("file_name", "unknown_unit_rows").where(F.col("unknown_unit_rows") > 0)
-    warn_if_any(unplaced, "facts have no business unit")
-    counts = tally(audited, failed=F.col("verdict") != "OK")
-    return report("mail_layer_reconciliation", run_id=run_id, files=counts["rows"], failed=counts["failed"])
+    facts, audit, run_id = warehouse.table(FACT_TABLE).read(), warehouse.table(AUDIT_TABLE), uuid4().hex
+    outcome = reconcile_layers(landing.read("mail_log"), message_index(warehouse).read(), facts)
+    draft = audit.stage(
+        outcome.withColumn("run_id", F.lit(run_id)),
+        files=F.count("*"),
+        failed=F.count_if(F.col("verdict") != "OK"),
+        unaudited=F.sum("unaudited_rows"),
+        unplaced=F.sum("unknown_unit_rows"),
+    )
+    figures = dict(draft.figures)
+    if figures.pop("unaudited"):
+        require_none(facts.where(lacks_audit_value()).select("line_no"), "facts lack their audit values")
+    if unplaced := figures.pop("unplaced"):
+        log.warning("%d facts have no business unit; run %s of %s has them by file", unplaced, run_id, AUDIT_TABLE)
+    audit.publish(draft.without("unaudited_rows"), lambda partition: False)
+    return report("mail_layer_reconciliation", run_id=run_id, **figures)
 
 
 def mail_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import recode
 from deskmill.functions.text import matches, trim_to_null
 from deskmill.functions.times import date_of
-from deskmill.operators.aggregates import majority_value, tally
+from deskmill.operators.aggregates import counting, majority_value
 from deskmill.operators.joins import join_asof
 from deskmill.operators.loads import read_range, replace_range
 from deskmill.plans import closing
@@ -72,9 +72,9 @@ def load_mail_silver(
     """Replace the silver messages of a window of UTC days from the stored bronze table."""
     bronze = read_range(warehouse.table(BRONZE_TABLE), "sent_utc", since, before)
     silver = silver_messages(bronze, landing.read("seat_days"), landing.read("case_extracts"))
-    written = replace_range(warehouse.table(SILVER_TABLE, "period"), silver, "sent_utc", since, before)
-    counts = tally(written.read(), without_seat=F.isnull("seat_no"), without_unit=F.isnull("unit"))
-    return report("mail_silver_load", **counts)
+    counts = counting(without_seat=F.isnull("seat_no"), without_unit=F.isnull("unit"))
+    written = replace_range(warehouse.table(SILVER_TABLE, "period"), silver, "sent_utc", since, before, **counts)
+    return report("mail_silver_load", **written.figures)
 
 
 def mail_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

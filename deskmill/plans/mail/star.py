@@ -1,6 +1,6 @@
 """Gold: a fact per message, with dimensions for date, mailbox, direction, subject group and unit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deskmill.errors import QualityError
 from deskmill.functions.columns import any_of
 from deskmill.functions.times import date_key, within
-from deskmill.operators.aggregates import tally
 from deskmill.operators.dimensions import UNKNOWN_KEY, Dimension, build_fact, extend_dimension, with_members
 from deskmill.operators.loads import read_range, stage_range
 from deskmill.periods import first_day, open_period
@@ -73,10 +72,15 @@ def message_facts(
     return build_fact(facts, dimensions).withColumns(dict(zip(AUDIT_COLUMNS, audit, strict=True)))
 
 
-def _reconcile(silver: DataFrame, facts: DataFrame) -> Report:
+def _fact_counts(in_window: Column) -> dict[str, Column]:
+    """What is observed while the facts are written; a month that the window cuts is written with its other facts."""
+    classes = {"fact_rows": F.lit(True), "unaudited": lacks_audit_value(), "unknown_keys": lacks_mandatory_key()}
+    return {name: F.count_if(in_window & condition) for name, condition in classes.items()}
+
+
+def _reconcile(silver_rows: int, counts: Mapping[str, int]) -> Report:
     """Counts and a verdict: lost, doubled or unaudited facts fail, while unknown mandatory keys are only noted."""
-    counts = tally(facts, unaudited=lacks_audit_value(), unknown_keys=lacks_mandatory_key())
-    figures = {"silver_rows": silver.count(), "fact_rows": counts.pop("rows"), **counts}
+    figures = {"silver_rows": silver_rows, **counts}
     if figures["fact_rows"] != figures["silver_rows"] or figures["unaudited"]:
         return {**figures, "verdict": "FAILED"}
     return {**figures, "verdict": "UNKNOWN_KEYS" if figures["unknown_keys"] else "OK"}
@@ -95,8 +99,9 @@ def load_mail_gold(
     in_window, run_id = within("sent_utc", since, before), uuid4().hex
     silver = read_range(warehouse.table(SILVER_TABLE), "sent_utc", since, before)
     _, direction, subject, unit = dimensions = mail_dimensions(warehouse)
-    together(
+    silver_rows, *_ = together(
         landing.spark,
+        silver.count,
         lambda: merge_mailboxes(landing, warehouse),
         lambda: extend_date_dimension(warehouse, silver, "local_at", desk_calendar(landing)),
         lambda: extend_dimension(direction, silver),
@@ -105,8 +110,8 @@ def load_mail_gold(
     )
     table = warehouse.table(FACT_TABLE, "period")
     facts = message_facts(silver, dimensions, SILVER_TABLE, run_id, "agent_name", "conversation_id", "case_numbers")
-    draft, replaced = stage_range(table, facts, "sent_utc", since, before)
-    figures = {"run_id": run_id, **_reconcile(silver, draft.read().where(in_window))}
+    draft, replaced = stage_range(table, facts, "sent_utc", since, before, **_fact_counts(in_window))
+    figures = {"run_id": run_id, **_reconcile(silver_rows, draft.figures)}
     _log_run(warehouse, figures)
     if figures["verdict"] == "FAILED":
         raise QualityError(f"the facts do not reconcile with silver: {figures}")
@@ -121,11 +126,12 @@ def load_mail_star(
     since: date | None = None,
     before: date | None = None,
     start_at: str | None = None,
+    reindex: bool = False,
 ) -> Report:
     """Reload a window of UTC days through bronze, silver and gold; by default this month, and last through day 7."""
     window = {"since": since or first_day(open_period(date.today(), CLOSE_DAY)), "before": before}
     layers = {
-        "bronze": lambda: load_mail_bronze(landing, warehouse, **window),
+        "bronze": lambda: load_mail_bronze(landing, warehouse, **window, reindex=reindex),
         "silver": lambda: load_mail_silver(landing, warehouse, **window),
         "gold": lambda: load_mail_gold(landing, warehouse, **window),
     }

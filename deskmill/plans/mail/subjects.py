@@ -8,6 +8,7 @@ from deskmill.sources.landing import Landing
 INBOUND = "Entrada"
 OUTBOUND = "Salida"
 BOUNCE = "REBOTE"
+INTRODUCTION = "PRESENTACIÓN"
 
 # What mail servers put in the subject of a bounce.
 BOUNCE_PHRASES = (
@@ -23,7 +24,7 @@ SUBJECT_RULES = (
     TextRule(BOUNCE, "subject", BOUNCE_PHRASES),
     TextRule("SEGUIMIENTO TÉCNICA", "contact", ("tecnica@mesa.example",), "item", {"direction": INBOUND}),
     TextRule("SEGUIMIENTO VENTAS", "contact", ("ventas@mesa.example",), "item", {"direction": INBOUND}),
-    TextRule("PRESENTACIÓN", "subject", ("presentacion",), "word"),
+    TextRule(INTRODUCTION, "subject", ("presentacion",), "word"),
     TextRule("PRUEBA", "subject", ("prueba",)),
     TextRule("PROMO", "subject", ("promo",)),
 )

@@ -1,6 +1,9 @@
 """The mail layers. The messages are made up for the tests."""
 
+from pathlib import Path
+
 from deskmill import plans
+from deskmill.catalog import statements_in
 from deskmill.operators.business_time import WorkingCalendar
 from deskmill.plans.calendar import extend_date_dimension, read_date_dimension
 from deskmill.plans.mail.bronze import load_mail_bronze
@@ -10,9 +13,11 @@ from deskmill.plans.mail.reconciliation import audit_mail_layers
 from deskmill.plans.mail.silver import load_mail_silver
 from deskmill.plans.mail.star import load_mail_star, mail_star
 from deskmill.plans.mail.subjects import SUBJECT_RULES
-from tests.support.comparison import differences, run_sql, statements_in
-from tests.support.feeds import sheet
+from deskmill.sources.landing import Landing
+from tests.support.comparison import differences, run_sql
+from tests.support.feeds import deliver, rows_wiped, sheet
 from tests.support.frames import at, column, frame, on, rows
+from tests.support.plans import largest_shuffle, planned, written_frames
 
 MEMBERS = {"mailbox_key": "mailbox", "direction_key": "direction", "subject_key": "subject_group", "unit_key": "unit"}
 
@@ -30,6 +35,35 @@ def test_bronze_accounts_for_every_row_and_reloads_a_window(land, warehouse):
     assert rows(warehouse.table("mail_silver").read(), "message_id", "coordinator") == [("b", "ANA PAZ")]
 
 
+def test_a_reload_and_its_audit_neither_read_nor_shuffle_older_raw_mail(land, warehouse):
+    older = [mail(f"old {number}", "2026-04-10", agent_name="Luz") for number in range(500)]
+    landing = land(mail_log=[*older, mail("unreadable", "x"), mail(None, "2026-04-11")])
+    load_mail_star(landing, warehouse, since=on("2026-01-01"))
+    again = [mail(name, "2026-06-01", file_name="b") for name in ("old 7", "unreadable", None, "new", "new")]
+    deliver(landing.folder, "mail_log", [*again, mail("new", "2026-06-02"), {"mailbox": None}])
+    landing = Landing(landing.spark, landing.folder)
+    with rows_wiped([Path(landing.folder, "mail_log.parquet", "part-0.parquet")]), written_frames() as frames:
+        outcome = load_mail_star(landing, warehouse, since=on("2026-06-01"))
+    assert outcome["bronze"] == {"written": 1, "template": 1, "repeated": 5, "unreadable": 1}
+    assert largest_shuffle(frames[:2]) < 10
+
+    with written_frames() as frames:
+        assert audit_mail_layers(landing, warehouse)["failed"] == 0
+    assert "message_id" not in planned(frames[0])
+    counts = rows(warehouse.table("mail_audit").read(), "raw_rows", "template_rows", "repeated_rows", "fact_rows")
+    assert counts == [(5, 0, 4, 1), (504, 1, 1, 501)]
+
+
+def test_lines_that_change_in_place_are_indexed_anew(land, warehouse):
+    def load(*messages: dict, **options) -> list[str]:
+        load_mail_bronze(land(mail_log=list(messages)), warehouse, since=on("2026-06-01"), **options)
+        return column(warehouse.table("mail_bronze").read(), "message_id")
+
+    assert load(mail("a", "2026-06-01"), mail("b", "x")) == ["a"]
+    assert load(mail("c", "2026-06-01"), mail("b", "x")) == ["c"]
+    assert load(mail("c", "2026-06-01"), mail("b", "2026-06-02"), reindex=True) == ["b", "c"]
+
+
 def test_the_star_holds_what_the_layers_say_under_one_key_per_member(spark, damaged_dir):
     sql = statements_in(plans)
     expected = run_sql(
