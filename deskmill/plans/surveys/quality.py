@@ -1,5 +1,6 @@
 """The quality table: every answer scored and set in its context."""
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
@@ -12,51 +13,31 @@ from deskmill.functions.text import is_blank
 from deskmill.functions.times import classify_opening_hours, period_of, within
 from deskmill.operators.aggregates import tally
 from deskmill.operators.filters import with_required
-from deskmill.operators.joins import keep_members, key_columns, lookup, lookup_first
+from deskmill.operators.joins import keep_members, lookup
 from deskmill.operators.loads import upsert
 from deskmill.operators.quality import check_data_freshness, required_time
-from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.surveys.answers import latest_answers, score_surveys
+from deskmill.plans.surveys.contacts import first_contacts, first_per_connection, remember_landed_contacts
 from deskmill.plans.surveys.matching import with_agent_tenure
-from deskmill.plans.traffic.feeds import connection, is_answered
+from deskmill.plans.traffic.feeds import connection
 from deskmill.running import Report, log, report, together
 from deskmill.sources.landing import Landing
+from deskmill.tables.buckets import BucketedTable
 from deskmill.tables.warehouse import Warehouse
 
 TABLE = "survey_quality"
-CONTACTS_TABLE = "survey_first_contacts"
 
 # How much the opinion of premium and of other customers weighs in the overall score.
 PREMIUM_WEIGHTS = {"SI": Decimal("0.6"), "NO": Decimal("0.4")}
 
 
-def first_contacts(traffic: DataFrame) -> DataFrame:
-    """The answered contact that landed first for each ``connection``."""
-    answered = with_required(traffic.where(is_answered()), connection=connection())
-    return keep_one(answered.select("connection", "line_no", "business_result"), ["connection"], ["line_no"])
-
-
-def _remember_first_contacts(traffic: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the first contacts among the lines that have landed since the last merge, and return all that are stored.
-
-    A connection that returns in a later delivery is stored again, with a higher line number that loses any lookup.
-    """
-    table = warehouse.table(CONTACTS_TABLE)
-    draft = table.stage(first_contacts(traffic.where(within("line_no", table.marks().get("next_line")))))
-    last_line = draft.read().agg(F.max("line_no")).first()[0]
-    table.publish(draft, lambda partition: False, None if last_line is None else {"next_line": last_line + 1})
-    return table.read()
-
-
 def with_interaction(answers: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add the first answered contact with the answer's connection id, and the ``outcome`` that its agent noted."""
-    key = {"connection": connection()}
-    answered = contacts.withColumn("contact_line_no", F.col("line_no"))
-    asked_about = keep_members(answered, answers.select(*key_columns(key)), ["connection"])
-    matched = lookup_first(answers, asked_about, key, ["line_no"], "contact_line_no", "business_result")
+    """Add the first of the contacts with the answer's connection id, and the ``outcome`` that its agent noted."""
+    first = first_per_connection(contacts).withColumnRenamed("line_no", "contact_line_no")
+    matched = lookup(answers, first, {"connection": connection()})
     result = F.col("business_result")
     outcome = recode([(result.isNull(), "No encontrados"), (is_blank(result), "NO TIPIFICADOS")], result)
     return matched.withColumn("outcome", outcome).drop("business_result")
@@ -86,24 +67,39 @@ def merge_survey_quality(
     since: date | None = None,
     before: date | None = None,
     validate_only: bool = False,
+    buckets: int | None = None,
 ) -> Report:
-    """Score the answers delivered in a range of days and merge them into the quality table by their id."""
-    landing.check("survey_answers", "traffic")
+    """Score the answers delivered in a range of days and merge them into the quality table by their id.
+
+    Raw traffic is read once, as it lands, into a table of first contacts. The first merge fixes its ``buckets``.
+    """
+    together(landing.spark, lambda: landing.check("survey_answers"), lambda: landing.check("traffic"))
     delivered = landing.read("survey_answers").where(within("loaded_on", since, before))
     traffic = landing.read("traffic")
-    stale, contacts = together(
-        landing.spark,
-        lambda: _stale_channels(delivered, as_of),
-        lambda: first_contacts(traffic) if validate_only else _remember_first_contacts(traffic, warehouse),
-    )
-    answers = with_interaction(score_surveys(latest_answers(delivered)), contacts)
-    if validate_only:
-        return report("survey_quality", stale=stale, **tally(answers, unmatched=F.isnull("contact_line_no")))
-    answers = with_weighted_score(answers, landing.read("portfolio_snapshots"))
-    answers = with_agent_tenure(answers, landing.sheet("dotacion"))
-    hours_band = classify_opening_hours("event_at", F.hour("event_at"), desk_calendar(landing).is_holiday)
-    answers = answers.withColumns({"hours_band": hours_band, "month": period_of("event_at")})
-    counts = upsert(warehouse.table(TABLE, "month"), answers, ["survey_id"], version="line_no")
+    if not validate_only:
+        return merge_answers(
+            delivered, landing, warehouse, as_of, lambda: remember_landed_contacts(traffic, warehouse, buckets)
+        )
+    contacts = keep_members(first_contacts(traffic), delivered.select(connection().alias("connection")), ["connection"])
+    counts = tally(with_interaction(latest_answers(delivered), contacts), unmatched=F.isnull("contact_line_no"))
+    return report("survey_quality", stale=_stale_channels(delivered, as_of), **counts)
+
+
+def merge_answers(
+    delivered: DataFrame, landing: Landing, warehouse: Warehouse, as_of: date, remember: Callable[[], BucketedTable]
+) -> Report:
+    """Merge answers into the quality table, tied to the stored first contacts that ``remember`` brings up to date."""
+
+    def in_context() -> DataFrame:
+        weighted = with_weighted_score(score_surveys(latest_answers(delivered)), landing.read("portfolio_snapshots"))
+        hours_band = classify_opening_hours("event_at", F.hour("event_at"), desk_calendar(landing).is_holiday)
+        staffed = with_agent_tenure(weighted, landing.sheet("dotacion"))
+        return staffed.withColumns({"hours_band": hours_band, "month": period_of("event_at")})
+
+    contacts, answers, stale = together(landing.spark, remember, in_context, lambda: _stale_channels(delivered, as_of))
+    with contacts.rows_of(delivered.select(connection().alias("connection"))) as asked_about:
+        rows = with_interaction(answers, asked_about)
+        counts = upsert(warehouse.table(TABLE, "month"), rows, ["survey_id"], version="line_no")
     return report("survey_quality", stale=stale, **counts)
 
 
