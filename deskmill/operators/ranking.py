@@ -45,3 +45,16 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], into: str) -> DataFr
         next_number += rows
     number = F.col("_local_id") + F.get(F.lit(shifts), F.col("_stretch"))
     return ordered.withColumn(into, number).drop(*ids)
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], into: str) -> DataFrame:
+    """Keep all rows, each with its ordinal from 1 among those of its key; null keys form a group like any other.
+
+    A ranking window would sort each key in one task. Here all rows are numbered in one range sort, which cuts through a
+    hot key wherever the sizes call for it, and each key's first number is then taken off.
+    """
+    numbered = number_rows(df, [*keys, *order], "_position")
+    groups = numbered.groupBy(*(F.col(key).alias(f"_own_{key}") for key in keys))
+    firsts = groups.agg(F.min("_position").alias("_first"))
+    joined = numbered.join(firsts, [F.col(key).eqNullSafe(F.col(f"_own_{key}")) for key in keys])
+    return joined.withColumn(into, F.col("_position") - F.col("_first") + 1).drop("_position", *firsts.columns)
