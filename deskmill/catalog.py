@@ -3,7 +3,10 @@
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +43,20 @@ def jobs() -> dict[str, Callable[..., Report]]:
         for function in _public_functions()
         if inspect.signature(function).return_annotation is Report and set(inputs_of(function)) <= JOB_INPUTS
     }
+
+
+def statements_in(package: ModuleType) -> dict[str, str]:
+    """The DuckDB SQL below a package, by the name of the query that each file states.
+
+    In a file, ``{{name}}`` stands for the result of another of the desk's queries.
+    """
+
+    def files_of(module: ModuleType) -> dict[str, str]:
+        paths = sorted(Path(module.__file__).parent.rglob("*.sql"))
+        return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+    def expanded(text: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{expanded(others[mention[1]])})", text)
+
+    others = files_of(plans)
+    return {name: expanded(text) for name, text in files_of(package).items()}

@@ -19,3 +19,12 @@ class StepFailed(RuntimeError):
     def __init__(self, step: str):
         super().__init__(f"step {step!r} failed; the steps before it are published")
         self.step = step
+
+
+class JobsFailed(RuntimeError):
+    """Some jobs of a chain stayed failed, with these ``errors``; the others have run and given their ``results``."""
+
+    def __init__(self, errors: dict[str, Exception], results: dict[str, object]):
+        super().__init__(f"jobs {list(errors)} failed; jobs {list(results)} are published")
+        self.errors = errors
+        self.results = results

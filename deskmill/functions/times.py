@@ -64,6 +64,12 @@ def following_period(period: ColumnLike) -> Column:
     return F.when(value % 100 == 12, value - 11 + 100).otherwise(value + 1)
 
 
+def preceding_period(period: ColumnLike) -> Column:
+    """The month before a yyyyMM number."""
+    value = as_column(period)
+    return F.when(value % 100 == 1, value + 11 - 100).otherwise(value - 1)
+
+
 def date_key(time: ColumnLike) -> Column:
     """The day of a date or time as the number yyyyMMdd."""
     return period_of(time) * 100 + F.dayofmonth(time)

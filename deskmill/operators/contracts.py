@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     IntegralType,
     StringType,
     StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
     VarcharType,
@@ -108,6 +109,12 @@ def declared_column(field: StructField, name: str) -> ColumnSpec:
     )
 
 
+def source_texts(contract: Sequence[ColumnSpec]) -> StructType:
+    """The text columns that a contract reads."""
+    names = dict.fromkeys(spec.source or spec.target for spec in contract)
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _conversions(df: DataFrame, contract: Sequence[ColumnSpec]) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with each column's cleaned text and parsed value, and every rule as a condition over them."""
     texts = {f"_text_{spec.target}": spec.clean(F.col(spec.source or spec.target)) for spec in contract}

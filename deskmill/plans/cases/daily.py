@@ -19,7 +19,7 @@ from deskmill.plans.cases.records import COMMENTS, HISTORY, log_feed
 from deskmill.plans.cases.tracking import TRACKING_TABLE, CaseSources, tracking_stages
 from deskmill.plans.cases.watchlists import load_case_watchlists, stored_watchlists
 from deskmill.plans.sla.compliance import COMPLIANCE_TABLE, compliance_stages
-from deskmill.running import Report, report, run_steps, together
+from deskmill.running import Report, only_warning, report, run_steps, together
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
@@ -69,12 +69,12 @@ def run_case_day(landing: Landing, warehouse: Warehouse, *, as_of: datetime, sin
     """Load the case feeds delivered from a day on, skipping stale ones, and rebuild both reporting tables.
 
     Each finished step is recorded, so starting a stopped run again with the same as-of time goes
-    on where it stopped.
+    on where it stopped. Neither table needs the credit notes, so a failure in mining those is only a warning.
     """
     steps = {
         "extracts": partial(_ingest_extracts, landing, warehouse, since, as_of),
         "logs": partial(_ingest_logs, landing, warehouse, since, as_of),
-        "credit_notes": partial(mine_stored_descriptions, warehouse),
+        "credit_notes": partial(only_warning, "credit_notes", partial(mine_stored_descriptions, warehouse)),
         "watchlists": partial(load_case_watchlists, landing, warehouse),
         "tracking": partial(_rebuild_tracking, landing, warehouse, as_of),
         "compliance": partial(_rebuild_compliance, landing, warehouse, as_of),

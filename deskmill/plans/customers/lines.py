@@ -30,6 +30,25 @@ def delivered_period() -> Column:
     return period_text(F.add_months("loaded_on", -1))
 
 
+def _is_too_long() -> Column:
+    return holds(F.greatest(*map(F.length, LINE_COLUMNS)) > TEXT_WIDTH)
+
+
+def _last_deliveries(installed_base: DataFrame, period: int) -> tuple[DataFrame, DataFrame]:
+    """The last delivery of each kind and ``month``, and those of its rows that claim that month."""
+    landed = installed_base.withColumn("month", delivered_period().cast("int"))
+    if period != ALL_PERIODS:
+        landed = landed.where(F.col("month") == period)
+    deliveries = materialize(landed.groupBy("kind", "month").agg(F.max("loaded_on").alias("loaded_on")))
+    claiming = landed.where(F.col("period") == delivered_period())
+    return deliveries, keep_members(claiming, deliveries, ["kind", "loaded_on"])
+
+
+def monthly_lines(installed_base: DataFrame) -> DataFrame:
+    """The rows that a load of all months would store as the history, each with its ``month``."""
+    return _last_deliveries(installed_base, ALL_PERIODS)[1].where(~_is_too_long())
+
+
 def _newest_deliveries(warehouse: Warehouse) -> DataFrame:
     deliveries = warehouse.table(DELIVERIES_TABLE).read()
     return deliveries.groupBy("kind").agg(F.max("loaded_on").alias("loaded_on"), F.max("month").alias("month"))
@@ -52,12 +71,8 @@ def load_installed_base(landing: Landing, warehouse: Warehouse, *, period: int =
     replaces its month even if none of its rows is left.
     """
     landing.check("installed_base")
-    landed = landing.read("installed_base").withColumn("month", delivered_period().cast("int"))
-    if checked_period(period) != ALL_PERIODS:
-        landed = landed.where(F.col("month") == period)
-    deliveries = materialize(landed.groupBy("kind", "month").agg(F.max("loaded_on").alias("loaded_on")))
-    rows = keep_members(landed.where(F.col("period") == delivered_period()), deliveries, ["kind", "loaded_on"])
-    too_long = holds(F.greatest(*map(F.length, LINE_COLUMNS)) > TEXT_WIDTH)
+    deliveries, rows = _last_deliveries(landing.read("installed_base"), checked_period(period))
+    too_long = _is_too_long()
 
     def replace(name: str, selected: Column) -> int:
         table = warehouse.table(name, "month")

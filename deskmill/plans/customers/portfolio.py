@@ -50,16 +50,20 @@ def current_customers(portfolio: DataFrame) -> DataFrame:
     return customers_in(last_periods(portfolio, "snapshot_date"))
 
 
-def enrich_roles(snapshot: DataFrame, seat_days: DataFrame) -> DataFrame:
-    """Take the four staff names, and the owner's employee id, from the newest seat sheet where it knows them."""
-    roster = last_periods(seat_days, "snapshot_date").select(
+def newest_roster(seat_days: DataFrame) -> DataFrame:
+    """The people of the newest seat sheet, spelled as the portfolio refers to them."""
+    return last_periods(seat_days, "snapshot_date").select(
         "line_no",
         trim_to_null("seat_id").alias("seat_id"),
         trim_to_null("agent_tax_id").alias("agent_tax_id"),
         F.upper(trim_to_null("agent_name")).alias("agent_name"),
         trim_to_null("employee_id").alias("owner_employee_id"),
     )
-    newest = [F.desc("line_no")]
+
+
+def enrich_roles(snapshot: DataFrame, seat_days: DataFrame) -> DataFrame:
+    """Take the four staff names, and the owner's employee id, from the newest seat sheet where it knows them."""
+    roster, newest = newest_roster(seat_days), [F.desc("line_no")]
     for name, on in ROLES.items():
         snapshot = update_from(snapshot, roster, on, newest, {name: "agent_name"})
     return lookup_first(snapshot, roster, ROLES["owner_name"], newest, "owner_employee_id")

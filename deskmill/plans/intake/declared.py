@@ -29,6 +29,14 @@ def plain_name(header: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", unaccented.lower()))
 
 
+def read_text_columns(spark: SparkSession, folder: str, texts: StructType, sheet: str | None = None) -> DataFrame:
+    """Some columns of all delimited files in a folder, or of a sheet of its workbooks; fails if any file lacks one."""
+    scan = read_workbooks(spark, folder, sheet, texts) if sheet else read_delimited(spark, folder, texts)
+    if scan.skipped:
+        raise UnreadableDelivery(f"files in {folder} cannot be read: {scan.skipped}")
+    return scan.rows.drop("unreadable")
+
+
 def _store(converted: DataFrame, table: Table, period: int, strict: bool) -> dict[str, int]:
     accepted, rejected = split_rejects(converted)
     if strict:
@@ -58,12 +66,8 @@ def load_declared_files(
     period = checked_period(period)
     declared = StructType.fromDDL(columns)
     texts = StructType([StructField(name, StringType()) for name in declared.names])
-    spark = warehouse.spark
-    scan = read_workbooks(spark, folder, sheet, texts) if sheet else read_delimited(spark, folder, texts)
-    if scan.skipped:
-        raise UnreadableDelivery(f"files for {table} cannot be read: {scan.skipped}")
-
-    rows = scan.rows.toDF(*map(plain_name, scan.rows.columns)).drop("unreadable")
+    found = read_text_columns(warehouse.spark, folder, texts, sheet)
+    rows = found.toDF(*map(plain_name, found.columns))
     contract = [declared_column(field, plain_name(field.name)) for field in declared]
     converted = convert_columns(rows, contract, keep=rows.columns[len(contract) :])
     target = warehouse.table(table, plain_name(period_column) if period_column else None)

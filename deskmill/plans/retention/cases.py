@@ -7,7 +7,7 @@ from deskmill.functions.columns import filled, holds
 from deskmill.functions.parsing import parse_digits, parse_period, twelve_hour_time
 from deskmill.functions.text import is_blank, match_key, without
 from deskmill.functions.times import date_of, period_of
-from deskmill.operators.business_time import DAY_MINUTES, BusinessTime
+from deskmill.operators.business_time import DAY_MINUTES, BusinessTime, WorkingCalendar
 from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
@@ -66,17 +66,17 @@ def retention_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_notes(Landing(spark, data_dir))
 
 
-def _dated_cases(landing: Landing, clock: BusinessTime) -> DataFrame:
+def dated_cases(landing: Landing, calendar: WorkingCalendar) -> DataFrame:
     """The retention cases whose opening, and closing if any, the calendar covers."""
     cases = latest_cases(landing.read("case_extracts")).where(match_key("reason") == RETENTION_REASON)
-    covered = clock.calendar.covers("opened_at") & (F.isnull("closed_at") | clock.calendar.covers("closed_at"))
-    return inside_calendar(cases.select("case_id", "opened_at", "closed_at"), covered, "retention handling")
+    covered = calendar.covers("opened_at") & (F.isnull("closed_at") | calendar.covers("closed_at"))
+    return inside_calendar(cases.select("case_id", "opened_at", "closed_at", "tax_id"), covered, "retention handling")
 
 
 def resolution_days(landing: Landing) -> DataFrame:
     """The working days between the start of each retention case and its closing, against the two targets."""
     clock = BusinessTime(landing.spark, desk_calendar(landing))
-    started = clock.snap_business_start(_dated_cases(landing, clock), "opened_at", "start")
+    started = clock.snap_business_start(dated_cases(landing, clock.calendar), "opened_at", "start")
     counted = clock.with_working_index(started, "closed_at", "closed_index")
     days = F.when(filled("closed_at"), F.greatest(F.col("closed_index") - F.col("start_index"), F.lit(0)))
     return counted.select(
@@ -97,7 +97,7 @@ def retention_handling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working time that each closed retention case took, in minutes, hours and days of 24 hours."""
     landing = Landing(spark, data_dir)
     clock = BusinessTime(spark, desk_calendar(landing))
-    closed = _dated_cases(landing, clock).where(filled("closed_at"))
+    closed = dated_cases(landing, clock.calendar).where(filled("closed_at"))
     snapped = clock.snap_business_end(clock.snap_business_start(closed, "opened_at", "start"), "closed_at", "end")
     return clock.business_minutes(snapped, "start", "end", "minutes").select(
         "case_id",

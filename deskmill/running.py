@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from deskmill.errors import StepFailed
+from deskmill.errors import JobsFailed, StepFailed
 
 log = logging.getLogger("deskmill")
 
@@ -27,14 +27,8 @@ def run_steps(
     steps: Mapping[str, Callable[[], Any]], start_at: str | None = None, only: str | None = None
 ) -> Report:
     """Run steps in order, all of them, those from ``start_at`` on or ``only`` one; a failure stops the rest."""
-    names = list(steps)
-    chosen = only or start_at
-    if chosen is not None:
-        if chosen not in steps:
-            raise ValueError(f"unknown step {chosen!r}; the steps are {names}")
-        names = [only] if only else names[names.index(chosen) :]
     results = {}
-    for name in names:
+    for name in _chosen(list(steps), start_at, only):
         try:
             results[name] = steps[name]()
         except Exception as error:
@@ -42,6 +36,46 @@ def run_steps(
     return results
 
 
+def run_chain(jobs: Mapping[str, Callable[[], Any]], only: str | None = None, attempts: int = 1) -> Report:
+    """Run jobs in order, or ``only`` one, trying each up to ``attempts`` times and logging how it ended.
+
+    A job that stays failed does not stop the later ones, but fails the chain once they have run.
+    """
+    results, errors = {}, {}
+    for name in _chosen(list(jobs), None, only):
+        for attempt in range(1, max(attempts, 1) + 1):
+            try:
+                results[name] = jobs[name]()
+            except Exception as error:
+                errors[name] = error
+                log.error("job %s failed in attempt %d of %d: %s", name, attempt, attempts, error)
+            else:
+                errors.pop(name, None)
+                log.info("job %s succeeded in attempt %d", name, attempt)
+                break
+    if errors:
+        raise JobsFailed(errors, results) from next(iter(errors.values()))
+    return results
+
+
+def only_warning(name: str, step: Callable[[], Report]) -> Report:
+    """Run a step that nothing later depends on. If it fails, that is a warning and its report."""
+    try:
+        return step()
+    except Exception as error:
+        log.warning("%s failed, and the run goes on without it: %s", name, error)
+        return {"failed": str(error)}
+
+
+def _chosen(names: list[str], start_at: str | None, only: str | None) -> list[str]:
+    chosen = only or start_at
+    if chosen is None:
+        return names
+    if chosen not in names:
+        raise ValueError(f"unknown step {chosen!r}; the steps are {names}")
+    return [only] if only else names[names.index(chosen) :]
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmill import plans
+from deskmill.catalog import statements_in
 from deskmill.errors import QualityError, StepFailed
 from deskmill.plans.cases.cleaning import load_case_columns
 from deskmill.plans.cases.daily import case_daily_run, run_case_day
@@ -16,8 +17,8 @@ from deskmill.plans.cases.watchlists import load_case_watchlists, stored_watchli
 from deskmill.plans.sla.clock import sla_due_dates
 from deskmill.plans.sla.compliance import build_sla_compliance
 from deskmill.sources.landing import Landing
-from tests.support.comparison import run_sql, statements_in
-from tests.support.feeds import sheet
+from tests.support.comparison import run_sql
+from tests.support.feeds import rows_wiped, sheet
 from tests.support.frames import at, column, on, rows
 
 NOON = at("2026-07-01 12:00")
@@ -184,3 +185,21 @@ def test_a_staff_comment_outside_the_calendar_is_counted(land, warehouse):
     ancient = comment("hola", author="Ana", logged_at=at("1999-01-04"))
     landing = land(case_extracts=[extract(1)], case_log=[ancient], sheet_rows=sheet("dotacion", ["1", "7", "1", "Ana"]))
     assert build_case_tracking(landing, warehouse, as_of=NOON)["outside_calendar"] == 1
+
+
+def test_a_day_of_extracts_reads_no_stored_case_and_is_written_once(land, warehouse):
+    landing = land(case_extracts=[*(extract(number, "2026-06-30") for number in range(50)), extract(7, status="Nuevo")])
+    ingest_cases(landing, warehouse, before=on("2026-07-01"))
+    with rows_wiped(Path(warehouse.root).glob("data/*/*/period=*/*.parquet")):
+        ingest_cases(landing, warehouse, since=on("2026-07-01"))
+        ingest_cases(landing, warehouse, since=on("2026-07-01"), start_at="merge")
+    cases = warehouse.table("cases")
+    assert (cases.published().count(), column(cases.read(), "status")) == (51, ["Nuevo", *[None] * 49])
+    assert len(list(Path(warehouse.root).glob("data/*/*/period=*/*.parquet"))) == 2
+
+
+def test_a_failure_in_mining_credit_notes_is_only_a_warning(land, warehouse, monkeypatch, caplog):
+    monkeypatch.setattr("deskmill.plans.cases.daily.mine_stored_descriptions", lambda warehouse: 1 / 0)
+    outcome = run_case_day(land(case_extracts=[extract(1)]), warehouse, as_of=NOON)
+    assert outcome["credit_notes"] == {"failed": "division by zero"} and "credit_notes failed" in caplog.text
+    assert [warehouse.table(name).read().count() for name in ("case_tracking", "sla_compliance")] == [1, 1]

@@ -12,8 +12,9 @@ from deskmill.plans.customers.portfolio import (
     merge_portfolio_history,
     publish_current_portfolio,
 )
+from deskmill.plans.customers.workload import portfolio_owner_workload
 from tests.support.feeds import sheet
-from tests.support.frames import column, on, rows
+from tests.support.frames import at, column, on, rows
 
 SEAT = {"snapshot_date": on("2026-06-30"), "seat_id": "1", "agent_name": "Ana", "employee_id": "7"}
 
@@ -91,3 +92,19 @@ def test_the_delivery_comparison_names_the_column_that_changed(land, warehouse):
     deliveries = [line("202605", "2026-06-01", product="TV"), line("202606", "2026-07-01", product="BAF")]
     surplus = compare_deliveries(land(installed_base=deliveries), warehouse)
     assert (surplus["product"], surplus["kind"]) == ({"old": 1, "new": 1}, {"old": 0, "new": 0})
+
+
+def test_work_belongs_to_the_version_that_holds_its_day_both_bounds_included(spark, land):
+    listed = [("2026-02-01", "1", "A"), ("2026-03-01", "2", None), ("2026-04-01", "1", "B")]
+    snapshots = [{"snapshot_date": on(day), "tax_id": who, "owner_seat": seat} for day, who, seat in listed]
+    times = ["01-31 23:59", "02-01 00:00", "02-28 23:59", "03-01 00:00", "12-31 10:00"]
+    traffic = [{"tax_id": "1", "start_at": at(f"2026-{time}"), "feed": "ABANDONO"} for time in times]
+    cases = [{"case_id": 1, "tax_id": "2", "opened_at": at("2026-03-31 23:00")}]
+    landing = land(portfolio_snapshots=snapshots, traffic=[*traffic, {"tax_id": "1"}], case_extracts=cases * 2)
+    assert rows(portfolio_owner_workload(spark, landing.folder)) == [
+        (202601, False, None, 1, 1, 1, 0),
+        (202602, True, "A", 1, 2, 2, 0),
+        (202603, False, None, 1, 1, 1, 0),
+        (202603, True, None, 1, 0, 0, 1),
+        (202612, True, "B", 1, 1, 1, 0),
+    ]

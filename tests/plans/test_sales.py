@@ -2,10 +2,14 @@
 
 import re
 
+import pytest
+
+from deskmill.errors import QualityError
 from deskmill.plans.retention.mart import LOADS, audit_retention_mart, load_retention_mart
 from deskmill.plans.sales.credit_notes import load_credit_notes
 from deskmill.plans.sales.leads import load_sales_leads
 from deskmill.plans.sales.orders import load_sales_funnel
+from deskmill.plans.sales.targets import build_sales_attainment, load_sales_targets
 from deskmill.sources.landing import Landing
 from tests.support.feeds import sheet
 from tests.support.frames import column, on, rows
@@ -61,3 +65,32 @@ def test_the_retention_mart_restarts_from_the_failed_load(land, warehouse, stop_
         ("retention_handling_days", 202606, 1),
         ("retention_notes", 202606, 2),
     ]
+
+
+def test_commission_follows_the_highest_band_reached_in_the_stored_sheets(land, warehouse, tmp_path):
+    def load(**sheets: str) -> dict:
+        for name, text in sheets.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / "sheet.csv").write_text(text)
+        return load_sales_targets(warehouse, targets=str(tmp_path / "targets"), bands=str(tmp_path / "bands"))
+
+    targets = "employee_id;period;target_units\na;202606;10\nb;202606;10\nc;202606;10\nd;202606;10\n"
+    bands = "period,band,from_percent,pay_per_unit\n202606,1,70,5\n202606,2,110,8\n"
+    assert load(targets=targets, bands=bands) == {"sales_targets": 4, "commission_bands": 2}
+    faults = {"missing": "period,band\n", "do not fit": f"{bands}202606,3,x,9\n", "repeats": f"{bands}202606,2,1,1\n"}
+    for problem, faulty in faults.items():
+        with pytest.raises(QualityError, match=problem):
+            load(targets=targets.replace(";10", ";1"), bands=faulty)
+
+    sold = [("a", "TERMINADO", "7"), ("a", "ANULADO", "9"), ("b", "terminado", "11"), ("c", "TERMINADO", "6")]
+    sold.append((None, "TERMINADO", "7"))
+    orders = (["1", "2/6/2026", None, "1", status, units, who] for who, status, units in sold)
+    load_sales_funnel(land(sheet_rows=sheet("ventas", *orders)), warehouse)
+    assert build_sales_attainment(warehouse) == {"without_target": 1, "commission": 123}
+    assert rows(warehouse.table("sales_attainment").read().drop("period", "target_units")) == [
+        ("a", 7, 0.7, 1, 35),
+        ("b", 11, 1.1, 2, 88),
+        ("c", 6, 0.6, 0, 0),
+        ("d", 0, 0.0, 0, 0),
+        (None, 7, None, None, None),
+    ]

@@ -7,6 +7,7 @@ import pytest
 from deskmill.errors import QualityError
 from deskmill.plans.surveys.audience import export_survey_audience
 from deskmill.plans.surveys.quality import merge_survey_quality
+from deskmill.plans.surveys.screening import REASONS, build_survey_screening
 from deskmill.plans.surveys.staging import stage_survey_answers
 from tests.support.feeds import sheet
 from tests.support.frames import at, on, rows
@@ -55,3 +56,37 @@ def test_the_call_list_is_exported_archived_and_recorded_once_per_run_date(land,
     for name in ("survey_call_list", "survey_call_list_20260701"):
         content = b"".join(path.read_bytes() for path in Path(warehouse.files(name)).glob("*.csv"))
         assert content == b"case_id;customer_id;phone;ended_at\r\n1;000000012K;56212;2026-06-02 10:00:00.000000\r\n"
+
+
+def test_screening_lists_every_reason_and_ranks_the_clear_cases(land, warehouse):
+    def case(case_id: int, opened: str, ended: str, **more) -> dict:
+        usual = {"status": "Cerrado", "tax_id": "1-k", "opened_at": at(opened), "closed_at": at(ended)}
+        return {"case_id": case_id, **usual, **more}
+
+    def seat(day: str) -> dict:
+        return {"snapshot_date": on(day), "seat_id": "5", "employee_id": "7", "agent_tax_id": "9"}
+
+    bodies = {1: "[7]", 2: "[7] [1173]", 3: "[7]", 4: "[7] [99]"}
+    landing = land(
+        case_extracts=[
+            case(1, "2026-05-11", "2026-06-20"),
+            case(2, "2026-05-11", "2026-06-10"),
+            case(3, "2026-05-11", "2026-05-20"),
+            case(4, "2026-05-10", "2026-06-01", to_address=" AB "),
+            case(5, "2026-05-11", "2026-06-01", tax_id=None),
+        ],
+        case_log=[{"case_id": key, "logged_at": at("2026-05-12"), "body": body} for key, body in bodies.items()],
+        mail_log=[{"subject": "Presentación", "conversation_id": "ab"}],
+        portfolio_snapshots=[{"snapshot_date": on("2026-06-01"), "tax_id": "1K", "owner_seat": "5"}],
+        seat_days=[seat("2026-05-10"), seat("2026-05-11")],
+        sheet_rows=sheet("dotacion", ["202605", "7", "5", "Ana", "Triadas Norte", None, "2026-05-01"]),
+    )
+    outcome = build_survey_screening(landing, warehouse, closing_codes="98, 99", unit="triada", trainee_days=10)
+    assert outcome == {"cases": 5, "excluded": dict.fromkeys(REASONS.values(), 1)}
+    assert rows(warehouse.table("survey_screening").read(), "case_id", "reasons", "customer_rank") == [
+        (1, [], 2),
+        (2, [], 1),
+        (3, [], 1),
+        (4, ["PRESENTACION SM", "NO AMERITA CIERRE ASEGURADO", "CONEXION OJT"], None),
+        (5, ["PROGRAMA RESPONSABLE DIFERENTE A CARTERIZADOS", "SM SIN RUT"], None),
+    ]

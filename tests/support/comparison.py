@@ -6,7 +6,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from itertools import zip_longest
 from pathlib import Path
-from types import ModuleType
 from typing import Any
 
 import duckdb
@@ -49,12 +48,6 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     return ""
 
 
-def statements_in(package: ModuleType) -> dict[str, str]:
-    """The SQL files below a package, by the name of the query that each one states."""
-    files = sorted(Path(package.__file__).parent.rglob("*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8") for path in files}
-
-
 def start_selected(request: pytest.FixtureRequest, check: Callable[..., Any]) -> Iterator[dict[tuple, Future]]:
     """Run ``check`` for the parameters of every selected case of the requesting test module, several at a time.
 

@@ -5,7 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from deskmill import catalog
@@ -19,6 +19,7 @@ from deskmill.running import together
 from deskmill.sources.landing import Landing
 from tests.support.feeds import deliver, rows_wiped
 from tests.support.frames import at, column, frame, on, settings
+from tests.support.plans import final_plan, planned
 
 WATCHED_QUERIES = (
     "caller_identity",
@@ -31,22 +32,16 @@ WATCHED_QUERIES = (
     "mail_response_times",
     "mail_subject_groups",
     "portfolio_history",
+    "portfolio_owner_workload",
+    "retention_effectiveness",
     "run_overlaps",
     "sla_compliance",
+    "survey_case_screening",
     "survey_portfolio_match",
     "survey_quality",
 )
 
 
-def planned(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def final_plan(df: DataFrame) -> str:
-    df.collect()
-    return planned(df).partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
