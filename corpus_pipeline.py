@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given, whatever those are called. An empty
 table passes through every stage. Rows without an id are never taken for duplicates, and equal rows stay or go together.
+A null or empty text is dropped by the first stage and passes every other. Each stage takes a very long text in full.
 """
 
 from pyspark.sql import DataFrame, SparkSession

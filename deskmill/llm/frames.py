@@ -1,7 +1,9 @@
 """Steps that the operators share: Arrow batches of bounded size, stored intermediate results and joins back."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +22,10 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 Batches = Iterator[pa.RecordBatch]
 
+# Per session in which some thread is storing a frame: how many are, and the setting to go back to.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = Lock()
+
 
 class Shared:
     """A broadcast of one of this package's objects together with its class, which executors cannot import."""
@@ -45,6 +51,9 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: S
 def with_batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
     """Add the declared columns, replacing any of the same name. ``compute`` gives their values for one batch."""
     added = StructType.fromDDL(columns)
+    names = df.drop(*added.names).columns + added.names
+    # Spark parses the names of the columns that it hands to Python, so any with a dot or the like travel under others.
+    df = df.toDF(*(name if name.isidentifier() else f"column {at}" for at, name in enumerate(df.columns)))
     kept = df.drop(*added.names).schema
     types = [to_arrow_type(field.dataType) for field in added]
 
@@ -53,7 +62,7 @@ def with_batch_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequen
             new = [pa.array(values, kind) for values, kind in zip(compute(batch), types, strict=True)]
             yield pa.record_batch([*batch.select(kept.names).columns, *new], names=kept.names + added.names)
 
-    return map_batches(df, extend, StructType(kept.fields + added.fields))
+    return map_batches(df, extend, StructType(kept.fields + added.fields)).toDF(*names)
 
 
 def map_buckets(packed: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -68,13 +77,26 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
 
 def store(df: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and let Spark release the shuffle files behind it, which nothing rereads."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _releasing_shuffles(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so only the last of several threads puts it back."""
+    with _storing_lock:
+        threads, before = _storing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _storing[spark] = threads + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _storing_lock:
+            threads, before = _storing.pop(spark)
+            if threads > 1:
+                _storing[spark] = threads - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def text_hash() -> Column:
@@ -92,11 +114,12 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join findings by ``doc_id``, and by ``text_hash`` if they have it, replacing columns of the same name.
+    """Left-join findings by whichever they have of ``doc_id`` and ``text_hash``, replacing columns of the same name.
 
     There must be one finding per key at most. It is the hashed side, so that the texts are never sorted.
     """
-    keys = {"doc_id": F.col("doc_id")} | ({"text_hash": text_hash()} if "text_hash" in findings.columns else {})
+    known = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    keys = {name: key for name, key in known.items() if name in findings.columns}
     values = [name for name in findings.columns if name not in keys]
     rows = docs.drop(*values).select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
     same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"findings.{name}")) for name in keys]

@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,12 @@ def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{int(vocabulary ** rng.random())}" for _ in range(count)]
 
 
+@cache
+def very_long_text() -> str:
+    """Twenty megabytes of words in which no five in a row come twice."""
+    return " ".join(random.Random(0).choices([f"everlasting{number:04d}" for number in range(10_000)], k=1_260_000))
+
+
 def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
     """A copy with some words replaced, inserted or dropped."""
     copy = list(original)

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from deskmill.llm.frames import store
-from tests.llm.corpora import documents, prose
+from deskmill.running import together
+from tests.llm.corpora import documents, in_order, prose, very_long_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -43,3 +44,16 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     documents([]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_each_stage_takes_null_empty_and_very_long_texts_beside_a_dotted_column(spark, tmp_path):
+    documents([(1, "an item")]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = documents([(1, None), (2, ""), (3, very_long_text())])
+    docs = store(texts.withColumns({"lang": F.lit("en"), "meta.url": F.lit("kept")}))
+
+    def result_of(stage) -> list[tuple]:
+        return in_order(store(stage(spark, docs, str(tmp_path))).select("doc_id", F.length("text"), "`meta.url`"))
+
+    first, *later = together(spark, *(lambda stage=stage: result_of(stage) for _, stage in corpus_pipeline.STAGES))
+    assert first == [(3, len(very_long_text()), "kept")]
+    assert later == [[(1, None, "kept"), (2, 0, "kept"), *first]] * 4

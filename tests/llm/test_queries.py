@@ -10,6 +10,7 @@ from deskmill import llm
 from deskmill.catalog import statements_in
 from deskmill.llm import bpe, queries
 from deskmill.llm.contamination import find_contamination
+from deskmill.llm.jaccard import jaccard_join
 from deskmill.llm.languages import fit_language_model, identify_languages
 from deskmill.llm.licenses import scan_licenses
 from deskmill.llm.lines import remove_similar_lines
@@ -18,7 +19,7 @@ from deskmill.llm.substrings import remove_repeated_spans
 from deskmill.llm.token_counts import count_tokens
 from deskmill.llm.vocabularies import BYTE_RANKS, SCORED_PIECES, vocabulary_path
 from deskmill.running import together
-from tests.llm.corpora import documents, in_order
+from tests.llm.corpora import documents, in_order, very_long_text
 from tests.support.comparison import differences, run_sql
 
 STATEMENTS = statements_in(llm)
@@ -33,7 +34,7 @@ OPERATORS = {
     "bpe": lambda docs: bpe.decode(bpe.encode(docs, vocabulary_path(BYTE_RANKS)), vocabulary_path(BYTE_RANKS)),
 }
 CLASHING = """text_hash row rows findings document words n_words licenses removed_spans n_removed kept_text n_tokens
-    kept score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket""".split()
+    kept score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket meta.url odd`name""".split()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -57,3 +58,31 @@ def test_other_columns_change_nothing_and_no_rows_give_no_rows(spark, name):
     assert crowded.select(plain.column_names).sort_by("doc_id").to_pylist() == plain.sort_by("doc_id").to_pylist()
     assert all(set(crowded[column].to_pylist()) == {column} for column in CLASHING if column not in plain.column_names)
     assert (len(empty), empty.column_names, len(blank)) == (0, plain.column_names, 1)
+
+
+def test_a_text_of_twenty_megabytes_is_read_to_its_end(spark, tmp_path):
+    ending = " and this is how it ends under the MIT License"
+    text, count = very_long_text() + ending, very_long_text().count(" ") + 11
+    documents([(1, ending), (2, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    items, ranks = docs.where("doc_id = 1").toDF("item_id", "text"), vocabulary_path(BYTE_RANKS)
+    checks = {
+        f"licenses[0].stop = {count}": OPERATORS["licenses"],
+        f"n_removed = 10 AND removed_spans[0].stop = {count}": lambda docs: remove_repeated_spans(docs, 10),
+        f"n_tokens > {count}": OPERATORS["token counts"],
+        "text IS NOT NULL": OPERATORS["near duplicates"],
+        "lang_pred = 'en'": OPERATORS["languages"],
+        f"n_hit = 10 AND hit_spans[0].stop = {count}": lambda docs: find_contamination(docs, items),
+        "kept_text = text": OPERATORS["lines"],
+        "string(decoded) = text": lambda docs: bpe.decode(bpe.encode(docs, ranks), ranks),
+        f"n_shingles = {count - 4}": lambda docs: jaccard_join(docs).groups,
+    }
+    runs = (lambda test=test: checks[test](docs).where(f"doc_id = 2 AND {test}").count() for test in checks)
+    assert dict(zip(checks, together(spark, *runs), strict=True)) == dict.fromkeys(checks, 1)
+
+
+def test_the_reports_without_sql_cover_their_whole_tables(spark, sample_dir):
+    reports = queries.unigram_token_counts, queries.line_dedup, queries.nearest_neighbours
+    tokens, lines, neighbours = together(spark, *(lambda own=own: own(spark, sample_dir).count() for own in reports))
+    assert tokens == lines == queries.read_table(spark, sample_dir, "documents").count()
+    assert neighbours == 20 * queries.read_table(spark, sample_dir, "embeddings").where("vec_id % 20 = 0").count()
