@@ -1,12 +1,12 @@
 """Finding benchmark passages in training documents, with an FM-index per shard of the corpus.
 
-A shard is one batch of a few megabytes of documents. It is indexed by the task that reads it and searched for all
-benchmark phrases, so the corpus is never shuffled.
+A shard is one batch of a few megabytes of documents. It is indexed once, by the task that reads it, and all benchmark
+phrases are streamed through that index, so the corpus is neither shuffled nor stored.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,77 +14,121 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.arrays import run_starts
+from deskmill.llm.arrays import offsets_of, run_starts
 from deskmill.llm.fm_index import FMIndex
-from deskmill.llm.frames import store, text_bytes, texts_of, with_batch_columns
-from deskmill.llm.words import ALPHANUMERIC, SPANS, Span, Words, merge_spans
+from deskmill.llm.frames import BATCH_BYTES, Shared, attach, store, text_bytes, text_hash, texts_of, with_batch_columns
+from deskmill.llm.words import ALPHANUMERIC, SPANS, Words, merge_spans
 
-# The symbol of a document's end and of words that no phrase has; the benchmark's own words follow it.
+PHRASES_AT_ONCE = 1 << 18
+
+# The symbol of the end of a document or item, and of words that no phrase has; the benchmark's own words follow it.
 _OTHER = 1
+_PAIR_BITS = 23
+_FOUND = {"hit_spans": SPANS, "item_ids": "array<string>"}
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, bytes_per_pass: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, bytes_per_pass: int = 128 << 20
 ) -> DataFrame:
     """Add ``n_words``, ``hit_spans``, ``n_hit``, ``item_ids`` (sorted strings) and ``clean_text``.
 
     ``benchmark`` has ``item_id`` and ``text``. A phrase is ``window_words`` consecutive words of an item, or all words
     of a shorter one; words are alphanumeric runs, with A-Z lower-cased. Occurrences merge into ``hit_spans`` (words
-    from 0, stop excluded), and ``clean_text`` is the text without them. Items are searched in groups of about
-    ``bytes_per_pass``, one pass over the corpus each, which bounds what is collected and sent to the tasks.
+    from 0, stop excluded), and ``clean_text`` is the text without them. About ``bytes_per_pass`` of items are broadcast
+    at a time, at four bytes a word. A larger benchmark takes further scans, of which only the hits are stored.
 
-    A null text has no words and stays null. Each row is judged on its own. An item without words matches nothing, a
-    repeated item is listed once, and one without an id marks words but is not listed.
+    A null text has no words and stays null. Each row is judged on its own, and a very long text is a shard by itself.
+    An item without words matches nothing, a repeated item is listed once, and one without an id marks words but is not
+    listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
     passes = max(1, math.ceil(text_bytes(items) / bytes_per_pass))
-    found = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number in range(passes):
-        group = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        found = _search(store(found) if number else found, Phrases(group, window_words))
-    return found
+
+    def search(rows: DataFrame, number: int) -> DataFrame:
+        group = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        return _search(rows, Shared(docs.sparkSession, Phrases(group, window_words)))
+
+    unsearched = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in _FOUND.items()})
+    hits = (search(unsearched.select("text", *_FOUND), number).where("n_hit > 0") for number in range(1, passes))
+    if earlier := [store(found.select(text_hash().alias("text_hash"), *_FOUND).distinct()) for found in hits]:
+        pooled = (F.flatten(F.collect_list(name)).alias(name) for name in _FOUND)
+        unsearched = attach(docs, reduce(DataFrame.union, earlier).groupBy("text_hash").agg(*pooled))
+    return search(unsearched, 0)
 
 
 class Phrases:
-    """The distinct phrases of some benchmark items as rows of symbols, by length, and the items that hold each."""
-
-    def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int):
-        words = Words([text.encode() for _, text in items], ALPHANUMERIC, lower=True)
-        encoded = words.to_arrow().dictionary_encode()
-        symbols = (encoded.indices.to_numpy() + _OTHER + 1).tolist()
-        holders = defaultdict(lambda: defaultdict(list))
-        for (item_id, _), first, count in zip(items, words.bounds.tolist(), words.counts.tolist()):
-            length = min(count, window_words)
-            for start in range(first, first + count - length + 1):
-                holders[length][tuple(symbols[start : start + length])].append(item_id)
-        holders.pop(0, None)
-        self._vocabulary = encoded.dictionary
-        self._by_length = [(np.array(list(held), np.int32), list(held.values())) for held in holders.values()]
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, Span, list[str | None]]]:
-        """Index a shard, and give each occurrence's row, span and items. A run of other words is one symbol."""
+    """Benchmark items as one sequence of symbols, in which each of their phrases is a stretch."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        texts = items["text"].cast(pa.large_binary()).to_numpy()
+        ends = np.cumsum(pc.binary_length(items["text"]).to_numpy(), dtype=np.int64)
+        chunks, counts = [], []
+        for some in np.split(texts, np.flatnonzero(run_starts(ends // BATCH_BYTES))[1:]):
+            words = Words(some, ALPHANUMERIC, lower=True)
+            chunks.append(words.to_arrow().dictionary_encode())
+            counts.append(words.counts)
+        encoded = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
+        bounds = offsets_of(np.concatenate(counts))
+        self._vocabulary, self._ids = encoded.dictionary, items["item_id"].combine_chunks()
+        self._symbols = np.insert(encoded.indices.to_numpy() + _OTHER + 1, bounds[1:], _OTHER)
+        self._origins = bounds + np.arange(len(bounds))
+        self._lengths = np.minimum(np.diff(bounds), window_words)
+        self._window_words = window_words
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, np.ndarray, list[str | None]]]:
+        """Index a shard, and give each row that holds a phrase with its spans there and the phrase's items."""
         known = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy()
         symbols = np.insert(known + _OTHER + 1, words.bounds[1:], _OTHER)
         origins = words.bounds + np.arange(len(words.bounds))
+        # A run of other words is one symbol.
         indexed = np.flatnonzero((symbols != _OTHER) | run_starts(symbols))
         index = FMIndex(symbols[indexed], len(self._vocabulary) + _OTHER)
-        for phrases, holders in self._by_length:
+        for starts, length in self._possible_phrases(symbols[indexed]):
+            stretches = self._symbols[starts[:, None] + np.arange(length)]
+            phrases, which = np.unique(stretches, axis=0, return_inverse=True)
+            held = np.unique(np.stack([which, np.searchsorted(self._origins, starts, side="right") - 1]), axis=1)
+            ids, firsts = self._ids.take(held[1]).to_pylist(), np.searchsorted(held[0], np.arange(len(phrases) + 1))
             numbers, positions = index.find(phrases)
-            rows = np.searchsorted(origins, indexed[positions], side="right") - 1
-            starts = indexed[positions] - origins[rows]
-            for row, start, number in zip(rows.tolist(), starts.tolist(), numbers.tolist(), strict=True):
-                yield row, (start, start + phrases.shape[1]), holders[number]
-
-
-def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
-    """Add the occurrences of some phrases to those that earlier passes found."""
+            order = np.lexsort((positions, numbers))
+            numbers, positions = numbers[order], indexed[positions[order]]
+            rows = np.searchsorted(origins, positions, side="right") - 1
+            spans = (positions - origins[rows])[:, None] + [0, length]
+            groups = np.flatnonzero(run_starts(numbers, rows))
+            for number, row, own in zip(numbers[groups].tolist(), rows[groups].tolist(), np.split(spans, groups[1:])):
+                yield row, own, ids[firsts[number] : firsts[number + 1]]
+
+    def _possible_phrases(self, shard: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Groups of phrases by their starts and length, less those with two neighbouring words that a shard lacks."""
+        seen, width = np.zeros(1 << _PAIR_BITS, bool), self._window_words
+        seen[_pair_hashes(shard)] = True
+        for first in range(0, len(self._symbols), PHRASES_AT_ONCE):
+            some = self._symbols[first : first + PHRASES_AT_ONCE + width - 1]
+            unseen, ends = offsets_of(~seen[_pair_hashes(some)]), offsets_of(some == _OTHER)
+            count = max(len(some) - width + 1, 0)
+            whole = (unseen[width - 1 :] == unseen[:count]) & (ends[width:] == ends[:count])
+            if whole.any():
+                yield first + np.flatnonzero(whole), width
+            items = slice(*np.searchsorted(self._origins[:-1], [first, first + PHRASES_AT_ONCE]))
+            starts, lengths = self._origins[items] - first, self._lengths[items]
+            short = (lengths > 0) & (lengths < width) & (unseen[starts + lengths - 1] == unseen[starts])
+            for length in np.unique(lengths[short]).tolist():
+                yield first + starts[short & (lengths == length)], length
+
+
+def _pair_hashes(symbols: np.ndarray) -> np.ndarray:
+    numbers = symbols.astype(np.uint32)
+    return (numbers[:-1] * np.uint32(0x85EBCA6B) + numbers[1:]) * np.uint32(0x9E3779B1) >> 32 - _PAIR_BITS
+
+
+def _search(docs: DataFrame, phrases: Shared) -> DataFrame:
+    """Add the occurrences of some phrases to any that earlier passes found."""
 
     def search_shard(shard: pa.RecordBatch) -> list:
         words = Words(texts_of(shard), ALPHANUMERIC, lower=True)
-        spans = [[(span["start"], span["stop"]) for span in found] for found in shard["hit_spans"].to_pylist()]
-        items = [set(found) for found in shard["item_ids"].to_pylist()]
-        for row, span, holders in phrases.occurrences(words):
-            spans[row].append(span)
+        spans = [[[span["start"], span["stop"]] for span in found or ()] for found in shard["hit_spans"].to_pylist()]
+        items = [set(found or ()) for found in shard["item_ids"].to_pylist()]
+        for row, own, holders in phrases.value.occurrences(words):
+            spans[row] += own.tolist()
             items[row].update(holders)
         merged = [merge_spans(found) for found in spans]
         present = shard["text"].is_valid().to_pylist()

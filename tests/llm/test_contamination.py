@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from deskmill.llm import contamination
 from deskmill.llm.contamination import find_contamination
 from deskmill.llm.fm_index import FMIndex, suffix_array
 from deskmill.llm.words import ALPHANUMERIC
 from tests.llm.corpora import documents, in_order, numbered, prose, spans_of, words
+from tests.support.plans import planned, written_frames
 
 
 def benchmark(items):
@@ -29,7 +32,8 @@ def test_the_index_locates_every_occurrence_in_repetitive_sequences(unit, times,
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 600])
-def test_hits_equal_brute_force_in_one_pass_or_several(bytes_per_pass):
+def test_hits_equal_brute_force_in_one_pass_or_several(monkeypatch, bytes_per_pass):
+    monkeypatch.setattr(contamination, "PHRASES_AT_ONCE", 7)
     rng = random.Random(5)
     passages = [prose(rng, rng.randint(2, 40)) for _ in range(14)]
     items = [(number, " ".join(passage)) for number, passage in enumerate(passages)]
@@ -64,3 +68,20 @@ def test_spans_are_cut_out_and_none_runs_from_one_document_into_the_next():
 
 def test_an_empty_benchmark_hits_nothing():
     assert in_order(find_contamination(documents([(1, "a b")]), benchmark([]))) == [(1, "a b", 2, [], 0, [], "a b")]
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_stores_nothing(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(150)), lambda at: F.hash("id", at) % 300_000), " ")
+    items = spark.range(20_000).select(F.col("id").alias("item_id"), text.alias("text"))
+    assert items.agg(F.sum(F.length("text"))).first()[0] > 20_000_000
+    quoted = items.where("item_id IN (7, 19999)").select(F.col("item_id").alias("doc_id"), "text")
+    with written_frames() as stored:
+        found = find_contamination(quoted.union(documents([(0, "1 2 3")])), items)
+    assert not stored and planned(found).count("MapInArrow") == 1
+    assert in_order(found.select("n_hit", "item_ids")) == [(0, []), (150, ["19999"]), (150, ["7"])]
+
+
+def test_a_phrase_that_repeats_on_both_sides_is_located_once():
+    zeros = "0 " * 100_000
+    found = find_contamination(documents([(1, zeros)]), benchmark([(1, zeros), (2, "0")]))
+    assert in_order(found.select("hit_spans", "item_ids")) == [([(0, 100_000)], ["1", "2"])]
