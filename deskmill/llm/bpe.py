@@ -11,13 +11,13 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.arrays import offsets_of
 from deskmill.llm.frames import texts_of, with_batch_columns
 from deskmill.llm.perfect_hash import MISSING, PerfectHash
+from deskmill.llm.pre_tokens import Splitter, tiktoken_classes
 from deskmill.llm.vocabularies import read_ranks
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, numbers, other signs and white space.
@@ -57,10 +57,10 @@ class Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._ranks = ranks
         self._whole_tokens = PerfectHash(ranks)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern, tiktoken_classes())
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        split = [pa.array(self._pattern.findall(text.decode(errors="replace")), pa.binary()) for text in texts]
+        split = [pa.array(self._splitter.split(text.decode(errors="replace")), pa.binary()) for text in texts]
         pre_tokens = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         distinct = pre_tokens.dictionary.to_pylist()
         ranks = self._whole_tokens.look_up(distinct).tolist()

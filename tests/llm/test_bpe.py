@@ -1,11 +1,14 @@
 import random
+import sys
 import unicodedata
 
+import numpy as np
 import pytest
 import tiktoken
 
 from deskmill.llm import bpe
 from deskmill.llm.perfect_hash import MISSING, PerfectHash
+from deskmill.llm.pre_tokens import Splitter, tiktoken_classes
 from deskmill.llm.vocabularies import BYTE_RANKS, read_ranks, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -29,10 +32,23 @@ def test_any_text_is_encoded_as_the_library_encodes_it(spark, name):
     pieces = ["a", "aa", "the", "'s", "'LL", "0", "é", "!", "<|endoftext|>", " ", " ", *filter(str.isspace, assigned)]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(2000)]
     texts += ["".join(f"{sign}'s " for sign in assigned), "ab" * 5000, " " * 5000]
+    texts.append("".join(f"{chr(point)}'s " for point in range(0x32000, 0x34000)))
     encoded = bpe.Encoder(ranks, bpe.SPLIT_PATTERN).encode([text.encode() for text in texts])
     assert encoded.to_pylist() == list(map(library_encoding(ranks).encode_ordinary, texts))
 
 
+def test_every_code_point_is_split_from_a_contraction_a_letter_and_a_digit_as_the_library_splits_it():
+    # Made up for the test: every byte merges with a following sign of each kind, so the ids show every boundary.
+    tokens = [bytes([byte]) + sign for sign in (b"", b"'", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    splitter, library = Splitter(bpe.SPLIT_PATTERN, tiktoken_classes()), library_encoding(ranks)
+    signs = [chr(point) for point in range(1, sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    as_split = tiktoken.Encoding("split", pat_str="[^\0]+", mergeable_ranks=ranks, special_tokens={})
+    for follower in ("'s\n", "a\n", "1\n"):
+        text = follower.join([*signs, ""])
+        assert np.array_equal(as_split.encode_ordinary("\0".join(splitter.split(text))), library.encode_ordinary(text))
+
+
 def test_documents_are_encoded_and_come_back_byte_for_byte(spark, sample_dir):
     path = vocabulary_path(BYTE_RANKS)
     library = library_encoding(read_ranks(spark, path))
