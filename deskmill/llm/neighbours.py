@@ -5,12 +5,14 @@ where candidates are reranked exactly. How many partitions a query visits is mea
 number that reaches the wanted recall against brute force.
 
 Frames of vectors have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector is null,
-zero, of an unusual length or holds a null or non-finite number. Of rows that share an id, the least vector stands.
+zero or holds a null or non-finite number. Of rows that share an id, the least vector stands. Vectors of different
+lengths have no inner product, so each length is indexed and searched as a space of its own.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +24,44 @@ from deskmill.llm.frames import Batches, map_batches, store, with_batch_columns
 from deskmill.llm.partition_model import Router, fit_router
 from deskmill.tables.constants import no_rows
 
+LEAST_PARTITIONS = 64
+
 _SAMPLES_PER_PARTITION = 32
+_AMPLE_SAMPLES_PER_PARTITION = 128
 _SCORES_AT_ONCE = 1 << 20
 _FOUND = "query_id long, vec_id long, partition long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double, measured_recall double"
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """Every usable vector with its ``partition``, the router (none without vectors) and the partitions' sizes."""
+class Space:
+    """The usable vectors of one length with their ``partition``, the router and the partitions' sizes."""
 
     rows: DataFrame
-    router: Router | None
+    router: Router
     sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, partitions: int = 64, sample_size: int = 8192) -> VectorIndex:
-    """Index all vectors, learning up to ``partitions`` partitions from at most ``sample_size`` of them.
+VectorIndex = dict[int, Space]
+
+
+def build_index(vectors: DataFrame, partitions: int | None = None, sample_size: int = 32_768) -> VectorIndex:
+    """Index all vectors, learning up to ``partitions`` partitions from at most ``sample_size`` of each length.
 
-    Each partition needs 32 vectors of the sample. More partitions mean fewer comparisons, but a query is shuffled once
-    for each that it visits.
+    By default the partitions grow with the square root of the number of vectors, and each needs 32 of the sample. More
+    partitions mean fewer comparisons, but a query is shuffled once for each that it visits.
     """
     usable = store(_usable(vectors))
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    if dimensions is None:
-        return VectorIndex(usable, None, np.zeros(0, np.int64))
-    usable = usable.where(F.size("embedding") == dimensions)
-    sample = _matrix(_sample(usable, sample_size))
-    partitions = min(partitions, math.ceil(len(sample) / _SAMPLES_PER_PARTITION))
-    router = fit_router(sample, partitions)
-    rows = store(with_batch_columns(usable, lambda batch: [router.likeliest(_matrix(batch))], "partition long"))
-    return VectorIndex(rows, router, _rows_per_partition(rows, partitions))
+
+    def index(length: int, count: int) -> Space:
+        wanted = partitions or max(LEAST_PARTITIONS, math.isqrt(count) // 4)
+        own = usable.where(F.size("embedding") == length)
+        sample = _matrix(_sample(own, min(sample_size, wanted * _AMPLE_SAMPLES_PER_PARTITION)))
+        router = fit_router(sample, min(wanted, math.ceil(len(sample) / _SAMPLES_PER_PARTITION)))
+        rows = store(with_batch_columns(own, lambda batch: [router.likeliest(_matrix(batch))], "partition long"))
+        return Space(rows, router, _rows_per_partition(rows, len(router.biases)))
+
+    return {length: index(length, count) for length, count in usable.groupBy(F.size("embedding")).count().collect()}
 
 
 def search(
@@ -66,21 +75,22 @@ def search(
     """Each query's ``k`` nearest found, other than its own id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the inner product in double precision, and ties go to the smaller id. A query gets ``k`` rows whenever
-    the index has that many others. ``measured_recall`` is the recall reached on a sample of up to ``trial_queries``
-    queries. A task compares about ``block_rows`` queries with as many vectors at a time, however full a partition is.
+    the index has that many others. Up to ``trial_queries`` queries choose the number of partitions to visit, and as
+    many others give ``measured_recall``; if there are no others, that is the recall of the whole result. A task
+    compares about ``block_rows`` queries with as many vectors at a time, however full a partition is.
     """
-    nothing = no_rows(queries.sparkSession, _RESULT)
-    if index.router is None:
-        return nothing
-    queries = store(_usable(queries).where(F.size("embedding") == len(index.router.weights)))
-    trials = _sample(queries, trial_queries)
-    if not len(trials):
-        return nothing
-    reached = _recall_by_probes(index, trials, k)
-    probes = int(np.searchsorted(reached, min(recall, 1.0))) + 1
-    found = _best(_rerank(index, queries, probes, k, block_rows), k)
-    measured = F.lit(float(reached[probes - 1])).alias("measured_recall")
-    return found.select("query_id", "rank", "vec_id", "score", measured)
+    usable, results = store(_usable(queries)), [no_rows(queries.sparkSession, _RESULT)]
+    for length, space in index.items():
+        own = usable.where(F.size("embedding") == length)
+        trials = _sample(own, 2 * trial_queries)
+        rows, turns = _turns_needed(space, trials, k) if len(trials) else ((), ())
+        if len(rows):
+            chose = rows < trial_queries
+            probes = int(np.quantile(turns[chose], min(recall, 1.0), method="inverted_cdf")) + 1
+            measured = np.mean((turns if chose.all() else turns[~chose]) < probes)
+            found = _best(_rerank(space, own, probes, k, block_rows), k)
+            results.append(found.select("query_id", "rank", "vec_id", "score", F.lit(float(measured))))
+    return reduce(DataFrame.union, results)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -105,20 +115,20 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _recall_by_probes(index: VectorIndex, trials: pa.Table, k: int) -> np.ndarray:
-    """The share of the trial queries' true neighbours in their first partition, their first two, and so on."""
+def _turns_needed(index: Space, trials: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each true neighbour of a trial query: the query's row, and how many partitions it visits before that one."""
 
     def brute_force(batches: Batches) -> Batches:
         for batch in batches:
             yield from _nearest(trials, batch, k)
 
     truth = _best(map_batches(index.rows, brute_force, _FOUND), k).select("query_id", "partition").collect()
-    turns = dict(zip(trials["vec_id"].to_pylist(), np.argsort(index.router.ranking(_matrix(trials))), strict=True))
-    needed = [turns[query_id][partition] for query_id, partition in truth] or [0]
-    return np.cumsum(np.bincount(needed)) / len(needed)
+    row_of = {query_id: row for row, query_id in enumerate(trials["vec_id"].to_pylist())}
+    rows, partitions = np.array([(row_of[query_id], partition) for query_id, partition in truth], int).reshape(-1, 2).T
+    return rows, np.argsort(index.router.ranking(_matrix(trials)))[rows, partitions]
 
 
-def _rerank(index: VectorIndex, queries: DataFrame, probes: int, k: int, block_rows: int) -> DataFrame:
+def _rerank(index: Space, queries: DataFrame, probes: int, k: int, block_rows: int) -> DataFrame:
     """Every query's nearest in each block of each partition that it visits.
 
     A partition is shuffled once for each block of its own visitors, and not at all if it has none.

@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from deskmill.llm import neighbours
 from deskmill.llm.neighbours import build_index, search
 from deskmill.llm.partition_model import balanced_partition, neighbour_graph
 from tests.llm.corpora import in_order
@@ -37,7 +39,7 @@ def test_recall_against_brute_force_with_exact_scores(spark, shape):
     scores[np.arange(300), np.arange(0, 3000, 10)] = -np.inf
     ids = rows["vec_id"].to_numpy().reshape(300, 20)
     truth = np.argsort(-scores, axis=1, kind="stable")[:, :20]
-    assert index.sizes.sum() == 3000
+    assert index[24].sizes.sum() == 3000
     assert (ids[:, :, None] == truth[:, None]).any(axis=2).mean() >= 0.9
     assert rows["score"].to_numpy() == pytest.approx(np.take_along_axis(scores, ids, axis=1).ravel(), rel=1e-12)
     assert rows == rows.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
@@ -51,7 +53,7 @@ def test_every_one_of_many_copies_finds_the_smallest_other_ids(spark):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
     stored = vectors(spark, usable + list(enumerate(odd, 10)))
     stored = stored.selectExpr("*", "1 AS score", "2 AS partition", "3 AS rank")
@@ -59,6 +61,29 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert in_order(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    stored = vectors(spark, [(0, [1.0]), (1, [2.0]), (2, [3.0]), (3, [1.0, 1.0]), (4, [2.0, 0.5]), (5, [1.0] * 3)])
+    found = search(build_index(stored), stored.where("vec_id > 1")).drop("measured_recall")
+    assert in_order(found) == [(2, 1, 1, 6.0), (2, 2, 0, 3.0), (3, 1, 4, 2.5), (4, 1, 3, 2.5)]
+
+
+def test_a_query_visits_a_smaller_share_of_a_larger_clustered_table(spark, monkeypatch):
+    rerank, shares = neighbours._rerank, []
+
+    def note_and_rerank(space, queries, probes, *arguments):
+        shares.append(probes / len(space.sizes))
+        return rerank(space, queries, probes, *arguments)
+
+    monkeypatch.setattr(neighbours, "_rerank", note_and_rerank)
+    entries = (F.signum(F.hash(F.col("id") % 509, F.lit(at))) + F.hash("id", F.lit(at)) / 2**34 for at in range(32))
+    embedding = F.array(*entries).alias("embedding")
+    for count in (15_000, 300_000):
+        stored = spark.range(count).select(F.col("id").alias("vec_id"), embedding)
+        found = search(build_index(stored), stored.where("vec_id < 200"), trial_queries=100)
+        assert found.first().measured_recall >= 0.9
+    assert shares[1] < shares[0] < 0.1
+
+
 @pytest.mark.parametrize(("stored", "asked"), [([], [(0, [1.0])]), ([(0, [1.0])], []), ([(0, [1.0])], [(0, [1.0])])])
 def test_without_queries_or_candidates_nothing_is_found(spark, stored, asked):
     assert search(build_index(vectors(spark, stored)), vectors(spark, asked)).collect() == []
