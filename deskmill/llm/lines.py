@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.llm import line_sets
@@ -26,8 +26,12 @@ from deskmill.llm.frames import (
     with_batch_columns,
 )
 from deskmill.llm.words import SPACED, Words, mix
+from deskmill.operators.joins import lookup
 
 WORDS_PER_BUCKET = 2 << 20
+# Unfinished postings meet in tiles with about this many on either side, and in this many bands per doubling of size.
+TILE_POSTINGS = 2048
+BANDS_PER_DOUBLING = 4
 
 _COUNT = {"cell": np.int32, "count": np.int64}
 _CELLS_PER_RANGE = 1 << 16
@@ -50,7 +54,8 @@ def remove_similar_lines(
     posting after ``enough`` candidates.
 
     Blank lines stay. A null text has no lines and stays null. A row without an id has no place in the order, so it
-    stays whole and matches nothing. Equal rows are equally early, and get the same result.
+    stays whole and matches nothing. Equal rows are equally early, and get the same result. Very long texts and lines
+    are compared in full.
     """
     if not 50 <= min_percent <= 100:
         raise ValueError("min_percent must be from 50 to 100")
@@ -149,7 +154,7 @@ def _search(
 
 
 def _finish_search(probes: DataFrame, unfinished: DataFrame, min_percent: int) -> DataFrame:
-    """All meetings of some unfinished postings with earlier ones, as a join whose hot tokens Spark can split."""
+    """All meetings of some unfinished postings with earlier ones."""
     later, earlier = F.col("later"), F.col("earlier")
     extra = F.floor(F.least(later.size, earlier.size) / line_sets.TOKENS_PER_EXTRA_MEETING)
     before = later.position + earlier.position - 2 * F.least(extra, later.position, earlier.position)
@@ -157,13 +162,38 @@ def _finish_search(probes: DataFrame, unfinished: DataFrame, min_percent: int) -
     after = F.greatest(flipped, F.abs(later.size - later.position - earlier.size + earlier.position))
     close = (before + after) * (100 + min_percent) <= (later.size.cast("long") + earlier.size) * (100 - min_percent)
     in_order = F.struct(earlier.doc_id, earlier.line_no) < F.struct(later.doc_id, later.line_no)
-    pairs = probes.select("token", F.struct("*").alias("later")).join(
-        unfinished.select("token", F.struct("*").alias("earlier")), "token"
-    )
+    pairs = _meet_in_tiles(probes, unfinished, min_percent)
     columns = later.doc_id, later.line_no, earlier.doc_id, earlier.line_no, (extra + 1).cast("int")
     return pairs.where(close & in_order).select(*columns).toDF(*_LINE, *_MATCH, "needed")
 
 
+def _meet_in_tiles(probes: DataFrame, postings: DataFrame, min_percent: int) -> DataFrame:
+    """Pair each probe, as ``later``, with the postings of its token in the bands of size that its own size allows.
+
+    The two sides of a band are dealt over the rows and columns of a grid, so no tile has more than a bounded number of
+    pairs, however common its token is.
+    """
+
+    def band_of(size: Column) -> Column:
+        return F.floor(BANDS_PER_DOUBLING * F.log2(size))
+
+    def dealt(side: DataFrame, posting: str, own: str, every: str) -> DataFrame:
+        line = F.xxhash64(*(f"{posting}.{name}" for name in _LINE))
+        places = F.pmod(line, own).alias(own), F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
+        return lookup(side, grids, band, "inner").select(*band, posting, *places)
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(band).agg(F.ceil(F.count("*") / TILE_POSTINGS).alias(name))
+
+    band, size, posting = ["token", "band"], F.col("size").cast("long"), F.struct(*line_sets.POSTING)
+    allowed = F.sequence(band_of(F.ceil(size * min_percent / 100)), band_of(F.floor(size * 100 / min_percent)))
+    asking = store(probes).select("token", F.explode(allowed).alias("band"), posting.alias("later"))
+    listed = postings.select("token", band_of(size).alias("band"), posting.alias("earlier"))
+    grids = store(parts(asking, "row").join(parts(listed, "column"), band))
+    tile = [*band, "row", "column"]
+    return dealt(asking, "later", "row", "column").join(dealt(listed, "earlier", "column", "row"), tile)
+
+
 def _candidates(meetings: DataFrame) -> DataFrame:
     """The pairs of lines that met in as many lists as their sizes call for."""
     counted = meetings.groupBy(*_LINE, *_MATCH).agg(F.count("*").alias("meetings"), F.min("needed").alias("needed"))

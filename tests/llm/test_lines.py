@@ -13,7 +13,9 @@ SETTINGS = {
 
 
 @pytest.mark.parametrize("name", SETTINGS)
-def test_exactly_the_lines_with_a_similar_earlier_one_go(name):
+def test_exactly_the_lines_with_a_similar_earlier_one_go(monkeypatch, name):
+    if SETTINGS[name]:
+        monkeypatch.setattr("deskmill.llm.lines.TILE_POSTINGS", 5)
     rng, min_percent = random.Random(10), SETTINGS[name].get("min_percent", 75)
     bases = [prose(rng, count) for count in [1, 2, 3, 4, 5, 7, 8, 12, 20, 40, 90, 100, 200, 500] * 2]
     lines = [edited(rng, base, rng.randint(0, len(base) // 4 + 1)) for base in bases for _ in range(25)]
