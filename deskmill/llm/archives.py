@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.llm.frames import limit_batches, store
-from deskmill.llm.warc_source import WarcSource
+from deskmill.llm.warc_source import PARTITION_BYTES, WarcSource, plan_cuts
 from deskmill.tables import filesystem
 
 PAGE_ID_FIELD = "Page-ID"
@@ -14,16 +14,24 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | None = None, payloads: bool = True, **options: int
+    spark: SparkSession,
+    path: str,
+    where: Column | None = None,
+    payloads: bool = True,
+    partition_bytes: int = PARTITION_BYTES,
+    split_bytes: int = 2 << 30,
 ) -> DataFrame:
     """The records of an archive or a folder of archives. A damaged file stops the read with its name.
 
     The predicates on header columns in ``where`` are pushed down, and keep other records' payloads from being read.
-    ``options`` are those of ``WarcSource`` that say how files are shared among tasks.
+    A task reads about ``partition_bytes``. Only a file larger than ``split_bytes`` is worth the pass over its headers
+    that lets several tasks share it.
     """
     _register(spark)
     reader = spark.read.format("warc").options(payloads=payloads, min_partitions=spark.sparkContext.defaultParallelism)
-    records = reader.options(**options).load(filesystem.qualified(spark, path))
+    address = filesystem.qualified(spark, path)
+    cuts = plan_cuts(spark, address, split_bytes, partition_bytes)
+    records = reader.load(address, partition_bytes=partition_bytes, cuts=cuts)
     # Spark 4.1 applies the predicates last pushed into a Python source to every use of the frame, which loses rows.
     # Nothing is pushed past a non-deterministic filter, so later predicates stay with their own query.
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
@@ -41,7 +49,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime) -> None:
 
     Of pages with equal payloads, the one with the largest id is a response, and the others revisit it. Null html is
     an empty payload, a null url or id leaves its field out, and a null id is smaller than any other. Rows that tie for
-    the largest id are all responses, under one record id.
+    the largest id are all responses, under one record id. A very long page is one record like any other.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))

@@ -9,6 +9,7 @@ import io
 import re
 import struct
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
@@ -50,28 +51,32 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     while offset < size:
         file.seek(offset)
         head = file.read(_MEMBER_HEAD_BYTES)
-        if len(head) < _MEMBER_HEAD_BYTES or (head[:4], head[10:16]) != (_MEMBER_START[:4], _MEMBER_START[10:]):
+        if (member_bytes := _stated_size(head)) is None:
             file.seek(offset)
             yield from _stream_records(gzip.GzipFile(fileobj=file) if head.startswith(_GZIP_MAGIC) else file)
             return
-        member_bytes, _ = struct.unpack("<II", head[len(_MEMBER_START) :])
         offset += member_bytes
         if offset > size or member_bytes <= _MEMBER_HEAD_BYTES:
             raise WarcError("a gzip member is cut off")
         yield _member_record(file, head, offset)
 
 
-def records_between(file: BinaryIO, start: int, stop: int) -> BinaryIO:
-    """The records that begin in a range of a file's bytes, as a file of their own.
+def find_cuts(file: BinaryIO, step: int) -> list[int]:
+    """Offsets at least ``step`` bytes apart at which a record begins, and in a compressed file a gzip member too.
 
-    Neighbouring ranges look for the record after their cut in the same way, so every byte belongs to exactly one. If
-    what they find lies in an archive inside a payload, the earlier range ends with a cut-off record and cannot be read.
-    A file that is one gzip member falls to its first range.
+    They are found by going from each header to the next, so nothing inside a payload can pass for one. A file that is
+    one gzip member has none.
     """
-    size = file.seek(0, io.SEEK_END)
-    first = _next_record(file, start, stop) if start else 0
-    end = _next_record(file, stop, size) if first < stop else first
-    return io.BufferedReader(_Section(file, first, end), _BUFFER_BYTES)
+    cuts = [0]
+    for offset in _record_offsets(file):
+        if offset - cuts[-1] >= step:
+            cuts.append(offset)
+    return cuts[1:]
+
+
+def records_between(file: BinaryIO, start: int, stop: int) -> BinaryIO:
+    """The records between two cuts or ends of a file, as a file of their own."""
+    return io.BufferedReader(_Section(file, start, stop), _BUFFER_BYTES)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -108,37 +113,64 @@ class _Section(io.RawIOBase):
         return len(data)
 
 
-def _next_record(file: BinaryIO, start: int, limit: int) -> int:
-    """The first offset from ``start`` on at which a record seems to begin, or else ``limit``."""
-    file.seek(0)
-    compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    mark, opens_record = (_GZIP_MAGIC, _opens_member) if compressed else (b"WARC/", _opens_plain_record)
-    for offset in range(start, limit, _BUFFER_BYTES):
-        file.seek(offset)
-        for match in re.finditer(mark, file.read(min(_BUFFER_BYTES, limit - offset) + len(mark) - 1)):
-            if opens_record(file, offset + match.start()):
-                return offset + match.start()
-    return limit
-
-
-def _opens_member(file: BinaryIO, offset: int) -> bool:
-    file.seek(offset)
-    try:
-        return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(file.read(_BUFFER_BYTES), 5) == b"WARC/"
-    except zlib.error:
-        return False
-
-
-def _opens_plain_record(file: BinaryIO, offset: int) -> bool:
-    stream = io.BufferedReader(_Section(file, max(offset - len(_END), 0), file.seek(0, io.SEEK_END)))
-    if stream.read(len(_END)) != _END:
-        return False
-    try:
-        header = _read_header(stream, stream.readline(_LONGEST_LINE))
-    except WarcError:
-        return False
-    stream.seek(int(header["content-length"]), io.SEEK_CUR)
-    return stream.read(len(_END)) == _END
+class _Members(io.RawIOBase):
+    """What gzip members inflate to, forwards only. ``starts`` has each member's position here and offset there."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater, self._pending, self._position = file, None, b"", 0
+        self.starts: deque[tuple[int, int]] = deque()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        target = offset + (self._position if whence == io.SEEK_CUR else 0)
+        while self._position < target and self.read(min(target - self._position, _BUFFER_BYTES)):
+            pass
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (compressed := self._pending or self._file.read(_BUFFER_BYTES)):
+            if self._inflater is None or self._inflater.eof:
+                self._pending = compressed = compressed.lstrip(b"\x00")
+                if not compressed:
+                    continue
+                self.starts.append((self._position, self._file.tell() - len(compressed)))
+                self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            data = self._inflater.decompress(compressed, len(buffer))
+            self._pending = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _stated_size(head: bytes) -> int | None:
+    if len(head) < _MEMBER_HEAD_BYTES or (head[:4], head[10:16]) != (_MEMBER_START[:4], _MEMBER_START[10:]):
+        return None
+    return struct.unpack("<II", head[len(_MEMBER_START) :])[0]
+
+
+def _record_offsets(file: BinaryIO) -> Iterator[int]:
+    """Every offset from which the rest of a file can be read. Only gzip members of unstated size are inflated."""
+    size, start = file.seek(0, io.SEEK_END), file.seek(0)
+    while member_bytes := _stated_size(head := file.read(_MEMBER_HEAD_BYTES)):
+        yield start
+        start = file.seek(min(start + member_bytes, size))
+    rest, position = records_between(file, start, size), 0
+    members = _Members(rest) if head.startswith(_GZIP_MAGIC) else None
+    stream = io.BufferedReader(members) if members else rest
+    for header, _ in _stream_records(stream):
+        if not members:
+            yield start + position
+        while members and members.starts and members.starts[0][0] <= position:
+            inflated, offset = members.starts.popleft()
+            if inflated == position:
+                yield start + offset
+        position = stream.tell() + int(header["content-length"]) + len(_END)
 
 
 def _member_record(file: BinaryIO, head: bytes, end: int) -> Record:

@@ -1,16 +1,20 @@
 """The ``warc`` data source: web archives as a table, to read with pushed-down header predicates and to append to."""
 
+import json
 import math
 import operator
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +23,7 @@ from deskmill.llm.frames import BATCH_BYTES, Batches
 from deskmill.llm.warc_records import (
     Header,
     WarcError,
+    find_cuts,
     gzip_member,
     read_records,
     record_bytes,
@@ -37,6 +42,8 @@ FIELDS = {
     "content_type": "Content-Type",
 }
 REQUIRED = ("record_type", "record_id", "date")
+PARTITION_BYTES = 128 << 20
+RENAMES_AT_ONCE = 32
 SCHEMA = pa.schema(
     {
         **dict.fromkeys(FIELDS, pa.string()),
@@ -66,8 +73,7 @@ class WarcSource(ds.DataSource):
     """A ``.warc`` or ``.warc.gz`` file, or a folder of them, on any file system that PyArrow reaches.
 
     Reading takes the options ``payloads`` (false reads headers only), ``partition_bytes``, ``min_partitions`` and
-    ``split_bytes``. A file larger than that, by default 2 GiB, is shared among tasks. Should a cut fall into a payload
-    that is an archive itself, the read fails rather than invent records; raise ``split_bytes`` for such a file.
+    ``cuts``, from ``plan_cuts``, at which files are shared among tasks.
 
     Writing takes ``file_bytes`` and ``level`` (of gzip; 0 writes plain files). Load it anew for each set of
     predicates, or through ``archives.read_warc``, whose frames are safe to reuse.
@@ -99,7 +105,42 @@ class FileRange(NamedTuple):
 
     def __str__(self) -> str:
         whole = self.stop - self.start == self.size
-        return self.path if whole else f"{self.path}, cut at {self.start} and {self.stop} as it exceeds split_bytes"
+        return self.path if whole else f"{self.path}, bytes {self.start} to {self.stop}"
+
+
+def plan_cuts(spark: SparkSession, address: str, split_bytes: int, step: int) -> str:
+    """Let a task go through the headers of each file larger than ``split_bytes``, noting a record every ``step`` bytes.
+
+    The records read are the same wherever a file is cut, and whether it is.
+    """
+
+    def walk(batches: Batches) -> Batches:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with _opened(address, path, path) as file:
+                yield pa.record_batch({"path": [path], "cuts": pa.array([find_cuts(file, step)], pa.list_(pa.int64()))})
+
+    if not (large := [file.path for file in _archives(address) if file.size > split_bytes]):
+        return "{}"
+    paths = spark.createDataFrame(pa.table({"path": large})).repartition(len(large))
+    return json.dumps(dict(paths.mapInArrow(walk, "path string, cuts array<long>").collect()))
+
+
+def _archives(address: str) -> list[fs.FileInfo]:
+    system, path = fs.FileSystem.from_uri(address)
+    if (named := system.get_file_info(path)).is_file:
+        return [named]
+    listed = system.get_file_info(fs.FileSelector(path, recursive=True))
+    return [file for file in listed if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
+
+
+@contextmanager
+def _opened(address: str, path: str, name: object) -> Iterator[pa.NativeFile]:
+    """A file on the file system of an address. Any damage that is met inside the block is reported under its name."""
+    try:
+        with fs.FileSystem.from_uri(address)[0].open_input_file(path) as file:
+            yield file
+    except (WarcError, EOFError, zlib.error) as error:
+        raise WarcError(f"{name}: {error}") from error
 
 
 class WarcReader(ds.DataSourceReader):
@@ -109,8 +150,8 @@ class WarcReader(ds.DataSourceReader):
         self._path = options["path"]
         self._schema = pa.schema(SCHEMA.field(name) for name in columns)
         self._payloads = options.get("payloads", "true").lower() == "true" and {"payload", "http_headers"} & {*columns}
-        self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
-        self._split_bytes = int(options.get("split_bytes", 2 << 30))
+        self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self._cuts = json.loads(options.get("cuts", "{}"))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._predicates: list[ds.Filter] = []
 
@@ -121,11 +162,7 @@ class WarcReader(ds.DataSourceReader):
 
     def partitions(self) -> list[ds.InputPartition]:
         """Files, or ranges of very large ones, dealt out largest first so that partitions are of about equal size."""
-        system, path = fs.FileSystem.from_uri(self._path)
-        files = [system.get_file_info(path)]
-        if not files[0].is_file:
-            listed = system.get_file_info(fs.FileSelector(path, recursive=True))
-            files = [file for file in listed if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
+        files = _archives(self._path)
         ranges = sorted(chain.from_iterable(map(self._ranges, files)), key=lambda part: (part.start - part.stop, part))
         wanted = max(self._min_partitions, math.ceil(sum(file.size for file in files) / self._partition_bytes))
         count = max(1, min(wanted, len(ranges)))
@@ -143,20 +180,15 @@ class WarcReader(ds.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
     def _ranges(self, file: fs.FileInfo) -> Iterator[FileRange]:
-        step = self._partition_bytes if file.size > self._split_bytes else max(file.size, 1)
-        for start in range(0, file.size, step):
-            yield FileRange(file.path, start, min(start + step, file.size), file.size)
+        for start, stop in pairwise([0, *self._cuts.get(file.path, []), file.size]):
+            yield FileRange(file.path, start, stop, file.size)
 
     def _rows(self, part: FileRange) -> Iterator[dict]:
-        system, _ = fs.FileSystem.from_uri(self._path)
-        try:
-            with system.open_input_file(part.path) as file:
-                for header, read_block in read_records(records_between(file, part.start, part.stop)):
-                    row = _header_columns(header) | {"file": part.path}
-                    if all(_holds(predicate, row) for predicate in self._predicates):
-                        yield row | _block_columns(row["content_type"], read_block()) if self._payloads else row
-        except (WarcError, EOFError, zlib.error) as error:
-            raise WarcError(f"{part}: {error}") from error
+        with _opened(self._path, part.path, part) as file:
+            for header, read_block in read_records(records_between(file, part.start, part.stop)):
+                row = _header_columns(header) | {"file": part.path}
+                if all(_holds(predicate, row) for predicate in self._predicates):
+                    yield row | _block_columns(row["content_type"], read_block()) if self._payloads else row
 
 
 @dataclass
@@ -189,8 +221,17 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles]) -> None:
         system, folder = fs.FileSystem.from_uri(self._path)
         system.create_dir(folder)
-        for name in (name for message in messages for name in message.names):
-            system.move(f"{folder}/{name}.open", f"{folder}/{name}")
+        paths = [f"{folder}/{name}" for message in messages for name in message.names]
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda path: system.move(f"{path}.open", path), paths))
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        """Remove the unfinished files that the tasks of this write made."""
+        system, folder = fs.FileSystem.from_uri(self._path)
+        unfinished = [f"{folder}/{name}.open" for message in messages if message for name in message.names]
+        for file in system.get_file_info(unfinished):
+            if file.is_file:
+                system.delete_file(file.path)
 
     def _record(self, row: dict) -> bytes:
         if missing := [column for column in REQUIRED if row.get(column) is None]:

@@ -5,12 +5,13 @@ import io
 import random
 from datetime import datetime
 from functools import partial
+from itertools import batched, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmill.llm.archives import archive_pages, base32_sha1, read_warc, restore_pages, write_warc
-from deskmill.llm.warc_records import WarcError, gzip_member, read_records, record_bytes, records_between
+from deskmill.llm.warc_records import find_cuts, gzip_member, read_records, record_bytes, records_between
 from tests.llm.corpora import in_order
 
 CAPTURED = datetime(2026, 1, 2, 3, 4, 5)
@@ -28,6 +29,8 @@ PACKINGS = {
     "sized members": lambda records: b"".join(gzip_member(record, 1) for record in records),
     "members": lambda records: b"".join(map(gzip.compress, records)),
     "one member": lambda records: gzip.compress(b"".join(records)),
+    "blocks": lambda records: b"".join(gzip.compress(bytes(some)) + b"\x00" for some in batched(b"".join(records), 5)),
+    "appended": lambda records: gzip_member(records[0], 1) + b"".join(map(gzip.compress, records[1:])),
 }
 
 
@@ -36,7 +39,8 @@ def resources(blocks):
 
 
 def read_in_ranges(data, step):
-    ranges = (records_between(io.BytesIO(data), at, min(at + step, len(data))) for at in range(0, len(data), step))
+    bounds = [0, *find_cuts(io.BytesIO(data), step), len(data)]
+    ranges = (records_between(io.BytesIO(data), start, stop) for start, stop in pairwise(bounds))
     return [read_block() for records in ranges for _, read_block in read_records(records)]
 
 
@@ -129,15 +133,12 @@ def test_every_record_is_read_once_wherever_a_file_is_cut(packing):
 
 
 @pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, compresslevel=0), partial(gzip_member, level=0)])
-def test_a_cut_inside_an_archived_archive_fails_rather_than_invent_records(pack):
+def test_an_archive_inside_a_payload_is_never_cut(pack):
     blocks = [b"before", b"".join(map(pack, resources([b"inner", b"records"]))), b"after"]
-    data, failures = b"".join(map(pack, resources(blocks))), 0
-    for step in range(20, len(data)):
-        try:
-            assert read_in_ranges(data, step) == blocks
-        except (WarcError, EOFError):
-            failures += 1
-    assert failures and read_in_ranges(data, len(data)) == blocks
+    data = b"".join(map(pack, resources(blocks)))
+    assert len(find_cuts(io.BytesIO(data), 1)) == 2
+    for step in range(1, len(data) + 1):
+        assert read_in_ranges(data, step) == blocks
 
 
 def test_a_very_large_file_is_shared_among_tasks(spark, tmp_path):
