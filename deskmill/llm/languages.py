@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous if its best language leads the next by less than ``min_lead``. One that is null or has no
     letter is ``und`` with score 0. Both kinds are rejected. A model that learned no language calls every text
-    ``und``, but rejects only those without a letter.
+    ``und``, but rejects only those without a letter. Of languages that tie the first by name wins, and every n-gram of
+    even a very long text counts.
     """
 
     def identify(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -27,11 +27,13 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``: the pieces in each text's best-scoring segmentation by a SentencePiece vocabulary.
 
-    The rules are those of a unigram tokenizer. The model's normalizer is applied first. Of equal scores the
-    segmentation whose last piece is longest wins. A character that is no piece scores ten below the worst piece, and
-    counts as its UTF-8 bytes if the model falls back to bytes; otherwise a run of them is one token. Scores add up in
-    double precision, and no start or end token is counted. A null or empty text has no tokens; each row is counted
-    on its own.
+    The rules are those of the Unigram model of the ``tokenizers`` library, after the file's own normalizer. Of equal
+    scores the segmentation whose last piece is longest wins. A character that is no piece scores ten below the worst
+    piece, and counts as its UTF-8 bytes if the model falls back to bytes; otherwise a run of them is one token. No
+    start or end token is counted. Scores add up in double precision. SentencePiece rounds its running sum to single
+    precision, so it settles some near ties in long texts otherwise, and a BPE model's own count is another still.
+
+    A null or empty text has no tokens. Each row is counted on its own and in full, however long it is.
     """
     counter = UnigramCounter(read_vocabulary_file(docs.sparkSession, model_path))
 

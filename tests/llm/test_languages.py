@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +30,26 @@ def test_codewords_are_far_apart_and_wrong_bits_are_corrected(languages):
     assert model.decode(damaged).argmax(axis=1).tolist() == list(range(languages))
 
 
+def test_predictions_equal_plain_decoding_with_unequal_weights():
+    rng, code = np.random.default_rng(16), make_codewords(4)
+    weights, trust = 3 * rng.normal(size=(64, 7)).astype(np.float32), rng.dirichlet([0.3] * 7, 4)
+    texts = ["".join(rng.choice(list("aBcé 字"), rng.integers(1, 60))) + "x" for _ in range(100)]
+
+    def losses(text: str, weighting: np.ndarray) -> list[float]:
+        data = f" {text} ".encode().lower()
+        grams = [data[at : at + length] for length in range(1, 5) for at in range(len(data) - length + 1)]
+        cells = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 26 for gram in grams)
+        margins = sum(math.sqrt(count / len(grams)) * weights[cell] for cell, count in cells.items())
+        return [sum(np.log1p(np.exp(-margins * word)) * weight) for word, weight in zip(code, weighting, strict=True)]
+
+    model = LanguageModel(tuple("wxyz"), code, weights, trust, 6)
+    for row in identify_languages(documents(enumerate(texts)), model).collect():
+        own = losses(row.text, trust)
+        belief = 1 / sum(math.exp(7 * (min(own) - loss)) for loss in own)
+        assert (row.lang_pred, row.score) == ("wxyz"[np.argmin(own)], pytest.approx(belief, rel=1e-3))
+    assert any(np.argmin(losses(text, trust)) != np.argmin(losses(text, np.ones((4, 7)))) for text in texts)
+
+
 def test_held_out_documents_are_identified_and_their_labels_never_read(spark, sample_dir, tmp_path):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     masked = docs.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -40,6 +41,17 @@ def test_counts_equal_those_of_the_tokenizer_on_vocabularies_full_of_ties(byte_f
             assert counter.count(text) == len(tokenizer.encode(text))
 
 
+def test_long_texts_with_fractional_scores_are_counted_as_the_unigram_model_counts_them():
+    rng = random.Random(15)
+    for _ in range(10):
+        pieces = (rng.choice("abc▁") + "".join(rng.choices("abc", k=rng.randrange(5))) for _ in range(120))
+        scores = {piece: float(np.float32(-rng.uniform(2, 14))) for piece in (*"abc▁", *pieces)}
+        counter = UnigramCounter(unigram_model(scores, False))
+        tokenizer = Tokenizer(Unigram([("<unk>", 0.0), *scores.items()], 0))
+        text = "".join(rng.choices("aabbcc ", k=200_000))
+        assert counter.count(text) == len(tokenizer.encode(f" {text}".replace(" ", "▁")))
+
+
 def test_whole_documents_are_counted_as_a_unigram_tokenizer_splits_them(spark, sample_dir):
     path = vocabulary_path(SCORED_PIECES)
     model = SentencePieceProcessor(model_file=path)
