@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table in a data folder, as a function of ``(spark, data_dir)``."""
 
 import hashlib
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -152,16 +153,9 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
     points = store(finite.select("vec_id", fixed_point("embedding", 1024, 100_000).alias("embedding")))
     fitted = fit_whitening(points, components=8)
-    whitened, length = whiten(points, fitted), F.size("embedding")
-
-    entries = points.select(length.alias("length"), F.posexplode("embedding").alias("dimension", "entry"))
-    totals = sorted(entries.groupBy("length", "dimension").agg(F.count("*"), F.sum("entry")).collect())
-    count = _by_key(length, {own: count for own, _, count, _ in totals}, "long")
-    sums = _by_key(length, {own: [row[-1] for row in totals if row.length == own] for own in fitted}, "array<long>")
-    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    shares = _by_key(length, {own: fit.explained.tolist() for own, fit in fitted.items()}, "array<double>")
-    described = whitened.withColumns({"n": count, "deviation": deviation, "shares": shares})
+    whitened = whiten(points, fitted)
+    shares = {length: own.explained.tolist() for length, own in fitted.items()}
+    described = whitened.withColumns({**_exact_deviation(points), "shares": _by_length(shares, "array<double>")})
     return described.select("vec_id", "n", "deviation", "shares", F.posexplode("whitened").alias("at", "value")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
@@ -178,6 +172,28 @@ def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir), shingle_words=4, min_percent=85).groups
 
 
+def _exact_deviation(points: DataFrame) -> dict[str, Column]:
+    """``n`` and ``deviation``, from the integer sums of the points of each length."""
+    entries = points.select(F.size("embedding").alias("length"), F.posexplode("embedding").alias("dimension", "entry"))
+    totals = entries.groupBy("length", "dimension").agg(F.count("*"), F.sum("entry"))
+    counts, sums = {}, defaultdict(list)
+    for length, _, count, total in sorted(totals.collect()):
+        counts[length] = count
+        sums[length].append(total)
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(n, entry), total)
+        return F.try_multiply(gap, gap)
+
+    n = _by_length(counts, "long")
+    squares = F.zip_with("embedding", _by_length(sums, "array<long>"), squared_gap)
+    return {"n": n, "deviation": F.aggregate(squares, F.lit(0).cast("long"), lambda some, more: F.try_add(some, more))}
+
+
+def _by_length(values: dict, kind: str) -> Column:
+    return _by_key(F.size("embedding"), values, kind)
+
+
 def _by_key(key: Column | str, values: dict, kind: str) -> Column:
     return (map_values(key, values) if values else F.lit(None)).cast(kind)
 

@@ -6,7 +6,6 @@ inflate just the header and seek past the rest.
 
 import gzip
 import io
-import re
 import struct
 import zlib
 from collections import deque

@@ -34,7 +34,8 @@ OPERATORS = {
     "bpe": lambda docs: bpe.decode(bpe.encode(docs, vocabulary_path(BYTE_RANKS)), vocabulary_path(BYTE_RANKS)),
 }
 CLASHING = """text_hash row rows findings document words n_words licenses removed_spans n_removed kept_text n_tokens
-    kept score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket meta.url odd`name""".split()
+    kept score rejected turn features hit_spans item_ids removed_lines token_ids decoded bucket
+    meta.url odd`name""".split()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
