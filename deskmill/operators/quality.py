@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from deskmill.running import log
 from deskmill.tables.constants import one_column
 
 EXAMPLES = 5
+MOST_RULES = 10_000
 END_OF_REPORTING_DAY = time(17)
 
 
@@ -48,6 +49,14 @@ def warn_if_any(offenders: DataFrame, problem: str) -> None:
         log.warning("%s", finding)
 
 
+def collect_rules(rules: DataFrame, name: str) -> list[Row]:
+    """The distinct complete rows of a list that becomes part of plans, in order; fails if it is too long for that."""
+    listed = rules.dropna().distinct().take(MOST_RULES + 1)
+    if len(listed) > MOST_RULES:
+        raise QualityError(f"{name} has more than {MOST_RULES} different rows")
+    return sorted(listed)
+
+
 def check_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
     return df.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -9,6 +9,7 @@ from deskmill.functions.columns import filled
 from deskmill.functions.times import date_key, date_of, is_weekend
 from deskmill.operators.business_time import WorkingCalendar, business_calendar
 from deskmill.operators.loads import append_unseen
+from deskmill.operators.quality import collect_rules
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
@@ -39,8 +40,7 @@ def desk_calendar(landing: Landing) -> WorkingCalendar:
     """The usual calendar, with the days of the ``holidays`` feed as further holidays if it has landed."""
     if not landing.has("holidays"):
         return WorkingCalendar()
-    days = landing.read("holidays").where(filled("day")).distinct().collect()
-    return WorkingCalendar(holidays=tuple(sorted(row.day for row in days)))
+    return WorkingCalendar(holidays=tuple(row.day for row in collect_rules(landing.read("holidays"), "holidays")))
 
 
 def extend_date_dimension(

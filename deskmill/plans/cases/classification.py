@@ -10,6 +10,7 @@ from deskmill.functions.columns import filled, holds, map_values, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import is_blank, match_key
 from deskmill.operators.joins import lookup
+from deskmill.operators.quality import collect_rules
 from deskmill.plans.cases.families import inherit_from_parent
 from deskmill.plans.cases.records import latest_cases
 from deskmill.plans.customers.portfolio import current_customers
@@ -46,8 +47,8 @@ def case_groups(landing: Landing) -> CaseGroups:
     """The usual groups, extended or overruled by the rules of the ``case_groups`` feed if it has landed."""
     groups = {attribute: dict(labels) for attribute, labels in USUAL_GROUPS.items()}
     if landing.has("case_groups"):
-        rules = landing.read("case_groups").select("attribute", match_key("value"), "label").dropna().distinct()
-        for attribute, value, label in sorted(rules.collect()):
+        rules = landing.read("case_groups").select("attribute", match_key("value"), "label")
+        for attribute, value, label in collect_rules(rules, "case_groups"):
             if attribute not in groups:
                 raise QualityError(f"case_groups names {attribute!r}; the attributes are {list(groups)}")
             groups[attribute][value] = label

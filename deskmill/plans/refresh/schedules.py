@@ -23,6 +23,7 @@ from deskmill.functions.times import (
 from deskmill.operators.aggregates import concat_group, exact_percentiles
 from deskmill.operators.filters import with_required
 from deskmill.operators.joins import lookup
+from deskmill.operators.quality import collect_rules
 from deskmill.plans import closing
 from deskmill.plans.refresh.history import COMPLETED, REPORT_ZONE, SCHEDULED, latest_polls, latest_runs, run_seconds
 from deskmill.sources.landing import Landing
@@ -52,7 +53,7 @@ def known_zones(landing: Landing, further: str | None = None) -> dict[str, str]:
     """The usual zones, those of the ``zones`` feed if it has landed, and ``further`` ones as ``name=Area/City;...``."""
     zones = dict(WINDOWS_ZONES)
     if landing.has("zones"):
-        zones.update(sorted(landing.read("zones").dropna().distinct().collect()))
+        zones.update(collect_rules(landing.read("zones"), "zones"))
     for entry in filter(str.strip, (further or "").split(";")):
         name, _, zone = entry.partition("=")
         zones[name.strip()] = zone.strip()

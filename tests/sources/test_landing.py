@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskmill.errors import SchemaMismatch
+from deskmill.errors import QualityError, SchemaMismatch
 from deskmill.functions.text import empty_to_null, normalize_line_ends
+from deskmill.operators.quality import MOST_RULES
+from deskmill.plans.calendar import desk_calendar
 from deskmill.sources.delimited import write_delimited
 from deskmill.sources.landing import Landing
 from tests.support.comparison import differences
@@ -38,3 +40,10 @@ def test_a_feed_with_another_type_is_refused(spark, sample_dir, tmp_path):
 def test_short_sheet_rows_have_null_cells(land):
     landing = land(sheet_rows=sheet("correcciones", ["a"], None))
     assert rows(landing.sheet("correcciones")) == [(2, "a", None), (3, None, None)]
+
+
+def test_a_list_of_rules_too_long_for_a_plan_is_refused(spark, tmp_path):
+    days = spark.range(MOST_RULES + 1).selectExpr("date_from_unix_date(id) AS day")
+    days.write.parquet(f"{tmp_path}/holidays.parquet")
+    with pytest.raises(QualityError, match="holidays has more than"):
+        desk_calendar(Landing(spark, str(tmp_path)))
