@@ -135,6 +135,7 @@ class _Layout(NamedTuple):
         lines = spark.read.text(paths).select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_length").alias("split_bytes"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmill.operators.joins import lookup
 
-_SPLIT = ["file_path", "split"]
+_SPLIT = ["file_path", "split", "split_bytes"]
 # An opening quote and all that follows it up to, but without, the quote that closes the field.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+'
 
@@ -19,23 +19,27 @@ _QUOTED = '"[^"]*+(?:""[^"]*+)*+'
 def join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:
     """The ``file_path`` and text of every ``record`` but each file's first; its inner line breaks become LF.
 
-    ``lines`` has ``file_path``, the offset of each ``line``'s ``split`` and its ``position`` there. A quote counts only
-    where it opens or closes a field. Blank lines between records are none, and a quote that is never closed runs to the
-    end of its file.
+    ``lines`` has ``file_path``, each ``line``'s ``position`` in its split, and that one's offset ``split`` and
+    ``split_bytes``. A quote counts only where it opens or closes a field. Blank lines between records are none, and a
+    quote that is never closed runs to the end of its file.
     """
     is_header = (F.col("split") == 0) & (F.col("number") == 0)
     numbered = _numbered_by_record(lines, separator).where(~is_header)
     whole = numbered.where(F.col("whole") & F.col("line").rlike(r"[^\x00-\x20]")).select("file_path", "line")
     pieces = F.sort_array(F.collect_list(F.struct("own_split", "position", "line")))
-    broken = numbered.where(~F.col("whole")).groupBy(*_SPLIT, "number").agg(F.array_join(pieces["line"], "\n"))
-    return whole.union(broken.drop("split", "number")).toDF("file_path", "record")
+    broken = numbered.where(~F.col("whole")).groupBy("file_path", "split", "number")
+    joined = broken.agg(F.array_join(pieces["line"], "\n")).drop("split", "number")
+    return whole.union(joined).toDF("file_path", "record")
 
 
 def _numbered_by_record(lines: DataFrame, separator: str) -> DataFrame:
     """Name each line's record by the ``split`` in which it ends, and its ``number`` among those that end there."""
     judged = lines.withColumns(_effects(separator))
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    placed = _with_state(lookup(judged, _split_starts(judged), _SPLIT, "inner"), in_split, F.col("starts_inside"))
+    # The lines are scanned twice, and Spark sizes splits by the executors that it has at that moment.
+    known = F.coalesce("starts_inside", F.raise_error("the files were split differently in two scans; run this again"))
+    started = lookup(judged, _split_starts(judged), _SPLIT).withColumn("starts_inside", known)
+    placed = _with_state(started, in_split, F.col("starts_inside"))
     closes = 1 - F.col("inside")
     counted = placed.withColumns(
         {
