@@ -6,7 +6,6 @@ batch has keys, and never larger than its number of words, whatever the batch.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +28,9 @@ def keep_possible_members(
     df: DataFrame, members: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
 ) -> DataFrame:
     """All rows whose key occurs in ``members``, null included, and a few others, without shuffling any."""
-    hashed = F.xxhash64(*keys)
-    word, scrambled = F.pmod(hashed, F.lit(words)), F.xxhash64(hashed)
-    distances = (F.shiftright(scrambled, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({hashed}), {6 * number}) & 63))" for number in range(BITS_PER_KEY))
+    word, mask = F.expr(f"pmod({hashed}, {words})"), F.expr(" | ".join(bits))
     alike = members.select(*(F.col(name).try_cast(df.schema[name].dataType).alias(name) for name in keys))
     bloom = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     return df.join(F.broadcast(bloom), [word == F.col("_word"), F.col("_bits").bitwiseAND(mask) == mask], "left_semi")

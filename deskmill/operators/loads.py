@@ -11,24 +11,23 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deskmill.functions.columns import filled, holds
 from deskmill.functions.times import within
 from deskmill.operators.bloom import fingerprint, keep_possible_members
 from deskmill.operators.joins import Keys, drop_members, keep_members, key_columns, lookup
 from deskmill.periods import first_day, period_of_day
-from deskmill.tables.changes import LOAD, REMOVED
+from deskmill.tables.changes import FINGERPRINT, LOAD, REMOVED
 from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Draft, Partition, Table
 
-# The hidden column that stands for an event's key, or for the values of a row that may be updated.
-FINGERPRINT = "_fingerprint"
-
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> Draft:
     """Replace exactly the named months or days, also those for which there are no new rows."""
-    draft = table.stage(rows.where(table.in_partitions(partitions)))
+    if table.partition_by:
+        listed = F.col(table.partition_by).isin([value for value in partitions if value is not None])
+        rows = rows.where(listed | F.isnull(table.partition_by) if None in partitions else listed)
+    draft = table.stage(rows)
     table.publish(draft, lambda stored: stored in partitions)
     return draft
 
@@ -186,32 +185,28 @@ def upsert(
     else:
         offered, old = materialize(offered), F.col("_old")
         compared = F.struct(*dict.fromkeys(filter(None, [FINGERPRINT, version, *insert_only]))).alias("_old")
-        stored = keep_possible_members(_with_fingerprints(table).select(*keys, compared), offered, keys)
+        stored = keep_possible_members(table.read(fingerprints=True).select(*keys, compared), offered, keys)
         outdated = holds(F.col(version) < old[version]) if version else F.lit(False)
         paired = offered.join(stored, list(keys), "left")
         kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in insert_only}
         different = paired.where(~outdated & ~old[FINGERPRINT].eqNullSafe(F.col(FINGERPRINT))).withColumns(kept)
         changes = different.select(*offered.columns, old.isNotNull().alias("_updated"))
     draft = table.stage(changes, inserted=F.count_if(~F.col("_updated")), updated=F.count_if("_updated"))
-    publish_changes(table, draft.without("_updated"), keys, marks)
+    written = replace(draft, folders=draft.folders if any(draft.figures.values()) else [])
+    publish_changes(table, written.without("_updated"), keys, marks)
     return dict(draft.figures)
 
 
-def _with_fingerprints(table: Table, only: Collection[Partition] | None = None) -> DataFrame:
-    stored = table.read(only=only, hidden=True)
-    return stored if FINGERPRINT in stored.columns else stored.withColumn(FINGERPRINT, F.lit(None).cast("binary"))
-
-
 def compact(table: Table) -> set[Partition]:
     """Rewrite, and return, the partitions that hold pending changes or the rows which those hide."""
     if not (pending := table.pending_changes()):
         return set()
     written, keys = table.published(), table.marks()["key"]
-    traced = replace(written, schema=StructType(list(written.schema)).add(LOAD, "string")).read()
+    traced = written.showing(f"{LOAD} string").read()
     changes = traced.where(F.col(LOAD).isin(pending))
     concerned = keep_members(keep_possible_members(traced, changes, keys), changes, keys, null_safe=True)
     partitions = table.partitions_of(concerned)
-    draft = table.stage(table.read(only=partitions, hidden=True))
+    draft = table.stage(table.read(only=partitions, fingerprints=True))
     table.publish(draft, lambda partition: partition in partitions, {"changes": []})
     return partitions
 
@@ -223,7 +218,7 @@ def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparab
     the table has its key from that batch or a later one; a restart therefore adds nothing twice.
     Keys compare null-safely and must decide the partition. Any number of batches takes one pass.
 
-    The rows gain a hidden fingerprint of their key. Later merges read that instead of the key, which may be a long
+    The rows gain a fingerprint of their key. Later merges read that instead of the key, which may be a long
     text, and shuffle only the stored fingerprints that get through a Bloom filter of the delivered ones.
     """
     of_key = fingerprint(*key_columns(key))
@@ -232,7 +227,7 @@ def unseen_events(table: Table, rows: DataFrame, key: Keys, batch: str, comparab
     sightings = delivered.agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
     if table.partitions():
         sightings = materialize(sightings)
-        nearby = _with_fingerprints(table, table.partitions_of(sightings))
+        nearby = table.read(only=table.partitions_of(sightings), fingerprints=True)
         # Files in which every row has its fingerprint are skipped by the second scan.
         unmarked = nearby.where(F.isnull(FINGERPRINT)).withColumn(FINGERPRINT, of_key)
         stored = nearby.where(filled(FINGERPRINT)).union(unmarked).select(FINGERPRINT, batch)

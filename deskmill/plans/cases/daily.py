@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.times import within
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases import logs
@@ -34,7 +33,7 @@ def _ingest_extracts(landing: Landing, warehouse: Warehouse, since: date | None,
 def _ingest_logs(landing: Landing, warehouse: Warehouse, since: date | None, as_of: datetime) -> Report:
     if not landing.has("case_log"):
         return skipped("case_log", "MISSING")
-    batches = landing.read("case_log").where(within("loaded_at", since))
+    batches = logs.delivered_batches(landing, warehouse, since)
     cases = stored_cases(landing, warehouse)
 
     def merge(feed: str) -> Report:

@@ -16,8 +16,10 @@ from deskmill.operators.loads import append_unseen, publish_changes, upsert
 from deskmill.plans import closing
 from deskmill.plans.cases.cleaning import with_promised_time
 from deskmill.running import Report, log, report, run_steps, together
+from deskmill.sources.delimited import FileScan
 from deskmill.sources.landing import Landing
-from deskmill.tables.warehouse import Table, Warehouse
+from deskmill.sources.ledger import skip_older_files
+from deskmill.tables.warehouse import Draft, Table, Warehouse
 
 CASES_TABLE = "cases"
 STAGING_TABLE = "case_staging"
@@ -61,6 +63,12 @@ def clean_cases(extracts: DataFrame, portfolio: DataFrame) -> DataFrame:
     return with_promised_time(cleaned).drop("outcome", "description")
 
 
+def _salvage_extracts(landing: Landing, warehouse: Warehouse, since: date | None, note: bool = True) -> FileScan:
+    recent = skip_older_files(landing, "case_extracts", "extracted_at", since, warehouse, note)
+    recent.check_types("case_extracts")
+    return recent.salvage("case_extracts")
+
+
 def ingest_cases(
     landing: Landing,
     warehouse: Warehouse,
@@ -71,7 +79,7 @@ def ingest_cases(
     validate_only: bool = False,
     start_at: str | None = None,
 ) -> Report:
-    """Merge the extracts of a range of days into the case table, in the steps quarantine, stage and merge.
+    """Merge the extracts of a range of days into the case table, in the steps stage and merge.
 
     A feed that is missing, empty or stale at ``as_of`` is skipped. So is every extract older than
     the newest one loaded, because it would turn cases back, and every file that lacks a column.
@@ -80,8 +88,7 @@ def ingest_cases(
     """
     if not landing.has("case_extracts"):
         return skipped("case_ingest", "MISSING")
-    landing.check_types("case_extracts")
-    salvaged, skipped_files = landing.salvage("case_extracts")
+    salvaged, skipped_files = _salvage_extracts(landing, warehouse, since, note=not validate_only)
     undatable = F.isnull("extracted_at")
     landed = salvaged.where(within("extracted_at", since, before) | undatable)
     cases, staging = warehouse.table(CASES_TABLE, "period"), warehouse.table(STAGING_TABLE, "period")
@@ -92,21 +99,20 @@ def ingest_cases(
     if reason := reason_to_skip(counts.pop("newest"), as_of):
         return skipped("case_ingest", reason) | {"skipped_files": skipped_files}
 
-    if not validate_only:
-        portfolio, quarantine = landing.read("portfolio_snapshots"), warehouse.table(QUARANTINE_TABLE)
-        extracts = landed.where(current)
-        steps = {
-            "quarantine": lambda: append_unseen(quarantine, extracts.where(~valid), ["line_no", "unreadable"]),
-            "stage": lambda: _stage(staging, clean_cases(extracts.where(valid).drop("unreadable"), portfolio)),
-            "merge": lambda: _merge_staged(cases, staging),
-        }
-        run_steps(steps, start_at)
-    return report("case_ingest", **counts, skipped_files=skipped_files)
+    def set_aside() -> None:
+        append_unseen(warehouse.table(QUARANTINE_TABLE), landed.where(current & ~valid), ["line_no", "unreadable"])
+
+    def clean() -> Draft:
+        cleaned = clean_cases(landed.where(current & valid).drop("unreadable"), landing.read("portfolio_snapshots"))
+        return staging.stage(cleaned, newest=F.max("extracted_at").cast("string"))
 
+    def stage() -> None:
+        draft, _ = together(landing.spark, clean, set_aside)
+        staging.publish(draft, marks=draft.figures)
 
-def _stage(staging: Table, cleaned: DataFrame) -> None:
-    draft = staging.stage(cleaned, newest=F.max("extracted_at").cast("string"))
-    staging.publish(draft, marks=draft.figures)
+    if not validate_only:
+        run_steps({"stage": stage, "merge": lambda: _merge_staged(cases, staging)}, start_at)
+    return report("case_ingest", **counts, skipped_files=skipped_files)
 
 
 def _merge_staged(cases: Table, staging: Table) -> None:
@@ -138,8 +144,7 @@ def merge_case_descriptions(
 
     Rows without a readable id or extraction time belong to no case, and are counted in a warning.
     """
-    landing.check_types("case_extracts")
-    salvaged, skipped_files = landing.salvage("case_extracts")
+    salvaged, skipped_files = _salvage_extracts(landing, warehouse, since)
     landed = salvaged.where(within("extracted_at", since, before) | F.isnull("extracted_at"))
     usable = filled("case_id", "extracted_at")
     latest = landed.where(usable).groupBy("case_id").agg(

@@ -16,6 +16,7 @@ from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, MAILS, log_feed
 from deskmill.running import Report, report, together
 from deskmill.sources.landing import Landing
+from deskmill.sources.ledger import skip_older_files
 from deskmill.tables.warehouse import Warehouse
 
 TABLES = {HISTORY: "case_history", COMMENTS: "case_comments", MAILS: "case_mails"}
@@ -45,6 +46,14 @@ def _event_key(feed: str) -> tuple[dict[str, ColumnLike], dict[str, ColumnLike]]
     return moment, {}
 
 
+def delivered_batches(
+    landing: Landing, warehouse: Warehouse, since: date | None, before: date | None = None
+) -> DataFrame:
+    """The log rows delivered in a range of days, without opening the files that are known to be older."""
+    recent = skip_older_files(landing, "case_log", "loaded_at", since, warehouse)
+    return recent.read("case_log").where(within("loaded_at", since, before))
+
+
 def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
     """Add the new events of known cases to a feed's table, and count what became of the delivered rows."""
     table = warehouse.table(TABLES[feed], "period")
@@ -53,7 +62,9 @@ def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse,
 
     def insert() -> int:
         unseen = unseen_events(table, delivered, required | optional, "loaded_at", comparable=filled(*required))
-        return table.append(keep_members(unseen, cases, ["case_id"])).count()
+        draft = table.stage(keep_members(unseen, cases, ["case_id"]), inserted=F.count("*"))
+        table.publish(draft, lambda partition: False)
+        return draft.figures["inserted"]
 
     def count_by_known() -> Counter:
         per_case = flag_membership(delivered.groupBy("case_id").count(), cases, ["case_id"], "known")
@@ -67,7 +78,7 @@ def merge_case_history(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Insert the new field changes from the batches delivered in a range of days."""
-    batches = landing.read("case_log").where(within("loaded_at", since, before))
+    batches = delivered_batches(landing, warehouse, since, before)
     return report("case_history_merge", **merge_log_feed(batches, landing.read("case_extracts"), warehouse, HISTORY))
 
 
@@ -83,7 +94,7 @@ def merge_case_messages(
     landing: Landing, warehouse: Warehouse, *, since: date | None = None, before: date | None = None
 ) -> Report:
     """Insert the new comments and mails, each into their table, from the batches delivered in a range of days."""
-    batches = landing.read("case_log").where(within("loaded_at", since, before))
+    batches = delivered_batches(landing, warehouse, since, before)
     cases = landing.read("case_extracts")
     comments, mails = together(
         landing.spark,
@@ -119,7 +130,7 @@ def purge_reloaded_comments(warehouse: Warehouse, *, dry_run: bool = False) -> R
     if backup.marks() != source:
         backup.publish(removed, lambda partition: False, source)
     months = table.partitions_of(removed.read())
-    affected = table.read(only=months)
+    affected = table.read(only=months, fingerprints=True)
     kept = table.stage(purge_reloaded(affected, key, "loaded_at")[0])
     before = affected.count()
     after = kept.count()

@@ -11,10 +11,10 @@ from deskmill.functions.times import HOUR, nearest_second, period_of, plus_secon
 from deskmill.operators.aggregates import measure
 from deskmill.operators.filters import with_required
 from deskmill.operators.joins import keep_members
-from deskmill.operators.loads import read_range, stage_range
+from deskmill.operators.loads import stage_range
 from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
-from deskmill.plans.mail.index import MESSAGE, extend_index, message_index, sent_time
+from deskmill.plans.mail.index import extend_index, indexed_messages, mail_from_line, message_index, sent_time
 from deskmill.running import Report, log, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Draft, Replacing, Warehouse
@@ -58,7 +58,7 @@ def _stage_window(
 
     Only the stretch of lines in which they landed is scanned, and only rows sent in the window leave the scan.
     """
-    indexed = read_range(message_index(warehouse), "sent_utc", since, before).where(F.col("fate") == MESSAGE)
+    indexed = indexed_messages(warehouse, since, before)
     lines = measure(indexed, first=F.min("line_no"), last=F.max("line_no"), count=F.count("*"))
     in_window = within("sent_utc", since, before)
     stretch = _timed(mail_log.where(F.col("line_no").between(lines["first"], lines["last"]) & filled("mailbox")))
@@ -81,11 +81,17 @@ def load_mail_bronze(
     The index of first-landed messages gains the new lines. It is built anew for a load without a window, if the lines
     of the window have changed since they were indexed, and with ``reindex``, as after mending older lines in place.
     """
-    mail_log = landing.read("mail_log")
-    totals = extend_index(mail_log, warehouse, afresh=reindex or (since is None and before is None))
+    afresh = reindex or (since is None and before is None)
+    first_line = None if afresh else message_index(warehouse).marks().get("next_line")
+    if first_line is not None:
+        needed = F.least(F.min("line_no"), F.lit(first_line))
+        first_line = indexed_messages(warehouse, since, before).agg(needed).first()[0]
+    mail_log = mail_from_line(landing, warehouse, first_line)
+    totals = extend_index(mail_log, warehouse, afresh)
     draft, replaced, as_indexed = _stage_window(mail_log, warehouse, since, before)
     if not as_indexed:
         log.warning("landed mail has changed since it was indexed, so all of it is indexed anew")
+        mail_log = landing.read("mail_log")
         totals = extend_index(mail_log, warehouse, afresh=True)
         draft, replaced, _ = _stage_window(mail_log, warehouse, since, before)
     warehouse.table(BRONZE_TABLE, "period").publish(draft, replaced)

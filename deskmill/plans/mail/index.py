@@ -4,6 +4,8 @@ A message counts where it landed first, in whichever workbook and however long a
 once, when it arrives. The index has one row per delivery, file and message id, with what became of its first line.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from deskmill.functions.parsing import parse_utc_instant
 from deskmill.functions.times import period_of, within
 from deskmill.operators.bloom import keep_possible_members
 from deskmill.operators.joins import lookup
+from deskmill.operators.loads import read_range
+from deskmill.sources.landing import Landing
+from deskmill.sources.ledger import skip_older_files
 from deskmill.tables.warehouse import Table, Warehouse
 
 INDEX_TABLE = "mail_index"
@@ -32,6 +37,17 @@ def message_index(warehouse: Warehouse) -> Table:
     return warehouse.table(INDEX_TABLE, "period")
 
 
+def indexed_messages(warehouse: Warehouse, since: date | None, before: date | None) -> DataFrame:
+    """The index rows of the messages sent in a window of UTC days."""
+    return read_range(message_index(warehouse), "sent_utc", since, before).where(F.col("fate") == MESSAGE)
+
+
+def mail_from_line(landing: Landing, warehouse: Warehouse, first_line: int | None) -> DataFrame:
+    """The raw mail from a line on, without opening the files that are known to end before it."""
+    recent = skip_older_files(landing, "mail_log", "line_no", first_line, warehouse)
+    return recent.read("mail_log").where(within("line_no", first_line))
+
+
 def line_counts() -> dict[str, Column]:
     """Aggregates over index rows that put each raw line into one class; all but a group's first are repeats."""
     fate = F.col("fate")

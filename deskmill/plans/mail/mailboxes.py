@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import is_blank
-from deskmill.functions.times import within
 from deskmill.operators.dimensions import Dimension, merge_dimension
 from deskmill.operators.ranking import keep_one
 from deskmill.plans.mail.bronze import mailbox_address
-from deskmill.plans.mail.index import message_index, sent_time
+from deskmill.plans.mail.index import mail_from_line, message_index, sent_time
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
@@ -25,7 +24,7 @@ def _named(sightings: DataFrame) -> DataFrame:
     return sightings.where(~is_blank("mailbox")).withColumn("mailbox", mailbox_address())
 
 
-def _last_messages(mail_log: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _last_messages(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Fold the lines that have landed since the last time into the stored last message of each mailbox.
 
     When the message index has been built anew, earlier lines may have changed, so this starts afresh as well.
@@ -33,7 +32,7 @@ def _last_messages(mail_log: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, edition = warehouse.table(LAST_MESSAGES_TABLE), message_index(warehouse).marks().get("edition")
     next_line = table.marks().get("next_line") if table.marks().get("edition") == edition else None
     message = F.struct(sent_time().alias("sent_utc"), "line_no", F.col("agent_name").alias("agent")).alias("message")
-    sightings = _named(mail_log.where(within("line_no", next_line))).select("mailbox", message, "line_no")
+    sightings = _named(mail_from_line(landing, warehouse, next_line)).select("mailbox", message, "line_no")
     if next_line is not None:
         sightings = sightings.union(table.read())
     last = sightings.groupBy("mailbox").agg(F.max("message").alias("message"), F.max("line_no").alias("line_no"))
@@ -44,7 +43,7 @@ def _last_messages(mail_log: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def merge_mailboxes(landing: Landing, warehouse: Warehouse, *, messages_only: bool = False) -> Report:
     """Update the dimension from the mailbox sheet's last check or, failing that, each mailbox's last message."""
-    named = _last_messages(landing.read("mail_log"), warehouse).withColumn("source", F.lit("MESSAGE"))
+    named = _last_messages(landing, warehouse).withColumn("source", F.lit("MESSAGE"))
     newest_first = [F.desc("sent_utc"), F.desc("line_no")]
     if not messages_only:
         listed = _named(landing.sheet("bandejas")).withColumn("source", F.lit("SHEET"))

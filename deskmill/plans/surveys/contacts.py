@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.times import within
 from deskmill.operators.filters import with_required
 from deskmill.plans.traffic.feeds import connection, is_answered
+from deskmill.running import Report, report
+from deskmill.sources.landing import Landing
+from deskmill.sources.ledger import skip_older_files
 from deskmill.tables.buckets import BucketedTable
 from deskmill.tables.warehouse import Table, Warehouse
 
@@ -27,6 +30,14 @@ def first_contacts(traffic: DataFrame, *per: str) -> DataFrame:
     return first_per_connection(with_required(traffic.where(is_answered()), connection=connection()), *per)
 
 
+def unseen_traffic(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """The checked traffic files that may hold lines which ``remember_landed_contacts`` has not seen."""
+    next_line = warehouse.table(LANDED_CONTACTS_TABLE).marks().get("next_line")
+    recent = skip_older_files(landing, "traffic", "line_no", next_line, warehouse)
+    recent.check("traffic")
+    return recent.read("traffic")
+
+
 def remember_landed_contacts(traffic: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> BucketedTable:
     """Add the first contacts among the raw lines that have landed since the last time.
 
@@ -41,6 +52,14 @@ def remember_landed_contacts(traffic: DataFrame, warehouse: Warehouse, buckets:
     return contacts
 
 
+def compact_survey_contacts(warehouse: Warehouse) -> Report:
+    """Rewrite the contacts that the daily merges have added as one file per bucket, with one row per connection."""
+    contacts = BucketedTable.of(warehouse.table(LANDED_CONTACTS_TABLE), "connection")
+    draft = contacts.stage(first_per_connection(contacts.table.read()))
+    contacts.publish(draft, lambda partition: True, {})
+    return report("survey_contacts_compaction", connections=draft.count())
+
+
 def remember_loaded_contacts(traffic: Collection[Table], warehouse: Warehouse) -> BucketedTable:
     """Renew the first contacts of the months in which any of some stored traffic tables has changed since."""
     contacts = BucketedTable.of(warehouse.table(LOADED_CONTACTS_TABLE, "period"), "connection")

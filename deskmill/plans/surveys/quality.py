@@ -12,7 +12,6 @@ from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import is_blank
 from deskmill.functions.times import classify_opening_hours, period_of, within
 from deskmill.operators.aggregates import tally
-from deskmill.operators.filters import with_required
 from deskmill.operators.joins import keep_members, lookup
 from deskmill.operators.loads import upsert
 from deskmill.operators.quality import check_data_freshness, required_time
@@ -20,7 +19,12 @@ from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.customers.portfolio import customers_in
 from deskmill.plans.surveys.answers import latest_answers, score_surveys
-from deskmill.plans.surveys.contacts import first_contacts, first_per_connection, remember_landed_contacts
+from deskmill.plans.surveys.contacts import (
+    first_contacts,
+    first_per_connection,
+    remember_landed_contacts,
+    unseen_traffic,
+)
 from deskmill.plans.surveys.matching import with_agent_tenure
 from deskmill.plans.traffic.feeds import connection
 from deskmill.running import Report, log, report, together
@@ -51,6 +55,10 @@ def with_weighted_score(scored: DataFrame, portfolio: DataFrame) -> DataFrame:
     return lookup(scored, classes.select(*on, "premium"), on).withColumn("weighted_score", weighted)
 
 
+def _connections(answers: DataFrame) -> DataFrame:
+    return answers.select(connection().alias("connection"))
+
+
 def _stale_channels(answers: DataFrame, as_of: date) -> list[str]:
     checked = check_data_freshness(answers, "channel", "answered_at", {as_of: required_time(as_of, weekdays_only=True)})
     stale = sorted(row.source for row in checked.where(~F.col("fresh")).collect())
@@ -73,14 +81,16 @@ def merge_survey_quality(
 
     Raw traffic is read once, as it lands, into a table of first contacts. The first merge fixes its ``buckets``.
     """
-    together(landing.spark, lambda: landing.check("survey_answers"), lambda: landing.check("traffic"))
+    landing.check("survey_answers")
     delivered = landing.read("survey_answers").where(within("loaded_on", since, before))
-    traffic = landing.read("traffic")
+
+    def remember() -> BucketedTable:
+        return remember_landed_contacts(unseen_traffic(landing, warehouse), warehouse, buckets)
+
     if not validate_only:
-        return merge_answers(
-            delivered, landing, warehouse, as_of, lambda: remember_landed_contacts(traffic, warehouse, buckets)
-        )
-    contacts = keep_members(first_contacts(traffic), delivered.select(connection().alias("connection")), ["connection"])
+        return merge_answers(delivered, landing, warehouse, as_of, remember)
+    landing.check("traffic")
+    contacts = keep_members(first_contacts(landing.read("traffic")), _connections(delivered), ["connection"])
     counts = tally(with_interaction(latest_answers(delivered), contacts), unmatched=F.isnull("contact_line_no"))
     return report("survey_quality", stale=_stale_channels(delivered, as_of), **counts)
 
@@ -97,7 +107,7 @@ def merge_answers(
         return staffed.withColumns({"hours_band": hours_band, "month": period_of("event_at")})
 
     contacts, answers, stale = together(landing.spark, remember, in_context, lambda: _stale_channels(delivered, as_of))
-    with contacts.rows_of(delivered.select(connection().alias("connection"))) as asked_about:
+    with contacts.rows_of(_connections(delivered)) as asked_about:
         rows = with_interaction(answers, asked_about)
         counts = upsert(warehouse.table(TABLE, "month"), rows, ["survey_id"], version="line_no")
     return report("survey_quality", stale=stale, **counts)

@@ -12,7 +12,7 @@ from deskmill.functions.identifiers import NUMBER_LENGTH, normalize_phone, seat_
 from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour, within
-from deskmill.operators.joins import keep_members
+from deskmill.operators.bloom import keep_possible_members
 from deskmill.operators.loads import periods_from
 from deskmill.periods import ALL_PERIODS, period_to_reload
 from deskmill.plans import closing
@@ -48,11 +48,12 @@ def _number() -> Column:
 def identify_callers(
     contacts: DataFrame, evidence: DataFrame, earlier: DataFrame, authorised: DataFrame, lines: DataFrame
 ) -> DataFrame:
-    """Add ``customer_id`` and ``id_source``. All history counts, but only numbers that need it are looked up."""
+    """Add ``customer_id`` and ``id_source``. All history counts, but only that of numbers in need is shuffled."""
     asking = evidence.where("has_gap")
-    remembered = keep_members(earlier.where(filled("greatest")), asking, ["number"]).withColumn("has_gap", F.lit(False))
-    owners = number_owners(authorised, keep_members(lines, asking, ["number"]))
-    return resolve_identity(contacts, evidence.unionByName(remembered), owners).withColumnRenamed("source", "id_source")
+    remembered = keep_possible_members(earlier.where(filled("greatest")), asking, ["number"])
+    known = evidence.unionByName(remembered.withColumn("has_gap", F.lit(False)))
+    owners = number_owners(authorised, keep_possible_members(lines, asking, ["number"]))
+    return resolve_identity(contacts, known, owners).withColumnRenamed("source", "id_source")
 
 
 def enrich_traffic(identified: DataFrame, landing: Landing) -> DataFrame:

@@ -57,9 +57,12 @@ class CallerMemory:
         return within("line_no", self.next_line) | renewed
 
     def arrivals(self, landing: Landing, feed: str) -> Arrivals:
-        """The files of a feed that are not folded in yet, and those of the traffic that hold a renewed month."""
+        """The checked files of a feed that are not folded in yet, or that hold traffic of a renewed month."""
         ledger = None if self.next_line is None else self._tables[LEDGERS[feed]]
-        return find_arrivals(landing, feed, ledger, F.col("last_period") >= self.period if feed == "traffic" else None)
+        again = F.col("last_period") >= self.period if feed == "traffic" else None
+        found = find_arrivals(landing, feed, ledger, again)
+        found.landing.check(feed)
+        return found
 
     def late_rows(self, new_rows: Counter) -> dict[int, int]:
         """Per closed month, the loadable rows that have arrived since it was last loaded, given the newest ones."""

@@ -69,25 +69,22 @@ class Landing:
 
     def read(self, feed: str, with_files: bool = False) -> DataFrame:
         """All of a feed's rows, or an error. Its files are listed once, so all steps of a job see the same delivery."""
-        rows, skipped = self._scan(feed)
+        rows, skipped = self.salvage(feed, with_files)
         _require_all_files(feed, skipped)
         if feed not in self._readable and self._format(feed) in TEXT_READERS:
             if examples := rows.where(filled("unreadable")).select("unreadable").take(EXAMPLES):
                 raise UnreadableDelivery(f"{feed} has values of the wrong type: {[text for (text,) in examples]}")
         self._readable.add(feed)
-        return rows.drop("unreadable") if with_files else rows.drop("unreadable", "file_path")
+        return rows.drop("unreadable")
 
-    def salvage(self, feed: str) -> FileScan:
+    def salvage(self, feed: str, with_files: bool = False) -> FileScan:
         """The rows of a feed's usable files, with the text of any mistyped values in ``unreadable``, and the others."""
-        rows, skipped = self._scan(feed)
-        return FileScan(rows.drop("file_path"), skipped)
-
-    def _scan(self, feed: str) -> FileScan:
         if feed not in self._scans:
             rows, skipped = self._open(feed)
             lacking = (name for name in ("unreadable", "file_path") if name not in rows.columns)
             self._scans[feed] = FileScan(rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))), skipped)
-        return self._scans[feed]
+        rows, skipped = self._scans[feed]
+        return FileScan(rows if with_files else rows.drop("file_path"), skipped)
 
     def _open(self, feed: str) -> FileScan:
         kind, schema, paths = self._format(feed), _declared(feed), [self._path(feed)]

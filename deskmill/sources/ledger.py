@@ -4,16 +4,20 @@ A ledger is a table with one row per file seen: its address, size and time of ch
 it. Published together with what the job made of those files, it lets the next run leave them unopened, in any format.
 """
 
+from contextlib import suppress
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import holds
+from deskmill.functions.times import literal, within
 from deskmill.operators.aggregates import measure
+from deskmill.sources.delimited import FileScan
 from deskmill.sources.landing import Landing
 from deskmill.tables import filesystem
-from deskmill.tables.warehouse import Table
+from deskmill.tables.warehouse import Table, Warehouse
 
 
 class Arrivals(NamedTuple):
@@ -26,18 +30,47 @@ class Arrivals(NamedTuple):
 def find_arrivals(landing: Landing, feed: str, ledger: Table | None, again: Column | None = None) -> Arrivals:
     """Narrow a feed to the files that are new or changed, and those seen whose notes meet the condition ``again``.
 
-    Without a ledger all files are new. The files are checked, and none of the others is opened.
+    Without a ledger all files are new. No file is opened.
     """
     files = landing.files(feed)
     chosen, new_files = None, files
     if ledger is not None and ledger.exists():
-        known = files.join(ledger.read().withColumn("_seen", F.lit(True)), files.columns, "left")
+        known = files.join(ledger.read().distinct().withColumn("_seen", F.lit(True)), files.columns, "left")
         is_new = F.isnull("_seen")
         due = F.when(is_new if again is None else is_new | holds(again), F.col("file_path"))
         found = measure(known, listed=F.count("*"), new=F.count_if(is_new), due=F.collect_list(due))
         # Spark lists no file of no bytes. Opening the whole feed then brings that file to light.
-        chosen = sorted(found["due"]) if found["listed"] >= filesystem.count_input_files(files) else None
+        chosen = sorted(set(found["due"])) if found["listed"] >= filesystem.count_input_files(files) else None
         new_files = known.where(is_new).select(files.columns) if found["new"] else None
-    narrowed = Landing(landing.spark, landing.folder, {} if chosen is None else {feed: chosen})
-    narrowed.check(feed)
-    return Arrivals(narrowed, new_files)
+    return Arrivals(Landing(landing.spark, landing.folder, {} if chosen is None else {feed: chosen}), new_files)
+
+
+def skip_older_files(
+    landing: Landing, feed: str, column: str, since: date | int | None, warehouse: Warehouse, note: bool = True
+) -> Landing:
+    """A landing folder in which a feed lacks the files known to have no row whose ``column`` is ``since`` or later.
+
+    How far the new files reach is entered in the ledger ``<feed>_by_<column>``, unless ``note`` is off. That says
+    nothing of what became of their rows, so jobs share it, and a note that another job forestalls is simply dropped.
+    A file that is unreadable, or has a row without a value, is never left out.
+    """
+    if filesystem.count_input_files(landing.files(feed)) <= 1:
+        return landing
+    ledger = warehouse.table(f"{feed}_by_{column}")
+    narrowed, new_files = find_arrivals(landing, feed, ledger, F.isnull("reach") | within("reach", since))
+    if note and new_files is not None:
+        narrowed.check_types(feed)
+        with suppress(FileExistsError):
+            ledger.append(_with_reach(new_files, narrowed.salvage(feed, with_files=True), column, since))
+    return narrowed
+
+
+def _with_reach(files: DataFrame, scan: FileScan, column: str, since: date | int | None) -> DataFrame:
+    """Add a value that no row of a file exceeds. Rows before ``since`` are not read for it, as that bounds them."""
+    recent = scan.rows.where(F.isnull(column) | within(column, since)).groupBy("file_path")
+    measured = recent.agg(F.max(column).alias("greatest"), F.bool_or(F.isnull(column)).alias("unvalued"))
+    # Spark writes a local address with three slashes among a frame's input files, and with one in its rows.
+    skipped = [address.replace(":///", ":/", 1) for address in scan.skipped]
+    unknown = holds(F.col("unvalued")) | F.col("file_path").isin(skipped)
+    reach = F.when(~unknown, F.coalesce("greatest", literal(since))).cast(scan.rows.schema[column].dataType)
+    return files.join(measured, "file_path", "left").select(*files.columns, reach.alias("reach"))

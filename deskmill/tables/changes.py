@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 LOAD = "load_id"
 # True on a row that only says that its key has lost its earlier rows.
 REMOVED = "_removed"
+# What stands for an event's key, or for the values of a row that may be updated, when a later merge compares them.
+FINGERPRINT = "_fingerprint"
 
 
 def newest_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str], loads: Sequence[str]) -> DataFrame:

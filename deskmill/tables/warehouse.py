@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from deskmill.errors import SchemaMismatch
 from deskmill.running import together
 from deskmill.tables import filesystem
-from deskmill.tables.changes import LOAD, REMOVED, newest_rows
+from deskmill.tables.changes import FINGERPRINT, LOAD, REMOVED, newest_rows
 from deskmill.tables.constants import no_rows
 from deskmill.tables.scratch import scratch_folder
 
@@ -87,6 +87,10 @@ class Draft:
         """Hide columns that were written only to be checked or counted."""
         return replace(self, schema=StructType([column for column in self.schema if column.name not in columns]))
 
+    def showing(self, columns: str) -> "Draft":
+        """Read further columns, which are null in the files that lack them."""
+        return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(columns)]))
+
     def loads(self) -> set[str]:
         return set(map(_load_in, self.folders))
 
@@ -137,12 +141,11 @@ class Table:
         return Draft(self.warehouse, StructType.fromJson(state["schema"]), state["folders"])
 
     def read(
-        self, like: DataFrame | None = None, only: Collection[Partition] | None = None, hidden: bool = False
+        self, like: DataFrame | None = None, only: Collection[Partition] | None = None, fingerprints: bool = False
     ) -> DataFrame:
         """The rows as of now, or ``only`` those of some partitions; later loads do not affect the frame.
 
         A table that has never been loaded has no rows if ``like`` gives its columns, and is an error otherwise.
-        Columns whose names begin with an underscore serve later merges, and are left out unless ``hidden`` is set.
         """
         state = self._state()
         if not state:
@@ -150,11 +153,11 @@ class Table:
                 raise FileNotFoundError(f"table {self.name!r} has not been loaded into {self.warehouse.root}")
             return no_rows(self.warehouse.spark, like.schema)
         folders = [folder for folder in state["folders"] if only is None or _partition_in(folder) in only]
-        stored = Draft(self.warehouse, StructType.fromJson(state["schema"]), folders).without(REMOVED)
-        shown = stored if hidden else stored.without(*stored.schema.names - _types(stored.schema).keys())
+        stored = Draft(self.warehouse, StructType.fromJson(state["schema"]), folders).without(REMOVED, FINGERPRINT)
+        shown = stored.showing(f"{FINGERPRINT} binary") if fingerprints else stored
         if not (loads := state["marks"].get("changes")):
             return shown.read()
-        traced = replace(shown, schema=StructType(list(shown.schema)).add(REMOVED, "boolean").add(LOAD, "string"))
+        traced = shown.showing(f"{REMOVED} boolean, {LOAD} string")
         changes = replace(traced, folders=[folder for folder in state["folders"] if _load_in(folder) in loads])
         return newest_rows(traced.read(), changes.read(), state["marks"]["key"], loads)
 
@@ -164,14 +167,6 @@ class Table:
             return {None}
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of some partitions."""
-        if self.partition_by is None:
-            return F.lit(None in partitions)
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
-
     def new_folder(self) -> str:
         return f"{LOAD}={uuid4().hex}/table_id={_checked_name(self.name)}"
 
@@ -312,7 +307,7 @@ def _checked_name(name: str) -> str:
 
 
 def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema if not column.name.startswith("_")}
+    return {own.name: own.dataType.simpleString() for own in schema if own.name not in (REMOVED, FINGERPRINT)}
 
 
 def _load_in(folder: str) -> str:

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 from deskmill.errors import UnreadableDelivery
 from deskmill.plans.cases.ingest import ingest_cases
@@ -17,7 +16,7 @@ from deskmill.plans.traffic.load import load_contact_traffic
 from deskmill.plans.traffic.resolution import load_first_contact_resolution
 from deskmill.plans.workforce.intervals import append_agent_intervals
 from deskmill.sources.landing import Landing
-from deskmill.sources.schemas import FEEDS
+from tests.support.feeds import text_of
 from tests.support.frames import arrow_table, at, column, rows
 
 NOW = at("2026-07-01 12:00")
@@ -32,12 +31,6 @@ JOBS = {
 }
 
 
-def text_of(feed: str, *records: dict) -> str:
-    names = StructType.fromDDL(FEEDS[feed]).names
-    lines = [names, *([str(record.get(name, "")) for name in names] for record in records)]
-    return "".join(";".join(line) + "\n" for line in lines)
-
-
 @pytest.fixture
 def land_text(spark, land, tmp_path):
     """``land_text("traffic.csv", a="...")`` gives a landing folder in which that feed consists of such files."""

@@ -14,9 +14,8 @@ from deskmill.plans.traffic.resolution import flag_contacts, load_first_contact_
 from deskmill.plans.traffic.volumes import distinct_callers_approx, handling_percentiles_approx
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
-from tests.plans.test_bad_deliveries import text_of
 from tests.support.comparison import run_sql
-from tests.support.feeds import deliver, rows_wiped, sheet, unopenable
+from tests.support.feeds import deliver, rows_wiped, sheet, text_of, unopenable
 from tests.support.frames import at, column, frame, in_order, on, rows
 
 

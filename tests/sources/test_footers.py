@@ -2,17 +2,19 @@
 
 import os
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from deskmill.errors import SchemaMismatch, UnreadableDelivery
+from deskmill.plans.cases.ingest import ingest_cases
 from deskmill.sources.landing import Landing
-from deskmill.sources.ledger import find_arrivals
+from deskmill.sources.ledger import find_arrivals, skip_older_files
 from deskmill.sources.schemas import FEEDS
 from deskmill.tables import filesystem
-from tests.support.feeds import deliver
+from tests.support.feeds import deliver, text_of, unopenable
 from tests.support.frames import arrow_table, column, rows
 
 
@@ -70,3 +72,30 @@ def test_only_new_and_changed_files_arrive_and_an_empty_one_is_refused(spark, tm
     (folder / "cut.parquet").touch()
     with pytest.raises(UnreadableDelivery, match="cut.parquet.*empty file"):
         arrived()
+
+
+def test_a_daily_load_opens_no_text_file_known_to_be_older_but_reports_a_faulty_one_again(land, warehouse):
+    landing = land()
+    shutil.rmtree(Path(landing.folder, "case_extracts.parquet"))
+    (folder := Path(landing.folder, "case_extracts.csv")).mkdir()
+    (folder / "faulty.csv").write_text("case_id\n9\n")
+
+    def load(day: int) -> dict:
+        row = {"line_no": day, "case_id": day, "extracted_at": f"2026-06-0{day} 06:00:00", "opened_at": "2026-06-01"}
+        (folder / f"{day}.csv").write_text(text_of("case_extracts", row))
+        return ingest_cases(Landing(landing.spark, landing.folder), warehouse, since=date(2026, 6, day))
+
+    load(1)
+    with unopenable([folder / "1.csv"]):
+        assert [Path(file).name for file in load(2)["skipped_files"]] == ["faulty.csv"]
+    assert column(warehouse.table("cases").read(), "case_id") == [1, 2]
+
+
+def test_a_lone_new_parquet_file_that_lacks_a_column_is_never_taken_for_an_old_one(land, warehouse):
+    landing = land(mail_log=[{}])
+    deliver(landing.folder, "mail_log", [{}])
+    skip_older_files(landing, "mail_log", "line_no", None, warehouse)
+    pq.write_table(arrow_table("line_no long", [{}]), Path(landing.folder, "mail_log.parquet", "a b.parquet"))
+    for since in (3, 4):
+        with pytest.raises(UnreadableDelivery, match="missing columns"):
+            skip_older_files(landing, "mail_log", "line_no", since, warehouse).read("mail_log")

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from deskmill.sources.schemas import FEEDS, SHEET_LAYOUTS
 from tests.support.frames import arrow_table, at, on
@@ -38,6 +39,13 @@ def deliver(folder: str | Path, feed: str, records: list[dict]) -> None:
     pq.write_table(arrow_table(FEEDS[feed], filled), target / f"part-{len(earlier)}.parquet")
 
 
+def text_of(feed: str, *records: dict) -> str:
+    """A feed's header and some rows, separated by semicolons."""
+    names = StructType.fromDDL(FEEDS[feed]).names
+    lines = [names, *([str(record.get(name, "")) for name in names] for record in records)]
+    return "".join(";".join(line) + "\n" for line in lines)
+
+
 def sheet(name: str, *data: list | None, file: str | None = None, header: list | None = None) -> list[dict]:
     """The ``sheet_rows`` of one file: a header, by default the declared one, and some rows of cells."""
     listed = [header or list(SHEET_LAYOUTS.get(name, ())), *data]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from deskmill.plans.surveys.contacts import remember_landed_contacts
+from deskmill.plans.surveys.contacts import compact_survey_contacts, remember_landed_contacts
 from deskmill.plans.surveys.quality import with_interaction
 from deskmill.tables.warehouse import Warehouse
 from tests.support.frames import frame, rows
@@ -25,3 +25,7 @@ def test_stored_contacts_are_never_shuffled_and_a_small_batch_skips_buckets(spar
     with contacts.rows_of(traffic.where("line_no < 200").select(F.col("conn_id").alias("connection"))) as asked_about:
         assert metric(asked_about, "numFiles") == [32] and max(metric(asked_about, "shuffleRecordsWritten")) == 200
     assert spark.catalog.listTables(pattern="deskmill_*") == [] and contacts.table.read().count() == 5000
+
+    assert compact_survey_contacts(warehouse) == {"connections": 3000}
+    with remember_landed_contacts(traffic, warehouse).rows_of(frame("connection string", ("A",))) as asked_about:
+        assert (rows(asked_about, "line_no"), metric(asked_about, "numFiles")) == ([(10,)], [1])
