@@ -6,6 +6,7 @@ turned to its columns, rid of those, and turned back. Equal sets become one row
 
 import math
 from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ from deskmill.llm.frames import Batches, map_batches, map_buckets, store, texts_
 from deskmill.llm.words import shingle_sets
 
 ENTRIES_PER_BUCKET = 1 << 20
+# The columns are counted in this many scans, so that only a part of all entries is on disk at a time.
+COLUMN_SCANS = 2
 # At most this many of the commonest shingles are dealt out by their holders, as one column might overfill a bucket.
 SALTED_COLUMNS = 1 << 20
 
@@ -45,7 +48,7 @@ class Incidence(NamedTuple):
 
 
 def build_incidence(docs: DataFrame, shingle_words: int, min_percent: int) -> Incidence:
-    """Store the matrix of all documents, in two scans of their texts."""
+    """Store the matrix of all documents. Their texts are only ever scanned, never shuffled."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = store(_describe(texts, shingle_words))
     members = described.drop("common")
@@ -89,15 +92,18 @@ def _describe(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _shared_shingles(texts: DataFrame, shingle_words: int, salted: pa.Table, buckets: int) -> DataFrame:
     """Each set's shingles that another holds too, in one order for all sets: by holders, estimated if salted."""
     common, estimates = salted["shingle"].combine_chunks(), salted["holders"].to_numpy()
+    per_scan = math.ceil(buckets / COLUMN_SCANS)
 
     def place_among_salted(shingles: np.ndarray) -> np.ndarray:
         return pc.index_in(shingles, common).fill_null(-1).to_numpy()
 
-    def to_columns(batches: Batches) -> Batches:
+    def to_columns(scan: int, batches: Batches) -> Batches:
         for batch in batches:
             *_, entries = _entries(batch, shingle_words)
-            salts = np.where(place_among_salted(entries["shingle"]) >= 0, entries["set_id"], entries["shingle"])
-            yield pack(salts % buckets, _ENTRY, **entries)
+            due = entries["shingle"] % COLUMN_SCANS == scan
+            shingles, ids = entries["shingle"][due], entries["set_id"][due]
+            salts = np.where(place_among_salted(shingles) >= 0, ids, shingles // COLUMN_SCANS)
+            yield pack(salts % per_scan, _ENTRY, shingle=shingles, set_id=ids)
 
     def count_holders(bucket: pa.Table) -> pa.Table:
         shingles, ids = unpack(bucket, _ENTRY).values()
@@ -122,9 +128,9 @@ def _shared_shingles(texts: DataFrame, shingle_words: int, salted: pa.Table, buc
         lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(order)), pa.int32()), shingles[order])
         return pa.table({"set_id": ids[order[firsts]], "shingles": lists})
 
-    columns = map_batches(texts, to_columns, packed_schema(_ENTRY))
-    counted = map_buckets(columns, buckets, count_holders, packed_schema(_COUNTED_ENTRY))
-    return map_buckets(counted, buckets, to_rows, "set_id long, shingles array<long>")
+    scans = (map_batches(texts, partial(to_columns, scan), packed_schema(_ENTRY)) for scan in range(COLUMN_SCANS))
+    counted = (store(map_buckets(part, per_scan, count_holders, packed_schema(_COUNTED_ENTRY))) for part in scans)
+    return map_buckets(reduce(DataFrame.union, counted), buckets, to_rows, "set_id long, shingles array<long>")
 
 
 def overlap_counts(rows: list[np.ndarray]) -> np.ndarray:
