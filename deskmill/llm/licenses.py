@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmill.llm.frames import attach, text_hash
+from deskmill.llm.frames import attach, store, text_hash
 from deskmill.llm.license_templates import TEMPLATES, Template
 from deskmill.llm.words import ALPHANUMERIC, Words, lower_ascii, words_in
 from deskmill.tables.constants import one_row
@@ -30,7 +30,7 @@ def scan_licenses(
     Partial matches whose diagonals lie within ``max_drift`` words of each other are judged together.
 
     A null or empty text has no words and no spans. Rows with a null or repeated ``doc_id`` are each judged by their
-    own text.
+    own text. A very long text is scanned in full, by the task that reads it.
     """
     lengths = Words([template.text.encode() for template in templates], ALPHANUMERIC, lower=True).counts
     if not templates or lengths.min() < gram_words:
@@ -41,24 +41,30 @@ def scan_licenses(
 
     words = words_in(lower_ascii("text"), ALPHANUMERIC)
     texts = docs.select("doc_id", text_hash().alias("text_hash"), words.alias("words"))
-    grams = texts.select("doc_id", "text_hash", _grams(gram_words).alias("position", "gram"))
-    votes = grams.withColumn("gram_hash", F.xxhash64("gram")).join(positions, "gram_hash")
-    spans = _verify(_merge_neighbours(_tally(votes), gram_words, max_drift), gram_words)
+    counted = texts.withColumn("n_words", F.size("words").cast("long"))
+    grams = counted.select("doc_id", "text_hash", "n_words", _grams(gram_words).alias("position", "gram"))
+    # Each text's first row stays even without a vote, to bring its number of words out of the one scan.
+    is_vote, is_first = F.isnotnull("template"), F.zeroifnull("position") == 0
+    matched = grams.withColumn("gram_hash", F.xxhash64("gram")).join(positions, "gram_hash", "left")
+    scanned = store(matched.where(is_vote | is_first))
+    spans = _verify(_merge_neighbours(_tally(scanned.where(is_vote)), gram_words, max_drift), gram_words)
 
     span = F.struct("start", "stop", "label", "template", "coverage")
     found = spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(span)).alias("licenses"))
-    counted = docs.withColumn("n_words", F.size(words).cast("long"))
-    return attach(counted, found).withColumn("licenses", F.coalesce("licenses", F.array()))
+    sizes = scanned.where(is_first).select("doc_id", "text_hash", "n_words")
+    both = sizes.unionByName(found, allowMissingColumns=True).groupBy("doc_id", "text_hash")
+    licenses = F.coalesce(F.first("licenses", ignorenulls=True), F.array()).alias("licenses")
+    return attach(docs, both.agg(F.max("n_words").alias("n_words"), licenses))
 
 
 _MATCH = ("doc_id", "text_hash", "template", "label", "length", "min_coverage")
 
 
 def _grams(gram_words: int) -> Column:
-    """A row for each run of consecutive ``words``, with its position."""
+    """A row for each run of consecutive ``words``, with its position; one of nulls if there is none."""
     count = F.greatest(F.size("words") - gram_words + 1, F.lit(0))
     shifted = (F.slice("words", offset + 1, count).alias(f"word_{offset}") for offset in range(gram_words))
-    return F.posexplode(F.arrays_zip(*shifted))
+    return F.posexplode_outer(F.arrays_zip(*shifted))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
