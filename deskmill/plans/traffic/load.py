@@ -1,6 +1,7 @@
 """The daily traffic load: seven raw call and chat feeds become eight enriched reporting tables."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -21,7 +22,7 @@ from deskmill.plans.traffic.arrivals import is_recent, report_stale_feeds, requi
 from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, route_traffic, service
 from deskmill.plans.traffic.identity import number_owners, resolve_identity
 from deskmill.plans.traffic.memory import RELEASE, CallerMemory
-from deskmill.plans.traffic.segments import with_segments
+from deskmill.plans.traffic.segments import segmenter
 from deskmill.plans.workforce.seats import join_seat_snapshot
 from deskmill.running import Report, log, report, together
 from deskmill.sources.landing import Landing
@@ -56,26 +57,29 @@ def identify_callers(
     return resolve_identity(contacts, known, owners).withColumnRenamed("source", "id_source")
 
 
-def enrich_traffic(identified: DataFrame, landing: Landing) -> DataFrame:
-    """Add the segments, number, service, time buckets and the employee on the seat that day."""
-    authorised = landing.sheet("contactos")
-    segmented = with_segments(identified, F.col("customer_id"), landing.read("portfolio_snapshots"), authorised)
+def traffic_enricher(landing: Landing) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds to identified contacts the segments, number, service, time buckets and the day's employee."""
+    with_segments = segmenter(F.col("customer_id"), landing.read("portfolio_snapshots"), landing.sheet("contactos"))
     taken_by_agent = F.col("feed").isin(ANSWERED, "CROSS_INBOUND")
     moment = F.when(taken_by_agent, F.col("agent_start_at")).otherwise(F.col("start_at"))
-    described = segmented.withColumn("contact_at", moment).withColumns(
-        {
-            "number": _number(),
-            "service": service(),
-            "contact_date": date_of("contact_at"),
-            "hour_bucket": bucket_label(F.hour("contact_at") * 60, 60),
-            "half_hour_bucket": bucket_label(reporting_half_hour("contact_at"), 30),
-            "hours_band": classify_opening_hours("contact_at", F.hour("contact_at"), desk_calendar(landing).is_holiday),
-        }
-    )
-    return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")
+    descriptions = {
+        "number": _number(),
+        "service": service(),
+        "contact_date": date_of("contact_at"),
+        "hour_bucket": bucket_label(F.hour("contact_at") * 60, 60),
+        "half_hour_bucket": bucket_label(reporting_half_hour("contact_at"), 30),
+        "hours_band": classify_opening_hours("contact_at", F.hour("contact_at"), desk_calendar(landing).is_holiday),
+        "period": parse_period("period"),
+    }
+
+    def enrich(identified: DataFrame) -> DataFrame:
+        described = with_segments(identified).withColumn("contact_at", moment).withColumns(descriptions)
+        return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")
 
+    return enrich
 
-def _survey(memory: CallerMemory, landing: Landing, as_of: date) -> tuple[Arrivals, DataFrame, list[Row]]:
+
+def _inspect(memory: CallerMemory, landing: Landing, as_of: date) -> tuple[Arrivals, DataFrame, list[Row]]:
     """The traffic files to read, their routed rows, and from one scan all that the load checks and reports."""
     arrivals = memory.arrivals(landing, "traffic")
     routed = route_traffic(arrivals.landing.read("traffic"))
@@ -96,12 +100,30 @@ def _late_rows(memory: CallerMemory, census: list[Row]) -> dict[int, int]:
     return late
 
 
-def _quarantine(memory: CallerMemory, news: DataFrame, expected: int) -> Changes:
+def _stage_quarantine(memory: CallerMemory, routed: DataFrame, expected: int) -> Changes:
     table = memory.warehouse.table(QUARANTINE_TABLE, "month")
-    rejected = news.where(filled("problem")).withColumn("month", parse_period("period"))
+    rejected = routed.where(memory.is_news() & filled("problem")).withColumn("month", parse_period("period"))
     return {table: (table.stage(rejected) if expected else Draft(table.warehouse, rejected.schema, []), memory.renews)}
 
 
+def _stage_contacts(
+    memory: CallerMemory, landing: Landing, routed: DataFrame, deliveries: Arrivals, last_line: int | None, late: dict
+) -> Changes:
+    """Fold what has arrived into the memory, and then write the reloaded months of all traffic tables in one pass."""
+    (evidence, folded_traffic), (lines, folded_lines), enrich = together(
+        landing.spark,
+        lambda: memory.fold_traffic(routed.where(memory.is_news()), last_line, late),
+        lambda: memory.fold_lines(deliveries),
+        lambda: traffic_enricher(landing),
+    )
+    due = routed.where(F.isnull("problem") & (F.col("period") >= f"{memory.period:06d}")).drop("problem")
+    contacts = identify_callers(due, evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines)
+    table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
+    drafts = memory.warehouse.route_rows(enrich(contacts), table_name, ALL_TABLES, "period")
+    reloaded = {table: (draft, periods_from(memory.period)) for table, draft in drafts.items()}
+    return reloaded | folded_traffic | folded_lines
+
+
 def load_contact_traffic(
     landing: Landing,
     warehouse: Warehouse,
@@ -124,7 +146,7 @@ def load_contact_traffic(
     memory = CallerMemory(warehouse, period)
     (arrivals, routed, census), deliveries, _ = together(
         landing.spark,
-        lambda: _survey(memory, landing, as_of),
+        lambda: _inspect(memory, landing, as_of),
         lambda: memory.arrivals(landing, "installed_base"),
         lambda: landing.check("seat_days", "portfolio_snapshots", sheets=["contactos"]),
     )
@@ -139,26 +161,11 @@ def load_contact_traffic(
     if validate_only:
         return report("contact_traffic", **figures)
 
-    news = routed.where(memory.is_news())
     last_line = max((row.last_line for row in census if row.last_line is not None), default=None)
-
-    def stage_tables() -> Changes:
-        (evidence, folded_traffic), (lines, folded_lines) = together(
-            landing.spark,
-            lambda: memory.fold_traffic(news, last_line, figures["late_rows"]),
-            lambda: memory.fold_lines(deliveries),
-        )
-        due = routed.where(F.isnull("problem") & (F.col("period") >= f"{period:06d}")).drop("problem")
-        contacts = identify_callers(due, evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines)
-        rows = enrich_traffic(contacts, landing).withColumn("period", parse_period("period"))
-        table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
-        drafts = warehouse.route_rows(rows, table_name, ALL_TABLES, "period")
-        return {table: (draft, periods_from(period)) for table, draft in drafts.items()} | folded_traffic | folded_lines
-
     staged = together(
         landing.spark,
-        stage_tables,
-        partial(_quarantine, memory, news, figures["quarantined"]),
+        partial(_stage_contacts, memory, landing, routed, deliveries, last_line, figures["late_rows"]),
+        partial(_stage_quarantine, memory, routed, figures["quarantined"]),
         partial(memory.note_files, "traffic", arrivals),
         partial(memory.note_files, "installed_base", deliveries),
     )

@@ -1,5 +1,7 @@
 """The commercial segment of each contact, and whether the caller may speak for a customer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +21,26 @@ POOLED_QUEUES = {"TRIADAS_NO_CARTERIZADOS": "PYME", "TRIADAS_MICRO": "MICRO"}
 UNKNOWN_POOLED_QUEUE = "REVISAR"
 
 
-def with_segments(traffic: DataFrame, tax_id: Column, portfolio: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add the portfolio ``segment`` valid on the contact's day, ``queue_segment`` and ``authorised``."""
-    customers = keep_last_landed(portfolio.withColumn("customer", keypad_customer_id()), "customer", "snapshot_date")
+def segmenter(tax_id: Column, portfolio: DataFrame, contacts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the portfolio ``segment`` valid on a contact's day, ``queue_segment`` and ``authorised``."""
+    listed = keep_last_landed(portfolio.withColumn("customer", keypad_customer_id()), "customer", "snapshot_date")
     in_force = {
         "customer": keypad_customer_id(tax_id),
         "snapshot_date": snapshot_in_force(date_of("start_at"), snapshot_dates(portfolio)),
     }
-    segmented = lookup(traffic, customers.select(*in_force, "segment"), in_force).fillna("", ["segment"])
+    customers, numbers = listed.select(*in_force, "segment"), listed_numbers(contacts)
     pooled = recode(
         ((F.upper("virtual_queue").contains(name), segment) for name, segment in POOLED_QUEUES.items()),
         UNKNOWN_POOLED_QUEUE,
     )
-    queue_segment = F.when(service() == POOLED_SERVICE, pooled).otherwise(F.col("segment"))
-    labelled = segmented.withColumn("queue_segment", queue_segment)
-    return flag_membership(labelled, listed_numbers(contacts), {"number": "ani"}, "authorised")
+    segment = F.coalesce("segment", F.lit(""))
+    segments = {"segment": segment, "queue_segment": F.when(service() == POOLED_SERVICE, pooled).otherwise(segment)}
+
+    def with_segments(traffic: DataFrame) -> DataFrame:
+        labelled = lookup(traffic, customers, in_force).withColumns(segments)
+        return flag_membership(labelled, numbers, {"number": "ani"}, "authorised")
+
+    return with_segments
 
 
 def traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +48,5 @@ def traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     portfolio = landing.read("portfolio_snapshots")
     contacts = landing.sheet("contactos")
-    labelled = with_segments(landing.read("traffic"), F.col("tax_id"), portfolio, contacts)
+    labelled = landing.read("traffic").transform(segmenter(F.col("tax_id"), portfolio, contacts))
     return labelled.select("line_no", "segment", "queue_segment", "authorised")
