@@ -49,7 +49,9 @@ def skipped(job: str, reason: str) -> Report:
 def clean_cases(extracts: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The rows of each case's last extract, cleaned, with the segment of the customer of that name."""
     latest = keep_latest_batch(extracts, ["case_id"], "extracted_at")
-    names = portfolio.select("line_no", match_key("customer_name").alias("name"), "segment")
+    # Monthly snapshots mostly repeat each other, and dropping the repeats needs no sort.
+    listed = portfolio.groupBy("customer_name", "segment").agg(F.min("line_no").alias("line_no"))
+    names = listed.select("line_no", match_key("customer_name").alias("name"), "segment")
     segmented = lookup_first(latest, names, {"name": match_key("customer_name")}, ["line_no"], "segment")
     cleaned = segmented.withColumns(
         {

@@ -10,6 +10,7 @@ from deskmill.errors import QualityError
 from deskmill.functions.columns import ColumnLike, filled
 from deskmill.functions.text import match_key, single_line, trim_to_null
 from deskmill.functions.times import period_of, within
+from deskmill.operators.bloom import keep_possible_members
 from deskmill.operators.joins import flag_membership, keep_members
 from deskmill.operators.loads import purge_reloaded, unseen_events
 from deskmill.plans import closing
@@ -49,9 +50,13 @@ def _event_key(feed: str) -> tuple[dict[str, ColumnLike], dict[str, ColumnLike]]
 def delivered_batches(
     landing: Landing, warehouse: Warehouse, since: date | None, before: date | None = None
 ) -> DataFrame:
-    """The log rows delivered in a range of days, without opening the files that are known to be older."""
+    """The log rows delivered in a range of days, without opening the files that are known to be older.
+
+    A merge goes over its rows several times, so those that had to be picked from among older ones are copied first.
+    """
     recent = skip_older_files(landing, "case_log", "loaded_at", since, warehouse)
-    return recent.read("case_log").where(within("loaded_at", since, before))
+    batches = recent.read("case_log").where(within("loaded_at", since, before))
+    return batches if since is None else materialize(batches)
 
 
 def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
@@ -59,15 +64,16 @@ def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse,
     table = warehouse.table(TABLES[feed], "period")
     delivered = _cleaned(log_feed(case_log, feed), feed)
     required, optional = _event_key(feed)
+    parents = keep_possible_members(cases, delivered, ["case_id"])
 
     def insert() -> int:
         unseen = unseen_events(table, delivered, required | optional, "loaded_at", comparable=filled(*required))
-        draft = table.stage(keep_members(unseen, cases, ["case_id"]), inserted=F.count("*"))
+        draft = table.stage(keep_members(unseen, parents, ["case_id"]), inserted=F.count("*"))
         table.publish(draft, lambda partition: False)
         return draft.figures["inserted"]
 
     def count_by_known() -> Counter:
-        per_case = flag_membership(delivered.groupBy("case_id").count(), cases, ["case_id"], "known")
+        per_case = flag_membership(delivered.groupBy("case_id").count(), parents, ["case_id"], "known")
         return Counter(dict(per_case.groupBy("known").sum("count").collect()))
 
     inserted, known = together(warehouse.spark, insert, count_by_known)

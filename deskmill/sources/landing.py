@@ -81,9 +81,12 @@ class Landing:
         """The rows of a feed's usable files, with the text of any mistyped values in ``unreadable``, and the others."""
         if feed not in self._scans:
             rows, skipped = self._open(feed)
-            lacking = (name for name in ("unreadable", "file_path") if name not in rows.columns)
-            self._scans[feed] = FileScan(rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))), skipped)
+            if "unreadable" not in rows.columns:
+                rows = rows.withColumn("unreadable", F.lit(None).cast("string"))
+            self._scans[feed] = FileScan(rows, skipped)
         rows, skipped = self._scans[feed]
+        if with_files and "file_path" not in rows.columns:
+            rows = rows.select("*", "_metadata.file_path")
         return FileScan(rows if with_files else rows.drop("file_path"), skipped)
 
     def _open(self, feed: str) -> FileScan:
@@ -91,7 +94,7 @@ class Landing:
         if feed in self._only:
             paths = list(map(filesystem.literal_path, self._only[feed]))
         if not paths:
-            return FileScan(no_rows(self.spark, schema), {})
+            return FileScan(self._load([], kind, schema), {})
         if kind == "parquet":
             return self._open_parquet(feed, paths, schema)
         if kind == "json":
@@ -103,8 +106,9 @@ class Landing:
         return FileScan(materialize(rows), skipped)
 
     def _load(self, paths: list[str], kind: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.load(paths, kind, schema, basePath=self.folder, mode="FAILFAST")
-        return rows.selectExpr(*schema.names, "_metadata.file_path")
+        if not paths:
+            return no_rows(self.spark, f"{schema.toDDL()}, file_path string")
+        return self.spark.read.load(paths, kind, schema, basePath=self.folder, mode="FAILFAST").selectExpr(schema.names)
 
     def _open_parquet(self, feed: str, paths: list[str], schema: StructType) -> FileScan:
         """Skip the files that lack a column or are empty. A lone file is its layout's example, and needs no task."""
@@ -120,7 +124,7 @@ class Landing:
         if skipped := unusable_files(layouts) | empty:
             unusable = {urlsplit(file).path for file in skipped}
             usable = [filesystem.literal_path(own) for own in rows.inputFiles() if urlsplit(own).path not in unusable]
-            rows = self._load(usable, "parquet", schema) if usable else no_rows(self.spark, schema)
+            rows = self._load(usable, "parquet", schema)
         return reported_scan(rows, skipped)
 
     def no_rows(self, feed: str) -> DataFrame:
