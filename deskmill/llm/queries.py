@@ -148,7 +148,8 @@ def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per finite vector, taken as integers far from the origin, and each of eight components: its whitened value.
 
-    ``deviation`` is the vector's squared distance from the mean times n squared, or null if that does not fit a long.
+    ``deviation`` is the vector's squared distance from the mean times n squared. From a few million vectors on that no
+    longer fits a long and is null, so ``wide_deviation`` gives the same number with up to 38 digits.
     """
     finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
     points = store(finite.select("vec_id", fixed_point("embedding", 1024, 100_000).alias("embedding")))
@@ -156,14 +157,16 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     whitened = whiten(points, fitted)
     shares = {length: own.explained.tolist() for length, own in fitted.items()}
     described = whitened.withColumns({**_exact_deviation(points), "shares": _by_length(shares, "array<double>")})
-    return described.select("vec_id", "n", "deviation", "shares", F.posexplode("whitened").alias("at", "value")).select(
+    entries = described.select("vec_id", "n", "wide_deviation", "shares", F.posexplode("whitened").alias("at", "value"))
+    return entries.select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         "n",
-        "deviation",
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
         F.col("value").alias("whitened"),
         F.get("shares", "at").alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
+        "wide_deviation",
     )
 
 
@@ -173,7 +176,7 @@ def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exact_deviation(points: DataFrame) -> dict[str, Column]:
-    """``n`` and ``deviation``, from the integer sums of the points of each length."""
+    """``n`` and ``wide_deviation``, from the integer sums of the points of each length."""
     entries = points.select(F.size("embedding").alias("length"), F.posexplode("embedding").alias("dimension", "entry"))
     totals = entries.groupBy("length", "dimension").agg(F.count("*"), F.sum("entry"))
     counts, sums = {}, defaultdict(list)
@@ -182,12 +185,13 @@ def _exact_deviation(points: DataFrame) -> dict[str, Column]:
         sums[length].append(total)
 
     def squared_gap(entry: Column, total: Column) -> Column:
-        gap = F.try_subtract(F.try_multiply(n, entry), total)
-        return F.try_multiply(gap, gap)
+        gap = F.try_subtract(F.try_multiply(n, entry), total).cast("decimal(19,0)")
+        return gap * gap
 
     n = _by_length(counts, "long")
     squares = F.zip_with("embedding", _by_length(sums, "array<long>"), squared_gap)
-    return {"n": n, "deviation": F.aggregate(squares, F.lit(0).cast("long"), lambda some, more: F.try_add(some, more))}
+    summed = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda some, more: F.try_add(some, more))
+    return {"n": n, "wide_deviation": summed}
 
 
 def _by_length(values: dict, kind: str) -> Column:

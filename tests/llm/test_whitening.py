@@ -49,6 +49,16 @@ def test_the_report_equals_a_plain_decomposition(spark, tmp_path):
     assert 0 < columns["identity_error"].max() == columns["identity_error"].min() < 1e-12
 
 
+def test_a_deviation_too_large_for_a_long_is_still_given_exactly(spark, tmp_path):
+    vectors = [[-3e14, 1.0], [0.5, 2.0], [3e14, 4.0]]
+    embeddings(list(enumerate(vectors))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_whitening(spark, str(tmp_path)).where("component = 1").orderBy("vec_id").collect()
+    points = np.array([[int(1024 * entry) for entry in vector] for vector in vectors], object)
+    expected = ((3 * points - points.sum(axis=0)) ** 2).sum(axis=1).tolist()
+    assert [int(row.wide_deviation) for row in found] == expected
+    assert [row.deviation for row in found] == [None, expected[1], None]
+
+
 def test_each_length_is_whitened_in_the_directions_that_vary():
     far_line = [(number, [1e9 + number, 1e9 - 2 * number, 0.1]) for number in range(3)]
     table = embeddings([*far_line, (None, [1.0]), (7, [3.0]), (8, [0.1, 0.7]), (8, [0.1, 0.7]), (9, None)])
@@ -66,4 +76,4 @@ def test_without_variance_there_is_nothing_to_report(spark, tmp_path, rows):
     embeddings(rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = queries.embedding_whitening(spark, str(tmp_path))
     assert found.collect() == []
-    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint", *["double"] * 3, "decimal(38,0)"]
