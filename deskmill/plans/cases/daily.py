@@ -8,17 +8,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.operators.aggregates import measure
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
 from deskmill.plans.cases import logs
 from deskmill.plans.cases.classification import case_groups
 from deskmill.plans.cases.descriptions import mine_stored_descriptions
 from deskmill.plans.cases.ingest import ingest_cases, merge_case_descriptions, reason_to_skip, skipped, stored_cases
-from deskmill.plans.cases.records import COMMENTS, HISTORY, log_feed
+from deskmill.plans.cases.records import COMMENTS, HISTORY
 from deskmill.plans.cases.tracking import TRACKING_TABLE, CaseSources, tracking_stages
 from deskmill.plans.cases.watchlists import load_case_watchlists, stored_watchlists
 from deskmill.plans.sla.compliance import COMPLIANCE_TABLE, compliance_stages
-from deskmill.running import Report, only_warning, report, run_steps, together
+from deskmill.running import Report, only_warning, report, run_steps
 from deskmill.sources.landing import Landing
 from deskmill.tables.warehouse import Warehouse
 
@@ -34,15 +35,11 @@ def _ingest_logs(landing: Landing, warehouse: Warehouse, since: date | None, as_
     if not landing.has("case_log"):
         return skipped("case_log", "MISSING")
     batches = logs.delivered_batches(landing, warehouse, since)
-    cases = stored_cases(landing, warehouse)
-
-    def merge(feed: str) -> Report:
-        if reason := reason_to_skip(log_feed(batches, feed).agg(F.max("loaded_at")).first()[0], as_of):
-            return skipped(logs.TABLES[feed], reason)
-        return logs.merge_log_feed(batches, cases, warehouse, feed)
-
-    outcomes = together(landing.spark, *(partial(merge, feed) for feed in logs.TABLES))
-    return dict(zip(logs.TABLES.values(), outcomes, strict=True))
+    loaded = {feed: F.max(F.when(F.col("feed") == feed, F.col("loaded_at"))) for feed in logs.TABLES}
+    reasons = {feed: reason_to_skip(newest, as_of) for feed, newest in measure(batches, **loaded).items()}
+    due = [feed for feed, reason in reasons.items() if not reason]
+    merged = logs.merge_log_feeds(batches, stored_cases(landing, warehouse), warehouse, due)
+    return {name: merged[feed] if feed in due else skipped(name, reasons[feed]) for feed, name in logs.TABLES.items()}
 
 
 def _rebuild_tracking(landing: Landing, warehouse: Warehouse, as_of: datetime) -> list[str]:

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import filled
@@ -11,14 +11,16 @@ from deskmill.functions.identifiers import without_float_marks
 from deskmill.functions.text import empty_to_null, match_key
 from deskmill.functions.times import period_of, within
 from deskmill.operators.aggregates import counting, measure, tally
-from deskmill.operators.joins import keep_latest_batch, lookup_first
+from deskmill.operators.joins import keep_latest_batch, lookup
 from deskmill.operators.loads import append_unseen, publish_changes, upsert
+from deskmill.operators.ranking import keep_one
 from deskmill.plans import closing
 from deskmill.plans.cases.cleaning import with_promised_time
 from deskmill.running import Report, log, report, run_steps, together
 from deskmill.sources.delimited import FileScan
 from deskmill.sources.landing import Landing
 from deskmill.sources.ledger import skip_older_files
+from deskmill.tables.scratch import materialize
 from deskmill.tables.warehouse import Draft, Table, Warehouse
 
 CASES_TABLE = "cases"
@@ -46,22 +48,33 @@ def skipped(job: str, reason: str) -> Report:
     return {"skipped": reason}
 
 
-def clean_cases(extracts: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """The rows of each case's last extract, cleaned, with the segment of the customer of that name."""
-    latest = keep_latest_batch(extracts, ["case_id"], "extracted_at")
+def _segments_by_name(portfolio: DataFrame) -> DataFrame:
+    """The first listed ``segment`` of each ``name``, stored so that Spark chooses the join by its true size."""
     # Monthly snapshots mostly repeat each other, and dropping the repeats needs no sort.
     listed = portfolio.groupBy("customer_name", "segment").agg(F.min("line_no").alias("line_no"))
     names = listed.select("line_no", match_key("customer_name").alias("name"), "segment")
-    segmented = lookup_first(latest, names, {"name": match_key("customer_name")}, ["line_no"], "segment")
-    cleaned = segmented.withColumns(
-        {
-            **{name: empty_to_null(name) for name in (*TEXT_COLUMNS, "segment")},
-            **{name: empty_to_null(without_float_marks(name)) for name in NUMBER_COLUMNS},
-            "parent_case_id": F.nullifzero("parent_case_id"),
-            "customer_name": repair_text_encoding("customer_name"),
-            "period": period_of("opened_at"),
-        }
+    return materialize(keep_one(names, ["name"], ["line_no"]).select("name", "segment"))
+
+
+def _cleaned_columns() -> dict[str, Column]:
+    return {
+        **{name: empty_to_null(name) for name in (*TEXT_COLUMNS, "segment")},
+        **{name: empty_to_null(without_float_marks(name)) for name in NUMBER_COLUMNS},
+        "parent_case_id": F.nullifzero("parent_case_id"),
+        "customer_name": repair_text_encoding("customer_name"),
+        "period": period_of("opened_at"),
+    }
+
+
+def clean_cases(extracts: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """The rows of each case's last extract, cleaned, with the segment of the customer of that name."""
+    latest, segments, columns = together(
+        extracts.sparkSession,
+        lambda: keep_latest_batch(extracts, ["case_id"], "extracted_at"),
+        lambda: _segments_by_name(portfolio),
+        _cleaned_columns,
     )
+    cleaned = lookup(latest, segments, {"name": match_key("customer_name")}).withColumns(columns)
     return with_promised_time(cleaned).drop("outcome", "description")
 
 
@@ -102,7 +115,9 @@ def ingest_cases(
         return skipped("case_ingest", reason) | {"skipped_files": skipped_files}
 
     def set_aside() -> None:
-        append_unseen(warehouse.table(QUARANTINE_TABLE), landed.where(current & ~valid), ["line_no", "unreadable"])
+        quarantine = warehouse.table(QUARANTINE_TABLE)
+        if counts["invalid"] or not quarantine.exists():
+            append_unseen(quarantine, landed.where(current & ~valid), ["line_no", "unreadable"])
 
     def clean() -> Draft:
         cleaned = clean_cases(landed.where(current & valid).drop("unreadable"), landing.read("portfolio_snapshots"))

@@ -1,9 +1,10 @@
 """Field changes, comments and mails of cases. Their exports overlap and their rows have no id."""
 
-from collections import Counter
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.errors import QualityError
@@ -11,7 +12,7 @@ from deskmill.functions.columns import ColumnLike, filled
 from deskmill.functions.text import match_key, single_line, trim_to_null
 from deskmill.functions.times import period_of, within
 from deskmill.operators.bloom import keep_possible_members
-from deskmill.operators.joins import flag_membership, keep_members
+from deskmill.operators.joins import flag_membership, lookup
 from deskmill.operators.loads import purge_reloaded, unseen_events
 from deskmill.plans import closing
 from deskmill.plans.cases.records import COMMENTS, HISTORY, MAILS, log_feed
@@ -60,25 +61,48 @@ def delivered_batches(
     return batches if since is None else materialize(batches)
 
 
-def merge_log_feed(case_log: DataFrame, cases: DataFrame, warehouse: Warehouse, feed: str) -> dict[str, int]:
-    """Add the new events of known cases to a feed's table, and count what became of the delivered rows."""
-    table = warehouse.table(TABLES[feed], "period")
-    delivered = _cleaned(log_feed(case_log, feed), feed)
-    required, optional = _event_key(feed)
-    parents = keep_possible_members(cases, delivered, ["case_id"])
+def _find_orphans(case_log: DataFrame, cases: DataFrame, feeds: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """The delivered ids that no case has, null included, and the rows counted as ``known_`` and ``unknown_<feed>``.
 
-    def insert() -> int:
-        unseen = unseen_events(table, delivered, required | optional, "loaded_at", comparable=filled(*required))
-        draft = table.stage(keep_members(unseen, parents, ["case_id"]), inserted=F.count("*"))
-        table.publish(draft, lambda partition: False)
-        return draft.figures["inserted"]
+    Once those ids are stored Spark sees how few they are, and shuffles no body to bring it to its case.
+    """
+    delivered, observation = case_log.where(F.col("feed").isin(*feeds)), Observation()
+    per_case = delivered.groupBy("case_id").agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds))
+    flagged = flag_membership(per_case, keep_possible_members(cases, delivered, ["case_id"]), ["case_id"], "known")
+    counts = (
+        F.zeroifnull(F.sum(F.when(condition, F.col(feed)))).alias(f"{kind}_{feed}")
+        for kind, condition in {"known": F.col("known"), "unknown": ~F.col("known")}.items()
+        for feed in feeds
+    )
+    orphans = materialize(flagged.observe(observation, *counts).where(~F.col("known")).select("case_id"))
+    return orphans, observation.get
+
+
+def merge_log_feeds(
+    case_log: DataFrame, cases: DataFrame, warehouse: Warehouse, feeds: Sequence[str]
+) -> dict[str, dict[str, int]]:
+    """Add the new events of known cases to each feed's table, and count per feed what became of the delivered rows."""
+    if not feeds:
+        return {}
+    tables = {feed: warehouse.table(TABLES[feed], "period") for feed in feeds}
 
-    def count_by_known() -> Counter:
-        per_case = flag_membership(delivered.groupBy("case_id").count(), parents, ["case_id"], "known")
-        return Counter(dict(per_case.groupBy("known").sum("count").collect()))
+    def find_unseen(feed: str) -> DataFrame:
+        required, optional = _event_key(feed)
+        delivered = _cleaned(log_feed(case_log, feed), feed)
+        return unseen_events(tables[feed], delivered, required | optional, "loaded_at", comparable=filled(*required))
 
-    inserted, known = together(warehouse.spark, insert, count_by_known)
-    return {"inserted": inserted, "already_present": known[True] - inserted, "unknown_case": known[False]}
+    searches = (partial(find_unseen, feed) for feed in feeds)
+    (orphans, counts), *unseen = together(warehouse.spark, partial(_find_orphans, case_log, cases, feeds), *searches)
+
+    def insert(feed: str, events: DataFrame) -> dict[str, int]:
+        of_known_cases = lookup(events, orphans, ["case_id"], "left_anti", null_safe=True)
+        draft = tables[feed].stage(of_known_cases, inserted=F.count("*"))
+        tables[feed].publish(draft, lambda partition: False)
+        inserted, known, unknown = draft.figures["inserted"], counts[f"known_{feed}"], counts[f"unknown_{feed}"]
+        return {"inserted": inserted, "already_present": known - inserted, "unknown_case": unknown}
+
+    inserts = (partial(insert, feed, events) for feed, events in zip(feeds, unseen, strict=True))
+    return dict(zip(feeds, together(warehouse.spark, *inserts), strict=True))
 
 
 def merge_case_history(
@@ -86,7 +110,8 @@ def merge_case_history(
 ) -> Report:
     """Insert the new field changes from the batches delivered in a range of days."""
     batches = delivered_batches(landing, warehouse, since, before)
-    return report("case_history_merge", **merge_log_feed(batches, landing.read("case_extracts"), warehouse, HISTORY))
+    merged = merge_log_feeds(batches, landing.read("case_extracts"), warehouse, [HISTORY])
+    return report("case_history_merge", **merged[HISTORY])
 
 
 def case_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +127,8 @@ def merge_case_messages(
 ) -> Report:
     """Insert the new comments and mails, each into their table, from the batches delivered in a range of days."""
     batches = delivered_batches(landing, warehouse, since, before)
-    cases = landing.read("case_extracts")
-    comments, mails = together(
-        landing.spark,
-        lambda: merge_log_feed(batches, cases, warehouse, COMMENTS),
-        lambda: merge_log_feed(batches, cases, warehouse, MAILS),
-    )
-    return report("case_messages_merge", comments=comments, mails=mails)
+    merged = merge_log_feeds(batches, landing.read("case_extracts"), warehouse, [COMMENTS, MAILS])
+    return report("case_messages_merge", comments=merged[COMMENTS], mails=merged[MAILS])
 
 
 def case_messages_merge(spark: SparkSession, data_dir: str) -> DataFrame:
