@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import map_values, recode
 from deskmill.functions.identifiers import customer_id
 from deskmill.functions.text import is_blank
-from deskmill.functions.times import classify_opening_hours, period_of, within
-from deskmill.operators.aggregates import tally
+from deskmill.functions.times import classify_opening_hours, date_of, period_of, within
+from deskmill.operators.aggregates import measure, tally
 from deskmill.operators.joins import keep_members, lookup
 from deskmill.operators.loads import upsert
 from deskmill.operators.quality import check_data_freshness, required_time
@@ -101,7 +101,9 @@ def merge_answers(
     """Merge answers into the quality table, tied to the stored first contacts that ``remember`` brings up to date."""
 
     def in_context() -> DataFrame:
-        weighted = with_weighted_score(score_surveys(latest_answers(delivered)), landing.read("portfolio_snapshots"))
+        first_month = measure(delivered, month=F.trunc(F.min(date_of("event_at")), "month"))["month"]
+        portfolio = landing.read("portfolio_snapshots").where(within("snapshot_date", first_month))
+        weighted = with_weighted_score(score_surveys(latest_answers(delivered)), portfolio)
         hours_band = classify_opening_hours("event_at", F.hour("event_at"), desk_calendar(landing).is_holiday)
         staffed = with_agent_tenure(weighted, landing.sheet("dotacion"))
         return staffed.withColumns({"hours_band": hours_band, "month": period_of("event_at")})

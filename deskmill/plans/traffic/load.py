@@ -57,9 +57,14 @@ def identify_callers(
     return resolve_identity(contacts, known, owners).withColumnRenamed("source", "id_source")
 
 
-def traffic_enricher(landing: Landing) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds to identified contacts the segments, number, service, time buckets and the day's employee."""
-    with_segments = segmenter(F.col("customer_id"), landing.read("portfolio_snapshots"), landing.sheet("contactos"))
+def traffic_enricher(landing: Landing, since: date | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds to identified contacts the segments, number, service, time buckets and the day's employee.
+
+    If no contact is older than ``since``, the seat sheets and portfolios of earlier days are left out.
+    """
+    portfolio = landing.read("portfolio_snapshots")
+    with_segments = segmenter(F.col("customer_id"), portfolio, landing.sheet("contactos"), since)
+    seat_days = landing.read("seat_days").where(within("snapshot_date", since))
     taken_by_agent = F.col("feed").isin(ANSWERED, "CROSS_INBOUND")
     moment = F.when(taken_by_agent, F.col("agent_start_at")).otherwise(F.col("start_at"))
     descriptions = {
@@ -73,8 +78,9 @@ def traffic_enricher(landing: Landing) -> Callable[[DataFrame], DataFrame]:
     }
 
     def enrich(identified: DataFrame) -> DataFrame:
-        described = with_segments(identified).withColumn("contact_at", moment).withColumns(descriptions)
-        return join_seat_snapshot(described, landing.read("seat_days"), seat_of_login(), "contact_date", "employee_id")
+        timed = with_segments(identified).withColumn("contact_at", moment)
+        staffed = join_seat_snapshot(timed, seat_days, seat_of_login(), date_of("contact_at"), "employee_id")
+        return staffed.withColumns(descriptions)
 
     return enrich
 
@@ -89,6 +95,7 @@ def _inspect(memory: CallerMemory, landing: Landing, as_of: date) -> tuple[Arriv
         rejected=F.count_if(filled("problem") & memory.is_news()),
         recent=F.count_if(is_recent(as_of)),
         last_line=F.max("line_no"),
+        first_day=F.min(date_of(F.least("start_at", "agent_start_at"))),
     )
     return arrivals, routed, census
 
@@ -107,14 +114,17 @@ def _stage_quarantine(memory: CallerMemory, routed: DataFrame, expected: int) ->
 
 
 def _stage_contacts(
-    memory: CallerMemory, landing: Landing, routed: DataFrame, deliveries: Arrivals, last_line: int | None, late: dict
+    memory: CallerMemory, landing: Landing, routed: DataFrame, deliveries: Arrivals, census: list[Row], late: dict
 ) -> Changes:
     """Fold what has arrived into the memory, and then write the reloaded months of all traffic tables in one pass."""
+    last_line = max((row.last_line for row in census if row.last_line is not None), default=None)
+    first_days = (row.first_day for row in census if row.loadable and row.period >= memory.period)
+    since = min(filter(None, first_days), default=None)
     (evidence, folded_traffic), (lines, folded_lines), enrich = together(
         landing.spark,
         lambda: memory.fold_traffic(routed.where(memory.is_news()), last_line, late),
         lambda: memory.fold_lines(deliveries),
-        lambda: traffic_enricher(landing),
+        lambda: traffic_enricher(landing, since),
     )
     due = routed.where(F.isnull("problem") & (F.col("period") >= f"{memory.period:06d}")).drop("problem")
     contacts = identify_callers(due, evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines)
@@ -161,10 +171,9 @@ def load_contact_traffic(
     if validate_only:
         return report("contact_traffic", **figures)
 
-    last_line = max((row.last_line for row in census if row.last_line is not None), default=None)
     staged = together(
         landing.spark,
-        partial(_stage_contacts, memory, landing, routed, deliveries, last_line, figures["late_rows"]),
+        partial(_stage_contacts, memory, landing, routed, deliveries, census, figures["late_rows"]),
         partial(_stage_quarantine, memory, routed, figures["quarantined"]),
         partial(memory.note_files, "traffic", arrivals),
         partial(memory.note_files, "installed_base", deliveries),

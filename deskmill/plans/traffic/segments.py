@@ -1,13 +1,14 @@
 """The commercial segment of each contact, and whether the caller may speak for a customer."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import keypad_customer_id
-from deskmill.functions.times import date_of
+from deskmill.functions.times import date_of, within
 from deskmill.operators.history import snapshot_dates, snapshot_in_force
 from deskmill.operators.joins import flag_membership, lookup
 from deskmill.operators.ranking import keep_last_landed
@@ -21,13 +22,18 @@ POOLED_QUEUES = {"TRIADAS_NO_CARTERIZADOS": "PYME", "TRIADAS_MICRO": "MICRO"}
 UNKNOWN_POOLED_QUEUE = "REVISAR"
 
 
-def segmenter(tax_id: Column, portfolio: DataFrame, contacts: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds the portfolio ``segment`` valid on a contact's day, ``queue_segment`` and ``authorised``."""
-    listed = keep_last_landed(portfolio.withColumn("customer", keypad_customer_id()), "customer", "snapshot_date")
-    in_force = {
-        "customer": keypad_customer_id(tax_id),
-        "snapshot_date": snapshot_in_force(date_of("start_at"), snapshot_dates(portfolio)),
-    }
+def segmenter(
+    tax_id: Column, portfolio: DataFrame, contacts: DataFrame, since: date | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the portfolio ``segment`` valid on a contact's day, ``queue_segment`` and ``authorised``.
+
+    If no contact is older than ``since``, the snapshots that had been replaced by then are left out.
+    """
+    dates = snapshot_dates(portfolio)
+    oldest = max((day for day in dates if since and day <= since), default=None)
+    needed = portfolio.where(within("snapshot_date", oldest)).withColumn("customer", keypad_customer_id())
+    listed = keep_last_landed(needed, "customer", "snapshot_date")
+    in_force = {"customer": keypad_customer_id(tax_id), "snapshot_date": snapshot_in_force(date_of("start_at"), dates)}
     customers, numbers = listed.select(*in_force, "segment"), listed_numbers(contacts)
     pooled = recode(
         ((F.upper("virtual_queue").contains(name), segment) for name, segment in POOLED_QUEUES.items()),
