@@ -78,9 +78,8 @@ def traffic_enricher(landing: Landing, since: date | None = None) -> Callable[[D
     }
 
     def enrich(identified: DataFrame) -> DataFrame:
-        timed = with_segments(identified).withColumn("contact_at", moment)
-        staffed = join_seat_snapshot(timed, seat_days, seat_of_login(), date_of("contact_at"), "employee_id")
-        return staffed.withColumns(descriptions)
+        described = with_segments(identified).withColumn("contact_at", moment).withColumns(descriptions)
+        return join_seat_snapshot(described, seat_days, seat_of_login(), "contact_date", "employee_id")
 
     return enrich
 
