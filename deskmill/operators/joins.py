@@ -1,6 +1,6 @@
 """Joins that add attributes to rows without adding or losing rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,15 +12,18 @@ from deskmill.tables.scratch import materialize
 
 # Columns that both sides have, or a map from the looked-up table's columns to expressions over the rows.
 Keys = Sequence[str] | Mapping[str, ColumnLike]
+# ``lookup``, or another way to the same rows.
+Lookup = Callable[[DataFrame, DataFrame, Keys], DataFrame]
 
 
-def _key_expressions(on: Keys) -> dict[str, Column]:
+def key_expressions(on: Keys) -> dict[str, Column]:
+    """For each key column of the looked-up table, its expression over the rows."""
     return {name: as_column(on[name] if isinstance(on, Mapping) else name) for name in on}
 
 
 def key_columns(on: Keys) -> list[Column]:
     """The keys of some rows under the names that a table to look them up in must have."""
-    return [key.alias(name) for name, key in _key_expressions(on).items()]
+    return [key.alias(name) for name, key in key_expressions(on).items()]
 
 
 def _freshly_shuffled(key: ColumnLike) -> Column:
@@ -46,7 +49,7 @@ def lookup(
     Spark broadcasts the table if it proves small, and otherwise spreads hot keys, null included,
     over many tasks. ``where`` is a further condition over both sides.
     """
-    keys = _key_expressions(on)
+    keys = key_expressions(on)
     probes = {f"_probe_{name}": _freshly_shuffled(key) for name, key in keys.items()}
     entries = {f"_entry_{name}": _freshly_shuffled(name) for name in keys}
     conditions = [
@@ -59,9 +62,11 @@ def lookup(
     return joined.drop(*probes, *entries)
 
 
-def lookup_first(df: DataFrame, table: DataFrame, on: Keys, order: Sequence[ColumnLike], *columns: str) -> DataFrame:
+def lookup_first(
+    df: DataFrame, table: DataFrame, on: Keys, order: Sequence[ColumnLike], *columns: str, join: Lookup = lookup
+) -> DataFrame:
     """Add ``columns`` from the first matching row of a table whose keys may repeat."""
-    return lookup(df, keep_one(table, list(on), order).select(*on, *columns), on)
+    return join(df, keep_one(table, list(on), order).select(*on, *columns), on)
 
 
 def keep_members(df: DataFrame, members: DataFrame, on: Keys, null_safe: bool = False) -> DataFrame:
@@ -74,9 +79,9 @@ def drop_members(df: DataFrame, members: DataFrame, on: Keys, null_safe: bool =
     return lookup(df, members.select(*on).distinct(), on, "left_anti", null_safe)
 
 
-def flag_membership(df: DataFrame, members: DataFrame, on: Keys, into: str) -> DataFrame:
+def flag_membership(df: DataFrame, members: DataFrame, on: Keys, into: str, join: Lookup = lookup) -> DataFrame:
     """Add whether each row's key occurs in ``members``."""
-    return lookup(df, members.select(*on).distinct().withColumn(into, F.lit(True)), on).fillna(False, [into])
+    return join(df, members.select(*on).distinct().withColumn(into, F.lit(True)), on).fillna(False, [into])
 
 
 def update_from(
@@ -113,7 +118,7 @@ def join_asof(df: DataFrame, snapshots: DataFrame, on: Keys, day: Column, snapsh
     Only distinct pairs of key and day are put in order, so the window of even the busiest key is
     bounded by the calendar. The rows then pick up their answer through an equi-join.
     """
-    keys = _key_expressions(on)
+    keys = key_expressions(on)
     probe = {**keys, "_day": day}
     asked = df.select(*key_columns(probe)).dropna().distinct()
     values = F.struct(*(name for name in snapshots.columns if name not in keys)).alias("_snapshot")
@@ -173,5 +178,5 @@ def join_exact_or_latest(
     df: DataFrame, history: DataFrame, on: Keys, period: Column, order: Sequence[ColumnLike], *columns: str
 ) -> DataFrame:
     """Add the key's version for the row's ``period`` (matched 'EXACT'), or else its newest ('LATEST')."""
-    keys = {"EXACT": {**_key_expressions(on), "period": period}, "LATEST": on}
+    keys = {"EXACT": {**key_expressions(on), "period": period}, "LATEST": on}
     return join_any_key(df, history, keys, [F.desc("period"), *order], *columns)

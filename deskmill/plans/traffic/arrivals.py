@@ -57,10 +57,14 @@ def judge_arrivals(deliveries: DataFrame, feeds: Column) -> DataFrame:
     )
 
 
+def expected_feed() -> Column:
+    """A row's feed if it is one of the seven, and otherwise null."""
+    return F.when(F.col("feed").isin(*EXPECTED_FEEDS), F.col("feed"))
+
+
 def take_census(routed: DataFrame, **measures: Column) -> list[Row]:
     """Per ``period`` and expected ``feed``, the others together as null: the ``loadable`` rows and further measures."""
-    feed = F.when(F.col("feed").isin(*EXPECTED_FEEDS), F.col("feed"))
-    groups = routed.groupBy(feed.alias("feed"), parse_period("period").alias("period"))
+    groups = routed.groupBy(expected_feed().alias("feed"), parse_period("period").alias("period"))
     more = (measure.alias(name) for name, measure in measures.items())
     return groups.agg(F.count_if(F.isnull("problem")).alias("loadable"), *more).collect()
 

@@ -1,5 +1,7 @@
 """Which customer is behind a contact, when the caller did not key in a tax id."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from deskmill.functions.times import date_of
 from deskmill.operators.aggregates import unambiguous_mapping
 from deskmill.operators.filters import with_required
 from deskmill.operators.joins import lookup
+from deskmill.operators.shares import SHARE, Shares
 from deskmill.plans.customers.contacts import listed_numbers
 from deskmill.sources.landing import Landing
+from deskmill.tables.scratch import materialize
 
 REGISTERS = ("contact", "mobile", "fixed")
 LINE_REGISTERS = {"MOVIL": "mobile", "FIJO": "fixed"}
@@ -50,9 +54,10 @@ def _best_guesses(evidence: DataFrame, owners: DataFrame) -> DataFrame:
     """One ``customer_id`` and ``source`` per number and day on which some contact lacks an id.
 
     There is one row per number and day, so the window over a number is bounded by the calendar
-    even for a switchboard.
+    even for a switchboard. The evidence is bounded likewise, so one shuffle by number serves all steps.
     """
-    days = evidence.groupBy(F.col("number").alias("_number"), F.col("day").alias("_day")).agg(
+    numbers = evidence.withColumnsRenamed({"number": "_number", "day": "_day"}).repartition("_number")
+    days = numbers.groupBy("_number", "_day").agg(
         F.max("greatest").alias("same_day"), F.min("least").alias("least"), F.bool_or("has_gap").alias("has_gap")
     )
     all_days = Window.partitionBy("_number")
@@ -89,6 +94,24 @@ def resolve_identity(traffic: DataFrame, evidence: DataFrame, owners: DataFrame)
     return settled.unionByName(guessed).drop("_number", "_day")
 
 
+def deal_identified(
+    traffic: DataFrame, shares: Shares, resolve: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal contacts into their shares, and add there the ``customer_id`` and ``id_source`` that ``resolve`` gives.
+
+    It is shown one contact for each number and day without an id. The second frame tells which customers each
+    share has on which days, without reading the dealt rows.
+    """
+    own = keyed_customer_id()
+    anonymous = {"phone": F.when(own.isNull(), F.col("phone")), "start_at": date_of("start_at")}
+    asked = shares.ask(traffic.where(own.isNull()), anonymous).withColumn("tax_id", F.lit(None).cast("string"))
+    guessed = materialize(resolve(asked).drop("tax_id")).where(filled("customer_id"))
+    found = {"customer_id": F.coalesce(own, "customer_id"), "id_source": F.nvl2(own, F.lit("own"), "id_source")}
+    identified = shares.answer(shares.deal(traffic), guessed, anonymous).withColumns(found)
+    keyed = traffic.select(SHARE, own.alias("customer_id"), anonymous["start_at"].alias("start_at"))
+    return identified, keyed.union(guessed.select(F.explode(SHARE), "customer_id", "start_at"))
+
+
 def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer id of every contact, filled in from six sources where the caller gave none."""
     landing = Landing(spark, data_dir)

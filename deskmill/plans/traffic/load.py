@@ -14,13 +14,15 @@ from deskmill.functions.parsing import parse_period
 from deskmill.functions.text import blank_to_null
 from deskmill.functions.times import bucket_label, classify_opening_hours, date_of, reporting_half_hour, within
 from deskmill.operators.bloom import keep_possible_members
+from deskmill.operators.joins import Lookup
 from deskmill.operators.loads import periods_from
+from deskmill.operators.shares import SHARE, Shares
 from deskmill.periods import ALL_PERIODS, period_to_reload
 from deskmill.plans import closing
 from deskmill.plans.calendar import desk_calendar
-from deskmill.plans.traffic.arrivals import is_recent, report_stale_feeds, require_feeds, take_census
+from deskmill.plans.traffic.arrivals import expected_feed, is_recent, report_stale_feeds, require_feeds, take_census
 from deskmill.plans.traffic.feeds import ANSWERED, CLOSE_DAY, route_traffic, service
-from deskmill.plans.traffic.identity import number_owners, resolve_identity
+from deskmill.plans.traffic.identity import deal_identified, number_owners, resolve_identity
 from deskmill.plans.traffic.memory import RELEASE, CallerMemory
 from deskmill.plans.traffic.segments import segmenter
 from deskmill.plans.workforce.seats import join_seat_snapshot
@@ -57,10 +59,11 @@ def identify_callers(
     return resolve_identity(contacts, known, owners).withColumnRenamed("source", "id_source")
 
 
-def traffic_enricher(landing: Landing, since: date | None = None) -> Callable[[DataFrame], DataFrame]:
+def traffic_enricher(landing: Landing, since: date | None = None) -> Callable[[DataFrame, Lookup, Lookup], DataFrame]:
     """A step that adds to identified contacts the segments, number, service, time buckets and the day's employee.
 
-    If no contact is older than ``since``, the seat sheets and portfolios of earlier days are left out.
+    If no contact is older than ``since``, the seat sheets and portfolios of earlier days are left out. After the
+    contacts, the step takes the ways to look up their customers and the keys that their raw rows hold.
     """
     portfolio = landing.read("portfolio_snapshots")
     with_segments = segmenter(F.col("customer_id"), portfolio, landing.sheet("contactos"), since)
@@ -77,9 +80,11 @@ def traffic_enricher(landing: Landing, since: date | None = None) -> Callable[[D
         "period": parse_period("period"),
     }
 
-    def enrich(identified: DataFrame) -> DataFrame:
-        described = with_segments(identified).withColumn("contact_at", moment).withColumns(descriptions)
-        return join_seat_snapshot(described, seat_days, seat_of_login(), "contact_date", "employee_id")
+    def enrich(identified: DataFrame, by_customer: Lookup, by_raw_key: Lookup) -> DataFrame:
+        labelled = with_segments(identified, by_customer, by_raw_key)
+        described = labelled.withColumn("contact_at", moment).withColumns(descriptions)
+        day = date_of(moment)
+        return join_seat_snapshot(described, seat_days, seat_of_login(), day, "employee_id", join=by_raw_key)
 
     return enrich
 
@@ -112,13 +117,19 @@ def _stage_quarantine(memory: CallerMemory, routed: DataFrame, expected: int) ->
     return {table: (table.stage(rejected) if expected else Draft(table.warehouse, rejected.schema, []), memory.renews)}
 
 
+def _shares(spark: SparkSession, census: list[Row]) -> Shares:
+    """Shares that keep each month of a feed together, so that the tables are written straight from them."""
+    sizes = {f"{row.period:06d}{row.feed or ''}": row.loadable for row in census}
+    return Shares.of_groups(spark, F.concat_ws("", "period", expected_feed()), dict(sorted(sizes.items())), "line_no")
+
+
 def _stage_contacts(
     memory: CallerMemory, landing: Landing, routed: DataFrame, deliveries: Arrivals, census: list[Row], late: dict
 ) -> Changes:
     """Fold what has arrived into the memory, and then write the reloaded months of all traffic tables in one pass."""
     last_line = max((row.last_line for row in census if row.last_line is not None), default=None)
-    first_days = (row.first_day for row in census if row.loadable and row.period >= memory.period)
-    since = min(filter(None, first_days), default=None)
+    months = [row for row in census if row.loadable and row.period >= memory.period]
+    since = min(filter(None, (row.first_day for row in months)), default=None)
     (evidence, folded_traffic), (lines, folded_lines), enrich = together(
         landing.spark,
         lambda: memory.fold_traffic(routed.where(memory.is_news()), last_line, late),
@@ -126,9 +137,13 @@ def _stage_contacts(
         lambda: traffic_enricher(landing, since),
     )
     due = routed.where(F.isnull("problem") & (F.col("period") >= f"{memory.period:06d}")).drop("problem")
-    contacts = identify_callers(due, evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines)
+    sources = evidence, memory.earlier_evidence(evidence), landing.sheet("contactos"), lines
+    shares = _shares(landing.spark, months)
+    assigned = shares.assign(due)
+    identified, customers = deal_identified(assigned, shares, lambda callers: identify_callers(callers, *sources))
+    contacts = enrich(identified, shares.lookup_for(customers), shares.lookup_for(assigned)).drop(SHARE)
     table_name = F.coalesce(map_values("target", TABLES), F.lit(OTHER_FEEDS_TABLE))
-    drafts = memory.warehouse.route_rows(enrich(contacts), table_name, ALL_TABLES, "period")
+    drafts = memory.warehouse.route_rows(contacts, table_name, ALL_TABLES, "period", laid_out=True)
     reloaded = {table: (draft, periods_from(memory.period)) for table, draft in drafts.items()}
     return reloaded | folded_traffic | folded_lines
 

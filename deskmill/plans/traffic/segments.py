@@ -10,7 +10,7 @@ from deskmill.functions.columns import recode
 from deskmill.functions.identifiers import keypad_customer_id
 from deskmill.functions.times import date_of, within
 from deskmill.operators.history import snapshot_dates, snapshot_in_force
-from deskmill.operators.joins import flag_membership, lookup
+from deskmill.operators.joins import Lookup, flag_membership, lookup
 from deskmill.operators.ranking import keep_last_landed
 from deskmill.plans.customers.contacts import listed_numbers
 from deskmill.plans.traffic.feeds import service
@@ -24,10 +24,11 @@ UNKNOWN_POOLED_QUEUE = "REVISAR"
 
 def segmenter(
     tax_id: Column, portfolio: DataFrame, contacts: DataFrame, since: date | None = None
-) -> Callable[[DataFrame], DataFrame]:
+) -> Callable[..., DataFrame]:
     """A step that adds the portfolio ``segment`` valid on a contact's day, ``queue_segment`` and ``authorised``.
 
-    If no contact is older than ``since``, the snapshots that had been replaced by then are left out.
+    If no contact is older than ``since``, the snapshots that had been replaced by then are left out. After the
+    contacts, the step takes the ways to look up their customers and their numbers, by default plain joins.
     """
     dates = snapshot_dates(portfolio)
     oldest = max((day for day in dates if since and day <= since), default=None)
@@ -42,9 +43,9 @@ def segmenter(
     segment = F.coalesce("segment", F.lit(""))
     segments = {"segment": segment, "queue_segment": F.when(service() == POOLED_SERVICE, pooled).otherwise(segment)}
 
-    def with_segments(traffic: DataFrame) -> DataFrame:
-        labelled = lookup(traffic, customers, in_force).withColumns(segments)
-        return flag_membership(labelled, numbers, {"number": "ani"}, "authorised")
+    def with_segments(traffic: DataFrame, by_customer: Lookup = lookup, by_number: Lookup = lookup) -> DataFrame:
+        labelled = by_customer(traffic, customers, in_force).withColumns(segments)
+        return flag_membership(labelled, numbers, {"number": "ani"}, "authorised", by_number)
 
     return with_segments
 

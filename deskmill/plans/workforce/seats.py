@@ -9,7 +9,7 @@ from deskmill.functions.columns import ColumnLike, filled
 from deskmill.functions.parsing import parse_digits, parse_iso_date
 from deskmill.functions.text import name_key, trim_to_null
 from deskmill.operators.aggregates import tally
-from deskmill.operators.joins import lookup_first
+from deskmill.operators.joins import Lookup, lookup, lookup_first
 from deskmill.operators.loads import replace_partitions, replace_present_periods
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
@@ -24,11 +24,11 @@ LONGEST_EMPLOYEE_ID = 18
 
 
 def join_seat_snapshot(
-    df: DataFrame, seat_days: DataFrame, seat: ColumnLike, day: ColumnLike, *columns: str
+    df: DataFrame, seat_days: DataFrame, seat: ColumnLike, day: ColumnLike, *columns: str, join: Lookup = lookup
 ) -> DataFrame:
     """Add ``columns`` from the seat sheet of exactly that day; of a seat listed twice the last line counts."""
     sheet = seat_days.withColumn("seat_id", F.trim("seat_id"))
-    return lookup_first(df, sheet, {"seat_id": seat, "snapshot_date": day}, [F.desc("line_no")], *columns)
+    return lookup_first(df, sheet, {"seat_id": seat, "snapshot_date": day}, [F.desc("line_no")], *columns, join=join)
 
 
 def join_staff_by_name(df: DataFrame, staff: DataFrame, name: ColumnLike, column: str, into: str) -> DataFrame:

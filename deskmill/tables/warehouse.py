@@ -244,13 +244,21 @@ class Warehouse:
         return Journal(self.spark, f"{self.root}/{kind}/{_checked_name(name)}")
 
     def route_rows(
-        self, rows: DataFrame, route: Column, names: Iterable[str], partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        route: Column,
+        names: Iterable[str],
+        partition_by: str | None = None,
+        laid_out: bool = False,
     ) -> dict[Table, Draft]:
-        """Stage several tables in one pass; ``route`` gives the name of each row's table."""
+        """Stage several tables in one pass; ``route`` gives the name of each row's table.
+
+        Rows that are already ``laid_out`` evenly, with few tables and partitions to a task, are not shuffled again.
+        """
         load = f"load_id={uuid4().hex}"
         layout = ["table_id", partition_by] if partition_by else ["table_id"]
         routed = rows.withColumn("table_id", route)
-        balanced = routed.hint("rebalance", *layout) if partition_by else routed
+        balanced = routed.hint("rebalance", *layout) if partition_by and not laid_out else routed
         balanced.write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
         tables = [self.table(name, partition_by) for name in names]
         written = filesystem.list_names(self.spark, f"{self.root}/data/{load}")

@@ -3,6 +3,7 @@
 import math
 import shutil
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -17,6 +18,7 @@ from deskmill.tables.warehouse import Warehouse
 from tests.support.comparison import run_sql
 from tests.support.feeds import deliver, rows_wiped, sheet, text_of, unopenable
 from tests.support.frames import at, column, frame, in_order, on, rows
+from tests.support.plans import metric, written_frames
 
 
 def call(time: str, **more) -> dict:
@@ -50,6 +52,33 @@ def test_traffic_is_routed_enriched_and_reloaded(land, warehouse, stop_at):
     assert rows(stored_traffic(warehouse), "period", "target") == [(202604, "INBOUND"), (202606, "TRANSFER")]
 
 
+def test_contacts_are_shuffled_once_even_if_no_lookup_can_be_broadcast(land, warehouse):
+    # The long results are made up for the test: they do not compress, and so outweigh all keys.
+    results = [Random(number).randbytes(5_000).hex() for number in range(40)]
+    seated = {"login_id": "51030001", "ani": "912345678"}
+    landing = land(
+        traffic=[
+            call("2026-06-01 10:00", business_result=result, tax_id="7-1" if number % 2 else None, **seated)
+            for number, result in enumerate(results)
+        ],
+        sheet_rows=sheet("contactos", ["c", "100-K", "Ana", None, "912345678.0"]),
+        portfolio_snapshots=[
+            {"snapshot_date": on("2026-06-01"), "tax_id": tax_id, "segment": segment}
+            for tax_id, segment in {"100K": "Micro", "71": "Pyme"}.items()
+        ],
+        seat_days=[{"seat_id": "51030001", "snapshot_date": on("2026-06-01"), "employee_id": "00000007"}],
+    )
+    with written_frames() as frames:
+        load_contact_traffic(landing, warehouse, period=ALL_PERIODS)
+    added = stored_traffic(warehouse).groupBy("customer_id", "id_source", "segment", "authorised", "employee_id")
+    assert rows(added.count()) == [
+        ("100K", "contact", "Micro", True, "00000007", 20),
+        ("71", "own", "Pyme", True, "00000007", 20),
+    ]
+    shuffled = sum(size for df in frames for size in metric(df, "shuffleBytesWritten"))
+    assert shuffled < 1.5 * sum(map(len, results))
+
+
 def test_wherever_a_load_stops_all_tables_show_the_old_state(land, warehouse, stop_at, monkeypatch):
     load_contact_traffic(land(traffic=[call("2026-05-04 10:00", feed="ABANDONO")]), warehouse, period=ALL_PERIODS)
     publish_together = Warehouse.publish_together
