@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import filled
 from deskmill.functions.times import DAY, MINUTE, time_slice
 from deskmill.operators.joins import lookup
+from deskmill.operators.skew import has_hot_key
 from deskmill.tables.scratch import materialize
 
 _SALTS_PER_PARTITION = 8
@@ -28,26 +29,33 @@ def neighbour_times(
 ) -> DataFrame:
     """Add ``previous_at`` and ``next_at``, the times of each row's neighbours among the rows of its key.
 
-    A switchboard number can hold a large share of all contacts, so a key is never sorted whole.
-    Rows first find their neighbours within a slice of time. Only the first and last row of each
+    A switchboard number can hold a large share of all contacts, so a hot key is never sorted whole.
+    Its rows first find their neighbours within a slice of time. Only the first and last row of each
     slice then meet across slices, which bounds that window by the calendar. Rows that even share
     their time are cut into blocks of ``row_number``, which also orders them, in the same way.
+    The rows of all other keys take one shuffle.
     """
     stretches = [[F.col(time), F.floor(F.col(row_number) / block_rows)], [time_slice(time, _slice_seconds(df))], []]
 
     # Rows that already have both neighbours are spread evenly, out of the others' way.
     salt = F.pmod(F.xxhash64(row_number), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(df)))
     waiting_in = F.when(filled("previous_at", "next_at"), salt)
-    linked = df.withColumns(dict.fromkeys(["previous_at", "next_at"], F.lit(None)))
-    for stretch in stretches:
-        window = Window.partitionBy(*keys, *stretch, waiting_in).orderBy(time, row_number)
-        linked = linked.withColumns(
+
+    def link(rows: DataFrame, *apart: Column) -> DataFrame:
+        window = Window.partitionBy(*keys, *apart).orderBy(time, row_number)
+        return rows.withColumns(
             {
                 "previous_at": F.coalesce("previous_at", F.lag(time).over(window)),
                 "next_at": F.coalesce("next_at", F.lead(time).over(window)),
             }
         )
-    return linked
+
+    hot = has_hot_key(df, keys)
+    unlinked = df.withColumns(dict.fromkeys(["previous_at", "next_at"], F.lit(None)))
+    linked = unlinked.where(hot)
+    for stretch in stretches:
+        linked = link(linked, *stretch, waiting_in)
+    return linked.unionByName(link(unlinked.where(~hot)))
 
 
 def running_totals(df: DataFrame, time: str, amounts: Mapping[str, str]) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.times import within
 from deskmill.operators.filters import with_required
+from deskmill.operators.skew import has_hot_key
 from deskmill.plans.traffic.feeds import connection, is_answered
 from deskmill.running import Report, report
 from deskmill.sources.landing import Landing
 from deskmill.sources.ledger import skip_older_files
 from deskmill.tables.buckets import BucketedTable
-from deskmill.tables.warehouse import Table, Warehouse
+from deskmill.tables.warehouse import Draft, Table, Warehouse
 
 LANDED_CONTACTS_TABLE = "survey_landed_contacts"
 LOADED_CONTACTS_TABLE = "survey_loaded_contacts"
@@ -25,9 +26,21 @@ def first_per_connection(contacts: DataFrame, *per: str) -> DataFrame:
     return contacts.groupBy("connection", *per).agg(*first)
 
 
+def _connected(traffic: DataFrame) -> DataFrame:
+    return with_required(traffic.where(is_answered()), connection=connection())
+
+
 def first_contacts(traffic: DataFrame, *per: str) -> DataFrame:
     """``first_per_connection`` among the answered contacts."""
-    return first_per_connection(with_required(traffic.where(is_answered()), connection=connection()), *per)
+    return first_per_connection(_connected(traffic), *per)
+
+
+def _stage_first_contacts(contacts: BucketedTable, traffic: DataFrame, *per: str) -> Draft:
+    """Write ``first_contacts``. Most connections have one contact, so only hot ones are grouped before the buckets."""
+    hot = has_hot_key(_connected(traffic), [connection()])
+    thinned = first_contacts(traffic.where(hot), *per)
+    others = _connected(traffic.where(~hot)).select(thinned.columns)
+    return contacts.stage(others.union(thinned), lambda dealt: first_per_connection(dealt, *per))
 
 
 def unseen_traffic(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -48,7 +61,7 @@ def remember_landed_contacts(traffic: DataFrame, warehouse: Warehouse, buckets:
     last_line = landed.agg(F.max("line_no")).first()[0]
     if last_line is not None or not contacts.table.exists():
         marks = {} if last_line is None else {"next_line": last_line + 1}
-        contacts.publish(contacts.stage(first_contacts(landed)), lambda partition: False, marks)
+        contacts.publish(_stage_first_contacts(contacts, landed), lambda partition: False, marks)
     return contacts
 
 
@@ -67,5 +80,5 @@ def remember_loaded_contacts(traffic: Collection[Table], warehouse: Warehouse) -
     months = {month for table in traffic for month in table.partitions_changed_since(seen.get(table.name, 0))}
     changed = reduce(DataFrame.unionByName, (table.read(only=months) for table in traffic))
     versions = {table.name: table.version() for table in traffic}
-    contacts.publish(contacts.stage(first_contacts(changed, "period")), lambda month: month in months, versions)
+    contacts.publish(_stage_first_contacts(contacts, changed, "period"), lambda month: month in months, versions)
     return contacts

@@ -72,7 +72,7 @@ class CallerMemory:
     def fold_traffic(self, news: DataFrame, last_line: int | None, late: dict[int, int]) -> tuple[DataFrame, Changes]:
         """Write the evidence of the news, which ``earlier_evidence`` completes."""
         table = self._tables[EVIDENCE_TABLE]
-        draft = table.stage(caller_evidence(news))
+        draft = table.stage(caller_evidence(news), laid_out=True)
         lines = [line for line in (self.next_line, None if last_line is None else last_line + 1) if line is not None]
         marks = {"next_line": max(lines, default=None), "late_rows": late}
         return draft.read(), {table: (draft, self.renews, marks)}

@@ -83,7 +83,7 @@ def store_resolution(traffic: DataFrame, warehouse: Warehouse, period: int, vali
     table = warehouse.table(TABLE, "period")
     flagged = flag_contacts(traffic.where(within("agent_start_at", first_day(period))))
     check_schema(table.read(like=flagged).schema, StructType.fromDDL(TABLE_SCHEMA), TABLE)
-    draft = None if validate_only else table.stage(flagged)
+    draft = None if validate_only else table.stage(flagged, laid_out=True)
     result = draft.read() if draft else flagged
     incomplete = F.isnull("channel") | F.isnull("flags") | F.exists("flags", F.isnull)
     require_none(result.where(incomplete).select("line_no"), "contacts lack a channel or a flag")

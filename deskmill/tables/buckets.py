@@ -4,7 +4,7 @@ Spark knows about buckets only through its catalog. The warehouse's own list sti
 they are entered in the catalog as an external table, under a name of their own, for as long as one step needs them.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.tables import filesystem
-from deskmill.tables.warehouse import Draft, Replacing, Table
+from deskmill.tables.warehouse import COMPRESSION, Draft, Replacing, Table
 
 # Where Spark puts the bucket's number in the name of a file.
 _BUCKET_IN_NAME = r"_(\d+)(?:\..*)?$"
@@ -34,10 +34,14 @@ class BucketedTable:
         usual = int(table.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(table, key, table.marks().get("buckets") or buckets or usual)
 
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write rows as one file per bucket and partition, without publishing them."""
+    def stage(self, rows: DataFrame, by_key: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> Draft:
+        """Write rows as one file per bucket and partition, without publishing them.
+
+        ``by_key`` is a last step inside the buckets, where grouping by the key takes no further shuffle.
+        """
         table, folder = self.table, self.table.new_folder()
-        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+        rows = by_key(rows.repartition(self.buckets, self.key))
+        writer = rows.write.option("compression", COMPRESSION).bucketBy(self.buckets, self.key).sortBy(self.key)
         with _catalog_name(table.warehouse.spark) as name:
             writer.saveAsTable(name, "parquet", partitionBy=table.partition_by, path=self._address(folder))
         return table.draft_at(folder, rows.drop(*filter(None, [table.partition_by])).schema)

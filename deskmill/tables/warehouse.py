@@ -34,6 +34,9 @@ Partition = int | date | None
 Replacing = Callable[[Partition], bool]
 Changes = dict["Table", tuple["Draft", Replacing] | tuple["Draft", Replacing, Mapping[str, Any]]]
 
+# Nothing stored is ever deleted, so every reload adds to the disk in use.
+COMPRESSION = "zstd"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -169,17 +172,18 @@ class Table:
     def new_folder(self) -> str:
         return f"{LOAD}={uuid4().hex}/table_id={_checked_name(self.name)}"
 
-    def stage(self, rows: DataFrame, /, **measures: Column) -> Draft:
+    def stage(self, rows: DataFrame, /, laid_out: bool = False, **measures: Column) -> Draft:
         """Write rows into a new folder without publishing them, in as many files as their size calls for.
 
         ``measures`` are aggregates that become the draft's figures. The writing tasks observe them, each counting once.
+        Rows that a shuffle has just ``laid_out`` evenly are not shuffled again: each task writes a file per partition.
         """
         folder, observation = self.new_folder(), Observation()
-        laid_out = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        balanced = rows.hint("rebalance", self.partition_by) if self.partition_by and not laid_out else rows
         if measures:
-            laid_out = laid_out.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        writer = laid_out.write.partitionBy(self.partition_by) if self.partition_by else laid_out.write
-        writer.parquet(f"{self.warehouse.root}/data/{folder}")
+            balanced = balanced.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        writer = balanced.write.partitionBy(self.partition_by) if self.partition_by else balanced.write
+        writer.option("compression", COMPRESSION).parquet(f"{self.warehouse.root}/data/{folder}")
         return replace(self.draft_at(folder, rows.schema), figures=observation.get if measures else {})
 
     def draft_at(self, folder: str, schema: StructType) -> Draft:
@@ -259,7 +263,7 @@ class Warehouse:
         layout = ["table_id", partition_by] if partition_by else ["table_id"]
         routed = rows.withColumn("table_id", route)
         balanced = routed.hint("rebalance", *layout) if partition_by and not laid_out else routed
-        balanced.write.partitionBy(*layout).parquet(f"{self.root}/data/{load}")
+        balanced.write.partitionBy(*layout).option("compression", COMPRESSION).parquet(f"{self.root}/data/{load}")
         tables = [self.table(name, partition_by) for name in names]
         written = filesystem.list_names(self.spark, f"{self.root}/data/{load}")
         routes = {name.partition("=")[2] for name in written if name.startswith("table_id=")}

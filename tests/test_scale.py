@@ -1,6 +1,7 @@
 """The plans that the library counts on for large and skewed tables."""
 
 import re
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -14,12 +15,14 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.windows import neighbour_times
 from deskmill.plans.cases.records import latest_cases
 from deskmill.plans.customers.portfolio import merge_portfolio_history
+from deskmill.plans.surveys.contacts import remember_landed_contacts
 from deskmill.plans.surveys.quality import merge_survey_quality
+from deskmill.plans.traffic.resolution import store_resolution
 from deskmill.running import together
 from deskmill.sources.landing import Landing
 from tests.support.feeds import deliver, rows_wiped
-from tests.support.frames import at, column, frame, on, settings
-from tests.support.plans import final_plan, planned
+from tests.support.frames import at, column, frame, on, rows, settings
+from tests.support.plans import final_plan, metric, planned, written_frames
 
 WATCHED_QUERIES = (
     "caller_identity",
@@ -64,6 +67,33 @@ def test_copies_of_one_contact_do_not_end_up_in_one_task(spark):
     assert sum(sizes) == 39_999 and max(sizes) < 5_000
 
 
+def test_resolution_shuffles_only_the_contacts_of_hot_callers_more_than_once(land, warehouse):
+    phones = ["600000417" if number % 11 == 0 else str(number % 500) for number in range(1_100)]
+    times = [at("2026-06-01") + timedelta(minutes=30 * number) for number in range(1_100)]
+    landing = land(traffic=[{"phone": own, "agent_start_at": time} for own, time in zip(phones, times, strict=True)])
+    with written_frames() as frames:
+        store_resolution(landing.read("traffic"), warehouse, 202606)
+    following = (times[phones.index(own, n + 1)] if own in phones[n + 1 :] else None for n, own in enumerate(phones))
+    stored = rows(warehouse.table("first_contact_resolution").read(), "agent_start_at", "next_at")
+    assert stored == list(zip(times, following, strict=True))
+    assert sum(moved for df in frames for moved in metric(df, "shuffleRecordsWritten")) < 1_400
+
+
+def test_first_contacts_are_shuffled_once_and_a_hot_connection_is_thinned_before(land, warehouse, monkeypatch):
+    frames, save = [], DataFrameWriter.saveAsTable
+
+    def note_and_save(writer: DataFrameWriter, *arguments, **options) -> None:
+        frames.append(writer._df)
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", note_and_save)
+    connections = [*map(str, range(500)), "7", *["HOT"] * 500]
+    traffic = land(traffic=[{"conn_id": own} for own in connections]).read("traffic")
+    stored = remember_landed_contacts(traffic, warehouse, buckets=5).table.read()
+    assert rows(stored, "connection", "line_no") == sorted({(own, connections.index(own) + 1) for own in connections})
+    assert 500 < sum(metric(*frames, "shuffleRecordsWritten")) < 550
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark, sample_dir):
     plan = final_plan(latest_cases(Landing(spark, sample_dir).read("case_extracts")).select("case_id", "status"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
